@@ -1,8 +1,4 @@
-"""Expressions that turn the text of a CSV log into typed values.
-
-Spark's CSV reader gives all files of a scan the same columns and does not accept cp1252, whereas
-every log has a header of its own. So logs are read as lines and bound to their header here.
-"""
+"""Expressions that decode the text of a CSV log and read typed values from it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,66 +6,45 @@ from pyspark.sql import functions as F
 # The spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
-# Every byte under both encodings. The five that cp1252 leaves undefined become U+FFFD.
-_LATIN1 = bytes(range(256)).decode("latin-1")
-_CP1252 = bytes(range(256)).decode("cp1252", errors="replace")
-
-# Quantifiers are possessive so that long remarks neither backtrack nor overflow the stack.
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
-_QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"?(.*)'
+# What counts as a number. A bare cast would also take Java's spellings, such as ``1f``.
+NUMBER = r"^ *[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity|nan)) *$"
 
-_NUMBER = r"^ *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity)) *$"
 _DIGITS = r"^[+-]?\d+$"
 _ISO_TIME = r"^ *\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)? *$"
 
+# cp1252 differs from Latin-1 only in these bytes. It leaves five undefined, which become U+FFFD.
+_CP1252_ONLY = bytes(range(0x80, 0xA0))
+
 
 def latin1(content: Column) -> Column:
-    """Bytes as text, one character each. Enough to find separators and to read numbers."""
+    """Bytes as text, one character each. Spark does not accept cp1252 as a character set."""
     return F.decode(content, "ISO-8859-1")
 
 
 def cp1252(text: Column) -> Column:
-    """Finish decoding text that was read with :func:`latin1`."""
-    return _recode(text, _CP1252)
-
-
-def lower_cp1252(text: Column) -> Column:
-    """Like :func:`cp1252`, but giving lower case."""
-    return _recode(text, _CP1252.lower())
-
-
-def _recode(text: Column, alphabet: str) -> Column:
-    changes = {old: new for old, new in zip(_LATIN1, alphabet, strict=True) if old != new}
-    return F.translate(text, "".join(changes), "".join(changes.values()))
-
-
-def split_fields(line: Column) -> Column:
-    """The fields of a line. Enclosing quotes go, doubled ones become one, backslashes are plain."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
-
-
-def unless_missing(text: Column) -> Column:
-    """``text``, or null if it spells a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    """Finish decoding text that was read with :func:`latin1`. Plain ASCII is passed through."""
+    translated = F.translate(
+        text, _CP1252_ONLY.decode("latin-1"), _CP1252_ONLY.decode("cp1252", errors="replace")
+    )
+    return F.when(F.octet_length(text) > F.length(text), translated).otherwise(text)
 
 
 def as_number(text: Column, number_type: str) -> Column:
-    """``text`` as a number; null if it is none, as with ``1f``, which a bare cast would take."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(number_type))
+    """``text`` as a number; null if it is none."""
+    return F.when(text.rlike(NUMBER), text.try_cast(number_type))
 
 
 def as_whole_number(text: Column, integer_type: str) -> Column:
     """``text`` as an integer if it is whole (``7.0`` is) and fits the type; otherwise null."""
     exact = as_number(text, "decimal(38, 18)")
-    return F.when(exact == F.floor(exact), exact.try_cast(integer_type))
+    return F.when(text.rlike(_DIGITS), text.try_cast(integer_type)).when(
+        exact == F.floor(exact), exact.try_cast(integer_type)
+    )
+
+
+def is_integer(text: Column) -> Column:
+    """Whether ``text`` is digits with an optional sign, within 64 bits."""
+    return text.rlike(_DIGITS) & text.try_cast("bigint").isNotNull()
 
 
 def as_time(text: Column, time_format: str | None = None) -> Column:
@@ -79,8 +54,3 @@ def as_time(text: Column, time_format: str | None = None) -> Column:
     # Unlike try_to_timestamp, from_csv parses a pattern without applying the session's zone.
     options = {"timestampNTZFormat": time_format, "sep": "\t"}
     return F.from_csv(text, "time timestamp_ntz", options)["time"]
-
-
-def is_integer(text: Column) -> Column:
-    """Whether ``text`` is digits with an optional sign, within 64 bits."""
-    return text.rlike(_DIGITS) & text.try_cast("bigint").isNotNull()

@@ -26,9 +26,21 @@ def moving_rows(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
     return features.where(is_moving(settings.moving_share)).selectExpr(*BUCKET_KEY, *values)
 
 
+def spread_by_unit(rows: DataFrame) -> DataFrame:
+    """The shuffle by unit that the windows need, with a set number of partitions.
+
+    Left alone, Spark merges partitions by their bytes, but a forest costs far more per byte than
+    other work does.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), "locoid")
+
+
 def training_rows(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """The moving rows of units that have enough of them to learn from."""
-    counted = moving_rows(features, settings).withColumn("rows", F.count("*").over(unit_history()))
+    moving = spread_by_unit(moving_rows(features, settings))
+    counted = moving.withColumn("rows", F.count("*").over(unit_history()))
     return counted.where(F.col("rows") > settings.min_rows).drop("rows")
 
 

@@ -50,18 +50,18 @@ class Forest:
         rows = min(rows_per_tree, len(points))
         levels = math.ceil(math.log2(rows))
         drawn = [random.choice(len(points), rows, replace=False) for _ in range(trees)]
-        values = np.ascontiguousarray(points[np.concatenate(drawn)].T)
+        values = points.take(np.concatenate(drawn), axis=0)
         node = np.repeat(np.arange(trees), rows)
 
         shape = (trees, 2 << levels)
         forest = cls(
             np.zeros(shape, np.int32), np.full(shape, np.inf, np.float32), np.zeros(shape, np.int32)
         )
-        forest.size[:, 1] = rows
+        forest.size[:, 1] = sizes = np.full(trees, rows)
         for level in range(levels):
             width = 1 << level
-            feature, threshold = _draw_splits(values, node, trees * width, random)
-            node = 2 * node + (values[feature[node], np.arange(len(node))] > threshold[node])
+            feature, threshold = _draw_splits(values, node, sizes, random)
+            node = 2 * node + (_one_per_row(values, feature[node]) > threshold[node])
             sizes = np.bincount(node, minlength=2 * trees * width)
             forest.feature[:, width : 2 * width] = feature.reshape(trees, -1)
             forest.threshold[:, width : 2 * width] = threshold.reshape(trees, -1)
@@ -130,21 +130,44 @@ class Forest:
 
 
 def _draw_splits(
-    values: np.ndarray, node: np.ndarray, nodes: int, random: np.random.Generator
+    values: np.ndarray, node: np.ndarray, sizes: np.ndarray, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level: a feature that varies in it, and a cut within that range."""
-    low = np.full((len(values), nodes), np.inf, np.float32)
-    high = np.full((len(values), nodes), -np.inf, np.float32)
-    for index, column in enumerate(values):
-        np.minimum.at(low[index], node, column)
-        np.maximum.at(high[index], node, column)
-    varies = low < high
-    feature = np.where(varies, random.random(varies.shape), -1.0).argmax(axis=0)
-    fraction = random.random(nodes)
-
-    split = np.flatnonzero(varies.any(axis=0))
-    low, high = low[feature[split], split], high[feature[split], split]
-    cut = (low * (1 - fraction[split]) + high * fraction[split]).astype(np.float32)
-    threshold = np.full(nodes, np.inf, np.float32)
+    """For each node of a level: a feature that varies in it, and a cut within that range.
+
+    A blind draw mostly finds such a feature. Only where it does not are all features measured and
+    one of the varying ones drawn, which leaves each of those equally likely.
+    """
+    features = values.shape[1]
+    feature = random.integers(features, size=len(sizes))
+    second_draw, fraction = random.random((2, len(sizes)))
+    low, high = _ranges(_one_per_row(values, feature[node]), node, len(sizes))
+
+    missed = (low == high) & (sizes > 1)
+    rows = np.flatnonzero(missed[node])
+    cell = (np.cumsum(missed) - 1)[node[rows], None] * features + np.arange(features)
+    lows, highs = (
+        bound.reshape(-1, features)
+        for bound in _ranges(values[rows].ravel(), cell.ravel(), missed.sum() * features)
+    )
+    varying = np.cumsum(lows < highs, axis=1)
+    redrawn = np.argmax(varying > second_draw[missed, None] * varying[:, -1:], axis=1)
+    feature[missed] = redrawn
+    low[missed], high[missed] = _one_per_row(lows, redrawn), _one_per_row(highs, redrawn)
+
+    split = low < high
+    low, high, fraction = low[split], high[split], fraction[split]
+    cut = (low * (1 - fraction) + high * fraction).astype(np.float32)
+    threshold = np.full(len(sizes), np.inf, np.float32)
     threshold[split] = np.where(cut < high, cut, low)
     return feature, threshold
+
+
+def _ranges(values: np.ndarray, group: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    low, high = np.full(groups, np.inf, np.float32), np.full(groups, -np.inf, np.float32)
+    np.minimum.at(low, group, values)
+    np.maximum.at(high, group, values)
+    return low, high
+
+
+def _one_per_row(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return matrix.take(np.arange(0, matrix.size, matrix.shape[1]) + columns)

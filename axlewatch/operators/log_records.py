@@ -152,13 +152,11 @@ def header_drift(headers: DataFrame) -> DataFrame:
     def listed(names: Column) -> Column:
         return F.array_join(F.sort_array(names), ";")
 
-    return (
-        headers.groupBy(F.array_join("names", ",").alias("header"))
-        .agg(
-            F.count("*").alias("files"),
-            F.min("modified_at").alias("first_seen"),
-            F.max("modified_at").alias("last_seen"),
-            listed(F.array_except(declared, F.min("names"))).alias("missing_columns"),
-            listed(F.array_except(F.min("names"), declared)).alias("extra_columns"),
-        )
+    layouts = headers.groupBy(F.array_join("names", ",").alias("header")).agg(
+        F.count("names").alias("files"),
+        F.min("modified_at").alias("first_seen"),
+        F.max("modified_at").alias("last_seen"),
+        listed(F.array_except(declared, F.min("names"))).alias("missing_columns"),
+        listed(F.array_except(F.min("names"), declared)).alias("extra_columns"),
     )
+    return layouts.where("files > 0")

@@ -1,0 +1,115 @@
+"""Split batches of CSV lines into fields and bind them to each line's header, inside a task.
+
+Spark's CSV reader gives all files of a scan the same columns, whereas every log has a header of
+its own. Column expressions can bind by header too, but take several times as long as these Arrow
+kernels. Only lines with quotes are looked at one by one.
+"""
+
+import re
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from axlewatch.functions.csv_text import MISSING_TOKENS, NUMBER
+from axlewatch.schema import CHANNELS, DECLARED_COLUMNS
+
+# Tasks receive this module along with their code, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BOUND_SCHEMA = ", ".join(
+    [
+        "file_path string, line_no bigint, line string",
+        *(f"{name} {'float' if name in CHANNELS else 'string'}" for name in DECLARED_COLUMNS),
+        "extras map<string, string>",
+        "lacks_time_column boolean, has_too_many_fields boolean, has_bad_reading boolean",
+    ]
+)
+
+# A comma, an optional quoted part whose closing quote may be cut off, and the rest of the field.
+_FIELD = re.compile(r',(?:"((?:[^"]++|"")*+)"?)?([^,]*)')
+
+
+def split_line(line: str) -> list[str]:
+    """The fields of a line. Enclosing quotes go, doubled ones become one, backslashes are plain."""
+    return [inside.replace('""', '"') + rest for inside, rest in _FIELD.findall("," + line)]
+
+
+def header_names(header: str) -> list[str]:
+    """The column names of a header line, in lower case."""
+    return split_line(header.lower())
+
+
+def bind_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn ``file_path``, ``line_no``, ``line`` and ``header`` into rows of ``BOUND_SCHEMA``."""
+    for batch in batches:
+        if len(batch):
+            yield _bind(batch)
+
+
+class _Fields:
+    """The fields of many lines in one flat array, missing values being null."""
+
+    def __init__(self, lines: pa.Array) -> None:
+        has_quote = pc.match_substring(lines, '"')
+        plain = pc.split_pattern(lines, ",")
+        quoted = pa.array(map(split_line, lines.filter(has_quote).to_pylist()), plain.type)
+        lists = pa.concat_arrays([plain, quoted])
+        source = np.arange(len(lines))
+        source[np.asarray(has_quote)] = np.arange(len(plain), len(lists))
+        offsets = lists.offsets.to_numpy()
+        self.counts = np.diff(offsets)[source]
+        self._starts = offsets[source]
+        self._texts = lists.values
+
+    def at(self, positions: np.ndarray, lines: np.ndarray | slice = slice(None)) -> pa.Array:
+        """The field at each position of the matching line; null where the line has none there."""
+        absent = (positions < 0) | (positions >= self.counts[lines])
+        texts = self._texts.take(pa.array(self._starts[lines] + positions, mask=absent))
+        return pc.if_else(pc.is_in(texts, pa.array(MISSING_TOKENS, texts.type)), None, texts)
+
+
+def _bind(batch: pa.RecordBatch) -> pa.RecordBatch:
+    distinct = batch["header"].dictionary_encode()
+    headers = [header_names(header) for header in distinct.dictionary.to_pylist()]
+    header_of = distinct.indices.to_numpy()
+    fields = _Fields(pc.if_else(pc.greater(batch["line_no"], 0), batch["line"], ""))
+
+    def positions(name: str) -> np.ndarray:
+        return np.array([names.index(name) if name in names else -1 for names in headers])[header_of]
+
+    columns = {name: batch[name] for name in ("file_path", "line_no", "line")}
+    has_bad_reading = np.zeros(len(batch), bool)
+    for name in DECLARED_COLUMNS:
+        texts = fields.at(positions(name))
+        columns[name] = _as_floats(texts) if name in CHANNELS else texts
+        if columns[name].null_count > texts.null_count:
+            has_bad_reading |= np.asarray(pc.and_(columns[name].is_null(), texts.is_valid()))
+    columns["extras"] = _extras(fields, headers, header_of)
+    columns["lacks_time_column"] = positions("devicetime") < 0
+    columns["has_too_many_fields"] = fields.counts > np.array(list(map(len, headers)))[header_of]
+    columns["has_bad_reading"] = has_bad_reading
+    return pa.record_batch(columns)
+
+
+def _as_floats(texts: pa.Array) -> pa.Array:
+    try:
+        return texts.cast(pa.float32())
+    except pa.ArrowInvalid:
+        is_number = pc.match_substring_regex(texts, NUMBER)
+        return pc.if_else(is_number, pc.ascii_trim(texts, " +"), None).cast(pa.float32())
+
+
+def _extras(fields: _Fields, headers: list[list[str]], header_of: np.ndarray) -> pa.MapArray:
+    """Each line's undeclared columns by name. Of two with one name, the first counts."""
+    layouts = [
+        {name: names.index(name) for name in names if name not in DECLARED_COLUMNS}
+        for names in headers
+    ]
+    per_line = pa.array(layouts, pa.map_(pa.string(), pa.int32())).take(header_of)
+    lines = np.repeat(np.arange(len(header_of)), np.diff(per_line.offsets))
+    texts = fields.at(per_line.items.to_numpy(), lines)
+    return pa.MapArray.from_arrays(per_line.offsets, per_line.keys, texts)

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions import csv_text
-from axlewatch.schema import CHANNELS, DECLARED_COLUMNS
-from axlewatch.sources import log_lines
+from axlewatch.schema import DECLARED_COLUMNS
+from axlewatch.sources import csv_fields, log_lines
 from axlewatch.sources.files import Folder, literal_path
 
 _LISTING = {
@@ -37,6 +37,17 @@ _LISTING = {
     "recursiveFileLookup": "true",
 }
 
+# Why a line gets its file rejected. The first reason that applies counts.
+_REASON = """CASE
+    WHEN lacks_time_column THEN 'header'
+    WHEN line_no = 0 THEN NULL
+    WHEN has_too_many_fields THEN 'too_many_fields'
+    WHEN locoid IS NULL THEN 'locoid'
+    WHEN faultnum IS NULL THEN 'faultnum'
+    WHEN has_time AND devicetime IS NULL THEN 'devicetime'
+    WHEN has_bad_reading THEN 'reading'
+END"""
+
 
 @dataclass(frozen=True)
 class LogFolder:
@@ -108,11 +119,15 @@ def archived_records(archive: DataFrame, time_format: str | None = None) -> Data
 
 
 def archived_headers(archive: DataFrame) -> DataFrame:
-    """``file_path``, ``modified_at`` and the header ``names`` of archived logs that have any."""
-    names = F.when(F.col("header") != "", F.array(log_lines.header_names()))
-    return log_lines.with_header(_archived_logs(archive)).select(
-        "file_path", "modified_at", F.explode(names).alias("names")
-    )
+    """``file_path``, ``modified_at`` and the header ``names`` of archived logs; null without one."""
+
+    @F.arrow_udf("array<string>")
+    def names(headers: pa.Array) -> pa.Array:
+        lists = [csv_fields.header_names(line) if line else None for line in headers.to_pylist()]
+        return pa.array(lists, pa.list_(pa.string()))
+
+    headed = log_lines.with_header(_archived_logs(archive))
+    return headed.select("file_path", "modified_at", names("header").alias("names"))
 
 
 def _archived_logs(archive: DataFrame) -> DataFrame:
@@ -121,55 +136,19 @@ def _archived_logs(archive: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, time_format: str | None) -> DataFrame:
-    def text_at(position: Column) -> Column:
-        return csv_text.unless_missing(F.get("fields", position))
-
-    def position_of(name: str) -> Column:
-        return F.col("layout.positions")[DECLARED_COLUMNS.index(name)]
-
-    is_record = F.col("line_no") > 0
-    time_text = text_at(position_of("devicetime"))
-    channel_positions = F.slice("layout.positions", -len(CHANNELS), len(CHANNELS))
-
-    split = _computed_once(lines, "fields", F.when(is_record, csv_text.split_fields(F.col("line"))))
-    bound = _computed_once(split, "texts", F.transform(channel_positions, text_at))
-    typed = bound.withColumns(
+    typed = lines.mapInArrow(csv_fields.bind_lines, csv_fields.BOUND_SCHEMA).withColumns(
         {
-            "locoid": csv_text.as_whole_number(text_at(position_of("locoid")), "bigint"),
-            "devicetime": csv_text.as_time(time_text, time_format),
-            "faultnum": csv_text.as_whole_number(text_at(position_of("faultnum")), "smallint"),
-            "readings": F.transform("texts", lambda text: csv_text.as_number(text, "float")),
+            "has_time": F.col("devicetime").isNotNull(),
+            "locoid": csv_text.as_whole_number(F.col("locoid"), "bigint"),
+            "devicetime": csv_text.as_time(F.col("devicetime"), time_format),
+            "faultnum": csv_text.as_whole_number(F.col("faultnum"), "smallint"),
         }
     )
-    reason = (
-        F.when(position_of("devicetime") < 0, "header")
-        .when(~is_record, None)
-        .when(F.size("fields") > F.col("layout.width"), "too_many_fields")
-        .when(F.col("locoid").isNull(), "locoid")
-        .when(F.col("faultnum").isNull(), "faultnum")
-        .when(time_text.isNotNull() & F.col("devicetime").isNull(), "devicetime")
-        .when(F.size(F.array_compact("texts")) > F.size(F.array_compact("readings")), "reading")
-    )
-    extra_texts = F.transform("layout.extra_positions", lambda at: csv_text.cp1252(text_at(at)))
-    judged = typed.withColumn("reason", reason).withColumns(
-        {
-            "line": F.when(F.col("reason").isNotNull(), csv_text.cp1252(F.col("line"))),
-            "extras": F.map_from_arrays("layout.extra_names", extra_texts),
-        }
-    )
-    return judged.selectExpr(
+    return typed.withColumn("reason", F.expr(_REASON)).selectExpr(
         "file_path",
         "line_no",
         "reason",
-        "line",
-        "locoid",
-        "devicetime",
-        "faultnum",
-        *(f"readings[{index}] AS {name}" for index, name in enumerate(CHANNELS)),
+        "IF(reason IS NULL, NULL, line) AS line",
+        *DECLARED_COLUMNS,
         "extras",
     )
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters cannot inline and repeat it."""
-    return rows.withColumn(name, F.explode(F.array(value)))

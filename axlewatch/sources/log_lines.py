@@ -1,7 +1,7 @@
-"""Cut CSV logs into numbered lines that each carry the layout of their file's header.
+"""Cut CSV logs into decoded, numbered lines that each carry their file's header.
 
-Both readers give ``file_path``, ``line_no``, ``line`` (as Latin-1) and ``layout``. Empty lines are
-counted but left out, and a file's header comes as line 0 wherever it stood.
+Both readers give ``file_path``, ``line_no``, ``line`` and ``header``. Empty lines are counted but
+left out. The header is a file's first non-empty line, and comes as line 0 wherever it stood.
 """
 
 from collections.abc import Sequence
@@ -9,44 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from axlewatch.functions import csv_text
-from axlewatch.schema import DECLARED_COLUMNS
+from axlewatch.functions.csv_text import cp1252, latin1
 from axlewatch.sources.files import literal_path
 from axlewatch.sources.scratch import staged
 
 
-def declared_names() -> Column:
-    """The declared column names as an array."""
-    return F.split(F.lit(",".join(DECLARED_COLUMNS)), ",")
-
-
 def file_name() -> Column:
     """The name of the file being scanned, which Spark's metadata holds percent-encoded."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add the ``text`` of each file's ``content`` and its first non-empty line, the ``header``."""
-    text = F.concat(csv_text.latin1(F.col("content")), F.lit("\n"))
+    """Add each file's ``content`` as Latin-1 ``text`` with plain line ends, and its ``header``."""
+    text = F.concat(latin1(F.col("content")), F.lit("\n"))
     files = files.withColumn("text", F.replace(text, F.lit("\r\n"), F.lit("\n")))
-    return files.withColumn("header", F.regexp_extract("text", r"[^\n]+", 0))
-
-
-def header_names() -> Column:
-    """The names in ``header``, unquoted and in lower case."""
-    return csv_text.split_fields(csv_text.lower_cp1252(F.col("header")))
+    return files.withColumn("header", cp1252(F.regexp_extract("text", r"[^\n]+", 0)))
 
 
 def whole_file_lines(files: DataFrame) -> DataFrame:
     """Lines of files held as rows of ``file_path`` and ``content``. Needs no shuffle."""
-    headed = _with_layout(with_header(files))
-    headed = headed.withColumn("header_no", F.regexp_instr("text", F.lit(r"[^\n]")))
-    lines = F.split(F.concat_ws("\n", "header", "text"), "\n")
-    return _without_empty_lines(
-        headed.select(
-            "file_path", "layout", "header_no", F.posexplode(lines).alias("line_no", "line")
-        )
-    )
+    headed = with_header(files).withColumn("header_no", F.regexp_instr("text", F.lit(r"[^\n]")))
+    lines = F.posexplode(F.split(F.concat(F.lit("\n"), "text"), "\n")).alias("line_no", "line")
+    return _decoded(headed.select("file_path", "header", "header_no", lines))
 
 
 def split_file_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -55,23 +39,21 @@ def split_file_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Spark reads them in blocks. A summary of one row per block tells each block its file's header
     and how many lines come before it.
     """
-    # Row ids and block borders may differ from scan to scan, so the files are scanned only once.
-    rows = staged(
-        spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
-            file_name().alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.regexp_replace(csv_text.latin1(F.col("value").cast("binary")), r"\r\z", "").alias(
-                "line"
-            ),
-        ),
-        "lines",
+    line = F.regexp_replace(latin1(F.col("value").cast("binary")), r"\r\z", "")
+    scan = spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
+        file_name().alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row_id"),
+        line.alias("line"),
     )
+    # Row ids and block borders may differ from scan to scan, so the files are scanned only once.
+    rows = staged(scan, "lines")
     blocks = staged(_block_summaries(rows), "blocks")
-    numbered = rows.join(blocks.drop("header"), ["file_path", "block"])
-    numbered = numbered.withColumn("line_no", F.col("row_id") + F.col("offset"))
-    headers = blocks.where("block = 0").withColumns({"line_no": F.lit(0), "line": F.col("header")})
-    return _without_empty_lines(numbered).unionByName(_without_empty_lines(headers))
+    numbered = rows.join(blocks, ["file_path", "block"]).withColumn(
+        "line_no", F.col("row_id") + F.col("offset")
+    )
+    headers = blocks.where("block = 0").withColumns({"line_no": F.lit(0), "line": F.lit("")})
+    return _decoded(numbered).unionByName(_decoded(headers))
 
 
 def _block_summaries(rows: DataFrame) -> DataFrame:
@@ -84,39 +66,19 @@ def _block_summaries(rows: DataFrame) -> DataFrame:
     )
     whole_file = Window.partitionBy("file_path")
     last_line_no = F.sum("lines").over(whole_file.orderBy("block"))
-    blocks = blocks.withColumn("offset", last_line_no - F.col("last_id"))
     filled_no = F.col("filled_id") + F.col("offset")
-    return _with_layout(
-        blocks.select(
-            "file_path",
-            "block",
-            "offset",
-            F.min(filled_no).over(whole_file).alias("header_no"),
-            F.coalesce(F.min_by("filled_line", filled_no).over(whole_file), F.lit("")).alias(
-                "header"
-            ),
-        )
-    )
-
-
-def _with_layout(headers: DataFrame) -> DataFrame:
-    """Work out once per header which field holds which column; -1 stands for none."""
-    names = F.col("names")
-
-    def position(name: Column) -> Column:
-        return (F.array_position(names, name) - 1).cast("int")
-
-    extra_names = F.array_except(names, declared_names())
-    layout = F.struct(
-        F.size(names).alias("width"),
-        F.transform(declared_names(), position).alias("positions"),
-        extra_names.alias("extra_names"),
-        F.transform(extra_names, position).alias("extra_positions"),
+    header = F.min_by(cp1252(F.col("filled_line")), filled_no).over(whole_file)
+    return blocks.withColumn("offset", last_line_no - F.col("last_id")).select(
+        "file_path",
+        "block",
+        "offset",
+        F.min(filled_no).over(whole_file).alias("header_no"),
+        F.coalesce(header, F.lit("")).alias("header"),
     )
-    return headers.withColumn("names", header_names()).withColumn("layout", layout).drop("names")
 
 
-def _without_empty_lines(lines: DataFrame) -> DataFrame:
+def _decoded(lines: DataFrame) -> DataFrame:
+    line = F.when(F.col("line_no") > 0, cp1252(F.col("line"))).otherwise(F.col("header"))
     return lines.where("line_no = 0 OR (line_no > header_no AND line != '')").select(
-        "file_path", F.col("line_no").cast("bigint"), "line", "layout"
+        "file_path", F.col("line_no").cast("bigint"), line.alias("line"), "header"
     )
