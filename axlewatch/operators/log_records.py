@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions import csv_text
 from axlewatch.functions.numeric import total
-from axlewatch.operators.cleaning import clean_samples
+from axlewatch.operators.cleaning import blank_zero_fixes, drop_untimed, with_date
 from axlewatch.schema import DECLARED_COLUMNS, EXTRA_TYPES, RESERVED_COLUMNS
 from axlewatch.sources.scratch import staged
 
@@ -68,7 +68,8 @@ def accepted_samples(
         _typed_extra(name, kind).alias(stored_name(name)) for name, kind in extra_types.items()
     ]
     source_file = F.regexp_replace("file_path", r"\.csv\z", "").alias("source_file")
-    return clean_samples(accepted.select(source_file, *DECLARED_COLUMNS, *extras))
+    samples = accepted.select(source_file, *DECLARED_COLUMNS, *extras)
+    return with_date(blank_zero_fixes(drop_untimed(samples)), "devicetime")
 
 
 def stored_name(header_name: str) -> str:

@@ -12,10 +12,10 @@ from typing import NamedTuple
 
 # Each statistic as SQL over the totals of a channel, which it names in braces.
 _STATISTICS = {
-    "mean": "{sum} / nullif({count}, 0)",
+    "mean": "try_divide({sum}, {count})",
     "min": "{min}",
     "max": "{max}",
-    "std": "IF({count} > 1, sqrt({squares} / ({count} - 1)), NULL)",
+    "std": "sqrt(try_divide({squares}, {count} - 1))",
     "span": "{max} - {min}",
     "moving_share": "{moving} / {rows}",
     "filled_share": "FLOAT({count} / {rows})",

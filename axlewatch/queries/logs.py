@@ -15,7 +15,7 @@ from axlewatch.queries.common_sql import (
     each,
     log_records_sql,
 )
-from axlewatch.schema import DECLARED_COLUMNS, SAMPLE_COLUMNS
+from axlewatch.schema import CHANNELS, DECLARED_COLUMNS, SAMPLE_COLUMNS
 from axlewatch.sources.archive import restore_logs
 from axlewatch.sources.csv_logs import LogFolder, archived_headers, archived_records
 from axlewatch.sources.scratch import scratch_folder
@@ -33,12 +33,15 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every log with its declared columns typed, before any is rejected or cleaned."""
+    """Every record of every log, accepted or not, with its declared columns as finite values."""
     records = _records(spark, data_dir).where("line_no > 0")
     return records.select("file_path", "line_no", *DECLARED_COLUMNS)
 
 
-CSV_TYPED_SCAN_SQL = f"WITH {LOGS_SQL} SELECT * EXCLUDE (reason) FROM records"
+CSV_TYPED_SCAN_SQL = f"""
+WITH {LOGS_SQL}
+SELECT * EXCLUDE (reason) REPLACE ({each("if(isfinite(#), #, NULL) AS #", CHANNELS)})
+FROM records"""
 
 
 def csv_legacy_encoding_scan(spark: SparkSession, data_dir: str) -> DataFrame:

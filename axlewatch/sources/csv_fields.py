@@ -84,10 +84,11 @@ def _bind(batch: pa.RecordBatch) -> pa.RecordBatch:
     columns = {name: batch[name] for name in ("file_path", "line_no", "line")}
     has_bad_reading = np.zeros(len(batch), bool)
     for name in DECLARED_COLUMNS:
-        texts = fields.at(positions(name))
-        columns[name] = _as_floats(texts) if name in CHANNELS else texts
-        if columns[name].null_count > texts.null_count:
-            has_bad_reading |= np.asarray(pc.and_(columns[name].is_null(), texts.is_valid()))
+        columns[name] = texts = fields.at(positions(name))
+        if name in CHANNELS:
+            numbers = _as_floats(texts)
+            has_bad_reading |= np.asarray(pc.and_(numbers.is_null(), texts.is_valid()))
+            columns[name] = pc.if_else(pc.is_finite(numbers), numbers, None)
     columns["extras"] = _extras(fields, headers, header_of)
     columns["lacks_time_column"] = positions("devicetime") < 0
     columns["has_too_many_fields"] = fields.counts > np.array(list(map(len, headers)))[header_of]

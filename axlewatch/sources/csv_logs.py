@@ -6,7 +6,7 @@ A record is one non-empty line after a header:
 ``file_path``, ``line_no``  where the line is; lines count from 1, header and empty ones included
 ``reason``                  why the line gets its file rejected; null if it does not
 ``line``                    the text of a line that has a reason
-39 declared columns         null where missing or absent from the header
+39 declared columns         null where missing, not finite, unreadable or not in the header
 ``extras``                  the undeclared columns, as a map from name to text
 ==========================  ======================================================================
 
@@ -17,17 +17,18 @@ Logs come from a folder or from an *archive*, a table of ``file_path``, ``modifi
 ``content``. One scan reads them all, however many different headers they have.
 """
 
+import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions import csv_text
+from axlewatch.functions.rows import union_all
 from axlewatch.schema import DECLARED_COLUMNS
 from axlewatch.sources import csv_fields, log_lines
-from axlewatch.sources.files import Folder, literal_path
+from axlewatch.sources.files import Folder, indexed_files, literal_path
 
 _LISTING = {
     "format": "binaryFile",
@@ -65,15 +66,18 @@ class LogFolder:
 
     def read(self) -> DataFrame:
         """The records of all files now in the folder."""
-        listing = self.spark.read.load(literal_path(self.path), **_LISTING)
-        files = self._files(listing)
-        return self.records_of(files.unionByName(self._empty_files(listing), True))
+        listing = self._listing()
+        return self.records_of(union_all([self._files(listing), self._empty_files(listing)]))
 
     def watch(self, files_per_batch: int) -> DataFrame:
-        """A stream of newly arrived files, whose batches :meth:`records_of` can read."""
+        """A stream of newly arrived files, however old, whose batches :meth:`records_of` reads."""
         options = {**_LISTING, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         return self._files(self.spark.readStream.load(literal_path(self.path), **options))
 
+    def empty_files(self) -> DataFrame:
+        """The files without a byte, which :meth:`watch` does not deliver."""
+        return self._empty_files(self._listing())
+
     def records_of(self, files: DataFrame) -> DataFrame:
         """The records of listed files: small ones bring their content, large ones their path."""
         is_large = F.col("large_path").isNotNull()
@@ -83,32 +87,26 @@ class LogFolder:
             lines = lines.unionByName(log_lines.split_file_lines(self.spark, large))
         return _parse(lines, self.time_format)
 
+    def _listing(self) -> DataFrame:
+        return self.spark.read.load(literal_path(self.path), **_LISTING)
+
     def _files(self, listing: DataFrame) -> DataFrame:
-        name = log_lines.file_name().alias("file_path")
         is_large = F.col("_metadata.file_size") > self.whole_file_bytes
-        top_level = self._top_level(listing)
-        small = top_level.where(~is_large).select(name, "content")
-        large = top_level.where(is_large).select(name, F.col("path").alias("large_path"))
-        return small.unionByName(large, allowMissingColumns=True)
-
-    def _top_level(self, listing: DataFrame) -> DataFrame:
-        depth = F.regexp_count("_metadata.file_path", F.lit("[^/]+"))
-        return listing.where(depth == self._file_depth())
-
-    def _file_depth(self) -> int:
-        return _depth(Folder(self.spark, self.path).uri()) + 1
+        small = self._top_level(listing.where(~is_large)).select("file_path", "content")
+        large = self._top_level(listing.where(is_large))
+        return union_all([small, large.selectExpr("file_path", "path AS large_path")])
 
     def _empty_files(self, listing: DataFrame) -> DataFrame:
-        """Files without a byte: they are in Spark's file index, but its scans pass over them."""
-        depth = self._file_depth()
-        names = [unquote(uri.rpartition("/")[2]) for uri in listing.inputFiles() if _depth(uri) == depth]
-        indexed = self.spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
-        scanned = self._top_level(listing).select(log_lines.file_name().alias("file_path"))
-        return indexed.join(scanned, "file_path", "left_anti").withColumn("content", F.lit(b""))
-
-
-def _depth(uri: str) -> int:
-    return sum(1 for part in uri.split("/") if part)
+        """Spark's file index has them, but its scans pass over them."""
+        indexed = self._top_level(indexed_files(listing), "uri")
+        empty = indexed.join(self._top_level(listing).select("file_path"), "file_path", "left_anti")
+        return empty.select("file_path", F.lit(b"").alias("content"))
+
+    def _top_level(self, files: DataFrame, uri: str = "_metadata.file_path") -> DataFrame:
+        """Leave out the files of subfolders, and name the others in ``file_path``."""
+        folder_depth = len(re.findall("[^/]+", Folder(self.spark, self.path).uri()))
+        is_top_level = F.regexp_count(uri, F.lit("[^/]+")) == folder_depth + 1
+        return files.where(is_top_level).withColumn("file_path", log_lines.file_name(uri))
 
 
 def archived_records(archive: DataFrame, time_format: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -11,6 +11,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def indexed_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a column ``uri``, without fetching the names into Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings), spark).toDF("uri")
+
+
 class Folder:
     """A folder on a Hadoop file system. Names given to its methods are relative to it."""
 

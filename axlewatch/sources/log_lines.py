@@ -14,9 +14,9 @@ from axlewatch.sources.files import literal_path
 from axlewatch.sources.scratch import staged
 
 
-def file_name() -> Column:
-    """The name of the file being scanned, which Spark's metadata holds percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def file_name(uri: str = "_metadata.file_path") -> Column:
+    """The plain name in a percent-encoded URI; by default, that of the file being scanned."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def with_header(files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from axlewatch.functions.rows import union_all
 from axlewatch.plans.ingest import validate_delivery
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.sources.csv_logs import LogFolder
@@ -32,7 +33,11 @@ class LogWatch(StreamJob):
         return source
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = validate_delivery(self._logs.records_of(batch))
+        empty = self._logs.empty_files()
+        if batch_id > 0:
+            seen = self.files().where(f"records = 0 AND batch_id < {batch_id}")
+            empty = empty.join(seen, "file_path", "left_anti")
+        delivery = validate_delivery(self._logs.records_of(union_all([batch, empty])))
         self._store.merge(delivery.samples)
         self._files.write(delivery.files, batch_id)
         self._quarantine.write(delivery.rejected_lines, batch_id)

@@ -1,0 +1,5 @@
+"""Tests of the library. They read their tables from the folder named by ``TEST_DATA_DIR``."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparison")

@@ -8,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement with every table of ``data_dir`` as a view."""
+def run_sql(statement: str, data_dir: str | None = None, **tables: pa.Table) -> pa.Table:
+    """Run a statement on the tables of ``data_dir`` and on those given by name."""
     with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(path.stem)
+        for path in Path(data_dir).glob("*.parquet") if data_dir else ():
+            connection.read_parquet(str(path)).create_view(path.stem)
+        for name, table in tables.items():
+            connection.register(name, table)
         return pa.table(connection.sql(statement))
 
 
