@@ -36,7 +36,9 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    tables = dashboard_tables(warehouse, options.start, options.end, options.units, options.threshold)
+    tables = dashboard_tables(
+        warehouse, options.start, options.end, options.units, options.threshold
+    )
     warehouse.publish("dashboard", tables)
 
 
@@ -44,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="axlewatch", description="Locomotive sensor analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    run = commands.add_parser("run", help="turn CSV logs into samples, features, scores and reports")
+    run = commands.add_parser("run", help="take CSV logs through to scores and reports")
     run.add_argument("--stage", action="append", type=str.lower, choices=STAGES, help="only this")
     run.add_argument("--width-minutes", type=int, default=1, help="width of a feature bucket")
     run.set_defaults(action=_run)

@@ -1,7 +1,8 @@
 """A fleet model of the risk that a unit logs a fault within the next ten minutes.
 
-It is a logistic regression on *symptoms*. Each runs from 0, for a healthy or missing reading, to 1
-for a clearly bad one, so that a sensor gone wild cannot outweigh all others.
+It is a logistic regression on *symptoms*. Each is graded in tenths from 0, for a healthy or missing
+reading, to 1 for a clearly bad one, so that a sensor gone wild cannot outweigh all others. Most
+minutes then look alike, and the regression iterates over counted patterns instead of minutes.
 """
 
 import math
@@ -20,6 +21,7 @@ from axlewatch.functions.rows import stack
 from axlewatch.functions.windows import unit_history
 from axlewatch.operators.faults import FAULT_HORIZON_MINUTES, fault_follows
 from axlewatch.operators.features import BUCKET_KEY
+from axlewatch.sources.scratch import checkpointed
 
 RECENT_MINUTES = 15
 
@@ -78,7 +80,8 @@ def labelled_minutes(features: DataFrame) -> DataFrame:
     """Fault-free minutes with their symptoms, which look only backwards, and ``fault_follows``."""
     recent = unit_history().orderBy("minute").rangeBetween(-RECENT_MINUTES, -1)
     symptoms = (
-        f"least(greatest(DOUBLE({quantity} - {healthy}) / {bad - healthy}, 0), 1) AS {name}"
+        f"least(greatest(rint(10 * ({quantity} - {healthy}) / {bad - healthy}), 0), 10) / 10"
+        f" AS {name}"
         for name, (quantity, healthy, bad) in SYMPTOMS.items()
     )
     return (
@@ -99,11 +102,12 @@ def split_at(minutes: DataFrame, start: date) -> tuple[DataFrame, DataFrame]:
 
 def fit_risk_model(training: DataFrame) -> RiskModel:
     """Fit on labelled minutes. With one label only, that is the risk; with no rows it is 0."""
-    (fault_share,) = training.agg(F.avg("fault_follows")).first()
-    if fault_share in (None, 0, 1):
-        return RiskModel(math.inf if fault_share else -math.inf, {})
-    vectors = training.select("fault_follows", array_to_vector(F.array(*SYMPTOMS)).alias("features"))
-    fitted = LogisticRegression(labelCol="fault_follows", regParam=_PENALTY).fit(vectors)
+    patterns = checkpointed(training.groupBy("fault_follows", *SYMPTOMS).count())
+    (labels,) = patterns.agg(F.collect_set("fault_follows")).first()
+    if len(labels) < 2:
+        return RiskModel(math.inf if labels == [1] else -math.inf, {})
+    regression = LogisticRegression(labelCol="fault_follows", weightCol="count", regParam=_PENALTY)
+    fitted = regression.fit(patterns.withColumn("features", array_to_vector(F.array(*SYMPTOMS))))
     weights = fitted.coefficients.toArray().tolist()
     return RiskModel(fitted.intercept, dict(zip(SYMPTOMS, weights, strict=True)))
 
@@ -120,5 +124,5 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
     return bins.withColumn("outranked", outranked).agg(
         total("faulty").alias("minutes_before_fault"),
         total("sound").alias("other_minutes"),
-        F.expr("try_divide(sum(faulty * outranked), DOUBLE(sum(faulty)) * sum(sound))").alias("auc"),
+        F.expr("try_divide(sum(faulty * outranked), DOUBLE(sum(faulty)) * sum(sound)) AS auc"),
     )

@@ -11,6 +11,7 @@ import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark import cloudpickle
 # Tasks receive this module along with their code, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_PER_WALK = 512
+_ROWS_PER_WALK = 128
 
 
 def as_points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -44,7 +45,7 @@ class Forest:
     size: np.ndarray
 
     @classmethod
-    def fit(cls, points: np.ndarray, trees: int, rows_per_tree: int, seed: Sequence[int]) -> "Forest":
+    def fit(cls, points: np.ndarray, trees: int, rows_per_tree: int, seed: Sequence[int]) -> Self:
         """Grow each tree on its own draw, without replacement, from the rows of ``points``."""
         random = np.random.default_rng([part % 2**64 for part in seed])
         rows = min(rows_per_tree, len(points))
@@ -69,7 +70,7 @@ class Forest:
         return forest
 
     @classmethod
-    def from_bytes(cls, stored: bytes) -> "Forest":
+    def from_bytes(cls, stored: bytes) -> Self:
         with np.load(io.BytesIO(stored)) as arrays:
             return cls(**arrays)
 
@@ -116,8 +117,9 @@ class Forest:
     def _paths(self, points: np.ndarray) -> Iterator[list[np.ndarray]]:
         """For a few rows at a time: the flat index of their node per level, row and tree."""
         trees, nodes = self.size.shape
-        feature, threshold = self.feature.ravel(), self.threshold.ravel()
+        feature, threshold = self.feature.ravel().astype(np.intp), self.threshold.ravel()
         tree_start = np.arange(trees) * nodes
+        left_child = (tree_start[:, None] + 2 * np.arange(nodes)).ravel()
         for start in range(0, len(points), _ROWS_PER_WALK):
             chunk = points[start : start + _ROWS_PER_WALK]
             row_start = np.arange(len(chunk))[:, None] * chunk.shape[1]
@@ -125,7 +127,7 @@ class Forest:
             for _ in range(self._levels):
                 at = path[-1]
                 goes_right = chunk.take(row_start + feature.take(at)) > threshold.take(at)
-                path.append(2 * at - tree_start + goes_right)
+                path.append(left_child.take(at) + goes_right)
             yield path
 
 

@@ -57,13 +57,14 @@ def learn_regimes(features: DataFrame, count: int = 4, seed: int = 42) -> Regime
 
 
 def _standardised(rows: DataFrame) -> DataFrame:
-    moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in REGIME_FEATURES))
-    return rows.withColumns(
-        {
-            axis: (F.col(name) - mean) / spread if spread else F.lit(0.0)
-            for axis, name, (mean, spread) in zip(_AXES, REGIME_FEATURES, moments.first(), strict=True)
-        }
+    moments = rows.agg(
+        *(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in REGIME_FEATURES)
     )
+    scaled = {
+        f"{name}_scaled": (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in moments.first().asDict().items()
+    }
+    return rows.withColumns(scaled)
 
 
 def _histogram(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -81,8 +82,8 @@ def _histogram(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _best_start(cells: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
     """The tightest clustering of the histogram, from equal speed bands or from random cells."""
     by_speed = np.argsort(cells[:, 0], kind="stable")
-    bands = np.empty(len(cells), int)
-    bands[by_speed] = (np.cumsum(weights[by_speed]) - weights[by_speed] / 2) * count // weights.sum()
+    cells, weights = cells[by_speed], weights[by_speed]
+    bands = (np.cumsum(weights) - weights / 2) * count // weights.sum()
     starts = [_means(cells, weights, bands)]
     random = np.random.default_rng(seed)
     for _ in range(_RANDOM_STARTS):
@@ -143,7 +144,7 @@ def _settle(points: DataFrame, centres: np.ndarray, count: int) -> tuple[np.ndar
 def _distances(centres: np.ndarray) -> Column:
     """The squared distances from a minute to each centre."""
     sums = (
-        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre, strict=True))
+        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre, strict=True))
         for centre in centres.tolist()
     )
     return F.expr(f"array({', '.join(sums)})")

@@ -25,7 +25,7 @@ def fit_unit_models(features: DataFrame, settings: ForestSettings = DEFAULT_FORE
     """One model row for each unit that has moving buckets in ``features``."""
     names = forest_inputs.input_names(features, settings)
     scaling = forest_inputs.scaling_names(names)
-    moving = forest_inputs.moving_rows(features, settings)
+    moving = forest_inputs.spread_by_unit(forest_inputs.moving_rows(features, settings))
     scaled = forest_inputs.with_unit_scaling(forest_inputs.with_unit_fills(moving, names), names)
     rows = checkpointed(
         forest_inputs.with_draw_number(scaled, settings).select(
@@ -47,7 +47,7 @@ def fit_unit_models(features: DataFrame, settings: ForestSettings = DEFAULT_FORE
 def score_with_models(
     features: DataFrame, models: DataFrame, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Score each moving bucket on its own by its unit's model; without one, score and cut are null."""
+    """Score each moving bucket by its unit's model; without one, score and cut are null."""
     names = forest_inputs.input_names(features, settings)
     rows = forest_inputs.moving_rows(features, settings).join(
         models.drop("forest"), "locoid", "left"

@@ -17,7 +17,9 @@ def mad_tag(feature: str) -> str:
     return f"MAD_{feature.upper()}"
 
 
-def robust_z(value: Column, n: Column, median: Column, mad: Column, settings: MadSettings) -> Column:
+def robust_z(
+    value: Column, n: Column, median: Column, mad: Column, settings: MadSettings
+) -> Column:
     """Distance from the median in scaled MADs; null if the baseline is short or has no spread."""
     usable = (n > settings.min_values) & (mad > 0)
     return F.when(usable, F.abs(value - median) / (mad * settings.scale))
@@ -67,7 +69,12 @@ def median_mad_baselines(features: DataFrame, names: Sequence[str] = MAD_FEATURE
 def mad_outliers(features: DataFrame, settings: MadSettings = DEFAULT_MAD) -> DataFrame:
     """One row per bucket and feature that is an outlier against the unit's whole history."""
     tested = stack(
-        {"feature": name, "value": F.col(name), "z_score": z_score(name, settings), "tag": mad_tag(name)}
+        {
+            "feature": name,
+            "value": F.col(name),
+            "z_score": z_score(name, settings),
+            "tag": mad_tag(name),
+        }
         for name in settings.features
     )
     return (
@@ -112,16 +119,15 @@ def trailing_mad_outliers(
 def fleet_peer_outliers(features: DataFrame, settings: MadSettings = DEFAULT_MAD) -> DataFrame:
     """Test each unit's median against the fleet's, to catch units that are always off the norm."""
     names = settings.features
-    unit_medians = checkpointed(
-        features.groupBy("locoid").agg(
-            *(F.when(F.count(name) > settings.min_values, F.median(name)).alias(name) for name in names)
-        )
-    )
+
+    def unit_median(name: str) -> Column:
+        return F.when(F.count(name) > settings.min_values, F.median(name)).alias(name)
 
     def fleet_medians(rows: DataFrame) -> dict[str, Column]:
         medians = exact_quantiles(rows, names, 0.5)
         return {name: double(median) for name, median in medians.items()}
 
+    unit_medians = checkpointed(features.groupBy("locoid").agg(*map(unit_median, names)))
     centres = fleet_medians(unit_medians)
     spreads = fleet_medians(
         unit_medians.withColumns({name: F.abs(F.col(name) - centres[name]) for name in names})
@@ -155,15 +161,16 @@ def clipped_baselines(
     of the same, so all passes are stacked as windows behind one shuffle, with no loop over jobs.
     """
     history = unit_history()
-    rows = features.selectExpr("locoid", *names, *(f"INT(NULL) AS {name}_removed" for name in names))
+    not_removed = (f"INT(NULL) AS {name}_removed" for name in names)
+    rows = features.selectExpr("locoid", *names, *not_removed)
     moments = {}
     for name in names:
         moments[f"{name}_centre"] = F.avg(name).over(history)
-        moments[f"{name}_spread"] = F.stddev_samp(name).over(history)
+        moments[f"{name}_reach"] = F.stddev_samp(name).over(history) * deviations
     for number in range(1, max_passes + 1):
         clipped = []
         for name in names:
-            far = f"{name}_spread > 0 AND abs({name} - {name}_centre) > {deviations} * {name}_spread"
+            far = f"{name}_reach > 0 AND abs({name} - {name}_centre) > {name}_reach"
             clipped.append(f"IF({far}, NULL, {name}) AS {name}")
             clipped.append(f"IF({far}, {number}, {name}_removed) AS {name}_removed")
         rows = rows.withColumns(moments).selectExpr("locoid", *clipped)

@@ -12,6 +12,10 @@ from axlewatch.settings import DEFAULT_MAD, MadSettings
 # An estimated quantile is an actual value whose rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 
+# KLL sketches take in raw samples several times faster. They draw random numbers, and at this size
+# a rank is almost surely off by less than 0.1%.
+KLL_SIZE = 4_000
+
 # HyperLogLog sketches with 2**14 registers take 8 kB and have a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 
@@ -57,15 +61,14 @@ def median_mad(features: DataFrame, settings: MadSettings = DEFAULT_MAD) -> Data
 
 def channel_percentiles(samples: DataFrame) -> DataFrame:
     """The centre and tails of every declared channel across the fleet, from one scan."""
-    fractions = ", ".join(map(str, CHANNEL_PERCENTILES.values()))
-    sketches = samples.selectExpr(
-        *(
-            f"(count({name}) AS n,"
-            f" percentile_approx({name}, array({fractions}), {QUANTILE_ACCURACY}) AS found)"
-            f" AS {name}"
-            for name in CHANNELS
-        )
-    )
+    fractions = ", ".join(f"{fraction}D" for fraction in CHANNEL_PERCENTILES.values())
+
+    def summary(name: str) -> str:
+        sketch = f"kll_sketch_agg_float({name}, {KLL_SIZE})"
+        found = f"kll_sketch_get_quantile_float({sketch}, array({fractions}))"
+        return f"(count({name}) AS n, IF(count({name}) > 0, {found}, NULL) AS found) AS {name}"
+
+    sketches = samples.selectExpr(*map(summary, CHANNELS))
     return unpivot_structs(sketches, [], "channel").selectExpr(
         "channel",
         "n",

@@ -25,13 +25,11 @@ _TOTAL_SQL = {
     "max": "max({channel})",
     "squares": "regr_sxx({channel}, {channel})",
     "positive": "count_if({channel} > 0)",
-    "moving": "count_if({channel} > {moving_speed})",
+    "moving": "count_if({channel} > {speed})",
 }
 
 
-def build_features(
-    samples: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES
-) -> DataFrame:
+def build_features(samples: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """The 58-column feature table of cleaned samples."""
     return with_derived_features(measure_buckets(samples, ALL_MEASURES, settings), settings)
 
@@ -49,7 +47,7 @@ def bucket_totals(
     """The totals behind ``measures``, per unit and bucket."""
 
     def aggregate(total: Total) -> Column:
-        sql = _TOTAL_SQL[total.kind].format(channel=total.channel, moving_speed=settings.moving_speed)
+        sql = _TOTAL_SQL[total.kind].format(channel=total.channel, speed=settings.moving_speed)
         return F.expr(f"{sql} AS {total.name}")
 
     ts = bucket_start("devicetime", settings.width_minutes).alias("ts")

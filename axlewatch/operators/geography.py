@@ -91,6 +91,7 @@ def gps_wheel_distance_check(
         .where("adjacent")
     )
     is_jump = F.col("gps_step") > jump_km
+    ratio = F.when(F.col("gps_km") > min_gps_km, F.col("wheel_km") / F.col("gps_km"))
     return (
         steps.groupBy("locoid")
         .agg(
@@ -99,5 +100,5 @@ def gps_wheel_distance_check(
             total(F.when(~is_jump, F.col("gps_step"))).alias("gps_km"),
             total(F.when(~is_jump, F.col("wheel_step"))).alias("wheel_km"),
         )
-        .withColumn("wheel_ratio", F.when(F.col("gps_km") > min_gps_km, F.expr("wheel_km / gps_km")))
+        .withColumn("wheel_ratio", ratio)
     )

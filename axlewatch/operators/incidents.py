@@ -11,7 +11,7 @@ from axlewatch.functions.windows import unit_history
 from axlewatch.operators.runs import group_into_runs
 from axlewatch.operators.scoring import all_tags, has_tag, join_tags, split_tags
 from axlewatch.settings import DEFAULT_DETECTOR, DetectorSettings
-from axlewatch.sources.scratch import checkpointed
+from axlewatch.sources.scratch import checkpointed, staged
 
 
 def anomaly_episodes(scored: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
@@ -44,7 +44,7 @@ def episode_samples(samples: DataFrame, episodes: DataFrame, margin_minutes: int
         "locoid", "start_ts", plus_minutes(F.col("start_ts"), F.col("offset")).alias("ts")
     )
     by_minute = samples.withColumn("ts", bucket_start("devicetime"))
-    return by_minute.join(covered, ["locoid", "ts"]).drop("ts")
+    return by_minute.join(staged(covered, "covered"), ["locoid", "ts"]).drop("ts")
 
 
 def summarise_episode_samples(extracts: DataFrame) -> DataFrame:

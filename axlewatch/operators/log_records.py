@@ -1,4 +1,4 @@
-"""Judge parsed CSV records file by file, and turn those of accepted files into samples.
+"""Validate parsed CSV records file by file, and turn those of accepted files into samples.
 
 A single bad record rejects its whole file: a log that is damaged in one place cannot be trusted
 elsewhere, and a repaired copy can simply be sent again.
@@ -113,7 +113,7 @@ def _extra_columns_by_file(records: DataFrame) -> DataFrame:
 
     # Every record lists every extra of its file, so each group sees the file's verdict too.
     return (
-        records.select("file_path", "reason", F.explode_outer("extras").alias("column_name", "text"))
+        records.selectExpr("file_path", "reason", "explode_outer(extras) AS (column_name, text)")
         .groupBy("file_path", "column_name")
         .agg(
             _file_is_ok().alias("ok"),

@@ -66,12 +66,8 @@ class _Bracket:
 
     def picks(self) -> Column:
         ordered = F.sort_array(F.collect_list(self.inside_values()))
-        return F.array(
-            *(
-                F.lit(self.low) if offset < 0 else F.coalesce(F.get(ordered, offset), F.lit(self.high))
-                for offset in (min(offset, self.inside) for offset in self.offsets)
-            )
-        )
+        bounded = F.concat(F.lit([self.low]), ordered, F.lit([self.high]))
+        return F.array(*(bounded[min(max(offset, -1), self.inside) + 1] for offset in self.offsets))
 
     def interpolate(self, lower: float, upper: float) -> float:
         weight = self.position % 1

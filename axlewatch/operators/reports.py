@@ -72,7 +72,7 @@ def _operating_regime() -> dict[str, Column]:
     }
 
 
-def _temperature_distribution() -> dict[str, Column]:
+def _temperatures() -> dict[str, Column]:
     quartiles = F.percentile("temp_motor1_1_mean", [0.25, 0.5, 0.75])
     return {
         "min_temp": rounded(F.min("temp_motor1_1_mean")),
@@ -97,9 +97,7 @@ def unit_summary(features: DataFrame) -> DataFrame:
 
     The reports below select from this. Run alone, each computes only the figures that it shows.
     """
-    figures = (
-        _coverage() | _faults() | _operating_regime() | _temperature_distribution() | _missing_data()
-    )
+    figures = _coverage() | _faults() | _operating_regime() | _temperatures() | _missing_data()
     return features.groupBy("locoid").agg(*(value.alias(name) for name, value in figures.items()))
 
 

@@ -119,4 +119,5 @@ def alarm_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     new = after.select(*BUCKET_KEY, F.col("anomaly_types").alias("new_types"))
     old_tags, new_tags = F.coalesce("old_types", F.lit("")), F.coalesce("new_types", F.lit(""))
     change = F.when(old_tags == "", "raised").when(new_tags == "", "cleared").otherwise("retagged")
-    return old.join(new, BUCKET_KEY, "full").where(old_tags != new_tags).withColumn("change", change)
+    differing = old.join(new, BUCKET_KEY, "full").where(old_tags != new_tags)
+    return differing.withColumn("change", change)

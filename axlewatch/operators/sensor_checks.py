@@ -30,7 +30,11 @@ def stuck_sensor_runs(
     )
     return (
         group_into_runs(flat_minutes, ["locoid", "channel", "value"], max_gap_minutes=1)
-        .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("minutes"))
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("minutes"),
+        )
         .where(F.col("minutes") >= min_minutes)
         .select("locoid", "channel", "start_ts", "end_ts", "minutes", "value")
     )
@@ -39,7 +43,7 @@ def stuck_sensor_runs(
 def motor_temperature_imbalance(
     features: DataFrame, limits: RuleLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Per unit and motor: how far it runs from the median of the unit's motors in the same minute."""
+    """Per unit and motor: how far it runs from the median of all six in the same minute."""
     means = F.array(*(f"temp_motor{motor}_mean" for motor in MOTORS))
     by_motor = stack(
         {
@@ -68,7 +72,7 @@ def feature_correlations(features: DataFrame, names: Sequence[str] = FOREST_FEAT
     """Pearson correlation of every two features over the moving minutes that have both."""
     pairs = list(combinations(sorted(names), 2))
     values = ", ".join(
-        f"{number}, DOUBLE({first}), DOUBLE({second})" for number, (first, second) in enumerate(pairs)
+        f"{number}, DOUBLE({a}), DOUBLE({b})" for number, (a, b) in enumerate(pairs)
     )
     # Unlike corr, this gives null for a constant feature instead of dividing by zero.
     correlation = F.expr("try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b) * regr_syy(a, b)))")

@@ -39,7 +39,7 @@ def reporting_gaps(features: DataFrame) -> DataFrame:
 
 
 def interpolate_temperature(features: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
-    """Motor temperature by the minute, on a straight line between readings that lie close enough."""
+    """Motor temperature by the minute, on a straight line between readings close in time."""
     known = features.selectExpr("locoid", "ts", "temp_motor1_1_mean AS temperature").dropna()
     gap, back = F.col("gap"), F.col("back")
     minutes_to_fill = F.when(gap <= max_gap_minutes, gap - 1).otherwise(0)

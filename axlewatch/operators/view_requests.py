@@ -35,6 +35,7 @@ class RequestViews:
     ) -> None:
         self._levels = [f"reaching_{score}" for score in range(max_score + 1)]
         self._ticked = request_units.select("request_id", "locoid").distinct()
+        reaching = (F.count_if(reaches(at)).alias(name) for at, name in enumerate(self._levels))
         self._unit_days = checkpointed(
             scored.groupBy("locoid", F.to_date("ts").alias("date")).agg(
                 F.count("*").alias("minutes"),
@@ -42,7 +43,7 @@ class RequestViews:
                 F.sum("temp_motor1_1_mean").alias("temp_sum"),
                 F.count("temp_motor1_1_mean").alias("temp_count"),
                 F.max("anomaly_score").alias("max_score"),
-                *(F.count_if(reaches(score)).alias(name) for score, name in enumerate(self._levels)),
+                *reaching,
             )
         )
         span = self._unit_days.agg(F.min("date"), F.max("date")).first()

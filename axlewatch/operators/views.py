@@ -49,7 +49,9 @@ def reaches(threshold: int = DEFAULT_THRESHOLD) -> Column:
 
 def keep_units(rows: DataFrame, units: DataFrame) -> DataFrame:
     """Like ``View.units``, for a list too long to spell out. An empty one keeps all rows."""
-    return rows if units.isEmpty() else rows.join(units.select("locoid").distinct(), "locoid", "semi")
+    if units.isEmpty():
+        return rows
+    return rows.join(units.select("locoid").distinct(), "locoid", "left_semi")
 
 
 def lowest_units(rows: DataFrame, count: int = DEFAULT_UNIT_COUNT) -> DataFrame:
@@ -58,7 +60,7 @@ def lowest_units(rows: DataFrame, count: int = DEFAULT_UNIT_COUNT) -> DataFrame:
 
 
 def filter_bounds(scored: DataFrame, view: View) -> DataFrame:
-    """One row for the sidebar: all dates, the units on offer, and the view's last unit and score."""
+    """One row for the sidebar: all dates, units on offer, and the view's last unit and score."""
     return scored.agg(
         F.min("date").alias("min_date"),
         F.max("date").alias("max_date"),
@@ -135,7 +137,7 @@ def unit_timeline(
 
 
 def timeline_downsample(scored: DataFrame, width_minutes: int = 60) -> DataFrame:
-    """Thin temperature timelines for drawing: each period's ends and extremes, and all anomalies."""
+    """Thin temperature timelines for drawing: each period's ends, extremes and anomalies."""
     value, ts = F.col("temp_motor1_1_mean"), F.col("ts")
     period = Window.partitionBy("locoid", "period")
     outline = F.array(

@@ -83,7 +83,8 @@ def write_reports(
     stored = warehouse.features(settings).read()
     summary = warehouse.table(UNIT_SUMMARY_TABLE).overwrite(reports.unit_summary(stored))
     tables = {name: report(summary) for name, report in UNIT_REPORTS.items()}
-    return warehouse.publish("reports", tables | {"sensor_ranges": reports.sensor_range_report(stored)})
+    tables["sensor_ranges"] = reports.sensor_range_report(stored)
+    return warehouse.publish("reports", tables)
 
 
 def read_reports(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -21,7 +21,7 @@ class Delivery:
     """A set of logs after validation.
 
     ``files`` has each file's verdict and row counts, ``rejected_lines`` what is wrong with the bad
-    ones, ``extra_columns`` the type of each undeclared column, and ``samples`` what is to be stored.
+    ones, ``extra_columns`` the type of each undeclared column, and ``samples`` the rows to store.
     """
 
     files_found: int
@@ -33,7 +33,7 @@ class Delivery:
 
 
 def validate_delivery(records: DataFrame) -> Delivery:
-    """Judge parsed logs. They are read once, so what is stored is exactly what was validated."""
+    """Validate parsed logs. They are read once, so what is stored is exactly what was checked."""
     records = staged(records, "records")
     files = staged(log_records.file_audit(records), "files")
     found, accepted, read, stored = log_records.delivery_totals(files).first()

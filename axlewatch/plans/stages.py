@@ -76,10 +76,9 @@ class FleetJob:
         if self.input_folder is None:
             raise ValueError("no input folder was given")
         records = LogFolder(self.spark, self.input_folder, self.time_format).read()
-        delivery = ingest(records, self.warehouse)
-        if not delivery.files_found:
-            # A quiet day is no failure: later stages need a store, be it an empty one.
-            self.warehouse.samples().merge(delivery.samples)
+        ingest(records, self.warehouse)
+        # A folder without logs is no failure, and the later stages need a store to read.
+        self.warehouse.samples().create()
 
     def stage_outputs(self) -> DataFrame:
         """Per stage: the rows, units and anomalies in the tables that it has stored."""

@@ -31,7 +31,8 @@ def score_with_stored_forests(
     features: DataFrame, warehouse: Warehouse, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Score moving minutes from the stored models alone."""
-    return stored_forests.score_with_models(features, warehouse.table(FORESTS_TABLE).read(), settings)
+    models = warehouse.table(FORESTS_TABLE).read()
+    return stored_forests.score_with_models(features, models, settings)
 
 
 def train_regimes(features: DataFrame, warehouse: Warehouse) -> DataFrame:

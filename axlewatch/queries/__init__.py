@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of the fleet's Parquet tables.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables on the way do so in
-a new scratch folder. Where a result can be stated in SQL, a constant named after the query does so
-in DuckDB's dialect, written independently of the Spark code so that each checks the other.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables on the way do so
+in a new scratch folder. Where a result can be stated in SQL, a constant named after the query does
+so in DuckDB's dialect, written independently of the Spark code so that each checks the other.
 """

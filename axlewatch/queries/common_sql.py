@@ -154,7 +154,7 @@ DECLARED_NAMES_SQL = "[" + each("'#'", DECLARED_COLUMNS) + "]"
 
 
 def log_records_sql(archive: str = "log_files") -> str:
-    """Clauses that parse an archive into ``headers``, ``cells``, ``records``, ``files``, ``samples``."""
+    """Clauses for an archive's ``headers``, ``cells``, ``records``, ``files`` and ``samples``."""
     return f"""
 logs AS (
     SELECT file_path, modified_at, coalesce(array_to_string(list_transform(
@@ -171,7 +171,7 @@ lines AS (
     ) AS fields
     FROM (
         SELECT file_path, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
-        FROM (SELECT file_path, regexp_split_to_array(text || chr(10), '\\r?\\n') AS parts FROM logs)
+        FROM (SELECT *, regexp_split_to_array(text || chr(10), '\\r?\\n') AS parts FROM logs)
     ) WHERE line != ''
 ),
 headers AS (

@@ -224,7 +224,9 @@ alarms AS (
         OR battery_volt_min < coalesce(nullif(battery_min, 'NaN'), 90)
         OR speed_change > coalesce(nullif(speed_jump_max, 'NaN'), 20)
         OR pressure_tr1_min < coalesce(nullif(pressure_min, 'NaN'), 4) AS by_rule
-    FROM (SELECT *, unnest((SELECT list(p) FROM alarm_profiles p), recursive := true) FROM quantities)
+    FROM (
+        SELECT *, unnest((SELECT list(p) FROM alarm_profiles p), recursive := true) FROM quantities
+    )
     WHERE by_rule OR by_mad
 )
 SELECT profile_id, count(*) FILTER (by_rule) AS rule_rows, count(*) FILTER (by_mad) AS mad_rows,

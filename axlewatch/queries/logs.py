@@ -57,7 +57,7 @@ WHERE text IS NOT NULL AND name NOT IN {DECLARED_NAMES_SQL}"""
 
 
 def csv_directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a drop folder holds: per top-level CSV file and unit, its records and their time range."""
+    """What a drop folder holds: per CSV file and unit, its records and their time range."""
     return log_records.file_contents(drop_folder(spark, data_dir).read())
 
 
@@ -90,8 +90,8 @@ FROM files"""
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that get logs rejected, and list their positions and reasons."""
-    quarantine = Warehouse.temporary(spark).table("ingest/quarantine")
-    return quarantine.overwrite(log_records.rejected_records(_records(spark, data_dir))).drop("line")
+    rejected = log_records.rejected_records(_records(spark, data_dir))
+    return Warehouse.temporary(spark).table("ingest/quarantine").overwrite(rejected).drop("line")
 
 
 CSV_REJECTED_RECORDS_SQL = f"""

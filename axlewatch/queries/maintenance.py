@@ -100,7 +100,8 @@ marked AS (
 SELECT locoid, faultnum, min(devicetime) AS start_time, max(devicetime) AS end_time,
     count(*) AS samples
 FROM (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY locoid, faultnum ORDER BY devicetime) AS run
+    SELECT *,
+        count(*) FILTER (starts) OVER (PARTITION BY locoid, faultnum ORDER BY devicetime) AS run
     FROM marked
 ) GROUP BY locoid, faultnum, run"""
 

@@ -39,7 +39,8 @@ WITH {SAMPLES_SQL} SELECT locoid, devicetime, {each("#", GPS_CHANNELS)} FROM sam
 
 def valid_time_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that have a time, and the logs they came in."""
-    return cleaning.drop_untimed(_raw(spark, data_dir)).select("locoid", "devicetime", "source_file")
+    timed = cleaning.drop_untimed(_raw(spark, data_dir))
+    return timed.select("locoid", "devicetime", "source_file")
 
 
 VALID_TIME_FILTER_SQL = """

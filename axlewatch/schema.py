@@ -36,10 +36,17 @@ CHANNELS = (
     *DRIVE_CHANNELS,
 )
 
-DECLARED_COLUMNS = ("locoid", "devicetime", "faultnum", *CHANNELS)
+DECLARED_TYPES = {
+    "locoid": "bigint",
+    "devicetime": "timestamp_ntz",
+    "faultnum": "smallint",
+    **dict.fromkeys(CHANNELS, "float"),
+}
+DECLARED_COLUMNS = tuple(DECLARED_TYPES)
 
 # What every stored sample has, whichever undeclared columns its log brought along.
-SAMPLE_COLUMNS = ("source_file", "date", *DECLARED_COLUMNS)
+SAMPLE_TYPES = {"source_file": "string", "date": "date", **DECLARED_TYPES}
+SAMPLE_COLUMNS = tuple(SAMPLE_TYPES)
 
 # Names that the sample store keeps for columns of its own.
 RESERVED_COLUMNS = ("source_file", "date", "lot")

@@ -32,4 +32,5 @@ def restore_logs(archive: DataFrame, folder: str) -> int:
                     stream.write(content.as_buffer())
             yield batch.select(["file_path"])
 
-    return archive.select("file_path", "content").mapInArrow(write_files, "file_path string").count()
+    files = archive.select("file_path", "content")
+    return files.mapInArrow(write_files, "file_path string").count()

@@ -79,7 +79,8 @@ def _bind(batch: pa.RecordBatch) -> pa.RecordBatch:
     fields = _Fields(pc.if_else(pc.greater(batch["line_no"], 0), batch["line"], ""))
 
     def positions(name: str) -> np.ndarray:
-        return np.array([names.index(name) if name in names else -1 for names in headers])[header_of]
+        by_header = [names.index(name) if name in names else -1 for names in headers]
+        return np.array(by_header)[header_of]
 
     columns = {name: batch[name] for name in ("file_path", "line_no", "line")}
     has_bad_reading = np.zeros(len(batch), bool)

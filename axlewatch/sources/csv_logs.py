@@ -21,7 +21,7 @@ import re
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions import csv_text
@@ -30,12 +30,12 @@ from axlewatch.schema import DECLARED_COLUMNS
 from axlewatch.sources import csv_fields, log_lines
 from axlewatch.sources.files import Folder, indexed_files, literal_path
 
+# Without recursive lookup, Spark would take a subfolder named like ``a=b`` for a partition.
+_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 _LISTING = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    "pathGlobFilter": "*.csv",
-    # Otherwise Spark would take a subfolder named like ``a=b`` for a partition.
-    "recursiveFileLookup": "true",
+    **_CSV_FILES,
 }
 
 # Why a line gets its file rejected. The first reason that applies counts.
@@ -67,7 +67,12 @@ class LogFolder:
     def read(self) -> DataFrame:
         """The records of all files now in the folder."""
         listing = self._listing()
-        return self.records_of(union_all([self._files(listing), self._empty_files(listing)]))
+        files = union_all([self._files(listing), self._empty_files(listing)])
+        text = None
+        if not files.where("large_path IS NOT NULL").isEmpty():
+            scan = self.spark.read.text(literal_path(self.path), lineSep="\n", **_CSV_FILES)
+            text = self._top_level(scan.where(self._is_large()))
+        return self._records(files, text)
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """A stream of newly arrived files, however old, whose batches :meth:`records_of` reads."""
@@ -78,22 +83,28 @@ class LogFolder:
         """The files without a byte, which :meth:`watch` does not deliver."""
         return self._empty_files(self._listing())
 
-    def records_of(self, files: DataFrame) -> DataFrame:
-        """The records of listed files: small ones bring their content, large ones their path."""
-        is_large = F.col("large_path").isNotNull()
-        lines = log_lines.whole_file_lines(files.where(~is_large))
-        large = [row.large_path for row in files.where(is_large).select("large_path").collect()]
-        if large:
-            lines = lines.unionByName(log_lines.split_file_lines(self.spark, large))
+    def records_of(self, batch: DataFrame) -> DataFrame:
+        """The records of one batch of watched files."""
+        large = batch.select("large_path").dropna().collect()
+        paths = [literal_path(row.large_path) for row in large]
+        return self._records(batch, self.spark.read.text(paths, lineSep="\n") if paths else None)
+
+    def _records(self, files: DataFrame, text_of_large: DataFrame | None) -> DataFrame:
+        lines = log_lines.whole_file_lines(files.where("large_path IS NULL"))
+        if text_of_large is not None:
+            lines = lines.unionByName(log_lines.split_file_lines(text_of_large))
         return _parse(lines, self.time_format)
 
     def _listing(self) -> DataFrame:
         return self.spark.read.load(literal_path(self.path), **_LISTING)
 
+    def _is_large(self) -> Column:
+        return F.col("_metadata.file_size") > self.whole_file_bytes
+
     def _files(self, listing: DataFrame) -> DataFrame:
-        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
-        small = self._top_level(listing.where(~is_large)).select("file_path", "content")
-        large = self._top_level(listing.where(is_large))
+        """Small files with their ``content``, and large ones with only their ``large_path``."""
+        small = self._top_level(listing.where(~self._is_large())).select("file_path", "content")
+        large = self._top_level(listing.where(self._is_large()))
         return union_all([small, large.selectExpr("file_path", "path AS large_path")])
 
     def _empty_files(self, listing: DataFrame) -> DataFrame:
@@ -117,7 +128,7 @@ def archived_records(archive: DataFrame, time_format: str | None = None) -> Data
 
 
 def archived_headers(archive: DataFrame) -> DataFrame:
-    """``file_path``, ``modified_at`` and the header ``names`` of archived logs; null without one."""
+    """Each archived log's ``file_path``, ``modified_at`` and header ``names``, if it has any."""
 
     @F.arrow_udf("array<string>")
     def names(headers: pa.Array) -> pa.Array:

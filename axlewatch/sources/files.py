@@ -2,7 +2,9 @@
 
 import re
 import uuid
+from pathlib import PurePosixPath
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,11 +14,10 @@ def literal_path(path: str) -> str:
 
 
 def indexed_files(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as a column ``uri``, without fetching the names into Python."""
+    """``scan.inputFiles()`` as a column ``uri``, fetched in one call rather than name by name."""
     spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings), spark).toDF("uri")
+    listed = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles())
+    return spark.createDataFrame(pa.table({"uri": pa.array(listed.split(), pa.string())}))
 
 
 class Folder:
@@ -56,15 +57,18 @@ class Folder:
 
     def add_file(self, name: str, text: str = "") -> None:
         """Create a file that did not exist, so that it appears whole or not at all."""
-        target = self._at(name)
-        draft = self._hadoop_path(target.getParent(), f".{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = str(PurePosixPath(name).with_name(f".{uuid.uuid4().hex}"))
+        stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._fs.rename(draft, target):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not yet taken."""
+        if self.has(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not create {self.path}/{new_name}")
 
 
 class TemporaryFolder(Folder):

@@ -4,13 +4,10 @@ Both readers give ``file_path``, ``line_no``, ``line`` and ``header``. Empty lin
 left out. The header is a file's first non-empty line, and comes as line 0 wherever it stood.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlewatch.functions.csv_text import cp1252, latin1
-from axlewatch.sources.files import literal_path
 from axlewatch.sources.scratch import staged
 
 
@@ -33,14 +30,14 @@ def whole_file_lines(files: DataFrame) -> DataFrame:
     return _decoded(headed.select("file_path", "header", "header_no", lines))
 
 
-def split_file_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Lines of files too large for one task.
+def split_file_lines(text: DataFrame) -> DataFrame:
+    """Lines of files too large for one task, from a text scan that splits at line feeds.
 
     Spark reads them in blocks. A summary of one row per block tells each block its file's header
     and how many lines come before it.
     """
     line = F.regexp_replace(latin1(F.col("value").cast("binary")), r"\r\z", "")
-    scan = spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
+    scan = text.select(
         file_name().alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),

@@ -19,15 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from axlewatch.functions.rows import quoted
-from axlewatch.schema import EXTRA_TYPES
+from axlewatch.functions.rows import quoted, union_all
+from axlewatch.schema import EXTRA_TYPES, SAMPLE_TYPES
 from axlewatch.sources.scratch import staged
 from axlewatch.sources.tables import StoredTable
 
 # A delivery replaces stored samples log by log and date by date.
 REPLACEMENT_KEY = ["source_file", "date"]
 
-ROWS_PER_LOT = 20_000_000
+ROWS_PER_LOT = 5_000_000
+
+_MAX_NAMED_LOTS = 5_000
 
 # Header names are stored in lower case, so no log can have a column with this in its name.
 _SIBLING = " AS "
@@ -44,6 +46,12 @@ class SampleStore:
         """All dates, or some, as one table; a column is null where a log lacked it."""
         return _unite_siblings(self._table.read(dates).drop("lot"))
 
+    def create(self) -> None:
+        """Make the store readable, with the declared columns and no rows, if it is still new."""
+        if self._table.schema() is None:
+            empty = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in SAMPLE_TYPES.items()]
+            self._table.append(self._table.spark.range(0).selectExpr(*empty, "'' AS lot"))
+
     def recover(self) -> None:
         """Finish a merge that was stopped while it swapped partitions."""
         self._table.recover()
@@ -52,33 +60,32 @@ class SampleStore:
         """Store cleaned samples in place of those with the same ``source_file`` and ``date``."""
         self.recover()
         rows_by_date = dict(delivery.groupBy("date").count().collect())
-        new_lot = self._new_lot(rows_by_date)
+        rows = delivery.withColumn("lot", self._new_lot(rows_by_date))
         schema = self._table.schema()
         if schema is None:
-            self._table.append(delivery.withColumn("lot", new_lot))
+            self._table.append(rows)
             return
 
-        delivery = _name_siblings(delivery, schema)
-        stored = self._table.read_as_is().where(F.col("date").isin(list(rows_by_date)))
-        resent = staged(
-            stored.select(*REPLACEMENT_KEY, "lot")
-            .distinct()
-            .join(delivery.select(*REPLACEMENT_KEY).distinct(), REPLACEMENT_KEY),
-            "resent",
-        )
-        lots = [row.lot for row in resent.select("lot").distinct().collect()]
-        kept = (
-            stored.where(F.col("lot").isin(lots))
-            .join(resent, REPLACEMENT_KEY, "left_anti")
-            .select(*map(quoted, stored.columns))
-        )
-        placed = delivery.join(resent, REPLACEMENT_KEY, "left")
-        placed = placed.withColumn("lot", F.coalesce("lot", new_lot))
-        rows = kept.unionByName(placed, allowMissingColumns=True)
-        if lots:
-            self._table.rewrite_partitions(rows)
+        rows = _name_siblings(rows, schema)
+        stored = self._table.read_as_is(rows_by_date)
+        homes = stored.select(*REPLACEMENT_KEY, F.col("lot").alias("home")).distinct()
+        delivered = delivery.select(*REPLACEMENT_KEY).distinct()
+        resent = staged(homes.join(delivered, REPLACEMENT_KEY), "resent")
+        lots = resent.select(F.col("home").alias("lot")).distinct()
+        names = [row.lot for row in lots.take(_MAX_NAMED_LOTS + 1)]
+        if not names:
+            self._table.append(union_all([stored.limit(0), rows]))
+            return
+
+        # Naming the lots lets the scan skip all others; too many of them are joined instead.
+        if len(names) <= _MAX_NAMED_LOTS:
+            affected = stored.where(F.col("lot").isin(names))
         else:
-            self._table.append(rows)
+            affected = stored.join(lots, "lot", "left_semi")
+        kept = affected.join(resent, REPLACEMENT_KEY, "left_anti")
+        placed = rows.join(resent, REPLACEMENT_KEY, "left")
+        placed = placed.withColumn("lot", F.coalesce("home", "lot")).drop("home")
+        self._table.rewrite_partitions(union_all([stored.limit(0), kept, placed]))
 
     def _new_lot(self, rows_by_date: Mapping[date, int]) -> Column:
         """A lot name that is new to the store and the same for all rows of a log and date."""

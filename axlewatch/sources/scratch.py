@@ -2,10 +2,17 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from axlewatch.sources.files import TemporaryFolder, literal_path
 
+# Short-lived files skip the costly dictionaries. Small row groups let readers share them evenly.
+_SCRATCH_FORMAT = {
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 * 1024 * 1024),
+}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -33,6 +40,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet that is read back soon and then dropped."""
+    return rows.write.options(**_SCRATCH_FORMAT)
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table.
 
@@ -41,5 +53,5 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    scratch_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from axlewatch.sources.files import Folder, TemporaryFolder, literal_path
+from axlewatch.sources.scratch import scratch_writer
 
 # Parquet readers skip names that start with an underscore, so a table stays a plain dataset.
 _COMPLETE = "_COMPLETE"
@@ -27,7 +28,11 @@ def dates_of(rows: DataFrame) -> list[date]:
 
 
 class StoredTable:
-    """A Parquet table with a recorded schema, which keeps it readable when it has no rows."""
+    """A Parquet table with a recorded schema, which keeps it readable when it has no rows.
+
+    With ``rebalance``, rows are shuffled before they are written, so that a small partition gets
+    one file and a large one is split over many tasks.
+    """
 
     def __init__(
         self,
@@ -35,11 +40,13 @@ class StoredTable:
         path: str,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self._partition_by = tuple(partition_by)
         self._sort_by = tuple(sort_by)
+        self._rebalance = rebalance
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -104,7 +111,7 @@ class StoredTable:
             return
         self._record_schema(rows.schema)
         pending = TemporaryFolder(self.spark, f"{self.path}/{_PENDING}", "rewrite")
-        rows.write.parquet(f"{pending.path}/rows")
+        scratch_writer(rows).parquet(f"{pending.path}/rows")
         pending.add_file(_READY, " ".join(map(str, may_empty)))
         self._publish(pending)
         pending.remove(first=_READY)
@@ -128,8 +135,7 @@ class StoredTable:
         self.overwrite_partitions(rows, may_empty)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self._partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        if self._partition_by and self._rebalance:
             rows = rows.hint("rebalance", *self._partition_by)
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         writer = rows.write.format("parquet").options(path=self.path, compression="zstd")

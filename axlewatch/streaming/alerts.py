@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from axlewatch.functions.rows import union_all
 from axlewatch.functions.windows import unit_history
 from axlewatch.operators import features, rules
 from axlewatch.operators.cleaning import with_date
@@ -13,6 +14,7 @@ from axlewatch.settings import DEFAULT_LIMITS, RuleLimits
 from axlewatch.sources.scratch import checkpointed
 from axlewatch.sources.tables import bucket_table, dates_of
 from axlewatch.streaming.job import BatchLog, StreamJob
+from axlewatch.streaming.running_totals import RunningTotals
 
 _MEASURES = measures_named(rules.RULE_MEASURES)
 
@@ -27,25 +29,28 @@ class RuleAlertStream(StreamJob):
 
     input_columns = columns_read_by(_MEASURES)
 
-    def __init__(self, spark: SparkSession, folder: str, limits: RuleLimits = DEFAULT_LIMITS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, limits: RuleLimits = DEFAULT_LIMITS
+    ) -> None:
         super().__init__(spark, folder)
         self._limits = limits
-        self._totals = BatchLog(spark, f"{folder}/totals", ["date"])
+        self._totals = RunningTotals(spark, f"{folder}/totals", _MEASURES)
         self._day_ends = BatchLog(spark, f"{folder}/day_ends")
         self._table = bucket_table(spark, f"{folder}/table")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = checkpointed(with_date(features.bucket_totals(batch, _MEASURES)))
-        self._totals.write(arrived, batch_id)
+        self._totals.add(arrived, batch_id)
         self._day_ends.write(_last_of_day(arrived), batch_id)
 
         day_ends = self._day_ends.read()
         dates = _dates_to_revise(day_ends, batch_id)
         revised = F.col("date").isin(dates)
-        totals = self._totals.read(dates).unionByName(_last_of_day(day_ends.where(~revised)))
-        minutes = features.measures_from_totals(features.merge_totals(totals, _MEASURES), _MEASURES)
-        alerts = rules.rule_alerts(features.with_temperature_rate(minutes), self._limits)
-        self._table.overwrite_partitions(checkpointed(with_date(alerts).where(revised)), dates)
+        predecessors = features.merge_totals(_last_of_day(day_ends.where(~revised)), _MEASURES)
+        totals = union_all([self._totals.read(dates), predecessors])
+        minutes = features.with_temperature_rate(features.measures_from_totals(totals, _MEASURES))
+        alerts = with_date(rules.rule_alerts(minutes, self._limits)).where(revised)
+        self._table.overwrite_partitions(checkpointed(alerts), may_empty=dates)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("date")

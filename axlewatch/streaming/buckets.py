@@ -1,11 +1,5 @@
-"""Streams that keep a table of time buckets current, revising buckets when late samples arrive.
+"""Streams that keep a table of time buckets current, revising buckets when late samples arrive."""
 
-Each batch is reduced to totals per bucket, which are logged. Samples are never read again: a bucket
-is revised by merging its logged totals. Parquet cannot change rows in place, so the upsert swaps
-the date partitions in which a bucket changed and leaves all others alone.
-"""
-
-from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +8,14 @@ from pyspark.sql import functions as F
 from axlewatch.functions.clock import plus_minutes
 from axlewatch.functions.numeric import indicator
 from axlewatch.functions.rows import any_of
-from axlewatch.operators import baselines, features
+from axlewatch.operators import baselines, features, measures
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.features import BUCKET_KEY
-from axlewatch.operators.measures import (
-    ALL_MEASURES,
-    FAULT,
-    SAMPLE_COUNT,
-    Measure,
-    columns_read_by,
-    measures_named,
-)
 from axlewatch.settings import DEFAULT_FEATURES, DEFAULT_MAD, FeatureSettings, MadSettings
 from axlewatch.sources.scratch import checkpointed
-from axlewatch.sources.tables import StoredTable, bucket_table, dates_of
-from axlewatch.streaming.job import BatchLog, StreamJob
+from axlewatch.sources.tables import StoredTable
+from axlewatch.streaming.job import StreamJob
+from axlewatch.streaming.running_totals import RunningTotals
 
 # Short names for the z-scores of the default features.
 _Z_NAMES = {
@@ -39,39 +26,31 @@ _Z_NAMES = {
 
 
 class BucketStream(StreamJob):
-    """Keeps the table that :meth:`publish` makes of ``measures`` per unit and bucket."""
+    """Upserts some measures per unit and bucket into ``table``."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        measures: Sequence[Measure],
+        measured: Sequence[measures.Measure],
         settings: FeatureSettings = DEFAULT_FEATURES,
     ) -> None:
         super().__init__(spark, folder)
-        self.input_columns = columns_read_by(measures)
-        self.measures = measures
+        self.input_columns = measures.columns_read_by(measured)
+        self.measured = measured
         self.settings = settings
-        self._totals = BatchLog(spark, f"{folder}/totals", ["date"])
-        self._table = bucket_table(spark, f"{folder}/table")
+        self.table = RunningTotals(spark, f"{folder}/table", measured, self.describe)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpointed(with_date(self.totals(batch)))
-        self._totals.write(arrived, batch_id)
-        merged = features.merge_totals(self._totals.read(dates_of(arrived)), self.measures)
-        rows = self.publish(features.measures_from_totals(merged, self.measures))
-        self._table.overwrite_partitions(with_date(rows))
+        self.table.add(checkpointed(with_date(self.totals(batch))), batch_id)
 
     def totals(self, samples: DataFrame) -> DataFrame:
         """What a batch adds to each bucket."""
-        return features.bucket_totals(samples, self.measures, self.settings)
-
-    @abstractmethod
-    def publish(self, buckets: DataFrame) -> DataFrame:
-        """The table's rows for measured buckets. A bucket that has a row must keep having one."""
+        return features.bucket_totals(samples, self.measured, self.settings)
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("date")
+    def describe(self, totals: DataFrame) -> DataFrame:
+        """Add the columns that readers want to the totals of revised buckets."""
+        return totals.selectExpr("*", *(measure.sql for measure in self.measured))
 
 
 class FeatureStream(BucketStream):
@@ -80,42 +59,56 @@ class FeatureStream(BucketStream):
     def __init__(
         self, spark: SparkSession, folder: str, settings: FeatureSettings = DEFAULT_FEATURES
     ) -> None:
-        super().__init__(spark, folder, ALL_MEASURES, settings)
+        super().__init__(spark, folder, measures.ALL_MEASURES, settings)
 
-    def publish(self, buckets: DataFrame) -> DataFrame:
-        return features.with_energy_efficiency(buckets, self.settings)
+    def describe(self, totals: DataFrame) -> DataFrame:
+        return features.with_energy_efficiency(super().describe(totals), self.settings)
+
+    def read(self) -> DataFrame:
+        names = (measure.name for measure in self.measured)
+        return self.table.read().select(*BUCKET_KEY, *names, "energy_efficiency")
 
 
 class MadScoreStream(BucketStream):
     """Robust z-scores of arriving minutes against baselines that :meth:`learn` stored before."""
 
     def __init__(self, spark: SparkSession, folder: str, mad: MadSettings = DEFAULT_MAD) -> None:
-        super().__init__(spark, folder, measures_named(mad.features))
+        super().__init__(spark, folder, measures.measures_named(mad.features))
         self._mad = mad
+        self._z_names = {name: _Z_NAMES.get(name, f"z_{name}") for name in mad.features}
         self._baselines = StoredTable(spark, f"{folder}/baselines")
 
     def learn(self, history: DataFrame) -> None:
         """Store each unit's medians and MADs over past features. The stream never changes them."""
         self._baselines.overwrite(baselines.unit_baselines(history, self._mad.features))
 
-    def publish(self, buckets: DataFrame) -> DataFrame:
-        scores = {name: baselines.z_score(name, self._mad) for name in self._mad.features}
-        return buckets.join(self._baselines.read(), "locoid", "left").select(
-            *BUCKET_KEY,
-            *(z.alias(_Z_NAMES.get(name, f"z_{name}")) for name, z in scores.items()),
-            indicator(any_of(z > self._mad.threshold for z in scores.values())).alias("anomaly_mad"),
+    def describe(self, totals: DataFrame) -> DataFrame:
+        scores = {z: baselines.z_score(name, self._mad) for name, z in self._z_names.items()}
+        is_outlier = any_of(score > self._mad.threshold for score in scores.values())
+        minutes = super().describe(totals)
+        return (
+            minutes.join(self._baselines.read(), "locoid", "left")
+            .withColumns(scores)
+            .select(*minutes.columns, *scores, indicator(is_outlier).alias("anomaly_mad"))
         )
 
+    def read(self) -> DataFrame:
+        return self.table.read().select(*BUCKET_KEY, *self._z_names.values(), "anomaly_mad")
+
 
 class FaultWindowStream(BucketStream):
-    """Each unit's fault samples over sliding windows. Windows without a fault are not listed."""
+    """Each unit's fault samples over sliding windows.
+
+    Windows without a fault are stored, since a late sample may bring one, but are not listed.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, length_minutes: int = 15, slide_minutes: int = 5
     ) -> None:
         if length_minutes % slide_minutes:
             raise ValueError("the window length must be a multiple of the slide")
-        super().__init__(spark, folder, (*SAMPLE_COUNT, *FAULT), FeatureSettings(slide_minutes))
+        measured = (*measures.SAMPLE_COUNT, *measures.FAULT)
+        super().__init__(spark, folder, measured, FeatureSettings(slide_minutes))
         self._offsets = range(0, length_minutes, slide_minutes)
 
     def totals(self, samples: DataFrame) -> DataFrame:
@@ -123,14 +116,13 @@ class FaultWindowStream(BucketStream):
         starts = F.array(*(plus_minutes(F.col("ts"), -offset) for offset in self._offsets))
         return super().totals(samples).withColumn("ts", F.explode(starts))
 
-    def publish(self, buckets: DataFrame) -> DataFrame:
-        return buckets.where("fault_count > 0").selectExpr(
-            *BUCKET_KEY,
+    def read(self) -> DataFrame:
+        faulty = self.table.read().where("fault_count > 0")
+        return faulty.selectExpr(
+            "locoid",
+            "ts AS window_start",
             "sample_count AS samples",
             "fault_count AS fault_samples",
             "fault_count / sample_count AS fault_share",
             "max_faultnum",
         )
-
-    def read(self) -> DataFrame:
-        return super().read().withColumnRenamed("ts", "window_start")

@@ -50,15 +50,25 @@ class StreamJob(ABC):
         """The job's result so far."""
 
 
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Mark rows with the batch that writes them."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 class BatchLog:
     """Rows filed by batch, within other partitions. A repeated batch replaces only its own rows."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
-        self._table = StoredTable(spark, path, partition_by=[*partition_by, "batch_id"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ) -> None:
+        self._table = StoredTable(spark, path, [*partition_by, "batch_id"], rebalance=rebalance)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        number = F.lit(batch_id).cast("bigint")
-        self._table.overwrite_partitions(rows.withColumn("batch_id", number))
+        self._table.overwrite_partitions(with_batch_id(rows, batch_id))
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         return self._table.read(dates)

@@ -27,6 +27,7 @@ class LogWatch(StreamJob):
 
     def watch(self, every: str | None = None, files_per_batch: int = 100_000) -> StreamingQuery:
         """Start the job on its own folder."""
+        self._store.create()
         return self.start(self._logs.watch(files_per_batch), every)
 
     def prepare(self, source: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ class OverheatFaultStream(StreamJob):
 
     input_columns = ("locoid", "devicetime", "xtempmotor1_1", "faultnum")
 
-    def __init__(self, spark: SparkSession, folder: str, limits: RuleLimits = DEFAULT_LIMITS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, limits: RuleLimits = DEFAULT_LIMITS
+    ) -> None:
         super().__init__(spark, folder)
         self._limits = limits
         self._events = BatchLog(spark, f"{folder}/events", ["date"])

@@ -3,52 +3,57 @@
 The job is started from its checkpoint for each delivery, as it would be when run on a schedule.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import time_literal
+from axlewatch.functions.numeric import indicator
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.sources.archive import restore_logs
 from axlewatch.sources.csv_logs import LogFolder
-from axlewatch.sources.files import literal_path
-from axlewatch.sources.scratch import scratch_folder
+from axlewatch.sources.files import Folder, literal_path
+from axlewatch.sources.scratch import scratch_folder, scratch_writer
 from axlewatch.streaming.job import StreamJob
 from axlewatch.streaming.log_watch import LogWatch
 
-DEFAULT_DELIVERIES = 3
+DELIVERIES = 3
 
 
-def replay_samples(raw: DataFrame, job: StreamJob, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
+def replay_samples(raw: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver all raw samples to a new job by ``received_at``, and return the job's result."""
     columns = job.input_columns or raw.columns
-    inbox = scratch_folder(job.spark, "inbox")
-    source = job.spark.readStream.schema(raw.select(*columns).schema).parquet(literal_path(inbox))
-    for delivery in _in_order_of(raw, "received_at", deliveries):
-        delivery.select(*columns).write.parquet(inbox, mode="append")
+    rows = _with_delivery(raw, "received_at", deliveries).select(*columns, "delivery")
+    folder = Folder(job.spark, scratch_folder(job.spark, "replay"))
+    scratch_writer(rows).partitionBy("delivery").parquet(f"{folder.path}/waiting")
+
+    # A file without rows opens the inbox, so that the job sets up its tables even without samples.
+    nothing, inbox = rows.drop("delivery").limit(0), f"{folder.path}/inbox"
+    nothing.write.parquet(inbox)
+    reader = job.spark.readStream.schema(nothing.schema)
+    source = reader.parquet(literal_path(inbox), recursiveFileLookup=True)
+    for number in range(deliveries):
+        if folder.has(f"waiting/delivery={number}"):
+            folder.move(f"waiting/delivery={number}", f"inbox/{number}")
         job.start(source).awaitTermination()
     return job.read()
 
 
 def replay_logs(
-    archive: DataFrame, warehouse: Warehouse, deliveries: int = DEFAULT_DELIVERIES
+    archive: DataFrame, warehouse: Warehouse, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Deliver all archived logs to a watched folder by ``modified_at``; return the stored samples."""
+    """Deliver all archived logs to a watched folder by ``modified_at``, and read the store."""
     logs = LogFolder(warehouse.spark, scratch_folder(warehouse.spark, "logs"))
     job = LogWatch(logs, warehouse)
-    for delivery in _in_order_of(archive, "modified_at", deliveries):
-        restore_logs(delivery, logs.path)
+    files = _with_delivery(archive, "modified_at", deliveries)
+    for number in range(deliveries):
+        restore_logs(files.where(F.col("delivery") == number), logs.path)
         job.watch().awaitTermination()
     return job.read()
 
 
-def _in_order_of(rows: DataFrame, arrival: str, parts: int) -> Iterator[DataFrame]:
-    """Cut ``rows`` into periods of arrival that hold about equally many."""
-    fractions = [number / parts for number in range(1, parts + 1)]
+def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    """Number periods of arrival that hold about equally many rows, from 0, as ``delivery``."""
+    fractions = [number / deliveries for number in range(1, deliveries + 1)]
     (ends,) = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()
-    borders = [time_literal(end) for end in sorted(set(ends or ()))[:-1]]
-    for after, until in pairwise([None, *borders, None]):
-        period = rows if after is None else rows.where(F.col(arrival) > after)
-        yield period if until is None else period.where(F.col(arrival) <= until)
+    passed = (indicator(F.col(arrival) > time_literal(end)) for end in (ends or [])[:-1])
+    return rows.withColumn("delivery", sum(passed, F.lit(0)))

@@ -14,10 +14,14 @@ class LateSampleRouter(StreamJob):
     the last being the quarantine for samples without a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, late_after_seconds: float = 86_400) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, late_after_seconds: float = 86_400
+    ) -> None:
         super().__init__(spark, folder)
         self._late_after_seconds = late_after_seconds
-        self._routes = BatchLog(spark, f"{folder}/routes", ["route", "received_date"])
+        # Samples that arrive together share a day of arrival, so they need no shuffle to be filed.
+        partition_by = ["route", "received_date"]
+        self._routes = BatchLog(spark, f"{folder}/routes", partition_by, rebalance=False)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         lag = seconds_between(F.col("devicetime"), F.col("received_at"))

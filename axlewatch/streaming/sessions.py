@@ -11,7 +11,7 @@ from axlewatch.operators.runs import group_into_runs
 from axlewatch.settings import DEFAULT_FEATURES
 from axlewatch.sources.scratch import checkpointed
 from axlewatch.sources.tables import StoredTable
-from axlewatch.streaming.job import StreamJob
+from axlewatch.streaming.job import StreamJob, with_batch_id
 
 _COUNTS = ("samples", "moving_samples", "fault_samples")
 
@@ -42,18 +42,20 @@ class SessionStream(StreamJob):
             spans = spans.unionByName(stored.drop("date", "batch_id"))
         # A rewrite takes effect whole or not at all, so one row shows that a batch is already in.
         if batch_id not in written_by.values():
-            sessions = self._merge(spans).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            sessions = with_batch_id(self._merge(spans), batch_id)
             self._table.rewrite_partitions(with_date(sessions, "end_time"), list(written_by))
 
     def _spans(self, samples: DataFrame) -> DataFrame:
         """Samples rolled up by slices of time too short to hold the end of a session."""
+        time_slice = bucket_start("devicetime", self._max_gap_minutes).alias("slice")
+        is_moving = F.col("gpsspeed") > DEFAULT_FEATURES.moving_speed
         return (
-            samples.groupBy("locoid", bucket_start("devicetime", self._max_gap_minutes).alias("slice"))
+            samples.groupBy("locoid", time_slice)
             .agg(
                 F.min("devicetime").alias("start_time"),
                 F.max("devicetime").alias("end_time"),
                 F.count("*").alias("samples"),
-                F.count_if(F.col("gpsspeed") > DEFAULT_FEATURES.moving_speed).alias("moving_samples"),
+                F.count_if(is_moving).alias("moving_samples"),
                 F.count_if(F.col("faultnum") > 0).alias("fault_samples"),
             )
             .drop("slice")

@@ -94,13 +94,14 @@ def _odd_samples() -> list[dict]:
 def _odd_rows() -> dict[str, list[dict]]:
     logs = [{"file_path": n, "modified_at": START, "content": c} for n, c in ALL_LOGS.items()]
     repaired = _HEADER + b",mode\n9," + _TIME + b",0,70,eco\n"
+    resent = {"damaged.csv": repaired, "zero fix.csv": repaired, "quoting.csv": b""}
     return {
         "telemetry": _odd_samples(),
         "telemetry_resent": [sample(None), sample(5, locoid=3, xtempmotor1_1=125.0)],
         "log_files": logs,
         "log_files_resent": [
             {"file_path": name, "modified_at": at(DAY), "content": content}
-            for name, content in {"damaged.csv": repaired, "zero fix.csv": repaired, "quoting.csv": b""}.items()
+            for name, content in resent.items()
         ],
         "view_requests": [
             {"request_id": 1, "start_date": date.min, "end_date": date.max, "score_threshold": -1},

@@ -79,7 +79,8 @@ def write_logs(folder: Path, logs: Mapping[str, str | bytes]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in logs.items():
         (folder / name).parent.mkdir(exist_ok=True)
-        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode("cp1252"))
+        data = content if isinstance(content, bytes) else content.encode("cp1252")
+        (folder / name).write_bytes(data)
     return str(folder)
 
 

@@ -35,7 +35,8 @@ def test_no_rule_fires_at_its_limit_or_without_a_reading(spark):
 
 
 def test_all_rules_fire_beyond_their_limits_and_are_listed_in_order(spark):
-    scored = scoring.detect_anomalies(feature_frame(spark, minutes_at_the_limits(0.5)), WITHOUT_FOREST)
+    minutes = feature_frame(spark, minutes_at_the_limits(0.5))
+    scored = scoring.detect_anomalies(minutes, WITHOUT_FOREST)
     assert tuples(scored, "anomaly_types", "anomaly_score", "is_anomaly") == [
         ("", 0, 0),
         ("HIGH_TEMP;TEMP_SPIKE;CURRENT_UNSTABLE;LOW_BATTERY;SPEED_JUMP;LOW_PRESSURE", 3, 1),
@@ -50,10 +51,8 @@ def test_limits_and_weights_can_be_changed(spark):
 
 def test_a_baseline_needs_eleven_values_and_some_spread(spark):
     histories = {1: [*range(1, 11), 100], 2: [*range(1, 10), 100], 3: [*[5] * 11, 100]}
-    minutes = feature_frame(
-        spark,
-        [row for unit, values in histories.items() for row in series("xuprim_1", values, locoid=unit)],
-    )
+    rows = (row for unit in histories for row in series("xuprim_1", histories[unit], locoid=unit))
+    minutes = feature_frame(spark, rows)
     assert tuples(baselines.median_mad_baselines(minutes), "locoid", "n", "median", "mad") == [
         (1, 11, 6, 3),
         (2, 10, 5.5, 2.5),
@@ -114,7 +113,8 @@ class TestAllThreeLayers:
                 anomaly_score + anomaly_ml AS anomaly_score,
                 trim(anomaly_types || if(anomaly_ml = 1, ';ML_ISOLATION', ''), ';') AS anomaly_types
             ) FROM scored JOIN flags USING (locoid, ts)"""
-        expected = run_sql(statement, fleet_dir, flags=scored.select(["locoid", "ts", "anomaly_ml"]))
+        flags = scored.select(["locoid", "ts", "anomaly_ml"])
+        expected = run_sql(statement, fleet_dir, flags=flags)
         assert_same_rows(scored, expected.select(scored.column_names))
 
     def test_the_flags_are_those_of_the_unit_forests(self, spark, scored, fleet_dir):
@@ -163,7 +163,8 @@ class TestAllThreeLayers:
                     count(*) FILTER (pct_moving > 0.5 AND moving > 50) AS forest_rows,
                     sum(anomaly_ml)::BIGINT AS ml_rows
                 FROM (
-                    SELECT *, count(*) FILTER (pct_moving > 0.5) OVER (PARTITION BY locoid) AS moving
+                    SELECT *,
+                        count(*) FILTER (pct_moving > 0.5) OVER (PARTITION BY locoid) AS moving
                     FROM scored
                 )""",
             ),

@@ -38,8 +38,8 @@ def test_temperature_quartiles(spark, data_dir):
     for row in rows:
         values = exact[row.locoid]
         assert (row.n, row.min_temp, row.max_temp) == (len(values), values.min(), values.max())
-        for estimate, fraction in [(row.q25_temp, 0.25), (row.median_temp, 0.5), (row.q75_temp, 0.75)]:
-            assert_near_quantile(estimate, values, fraction, 0.01)
+        for name, fraction in {"q25_temp": 0.25, "median_temp": 0.5, "q75_temp": 0.75}.items():
+            assert_near_quantile(row[name], values, fraction, 0.01)
 
 
 def test_median_and_mad(spark, data_dir):

@@ -21,7 +21,9 @@ KEY = ["locoid", "ts"]
 
 
 def usual_depth(rows: int) -> float:
-    return rows - 1 if rows <= 2 else 2 * (math.log(rows - 1) + 0.5772156649) - 2 * (rows - 1) / rows
+    if rows <= 2:
+        return rows - 1
+    return 2 * (math.log(rows - 1) + 0.5772156649) - 2 * (rows - 1) / rows
 
 
 def recursive_scores(training: np.ndarray, points: np.ndarray, trees: int = 300) -> np.ndarray:
@@ -111,7 +113,8 @@ def test_a_long_history_is_scored_in_slices_by_one_forest(spark):
     minutes = feature_frame(spark, drive(1, 700)).checkpoint()
     sliced = unit_forests.isolation_forest_scores(minutes, small)
     model = stored_forests.fit_unit_models(minutes, small)
-    assert_same_rows(sliced, stored_forests.score_with_models(minutes, model, small)[sliced.columns])
+    by_one_model = stored_forests.score_with_models(minutes, model, small)
+    assert_same_rows(sliced, by_one_model.select(*sliced.columns))
     explained = unit_forests.explain_flags(minutes, 1, small)
     assert tuples(explained, *KEY) == tuples(sliced.where("anomaly_ml = 1"), *KEY)
 
@@ -143,7 +146,8 @@ def test_unit_forests_on_the_fleet(spark, fleet_dir, moving):
             assert_scored_like_recursive_trees(rows, rows)
 
     reasons = models.explain_forest_flags(spark, fleet_dir).toPandas()
-    assert reasons.groupby(KEY).size().equals(scored[scored.anomaly_ml == 1].groupby(KEY).size() * 3)
+    flagged = scored[scored.anomaly_ml == 1]
+    assert reasons.groupby(KEY).size().equals(flagged.groupby(KEY).size() * 3)
 
 
 def test_the_fleet_forest_covers_short_histories(spark, fleet_dir, moving):
@@ -172,5 +176,6 @@ def test_minutes_scored_by_a_stored_model_do_not_affect_each_other(spark):
     minutes = feature_frame(spark, drive(1, 120, 110)).checkpoint()
     is_past = F.col("ts") < F.lit(str(at(100))).cast("timestamp_ntz")
     model = stored_forests.fit_unit_models(minutes.where(is_past)).checkpoint()
-    (alone,) = tuples(stored_forests.score_with_models(minutes.where("current_u_mean > 999"), model))
+    odd_minute = minutes.where("current_u_mean > 999")
+    (alone,) = tuples(stored_forests.score_with_models(odd_minute, model))
     assert alone in tuples(stored_forests.score_with_models(minutes.where(~is_past), model))

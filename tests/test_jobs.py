@@ -26,8 +26,9 @@ def finished(spark, tmp_path_factory) -> FleetJob:
         for unit in range(1, 8)
         for day in (1, 2, 3)
     ]
+    good = "\n".join(["locoid,devicetime,faultnum,xtempmotor1_1", *lines])
     # The second log is made up to be unreadable.
-    files = {"good.csv": "\n".join(["locoid,devicetime,faultnum,xtempmotor1_1", *lines]), "bad.csv": "?"}
+    files = {"good.csv": good, "bad.csv": "?"}
     job = FleetJob(spark, write_logs(folder / "in", files), str(folder / "out"))
     assert main(["run", "--input", job.input_folder, "--output", job.output_folder]) == 0
     return job

@@ -18,7 +18,8 @@ from tests.comparison import assert_same_rows, run_sql
 
 def test_regimes_are_settled_and_tighter_than_speed_quartiles(spark, fleet_dir, warehouse):
     names = list(REGIME_FEATURES)
-    complete = run_sql(f"WITH {MINUTES_SQL} FROM minutes", fleet_dir).to_pandas().dropna(subset=names)
+    minutes = run_sql(f"WITH {MINUTES_SQL} FROM minutes", fleet_dir).to_pandas()
+    complete = minutes.dropna(subset=names)
     found = training.train_regimes(inputs.minutes(spark, fleet_dir).repartition(7), warehouse)
     rows = complete.merge(found.drop("avg_speed").toPandas())
     assert len(rows) == len(complete)
@@ -79,8 +80,8 @@ def test_symptoms_do_not_look_ahead(spark):
     volts = [110.0, 109.0, 100.0, 95.0, 60.0, 130.0]
 
     def symptoms(minutes: int) -> list[tuple]:
-        rows = fault_risk.labelled_minutes(feature_frame(spark, series("xu_battery", volts[:minutes])))
-        return tuples(rows, "ts", *fault_risk.SYMPTOMS)
+        rows = feature_frame(spark, series("xu_battery", volts[:minutes]))
+        return tuples(fault_risk.labelled_minutes(rows), "ts", *fault_risk.SYMPTOMS)
 
     assert symptoms(6)[:4] == symptoms(4)
 

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame
 
 from axlewatch.operators.cleaning import with_date
+from axlewatch.operators.sensor_checks import WATCHED_CHANNELS
 from axlewatch.operators.views import View
 from axlewatch.queries import dashboard, inputs, maintenance, reports, samples
 from axlewatch.schema import CHANNELS
@@ -27,7 +28,7 @@ def channels_read(plan: str) -> set[str]:
 def test_scoring_takes_one_pruned_scan_and_two_shuffles(spark, fleet_dir, capsys):
     plan = plan_of(dashboard.top_units_by_anomalies(spark, fleet_dir), capsys)
     assert [steps(plan, name) for name in ("Scan", "Exchange", "Join", "Arrow")] == [1, 2, 0, 0]
-    assert channels_read(plan) == {"gpsspeed", "xtempmotor1_1", "xuprim_1", "xadrucktr_1", "xu_battery"}
+    assert channels_read(plan) == {"gpsspeed", *WATCHED_CHANNELS}
     assert "IsNotNull(devicetime)" in plan
 
 
@@ -54,7 +55,8 @@ def test_a_single_report_computes_only_its_own_figures(spark, fleet_dir, capsys)
 
 def test_unit_and_fault_filters_reach_the_scan(spark, fleet_dir, capsys):
     assert "EqualTo(locoid," in plan_of(dashboard.unit_timeline(spark, fleet_dir), capsys)
-    assert "GreaterThan(faultnum,0)" in plan_of(maintenance.fault_episodes(spark, fleet_dir), capsys)
+    episodes = maintenance.fault_episodes(spark, fleet_dir)
+    assert "GreaterThan(faultnum,0)" in plan_of(episodes, capsys)
 
 
 def test_a_date_range_prunes_stored_partitions(spark, warehouse, capsys):

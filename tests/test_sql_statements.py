@@ -27,7 +27,8 @@ def results(request, spark) -> Iterator[dict[str, Future]]:
         return query(spark, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    cases = {item.name: item.callspec.params for item in request.session.items if item.module is request.module}
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = {item.name: item.callspec.params for item in selected}
     yield {
         name: pool.submit(compute, case["query"], request.getfixturevalue(case["tables"]))
         for name, case in cases.items()

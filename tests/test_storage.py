@@ -56,7 +56,9 @@ def test_a_resent_log_replaces_only_its_own_dates(warehouse, two_logs, correctio
         assert stored(store) == CORRECTED
 
 
-def test_a_resent_log_rewrites_only_its_lot(spark, tmp_path):
+@pytest.mark.parametrize("named_lots", [0, 10])
+def test_a_resent_log_rewrites_only_its_lot(spark, tmp_path, monkeypatch, named_lots):
+    monkeypatch.setattr("axlewatch.sources.sample_store._MAX_NAMED_LOTS", named_lots)
     store = SampleStore(spark, str(tmp_path), rows_per_lot=5)
     store.merge(clean_frame(spark, [sample(0, source_file=str(number)) for number in range(40)]))
     before = data_files(str(tmp_path))
@@ -92,19 +94,22 @@ def test_the_store_is_plain_zstd_parquet_by_date(spark, warehouse, two_logs):
 def test_undeclared_columns_widen_across_deliveries(spark, warehouse, tmp_path):
     def deliver(name: str, extras: str, values: str) -> None:
         log = f"locoid,devicetime,faultnum,{extras}\n1,2024-04-01 10:00:00,0,{values}"
-        ingest(LogFolder(spark, write_logs(tmp_path / name, {f"{name}.csv": log})).read(), warehouse)
+        folder = write_logs(tmp_path / name, {f"{name}.csv": log})
+        ingest(LogFolder(spark, folder).read(), warehouse)
 
     deliver("a", "door,notch,date", "1.0,5,today")
     assert dict(warehouse.samples().read().dtypes)["door"] == "tinyint"
     deliver("b", "door,notch,cab_°C", "ajar,1,21.5")
-    assert tuples(warehouse.samples().read(), "source_file", "door", "notch", "cab_°c", "date_") == [
+    samples = warehouse.samples().read()
+    assert tuples(samples, "source_file", "door", "notch", "cab_°c", "date_") == [
         ("a", "1", 5, None, "today"),
         ("b", "ajar", 1, 21.5, None),
     ]
 
 
 def test_a_folder_without_logs_writes_nothing(spark, warehouse, tmp_path):
-    delivery = ingest(LogFolder(spark, write_logs(tmp_path / "in", {"a.txt": "x"})).read(), warehouse)
+    folder = write_logs(tmp_path / "in", {"a.txt": "x"})
+    delivery = ingest(LogFolder(spark, folder).read(), warehouse)
     assert (delivery.files_found, delivery.samples.count()) == (0, 0)
     assert not Path(warehouse.path).exists()
 

@@ -85,6 +85,16 @@ def test_a_late_fault_finds_the_earlier_samples_of_its_windows(spark, folder, de
     ]
 
 
+def test_compaction_leaves_one_stored_row_per_bucket(spark, folder, deliver, monkeypatch):
+    monkeypatch.setattr("axlewatch.streaming.running_totals.BATCHES_PER_COMPACTION", 2)
+    job = FaultWindowStream(spark, folder, length_minutes=5)
+    fault = [sample(0, faultnum=4)]
+    deliver(job, fault)
+    deliver(job, fault, stop=True)
+    assert spark.read.parquet(f"{folder}/table").count() == 1
+    assert deliver(job, fault) == [(1, at(0), 3, 3, 1.0, 4)]
+
+
 def test_a_late_fix_does_not_move_a_unit_back(spark, folder, deliver):
     job = PositionStream(spark, folder)
     fix = {"latitude": 20.0, "longitude": 78.0}
