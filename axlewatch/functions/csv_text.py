@@ -10,7 +10,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 NUMBER = r"^ *[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity|nan)) *$"
 
 _DIGITS = r"^[+-]?\d+$"
-_ISO_TIME = r"^ *\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)? *$"
+_ISO_TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)? *$"
 
 # cp1252 differs from Latin-1 only in these bytes. It leaves five undefined, which become U+FFFD.
 _CP1252_ONLY = bytes(range(0x80, 0xA0))

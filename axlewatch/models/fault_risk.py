@@ -108,8 +108,9 @@ def fit_risk_model(training: DataFrame) -> RiskModel:
         return RiskModel(math.inf if labels == [1] else -math.inf, {})
     regression = LogisticRegression(labelCol="fault_follows", weightCol="count", regParam=_PENALTY)
     fitted = regression.fit(patterns.withColumn("features", array_to_vector(F.array(*SYMPTOMS))))
-    weights = fitted.coefficients.toArray().tolist()
-    return RiskModel(fitted.intercept, dict(zip(SYMPTOMS, weights, strict=True)))
+    # The last digits depend on the order in which tasks finish. Without them, reruns agree.
+    intercept, *weights = (round(float(w), 5) for w in (fitted.intercept, *fitted.coefficients))
+    return RiskModel(intercept, dict(zip(SYMPTOMS, weights, strict=True)))
 
 
 def ranking_quality(predictions: DataFrame) -> DataFrame:

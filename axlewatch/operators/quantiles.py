@@ -1,8 +1,8 @@
 """Exact quantiles of whole tables.
 
-Spark's ``percentile`` gathers all values of a group in one task, which suits a unit's minutes but
-not the fleet's. Here a sketch narrows a bracket around the wanted rank until few enough values
-lie inside it to sort. Each narrowing leaves about a 2,000th, so a trillion rows need two.
+Spark's ``percentile`` gathers all distinct values of a group in one task, which suits a unit's
+minutes but not the fleet's. Here a sketch first narrows a bracket around the wanted rank until few
+enough values lie inside it. Each narrowing leaves about a 2,000th, so a trillion rows need two.
 """
 
 import math
@@ -30,15 +30,6 @@ class _Bracket:
     up_to_low: int = 0
     inside: int = 0
 
-    @property
-    def position(self) -> float:
-        return self.fraction * (self.values - 1)
-
-    @property
-    def offsets(self) -> tuple[int, int]:
-        """Where the two values stand among those strictly inside; beyond them lie the bounds."""
-        return math.floor(self.position) - self.up_to_low, math.ceil(self.position) - self.up_to_low
-
     def inside_values(self) -> Column:
         return F.when((self.column > self.low) & (self.column < self.high), self.column)
 
@@ -49,9 +40,9 @@ class _Bracket:
 
     def sketch_fractions(self) -> tuple[float, float]:
         """Quantiles of the inside values that enclose the two, whatever the sketch's error."""
-        margin = 2 / _SKETCH_ACCURACY + 2 / self.inside
-        first, second = self.offsets
-        return first / self.inside - margin, second / self.inside + margin
+        wanted = (self.fraction * (self.values - 1) - self.up_to_low) / self.inside
+        margin = 2 / _SKETCH_ACCURACY + 3 / self.inside
+        return wanted - margin, wanted + margin
 
     def sketch(self) -> Column:
         fractions = [min(max(fraction, 0.0), 1.0) for fraction in self.sketch_fractions()]
@@ -64,14 +55,14 @@ class _Bracket:
         if high_fraction < 1:
             self.high = high
 
-    def picks(self) -> Column:
-        ordered = F.sort_array(F.collect_list(self.inside_values()))
-        bounded = F.concat(F.lit([self.low]), ordered, F.lit([self.high]))
-        return F.array(*(bounded[min(max(offset, -1), self.inside) + 1] for offset in self.offsets))
-
-    def interpolate(self, lower: float, upper: float) -> float:
-        weight = self.position % 1
-        return lower if lower == upper else (1 - weight) * lower + weight * upper
+    def quantile(self) -> Column:
+        """Moving outer values onto the bounds keeps the quantile and leaves few distinct ones."""
+        clamped = (
+            F.when(self.column < self.low, self.low)
+            .when(self.column > self.high, self.high)
+            .otherwise(self.column)
+        )
+        return F.percentile(clamped, self.fraction)
 
 
 def exact_quantiles(
@@ -97,9 +88,4 @@ def exact_quantiles(
         wide = [name for name in wide if brackets[name].inside > max_sorted_values]
         for name, bounds in scan({name: brackets[name].sketch() for name in wide}).items():
             brackets[name].narrow(*bounds)
-
-    picks = scan({name: bracket.picks() for name, bracket in brackets.items() if bracket.values})
-    return {
-        name: bracket.interpolate(*picks[name]) if bracket.values else None
-        for name, bracket in brackets.items()
-    }
+    return scan({name: bracket.quantile() for name, bracket in brackets.items()})

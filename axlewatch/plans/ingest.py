@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.operators import log_records
 from axlewatch.plans.warehouse import Warehouse
-from axlewatch.sources.scratch import checkpointed, staged
+from axlewatch.sources.scratch import staged
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def validate_delivery(records: DataFrame) -> Delivery:
     found, accepted, read, stored = log_records.delivery_totals(files).first()
     logger.info("accepted %d of %d CSV files, with %d of %d rows", accepted, found, stored, read)
 
-    extra_columns = checkpointed(log_records.extra_column_types(records))
+    extra_columns = staged(log_records.extra_column_types(records), "columns")
     types = extra_columns.select("column_name", "stored_type").take(MAX_EXTRA_COLUMNS + 1)
     if len(types) > MAX_EXTRA_COLUMNS:
         raise ValueError(f"the logs have more than {MAX_EXTRA_COLUMNS} undeclared columns")

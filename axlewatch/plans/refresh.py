@@ -16,12 +16,13 @@ from axlewatch.plans.warehouse import Warehouse
 from axlewatch.schema import DECLARED_COLUMNS
 from axlewatch.settings import DEFAULT_DETECTOR, DEFAULT_FEATURES, DetectorSettings, FeatureSettings
 from axlewatch.sources.sample_store import REPLACEMENT_KEY, SampleStore
-from axlewatch.sources.scratch import checkpointed, staged
+from axlewatch.sources.scratch import scratch_scope, staged
 from axlewatch.sources.tables import StoredTable, dates_of
 
 _RATE = "temp_motor1_1_rate"
 
 
+@scratch_scope()
 def refresh_features(
     warehouse: Warehouse, delivery: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> DataFrame:
@@ -31,6 +32,7 @@ def refresh_features(
     return warehouse.features(settings).read().drop("date")
 
 
+@scratch_scope()
 def refresh_scores(
     warehouse: Warehouse,
     delivery: DataFrame,
@@ -103,7 +105,7 @@ def _recompute_buckets(
     )
     samples = staying.unionByName(delivery.select(*DECLARED_COLUMNS))
     buckets = features.measure_buckets(samples, ALL_MEASURES, settings)
-    return stale, checkpointed(features.with_energy_efficiency(buckets, settings))
+    return stale, staged(features.with_energy_efficiency(buckets, settings), "fresh")
 
 
 def _changed_rates(table: StoredTable, stale: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from axlewatch.plans.ingest import ingest
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.settings import DEFAULT_DETECTOR, DEFAULT_FEATURES, DetectorSettings, FeatureSettings
 from axlewatch.sources.csv_logs import LogFolder
+from axlewatch.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -72,6 +73,7 @@ class FleetJob:
             raise StageError(stage, error) from error
         logger.info("stage %s took %.1f s", stage, time.monotonic() - started)
 
+    @scratch_scope()
     def _ingest(self) -> None:
         if self.input_folder is None:
             raise ValueError("no input folder was given")

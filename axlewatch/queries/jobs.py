@@ -15,17 +15,15 @@ from axlewatch.queries.common_sql import (
 from axlewatch.queries.logs import drop_folder
 from axlewatch.queries.samples import warehouse_with_samples
 from axlewatch.settings import WITHOUT_FOREST
-from axlewatch.sources.scratch import scratch_folder
-
-
-def _new_job(spark: SparkSession, data_dir: str) -> FleetJob:
-    return FleetJob(spark, drop_folder(spark, data_dir).path, scratch_folder(spark, "warehouse"))
+from axlewatch.sources.scratch import scratch_folder, scratch_scope
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take CSV logs through all four stages, and return the core of the stored scored table."""
-    job = _new_job(spark, data_dir)
-    job.run_all()
+    output = scratch_folder(spark, "warehouse")
+    with scratch_scope():
+        job = FleetJob(spark, drop_folder(spark, data_dir).path, output)
+        job.run_all()
     scored = job.warehouse.scored().read()
     return scored.select(
         "locoid",
@@ -48,10 +46,12 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_from_stored_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run up to the features, finish without the CSV files, and report each stage's output."""
-    first = _new_job(spark, data_dir)
-    first.run_stage("ingest")
-    first.run_stage("features")
-    resumed = FleetJob(spark, None, first.output_folder)
+    output = scratch_folder(spark, "warehouse")
+    with scratch_scope():
+        first = FleetJob(spark, drop_folder(spark, data_dir).path, output)
+        first.run_stage("ingest")
+        first.run_stage("features")
+    resumed = FleetJob(spark, None, output)
     resumed.run_stage("anomalies")
     resumed.run_stage("analysis")
     return resumed.stage_outputs()

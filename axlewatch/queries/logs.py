@@ -18,7 +18,8 @@ from axlewatch.queries.common_sql import (
 from axlewatch.schema import CHANNELS, DECLARED_COLUMNS, SAMPLE_COLUMNS
 from axlewatch.sources.archive import restore_logs
 from axlewatch.sources.csv_logs import LogFolder, archived_headers, archived_records
-from axlewatch.sources.scratch import scratch_folder
+from axlewatch.sources.sample_store import no_samples
+from axlewatch.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_folder(spark: SparkSession, data_dir: str, archive: str = "log_files") -> LogFolder:
@@ -193,7 +194,8 @@ FROM later UNION ALL FROM earlier ANTI JOIN later USING (source_file, date)"""
 
 def _ingested(spark: SparkSession, data_dir: str, *archives: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    deliveries = [ingest(drop_folder(spark, data_dir, name).read(), warehouse) for name in archives]
-    if any(delivery.files_found for delivery in deliveries):
-        return warehouse.samples().read()
-    return deliveries[0].samples
+    found = 0
+    for archive in archives:
+        with scratch_scope():
+            found += ingest(drop_folder(spark, data_dir, archive).read(), warehouse).files_found
+    return warehouse.samples().read() if found else no_samples(spark)

@@ -11,6 +11,9 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rows that are already grouped by unit need no new shuffle to be joined by unit and minute.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Jobs and stream batches generate the same code again and again; this lets them reuse it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

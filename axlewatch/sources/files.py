@@ -78,9 +78,10 @@ class TemporaryFolder(Folder):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self.create()
 
-    def remove(self, first: str) -> None:
-        """Remove the folder, starting with the marker file that says its content is whole."""
-        self._fs.delete(self._at(first), False)
+    def remove(self, marker: str | None = None) -> None:
+        """Remove the folder, starting with any ``marker`` file that says its content is whole."""
+        if marker:
+            self._fs.delete(self._at(marker), False)
         self._fs.delete(self._root, True)
 
     def remove_on_exit(self) -> None:

@@ -35,6 +35,12 @@ _MAX_NAMED_LOTS = 5_000
 _SIBLING = " AS "
 
 
+def no_samples(spark: SparkSession) -> DataFrame:
+    """A table with the columns that every stored sample has, and no rows."""
+    columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in SAMPLE_TYPES.items())
+    return spark.range(0).selectExpr(*columns)
+
+
 class SampleStore:
     """Cleaned samples, to which deliveries can be applied any number of times."""
 
@@ -49,8 +55,7 @@ class SampleStore:
     def create(self) -> None:
         """Make the store readable, with the declared columns and no rows, if it is still new."""
         if self._table.schema() is None:
-            empty = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in SAMPLE_TYPES.items()]
-            self._table.append(self._table.spark.range(0).selectExpr(*empty, "'' AS lot"))
+            self._table.append(no_samples(self._table.spark).withColumn("lot", F.lit("")))
 
     def recover(self) -> None:
         """Finish a merge that was stopped while it swapped partitions."""

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -13,6 +16,8 @@ _SCRATCH_FORMAT = {
     "parquet.block.size": str(16 * 1024 * 1024),
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -27,10 +32,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and staged tables made within a block when the block ends."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts as long as the Spark application."""
+    """A new shared folder. It lasts until its :func:`scratch_scope`, or the application, ends."""
     folder = TemporaryFolder(spark, checkpoint_root(spark), label)
-    folder.remove_on_exit()
+    if removals := _scope.get():
+        removals.callback(folder.remove)
+    else:
+        folder.remove_on_exit()
     return folder.path
 
 

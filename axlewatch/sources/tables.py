@@ -114,7 +114,7 @@ class StoredTable:
         scratch_writer(rows).parquet(f"{pending.path}/rows")
         pending.add_file(_READY, " ".join(map(str, may_empty)))
         self._publish(pending)
-        pending.remove(first=_READY)
+        pending.remove(marker=_READY)
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run left midway. Writers call this before they read."""

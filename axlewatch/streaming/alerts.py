@@ -11,7 +11,7 @@ from axlewatch.operators import features, rules
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.measures import columns_read_by, measures_named
 from axlewatch.settings import DEFAULT_LIMITS, RuleLimits
-from axlewatch.sources.scratch import checkpointed
+from axlewatch.sources.scratch import staged
 from axlewatch.sources.tables import bucket_table, dates_of
 from axlewatch.streaming.job import BatchLog, StreamJob
 from axlewatch.streaming.running_totals import RunningTotals
@@ -39,7 +39,7 @@ class RuleAlertStream(StreamJob):
         self._table = bucket_table(spark, f"{folder}/table")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpointed(with_date(features.bucket_totals(batch, _MEASURES)))
+        arrived = staged(with_date(features.bucket_totals(batch, _MEASURES)), "totals")
         self._totals.add(arrived, batch_id)
         self._day_ends.write(_last_of_day(arrived), batch_id)
 
@@ -50,7 +50,7 @@ class RuleAlertStream(StreamJob):
         totals = union_all([self._totals.read(dates), predecessors])
         minutes = features.with_temperature_rate(features.measures_from_totals(totals, _MEASURES))
         alerts = with_date(rules.rule_alerts(minutes, self._limits)).where(revised)
-        self._table.overwrite_partitions(checkpointed(alerts), may_empty=dates)
+        self._table.overwrite_partitions(staged(alerts, "alerts"), may_empty=dates)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("date")

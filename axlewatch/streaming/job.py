@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.operators.cleaning import clean_samples
+from axlewatch.sources.scratch import scratch_scope
 from axlewatch.sources.tables import StoredTable
 
 
@@ -31,7 +32,7 @@ class StreamJob(ABC):
         return (
             self.prepare(source.select(*self.input_columns or ["*"]))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .foreachBatch(scratch_scope()(self.process))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -43,7 +44,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of prepared rows. Must be safe to repeat after a stop."""
+        """Apply one batch of prepared rows, in a way that is safe to repeat after a stop.
+
+        Tables that it stages are removed when it returns.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:

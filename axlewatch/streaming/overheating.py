@@ -1,6 +1,6 @@
 """Match overheating minutes with the fault codes that follow them."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from axlewatch.functions.clock import bucket_start, plus_minutes
 from axlewatch.functions.rows import holds
 from axlewatch.operators.cleaning import clean_samples, with_date
 from axlewatch.settings import DEFAULT_LIMITS, RuleLimits
-from axlewatch.sources.scratch import checkpointed
+from axlewatch.sources.scratch import staged
 from axlewatch.sources.tables import StoredTable, dates_of
 from axlewatch.streaming.job import BatchLog, StreamJob
 
@@ -41,12 +41,12 @@ class OverheatFaultStream(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpointed(with_date(batch.distinct()))
+        arrived = staged(with_date(batch.distinct()), "events")
         self._events.write(arrived, batch_id)
         # Pairs are filed under the hot minute, which may lie on the day before its fault.
         earliest_hot = F.to_date(plus_minutes(F.col("ts"), -MAX_LAG_MINUTES))
         dates = dates_of(arrived.select(F.explode(F.array("date", earliest_hot)).alias("date")))
-        next_dates = [day + timedelta(days=1) for day in dates]
+        next_dates = [day + timedelta(days=1) for day in dates if day < date.max]
         pairs = _pairs(self._events.read(dates), self._events.read(dates + next_dates))
         self._table.overwrite_partitions(with_date(pairs, "hot_ts"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.operators.cleaning import clean_samples
-from axlewatch.sources.scratch import checkpointed
+from axlewatch.sources.scratch import staged
 from axlewatch.sources.tables import StoredTable
 from axlewatch.streaming.job import StreamJob
 
@@ -43,7 +43,7 @@ class PositionStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._table.recover()
-        rows = checkpointed(batch.withColumn("shard", F.pmod(F.hash("locoid"), F.lit(_SHARDS))))
+        rows = staged(batch.withColumn("shard", F.pmod(F.hash("locoid"), F.lit(_SHARDS))), "fixes")
         if self._table.exists():
             unchanged = (
                 self._table.read()

@@ -12,13 +12,14 @@ from axlewatch.plans.warehouse import Warehouse
 from axlewatch.sources.archive import restore_logs
 from axlewatch.sources.csv_logs import LogFolder
 from axlewatch.sources.files import Folder, literal_path
-from axlewatch.sources.scratch import scratch_folder, scratch_writer
+from axlewatch.sources.scratch import scratch_folder, scratch_scope, scratch_writer
 from axlewatch.streaming.job import StreamJob
 from axlewatch.streaming.log_watch import LogWatch
 
 DELIVERIES = 3
 
 
+@scratch_scope()
 def replay_samples(raw: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver all raw samples to a new job by ``received_at``, and return the job's result."""
     columns = job.input_columns or raw.columns
@@ -38,6 +39,7 @@ def replay_samples(raw: DataFrame, job: StreamJob, deliveries: int = DELIVERIES)
     return job.read()
 
 
+@scratch_scope()
 def replay_logs(
     archive: DataFrame, warehouse: Warehouse, deliveries: int = DELIVERIES
 ) -> DataFrame:

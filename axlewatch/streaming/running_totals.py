@@ -39,7 +39,7 @@ class RunningTotals:
         self._describe = describe
 
     def add(self, arrived: DataFrame, batch_id: int) -> None:
-        """Merge in a batch's dated totals, which are read thrice and so should be checkpointed.
+        """Merge in a batch's dated totals, which are read thrice and so should be staged.
 
         If the batch is being repeated, buckets whose latest revision already has it are skipped.
         """

@@ -1,15 +1,13 @@
 """Track each unit's periods of unbroken reporting."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.functions.clock import bucket_start
+from axlewatch.functions.clock import bucket_start, plus_minutes, time_literal
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.runs import group_into_runs
 from axlewatch.settings import DEFAULT_FEATURES
-from axlewatch.sources.scratch import checkpointed
+from axlewatch.sources.scratch import staged
 from axlewatch.sources.tables import StoredTable
 from axlewatch.streaming.job import StreamJob, with_batch_id
 
@@ -32,11 +30,11 @@ class SessionStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._table.recover()
-        spans = checkpointed(self._spans(batch))
+        spans = staged(self._spans(batch), "spans")
         (earliest,) = spans.agg(F.min("start_time")).first()
         written_by = {}
         if earliest is not None and self._table.exists():
-            first_date = (earliest - timedelta(minutes=self._max_gap_minutes)).date()
+            first_date = F.to_date(plus_minutes(time_literal(earliest), -self._max_gap_minutes))
             stored = self._table.read().where(F.col("date") >= first_date)
             written_by = dict(stored.groupBy("date").max("batch_id").collect())
             spans = spans.unionByName(stored.drop("date", "batch_id"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from axlewatch.plans.ingest import ingest
 from axlewatch.sources import scratch
 from axlewatch.sources.csv_logs import LogFolder
+from axlewatch.sources.files import Folder
 from axlewatch.sources.sample_store import SampleStore
 from axlewatch.sources.tables import MissingTableError, StoredTable
 from tests.builders import DAY, clean_frame, data_files, sample, tuples, write_logs
@@ -127,6 +128,15 @@ def test_a_rewrite_can_empty_a_date(spark, tmp_path, two_logs):
     assert tuples(table.read(), "date") == [(SECOND,), (SECOND,)]
 
 
+def test_a_scope_removes_only_the_scratch_made_within_it(spark):
+    outer = scratch.scratch_folder(spark, "outer")
+    with pytest.raises(Stop), scratch.scratch_scope():
+        inner = scratch.scratch_folder(spark, "inner")
+        raise Stop
+    later = scratch.scratch_folder(spark, "later")
+    assert [Folder(spark, path).has(".") for path in (outer, inner, later)] == [True, False, True]
+
+
 def test_scratch_space_lies_in_the_configured_folder():
     session = mock.Mock()
     session.conf.get.return_value = "hdfs://shared/checkpoints"
