@@ -1,4 +1,4 @@
-"""Command line: ``python -m axlewatch {run,watch,dashboard} ...``."""
+"""Command line: ``python -m axlewatch {run,refresh,watch,stream,dashboard} ...``."""
 
 import argparse
 import logging
@@ -13,28 +13,59 @@ from axlewatch.session import build_session
 from axlewatch.settings import DEFAULT_DETECTOR, FeatureSettings
 from axlewatch.sources.csv_logs import LogFolder
 from axlewatch.sources.tables import MissingTableError
+from axlewatch.streaming.alerts import RuleAlertStream
+from axlewatch.streaming.buckets import FaultWindowStream, FeatureStream, MadScoreStream
+from axlewatch.streaming.job import sample_inbox
 from axlewatch.streaming.log_watch import LogWatch
+from axlewatch.streaming.overheating import OverheatFaultStream
+from axlewatch.streaming.positions import PositionStream
+from axlewatch.streaming.routing import LateSampleRouter
+from axlewatch.streaming.sessions import SessionStream
 
 logger = logging.getLogger("axlewatch")
 
+STREAMS = {
+    "features": FeatureStream,
+    "alerts": RuleAlertStream,
+    "outliers": MadScoreStream,
+    "positions": PositionStream,
+    "sessions": SessionStream,
+    "fault-windows": FaultWindowStream,
+    "overheating": OverheatFaultStream,
+    "lateness": LateSampleRouter,
+}
+
+
+def _fleet_job(warehouse: Warehouse, options: argparse.Namespace) -> FleetJob:
+    settings = FeatureSettings(options.width_minutes)
+    return FleetJob(
+        warehouse.spark, options.input, warehouse.path, settings, time_format=options.time_format
+    )
+
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    job = FleetJob(
-        warehouse.spark,
-        options.input,
-        warehouse.path,
-        FeatureSettings(options.width_minutes),
-        time_format=options.time_format,
-    )
+    job = _fleet_job(warehouse, options)
     for stage in options.stage or STAGES:
         job.run_stage(stage)
 
 
+def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    changes = _fleet_job(warehouse, options).refresh(options.name)
+    logger.info("changed alarms: %s", dict(changes.groupBy("change").count().collect()))
+
+
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     logs = LogFolder(warehouse.spark, options.input, options.time_format)
     LogWatch(logs, warehouse).watch(options.every).awaitTermination()
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    job = STREAMS[options.job](warehouse.spark, f"{warehouse.path}/streams/{options.job}")
+    if isinstance(job, MadScoreStream) and not job.has_baselines():
+        job.learn(warehouse.features().read())
+    job.start(sample_inbox(warehouse.spark, options.input), options.every).awaitTermination()
+
+
 def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
     tables = dashboard_tables(
         warehouse, options.start, options.end, options.units, options.threshold
@@ -48,13 +79,20 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="take CSV logs through to scores and reports")
     run.add_argument("--stage", action="append", type=str.lower, choices=STAGES, help="only this")
-    run.add_argument("--width-minutes", type=int, default=1, help="width of a feature bucket")
     run.set_defaults(action=_run)
 
+    refresh = commands.add_parser("refresh", help="apply late and corrected logs to a finished run")
+    refresh.add_argument("--name", required=True, help="names the list of changed alarms")
+    refresh.set_defaults(action=_refresh)
+
     watch = commands.add_parser("watch", help="ingest CSV logs as they arrive")
-    watch.add_argument("--every", help="e.g. '1 minute'; by default, stop when caught up")
     watch.set_defaults(action=_watch)
 
+    stream = commands.add_parser("stream", help="keep a table current from arriving samples")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--input", required=True, help="folder of Parquet files with raw samples")
+    stream.set_defaults(action=_stream)
+
     dashboard = commands.add_parser("dashboard", help="write the tables behind the dashboard")
     dashboard.add_argument("--start", type=date.fromisoformat, help="first date")
     dashboard.add_argument("--end", type=date.fromisoformat, help="last date")
@@ -62,10 +100,14 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--threshold", type=int, default=DEFAULT_DETECTOR.alarm_score)
     dashboard.set_defaults(action=_dashboard)
 
-    for command in (run, watch):
-        command.add_argument("--input", required=command is watch, help="folder of CSV logs")
+    for command in (run, refresh, watch):
+        command.add_argument("--input", required=command is not run, help="folder of CSV logs")
         command.add_argument("--time-format", help="Spark datetime pattern, if times are not ISO")
-    for command in (run, watch, dashboard):
+    for command in (run, refresh):
+        command.add_argument("--width-minutes", type=int, default=1, help="width of a bucket")
+    for command in (watch, stream):
+        command.add_argument("--every", help="e.g. '1 minute'; by default, stop when caught up")
+    for command in commands.choices.values():
         command.add_argument("--output", required=True, help="folder that holds the tables")
     return parser
 

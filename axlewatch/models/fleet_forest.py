@@ -13,6 +13,9 @@ from axlewatch.operators.quantiles import exact_quantiles
 from axlewatch.settings import DEFAULT_FOREST, ForestSettings
 from axlewatch.sources.scratch import checkpointed
 
+# Enough extra candidates that even a tiny pool is always filled.
+_SPARE_CANDIDATES = 1_000
+
 
 def fleet_forest_scores(
     features: DataFrame, settings: ForestSettings = DEFAULT_FOREST
@@ -25,11 +28,7 @@ def fleet_forest_scores(
     names = forest_inputs.input_names(features, settings)
     rows = checkpointed(forest_inputs.moving_rows(features, settings))
     points = _standardised(rows, names).select(*BUCKET_KEY, forest_inputs.point(names))
-    pool = (
-        points.orderBy(*forest_inputs.draw_order(settings))
-        .limit(forest_inputs.pool_size(settings))
-        .toArrow()
-    )
+    pool = _draw_pool(points, rows.count(), settings)
     score = double(None)
     if len(pool):
         forest = Forest.fit(
@@ -52,6 +51,18 @@ def fleet_forest_scores(
     )
 
 
+def _draw_pool(points: DataFrame, count: int, settings: ForestSettings) -> pa.Table:
+    """The rows with the lowest draw keys, out of ``count``.
+
+    Keys are uniform, so a bound on them leaves about two pools' worth to sort. Without it, every
+    task would send a whole pool to the one that merges them.
+    """
+    size, key = forest_inputs.pool_size(settings), forest_inputs.draw_key(settings)
+    share = (2 * size + _SPARE_CANDIDATES) / max(count, 1)
+    candidates = points.where(key <= (share - 0.5) * 2.0**64)
+    return candidates.orderBy(key, *BUCKET_KEY).limit(size).toArrow()
+
+
 def _standardised(rows: DataFrame, names: list[str]) -> DataFrame:
     medians = exact_quantiles(rows, names, 0.5)
     fills = {f"{name}_fill": double(median) for name, median in medians.items()}

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from axlewatch.functions.windows import unit_history
@@ -26,7 +26,54 @@ def moving_rows(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
     return features.where(is_moving(settings.moving_share)).selectExpr(*BUCKET_KEY, *values)
 
 
-def spread_by_unit(rows: DataFrame) -> DataFrame:
+def training_rows(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """The moving rows of units that have enough of them to learn from."""
+    moving = moving_rows(features, settings)
+    counted = _with_unit_size(moving, unit_history())
+    return counted.where(has_enough_rows(settings)).select(*moving.columns)
+
+
+def filled_rows(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Training rows with each null replaced by the feature's exact median within the unit."""
+    names = input_names(features, settings)
+    filled = _with_unit_fills(moving_rows(features, settings), names, unit_history())
+    return filled.where(has_enough_rows(settings)).select(*BUCKET_KEY, *names)
+
+
+def training_matrix(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Training rows with gaps filled and features standardised, unit by unit."""
+    names = input_names(features, settings)
+    scaled = _with_unit_scaling(filled_rows(features, settings), names, unit_history())
+    return scaled.select(*BUCKET_KEY, *names)
+
+
+def drawn_points(features: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Every moving row as a forest takes it, those of units with too few rows included.
+
+    A row has its raw ``value`` array, its filled and standardised ``point``, its ``draw`` (its
+    place from 0 in a seeded shuffle of the unit), and the unit's ``training_rows`` and scaling. All
+    windows share one order, so Spark sorts once and passes over the rows twice.
+    """
+    names = input_names(features, settings)
+    shuffled = unit_history().orderBy("draw_key", "ts")
+    history = shuffled.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = (
+        _spread_by_unit(moving_rows(features, settings))
+        .withColumns({"draw_key": draw_key(settings), "value": F.array(*names)})
+        .withColumn("draw", F.row_number().over(shuffled) - 1)
+    )
+    scaled = _with_unit_scaling(_with_unit_fills(numbered, names, history), names, history)
+    return scaled.select(
+        *BUCKET_KEY, "value", point(names), "draw", "training_rows", *scaling_names(names)
+    )
+
+
+def has_enough_rows(settings: ForestSettings) -> Column:
+    """Whether a row's unit gets a forest of its own."""
+    return F.col("training_rows") > settings.min_rows
+
+
+def _spread_by_unit(rows: DataFrame) -> DataFrame:
     """The shuffle by unit that the windows need, with a set number of partitions.
 
     Left alone, Spark merges partitions by their bytes, but a forest costs far more per byte than
@@ -37,23 +84,16 @@ def spread_by_unit(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), "locoid")
 
 
-def training_rows(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
-    """The moving rows of units that have enough of them to learn from."""
-    moving = spread_by_unit(moving_rows(features, settings))
-    counted = moving.withColumn("rows", F.count("*").over(unit_history()))
-    return counted.where(F.col("rows") > settings.min_rows).drop("rows")
+def _with_unit_size(rows: DataFrame, history: WindowSpec) -> DataFrame:
+    return rows.withColumn("training_rows", F.count("*").over(history))
 
 
-def with_unit_fills(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add each feature's exact median within the unit, and fill its nulls with that."""
-    history = unit_history()
-    medians = {f"{name}_fill": F.median(name).over(history) for name in names}
-    return fill(rows.withColumns(medians), names)
+def _with_unit_fills(rows: DataFrame, names: Sequence[str], history: WindowSpec) -> DataFrame:
+    medians = {f"{name}_fill": F.percentile(name, 0.5).over(history) for name in names}
+    return fill(_with_unit_size(rows, history).withColumns(medians), names)
 
 
-def with_unit_scaling(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add each feature's mean and population deviation within the unit, and standardise it."""
-    history = unit_history()
+def _with_unit_scaling(rows: DataFrame, names: Sequence[str], history: WindowSpec) -> DataFrame:
     centres = {f"{name}_centre": F.avg(name).over(history) for name in names}
     spreads = {f"{name}_spread": F.stddev_pop(name).over(history) for name in names}
     return standardise(rows.withColumns(centres | spreads), names)
@@ -74,13 +114,6 @@ def standardise(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def training_matrix(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
-    """Training rows with gaps filled and features standardised, unit by unit."""
-    names = input_names(features, settings)
-    scaled = with_unit_scaling(with_unit_fills(training_rows(features, settings), names), names)
-    return scaled.select(*BUCKET_KEY, *names)
-
-
 def point(names: Sequence[str]) -> Column:
     """The features as one array of floats.
 
@@ -94,12 +127,6 @@ def pool_size(settings: ForestSettings) -> int:
     return settings.trees * settings.rows_per_tree
 
 
-def draw_order(settings: ForestSettings) -> list[Column]:
-    """A seeded shuffle of rows that does not depend on how they are ordered or partitioned."""
-    return [F.xxhash64(F.lit(settings.seed), *BUCKET_KEY), *map(F.col, BUCKET_KEY)]
-
-
-def with_draw_number(rows: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Number each unit's rows from 0 in :func:`draw_order`, as ``draw``."""
-    shuffled = unit_history().orderBy(*draw_order(settings))
-    return rows.withColumn("draw", F.row_number().over(shuffled) - 1)
+def draw_key(settings: ForestSettings) -> Column:
+    """A seeded 64-bit number that shuffles rows, however they are ordered or partitioned."""
+    return F.xxhash64(F.lit(settings.seed), *BUCKET_KEY)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import bucket_start
 from axlewatch.functions.numeric import double, indicator
-from axlewatch.functions.windows import unit_history
 from axlewatch.models import forest_inputs
 from axlewatch.models.isolation_trees import Forest, as_points
 from axlewatch.operators.features import BUCKET_KEY
@@ -23,20 +22,17 @@ _PERIOD_MINUTES = 64 * 24 * 60
 
 def fit_unit_models(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """One model row for each unit that has moving buckets in ``features``."""
-    names = forest_inputs.input_names(features, settings)
-    scaling = forest_inputs.scaling_names(names)
-    moving = forest_inputs.spread_by_unit(forest_inputs.moving_rows(features, settings))
-    scaled = forest_inputs.with_unit_scaling(forest_inputs.with_unit_fills(moving, names), names)
+    scaling = forest_inputs.scaling_names(forest_inputs.input_names(features, settings))
     rows = checkpointed(
-        forest_inputs.with_draw_number(scaled, settings).select(
+        forest_inputs.drawn_points(features, settings).select(
             *BUCKET_KEY,
             "draw",
-            forest_inputs.point(names),
-            F.count("*").over(unit_history()).alias("training_rows"),
+            "point",
+            "training_rows",
             F.when(F.col("draw") == 0, F.struct(*scaling)).alias("scaling"),
         )
     )
-    training = rows.where(F.col("training_rows") > settings.min_rows)
+    training = rows.where(forest_inputs.has_enough_rows(settings))
     forests = staged(_grow(training, settings), "forests")
     cut = F.percentile("isolation_score", 1 - settings.contamination).alias("score_cut")
     cuts = _score(training.select(*BUCKET_KEY, "point"), forests).groupBy("locoid").agg(cut)

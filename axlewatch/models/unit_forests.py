@@ -2,7 +2,7 @@
 
 A unit's rows are cut into slices of bounded size. Every slice gets a copy of the unit's *pool*,
 the bounded random subset that the trees draw from, and grows the same forest from it. Growing is
-cheap beside scoring, so this spreads a long history over tasks without shipping any model.
+cheap beside scoring, so Python never holds a long history at once and no model has to be shipped.
 """
 
 from collections.abc import Callable
@@ -24,16 +24,14 @@ from axlewatch.settings import DEFAULT_FOREST, ForestSettings
 
 POOLS_PER_SLICE = 4
 
+_FOREST_INPUTS = ("point", "draw", "training_rows")
+
 
 def isolation_forest_scores(
     features: DataFrame, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Each training row's ``isolation_score``; ``anomaly_ml`` marks a unit's most isolated rows."""
-    names = forest_inputs.input_names(features, settings)
-    matrix = forest_inputs.training_matrix(features, settings)
-    points = matrix.select(*BUCKET_KEY, forest_inputs.point(names))
-    scored = _score(forest_inputs.with_draw_number(points, settings), BUCKET_KEY, settings)
-    return _with_flag(scored, settings)
+    return _scored(features, BUCKET_KEY, settings)
 
 
 def explain_flags(
@@ -46,11 +44,7 @@ def explain_flags(
     missing, and ``standard_score`` tells how far above or below the unit's mean it lay.
     """
     names = forest_inputs.input_names(features, settings)
-    rows = forest_inputs.training_rows(features, settings).withColumn("value", F.array(*names))
-    scaled = forest_inputs.with_unit_scaling(forest_inputs.with_unit_fills(rows, names), names)
-    points = scaled.select(*BUCKET_KEY, "value", forest_inputs.point(names))
-    drawn = forest_inputs.with_draw_number(points, settings)
-    flagged = _with_flag(_score(drawn, drawn.columns, settings), settings)
+    flagged = _scored(features, [*BUCKET_KEY, "value", *_FOREST_INPUTS], settings)
     explained = _apply_forests(
         flagged.withColumn("wanted", F.col("anomaly_ml") == 1),
         [*BUCKET_KEY, "isolation_score", "value", "point"],
@@ -78,17 +72,16 @@ def explain_flags(
     )
 
 
-def _score(drawn: DataFrame, keep: list[str], settings: ForestSettings) -> DataFrame:
-    return _apply_forests(
-        drawn.withColumn("wanted", F.lit(True)),
+def _scored(features: DataFrame, keep: list[str], settings: ForestSettings) -> DataFrame:
+    """The ``keep`` columns of every training row, with its score and flag."""
+    drawn = forest_inputs.drawn_points(features, settings)
+    scored = _apply_forests(
+        drawn.where(forest_inputs.has_enough_rows(settings)).withColumn("wanted", F.lit(True)),
         keep,
         "isolation_score double",
         lambda forest, matrix: pa.array(forest.scores(matrix)),
         settings,
     )
-
-
-def _with_flag(scored: DataFrame, settings: ForestSettings) -> DataFrame:
     cut = F.percentile("isolation_score", 1 - settings.contamination).over(unit_history())
     return scored.withColumn("anomaly_ml", indicator(F.col("isolation_score") > cut))
 
@@ -117,10 +110,11 @@ def _apply_forests(
         return pa.table([*wanted.select(keep).columns, values], schema=nothing.schema)
 
     own_slice = F.floor(F.col("draw") / slice_size)
-    slices = F.when(F.col("draw") < pool_size, F.sequence(own_slice, "last_slice"))
+    last_slice = F.floor((F.col("training_rows") - 1) / slice_size)
+    slices = F.when(F.col("draw") < pool_size, F.sequence(own_slice, last_slice))
     sliced = (
-        drawn.withColumn("last_slice", F.max(own_slice).over(unit_history()))
-        .withColumn("slice", F.explode(slices.when(F.col("wanted"), F.array(own_slice))))
+        drawn.withColumn("slice", F.explode(slices.when(F.col("wanted"), F.array(own_slice))))
         .withColumn("wanted", F.col("wanted") & (F.col("slice") == own_slice))
+        .select(*dict.fromkeys([*keep, "slice", "wanted", "draw", "point"]))
     )
     return sliced.groupBy("locoid", "slice").applyInArrow(run_slice, schema)

@@ -15,6 +15,7 @@ QUANTILE_ACCURACY = 1_000
 # KLL sketches take in raw samples several times faster. They draw random numbers, and at this size
 # a rank is almost surely off by less than 0.1%.
 KLL_SIZE = 4_000
+SKETCH_MERGERS = 512
 
 # HyperLogLog sketches with 2**14 registers take 8 kB and have a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -60,15 +61,28 @@ def median_mad(features: DataFrame, settings: MadSettings = DEFAULT_MAD) -> Data
 
 
 def channel_percentiles(samples: DataFrame) -> DataFrame:
-    """The centre and tails of every declared channel across the fleet, from one scan."""
+    """The centre and tails of every declared channel across the fleet, from one scan.
+
+    Each task's sketches take over a megabyte, so they are merged in two steps, not all in one task.
+    """
     fractions = ", ".join(f"{fraction}D" for fraction in CHANNEL_PERCENTILES.values())
 
+    def part(name: str) -> Column:
+        return F.expr(f"(count({name}) AS n, kll_sketch_agg_float({name}, {KLL_SIZE}) AS sketch)")
+
     def summary(name: str) -> str:
-        sketch = f"kll_sketch_agg_float({name}, {KLL_SIZE})"
+        count = f"coalesce(sum({name}.n), 0)"
+        sketch = f"kll_merge_agg_float({name}.sketch, {KLL_SIZE})"
         found = f"kll_sketch_get_quantile_float({sketch}, array({fractions}))"
-        return f"(count({name}) AS n, IF(count({name}) > 0, {found}, NULL) AS found) AS {name}"
-
-    sketches = samples.selectExpr(*map(summary, CHANNELS))
+        return f"({count} AS n, IF({count} > 0, {found}, NULL) AS found) AS {name}"
+
+    sketches = (
+        samples.select(*CHANNELS)
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(*(part(name).alias(name) for name in CHANNELS))
+        .selectExpr(*map(summary, CHANNELS))
+    )
     return unpivot_structs(sketches, [], "channel").selectExpr(
         "channel",
         "n",

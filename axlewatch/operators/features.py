@@ -28,6 +28,13 @@ _TOTAL_SQL = {
     "moving": "count_if({channel} > {speed})",
 }
 
+# How each kind of total of two parts, a and b, is combined. All others are added.
+_COMBINED_SQL = {
+    "min": "least({a}, {b})",
+    "max": "greatest({a}, {b})",
+    "squares": "{a} + {b} + pow({mean_a} - {mean_b}, 2) * try_divide({n_a} * {n_b}, {n_a} + {n_b})",
+}
+
 
 def build_features(samples: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """The 58-column feature table of cleaned samples."""
@@ -54,6 +61,22 @@ def bucket_totals(
     return samples.groupBy("locoid", ts).agg(*map(aggregate, totals_of(measures)))
 
 
+def add_totals(rows: DataFrame, other: str, measures: Sequence[Measure]) -> DataFrame:
+    """Combine each row's totals with those in its struct column ``other``, which may be null."""
+
+    def combined(total: Total) -> Column:
+        count, summed = (Total(kind, total.channel).name for kind in ("count", "sum"))
+        terms = {}
+        for part, prefix in {"a": "", "b": f"{other}."}.items():
+            terms[part] = f"{prefix}{total.name}"
+            terms[f"n_{part}"] = f"DOUBLE({prefix}{count})"
+            terms[f"mean_{part}"] = f"try_divide({prefix}{summed}, {prefix}{count})"
+        both = _COMBINED_SQL.get(total.kind, "{a} + {b}").format(**terms)
+        return F.expr(f"coalesce({both}, {terms['a']}, {terms['b']})")
+
+    return rows.withColumns({total.name: combined(total) for total in totals_of(measures)})
+
+
 def merge_totals(parts: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """Combine rows of totals that belong to the same unit and bucket."""
     totals = totals_of(measures)

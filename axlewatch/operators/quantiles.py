@@ -1,91 +1,75 @@
 """Exact quantiles of whole tables.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task, which suits a unit's
-minutes but not the fleet's. Here a sketch first narrows a bracket around the wanted rank until few
-enough values lie inside it. Each narrowing leaves about a 2,000th, so a trillion rows need two.
+minutes but not the fleet's. Here each pass counts the values into a fixed number of bins, and the
+next looks only into the bin that holds the wanted rank. A trillion rows take about five passes.
 """
 
 import math
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_SORTED_VALUES = 500_000
+BINS = 4_096
 
-_SKETCH_ACCURACY = 10_000
 
+class _Bin(NamedTuple):
+    """Some consecutive values of a column: the least, the greatest and their number."""
 
-@dataclass
-class _Bracket:
-    """Bounds on the two values around a quantile, and counts of the values by them."""
-
-    column: Column
-    fraction: float
-    low: float = -math.inf
-    high: float = math.inf
-    values: int = 0
-    up_to_low: int = 0
-    inside: int = 0
-
-    def inside_values(self) -> Column:
-        return F.when((self.column > self.low) & (self.column < self.high), self.column)
-
-    def counts(self) -> Column:
-        return F.array(
-            F.count(self.column), F.count_if(self.column <= self.low), F.count(self.inside_values())
-        )
-
-    def sketch_fractions(self) -> tuple[float, float]:
-        """Quantiles of the inside values that enclose the two, whatever the sketch's error."""
-        wanted = (self.fraction * (self.values - 1) - self.up_to_low) / self.inside
-        margin = 2 / _SKETCH_ACCURACY + 3 / self.inside
-        return wanted - margin, wanted + margin
-
-    def sketch(self) -> Column:
-        fractions = [min(max(fraction, 0.0), 1.0) for fraction in self.sketch_fractions()]
-        return F.percentile_approx(self.inside_values(), fractions, _SKETCH_ACCURACY)
-
-    def narrow(self, low: float, high: float) -> None:
-        low_fraction, high_fraction = self.sketch_fractions()
-        if low_fraction > 0:
-            self.low = low
-        if high_fraction < 1:
-            self.high = high
-
-    def quantile(self) -> Column:
-        """Moving outer values onto the bounds keeps the quantile and leaves few distinct ones."""
-        clamped = (
-            F.when(self.column < self.low, self.low)
-            .when(self.column > self.high, self.high)
-            .otherwise(self.column)
-        )
-        return F.percentile(clamped, self.fraction)
+    low: float
+    high: float
+    values: int
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    columns: Sequence[str],
-    fraction: float,
-    max_sorted_values: int = MAX_SORTED_VALUES,
+    rows: DataFrame, columns: Sequence[str], fraction: float, bins: int = BINS
 ) -> dict[str, float | None]:
     """The linearly interpolated quantile of each column's values; ``None`` if it has none.
 
     Values must be finite or null. ``rows`` is scanned several times, so it should be stored.
     """
-
-    def scan(aggregates: Mapping[str, Column]) -> dict[str, Any]:
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return rows.agg(*named).first().asDict() if named else {}
-
-    brackets = {name: _Bracket(F.col(name).cast("double"), fraction) for name in columns}
-    wide = list(columns)
-    while wide:
-        for name, counts in scan({name: brackets[name].counts() for name in wide}).items():
-            brackets[name].values, brackets[name].up_to_low, brackets[name].inside = counts
-        wide = [name for name in wide if brackets[name].inside > max_sorted_values]
-        for name, bounds in scan({name: brackets[name].sketch() for name in wide}).items():
-            brackets[name].narrow(*bounds)
-    return scan({name: bracket.quantile() for name, bracket in brackets.items()})
+    values = rows.select(F.posexplode(F.array(*columns).cast("array<double>")))
+    quantiles: dict[str, float | None] = dict.fromkeys(columns)
+    searched = dict.fromkeys(range(len(columns)), (-math.inf, math.inf))
+    ranks = {}
+    while searched:
+        histograms, searched = _histograms(values, searched, bins), {}
+        for index, histogram in histograms.items():
+            ends = list(accumulate(each.values for each in histogram))
+            rank = ranks.get(index, fraction * (ends[-1] - 1))
+            first, last = bisect(ends, math.floor(rank)), bisect(ends, math.ceil(rank))
+            below, above = histogram[first], histogram[last]
+            if first == last and below.low < below.high:
+                searched[index] = (below.low, below.high)
+                ranks[index] = rank - (ends[first] - below.values)
+            else:
+                quantiles[columns[index]] = below.high + (above.low - below.high) * (rank % 1)
+    return quantiles
+
+
+def _histograms(
+    values: DataFrame, ranges: Mapping[int, tuple[float, float]], bins: int
+) -> dict[int, list[_Bin]]:
+    """The occupied bins of each column's range, in rising order.
+
+    The ends of a range have bins to themselves, so every pass gets closer.
+    """
+    bounds = [list(ranges.get(index, (None, None))) for index in range(max(ranges) + 1)]
+    own = F.get(F.lit(bounds).cast("array<array<double>>"), "pos")
+    value, low, high = F.col("col"), own[0], own[1]
+    even_part = F.floor(F.nanvl((value - low) / (high - low), F.lit(0.0)) * bins)
+    number = F.when(value == low, -1).when(value == high, bins + 1).otherwise(even_part)
+    counts = (
+        values.where(value.between(low, high))
+        .groupBy("pos", number)
+        .agg(F.min(value), F.max(value), F.count("*"))
+    )
+    histograms = defaultdict(list)
+    for index, _, *figures in sorted(counts.collect()):
+        histograms[index].append(_Bin(*figures))
+    return histograms

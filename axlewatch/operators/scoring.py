@@ -10,8 +10,10 @@ from axlewatch.functions.rows import any_of
 from axlewatch.models.unit_forests import isolation_forest_scores
 from axlewatch.operators.baselines import mad_tag, with_unit_baselines, z_score
 from axlewatch.operators.features import BUCKET_KEY, is_moving
-from axlewatch.operators.rules import RULES, with_speed_change
+from axlewatch.operators.measures import Measure, measures_named
+from axlewatch.operators.rules import RULE_MEASURES, RULES, with_speed_change
 from axlewatch.settings import DEFAULT_DETECTOR, DetectorSettings
+from axlewatch.sources.scratch import staged
 
 FOREST_TAG = "ML_ISOLATION"
 
@@ -24,6 +26,12 @@ def all_tags(settings: DetectorSettings = DEFAULT_DETECTOR) -> list[str]:
     return [*(rule.tag for rule in RULES), *map(mad_tag, settings.mad.features), *forest_tags]
 
 
+def measures_read_by(settings: DetectorSettings = DEFAULT_DETECTOR) -> tuple[Measure, ...]:
+    """The measures from which a detector's scores follow."""
+    forest = ("pct_moving", *settings.forest.features) if settings.forest else ()
+    return measures_named(dict.fromkeys([*RULE_MEASURES, *settings.mad.features, *forest]))
+
+
 def join_tags(hits: Mapping[str, Column]) -> Column:
     """The tags whose condition is true, as one string; empty if there are none."""
     return F.concat_ws(_TAG_SEPARATOR, *(F.when(hit, tag) for tag, hit in hits.items()))
@@ -49,12 +57,14 @@ def detect_anomalies(
 ) -> DataFrame:
     """Every feature row with its layer flags, tags, speed change, score and ``is_anomaly``.
 
-    The forest reads ``features`` a second time, so with it they should come from a stored table.
+    The forests run at once, so that Spark knows how few flags it has to join to the wide rows. They
+    read ``features`` on their own, which should therefore come from a stored table.
     """
     rows = with_unit_baselines(with_speed_change(features), settings.mad.features)
     if settings.forest:
         flagged = isolation_forest_scores(features, settings.forest).where("anomaly_ml = 1")
-        rows = rows.join(flagged.select(*BUCKET_KEY, "anomaly_ml"), BUCKET_KEY, "left")
+        flags = staged(flagged.select(*BUCKET_KEY, "anomaly_ml"), "flags")
+        rows = rows.join(flags, BUCKET_KEY, "left")
         is_isolated = F.col("anomaly_ml").isNotNull()
     else:
         is_isolated = F.lit(False)

@@ -56,18 +56,22 @@ def validate_delivery(records: DataFrame) -> Delivery:
 def ingest(records: DataFrame, warehouse: Warehouse) -> Delivery:
     """Validate parsed logs and store the accepted ones, replacing what they stored before.
 
-    The verdicts go to the table ``ingest/files`` and the offending lines to ``ingest/quarantine``.
-    Without any CSV file nothing is written.
+    The verdicts are published too. Without any CSV file nothing is written.
     """
     delivery = validate_delivery(records)
     if not delivery.files_found:
         logger.warning("no CSV files to ingest")
         return delivery
     warehouse.samples().merge(delivery.samples)
-    warehouse.publish("ingest", {"files": delivery.files, "quarantine": delivery.rejected_lines})
+    publish_verdicts(delivery, warehouse)
     return delivery
 
 
+def publish_verdicts(delivery: Delivery, warehouse: Warehouse) -> None:
+    """Store the verdicts as ``ingest/files`` and the offending lines as ``ingest/quarantine``."""
+    warehouse.publish("ingest", {"files": delivery.files, "quarantine": delivery.rejected_lines})
+
+
 def stored_extra_columns(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     """An ingested delivery's undeclared columns, with the types that the store reads them back as.
 

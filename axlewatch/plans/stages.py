@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from axlewatch.functions.numeric import total
 from axlewatch.functions.rows import union_all
 from axlewatch.plans import derived_tables
-from axlewatch.plans.ingest import ingest
+from axlewatch.plans.ingest import ingest, publish_verdicts, validate_delivery
+from axlewatch.plans.refresh import refresh_scores
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.settings import DEFAULT_DETECTOR, DEFAULT_FEATURES, DetectorSettings, FeatureSettings
 from axlewatch.sources.csv_logs import LogFolder
@@ -74,11 +75,29 @@ class FleetJob:
         logger.info("stage %s took %.1f s", stage, time.monotonic() - started)
 
     @scratch_scope()
-    def _ingest(self) -> None:
+    def refresh(self, delivery_name: str) -> DataFrame:
+        """Apply the input folder to a finished run as a later delivery; returns the changed alarms.
+
+        Only the minutes and units that it touches are recomputed. The reports are written anew.
+        """
+        warehouse = self.warehouse
+        warehouse.scored().require()
+        delivery = validate_delivery(self._records())
+        changes = refresh_scores(
+            warehouse, delivery.samples, delivery_name, self.features, self.detector
+        )
+        publish_verdicts(delivery, warehouse)
+        derived_tables.write_reports(warehouse, self.features)
+        return changes
+
+    def _records(self) -> DataFrame:
         if self.input_folder is None:
             raise ValueError("no input folder was given")
-        records = LogFolder(self.spark, self.input_folder, self.time_format).read()
-        ingest(records, self.warehouse)
+        return LogFolder(self.spark, self.input_folder, self.time_format).read()
+
+    @scratch_scope()
+    def _ingest(self) -> None:
+        ingest(self._records(), self.warehouse)
         # A folder without logs is no failure, and the later stages need a store to read.
         self.warehouse.samples().create()
 

@@ -10,7 +10,7 @@ from axlewatch.queries.common_sql import SCORED_SQL, each
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 65-column scored table: every minute with its features, flags, tags and score."""
-    return inputs.scored(spark, data_dir)
+    return inputs.scored_features(spark, data_dir)
 
 
 def anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import time_literal
+from axlewatch.operators import features
 from axlewatch.operators.cleaning import clean_samples
-from axlewatch.operators.features import build_features
-from axlewatch.operators.scoring import detect_anomalies
+from axlewatch.operators.measures import ALL_MEASURES
+from axlewatch.operators.scoring import detect_anomalies, measures_read_by
 from axlewatch.settings import DEFAULT_DETECTOR, WITHOUT_FOREST
 from axlewatch.sources.files import literal_path
+from axlewatch.sources.scratch import staged
 
 # Models and baselines learn from the days before this one, and are applied from it on.
 HELD_OUT_FROM = date(2024, 4, 22)
@@ -35,7 +37,7 @@ def split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute features of ``telemetry``. Spark computes only those that a query uses."""
-    return build_features(samples(spark, data_dir))
+    return features.build_features(samples(spark, data_dir))
 
 
 def alarms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +46,15 @@ def alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes scored by all three layers."""
-    return detect_anomalies(minutes(spark, data_dir), DEFAULT_DETECTOR)
+    """Minutes scored by all three layers, with only the features that those read.
+
+    The forest takes a second look at the minutes, so they are staged and samples are read once.
+    """
+    buckets = features.measure_buckets(samples(spark, data_dir), measures_read_by(DEFAULT_DETECTOR))
+    return detect_anomalies(features.with_temperature_rate(staged(buckets, "minutes")))
+
+
+def scored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`scored`, but with every column of the feature table."""
+    buckets = features.measure_buckets(samples(spark, data_dir), ALL_MEASURES)
+    return detect_anomalies(features.with_derived_features(staged(buckets, "minutes")))

@@ -22,8 +22,7 @@ MOVING_TRAINING_ROWS_SQL = f"WITH {TRAINING_ROWS_SQL} FROM training"
 
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows with nulls replaced by the unit's medians."""
-    rows = moving_training_rows(spark, data_dir)
-    return forest_inputs.with_unit_fills(rows, FOREST_FEATURES).select(*rows.columns)
+    return forest_inputs.filled_rows(inputs.minutes(spark, data_dir))
 
 
 MEDIAN_IMPUTATION_SQL = f"WITH {TRAINING_ROWS_SQL} FROM filled"

@@ -1,4 +1,4 @@
-"""Restore archived logs to a drop folder, to replay a delivery through the folder jobs."""
+"""Move whole logs between a drop folder and rows of ``file_path`` and ``content``, on executors."""
 
 from collections.abc import Iterator
 from pathlib import PurePosixPath
@@ -7,18 +7,20 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from axlewatch.sources.files import Folder
 
 
-def restore_logs(archive: DataFrame, folder: str) -> int:
-    """Have executors write each ``content`` to its ``file_path`` under a shared ``folder``.
+def restore_logs(archive: DataFrame, folder: str) -> None:
+    """Write each ``content`` to its ``file_path`` under a shared ``folder``.
 
-    Returns the number of files. A retried task writes the same bytes again.
+    This is how an archived delivery is run through the folder jobs again. A retried task writes
+    the same bytes once more.
     """
     target = Folder(archive.sparkSession, folder)
     target.create()
-    uri = quote(target.uri(), safe=":/@")
+    uri = _arrow_uri(target)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -32,5 +34,25 @@ def restore_logs(archive: DataFrame, folder: str) -> int:
                     stream.write(content.as_buffer())
             yield batch.select(["file_path"])
 
-    files = archive.select("file_path", "content")
-    return files.mapInArrow(write_files, "file_path string").count()
+    written = archive.select("file_path", "content").mapInArrow(write_files, "file_path string")
+    written.write.save(format="noop", mode="append")
+
+
+def fetch_logs(names: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of the file at each ``file_path`` under ``folder``."""
+    uri = _arrow_uri(Folder(names.sparkSession, folder))
+
+    @F.arrow_udf("binary")
+    def content(file_paths: pa.Array) -> pa.Array:
+        file_system, root = FileSystem.from_uri(uri)
+        contents = []
+        for name in file_paths.to_pylist():
+            with file_system.open_input_file(f"{root}/{name}") as stream:
+                contents.append(stream.read())
+        return pa.array(contents, pa.binary())
+
+    return names.withColumn("content", content("file_path"))
+
+
+def _arrow_uri(folder: Folder) -> str:
+    return quote(folder.uri(), safe=":/@")

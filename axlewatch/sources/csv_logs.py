@@ -28,6 +28,7 @@ from axlewatch.functions import csv_text
 from axlewatch.functions.rows import union_all
 from axlewatch.schema import DECLARED_COLUMNS
 from axlewatch.sources import csv_fields, log_lines
+from axlewatch.sources.archive import fetch_logs
 from axlewatch.sources.files import Folder, indexed_files, literal_path
 
 # Without recursive lookup, Spark would take a subfolder named like ``a=b`` for a partition.
@@ -38,6 +39,12 @@ _LISTING = {
     **_CSV_FILES,
 }
 
+# Spark's file sources do not list these names.
+_HIDDEN_CSV_FILES = "[._]*.csv"
+
+# Spark gives a task some 30 files at most, which is too little work if they are smaller than this.
+_TINY_FILE_BYTES = 2 * 1024 * 1024
+
 # Why a line gets its file rejected. The first reason that applies counts.
 _REASON = """CASE
     WHEN lacks_time_column THEN 'header'
@@ -55,8 +62,7 @@ class LogFolder:
     """The ``*.csv`` files that lie directly in a drop folder.
 
     ``time_format`` is a Spark datetime pattern for logs whose times are not in ISO form. A file of
-    up to ``whole_file_bytes`` is read in one piece; a larger one is split among tasks. As in all
-    of Spark's file sources, names that start with ``.`` or ``_`` are hidden.
+    up to ``whole_file_bytes`` is read in one piece; a larger one is split among tasks.
     """
 
     spark: SparkSession
@@ -67,21 +73,20 @@ class LogFolder:
     def read(self) -> DataFrame:
         """The records of all files now in the folder."""
         listing = self._listing()
-        files = union_all([self._files(listing), self._empty_files(listing)])
         text = None
-        if not files.where("large_path IS NOT NULL").isEmpty():
+        if not self._large_files(listing).isEmpty():
             scan = self.spark.read.text(literal_path(self.path), lineSep="\n", **_CSV_FILES)
             text = self._top_level(scan.where(self._is_large()))
-        return self._records(files, text)
+        return self._records(union_all([self._files(listing), self._unscanned(listing)]), text)
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """A stream of newly arrived files, however old, whose batches :meth:`records_of` reads."""
         options = {**_LISTING, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         return self._files(self.spark.readStream.load(literal_path(self.path), **options))
 
-    def empty_files(self) -> DataFrame:
-        """The files without a byte, which :meth:`watch` does not deliver."""
-        return self._empty_files(self._listing())
+    def unscanned_files(self) -> DataFrame:
+        """What :meth:`watch` misses: empty files, and names that start with ``.`` or ``_``."""
+        return self._unscanned(self._listing())
 
     def records_of(self, batch: DataFrame) -> DataFrame:
         """The records of one batch of watched files."""
@@ -103,15 +108,27 @@ class LogFolder:
 
     def _files(self, listing: DataFrame) -> DataFrame:
         """Small files with their ``content``, and large ones with only their ``large_path``."""
-        small = self._top_level(listing.where(~self._is_large())).select("file_path", "content")
+        is_tiny = F.col("_metadata.file_size") < _TINY_FILE_BYTES
+        tiny, small = (
+            self._top_level(listing.where(size & ~self._is_large())).select("file_path", "content")
+            for size in (is_tiny, ~is_tiny)
+        )
+        return union_all([tiny.hint("rebalance", "file_path"), small, self._large_files(listing)])
+
+    def _large_files(self, listing: DataFrame) -> DataFrame:
         large = self._top_level(listing.where(self._is_large()))
-        return union_all([small, large.selectExpr("file_path", "path AS large_path")])
+        return large.selectExpr("file_path", "path AS large_path")
 
-    def _empty_files(self, listing: DataFrame) -> DataFrame:
-        """Spark's file index has them, but its scans pass over them."""
+    def _unscanned(self, listing: DataFrame) -> DataFrame:
+        # Spark's file index has the empty files, but its scans pass over them.
         indexed = self._top_level(indexed_files(listing), "uri")
-        empty = indexed.join(self._top_level(listing).select("file_path"), "file_path", "left_anti")
-        return empty.select("file_path", F.lit(b"").alias("content"))
+        scanned = self._top_level(listing).coalesce(self.spark.sparkContext.defaultParallelism)
+        empty = indexed.join(scanned.select("file_path"), "file_path", "left_anti")
+        files = empty.select("file_path", F.lit(b"").alias("content"))
+        if hidden := Folder(self.spark, self.path).files_like(_HIDDEN_CSV_FILES):
+            names = self.spark.createDataFrame(pa.table({"file_path": hidden}))
+            files = files.unionByName(fetch_logs(names.repartition(len(hidden)), self.path))
+        return files
 
     def _top_level(self, files: DataFrame, uri: str = "_metadata.file_path") -> DataFrame:
         """Leave out the files of subfolders, and name the others in ``file_path``."""

@@ -25,7 +25,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -48,6 +49,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def files_like(self, pattern: str) -> list[str]:
+        """The files directly in the folder whose names match a glob pattern."""
+        entries = self._fs.listStatus(self._root, self._hadoop.GlobFilter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

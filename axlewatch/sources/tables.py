@@ -53,6 +53,11 @@ class StoredTable:
         """Whether a first write has run to its end."""
         return self._folder.has(_COMPLETE)
 
+    def require(self) -> None:
+        """Raise :class:`MissingTableError` unless the table exists."""
+        if not self.exists():
+            raise MissingTableError(f"no complete table at {self.path}; run the job that writes it")
+
     def schema(self) -> StructType | None:
         """The schema of the latest write; ``None`` before the first."""
         versions = self._schema_versions()
@@ -62,8 +67,9 @@ class StoredTable:
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some dates. Fails if the table is missing or half written."""
-        if not self.exists() or self._interrupted():
-            raise MissingTableError(f"no complete table at {self.path}; run the job that writes it")
+        self.require()
+        if self._interrupted():
+            raise MissingTableError(f"an update of {self.path} was stopped midway; run it again")
         return self.read_as_is(dates)
 
     def read_as_is(self, dates: Iterable[date] | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.measures import columns_read_by, measures_named
 from axlewatch.settings import DEFAULT_LIMITS, RuleLimits
 from axlewatch.sources.scratch import staged
-from axlewatch.sources.tables import bucket_table, dates_of
-from axlewatch.streaming.job import BatchLog, StreamJob
+from axlewatch.sources.tables import StoredTable, bucket_table, dates_of
+from axlewatch.streaming.job import StreamJob
 from axlewatch.streaming.running_totals import RunningTotals
 
 _MEASURES = measures_named(rules.RULE_MEASURES)
@@ -23,8 +23,8 @@ class RuleAlertStream(StreamJob):
     """A table with one row per unit, minute and broken rule. Alerts that prove wrong disappear.
 
     Two rules compare a minute with the unit's previous one, which may lie days back. So beside the
-    totals of every minute, the job logs those of each unit's last minute of a day. That small log
-    supplies the predecessors, and tells which later day a changed day has an effect on.
+    totals of every minute, the job keeps those of each unit's last minute of a day. That small
+    table supplies the predecessors, and tells which later day a changed day has an effect on.
     """
 
     input_columns = columns_read_by(_MEASURES)
@@ -35,19 +35,17 @@ class RuleAlertStream(StreamJob):
         super().__init__(spark, folder)
         self._limits = limits
         self._totals = RunningTotals(spark, f"{folder}/totals", _MEASURES)
-        self._day_ends = BatchLog(spark, f"{folder}/day_ends")
+        self._day_ends = [StoredTable(spark, f"{folder}/day_ends/{at}") for at in ("even", "odd")]
         self._table = bucket_table(spark, f"{folder}/table")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = staged(with_date(features.bucket_totals(batch, _MEASURES)), "totals")
         self._totals.add(arrived, batch_id)
-        self._day_ends.write(_last_of_day(arrived), batch_id)
+        day_ends = self._update_day_ends(arrived, batch_id)
 
-        day_ends = self._day_ends.read()
-        dates = _dates_to_revise(day_ends, batch_id)
+        dates = _dates_to_revise(day_ends, arrived)
         revised = F.col("date").isin(dates)
-        predecessors = features.merge_totals(_last_of_day(day_ends.where(~revised)), _MEASURES)
-        totals = union_all([self._totals.read(dates), predecessors])
+        totals = union_all([self._totals.read(dates), day_ends.where(~revised)])
         minutes = features.with_temperature_rate(features.measures_from_totals(totals, _MEASURES))
         alerts = with_date(rules.rule_alerts(minutes, self._limits)).where(revised)
         self._table.overwrite_partitions(staged(alerts, "alerts"), may_empty=dates)
@@ -55,6 +53,14 @@ class RuleAlertStream(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read().drop("date")
 
+    def _update_day_ends(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Batches write two copies in turn, so a repeated one still finds the one before it."""
+        parts = arrived
+        if batch_id > 0:
+            parts = arrived.unionByName(self._day_ends[(batch_id - 1) % 2].read())
+        day_ends = with_date(features.merge_totals(_last_of_day(parts), _MEASURES))
+        return self._day_ends[batch_id % 2].overwrite(day_ends)
+
 
 def _last_of_day(totals: DataFrame) -> DataFrame:
     """The rows of each unit's last minute per date, from all batches that had a part of it."""
@@ -62,9 +68,10 @@ def _last_of_day(totals: DataFrame) -> DataFrame:
     return totals.withColumn("last", last).where("ts = last").drop("last")
 
 
-def _dates_to_revise(day_ends: DataFrame, batch_id: int) -> list[date]:
+def _dates_to_revise(day_ends: DataFrame, arrived: DataFrame) -> list[date]:
     """The dates on which a batch changed a unit, and that unit's next date with data."""
-    changed = F.bool_or(F.col("batch_id") == batch_id).alias("changed")
-    follows_change = F.lag("changed").over(unit_history().orderBy("date"))
-    unit_days = day_ends.groupBy("locoid", "date").agg(changed)
-    return dates_of(unit_days.withColumn("follows", follows_change).where("changed OR follows"))
+    next_date = F.lead("date").over(unit_history().orderBy("date"))
+    changed = day_ends.withColumn("next_date", next_date).join(
+        arrived.select("locoid", "date").distinct(), ["locoid", "date"], "left_semi"
+    )
+    return dates_of(changed.selectExpr("explode(array(date, next_date)) AS date").dropna())

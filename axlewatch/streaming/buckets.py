@@ -78,6 +78,9 @@ class MadScoreStream(BucketStream):
         self._z_names = {name: _Z_NAMES.get(name, f"z_{name}") for name in mad.features}
         self._baselines = StoredTable(spark, f"{folder}/baselines")
 
+    def has_baselines(self) -> bool:
+        return self._baselines.exists()
+
     def learn(self, history: DataFrame) -> None:
         """Store each unit's medians and MADs over past features. The stream never changes them."""
         self._baselines.overwrite(baselines.unit_baselines(history, self._mad.features))
@@ -114,7 +117,8 @@ class FaultWindowStream(BucketStream):
     def totals(self, samples: DataFrame) -> DataFrame:
         """Total each slide once, and credit it to every window that covers it."""
         starts = F.array(*(plus_minutes(F.col("ts"), -offset) for offset in self._offsets))
-        return super().totals(samples).withColumn("ts", F.explode(starts))
+        credited = super().totals(samples).withColumn("ts", F.explode(starts))
+        return features.merge_totals(credited, self.measured)
 
     def read(self) -> DataFrame:
         faulty = self.table.read().where("fault_count > 0")

@@ -1,4 +1,4 @@
-"""What all stream jobs share: starting from a checkpoint, and logs that a batch writes once."""
+"""What all stream jobs share: a source, a checkpoint, and logs that a batch writes once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
@@ -7,12 +7,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from axlewatch.operators.cleaning import clean_samples
+from axlewatch.sources.files import literal_path
 from axlewatch.sources.scratch import scratch_scope
 from axlewatch.sources.tables import StoredTable
 
 
+def sample_inbox(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """A stream of the raw samples in Parquet files that are moved into ``folder`` or below it.
+
+    Without a ``schema``, that of the files already there is taken.
+    """
+    path, options = literal_path(folder), {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    schema = schema or spark.read.options(**options).parquet(path).schema
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live together under one folder.
 

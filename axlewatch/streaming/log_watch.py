@@ -34,11 +34,11 @@ class LogWatch(StreamJob):
         return source
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        empty = self._logs.empty_files()
+        unscanned = self._logs.unscanned_files()
         if batch_id > 0:
-            seen = self.files().where(f"records = 0 AND batch_id < {batch_id}")
-            empty = empty.join(seen, "file_path", "left_anti")
-        delivery = validate_delivery(self._logs.records_of(union_all([batch, empty])))
+            seen = self.files().where(f"batch_id < {batch_id}")
+            unscanned = unscanned.join(seen, "file_path", "left_anti")
+        delivery = validate_delivery(self._logs.records_of(union_all([batch, unscanned])))
         self._store.merge(delivery.samples)
         self._files.write(delivery.files, batch_id)
         self._quarantine.write(delivery.rejected_lines, batch_id)

@@ -1,7 +1,4 @@
-"""Play stored samples or logs through a stream job in order of arrival, to backfill its tables.
-
-The job is started from its checkpoint for each delivery, as it would be when run on a schedule.
-"""
+"""Play stored samples or logs through a stream job in order of arrival, to backfill its tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +8,9 @@ from axlewatch.functions.numeric import indicator
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.sources.archive import restore_logs
 from axlewatch.sources.csv_logs import LogFolder
-from axlewatch.sources.files import Folder, literal_path
+from axlewatch.sources.files import Folder
 from axlewatch.sources.scratch import scratch_folder, scratch_scope, scratch_writer
-from axlewatch.streaming.job import StreamJob
+from axlewatch.streaming.job import StreamJob, sample_inbox
 from axlewatch.streaming.log_watch import LogWatch
 
 DELIVERIES = 3
@@ -30,12 +27,20 @@ def replay_samples(raw: DataFrame, job: StreamJob, deliveries: int = DELIVERIES)
     # A file without rows opens the inbox, so that the job sets up its tables even without samples.
     nothing, inbox = rows.drop("delivery").limit(0), f"{folder.path}/inbox"
     nothing.write.parquet(inbox)
-    reader = job.spark.readStream.schema(nothing.schema)
-    source = reader.parquet(literal_path(inbox), recursiveFileLookup=True)
-    for number in range(deliveries):
+
+    def deliver(number: int) -> None:
         if folder.has(f"waiting/delivery={number}"):
             folder.move(f"waiting/delivery={number}", f"inbox/{number}")
-        job.start(source).awaitTermination()
+
+    deliver(0)
+    query = job.start(sample_inbox(job.spark, inbox, nothing.schema), every="0 seconds")
+    try:
+        for number in range(1, deliveries):
+            query.processAllAvailable()
+            deliver(number)
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return job.read()
 
 
@@ -43,7 +48,10 @@ def replay_samples(raw: DataFrame, job: StreamJob, deliveries: int = DELIVERIES)
 def replay_logs(
     archive: DataFrame, warehouse: Warehouse, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Deliver all archived logs to a watched folder by ``modified_at``, and read the store."""
+    """Deliver all archived logs to a watched folder by ``modified_at``, and read the store.
+
+    The job is started anew for each delivery, so that it never sees a half-restored file.
+    """
     logs = LogFolder(warehouse.spark, scratch_folder(warehouse.spark, "logs"))
     job = LogWatch(logs, warehouse)
     files = _with_delivery(archive, "modified_at", deliveries)

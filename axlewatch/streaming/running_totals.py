@@ -1,25 +1,27 @@
 """A stored table of time buckets into which a stream upserts.
 
 Parquet cannot change a row in place, and rewriting a whole day for every batch would cost far more
-than the batch. So a batch appends a new revision of just the buckets that it changes, reading keeps
-each bucket's latest, and every few batches the older revisions are compacted away.
+than the batch. So a batch appends a new revision of just the buckets that it changes, each naming
+the batch whose revision it ``replaces``. Reading leaves the replaced ones out, and every few
+batches they are compacted away.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.functions.rows import union_all
-from axlewatch.operators.cleaning import with_date
-from axlewatch.operators.features import BUCKET_KEY, merge_totals
-from axlewatch.operators.measures import Measure
+from axlewatch.operators.features import BUCKET_KEY, add_totals
+from axlewatch.operators.measures import Measure, totals_of
+from axlewatch.sources.scratch import staged
 from axlewatch.sources.tables import bucket_table, dates_of
 from axlewatch.streaming.job import with_batch_id
 
 BATCHES_PER_COMPACTION = 16
 
+_REVISION = [*BUCKET_KEY, "batch_id"]
+
 
 class RunningTotals:
     """Per unit and bucket: the totals behind ``measures``, and the columns that ``describe`` adds.
@@ -39,35 +41,48 @@ class RunningTotals:
         self._describe = describe
 
     def add(self, arrived: DataFrame, batch_id: int) -> None:
-        """Merge in a batch's dated totals, which are read thrice and so should be staged.
+        """Merge in a batch's dated totals, one row per bucket. They should be staged.
 
         If the batch is being repeated, buckets whose latest revision already has it are skipped.
         """
         self._table.recover()
-        parts = arrived
-        if self._table.schema() is not None:
-            earlier = (
-                self._table.read_as_is(dates_of(arrived))
-                .select(*arrived.columns, "batch_id")
-                .join(arrived.select(*BUCKET_KEY), BUCKET_KEY, "left_semi")
-            )
-            parts = _with_latest(union_all([arrived, earlier])).where(
-                f"latest IS NULL OR (latest < {batch_id} AND coalesce(batch_id, latest) = latest)"
-            )
-        revised = self._describe(merge_totals(parts, self._measures))
-        self._table.append(with_batch_id(with_date(revised), batch_id))
+        if self._table.schema() is None:
+            revised = _replacing_nothing(arrived)
+        else:
+            paired = arrived.join(self._latest_revisions(arrived), BUCKET_KEY, "left")
+            unapplied = paired.where(f"replaces IS NULL OR replaces < {batch_id}")
+            revised = add_totals(unapplied, "stored", self._measures).drop("stored")
+        self._table.append(with_batch_id(self._describe(revised), batch_id))
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             self.compact(since=batch_id + 1 - BATCHES_PER_COMPACTION)
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The latest revision of every bucket, or of those on some dates."""
-        return _with_latest(self._table.read(dates)).where("batch_id = latest").drop("latest")
+        revisions = self._table.read(dates)
+        replaced = revisions.selectExpr(*BUCKET_KEY, "replaces AS batch_id")
+        return revisions.join(replaced, _REVISION, "left_anti").select(*revisions.columns)
 
     def compact(self, since: int = 0) -> None:
-        """Leave one stored row per bucket on the dates that changed from batch ``since`` on."""
-        dates = dates_of(self._table.read().where(F.col("batch_id") >= since))
-        self._table.rewrite_partitions(self.read(dates))
+        """Leave one stored row per bucket on the dates that were revised from batch ``since`` on."""
+        dates = dates_of(self._table.read().where(f"batch_id >= {since} AND replaces IS NOT NULL"))
+        self._table.rewrite_partitions(_replacing_nothing(self.read(dates)))
+
+    def _latest_revisions(self, buckets: DataFrame) -> DataFrame:
+        """The ``stored`` totals of those buckets that have any, and the batch that wrote them.
+
+        Few buckets come twice, so they are found by their keys before any totals are read.
+        """
+        revisions = self._table.read_as_is(dates_of(buckets))
+        latest = (
+            revisions.join(buckets, BUCKET_KEY, "left_semi")
+            .groupBy(*BUCKET_KEY)
+            .agg(F.max("batch_id").alias("batch_id"))
+        )
+        totals = ", ".join(total.name for total in totals_of(self._measures))
+        return revisions.join(staged(latest, "revisited"), _REVISION, "left_semi").selectExpr(
+            *BUCKET_KEY, "batch_id AS replaces", f"struct({totals}) AS stored"
+        )
 
 
-def _with_latest(revisions: DataFrame) -> DataFrame:
-    return revisions.withColumn("latest", F.max("batch_id").over(Window.partitionBy(*BUCKET_KEY)))
+def _replacing_nothing(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("replaces", F.lit(None).cast("bigint"))

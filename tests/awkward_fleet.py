@@ -15,6 +15,8 @@ _TIME = b"2024-04-03 10:15:20"
 ACCEPTED_LOGS = {
     "header only.csv": _HEADER + b",never_filled",
     "odd [name] 100%+{a,b}.csv": b"\r\n\n" + _HEADER + b"\r\n\r\n9," + _TIME + b",7.0,inf\r\n",
+    "_underscore.csv": _HEADER + b"\n9," + _TIME + b",0,71",
+    ".dot 5%.csv": _HEADER + b"\n9," + _TIME + b",0,72",
     "short lines.csv": _HEADER + b",xu_battery\n9.0," + _TIME + b",-1\n9,,0,1e2,+.5\n9,NA,0,1e99",
     "twice named.csv": _HEADER + b",XTEMPMOTOR1_1,Mode,mode\n9," + _TIME + b",0,70,oops,1,oops\n",
     "clashing names.csv": _HEADER + b",date,lot,,a.b`c\n9," + _TIME + b",0,70,x,12,1.5,1\n",
@@ -35,6 +37,7 @@ ACCEPTED_LOGS = {
 # Each log with the lines that get it rejected.
 REJECTED_LOGS = {
     "no bytes.csv": (b"", [(0, "header")]),
+    "_no bytes.csv": (b"", [(0, "header")]),
     "blank.csv": (b"\n\r\n", [(0, "header")]),
     "no time.csv": (b"locoid,faultnum\n9,0\nx,0\n", [(0, "header")]),
     "no fault column.csv": (b"locoid,devicetime\n9," + _TIME, [(2, "faultnum")]),
@@ -67,7 +70,9 @@ REJECTED_LOGS = {
     ),
 }
 
-IGNORED_LOGS = {name: _HEADER for name in ("upper.CSV", "a.csv.tmp", "old/a.csv", "day=1/a.csv")}
+IGNORED_LOGS = dict.fromkeys(
+    ("upper.CSV", "a.csv.tmp", "old/a.csv", "day=1/a.csv", "_folder.csv/_a.csv"), _HEADER
+)
 
 ALL_LOGS = ACCEPTED_LOGS | {name: log[0] for name, log in REJECTED_LOGS.items()} | IGNORED_LOGS
 

@@ -19,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Hundreds of tiny jobs never run long enough to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # A zone with daylight saving, so that any stray zone conversion shows.
             "spark.sql.session.timeZone": "America/New_York",
         }

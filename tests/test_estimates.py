@@ -67,6 +67,15 @@ def test_channel_percentiles(spark, data_dir):
             assert_near_quantile(row[name], values, fraction, 0.005)
 
 
+def test_channel_sketches_of_many_tasks_merge(spark):
+    readings = (f"FLOAT({'id' if name == 'xu_battery' else 'NULL'}) AS {name}" for name in CHANNELS)
+    samples = spark.range(100_000, numPartitions=20).selectExpr(*readings)
+    rows = {row.channel: row[1:] for row in sketches.channel_percentiles(samples).collect()}
+    assert rows["xu_battery"] == pytest.approx((1e5, 1e3, 5e3, 5e4, 95e3, 99e3), abs=500)
+    assert rows["latitude"] == (0, *[None] * 5)
+    assert [row.n for row in sketches.channel_percentiles(samples.limit(0)).collect()] == [0] * 36
+
+
 def test_distinct_coverage(spark, data_dir):
     exact = f"""
         WITH {SAMPLES_SQL}

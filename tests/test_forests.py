@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from axlewatch.models import forest_inputs, stored_forests, unit_forests
+from axlewatch.models import fleet_forest, forest_inputs, stored_forests, unit_forests
 from axlewatch.models.isolation_trees import Forest
 from axlewatch.queries import inputs, models
 from axlewatch.queries.common_sql import MINUTES_SQL
@@ -158,6 +158,16 @@ def test_the_fleet_forest_covers_short_histories(spark, fleet_dir, moving):
     assert_scored_like_recursive_trees(scored, scored)
 
 
+def test_a_fleet_far_larger_than_its_pool_scores_alike_in_any_layout(spark):
+    small = replace(DEFAULT_FOREST, trees=20, rows_per_tree=16)
+    rows = [row for unit in range(4) for row in drive(unit, 1_000)]
+    ordered, shuffled = feature_frame(spark, rows), feature_frame(spark, rows[::-1]).repartition(5)
+    scores = fleet_forest.fleet_forest_scores(ordered, small)
+    assert_same_rows(scores, fleet_forest.fleet_forest_scores(shuffled, small))
+    assert scores.dropna().count() == len(rows)
+    assert_top_percent_is_flagged(scores.toPandas())
+
+
 def test_stored_forests_score_later_days(spark, fleet_dir, moving):
     scored = models.stored_forest_scoring(spark, fleet_dir).toPandas().merge(moving, on=KEY)
     past = moving[moving.ts.dt.date < inputs.HELD_OUT_FROM]

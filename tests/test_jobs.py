@@ -13,7 +13,8 @@ from axlewatch.plans.dashboard import dashboard_tables, headline
 from axlewatch.plans.stages import FleetJob, StageError
 from axlewatch.queries import jobs, logs
 from axlewatch.sources.tables import MissingTableError
-from tests.builders import column, data_files, from_arrow, tuples, write_logs
+from axlewatch.streaming.buckets import MadScoreStream
+from tests.builders import at, column, data_files, from_arrow, raw_frame, sample, tuples, write_logs
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -78,6 +79,32 @@ def test_a_failed_stage_stops_the_run_and_is_named(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_corrected_log_reaches_the_scores_and_the_reports(warehouse, tmp_path):
+    def deliver(command: list[str], temperature: int) -> int:
+        log = f"locoid,devicetime,faultnum,xtempmotor1_1\n1,{at(0)},0,{temperature}"
+        folder = write_logs(tmp_path / str(temperature), {"a.csv": log})
+        return main([*command, "--input", folder, "--output", warehouse.path])
+
+    refresh = ["refresh", "--name", "recalibrated"]
+    assert deliver(refresh, 70) == 1
+    assert not Path(warehouse.path).exists()
+    assert deliver(["run"], 130) == 0
+    assert deliver(refresh, 70) == 0
+    changes = warehouse.table("alarm_changes/recalibrated").read()
+    assert tuples(changes) == [(1, at(0), "HIGH_TEMP", "", "cleared")]
+    reports = derived_tables.read_reports(warehouse)
+    assert tuples(reports["temp_distribution"], "max_temp") == [(70,)]
+
+
+def test_a_stream_from_the_command_line_goes_on_where_it_stopped(spark, finished, tmp_path):
+    command = ["stream", "outliers", "--input", str(tmp_path), "--output", finished.output_folder]
+    for minute in (0, 1):
+        raw_frame(spark, [sample(minute)]).write.parquet(str(tmp_path / str(minute)))
+        assert main(command) == 0
+    scored = MadScoreStream(spark, f"{finished.output_folder}/streams/outliers").read()
+    assert column(scored, "ts") == [at(0), at(1)]
+
+
 def test_the_staged_run_scores_as_the_operators_do(spark, fleet_dir):
     samples = from_arrow(spark, run_sql(logs.INGEST_CSV_FOLDER_SQL, fleet_dir))
     stored = jobs.run_all_stages(spark, fleet_dir)

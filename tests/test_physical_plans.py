@@ -32,6 +32,12 @@ def test_scoring_takes_one_pruned_scan_and_two_shuffles(spark, fleet_dir, capsys
     assert "IsNotNull(devicetime)" in plan
 
 
+def test_the_forest_adds_no_scan_of_samples_and_no_shuffle_of_wide_rows(spark, fleet_dir, capsys):
+    plan = plan_of(inputs.scored_features(spark, fleet_dir), capsys)
+    assert channels_read(plan) == set()
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_samples_are_totalled_before_they_are_shuffled(spark, fleet_dir, capsys):
     plan = plan_of(inputs.minutes(spark, fleet_dir), capsys)
     first_shuffle = re.search(r"hashpartitioning\((.*?), \d+\)", plan)

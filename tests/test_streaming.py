@@ -57,6 +57,13 @@ def test_a_minute_is_revised_when_the_rest_of_it_arrives(spark, folder, deliver)
     assert_same_rows(job.read(), feature_frame(spark, early + late).drop("temp_motor1_1_rate"))
 
 
+def test_a_deviation_survives_any_number_of_revisions(spark, folder, deliver):
+    job = RuleAlertStream(spark, folder)
+    for currents in ([None], [1e6, 1e6 + 100], [None], [1e6 + 200]):
+        alerts = deliver(job, [sample(0, xuprim_1=current) for current in currents])
+    assert alerts == [(1, at(0), "CURRENT_UNSTABLE", 100)]
+
+
 def test_alerts_are_revised_and_withdrawn_days_after_the_late_sample(spark, folder, deliver):
     job = RuleAlertStream(spark, folder)
     rows = [sample(0, xtempmotor1_1=60.0), sample(5 * DAY, xtempmotor1_1=80.0)]
@@ -142,13 +149,16 @@ def test_a_watched_folder_takes_each_log_once(spark, warehouse, tmp_path):
     drop = write_logs(tmp_path / "drop", {"a.csv": log(1), "damaged.csv": log(1) + "x,,0"})
     job = LogWatch(LogFolder(spark, drop, whole_file_bytes=500), warehouse)
     job.watch(files_per_batch=1).awaitTermination()
-    write_logs(tmp_path / "drop", {"large [1].csv": log(50), "old/b.csv": log(1), "empty.csv": ""})
+    later = {"large [1].csv": log(50), "old/b.csv": log(1), "empty.csv": "", "_c.csv": log(2)}
+    write_logs(tmp_path / "drop", later)
     with stop_at(LogWatch, "process", after=True), pytest.raises(StreamingQueryException):
         job.watch().awaitTermination()
     job.watch().awaitTermination()
 
-    assert tuples(job.read().groupBy("source_file").count()) == [("a", 1), ("large [1]", 50)]
+    rows_by_log = tuples(job.read().groupBy("source_file").count())
+    assert rows_by_log == [("_c", 2), ("a", 1), ("large [1]", 50)]
     assert tuples(job.files(), "file_path", "ok") == [
+        ("_c.csv", True),
         ("a.csv", True),
         ("damaged.csv", False),
         ("empty.csv", False),
