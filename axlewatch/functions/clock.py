@@ -21,9 +21,9 @@ def bucket_start(time: str, width_minutes: int = 1) -> Column:
     return F.window(time, f"{width_minutes} minutes", startTime=f"{offset} minutes")["start"]
 
 
-def time_literal(moment: date) -> Column:
+def time_literal(moment: date | None) -> Column:
     """A date or a naive datetime as a zoneless timestamp."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def plus_minutes(time: Column, minutes: Column | int) -> Column:

@@ -1,16 +1,19 @@
-"""Try candidate detector settings against history before putting any of them to use."""
+"""Choose detector settings: try candidates against history, or derive limits from it."""
 
 from collections.abc import Sequence
 from dataclasses import asdict
 from itertools import batched
+from operator import gt
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from axlewatch.functions.rows import any_of, union_all
+from axlewatch.functions.numeric import double
+from axlewatch.functions.rows import any_of, union_all, unpivot_structs
 from axlewatch.operators.baselines import with_unit_baselines, z_score
-from axlewatch.operators.rules import RULES, with_speed_change
-from axlewatch.settings import DEFAULT_DETECTOR, DetectorSettings
+from axlewatch.operators.quantiles import exact_quantiles
+from axlewatch.operators.rules import RULES, Rule, with_speed_change
+from axlewatch.settings import DEFAULT_DETECTOR, DEFAULT_LIMITS, DetectorSettings, RuleLimits
 from axlewatch.sources.scratch import checkpointed
 
 PROFILES_PER_PASS = 256
@@ -51,6 +54,35 @@ def alarm_profile_sweep(
     return profiles.select("profile_id").join(alarms, "profile_id", "left").fillna(0)
 
 
+def suggested_limits(
+    features: DataFrame, alarm_share: float = 0.005, limits: RuleLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Per rule: the limit beyond which ``alarm_share`` of the minutes that it can test lie.
+
+    It is shown beside the present limit, each with its hits, to tell which rules are too eager.
+    """
+    signs = {rule.tag: 1 if rule.beyond is gt else -1 for rule in RULES}
+    # Lower limits are mirrored, so that every rule's alarms lie in the upper tail.
+    mirrored = checkpointed(
+        with_speed_change(features).select(
+            *((rule.value * signs[rule.tag]).alias(rule.tag) for rule in RULES)
+        )
+    )
+    cuts = exact_quantiles(mirrored, mirrored.columns, 1 - alarm_share)
+
+    def comparison(rule: Rule) -> Column:
+        value, sign, cut = F.col(rule.tag), signs[rule.tag], double(cuts[rule.tag])
+        return F.struct(
+            F.count(value).alias("minutes"),
+            F.lit(rule.limit(limits)).alias("present_limit"),
+            F.count_if(value > rule.limit(limits) * sign).alias("present_hits"),
+            (cut * sign).alias("suggested_limit"),
+            F.count_if(value > cut).alias("suggested_hits"),
+        ).alias(rule.tag)
+
+    return unpivot_structs(mirrored.agg(*map(comparison, RULES)), [], "tag")
+
+
 def _as_constant(profiles: Sequence[Row], like: DataFrame) -> Column:
     rows = F.array(*(F.struct(*map(F.lit, profile)) for profile in profiles))
     return rows.cast(f"array<{like.schema.simpleString()}>")

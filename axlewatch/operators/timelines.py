@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.functions.clock import minutes_between, plus_minutes
+from axlewatch.functions.clock import minutes_between, plus_minutes, time_literal
 from axlewatch.functions.windows import change, previous
 from axlewatch.operators.features import is_moving
 from axlewatch.operators.runs import group_into_runs
+from axlewatch.sources.scratch import checkpointed
 
 
 def trip_segments(scored: DataFrame, max_stop_minutes: int = 5) -> DataFrame:
@@ -38,6 +39,22 @@ def reporting_gaps(features: DataFrame) -> DataFrame:
     ).where("missing_minutes > 0")
 
 
+def silent_units(features: DataFrame) -> DataFrame:
+    """Units that have now been quiet for longer than in any earlier gap, as when a logger fails.
+
+    Now is the fleet's latest minute. No alarm can find these units, as they send nothing to test.
+    """
+    missing = minutes_between(previous("ts"), F.col("ts")) - 1
+    units = checkpointed(
+        features.withColumn("missing", F.coalesce(missing, F.lit(0)))
+        .groupBy("locoid")
+        .agg(F.max("ts").alias("last_seen"), F.max("missing").alias("longest_gap_minutes"))
+    )
+    (now,) = units.agg(F.max("last_seen")).first()
+    silence = minutes_between(F.col("last_seen"), time_literal(now))
+    return units.withColumn("silent_minutes", silence).where("silent_minutes > longest_gap_minutes")
+
+
 def interpolate_temperature(features: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
     """Motor temperature by the minute, on a straight line between readings close in time."""
     known = features.selectExpr("locoid", "ts", "temp_motor1_1_mean AS temperature").dropna()

@@ -232,3 +232,21 @@ alarms AS (
 SELECT profile_id, count(*) FILTER (by_rule) AS rule_rows, count(*) FILTER (by_mad) AS mad_rows,
     count(locoid) AS anomalies, count(DISTINCT locoid) AS alarmed_units
 FROM alarm_profiles LEFT JOIN alarms USING (profile_id) GROUP BY profile_id"""
+
+
+def suggested_alarm_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limit at which each rule would flag one minute in 200, beside its present limit."""
+    return alarm_profiles.suggested_limits(inputs.minutes(spark, data_dir))
+
+
+SUGGESTED_ALARM_LIMITS_SQL = f"""
+WITH {SCORED_SQL},
+cuts AS (
+    SELECT tag, quantile_cont(value, [0.005, 0.995])[if(direction = 1, 2, 1)] AS suggested_limit
+    FROM rule_tests GROUP BY tag, direction
+)
+SELECT tag, count(value) AS minutes, bound::DOUBLE AS present_limit,
+    count(*) FILTER (fires) AS present_hits, suggested_limit,
+    count(*) FILTER (direction * value > direction * suggested_limit) AS suggested_hits
+FROM rules LEFT JOIN rule_tests USING (tag, direction, bound) LEFT JOIN cuts USING (tag)
+GROUP BY ALL"""

@@ -230,6 +230,18 @@ SELECT locoid, ts + to_minutes(1) AS gap_start, lead(ts) OVER unit AS gap_end,
 FROM minutes WINDOW unit AS (PARTITION BY locoid ORDER BY ts) QUALIFY missing_minutes > 0"""
 
 
+def silent_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that have stopped reporting for longer than they ever paused before."""
+    return timelines.silent_units(inputs.minutes(spark, data_dir))
+
+
+SILENT_UNITS_SQL = f"""
+WITH {SCORED_SQL}
+SELECT locoid, max(ts) AS last_seen, coalesce(max(elapsed_minutes) - 1, 0) AS longest_gap_minutes,
+    date_diff('minute', last_seen, max(max(ts)) OVER ()) AS silent_minutes
+FROM changes GROUP BY locoid QUALIFY silent_minutes > longest_gap_minutes"""
+
+
 def short_gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An evenly spaced motor temperature series per unit, with short outages bridged."""
     return timelines.interpolate_temperature(inputs.minutes(spark, data_dir))
