@@ -6,12 +6,12 @@ unit logs, each task sends on only one row per bucket. Buckets without samples g
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import bucket_start
 from axlewatch.functions.windows import change
-from axlewatch.operators.measures import ALL_MEASURES, Measure, Total, totals_of
+from axlewatch.operators.measures import Measure, Total, measures_named, totals_of
 from axlewatch.settings import DEFAULT_FEATURES, MOVING_SHARE, FeatureSettings
 
 BUCKET_KEY = ["locoid", "ts"]
@@ -37,8 +37,9 @@ _COMBINED_SQL = {
 
 
 def build_features(samples: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
-    """The 58-column feature table of cleaned samples."""
-    return with_derived_features(measure_buckets(samples, ALL_MEASURES, settings), settings)
+    """The feature table of cleaned samples, which by default has 58 columns."""
+    buckets = measure_buckets(samples, measures_named(settings.measures), settings)
+    return with_derived_features(buckets, settings)
 
 
 def measure_buckets(
@@ -79,29 +80,24 @@ def add_totals(rows: DataFrame, other: str, measures: Sequence[Measure]) -> Data
 
 def merge_totals(parts: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """Combine rows of totals that belong to the same unit and bucket."""
-    totals = totals_of(measures)
-    recentred = {
-        total.name: _squares_about_bucket_mean(total) for total in totals if total.kind == "squares"
-    }
 
     def merged(total: Total) -> Column:
         function = total.kind if total.kind in ("min", "max") else "sum"
-        return F.expr(f"{function}({total.name}) AS {total.name}")
+        between = f" + {_squares_between_parts(total.channel)}" if total.kind == "squares" else ""
+        return F.expr(f"{function}({total.name}){between} AS {total.name}")
 
-    return parts.withColumns(recentred).groupBy(*BUCKET_KEY).agg(*map(merged, totals))
+    return parts.groupBy(*BUCKET_KEY).agg(*map(merged, totals_of(measures)))
 
 
-def _squares_about_bucket_mean(squares: Total) -> Column:
-    """A part's squared deviations from the mean of its whole bucket, after which they add up.
+def _squares_between_parts(channel: str) -> str:
+    """SQL for the squared deviations of the parts' means from their bucket's, weighted by count.
 
-    Raw sums of squares would merge more simply, but lose the digits that tell a steady sensor
-    from a nearly steady one.
+    It is written in co-moments. Raw sums of squares would be simpler, but lose the digits that
+    tell a steady sensor from a nearly steady one.
     """
-    bucket = Window.partitionBy(*BUCKET_KEY)
-    count = F.col(Total("count", squares.channel).name)
-    summed = F.col(Total("sum", squares.channel).name)
-    bucket_mean = F.try_divide(F.sum(summed).over(bucket), F.sum(count).over(bucket))
-    return F.col(squares.name) + count * (F.try_divide(summed, count) - bucket_mean) ** 2
+    count, summed = (Total(kind, channel).name for kind in ("count", "sum"))
+    mean, overall = f"try_divide({summed}, {count})", f"try_divide(sum({summed}), sum({count}))"
+    return f"greatest(regr_sxy({summed}, {mean}) - {overall} * regr_sxy({count}, {mean}), 0)"
 
 
 def widen_totals(totals: DataFrame, measures: Sequence[Measure], width_minutes: int) -> DataFrame:
@@ -117,7 +113,7 @@ def measures_from_totals(totals: DataFrame, measures: Sequence[Measure]) -> Data
 def with_derived_features(
     buckets: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> DataFrame:
-    """Add the two features that are computed from other features."""
+    """Add the two features that are computed from others, if the table has those."""
     return with_temperature_rate(with_energy_efficiency(buckets, settings))
 
 
@@ -125,6 +121,8 @@ def with_energy_efficiency(
     buckets: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> DataFrame:
     """Add ``energy_efficiency`` in kWh/km; null where the unit hardly moved."""
+    if not {"energy_consumption", "distance_km"}.issubset(buckets.columns):
+        return buckets
     # Compared as floats: widened to a double, a distance of 0.1 would exceed a limit of 0.1.
     far_enough = F.col("distance_km") > F.lit(settings.min_distance_km).cast("float")
     efficiency = F.when(far_enough, F.try_divide("energy_consumption", "distance_km"))
@@ -133,6 +131,8 @@ def with_energy_efficiency(
 
 def with_temperature_rate(buckets: DataFrame) -> DataFrame:
     """Add the change in mean motor temperature since the unit's previous bucket, however old."""
+    if "temp_motor1_1_mean" not in buckets.columns:
+        return buckets
     return buckets.withColumn("temp_motor1_1_rate", change("temp_motor1_1_mean"))
 
 

@@ -131,12 +131,15 @@ ALL_MEASURES = (
     *SAMPLE_COUNT,
 )
 
-_BY_NAME = {measure.name: measure for measure in ALL_MEASURES}
+MEASURE_NAMES = tuple(measure.name for measure in ALL_MEASURES)
 
 
-def measures_named(names: Iterable[str]) -> tuple[Measure, ...]:
-    """The feature table's measures that have these column names."""
-    return tuple(_BY_NAME[name] for name in names)
+def measures_named(names: Iterable[str] | None) -> tuple[Measure, ...]:
+    """The measures with these column names, in the table's order; all of them for ``None``."""
+    wanted = set(MEASURE_NAMES if names is None else names)
+    if unknown := wanted.difference(MEASURE_NAMES):
+        raise ValueError(f"unknown measures: {', '.join(sorted(unknown))}")
+    return tuple(measure for measure in ALL_MEASURES if measure.name in wanted)
 
 
 def columns_read_by(measures: Iterable[Measure]) -> tuple[str, ...]:

@@ -10,7 +10,6 @@ from axlewatch.functions.rows import any_of
 from axlewatch.models.unit_forests import isolation_forest_scores
 from axlewatch.operators.baselines import mad_tag, with_unit_baselines, z_score
 from axlewatch.operators.features import BUCKET_KEY, is_moving
-from axlewatch.operators.measures import Measure, measures_named
 from axlewatch.operators.rules import RULE_MEASURES, RULES, with_speed_change
 from axlewatch.settings import DEFAULT_DETECTOR, DetectorSettings
 from axlewatch.sources.scratch import staged
@@ -26,10 +25,10 @@ def all_tags(settings: DetectorSettings = DEFAULT_DETECTOR) -> list[str]:
     return [*(rule.tag for rule in RULES), *map(mad_tag, settings.mad.features), *forest_tags]
 
 
-def measures_read_by(settings: DetectorSettings = DEFAULT_DETECTOR) -> tuple[Measure, ...]:
+def measures_read_by(settings: DetectorSettings = DEFAULT_DETECTOR) -> tuple[str, ...]:
     """The measures from which a detector's scores follow."""
     forest = ("pct_moving", *settings.forest.features) if settings.forest else ()
-    return measures_named(dict.fromkeys([*RULE_MEASURES, *settings.mad.features, *forest]))
+    return (*RULE_MEASURES, *settings.mad.features, *forest)
 
 
 def join_tags(hits: Mapping[str, Column]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from axlewatch.operators import features, reports, scoring
 from axlewatch.operators.cleaning import with_date
-from axlewatch.operators.measures import ALL_MEASURES
+from axlewatch.operators.measures import measures_named
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.settings import DEFAULT_DETECTOR, DEFAULT_FEATURES, DetectorSettings, FeatureSettings
 from axlewatch.sources.scratch import staged
@@ -47,14 +47,15 @@ def write_features_at_widths(
 
     The samples are totalled at the widths' common divisor, and those totals merged for each width.
     """
+    measures = measures_named(settings.measures)
     finest = replace(settings, width_minutes=math.gcd(*widths_minutes))
-    totals = staged(features.bucket_totals(samples, ALL_MEASURES, finest), "totals")
+    totals = staged(features.bucket_totals(samples, measures, finest), "totals")
 
     def rows_at(width: int) -> DataFrame:
         merged = totals
         if width > finest.width_minutes:
-            merged = features.widen_totals(totals, ALL_MEASURES, width)
-        buckets = features.measures_from_totals(merged, ALL_MEASURES)
+            merged = features.widen_totals(totals, measures, width)
+        buckets = features.measures_from_totals(merged, measures)
         return with_date(features.with_derived_features(buckets, settings))
 
     widths = sorted(set(widths_minutes))

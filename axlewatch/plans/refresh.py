@@ -11,9 +11,8 @@ from axlewatch.functions.clock import bucket_start, plus_minutes
 from axlewatch.operators import features, scoring
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.features import BUCKET_KEY
-from axlewatch.operators.measures import ALL_MEASURES
+from axlewatch.operators.measures import columns_read_by, measures_named
 from axlewatch.plans.warehouse import Warehouse
-from axlewatch.schema import DECLARED_COLUMNS
 from axlewatch.settings import DEFAULT_DETECTOR, DEFAULT_FEATURES, DetectorSettings, FeatureSettings
 from axlewatch.sources.sample_store import REPLACEMENT_KEY, SampleStore
 from axlewatch.sources.scratch import scratch_scope, staged
@@ -68,6 +67,9 @@ def _update_features(
 ) -> DataFrame:
     """Insert, update and delete feature rows, and return the keys of the buckets concerned."""
     store, table = warehouse.samples(), warehouse.features(settings)
+    table.require()
+    if _RATE not in table.schema().names:
+        raise ValueError("only a feature table with temp_motor1_1_mean can be refreshed")
     store.recover()
     table.recover()
     stale, fresh = _recompute_buckets(store, delivery, settings)
@@ -88,6 +90,8 @@ def _recompute_buckets(
     store: SampleStore, delivery: DataFrame, settings: FeatureSettings
 ) -> tuple[DataFrame, DataFrame]:
     """The buckets that lose or gain samples, and new features for those that still have some."""
+    measures = measures_named(settings.measures)
+    columns = columns_read_by(measures)
     ts = bucket_start("devicetime", settings.width_minutes).alias("ts")
     resent = staged(delivery.select(*REPLACEMENT_KEY).distinct(), "resent")
     replaced = store.read(dates_of(resent)).join(resent, REPLACEMENT_KEY, "left_semi")
@@ -99,12 +103,12 @@ def _recompute_buckets(
     staying = (
         store.read(dates_of(stale.select(spanned)))
         .join(resent, REPLACEMENT_KEY, "left_anti")
-        .select(*DECLARED_COLUMNS, ts)
+        .select(*columns, ts)
         .join(stale, BUCKET_KEY, "left_semi")
         .drop("ts")
     )
-    samples = staying.unionByName(delivery.select(*DECLARED_COLUMNS))
-    buckets = features.measure_buckets(samples, ALL_MEASURES, settings)
+    samples = staying.unionByName(delivery.select(*columns))
+    buckets = features.measure_buckets(samples, measures, settings)
     return stale, staged(features.with_energy_efficiency(buckets, settings), "fresh")
 
 

@@ -27,7 +27,7 @@ coalesce(sum(fault_count), 0)::BIGINT AS total_faults, avg(temp_motor1_1_mean) A
 def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scores, write every page of the opening view, and return its headline figures."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.scored().overwrite(with_date(inputs.scored_features(spark, data_dir)))
+    warehouse.scored().overwrite(with_date(inputs.scored(spark, data_dir, views.SHOWN_MEASURES)))
     return headline(warehouse.publish("dashboard", dashboard_tables(warehouse))).select(
         "min_date",
         "max_date",

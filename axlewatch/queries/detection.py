@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from axlewatch.operators import alarm_profiles, baselines, rules, scoring
 from axlewatch.operators.features import BUCKET_KEY
+from axlewatch.operators.measures import MEASURE_NAMES
 from axlewatch.queries import inputs
 from axlewatch.queries.common_sql import SCORED_SQL, each
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 65-column scored table: every minute with its features, flags, tags and score."""
-    return inputs.scored_features(spark, data_dir)
+    return inputs.scored(spark, data_dir, MEASURE_NAMES)
 
 
 def anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:

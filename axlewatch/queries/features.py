@@ -15,15 +15,19 @@ from axlewatch.plans.warehouse import Warehouse
 from axlewatch.queries import inputs
 from axlewatch.queries.common_sql import MINUTES_SQL, SAMPLES_SQL, SCORED_SQL, features_sql
 from axlewatch.queries.samples import warehouse_with_samples
+from axlewatch.settings import DEFAULT_FEATURES, FeatureSettings
 
 # Five minutes, an hour, a day and a week.
 OTHER_WIDTHS_MINUTES = (5, 60, 1440, 10080)
 
 
-def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse that holds only the minute features of ``telemetry``."""
+def warehouse_with_features(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES
+) -> Warehouse:
+    """A new warehouse that holds only the features of ``telemetry``."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.features().overwrite(with_date(inputs.minutes(spark, data_dir)))
+    rows = features.build_features(inputs.samples(spark, data_dir), settings)
+    warehouse.features(settings).overwrite(with_date(rows))
     return warehouse
 
 

@@ -1,5 +1,6 @@
 """The inputs that most queries start from: samples, minutes and scored minutes."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from axlewatch.functions.clock import time_literal
 from axlewatch.operators import features
 from axlewatch.operators.cleaning import clean_samples
-from axlewatch.operators.measures import ALL_MEASURES
+from axlewatch.operators.measures import measures_named
 from axlewatch.operators.scoring import detect_anomalies, measures_read_by
 from axlewatch.settings import DEFAULT_DETECTOR, WITHOUT_FOREST
 from axlewatch.sources.files import literal_path
@@ -45,16 +46,11 @@ def alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_anomalies(minutes(spark, data_dir), WITHOUT_FOREST)
 
 
-def scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes scored by all three layers, with only the features that those read.
+def scored(spark: SparkSession, data_dir: str, more_measures: Iterable[str] = ()) -> DataFrame:
+    """Minutes scored by all three layers, with the measures that those read and any named here.
 
     The forest takes a second look at the minutes, so they are staged and samples are read once.
     """
-    buckets = features.measure_buckets(samples(spark, data_dir), measures_read_by(DEFAULT_DETECTOR))
-    return detect_anomalies(features.with_temperature_rate(staged(buckets, "minutes")))
-
-
-def scored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`scored`, but with every column of the feature table."""
-    buckets = features.measure_buckets(samples(spark, data_dir), ALL_MEASURES)
-    return detect_anomalies(features.with_derived_features(staged(buckets, "minutes")))
+    measures = measures_named([*measures_read_by(DEFAULT_DETECTOR), *more_measures])
+    buckets = staged(features.measure_buckets(samples(spark, data_dir), measures), "minutes")
+    return detect_anomalies(features.with_derived_features(buckets), DEFAULT_DETECTOR)

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from axlewatch.operators.measures import columns_read_by, measures_named
+from axlewatch.operators.scoring import measures_read_by
 from axlewatch.plans import derived_tables, refresh
 from axlewatch.plans.stages import FleetJob
+from axlewatch.plans.warehouse import Warehouse
 from axlewatch.queries import inputs
 from axlewatch.queries.common_sql import (
     DETECTION_SQL,
@@ -14,7 +17,8 @@ from axlewatch.queries.common_sql import (
 )
 from axlewatch.queries.logs import drop_folder
 from axlewatch.queries.samples import warehouse_with_samples
-from axlewatch.settings import WITHOUT_FOREST
+from axlewatch.settings import WITHOUT_FOREST, FeatureSettings
+from axlewatch.sources.sample_store import REPLACEMENT_KEY
 from axlewatch.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -92,12 +96,18 @@ REFRESH_FEATURES_AFTER_RESEND_SQL = f"WITH {_MERGED_MINUTES_SQL} FROM minutes"
 
 
 def rescore_after_resend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score ``telemetry``, apply ``telemetry_resent``, and list the alarms that changed."""
-    warehouse = warehouse_with_samples(spark, data_dir)
-    derived_tables.write_features(warehouse)
-    derived_tables.write_scores(warehouse, detector=WITHOUT_FOREST)
-    resent = inputs.samples(spark, data_dir, "telemetry_resent")
-    return refresh.refresh_scores(warehouse, resent, "resent", detector=WITHOUT_FOREST)
+    """Score ``telemetry``, apply ``telemetry_resent``, and list the alarms that changed.
+
+    The stored tables hold only the channels and measures that the alarms depend on.
+    """
+    settings = FeatureSettings(measures=measures_read_by(WITHOUT_FOREST))
+    columns = [*REPLACEMENT_KEY, *columns_read_by(measures_named(settings.measures))]
+    warehouse = Warehouse.temporary(spark)
+    warehouse.samples().merge(inputs.samples(spark, data_dir).select(*columns))
+    derived_tables.write_features(warehouse, settings)
+    derived_tables.write_scores(warehouse, settings, WITHOUT_FOREST)
+    resent = inputs.samples(spark, data_dir, "telemetry_resent").select(*columns)
+    return refresh.refresh_scores(warehouse, resent, "resent", settings, WITHOUT_FOREST)
 
 
 RESCORE_AFTER_RESEND_SQL = f"""

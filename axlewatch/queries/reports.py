@@ -8,6 +8,9 @@ from axlewatch.plans import derived_tables
 from axlewatch.queries import inputs
 from axlewatch.queries.common_sql import MINUTES_SQL, SAMPLES_SQL
 from axlewatch.queries.features import warehouse_with_features
+from axlewatch.settings import FeatureSettings
+
+_REPORTED = FeatureSettings(measures=reports.REPORTED_MEASURES)
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +137,7 @@ DATA_QUALITY_REPORT_SQL = _per_unit_sql(
 
 def descriptive_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all six reports from stored features, and return the per-unit ones side by side."""
-    warehouse = warehouse_with_features(spark, data_dir)
+    warehouse = warehouse_with_features(spark, data_dir, _REPORTED)
     derived_tables.write_reports(warehouse)
     return warehouse.table(derived_tables.UNIT_SUMMARY_TABLE).read()
 

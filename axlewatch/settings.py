@@ -26,12 +26,13 @@ class FeatureSettings:
     """How samples roll up into buckets.
 
     A sample is moving above ``moving_speed`` km/h, and a bucket has an energy efficiency only
-    if it covers more than ``min_distance_km``.
+    if it covers more than ``min_distance_km``. ``measures`` narrows the table to the named columns.
     """
 
     width_minutes: int = 1
     moving_speed: float = 5.0
     min_distance_km: float = 0.1
+    measures: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         if not isinstance(self.width_minutes, int) or self.width_minutes < 1:

@@ -59,14 +59,14 @@ class FeatureStream(BucketStream):
     def __init__(
         self, spark: SparkSession, folder: str, settings: FeatureSettings = DEFAULT_FEATURES
     ) -> None:
-        super().__init__(spark, folder, measures.ALL_MEASURES, settings)
+        super().__init__(spark, folder, measures.measures_named(settings.measures), settings)
 
     def describe(self, totals: DataFrame) -> DataFrame:
         return features.with_energy_efficiency(super().describe(totals), self.settings)
 
     def read(self) -> DataFrame:
-        names = (measure.name for measure in self.measured)
-        return self.table.read().select(*BUCKET_KEY, *names, "energy_efficiency")
+        totals = (total.name for total in measures.totals_of(self.measured))
+        return self.table.read().drop(*totals, "date", "batch_id", "replaces")
 
 
 class MadScoreStream(BucketStream):

@@ -1,9 +1,11 @@
 """Play stored samples or logs through a stream job in order of arrival, to backfill its tables."""
 
+from bisect import bisect
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.functions.clock import time_literal
 from axlewatch.functions.numeric import indicator
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.sources.archive import restore_logs
@@ -62,8 +64,10 @@ def replay_logs(
 
 
 def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
-    """Number periods of arrival that hold about equally many rows, from 0, as ``delivery``."""
-    fractions = [number / deliveries for number in range(1, deliveries + 1)]
-    (ends,) = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()
-    passed = (indicator(F.col(arrival) > time_literal(end)) for end in (ends or [])[:-1])
-    return rows.withColumn("delivery", sum(passed, F.lit(0)))
+    """Number runs of days on which about equally many rows arrived, from 0, as ``delivery``."""
+    day = F.to_date(arrival)
+    counts = dict(sorted(rows.groupBy(day).count().collect()))
+    days, so_far = list(counts), list(accumulate(counts.values()))
+    parts = range(1, deliveries if days else 1)
+    starts = (days[bisect(so_far, so_far[-1] * part / deliveries)] for part in parts)
+    return rows.withColumn("delivery", sum((indicator(day >= start) for start in starts), F.lit(0)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.sensor_checks import WATCHED_CHANNELS
 from axlewatch.operators.views import View
-from axlewatch.queries import dashboard, inputs, maintenance, reports, samples
+from axlewatch.queries import dashboard, detection, inputs, maintenance, reports, samples
 from axlewatch.schema import CHANNELS
 from tests.builders import START, feature_frame, sample
 
@@ -33,7 +33,7 @@ def test_scoring_takes_one_pruned_scan_and_two_shuffles(spark, fleet_dir, capsys
 
 
 def test_the_forest_adds_no_scan_of_samples_and_no_shuffle_of_wide_rows(spark, fleet_dir, capsys):
-    plan = plan_of(inputs.scored_features(spark, fleet_dir), capsys)
+    plan = plan_of(detection.detect_anomalies(spark, fleet_dir), capsys)
     assert channels_read(plan) == set()
     assert plan.count("hashpartitioning") == 1
 
