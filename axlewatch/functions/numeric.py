@@ -34,6 +34,11 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def exact_median(value: Column | str) -> Column:
+    """Aggregate: the median. Unlike ``median``, it may be taken over an ordered window."""
+    return F.percentile(value, 0.5)
+
+
 def indicator(condition: Column) -> Column:
     """1 where ``condition`` is true; 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

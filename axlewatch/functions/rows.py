@@ -16,7 +16,10 @@ def stack(rows: Iterable[Mapping[str, Column | str | float]]) -> Column:
 
 def unpivot_structs(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Turn every struct column beside ``keys`` into a row of its fields, named under ``label``."""
-    return rows.unpivot(list(keys), None, label, "fields").select(*keys, label, "fields.*")
+    # Unpivot gives all structs the first one's type, in which a field may not allow for null.
+    nullable = [F.col(name).cast(kind) for name, kind in rows.dtypes if name not in keys]
+    stacked = rows.select(*keys, *nullable).unpivot(list(keys), None, label, "fields")
+    return stacked.select(*keys, label, "fields.*")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -19,6 +19,11 @@ def unit_in_time_order() -> WindowSpec:
     return unit_history().orderBy("ts")
 
 
+def whole(ordered: WindowSpec) -> WindowSpec:
+    """All rows of an ordered window. Spark evaluates it in the same pass as ``ordered`` itself."""
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def previous(column: Column | str) -> Column:
     """``column`` in the unit's previous bucket, however old that is."""
     return F.lag(column).over(unit_in_time_order())

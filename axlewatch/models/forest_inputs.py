@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from axlewatch.functions.windows import unit_history
+from axlewatch.functions.numeric import exact_median
+from axlewatch.functions.windows import unit_history, whole
 from axlewatch.operators.features import BUCKET_KEY, is_moving
 from axlewatch.settings import DEFAULT_FOREST, ForestSettings
 
@@ -56,7 +57,7 @@ def drawn_points(features: DataFrame, settings: ForestSettings) -> DataFrame:
     """
     names = input_names(features, settings)
     shuffled = unit_history().orderBy("draw_key", "ts")
-    history = shuffled.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    history = whole(shuffled)
     numbered = (
         _spread_by_unit(moving_rows(features, settings))
         .withColumns({"draw_key": draw_key(settings), "value": F.array(*names)})
@@ -89,7 +90,7 @@ def _with_unit_size(rows: DataFrame, history: WindowSpec) -> DataFrame:
 
 
 def _with_unit_fills(rows: DataFrame, names: Sequence[str], history: WindowSpec) -> DataFrame:
-    medians = {f"{name}_fill": F.percentile(name, 0.5).over(history) for name in names}
+    medians = {f"{name}_fill": exact_median(name).over(history) for name in names}
     return fill(_with_unit_size(rows, history).withColumns(medians), names)
 
 

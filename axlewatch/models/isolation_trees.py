@@ -1,15 +1,16 @@
 """The NumPy core of an isolation forest (Liu, Ting and Zhou, ICDM 2008), as run inside a task.
 
-All trees grow together, one level at a time. Nodes are numbered as in a heap: the root is 1 and
-node k has the children 2k and 2k + 1. A leaf above the last level has an infinite threshold and
-so hands all its rows to the left, which lets every row take the same number of steps.
+All trees grow together, one level at a time, and share one numbering of nodes as in a heap: with T
+trees the roots are T to 2T - 1, and node k has the children 2k and 2k + 1. A leaf above the last
+level has an infinite threshold and so hands all its rows to the left, which lets every row take the
+same number of steps.
 """
 
 import io
 import math
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Self
 
@@ -38,36 +39,35 @@ def expected_depth(rows: np.ndarray | int) -> np.ndarray:
 
 @dataclass
 class Forest:
-    """Arrays with a row per tree and a column per node: its split and its training rows."""
+    """Per node: the ``feature`` and ``threshold`` of its split, and its number of training rows."""
 
     feature: np.ndarray
     threshold: np.ndarray
     size: np.ndarray
+    roots: np.ndarray
 
     @classmethod
     def fit(cls, points: np.ndarray, trees: int, rows_per_tree: int, seed: Sequence[int]) -> Self:
         """Grow each tree on its own draw, without replacement, from the rows of ``points``."""
         random = np.random.default_rng([part % 2**64 for part in seed])
         rows = min(rows_per_tree, len(points))
-        levels = math.ceil(math.log2(rows))
-        drawn = [random.choice(len(points), rows, replace=False) for _ in range(trees)]
-        values = points.take(np.concatenate(drawn), axis=0)
+        values = points.take(_draw_rows(len(points), trees, rows, random), axis=0)
         node = np.repeat(np.arange(trees), rows)
 
-        shape = (trees, 2 << levels)
-        forest = cls(
-            np.zeros(shape, np.int32), np.full(shape, np.inf, np.float32), np.zeros(shape, np.int32)
+        unused = np.zeros(trees, np.int32)
+        features, thresholds, sizes = [unused], [unused], [unused, np.full(trees, rows)]
+        for _ in range(math.ceil(math.log2(rows))):
+            feature, threshold, tested = _draw_splits(values, node, sizes[-1], random)
+            node = 2 * node + (tested > threshold.take(node))
+            features.append(feature)
+            thresholds.append(threshold)
+            sizes.append(np.bincount(node, minlength=2 * len(feature)))
+        return cls(
+            np.concatenate(features).astype(np.int32),
+            np.concatenate(thresholds).astype(np.float32),
+            np.concatenate(sizes).astype(np.int32),
+            np.arange(trees, 2 * trees),
         )
-        forest.size[:, 1] = sizes = np.full(trees, rows)
-        for level in range(levels):
-            width = 1 << level
-            feature, threshold = _draw_splits(values, node, sizes, random)
-            node = 2 * node + (_one_per_row(values, feature[node]) > threshold[node])
-            sizes = np.bincount(node, minlength=2 * trees * width)
-            forest.feature[:, width : 2 * width] = feature.reshape(trees, -1)
-            forest.threshold[:, width : 2 * width] = threshold.reshape(trees, -1)
-            forest.size[:, 2 * width : 4 * width] = sizes.reshape(trees, -1)
-        return forest
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> Self:
@@ -75,15 +75,15 @@ class Forest:
             return cls(**arrays)
 
     def to_bytes(self) -> bytes:
-        """The three arrays in NumPy's ``.npz`` format."""
+        """The arrays in NumPy's ``.npz`` format."""
         stored = io.BytesIO()
-        np.savez(stored, feature=self.feature, threshold=self.threshold, size=self.size)
+        np.savez(stored, **asdict(self))
         return stored.getvalue()
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """Isolation scores from 0 to 1: about a half or less is ordinary, near 1 stands alone."""
-        depths = [self._depth[path[-1]].mean(axis=1) for path in self._paths(points)]
-        return 2.0 ** (-np.concatenate(depths) / max(self._depth[1], 1.0))
+        depths = [self._depth.take(path[-1]).mean(axis=1) for path in self._paths(points)]
+        return 2.0 ** (-np.concatenate(depths) / max(self._depth[self.roots[0]], 1.0))
 
     def levels_saved(self, points: np.ndarray) -> np.ndarray:
         """Per row and feature: by how many levels its splits shorten the row's mean path.
@@ -95,46 +95,52 @@ class Forest:
         for path in self._paths(points):
             nodes = np.stack(path)
             rows = nodes.shape[1]
-            cell = self.feature.ravel()[nodes[:-1]] + features * np.arange(rows)[:, None]
+            cell = self.feature[nodes[:-1]] + features * np.arange(rows)[:, None]
             saved = -np.diff(self._depth[nodes], axis=0)
             parts.append(np.bincount(cell.ravel(), saved.ravel(), minlength=rows * features))
-        return np.concatenate(parts).reshape(-1, features) / len(self.size)
+        return np.concatenate(parts).reshape(-1, features) / len(self.roots)
 
     @cached_property
     def _depth(self) -> np.ndarray:
         """Per node: the splits above it plus those that its rows would still need."""
-        splits = np.zeros(self.size.shape)
-        for level in range(self._levels):
-            parents = slice(1 << level, 2 << level)
-            below = splits[:, parents] + np.isfinite(self.threshold[:, parents])
-            splits[:, 2 << level : 4 << level] = np.repeat(below, 2, axis=1)
-        return (splits + expected_depth(np.arange(self.size[0, 1] + 1))[self.size]).ravel()
+        splits = np.zeros(len(self.size))
+        for first in self._level_starts:
+            parents = slice(first, 2 * first)
+            below = splits[parents] + np.isfinite(self.threshold[parents])
+            splits[2 * first : 4 * first] = np.repeat(below, 2)
+        return splits + expected_depth(np.arange(self.size.max() + 1)).take(self.size)
 
     @property
-    def _levels(self) -> int:
-        return self.size.shape[1].bit_length() - 2
+    def _level_starts(self) -> list[int]:
+        """The first node of every level that has splits."""
+        trees = len(self.roots)
+        return [trees << level for level in range((len(self.feature) // trees).bit_length() - 1)]
 
     def _paths(self, points: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """For a few rows at a time: the flat index of their node per level, row and tree."""
-        trees, nodes = self.size.shape
-        feature, threshold = self.feature.ravel().astype(np.intp), self.threshold.ravel()
-        tree_start = np.arange(trees) * nodes
-        left_child = (tree_start[:, None] + 2 * np.arange(nodes)).ravel()
+        """For a few rows at a time: their node per level, row and tree."""
+        feature = self.feature.astype(np.intp)
         for start in range(0, len(points), _ROWS_PER_WALK):
             chunk = points[start : start + _ROWS_PER_WALK]
             row_start = np.arange(len(chunk))[:, None] * chunk.shape[1]
-            path = [np.tile(tree_start + 1, (len(chunk), 1))]
-            for _ in range(self._levels):
+            path = [np.tile(self.roots, (len(chunk), 1))]
+            for _ in self._level_starts:
                 at = path[-1]
-                goes_right = chunk.take(row_start + feature.take(at)) > threshold.take(at)
-                path.append(left_child.take(at) + goes_right)
+                goes_right = chunk.take(row_start + feature.take(at)) > self.threshold.take(at)
+                path.append(at + at + goes_right)
             yield path
 
 
+def _draw_rows(available: int, trees: int, rows: int, random: np.random.Generator) -> np.ndarray:
+    """``rows`` distinct row numbers for each tree in turn, dealt like hands from shuffled decks."""
+    hands_per_deck = available // rows
+    decks = np.tile(np.arange(available), (math.ceil(trees / hands_per_deck), 1))
+    return random.permuted(decks, axis=1)[:, : hands_per_deck * rows].ravel()[: trees * rows]
+
+
 def _draw_splits(
     values: np.ndarray, node: np.ndarray, sizes: np.ndarray, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level: a feature that varies in it, and a cut within that range.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node of a level a varying feature and a cut in its range; per row that feature's value.
 
     A blind draw mostly finds such a feature. Only where it does not are all features measured and
     one of the varying ones drawn, which leaves each of those equally likely.
@@ -142,10 +148,11 @@ def _draw_splits(
     features = values.shape[1]
     feature = random.integers(features, size=len(sizes))
     second_draw, fraction = random.random((2, len(sizes)))
-    low, high = _ranges(_one_per_row(values, feature[node]), node, len(sizes))
+    tested = _one_per_row(values, feature.take(node))
+    low, high = _ranges(tested, node, len(sizes))
 
     missed = (low == high) & (sizes > 1)
-    rows = np.flatnonzero(missed[node])
+    rows = np.flatnonzero(missed.take(node))
     cell = (np.cumsum(missed) - 1)[node[rows], None] * features + np.arange(features)
     lows, highs = (
         bound.reshape(-1, features)
@@ -155,13 +162,14 @@ def _draw_splits(
     redrawn = np.argmax(varying > second_draw[missed, None] * varying[:, -1:], axis=1)
     feature[missed] = redrawn
     low[missed], high[missed] = _one_per_row(lows, redrawn), _one_per_row(highs, redrawn)
+    tested[rows] = values[rows, feature[node[rows]]]
 
-    split = low < high
+    split = np.flatnonzero(low < high)
     low, high, fraction = low[split], high[split], fraction[split]
     cut = (low * (1 - fraction) + high * fraction).astype(np.float32)
     threshold = np.full(len(sizes), np.inf, np.float32)
     threshold[split] = np.where(cut < high, cut, low)
-    return feature, threshold
+    return feature, threshold, tested
 
 
 def _ranges(values: np.ndarray, group: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:

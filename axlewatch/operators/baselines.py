@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from axlewatch.functions.numeric import double, sorted_median
+from axlewatch.functions.numeric import double, exact_median, sorted_median
 from axlewatch.functions.rows import holds, stack, unpivot_structs
 from axlewatch.functions.windows import unit_history
 from axlewatch.operators.quantiles import exact_quantiles
@@ -38,13 +38,15 @@ def z_score(feature: str, settings: MadSettings = DEFAULT_MAD) -> Column:
 def with_unit_baselines(
     features: DataFrame,
     names: Sequence[str] = MAD_FEATURES,
-    median: Callable[[Column], Column] = F.median,
+    median: Callable[[Column], Column] = exact_median,
+    history: WindowSpec | None = None,
 ) -> DataFrame:
     """Give each row the count, median and MAD of the named features over its unit's history.
 
-    As windows, both medians share the shuffle that the rules need anyway, and no join follows.
+    As windows, both medians share the shuffle that the rules need anyway, and no join follows. A
+    caller that has sorted each unit saves a pass by giving ``history`` in that order.
     """
-    history = unit_history()
+    history = history or unit_history()
     centres, spreads = {}, {}
     for name in names:
         value = F.col(name)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from axlewatch.functions.clock import bucket_start, minutes_between, plus_minutes
 from axlewatch.functions.numeric import percent, total
 from axlewatch.functions.rows import holds, unpivot_structs
-from axlewatch.functions.windows import previous, unit_in_time_order
+from axlewatch.functions.windows import previous, unit_in_time_order, whole
 from axlewatch.operators.runs import group_into_runs
 from axlewatch.operators.scoring import all_tags, has_tag
 from axlewatch.settings import DEFAULT_DETECTOR, DetectorSettings
@@ -55,7 +55,6 @@ def fault_code_ranking(samples: DataFrame) -> DataFrame:
     )
     # A code is a 16-bit number, so this window sees at most 32,767 rows.
     ranking = Window.orderBy(F.desc("minutes"), "faultnum")
-    all_codes = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     minutes = F.sum("minutes")
     return codes.select(
         "faultnum",
@@ -64,7 +63,7 @@ def fault_code_ranking(samples: DataFrame) -> DataFrame:
         "minutes",
         "units",
         "top_unit",
-        percent(minutes.over(ranking), minutes.over(all_codes)).alias("cumulative_pct"),
+        percent(minutes.over(ranking), minutes.over(whole(ranking))).alias("cumulative_pct"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from axlewatch.functions.clock import bucket_start, minutes_between, plus_minutes
 from axlewatch.functions.numeric import percent
 from axlewatch.functions.windows import unit_history
+from axlewatch.operators.cleaning import blank_non_finite
 from axlewatch.operators.runs import group_into_runs
 from axlewatch.operators.scoring import all_tags, has_tag, join_tags, split_tags
 from axlewatch.settings import DEFAULT_DETECTOR, DetectorSettings
@@ -48,8 +49,9 @@ def episode_samples(samples: DataFrame, episodes: DataFrame, margin_minutes: int
 
 
 def summarise_episode_samples(extracts: DataFrame) -> DataFrame:
-    """Per episode: the span of its extract and the worst readings in it."""
-    return extracts.groupBy("locoid", "start_ts").agg(
+    """Per episode: the span of its extract and the worst finite readings in it."""
+    readings = blank_non_finite(extracts)
+    return readings.groupBy("locoid", "start_ts").agg(
         F.count("*").alias("samples"),
         F.min("devicetime").alias("first_time"),
         F.max("devicetime").alias("last_time"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.numeric import indicator, percent, total
 from axlewatch.functions.rows import any_of
+from axlewatch.functions.windows import unit_in_time_order, whole
 from axlewatch.models.unit_forests import isolation_forest_scores
 from axlewatch.operators.baselines import mad_tag, with_unit_baselines, z_score
 from axlewatch.operators.features import BUCKET_KEY, is_moving
@@ -59,7 +60,9 @@ def detect_anomalies(
     The forests run at once, so that Spark knows how few flags it has to join to the wide rows. They
     read ``features`` on their own, which should therefore come from a stored table.
     """
-    rows = with_unit_baselines(with_speed_change(features), settings.mad.features)
+    rows = with_unit_baselines(
+        with_speed_change(features), settings.mad.features, history=whole(unit_in_time_order())
+    )
     if settings.forest:
         flagged = isolation_forest_scores(features, settings.forest).where("anomaly_ml = 1")
         flags = staged(flagged.select(*BUCKET_KEY, "anomaly_ml"), "flags")

@@ -52,9 +52,12 @@ def write_features_at_widths(
     totals = staged(features.bucket_totals(samples, measures, finest), "totals")
 
     def rows_at(width: int) -> DataFrame:
-        merged = totals
         if width > finest.width_minutes:
             merged = features.widen_totals(totals, measures, width)
+        else:
+            # The rate needs this shuffle anyway. Made here, it keeps the scan and the measures out
+            # of one generated method, which would be too long for the JVM to compile.
+            merged = totals.repartition("locoid")
         buckets = features.measures_from_totals(merged, measures)
         return with_date(features.with_derived_features(buckets, settings))
 

@@ -55,9 +55,7 @@ def refresh_scores(
     changes = warehouse.table(f"alarm_changes/{delivery_name}")
     if not changes.exists():
         changes.overwrite(scoring.alarm_changes(before, after))
-    dates = dates_of(with_date(stale.unionByName(after.select(*BUCKET_KEY))))
-    others = table.read(dates).join(units, "locoid", "left_anti")
-    table.rewrite_partitions(after.unionByName(others), may_empty=dates)
+    table.replace(units, after, dates_of(with_date(stale.unionByName(after.select(*BUCKET_KEY)))))
     warehouse.samples().merge(delivery)
     return changes.read()
 

@@ -38,9 +38,9 @@ ANOMALY_EPISODES_SQL = f"WITH {_EPISODES_SQL} FROM episodes"
 
 
 def anomaly_sample_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write out the samples around every episode for diagnosis, and summarise each extract."""
+    """Write out the raw samples around every episode for diagnosis, and summarise each extract."""
     episodes = anomaly_episodes(spark, data_dir)
-    extracts = incidents.episode_samples(inputs.samples(spark, data_dir), episodes)
+    extracts = incidents.episode_samples(inputs.table(spark, data_dir, "telemetry"), episodes)
     stored = Warehouse.temporary(spark).table("episode_samples").overwrite(extracts)
     return incidents.summarise_episode_samples(stored)
 

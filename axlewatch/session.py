@@ -14,6 +14,8 @@ _SETTINGS = {
     # Jobs and stream batches generate the same code again and again; this lets them reuse it.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a longer method, which a log with many flag columns would lead to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -31,6 +31,9 @@ ROWS_PER_LOT = 5_000_000
 
 _MAX_NAMED_LOTS = 5_000
 
+# The lot in which a resent log is already stored.
+_HOME = "_home_lot"
+
 # Header names are stored in lower case, so no log can have a column with this in its name.
 _SIBLING = " AS "
 
@@ -73,10 +76,10 @@ class SampleStore:
 
         rows = _name_siblings(rows, schema)
         stored = self._table.read_as_is(rows_by_date)
-        homes = stored.select(*REPLACEMENT_KEY, F.col("lot").alias("home")).distinct()
+        homes = stored.select(*REPLACEMENT_KEY, F.col("lot").alias(_HOME)).distinct()
         delivered = delivery.select(*REPLACEMENT_KEY).distinct()
         resent = staged(homes.join(delivered, REPLACEMENT_KEY), "resent")
-        lots = resent.select(F.col("home").alias("lot")).distinct()
+        lots = resent.select(F.col(_HOME).alias("lot")).distinct()
         names = [row.lot for row in lots.take(_MAX_NAMED_LOTS + 1)]
         if not names:
             self._table.append(union_all([stored.limit(0), rows]))
@@ -89,7 +92,7 @@ class SampleStore:
             affected = stored.join(lots, "lot", "left_semi")
         kept = affected.join(resent, REPLACEMENT_KEY, "left_anti")
         placed = rows.join(resent, REPLACEMENT_KEY, "left")
-        placed = placed.withColumn("lot", F.coalesce("home", "lot")).drop("home")
+        placed = placed.withColumn("lot", F.coalesce(_HOME, "lot")).drop(_HOME)
         self._table.rewrite_partitions(union_all([stored.limit(0), kept, placed]))
 
     def _new_lot(self, rows_by_date: Mapping[date, int]) -> Column:

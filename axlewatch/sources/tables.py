@@ -122,6 +122,13 @@ class StoredTable:
         self._publish(pending)
         pending.remove(marker=_READY)
 
+    def replace(self, keys: DataFrame, rows: DataFrame, dates: Sequence[date]) -> None:
+        """On ``dates``, put ``rows`` in place of the stored rows that match one of ``keys``."""
+        self.recover()
+        if self.schema() is not None:
+            rows = rows.unionByName(self.read_as_is(dates).join(keys, keys.columns, "left_anti"))
+        self.rewrite_partitions(rows, may_empty=dates)
+
     def recover(self) -> None:
         """Finish a rewrite that an earlier run left midway. Writers call this before they read."""
         for pending in self._interrupted():

@@ -1,7 +1,5 @@
 """Raise the threshold alerts from a stream, and revise them when late samples arrive."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from axlewatch.streaming.job import StreamJob
 from axlewatch.streaming.running_totals import RunningTotals
 
 _MEASURES = measures_named(rules.RULE_MEASURES)
+_UNIT_DAY = ["locoid", "date"]
 
 
 class RuleAlertStream(StreamJob):
@@ -24,7 +23,8 @@ class RuleAlertStream(StreamJob):
 
     Two rules compare a minute with the unit's previous one, which may lie days back. So beside the
     totals of every minute, the job keeps those of each unit's last minute of a day. That small
-    table supplies the predecessors, and tells which later day a changed day has an effect on.
+    table supplies the predecessors, and tells which later day a changed day has an effect on. A
+    batch works out the alerts of only those days of those units again.
     """
 
     input_columns = columns_read_by(_MEASURES)
@@ -43,12 +43,13 @@ class RuleAlertStream(StreamJob):
         self._totals.add(arrived, batch_id)
         day_ends = self._update_day_ends(arrived, batch_id)
 
-        dates = _dates_to_revise(day_ends, arrived)
-        revised = F.col("date").isin(dates)
-        totals = union_all([self._totals.read(dates), day_ends.where(~revised)])
+        stale = staged(_unit_days_to_revise(day_ends, arrived), "stale")
+        dates = dates_of(stale)
+        revised = self._totals.read(dates).join(stale, _UNIT_DAY, "left_semi")
+        totals = union_all([revised, day_ends.join(stale, _UNIT_DAY, "left_anti")])
         minutes = features.with_temperature_rate(features.measures_from_totals(totals, _MEASURES))
-        alerts = with_date(rules.rule_alerts(minutes, self._limits)).where(revised)
-        self._table.overwrite_partitions(staged(alerts, "alerts"), may_empty=dates)
+        alerts = with_date(rules.rule_alerts(minutes, self._limits))
+        self._table.replace(stale, alerts.join(stale, _UNIT_DAY, "left_semi"), dates)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("date")
@@ -64,14 +65,17 @@ class RuleAlertStream(StreamJob):
 
 def _last_of_day(totals: DataFrame) -> DataFrame:
     """The rows of each unit's last minute per date, from all batches that had a part of it."""
-    last = F.max("ts").over(Window.partitionBy("locoid", "date"))
+    last = F.max("ts").over(Window.partitionBy(*_UNIT_DAY))
     return totals.withColumn("last", last).where("ts = last").drop("last")
 
 
-def _dates_to_revise(day_ends: DataFrame, arrived: DataFrame) -> list[date]:
+def _unit_days_to_revise(day_ends: DataFrame, arrived: DataFrame) -> DataFrame:
     """The dates on which a batch changed a unit, and that unit's next date with data."""
     next_date = F.lead("date").over(unit_history().orderBy("date"))
-    changed = day_ends.withColumn("next_date", next_date).join(
-        arrived.select("locoid", "date").distinct(), ["locoid", "date"], "left_semi"
+    return (
+        day_ends.withColumn("next_date", next_date)
+        .join(arrived.select(*_UNIT_DAY).distinct(), _UNIT_DAY, "left_semi")
+        .selectExpr("locoid", "explode(array(date, next_date)) AS date")
+        .dropna()
+        .distinct()
     )
-    return dates_of(changed.selectExpr("explode(array(date, next_date)) AS date").dropna())

@@ -1,7 +1,5 @@
 """Match overheating minutes with the fault codes that follow them."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from axlewatch.functions.rows import holds
 from axlewatch.operators.cleaning import clean_samples, with_date
 from axlewatch.settings import DEFAULT_LIMITS, RuleLimits
 from axlewatch.sources.scratch import staged
-from axlewatch.sources.tables import StoredTable, dates_of
+from axlewatch.sources.tables import dates_of
 from axlewatch.streaming.job import BatchLog, StreamJob
 
 MAX_LAG_MINUTES = 10
@@ -19,7 +17,8 @@ MAX_LAG_MINUTES = 10
 class OverheatFaultStream(StreamJob):
     """One row per unit, hot minute, fault minute and code, where the fault comes soon after.
 
-    Either side may arrive first and at any time, so both are logged, one row per minute.
+    Either side may arrive first and at any time, so both are logged, one row per minute. A pair is
+    appended once, by the batch that first brings the later of its two sides.
     """
 
     input_columns = ("locoid", "devicetime", "xtempmotor1_1", "faultnum")
@@ -30,7 +29,7 @@ class OverheatFaultStream(StreamJob):
         super().__init__(spark, folder)
         self._limits = limits
         self._events = BatchLog(spark, f"{folder}/events", ["date"])
-        self._table = StoredTable(spark, f"{folder}/table", ["date"], ["locoid", "hot_ts"])
+        self._pairs = BatchLog(spark, f"{folder}/pairs")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         is_hot = holds(F.col("xtempmotor1_1") > self._limits.temp_motor_max).alias("is_hot")
@@ -43,27 +42,32 @@ class OverheatFaultStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = staged(with_date(batch.distinct()), "events")
         self._events.write(arrived, batch_id)
-        # Pairs are filed under the hot minute, which may lie on the day before its fault.
-        earliest_hot = F.to_date(plus_minutes(F.col("ts"), -MAX_LAG_MINUTES))
-        dates = dates_of(arrived.select(F.explode(F.array("date", earliest_hot)).alias("date")))
-        next_dates = [day + timedelta(days=1) for day in dates if day < date.max]
-        pairs = _pairs(self._events.read(dates), self._events.read(dates + next_dates))
-        self._table.overwrite_partitions(with_date(pairs, "hot_ts"))
+        reach = [plus_minutes(F.col("ts"), lag) for lag in (-MAX_LAG_MINUTES, MAX_LAG_MINUTES)]
+        dates = dates_of(with_date(arrived.select(F.explode(F.array(*reach)).alias("ts"))))
+        units = arrived.select("locoid").distinct()
+        events = self._events.read(dates).join(units, "locoid", "left_semi")
+        self._pairs.write(_pairs_completed_by(events, batch_id), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("date")
+        return self._pairs.read().drop("batch_id")
 
 
-def _pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def _pairs_completed_by(events: DataFrame, batch_id: int) -> DataFrame:
     """An equi-join on unit and minute, with each hot minute tried at every allowed lag."""
     hot = (
-        earlier.where("is_hot")
-        .selectExpr("locoid", "ts AS hot_ts")
-        .distinct()
+        events.where("is_hot")
+        .groupBy("locoid", F.col("ts").alias("hot_ts"))
+        .agg(F.min("batch_id").alias("hot_batch"))
         .selectExpr("*", f"explode(sequence(0L, {MAX_LAG_MINUTES})) AS lag_minutes")
         .withColumn("fault_ts", plus_minutes(F.col("hot_ts"), F.col("lag_minutes")))
     )
-    faults = later.where("faultnum > 0").selectExpr("locoid", "ts AS fault_ts", "faultnum")
-    return hot.join(faults.distinct(), ["locoid", "fault_ts"]).select(
-        "locoid", "hot_ts", "fault_ts", "faultnum", "lag_minutes"
+    faults = (
+        events.where("faultnum > 0")
+        .groupBy("locoid", F.col("ts").alias("fault_ts"), "faultnum")
+        .agg(F.min("batch_id").alias("fault_batch"))
+    )
+    return (
+        hot.join(faults, ["locoid", "fault_ts"])
+        .where(F.greatest("hot_batch", "fault_batch") == batch_id)
+        .select("locoid", "hot_ts", "fault_ts", "faultnum", "lag_minutes")
     )

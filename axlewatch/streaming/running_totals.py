@@ -63,7 +63,7 @@ class RunningTotals:
         return revisions.join(replaced, _REVISION, "left_anti").select(*revisions.columns)
 
     def compact(self, since: int = 0) -> None:
-        """Leave one stored row per bucket on the dates that were revised from batch ``since`` on."""
+        """Leave one stored row per bucket on the dates revised from batch ``since`` on."""
         dates = dates_of(self._table.read().where(f"batch_id >= {since} AND replaces IS NOT NULL"))
         self._table.rewrite_partitions(_replacing_nothing(self.read(dates)))
 

@@ -10,6 +10,9 @@ from axlewatch.plans.warehouse import Warehouse
 from axlewatch.session import build_session
 from tests.awkward_fleet import write_awkward_fleet
 
+# Hundreds of tiny jobs never run long enough to repay the optimising compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,8 +22,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # Hundreds of tiny jobs never run long enough to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             # A zone with daylight saving, so that any stray zone conversion shows.
             "spark.sql.session.timeZone": "America/New_York",
         }

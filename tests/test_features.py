@@ -110,3 +110,14 @@ def test_merged_totals_keep_the_spread_of_large_steady_readings(spark):
         features.measures_from_totals(hourly, ALL_MEASURES),
         features.measure_buckets(samples, ALL_MEASURES, FeatureSettings(60)),
     )
+
+
+def test_a_narrow_table_has_the_derived_features_that_its_measures_allow(spark):
+    def columns(*names: str) -> list[str]:
+        samples = clean_frame(spark, [sample(0)])
+        return features.build_features(samples, FeatureSettings(measures=names)).columns[2:]
+
+    assert columns("sample_count", "distance_km") == ["distance_km", "sample_count"]
+    assert columns("temp_motor1_1_mean") == ["temp_motor1_1_mean", "temp_motor1_1_rate"]
+    with pytest.raises(ValueError, match="unknown measures: altitude"):
+        columns("altitude")

@@ -32,6 +32,11 @@ def test_scoring_takes_one_pruned_scan_and_two_shuffles(spark, fleet_dir, capsys
     assert "IsNotNull(devicetime)" in plan
 
 
+def test_changes_medians_and_mads_take_one_sort_and_two_passes(spark, fleet_dir, capsys):
+    plan = plan_of(inputs.alarms(spark, fleet_dir), capsys)
+    assert [steps(plan, name) for name in ("Sort", "Window")] == [1, 2]
+
+
 def test_the_forest_adds_no_scan_of_samples_and_no_shuffle_of_wide_rows(spark, fleet_dir, capsys):
     plan = plan_of(detection.detect_anomalies(spark, fleet_dir), capsys)
     assert channels_read(plan) == set()

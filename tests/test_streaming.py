@@ -2,7 +2,10 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from axlewatch.functions.clock import plus_minutes, time_literal
+from axlewatch.queries import inputs, streams
 from axlewatch.sources.csv_logs import LogFolder
 from axlewatch.streaming.alerts import RuleAlertStream
 from axlewatch.streaming.buckets import FaultWindowStream, FeatureStream, MadScoreStream
@@ -10,10 +13,11 @@ from axlewatch.streaming.job import StreamJob
 from axlewatch.streaming.log_watch import LogWatch
 from axlewatch.streaming.overheating import OverheatFaultStream
 from axlewatch.streaming.positions import PositionStream
+from axlewatch.streaming.replay import replay_samples
 from axlewatch.streaming.routing import LateSampleRouter
 from axlewatch.streaming.sessions import SessionStream
 from tests.builders import DAY, at, feature_frame, raw_frame, sample, series, tuples, write_logs
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.stops import stop_at
 
 MIDNIGHT = 14 * 60
@@ -47,6 +51,24 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.mark.parametrize(
+    ("job_type", "statement"),
+    [
+        pytest.param(RuleAlertStream, streams.STREAM_RULE_ALERTS_SQL, id="alerts"),
+        pytest.param(FaultWindowStream, streams.STREAM_SLIDING_FAULT_COUNTS_SQL, id="windows"),
+        pytest.param(SessionStream, streams.STREAM_REPORTING_SESSIONS_SQL, id="sessions"),
+        pytest.param(OverheatFaultStream, streams.STREAM_OVERHEAT_FAULT_PAIRS_SQL, id="pairs"),
+    ],
+)
+def test_a_month_delivered_in_random_order_gives_the_same_table(
+    spark, folder, fleet_dir, job_type, statement
+):
+    any_day = plus_minutes(time_literal(at(0)), F.floor(F.rand(1) * 30) * DAY)
+    scattered = inputs.table(spark, fleet_dir, "telemetry").withColumn("received_at", any_day)
+    table = replay_samples(scattered, job_type(spark, folder), deliveries=4)
+    assert_same_rows(table, run_sql(statement, fleet_dir))
+
+
 def test_a_minute_is_revised_when_the_rest_of_it_arrives(spark, folder, deliver):
     job = FeatureStream(spark, folder)
     early = [sample(0, xuprim_1=100.0, odometerk=5.0), sample(9 * DAY, gpsspeed=9.0)]
@@ -72,6 +94,14 @@ def test_alerts_are_revised_and_withdrawn_days_after_the_late_sample(spark, fold
     assert deliver(job, [sample(2 * DAY, xtempmotor1_1=75.0)], stop=True) == []
 
 
+def test_a_late_sample_leaves_the_alerts_of_other_units_and_days(spark, folder, deliver):
+    job = RuleAlertStream(spark, folder)
+    flat = [sample(day * DAY, locoid=unit, xu_battery=80.0) for unit in (1, 2) for day in range(3)]
+    before = deliver(job, flat)
+    after = deliver(job, [sample(0, xu_battery=70.0)], stop=True)
+    assert after == [(1, at(0), "LOW_BATTERY", 70), *before[1:]]
+
+
 def test_streamed_minutes_do_not_move_the_baselines(spark, folder, deliver):
     job = MadScoreStream(spark, folder)
     job.learn(feature_frame(spark, series("xuprim_1", range(11))))
