@@ -5,15 +5,13 @@ the bounded random subset that the trees draw from, and grows the same forest fr
 cheap beside scoring, so Python never holds a long history at once and no model has to be shipped.
 """
 
-from collections.abc import Callable
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from axlewatch.functions.numeric import indicator
 from axlewatch.functions.windows import unit_history
@@ -24,14 +22,14 @@ from axlewatch.settings import DEFAULT_FOREST, ForestSettings
 
 POOLS_PER_SLICE = 4
 
-_FOREST_INPUTS = ("point", "draw", "training_rows")
+_EXPLANATION_SCHEMA = "value array<double>, point array<float>, levels_saved array<double>"
 
 
 def isolation_forest_scores(
     features: DataFrame, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Each training row's ``isolation_score``; ``anomaly_ml`` marks a unit's most isolated rows."""
-    return _scored(features, BUCKET_KEY, settings)
+    return _scored(features, settings, explain=False)
 
 
 def explain_flags(
@@ -44,20 +42,12 @@ def explain_flags(
     missing, and ``standard_score`` tells how far above or below the unit's mean it lay.
     """
     names = forest_inputs.input_names(features, settings)
-    flagged = _scored(features, [*BUCKET_KEY, "value", *_FOREST_INPUTS], settings)
-    explained = _apply_forests(
-        flagged.withColumn("wanted", F.col("anomaly_ml") == 1),
-        [*BUCKET_KEY, "isolation_score", "value", "point"],
-        "levels_saved array<double>",
-        lambda forest, matrix: pa.array(forest.levels_saved(matrix).tolist()),
-        settings,
-    )
-
+    flagged = _scored(features, settings, explain=True).where("anomaly_ml = 1")
     by_feature = F.arrays_zip("levels_saved", "feature", "value", "point")
     strongest = F.slice(F.sort_array(by_feature, asc=False), 1, reasons)
     all_saved = F.aggregate("levels_saved", F.lit(0.0), lambda a, b: a + F.greatest(b, F.lit(0.0)))
     return (
-        explained.withColumns({"feature": F.lit(names), "all_saved": all_saved})
+        flagged.withColumns({"feature": F.lit(names), "all_saved": all_saved})
         .select("*", F.posexplode(strongest).alias("index", "reason"))
         .select(
             *BUCKET_KEY,
@@ -72,49 +62,52 @@ def explain_flags(
     )
 
 
-def _scored(features: DataFrame, keep: list[str], settings: ForestSettings) -> DataFrame:
-    """The ``keep`` columns of every training row, with its score and flag."""
-    drawn = forest_inputs.drawn_points(features, settings)
-    scored = _apply_forests(
-        drawn.where(forest_inputs.has_enough_rows(settings)).withColumn("wanted", F.lit(True)),
-        keep,
-        "isolation_score double",
-        lambda forest, matrix: pa.array(forest.scores(matrix)),
-        settings,
-    )
-    cut = F.percentile("isolation_score", 1 - settings.contamination).over(unit_history())
-    return scored.withColumn("anomaly_ml", indicator(F.col("isolation_score") > cut))
+def _scored(features: DataFrame, settings: ForestSettings, explain: bool) -> DataFrame:
+    """Every training row with its score and flag.
 
-
-def _apply_forests(
-    drawn: DataFrame,
-    keep: list[str],
-    result: str,
-    evaluate: Callable[[Forest, np.ndarray], pa.Array],
-    settings: ForestSettings,
-) -> DataFrame:
-    """The ``keep`` columns of each ``wanted`` row, and what its unit's forest makes of it."""
-    pool_size = forest_inputs.pool_size(settings)
-    slice_size = POOLS_PER_SLICE * pool_size
+    With ``explain``, each slice also explains as many of its highest rows as the whole unit can
+    have flagged, which must include all of its flagged ones.
+    """
+    pool_size, contamination = forest_inputs.pool_size(settings), settings.contamination
     trees, rows_per_tree, seed = settings.trees, settings.rows_per_tree, settings.seed
-    schema = StructType([*drawn.select(*keep).schema, *StructType.fromDDL(result)])
-    nothing = to_arrow_schema(schema).empty_table()
 
-    def run_slice(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        wanted = rows.filter(rows["wanted"])
-        if not len(wanted):
-            return nothing
+    def score_slice(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         pool = rows.filter(pc.less(rows["draw"], pool_size)).sort_by("draw")
         forest = Forest.fit(as_points(pool["point"]), trees, rows_per_tree, (seed, key[0].as_py()))
-        values = evaluate(forest, as_points(wanted["point"]))
-        return pa.table([*wanted.select(keep).columns, values], schema=nothing.schema)
+        own = rows.filter(rows["is_own"])
+        points = as_points(own["point"])
+        scores = forest.scores(points)
+        columns = {"locoid": own["locoid"], "ts": own["ts"], "isolation_score": scores}
+        if explain:
+            order = np.argsort(-scores)
+            highest = order[: math.ceil(contamination * own["training_rows"][0].as_py())]
+            place = pc.index_in(np.arange(len(own)), pa.array(highest))
+            columns |= {name: own[name].take(highest).take(place) for name in ("value", "point")}
+            saved = pa.array(forest.levels_saved(points[highest]).tolist())
+            columns["levels_saved"] = saved.take(place)
+        return pa.table(columns)
+
+    inputs = [*BUCKET_KEY, "slice", "is_own", "draw", "point"]
+    schema = f"{features.select(*BUCKET_KEY).schema.toNullable().toDDL()}, isolation_score double"
+    if explain:
+        inputs += ["value", "training_rows"]
+        schema += f", {_EXPLANATION_SCHEMA}"
+    slices = _sliced(features, settings).select(*inputs).groupBy("locoid", "slice")
+    scored = slices.applyInArrow(score_slice, schema)
+    cut = F.percentile("isolation_score", 1 - contamination).over(unit_history())
+    return scored.withColumn("anomaly_ml", indicator(F.col("isolation_score") > cut))
+
 
+def _sliced(features: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Training rows by ``slice``. A pool row is in all its unit's slices, and ``is_own`` in one."""
+    pool_size = forest_inputs.pool_size(settings)
+    slice_size = POOLS_PER_SLICE * pool_size
     own_slice = F.floor(F.col("draw") / slice_size)
     last_slice = F.floor((F.col("training_rows") - 1) / slice_size)
-    slices = F.when(F.col("draw") < pool_size, F.sequence(own_slice, last_slice))
-    sliced = (
-        drawn.withColumn("slice", F.explode(slices.when(F.col("wanted"), F.array(own_slice))))
-        .withColumn("wanted", F.col("wanted") & (F.col("slice") == own_slice))
-        .select(*dict.fromkeys([*keep, "slice", "wanted", "draw", "point"]))
+    up_to = F.when(F.col("draw") < pool_size, last_slice).otherwise(own_slice)
+    return (
+        forest_inputs.drawn_points(features, settings)
+        .where(forest_inputs.has_enough_rows(settings))
+        .withColumn("slice", F.explode(F.sequence(own_slice, up_to)))
+        .withColumn("is_own", F.col("slice") == own_slice)
     )
-    return sliced.groupBy("locoid", "slice").applyInArrow(run_slice, schema)

@@ -73,6 +73,10 @@ class ForestSettings:
     min_rows: int = 50
     moving_share: float = MOVING_SHARE
 
+    def __post_init__(self) -> None:
+        if not 0 < self.contamination < 1:
+            raise ValueError(f"contamination must lie between 0 and 1: {self.contamination!r}")
+
 
 @dataclass(frozen=True)
 class DetectorSettings:

@@ -97,8 +97,11 @@ class SampleStore:
 
     def _new_lot(self, rows_by_date: Mapping[date, int]) -> Column:
         """A lot name that is new to the store and the same for all rows of a log and date."""
-        lots_per_date = math.ceil(max(rows_by_date.values(), default=1) / self._rows_per_lot)
-        number = F.pmod(F.xxhash64("source_file"), F.lit(lots_per_date))
+        busy = {day: rows for day, rows in rows_by_date.items() if rows > self._rows_per_lot}
+        counts = [math.ceil(rows / self._rows_per_lot) for rows in busy.values()]
+        lots = F.map_from_arrays(F.lit(list(busy)).cast("array<date>"), F.lit(counts))
+        lots_of_date = F.coalesce(F.try_element_at(lots, "date"), F.lit(1))
+        number = F.pmod(F.xxhash64("source_file"), lots_of_date)
         return F.concat_ws("_", F.lit(uuid.uuid4().hex[:16]), F.unix_date("date"), number)
 
 

@@ -15,7 +15,8 @@ class LogWatch(StreamJob):
 
     Each file name is taken once, so files must be moved into the folder whole, and a corrected
     version under the same name goes through the batch job. A batch that is run again replaces the
-    samples that its files stored before.
+    samples that its files stored before. A name that starts with ``.`` or ``_`` starts no batch,
+    and is taken along by the next one.
     """
 
     def __init__(self, logs: LogFolder, warehouse: Warehouse) -> None:

@@ -69,6 +69,13 @@ def test_a_resent_log_rewrites_only_its_lot(spark, tmp_path, monkeypatch, named_
     assert store.read().count() == 41
 
 
+def test_a_busy_date_does_not_splinter_a_quiet_one(spark, tmp_path):
+    logs = [sample(0 if number < 40 else DAY, source_file=str(number)) for number in range(45)]
+    SampleStore(spark, str(tmp_path), rows_per_lot=5).merge(clean_frame(spark, logs))
+    assert len(data_files(f"{tmp_path}/date={FIRST}")) > 4
+    assert len(data_files(f"{tmp_path}/date={SECOND}")) == 1
+
+
 def test_a_merge_stopped_in_the_middle_of_its_swap_loses_nothing(warehouse, two_logs, correction):
     store = warehouse.samples()
     store.merge(two_logs)
