@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from axlewatch.functions.clock import bucket_start, time_literal
 from axlewatch.functions.numeric import indicator
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.sources.archive import restore_logs
@@ -64,10 +65,10 @@ def replay_logs(
 
 
 def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
-    """Number runs of days on which about equally many rows arrived, from 0, as ``delivery``."""
-    day = F.to_date(arrival)
-    counts = dict(sorted(rows.groupBy(day).count().collect()))
-    days, so_far = list(counts), list(accumulate(counts.values()))
-    parts = range(1, deliveries if days else 1)
-    starts = (days[bisect(so_far, so_far[-1] * part / deliveries)] for part in parts)
-    return rows.withColumn("delivery", sum((indicator(day >= start) for start in starts), F.lit(0)))
+    """Number runs of hours in which about equally many rows arrived, from 0, as ``delivery``."""
+    counts = dict(sorted(rows.groupBy(bucket_start(arrival, 60)).count().collect()))
+    hours, so_far = list(counts), list(accumulate(counts.values()))
+    parts = range(1, deliveries if hours else 1)
+    starts = (hours[bisect(so_far, so_far[-1] * part / deliveries)] for part in parts)
+    started = (indicator(F.col(arrival) >= time_literal(start)) for start in starts)
+    return rows.withColumn("delivery", sum(started, F.lit(0)))
