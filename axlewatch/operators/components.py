@@ -21,17 +21,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.selectExpr("high AS node", "low AS component")
 
 
+def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
+    """Each node that has a lower neighbour, as the column ``name``, and the ``lowest`` of them.
+
+    The node is returned as an aggregate rather than as the key. A join on it then shuffles both
+    sides, and only such a join can split the links of a hub among several tasks.
+    """
+    totals = links.groupBy("high").agg(F.max("high").alias("node"), F.min("low").alias("lowest"))
+    return totals.select(F.col("node").alias(name), "lowest")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on its lowest neighbour, if it has one below it."""
-    lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
+    lowest = _lowest_neighbours(links, "low")
     return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     return (
-        links.join(lowest, "high")
+        links.join(_lowest_neighbours(links, "high"), "high")
         .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )
