@@ -1,5 +1,6 @@
 """Arrow batches of texts, as the tasks of the Python operators see them."""
 
+import pickle
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -8,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 # Working arrays are tens of times larger than their text, so tasks take this much at a time.
 _SLICE_BYTES = 2 * 1024 * 1024
@@ -16,15 +19,27 @@ _SLICE_BYTES = 2 * 1024 * 1024
 class Words(NamedTuple):
     """The words of some texts: text ``i`` is ``distinct`` at ``codes[bounds[i]:bounds[i + 1]]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
 
+class _WithCode(NamedTuple):
+    content: object
+
+    def __reduce_ex__(self, protocol: int) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.content),)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size along with its code. A worker loads it just once."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a few megabytes of ``column``. No value is ever cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
         for first, last in pairwise([0, *cuts, len(batch)]):
             if last > first:
@@ -36,6 +51,22 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null strings or binaries laid end to end, and the bounds of each value."""
+    is_large = values.type in (pa.large_binary(), pa.large_string())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64 if is_large else np.int32)
+    bounds = bounds[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The inverse of :func:`flat_bytes`, for an array of any fixed-width items."""
+    offsets = (bounds * data.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+
+
 def bounds_of(lengths: Iterable[int]) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(np.fromiter(lengths, np.int64))])
@@ -50,19 +81,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def split_words(texts: pa.Array) -> Words:
     """Cut texts at ASCII white space, so that later work is done once for each distinct word."""
-    lists = pc.ascii_split_whitespace(texts)
+    lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
     coded = lists.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
     bounds = lists.offsets.to_numpy()
     blanks = np.flatnonzero(codes == coded.dictionary.index("").as_py())
-    return Words(
-        as_list(coded.dictionary), np.delete(codes, blanks), bounds - blanks.searchsorted(bounds)
-    )
+    return Words(coded.dictionary, np.delete(codes, blanks), bounds - blanks.searchsorted(bounds))
 
 
-def hash_strings(strings: Iterable[str]) -> np.ndarray:
+def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, strings)), np.uint64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(strings.cast(pa.binary()))), np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
