@@ -5,6 +5,8 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embed
 runs. A constant named after a query states the same result by brute force, in DuckDB's dialect.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,11 @@ from axlewatch.llm.decontamination import find_contamination
 from axlewatch.llm.joins import literal_table
 from axlewatch.llm.licenses import scan_licenses
 from axlewatch.llm.main_text import extract_main_text
+from axlewatch.llm.near_duplicates import Similarity, near_duplicate_groups
 from axlewatch.llm.sharding import shuffle_into_shards
+from axlewatch.llm.token_files import read_token_store, write_token_store
+from axlewatch.llm.tokenization import round_trip
+from axlewatch.llm.toxicity import TOXIC_FROM, fit_toxicity, is_held_out, score_toxicity
 from axlewatch.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from axlewatch.llm.vector_search import (
     build_approximation_file,
@@ -20,6 +26,7 @@ from axlewatch.llm.vector_search import (
     top_inner_products,
 )
 from axlewatch.queries.inputs import table
+from axlewatch.sources.scratch import scratch_folder
 
 URL_RULES = (
     (ALLOW, "org", "/"),
@@ -29,11 +36,41 @@ URL_RULES = (
     (BLOCK, "com", "/de/"),
 )
 
+_LOWER_TEXT_SQL = """translate(coalesce(text, ''),
+    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+_WORDS_SQL = rf"regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The BPE tokenizer with word ends, in ``folder`` or else in that named by ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def _n_tokens() -> Column:
+    return F.expr("length(ids) DIV 4").alias("n_tokens")
+
 
 def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    documents = table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, training_labels(spark, data_dir))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names (``base_labels``) or also has a notice of (``labels``).
 
@@ -51,6 +88,39 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group at 85% similarity of three-word shingles, and whether it is kept."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    groups = near_duplicate_groups(table(spark, data_dir, "documents"), similarity)
+    is_kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.withColumn("kept", is_kept)
+
+
+DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))
+    ]) AS shingle
+    FROM texts WHERE len(words) > 0
+), sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
+common AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared >= 85 * (x.n + y.n - shared)
+), reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, b FROM reach JOIN links ON a = other
+)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by ``URL_RULES`` or as an alias of a blocked URL."""
     rules = literal_table(spark, URL_RULES, RULE_SCHEMA)
@@ -63,6 +133,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    return round_trip(table(spark, data_dir, "documents"), tokenizer_file()).select(
+        "doc_id",
+        _n_tokens(),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of each embedding whose id is a multiple of 50."""
     vectors = integer_vectors(table(spark, data_dir, "embeddings"), scale=256)
@@ -119,10 +199,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_LOWER_TEXT_SQL = """translate(coalesce(text, ''),
-    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
-_WORDS_SQL = rf"regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
-
 BENCHMARK_OVERLAP_SQL = f"""
 WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 10) AS width FROM benchmark),
@@ -146,3 +222,12 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
        sha256(coalesce(listed, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)
 """
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store, and list each one's place and checksum from it."""
+    path = f"{scratch_folder(spark, 'token-store')}/store"
+    write_token_store(table(spark, data_dir, "documents"), path, tokenizer_file(), end_id=1)
+    return read_token_store(spark, path).select(
+        "doc_id", "start", _n_tokens(), F.crc32("ids").alias("ids_crc32")
+    )
