@@ -43,7 +43,7 @@ def resolved(base: Column, link: Column) -> Column:
     return (
         F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
         .when(link.startswith("//"), F.concat(_part(base, r"^([^:]*:)"), link))
-        .when((link == "") | link.startswith("#"), base)
+        .when((link == "") | link.startswith("#"), F.concat(_part(base, "^([^#]*)"), link))
         .otherwise(
             F.concat(
                 _part(base, r"(?s)^(.*?://[^/?#]*)"),
