@@ -1,6 +1,6 @@
 """The second detection layer: robust outliers by median and median absolute deviation (MAD)."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,10 +36,7 @@ def z_score(feature: str, settings: MadSettings = DEFAULT_MAD) -> Column:
 
 
 def with_unit_baselines(
-    features: DataFrame,
-    names: Sequence[str] = MAD_FEATURES,
-    median: Callable[[Column], Column] = exact_median,
-    history: WindowSpec | None = None,
+    features: DataFrame, names: Sequence[str] = MAD_FEATURES, history: WindowSpec | None = None
 ) -> DataFrame:
     """Give each row the count, median and MAD of the named features over its unit's history.
 
@@ -51,8 +48,8 @@ def with_unit_baselines(
     for name in names:
         value = F.col(name)
         centres[f"{name}_n"] = F.count(value).over(history)
-        centres[f"{name}_median"] = median(value).over(history)
-        spreads[f"{name}_mad"] = median(F.abs(value - F.col(f"{name}_median"))).over(history)
+        centres[f"{name}_median"] = exact_median(value).over(history)
+        spreads[f"{name}_mad"] = exact_median(F.abs(value - F.col(f"{name}_median"))).over(history)
     return features.withColumns(centres).withColumns(spreads)
 
 

@@ -1,13 +1,16 @@
 """Estimates from mergeable sketches, whose memory does not grow with the data."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import bucket_start
 from axlewatch.functions.rows import unpivot_structs
-from axlewatch.operators.baselines import baseline_columns, with_unit_baselines, z_score
+from axlewatch.operators.baselines import baseline_columns, z_score
 from axlewatch.schema import CHANNELS
 from axlewatch.settings import DEFAULT_MAD, MadSettings
+from axlewatch.sources.scratch import staged
 
 # An estimated quantile is an actual value whose rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
@@ -42,21 +45,31 @@ def temperature_quartiles(features: DataFrame) -> DataFrame:
 
 
 def median_mad(features: DataFrame, settings: MadSettings = DEFAULT_MAD) -> DataFrame:
-    """Per unit and feature: an estimated median and MAD, and the exact outliers they imply."""
+    """Per unit and feature: an estimated median and MAD, and the exact outliers they imply.
+
+    Each of the three steps is an aggregate, so no task ever holds a unit's history.
+    """
+    values = staged(features.select("locoid", *settings.features), "values")
+
+    def per_unit(known: DataFrame | None, aggregates: Mapping[str, Column]) -> DataFrame:
+        rows = values if known is None else values.join(known, "locoid")
+        keys = ["locoid"] if known is None else known.columns
+        return rows.groupBy(*keys).agg(*(column.alias(name) for name, column in aggregates.items()))
 
     def estimated_median(value: Column) -> Column:
         return F.percentile_approx(value, 0.5, QUANTILE_ACCURACY)
 
-    def summary(name: str) -> Column:
-        baseline = (F.first(column).alias(part) for part, column in baseline_columns(name).items())
-        outliers = F.count_if(z_score(name, settings) > settings.threshold)
-        return F.struct(*baseline, outliers.alias("outliers")).alias(name)
-
-    units = (
-        with_unit_baselines(features, settings.features, estimated_median)
-        .groupBy("locoid")
-        .agg(*map(summary, settings.features))
-    )
+    centres, spreads, summaries = {}, {}, {}
+    for name in settings.features:
+        value, baseline = F.col(name), baseline_columns(name)
+        centres |= {f"{name}_n": F.count(value), f"{name}_median": estimated_median(value)}
+        spreads[f"{name}_mad"] = estimated_median(F.abs(value - baseline["median"]))
+        parts = baseline | {"outliers": F.count_if(z_score(name, settings) > settings.threshold)}
+        summaries[name] = F.struct(*(column.alias(part) for part, column in parts.items()))
+
+    medians = staged(per_unit(None, centres), "medians")
+    baselines = staged(per_unit(medians, spreads), "baselines")
+    units = per_unit(baselines, summaries).select("locoid", *summaries)
     return unpivot_structs(units, ["locoid"], "feature").where("n > 0")
 
 

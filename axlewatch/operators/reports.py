@@ -41,18 +41,6 @@ SENSOR_RANGES = (
     SensorRange("Speed", "km/h", 1, "avg_speed", "avg_speed", "max_speed"),
 )
 
-# The measures that the six reports read.
-REPORTED_MEASURES = (
-    *(name for line in SENSOR_RANGES for name in (line.low, line.mean, line.high)),
-    "pct_moving",
-    "gps_availability",
-    "energy_consumption",
-    "distance_km",
-    "fault_count",
-    "max_faultnum",
-    "sample_count",
-)
-
 
 def _coverage() -> dict[str, Column]:
     return {

@@ -1,7 +1,8 @@
 """Answer a whole table of dashboard requests at once, without pairing requests with minutes.
 
-Scored minutes are first rolled up to one row per unit and date. A request that lists units joins
-just those units' days. A request for all units joins one fleet-wide row per date in its range.
+Scored minutes are first rolled up to one row per unit and date. Each distinct pair of a ticked
+unit and a range is totalled once, by a join on unit and date, so a popular unit is spread over many
+tasks. A request for all units joins one fleet-wide row per date in its range.
 """
 
 from functools import cached_property
@@ -34,7 +35,7 @@ class RequestViews:
         max_score: int = DEFAULT_DETECTOR.max_score,
     ) -> None:
         self._levels = [f"reaching_{score}" for score in range(max_score + 1)]
-        self._ticked = request_units.select("request_id", "locoid").distinct()
+        self._ticked = checkpointed(request_units.select("request_id", "locoid").distinct())
         reaching = (F.count_if(reaches(at)).alias(name) for at, name in enumerate(self._levels))
         self._unit_days = checkpointed(
             scored.groupBy("locoid", F.to_date("ts").alias("date")).agg(
@@ -49,7 +50,7 @@ class RequestViews:
         span = self._unit_days.agg(F.min("date"), F.max("date")).first()
         first, last = (F.lit(day).cast("date") for day in span)
         complete = F.expr("start_date IS NOT NULL AND end_date IS NOT NULL")
-        self._requests = requests.select(
+        requests = requests.select(
             "request_id",
             first.alias("min_date"),
             last.alias("max_date"),
@@ -61,6 +62,7 @@ class RequestViews:
             .alias("end"),
             F.coalesce("score_threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"),
         )
+        self._requests = checkpointed(requests)
 
     def kpis(self) -> DataFrame:
         """The headline figures of every request."""
@@ -115,12 +117,18 @@ class RequestViews:
             F.sum(reaching).alias("anomalies"),
             F.max("max_score").alias("max_score"),
         ]
+        asked = self._requests.join(self._ticked, "request_id")
+        unit_range = ["locoid", "start", "end"]
+        unit_ranges = (
+            _with_each_date(asked.select(*unit_range).distinct())
+            .join(self._unit_days, ["locoid", "date"])
+            .groupBy(*unit_range)
+            .agg(*self._merged_totals())
+        )
         some_units = (
-            self._requests.join(self._ticked, "request_id")
-            .join(self._unit_days, "locoid")
-            .where(F.col("date").between(F.col("start"), F.col("end")))
+            asked.join(unit_ranges, unit_range)
             .groupBy("request_id")
-            .agg(F.count_distinct("locoid").alias("units_reporting"), *totals)
+            .agg(F.count("*").alias("units_reporting"), *totals)
         )
         all_units = (
             _with_each_date(self._requests.join(self._ticked, "request_id", "left_anti"))
@@ -130,13 +138,14 @@ class RequestViews:
         )
         return some_units.unionByName(all_units)
 
+    def _merged_totals(self) -> list[Column]:
+        sums = [F.sum(name).alias(name) for name in (*_SUMS, *self._levels)]
+        return [*sums, F.max("max_score").alias("max_score")]
+
     @cached_property
     def _fleet_days(self) -> DataFrame:
         """Totals per date. ``returns`` counts its units by the date they were last seen before."""
-        totals = [
-            *(F.sum(name).alias(name) for name in (*_SUMS, *self._levels)),
-            F.max("max_score").alias("max_score"),
-        ]
+        totals = self._merged_totals()
         last_seen = F.lag("date").over(unit_history().orderBy("date"))
         return (
             self._unit_days.withColumn("last_seen", last_seen)

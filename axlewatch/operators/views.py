@@ -19,17 +19,6 @@ DEFAULT_UNIT_COUNT = 5
 KEY_READINGS = ("temp_motor1_1_mean", "current_u_mean", "pressure_tr1_mean")
 KEY_SENSORS = (*KEY_READINGS, "battery_volt_mean")
 
-# The measures that the pages show.
-SHOWN_MEASURES = (
-    *KEY_SENSORS,
-    "avg_speed",
-    "avg_lat",
-    "avg_lon",
-    "gps_availability",
-    "fault_count",
-    "sample_count",
-)
-
 
 @dataclass(frozen=True)
 class View:

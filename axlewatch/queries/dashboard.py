@@ -5,14 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.operators import views
+from axlewatch.operators import scoring, views
 from axlewatch.operators.cleaning import with_date
-from axlewatch.operators.features import BUCKET_KEY
+from axlewatch.operators.features import BUCKET_KEY, build_features
 from axlewatch.operators.view_requests import RequestViews
 from axlewatch.plans.dashboard import dashboard_tables, headline
 from axlewatch.plans.warehouse import Warehouse
-from axlewatch.queries import inputs
+from axlewatch.queries import detection, inputs
 from axlewatch.queries.common_sql import MINUTES_SQL, SAMPLES_SQL, SCORED_SQL, each
+from axlewatch.settings import WITHOUT_FOREST
 
 _CHARTED = (*BUCKET_KEY, *views.KEY_READINGS, "is_anomaly")
 
@@ -27,7 +28,7 @@ coalesce(sum(fault_count), 0)::BIGINT AS total_faults, avg(temp_motor1_1_mean) A
 def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scores, write every page of the opening view, and return its headline figures."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.scored().overwrite(with_date(inputs.scored(spark, data_dir, views.SHOWN_MEASURES)))
+    warehouse.scored().overwrite(with_date(detection.detect_anomalies(spark, data_dir)))
     return headline(warehouse.publish("dashboard", dashboard_tables(warehouse))).select(
         "min_date",
         "max_date",
@@ -65,7 +66,8 @@ WITH {SCORED_SQL} SELECT {each("#", _CHARTED)} FROM scored QUALIFY date >= max(d
 def unit_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of every unit that some request has ticked; of all units if none is ticked."""
     ticked = inputs.table(spark, data_dir, "view_request_units")
-    return views.keep_units(inputs.alarms(spark, data_dir), ticked).select(*_CHARTED)
+    minutes = build_features(views.keep_units(inputs.samples(spark, data_dir), ticked))
+    return scoring.detect_anomalies(minutes, WITHOUT_FOREST).select(*_CHARTED)
 
 
 UNIT_FILTER_SQL = f"""
