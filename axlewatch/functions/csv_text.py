@@ -1,4 +1,4 @@
-"""Expressions that decode the text of a CSV log and read typed values from it."""
+"""Expressions that read typed values from the fields of a CSV log."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,21 +12,8 @@ NUMBER = r"^ *[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity|
 _DIGITS = r"^[+-]?\d+$"
 _ISO_TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)? *$"
 
-# cp1252 differs from Latin-1 only in these bytes. It leaves five undefined, which become U+FFFD.
-_CP1252_ONLY = bytes(range(0x80, 0xA0))
-
-
-def latin1(content: Column) -> Column:
-    """Bytes as text, one character each. Spark does not accept cp1252 as a character set."""
-    return F.decode(content, "ISO-8859-1")
-
-
-def cp1252(text: Column) -> Column:
-    """Finish decoding text that was read with :func:`latin1`. Plain ASCII is passed through."""
-    translated = F.translate(
-        text, _CP1252_ONLY.decode("latin-1"), _CP1252_ONLY.decode("cp1252", errors="replace")
-    )
-    return F.when(F.octet_length(text) > F.length(text), translated).otherwise(text)
+# The name of the time format that logs have by default, with a space or a T.
+ISO = "ISO"
 
 
 def as_number(text: Column, number_type: str) -> Column:
@@ -47,10 +34,10 @@ def is_integer(text: Column) -> Column:
     return text.rlike(_DIGITS) & text.try_cast("bigint").isNotNull()
 
 
-def as_time(text: Column, time_format: str | None = None) -> Column:
+def as_time(text: Column, time_format: str = ISO) -> Column:
     """``text`` as a zoneless timestamp, in ISO form or a Spark datetime pattern; else null."""
-    if time_format is None:
+    if time_format == ISO:
         return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
     # Unlike try_to_timestamp, from_csv parses a pattern without applying the session's zone.
     options = {"timestampNTZFormat": time_format, "sep": "\t"}
-    return F.from_csv(text, "time timestamp_ntz", options)["time"]
+    return F.from_csv(F.trim(text), "time timestamp_ntz", options)["time"]

@@ -40,3 +40,14 @@ def holds(condition: Column) -> Column:
 def quoted(name: str) -> str:
     """A column name from a log header, safe to use whatever characters it has."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def string_literal(text: str) -> str:
+    """``text`` as SQL, spelled in hexadecimal so that no character or session setting matters."""
+    return f"STRING(X'{text.encode().hex()}')"
+
+
+def fingerprint(names: Iterable[str]) -> Column:
+    """An aggregate that tells different collections of rows apart, whatever their order."""
+    digest = F.sum(F.xxhash64(*map(quoted, names)).cast("decimal(38, 0)"))
+    return F.concat_ws("/", F.count("*"), digest)

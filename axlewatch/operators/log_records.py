@@ -4,15 +4,23 @@ A single bad record rejects its whole file: a log that is damaged in one place c
 elsewhere, and a repaired copy can simply be sent again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from axlewatch.functions import csv_text
 from axlewatch.functions.numeric import total
+from axlewatch.functions.rows import quoted, string_literal
 from axlewatch.operators.cleaning import blank_zero_fixes, drop_untimed, with_date
-from axlewatch.schema import DECLARED_COLUMNS, EXTRA_TYPES, RESERVED_COLUMNS
+from axlewatch.schema import (
+    DECIMAL_TEXT,
+    DECLARED_COLUMNS,
+    EXTRA_TYPES,
+    RESERVED_COLUMNS,
+    SIBLING,
+    TEXT,
+)
 from axlewatch.sources.scratch import staged
 
 
@@ -20,6 +28,59 @@ def _file_is_ok() -> Column:
     return F.bool_and(F.col("reason").isNull())
 
 
+def _source_file() -> Column:
+    return F.regexp_replace("file_path", r"\.csv\z", "").alias("source_file")
+
+
+def summarize(records: DataFrame) -> DataFrame:
+    """All that validation needs from the records, per file, date and undeclared column.
+
+    The rows without a ``column_name`` are about the records themselves.
+    """
+    text = F.col("text")
+    number = csv_text.as_number(text, "double")
+
+    def all_values(condition: Column) -> Column:
+        return F.count_if(condition) == F.count(text)
+
+    itself = "named_struct('key', STRING(NULL), 'value', STRING(NULL))"
+    cells = f"inline(concat(array({itself}), map_entries(extras))) AS (column_name, text)"
+    return (
+        records.selectExpr("file_path", "line_no", "reason", "time_format", "devicetime", cells)
+        .groupBy("file_path", "time_format", F.to_date("devicetime").alias("date"), "column_name")
+        .agg(
+            _file_is_ok().alias("ok"),
+            F.count_if(F.col("line_no") > 0).alias("records"),
+            F.count(text).alias("filled"),
+            all_values((number == 0) | (number == 1)).alias("fits_tinyint"),
+            all_values(csv_text.is_integer(text)).alias("fits_bigint"),
+            all_values(number.isNotNull()).alias("fits_double"),
+            all_values(text.try_cast("bigint").cast("string") == text).alias("prints_as_integer"),
+            all_values(number.cast("string") == text).alias("prints_as_double"),
+        )
+    )
+
+
+def file_verdicts(summary: DataFrame) -> DataFrame:
+    """Per file of a summary: :func:`file_audit`, and the ``time_format`` of its stored rows."""
+    is_ok, is_timed = F.bool_and("ok"), F.col("date").isNotNull()
+    return (
+        summary.where("column_name IS NULL")
+        .groupBy("file_path")
+        .agg(
+            is_ok.alias("ok"),
+            F.sum("records").alias("records"),
+            F.when(is_ok, total(F.when(is_timed, F.col("records")))).otherwise(0).alias("stored_rows"),
+            F.when(is_ok, F.max(F.when(is_timed, F.col("time_format")))).alias("time_format"),
+        )
+    )
+
+
+def records_by_date(summary: DataFrame) -> DataFrame:
+    """How many records of a summary, accepted or not, fall on each date."""
+    return summary.where("column_name IS NULL AND date IS NOT NULL").groupBy("date").sum("records")
+
+
 def file_audit(records: DataFrame) -> DataFrame:
     """Per file: whether it is accepted, its records, and how many of them get stored."""
     return records.groupBy("file_path").agg(
@@ -29,13 +90,57 @@ def file_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def delivery_totals(audit: DataFrame) -> DataFrame:
-    """One row that sums up a :func:`file_audit`."""
+def delivery_totals(audit: DataFrame, *more: Column) -> DataFrame:
+    """One row that sums up a :func:`file_audit`, with any ``more`` aggregates."""
     return audit.agg(
         F.count("*").alias("files_found"),
         F.count_if("ok").alias("files_accepted"),
         total("records").alias("records"),
         total("stored_rows").alias("stored_rows"),
+        *more,
+    )
+
+
+def with_stored_samples(files: DataFrame, samples: DataFrame) -> DataFrame:
+    """Add each file's ``stored_rows``, ``first_time`` and ``last_time`` as a store holds them."""
+    held = samples.groupBy("source_file").agg(
+        F.count("*").alias("stored_rows"),
+        F.min("devicetime").alias("first_time"),
+        F.max("devicetime").alias("last_time"),
+    )
+    named = files.drop("stored_rows").select("*", _source_file())
+    return named.join(held, "source_file", "left").drop("source_file").fillna(0, ["stored_rows"])
+
+
+def log_histories(verdicts: DataFrame, quarantine: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per file of a ledger: its ``deliveries``, ``status`` and rows stored and ``quarantined``.
+
+    A file is ``loaded`` if every version was accepted and ``rejected`` if none was. Otherwise it is
+    ``repaired`` or ``stale``, as its latest version was accepted or not. ``carried_rows`` are the
+    stored rows that stem from an earlier version.
+    """
+    status = (
+        F.when(F.bool_and("ok"), "loaded")
+        .when(F.max_by("ok", "delivery"), "repaired")
+        .when(F.bool_or("ok"), "stale")
+        .otherwise("rejected")
+    )
+    files = verdicts.groupBy("file_path").agg(
+        F.count_distinct("identity").cast("int").alias("deliveries"),
+        status.alias("status"),
+        F.max_by("stored_rows", "delivery").alias("latest_rows"),
+    )
+    return (
+        with_stored_samples(files, samples)
+        .join(quarantine.groupBy("file_path").count(), "file_path", "left")
+        .selectExpr(
+            "file_path",
+            "deliveries",
+            "status",
+            "stored_rows",
+            "stored_rows - latest_rows AS carried_rows",
+            "coalesce(count, 0) AS quarantined",
+        )
     )
 
 
@@ -59,70 +164,71 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
-def accepted_samples(
-    records: DataFrame, audit: DataFrame, extra_types: Mapping[str, str]
-) -> DataFrame:
-    """Cleaned samples of the files that ``audit`` accepts, with undeclared columns typed."""
+def accepted_samples(records: DataFrame, audit: DataFrame, extras: Iterable[Row]) -> DataFrame:
+    """Cleaned samples of the files that ``audit`` accepts, typed by :func:`extra_column_types`."""
     accepted = records.join(audit.where(~F.col("ok")).select("file_path"), "file_path", "left_anti")
-    extras = [
-        _typed_extra(name, kind).alias(stored_name(name)) for name, kind in extra_types.items()
-    ]
-    source_file = F.regexp_replace("file_path", r"\.csv\z", "").alias("source_file")
-    samples = accepted.select(source_file, *DECLARED_COLUMNS, *extras)
-    return with_date(blank_zero_fixes(drop_untimed(samples)), "devicetime")
+    samples = accepted.select(_source_file(), *DECLARED_COLUMNS, "extras")
+    samples = with_date(blank_zero_fixes(drop_untimed(samples)), "devicetime")
+    typed = (column for extra in extras for column in _stored_columns(extra))
+    return samples.selectExpr(*samples.drop("extras").columns, *typed)
 
 
 def stored_name(header_name: str) -> str:
     """An undeclared column's name in the store: its own, plus ``_`` if that is empty or taken."""
-    return f"{header_name}_" if header_name.rstrip("_") in ("", *RESERVED_COLUMNS) else header_name
+    is_taken = header_name.rstrip("_") in ("", *RESERVED_COLUMNS) or SIBLING.lower() in header_name
+    return f"{header_name}_" if is_taken else header_name
 
 
-def _typed_extra(name: str, kind: str) -> Column:
-    text = F.try_element_at("extras", F.lit(name))
-    return (text.cast("double") if kind == "tinyint" else text).cast(kind)
+def _stored_columns(extra: Row) -> Iterator[str]:
+    """SQL for an undeclared column's value, and for its text where the value would lose that."""
+    name, kind = stored_name(extra.column_name), extra.stored_type
+    text = f"try_element_at(extras, {string_literal(extra.column_name)})"
+    value = f"TINYINT(DOUBLE({text}))" if kind == "tinyint" else f"CAST({text} AS {kind})"
+    yield f"{value} AS {quoted(name)}"
+    if extra.spelling:
+        lost = f"IF(STRING({value}) = {text}, NULL, {text})"
+        yield f"{lost} AS {quoted(name + SIBLING + extra.spelling)}"
 
 
 def flag_columns(records: DataFrame) -> DataFrame:
     """Per accepted file and undeclared column: its values, and whether all are 0 or 1."""
-    return _extra_columns_by_file(records).select(
+    return _extra_columns_by_file(summarize(records)).select(
         "file_path", "column_name", "filled", F.col("fits_tinyint").alias("is_flag")
     )
 
 
-def extra_column_types(records: DataFrame) -> DataFrame:
-    """Per undeclared column: the narrowest type that holds its values in all accepted files."""
+def extra_column_types(summary: DataFrame) -> DataFrame:
+    """Per undeclared column: the narrowest type that holds its values in all accepted files.
+
+    ``spelling`` is the kind of sibling column that must keep source texts, if any would be lost.
+    """
     *numeric_types, widest = EXTRA_TYPES
     fitting = [F.when(F.bool_and(f"fits_{kind}"), kind) for kind in numeric_types]
+    spelling = (
+        F.when(F.bool_and("fits_bigint"), F.when(~F.bool_and("prints_as_integer"), TEXT))
+        .when(F.bool_and("fits_tinyint"), DECIMAL_TEXT)
+        .when(F.bool_and("fits_double") & ~F.bool_and("prints_as_double"), TEXT)
+    )
     return (
-        _extra_columns_by_file(records)
+        _extra_columns_by_file(summary)
         .groupBy("column_name")
         .agg(
             F.count("*").alias("files"),
             F.sum("filled").alias("filled"),
             F.coalesce(*fitting, F.lit(widest)).alias("stored_type"),
+            spelling.alias("spelling"),
         )
     )
 
 
-def _extra_columns_by_file(records: DataFrame) -> DataFrame:
-    text = F.col("text")
-    number = csv_text.as_number(text, "double")
-
-    def all_values(condition: Column) -> Column:
-        return F.count_if(condition) == F.count(text)
-
+def _extra_columns_by_file(summary: DataFrame) -> DataFrame:
+    facts = (F.bool_and(name).alias(name) for name, kind in summary.dtypes if kind == "boolean")
     # Every record lists every extra of its file, so each group sees the file's verdict too.
     return (
-        records.selectExpr("file_path", "reason", "explode_outer(extras) AS (column_name, text)")
+        summary.where("column_name IS NOT NULL")
         .groupBy("file_path", "column_name")
-        .agg(
-            _file_is_ok().alias("ok"),
-            F.count(text).alias("filled"),
-            all_values((number == 0) | (number == 1)).alias("fits_tinyint"),
-            all_values(csv_text.is_integer(text)).alias("fits_bigint"),
-            all_values(number.isNotNull()).alias("fits_double"),
-        )
-        .where("ok AND column_name IS NOT NULL")
+        .agg(F.sum("filled").alias("filled"), *facts)
+        .where("ok")
     )
 
 

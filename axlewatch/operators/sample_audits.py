@@ -103,3 +103,17 @@ def store_inventory(samples: DataFrame) -> DataFrame:
         F.count("latitude").alias("fixes"),
         F.avg("xtempmotor1_1").alias("avg_temp"),
     )
+
+
+def date_inventory(samples: DataFrame) -> DataFrame:
+    """What is stored on each date, with figures that reveal a lost or doubled row."""
+    remark = F.col("remark") if "remark" in samples.columns else F.lit(None)
+    return samples.groupBy("date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("source_file").alias("source_files"),
+        F.count_distinct("locoid").alias("units"),
+        F.min("devicetime").alias("first_time"),
+        F.max("devicetime").alias("last_time"),
+        F.avg("xtempmotor1_1").alias("avg_temp"),
+        F.count(remark).alias("remarks"),
+    )

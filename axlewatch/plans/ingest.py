@@ -2,19 +2,18 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from axlewatch.functions.rows import fingerprint
 from axlewatch.operators import log_records
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.sources.scratch import staged
 
 logger = logging.getLogger(__name__)
 
-# More distinct header names than this cannot be sensors, and would make the store unusable.
-MAX_EXTRA_COLUMNS = 5_000
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -26,6 +25,8 @@ class Delivery:
 
     files_found: int
     files_accepted: int
+    fingerprint: str
+    records_by_date: dict[date, int]
     files: DataFrame
     rejected_lines: DataFrame
     extra_columns: DataFrame
@@ -35,41 +36,57 @@ class Delivery:
 def validate_delivery(records: DataFrame) -> Delivery:
     """Validate parsed logs. They are read once, so what is stored is exactly what was checked."""
     records = staged(records, "records")
-    files = staged(log_records.file_audit(records), "files")
-    found, accepted, read, stored = log_records.delivery_totals(files).first()
+    summary = staged(log_records.summarize(records), "summary")
+    files = log_records.file_verdicts(summary)
+    totals = log_records.delivery_totals(files, fingerprint(files.columns))
+    found, accepted, read, stored, digest = totals.first()
     logger.info("accepted %d of %d CSV files, with %d of %d rows", accepted, found, stored, read)
 
-    extra_columns = staged(log_records.extra_column_types(records), "columns")
-    types = extra_columns.select("column_name", "stored_type").take(MAX_EXTRA_COLUMNS + 1)
-    if len(types) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the logs have more than {MAX_EXTRA_COLUMNS} undeclared columns")
+    extra_columns = log_records.extra_column_types(summary)
     return Delivery(
         files_found=found,
         files_accepted=accepted,
+        fingerprint=digest,
+        records_by_date=dict(log_records.records_by_date(summary).collect()),
         files=files,
         rejected_lines=log_records.rejected_records(records),
-        extra_columns=extra_columns,
-        samples=log_records.accepted_samples(records, files, dict(sorted(types))),
+        extra_columns=extra_columns.drop("spelling"),
+        samples=log_records.accepted_samples(records, files, sorted(extra_columns.collect())),
     )
 
 
-def ingest(records: DataFrame, warehouse: Warehouse) -> Delivery:
+def ingest(records: DataFrame, warehouse: Warehouse, name: str = "") -> Delivery:
     """Validate parsed logs and store the accepted ones, replacing what they stored before.
 
-    The verdicts are published too. Without any CSV file nothing is written.
+    The verdicts go into the ledger under ``name``. Without any CSV file nothing is written.
     """
     delivery = validate_delivery(records)
     if not delivery.files_found:
         logger.warning("no CSV files to ingest")
         return delivery
-    warehouse.samples().merge(delivery.samples)
-    publish_verdicts(delivery, warehouse)
+    warehouse.samples().merge(delivery.samples, delivery.records_by_date)
+    record_verdicts(delivery, warehouse, name)
     return delivery
 
 
-def publish_verdicts(delivery: Delivery, warehouse: Warehouse) -> None:
-    """Store the verdicts as ``ingest/files`` and the offending lines as ``ingest/quarantine``."""
-    warehouse.publish("ingest", {"files": delivery.files, "quarantine": delivery.rejected_lines})
+def record_verdicts(delivery: Delivery, warehouse: Warehouse, name: str) -> None:
+    """Enter a delivery in the ledger. The same name and verdicts once more are a repeated run."""
+    identity = f"{name} {delivery.fingerprint}"
+    warehouse.ledger().record(identity, delivery.files, delivery.rejected_lines)
+
+
+def log_histories(warehouse: Warehouse) -> DataFrame:
+    """Per log ever delivered: whether it is repaired or broken, and what the store holds of it."""
+    ledger = warehouse.ledger()
+    return log_records.log_histories(
+        ledger.verdicts(), ledger.quarantine(), warehouse.samples().read()
+    )
+
+
+def stored_files(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
+    """An ingested delivery's verdicts, with the rows and times that the store holds of each file."""
+    samples = warehouse.samples().read() if delivery.files_found else delivery.samples
+    return log_records.with_stored_samples(delivery.files, samples)
 
 
 def stored_extra_columns(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
@@ -81,6 +98,6 @@ def stored_extra_columns(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
         return delivery.extra_columns
     stored = dict(warehouse.samples().read().dtypes)
     names = [row.column_name for row in delivery.extra_columns.select("column_name").collect()]
-    kinds = [stored[log_records.stored_name(name)] for name in names]
-    lookup = F.map_from_arrays(F.lit(names), F.lit(kinds)).cast("map<string, string>")
-    return delivery.extra_columns.withColumn("stored_type", lookup[F.col("column_name")])
+    kinds = [(name, stored[log_records.stored_name(name)]) for name in names]
+    types = warehouse.spark.createDataFrame(kinds, "column_name string, stored_type string")
+    return delivery.extra_columns.drop("stored_type").join(types, "column_name")

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import bucket_start, plus_minutes
+from axlewatch.functions.rows import fingerprint
 from axlewatch.operators import features, scoring
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.features import BUCKET_KEY
 from axlewatch.operators.measures import columns_read_by, measures_named
 from axlewatch.plans.warehouse import Warehouse
+from axlewatch.schema import SAMPLE_COLUMNS
 from axlewatch.settings import DEFAULT_DETECTOR, DEFAULT_FEATURES, DetectorSettings, FeatureSettings
+from axlewatch.sources.files import Folder
 from axlewatch.sources.sample_store import REPLACEMENT_KEY, SampleStore
 from axlewatch.sources.scratch import scratch_scope, staged
 from axlewatch.sources.tables import StoredTable, dates_of
@@ -21,6 +24,10 @@ from axlewatch.sources.tables import StoredTable, dates_of
 _RATE = "temp_motor1_1_rate"
 
 
+class DeliveryNameError(ValueError):
+    """The name of a delivery already belongs to one with other samples."""
+
+
 @scratch_scope()
 def refresh_features(
     warehouse: Warehouse, delivery: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES
@@ -43,7 +50,10 @@ def refresh_scores(
 
     A unit is rescored whole, since its baselines move with any of its minutes. The list is stored
     as ``alarm_changes/<delivery_name>``, and a repeated run keeps the one that the first wrote.
+    Other samples under a used name raise :class:`DeliveryNameError` before anything is written.
     """
+    warehouse.scored().require()
+    _claim_name(warehouse, delivery, delivery_name)
     stale = _update_features(warehouse, delivery, settings)
     units = staged(stale.select("locoid").distinct(), "units")
     table = warehouse.scored()
@@ -60,6 +70,16 @@ def refresh_scores(
     return changes.read()
 
 
+def _claim_name(warehouse: Warehouse, delivery: DataFrame, name: str) -> None:
+    claims = Folder(warehouse.spark, f"{warehouse.path}/alarm_changes/_fingerprints")
+    columns = [column for column in SAMPLE_COLUMNS if column in delivery.columns]
+    (digest,) = delivery.agg(fingerprint(columns)).first()
+    if not claims.has(name):
+        claims.add_file(name, digest)
+    elif claims.read_text(name) != digest:
+        raise DeliveryNameError(f"another delivery is already named {name!r}; choose a new name")
+
+
 def _update_features(
     warehouse: Warehouse, delivery: DataFrame, settings: FeatureSettings
 ) -> DataFrame:

@@ -2,15 +2,17 @@
 
 import logging
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlewatch.functions.csv_text import ISO
 from axlewatch.functions.numeric import total
 from axlewatch.functions.rows import union_all
 from axlewatch.plans import derived_tables
-from axlewatch.plans.ingest import ingest, publish_verdicts, validate_delivery
+from axlewatch.plans.ingest import ingest, record_verdicts, validate_delivery
 from axlewatch.plans.refresh import refresh_scores
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.settings import DEFAULT_DETECTOR, DEFAULT_FEATURES, DetectorSettings, FeatureSettings
@@ -42,7 +44,7 @@ class FleetJob:
     output_folder: str
     features: FeatureSettings = DEFAULT_FEATURES
     detector: DetectorSettings = DEFAULT_DETECTOR
-    time_format: str | None = None
+    time_formats: Sequence[str] = (ISO,)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -86,18 +88,18 @@ class FleetJob:
         changes = refresh_scores(
             warehouse, delivery.samples, delivery_name, self.features, self.detector
         )
-        publish_verdicts(delivery, warehouse)
+        record_verdicts(delivery, warehouse, delivery_name)
         derived_tables.write_reports(warehouse, self.features)
         return changes
 
     def _records(self) -> DataFrame:
         if self.input_folder is None:
             raise ValueError("no input folder was given")
-        return LogFolder(self.spark, self.input_folder, self.time_format).read()
+        return LogFolder(self.spark, self.input_folder, self.time_formats).read()
 
     @scratch_scope()
     def _ingest(self) -> None:
-        ingest(self._records(), self.warehouse)
+        ingest(self._records(), self.warehouse, self.input_folder)
         # A folder without logs is no failure, and the later stages need a store to read.
         self.warehouse.samples().create()
 

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from axlewatch.settings import DEFAULT_FEATURES, FeatureSettings
+from axlewatch.sources.ledger import Ledger
 from axlewatch.sources.sample_store import SampleStore
 from axlewatch.sources.scratch import scratch_folder
 from axlewatch.sources.tables import StoredTable, bucket_table
@@ -30,6 +31,9 @@ class Warehouse:
     def samples(self) -> SampleStore:
         return SampleStore(self.spark, f"{self.path}/samples")
 
+    def ledger(self) -> Ledger:
+        return Ledger(self.spark, f"{self.path}/ingest")
+
     def features(self, settings: FeatureSettings = DEFAULT_FEATURES) -> StoredTable:
         return bucket_table(self.spark, f"{self.path}/features_{settings.width_minutes}min")
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.operators import log_records
-from axlewatch.operators.sample_audits import store_inventory
-from axlewatch.plans.ingest import ingest, stored_extra_columns
+from axlewatch.operators.sample_audits import date_inventory, store_inventory
+from axlewatch.plans.ingest import ingest, log_histories, stored_extra_columns
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.queries import inputs
 from axlewatch.queries.common_sql import (
@@ -19,7 +19,8 @@ from axlewatch.schema import CHANNELS, DECLARED_COLUMNS, SAMPLE_COLUMNS
 from axlewatch.sources.archive import restore_logs
 from axlewatch.sources.csv_logs import LogFolder, archived_headers, archived_records
 from axlewatch.sources.sample_store import no_samples
-from axlewatch.sources.scratch import scratch_folder, scratch_scope
+from axlewatch.sources.scratch import scratch_folder, scratch_scope, staged
+from axlewatch.streaming.replay import replay_logs
 
 
 def drop_folder(spark: SparkSession, data_dir: str, archive: str = "log_files") -> LogFolder:
@@ -175,7 +176,7 @@ FROM headers JOIN logs USING (file_path) GROUP BY names"""
 
 def ingest_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a folder of logs into a new sample store, and read the store back."""
-    return _ingested(spark, data_dir, "log_files").select(*SAMPLE_COLUMNS)
+    return _ingested_samples(spark, data_dir, "log_files").select(*SAMPLE_COLUMNS)
 
 
 INGEST_CSV_FOLDER_SQL = f"WITH {LOGS_SQL} SELECT {each('#', SAMPLE_COLUMNS)} FROM samples"
@@ -183,7 +184,7 @@ INGEST_CSV_FOLDER_SQL = f"WITH {LOGS_SQL} SELECT {each('#', SAMPLE_COLUMNS)} FRO
 
 def reingest_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load two deliveries into one store, and list what it then holds of each log and date."""
-    return store_inventory(_ingested(spark, data_dir, "log_files", "log_files_resent"))
+    return store_inventory(_ingested_samples(spark, data_dir, "log_files", "log_files_resent"))
 
 
 REINGEST_RESENT_FILES_SQL = f"""
@@ -192,10 +193,59 @@ later AS (WITH {log_records_sql("log_files_resent")} {INVENTORY_SQL})
 FROM later UNION ALL FROM earlier ANTI JOIN later USING (source_file, date)"""
 
 
-def _ingested(spark: SparkSession, data_dir: str, *archives: str) -> DataFrame:
+def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After two deliveries: which logs were repaired or are still broken, and what is stored."""
+    warehouse = _ingested(spark, data_dir, "log_files", "log_files_resent")
+    return log_histories(warehouse) if warehouse else spark.createDataFrame([], _LEDGER_SCHEMA)
+
+
+_LEDGER_SCHEMA = (
+    "file_path string, deliveries int, status string, stored_rows bigint, carried_rows bigint, "
+    "quarantined bigint"
+)
+
+_VERSIONS_SQL = """
+SELECT file_path, ok, stored_rows AS own_rows, if(has_time, count(reason), 1) AS bad_lines
+FROM files LEFT JOIN records USING (file_path) GROUP BY file_path, ok, stored_rows, has_time"""
+
+DELIVERY_LEDGER_SQL = f"""
+WITH versions AS (
+    SELECT *, 1 AS delivery FROM (WITH {LOGS_SQL} {_VERSIONS_SQL})
+    UNION ALL SELECT *, 2 FROM (WITH {log_records_sql("log_files_resent")} {_VERSIONS_SQL})
+), held AS (
+    SELECT source_file || '.csv' AS file_path, sum(row_count)::BIGINT AS held_rows
+    FROM ({REINGEST_RESENT_FILES_SQL}) GROUP BY 1
+)
+SELECT file_path, count(*)::INT AS deliveries,
+    CASE WHEN bool_and(ok) THEN 'loaded' WHEN NOT bool_or(ok) THEN 'rejected'
+        WHEN arg_min(ok, delivery) THEN 'stale' ELSE 'repaired' END AS status,
+    coalesce(held_rows, 0) AS stored_rows, stored_rows - arg_max(own_rows, delivery) AS carried_rows,
+    arg_max(bad_lines, delivery) AS quarantined
+FROM versions LEFT JOIN held USING (file_path) GROUP BY file_path, held_rows"""
+
+
+def compact_sample_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a store batch by batch, merge its small files, and list each date's rows and files."""
+    warehouse = Warehouse.temporary(spark)
+    replay_logs(inputs.table(spark, data_dir, "log_files"), warehouse)
+    store = warehouse.samples()
+    before = staged(store.files_by_date(), "files").selectExpr("date", "files AS files_before")
+    store.compact()
+    after = store.files_by_date().toDF("date", "files_after", "bytes_after")
+    return date_inventory(store.read()).join(before, "date").join(after, "date")
+
+
+def _ingested(spark: SparkSession, data_dir: str, *archives: str) -> Warehouse | None:
+    """A new warehouse that took each archive as a delivery; none if they hold no log at all."""
     warehouse = Warehouse.temporary(spark)
     found = 0
     for archive in archives:
         with scratch_scope():
-            found += ingest(drop_folder(spark, data_dir, archive).read(), warehouse).files_found
-    return warehouse.samples().read() if found else no_samples(spark)
+            records = drop_folder(spark, data_dir, archive).read()
+            found += ingest(records, warehouse, archive).files_found
+    return warehouse if found else None
+
+
+def _ingested_samples(spark: SparkSession, data_dir: str, *archives: str) -> DataFrame:
+    warehouse = _ingested(spark, data_dir, *archives)
+    return warehouse.samples().read() if warehouse else no_samples(spark)

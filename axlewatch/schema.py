@@ -53,3 +53,9 @@ RESERVED_COLUMNS = ("source_file", "date", "lot")
 
 # The types an undeclared column can be stored as, narrowest first.
 EXTRA_TYPES = ("tinyint", "bigint", "double", "string")
+
+# An undeclared column may be stored in sibling columns, such as ``notch AS double``. The siblings
+# of these two kinds keep the source text of numbers that would not print the same again. The second
+# is for flags written like ``1.0``, which can widen to a double but not to an integer.
+SIBLING = " AS "
+TEXT, DECIMAL_TEXT = "text", "decimal text"

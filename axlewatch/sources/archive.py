@@ -1,13 +1,11 @@
-"""Move whole logs between a drop folder and rows of ``file_path`` and ``content``, on executors."""
+"""Unpack rows of ``file_path`` and ``content`` into a drop folder, on executors."""
 
 from collections.abc import Iterator
 from pathlib import PurePosixPath
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from axlewatch.sources.files import Folder
 
@@ -20,7 +18,7 @@ def restore_logs(archive: DataFrame, folder: str) -> None:
     """
     target = Folder(archive.sparkSession, folder)
     target.create()
-    uri = _arrow_uri(target)
+    uri = target.arrow_uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -31,28 +29,8 @@ def restore_logs(archive: DataFrame, folder: str) -> None:
                     raise ValueError(f"archived path leads out of the folder: {name!r}")
                 file_system.create_dir(str(path.parent))
                 with file_system.open_output_stream(str(path), compression=None) as stream:
-                    stream.write(content.as_buffer())
+                    stream.write(content.as_buffer() or b"")
             yield batch.select(["file_path"])
 
     written = archive.select("file_path", "content").mapInArrow(write_files, "file_path string")
     written.write.save(format="noop", mode="append")
-
-
-def fetch_logs(names: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` of the file at each ``file_path`` under ``folder``."""
-    uri = _arrow_uri(Folder(names.sparkSession, folder))
-
-    @F.arrow_udf("binary")
-    def content(file_paths: pa.Array) -> pa.Array:
-        file_system, root = FileSystem.from_uri(uri)
-        contents = []
-        for name in file_paths.to_pylist():
-            with file_system.open_input_file(f"{root}/{name}") as stream:
-                contents.append(stream.read())
-        return pa.array(contents, pa.binary())
-
-    return names.withColumn("content", content("file_path"))
-
-
-def _arrow_uri(folder: Folder) -> str:
-    return quote(folder.uri(), safe=":/@")

@@ -1,13 +1,13 @@
-"""Split batches of CSV lines into fields and bind them to each line's header, inside a task.
+"""Split blocks of CSV lines into fields and bind them to their log's header, inside a task.
 
 Spark's CSV reader gives all files of a scan the same columns, whereas every log has a header of
 its own. Column expressions can bind by header too, but take several times as long as these Arrow
-kernels. Only lines with quotes are looked at one by one.
+kernels. No line is looked at on its own, with or without quotes.
 """
 
-import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,53 +16,128 @@ from pyspark import cloudpickle
 
 from axlewatch.functions.csv_text import MISSING_TOKENS, NUMBER
 from axlewatch.schema import CHANNELS, DECLARED_COLUMNS
+from axlewatch.sources.log_blocks import Block
 
 # Tasks receive this module along with their code, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOUND_SCHEMA = ", ".join(
     [
-        "file_path string, line_no bigint, line string",
+        "file_path string, first_time string, line_no bigint, line string",
         *(f"{name} {'float' if name in CHANNELS else 'string'}" for name in DECLARED_COLUMNS),
         "extras map<string, string>",
         "lacks_time_column boolean, has_too_many_fields boolean, has_bad_reading boolean",
     ]
 )
 
-# A comma, an optional quoted part whose closing quote may be cut off, and the rest of the field.
-_FIELD = re.compile(r',(?:"((?:[^"]++|"")*+)"?)?([^,]*)')
+# Lines are bound about this many fields at a time, however wide their headers are.
+_FIELDS_PER_BATCH = 1_000_000
 
+# Text within quotes, in which a quote is doubled.
+_INSIDE = '(?:[^"]|"")*'
 
-def split_line(line: str) -> list[str]:
-    """The fields of a line. Enclosing quotes go, doubled ones become one, backslashes are plain."""
-    return [inside.replace('""', '"') + rest for inside, rest in _FIELD.findall("," + line)]
 
+class _Lines(NamedTuple):
+    """Some numbered lines of one log, and the position of each name in its header."""
+
+    file_path: str
+    first_time: str
+    numbers: np.ndarray
+    lines: pa.Array
+    positions: dict[str, int]
+    width: int
+
+
+def split_lines(lines: pa.Array) -> pa.ListArray:
+    """Each line's fields. Enclosing quotes go, doubled ones become one, backslashes are plain.
+
+    A quote opens only at the start of a field, and its closing quote may be cut off.
+    """
+    fields = pc.split_pattern(lines, ",")
+    if not pc.any(pc.starts_with(fields.values, '"')).as_py():
+        return fields
+    fields = _rejoin_quoted(fields)
+    is_quoted = pc.starts_with(fields.values, '"')
+    texts = pc.replace_with_mask(fields.values, is_quoted, _unquote(fields.values.filter(is_quoted)))
+    return pa.ListArray.from_arrays(fields.offsets, texts)
 
-def header_names(header: str) -> list[str]:
-    """The column names of a header line, in lower case."""
-    return split_line(header.lower())
 
+def _rejoin_quoted(cut: pa.ListArray) -> pa.ListArray:
+    """Undo the cuts at commas that stand within quotes.
 
-def bind_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ``file_path``, ``line_no``, ``line`` and ``header`` into rows of ``BOUND_SCHEMA``."""
-    for batch in batches:
-        if len(batch):
-            yield _bind(batch)
+    A piece with an unclosed opening quote flips between outside and inside. One with only doubled
+    quotes changes nothing. After any other piece, and after a line's last, the text is outside.
+    """
+    pieces, offsets = cut.values, cut.offsets.to_numpy()
+    flips = np.asarray(pc.match_substring_regex(pieces, f'^"{_INSIDE}$'))
+    ends = ~(flips | np.asarray(pc.match_substring_regex(pieces, f"^{_INSIDE}$")))
+    ends[offsets[1:] - 1] = True
+    flipped = np.cumsum(flips)
+    is_outside = (flipped - np.maximum.accumulate(flipped * ends)) % 2 == 0
+    bounds = np.append(0, np.flatnonzero(is_outside) + 1).astype(np.int32)
+    fields = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), ",")
+    return pa.ListArray.from_arrays(bounds.searchsorted(offsets).astype(np.int32), fields)
+
+
+def _unquote(fields: pa.Array) -> pa.Array:
+    is_intricate = pc.invert(pc.match_substring_regex(fields, '^"[^"]*"?$'))
+    parts = pc.extract_regex(fields.filter(is_intricate), f'^"(?P<inside>{_INSIDE})"?(?P<rest>.*)')
+    inside = pc.replace_substring(parts.field("inside"), '""', '"')
+    rebuilt = pc.binary_join_element_wise(inside, parts.field("rest"), "")
+    return pc.replace_with_mask(pc.ascii_trim(fields, '"'), is_intricate, rebuilt)
+
+
+def header_names(header: str) -> list[str]:
+    """The column names of a header line, in lower case."""
+    return split_lines(pa.array([header.lower()])).values.to_pylist()
+
+
+def first_time_in(block: Block) -> str:
+    """The text of the block's first time that is not missing; empty if it has none."""
+    names, (_, lines) = header_names(block.header), block.record_lines()
+    if "devicetime" not in names:
+        return ""
+    times = _Fields(lines).at(np.full(len(lines), names.index("devicetime"))).drop_null()
+    return times[0].as_py() if len(times) else ""
+
+
+def bind_blocks(blocks: Iterable[Block], with_first_time: bool = False) -> Iterator[pa.RecordBatch]:
+    """Rows of ``BOUND_SCHEMA``. The first block of a log also gives its header, as line 0."""
+    waiting, size = [], 0
+    for block in blocks:
+        for part in _parts(block, with_first_time):
+            waiting.append(part)
+            size += max(len(part.lines) * part.width, part.lines.nbytes // 8)
+            if size >= _FIELDS_PER_BATCH:
+                yield _bind(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield _bind(waiting)
+
+
+def _parts(block: Block, with_first_time: bool) -> Iterator[_Lines]:
+    names = header_names(block.header)
+    positions: dict[str, int] = {}
+    for position, name in enumerate(names):
+        positions.setdefault(name, position)
+    first_time = block.earlier_time or (first_time_in(block) if with_first_time else "")
+    numbers, lines = block.record_lines()
+    if block.start == 0:
+        numbers, lines = np.append(0, numbers), pa.concat_arrays([pa.array([block.header]), lines])
+    step = _FIELDS_PER_BATCH // len(names) + 1
+    for at in range(0, len(lines), step):
+        some = slice(at, at + step)
+        yield _Lines(block.file_path, first_time, numbers[some], lines[some], positions, len(names))
 
 
 class _Fields:
     """The fields of many lines in one flat array, missing values being null."""
 
     def __init__(self, lines: pa.Array) -> None:
-        has_quote = pc.match_substring(lines, '"')
-        plain = pc.split_pattern(lines, ",")
-        quoted = pa.array(map(split_line, lines.filter(has_quote).to_pylist()), plain.type)
-        lists = pa.concat_arrays([plain, quoted])
-        source = np.arange(len(lines))
-        source[np.asarray(has_quote)] = np.arange(len(plain), len(lists))
+        lists = split_lines(lines)
         offsets = lists.offsets.to_numpy()
-        self.counts = np.diff(offsets)[source]
-        self._starts = offsets[source]
+        self.counts = np.diff(offsets)
+        self._starts = offsets[:-1]
         self._texts = lists.values
 
     def at(self, positions: np.ndarray, lines: np.ndarray | slice = slice(None)) -> pa.Array:
@@ -72,46 +147,47 @@ class _Fields:
         return pc.if_else(pc.is_in(texts, pa.array(MISSING_TOKENS, texts.type)), None, texts)
 
 
-def _bind(batch: pa.RecordBatch) -> pa.RecordBatch:
-    distinct = batch["header"].dictionary_encode()
-    headers = [header_names(header) for header in distinct.dictionary.to_pylist()]
-    header_of = distinct.indices.to_numpy()
-    fields = _Fields(pc.if_else(pc.greater(batch["line_no"], 0), batch["line"], ""))
+def _bind(parts: list[_Lines]) -> pa.RecordBatch:
+    part_of = np.arange(len(parts)).repeat([len(part.lines) for part in parts])
+    columns = {
+        "file_path": pa.array([part.file_path for part in parts]).take(part_of),
+        "first_time": pa.array([part.first_time for part in parts]).take(part_of),
+        "line_no": np.concatenate([part.numbers for part in parts]),
+        "line": pa.concat_arrays([part.lines for part in parts]),
+    }
+    fields = _Fields(pc.if_else(columns["line_no"] > 0, columns["line"], ""))
 
     def positions(name: str) -> np.ndarray:
-        by_header = [names.index(name) if name in names else -1 for names in headers]
-        return np.array(by_header)[header_of]
+        return np.array([part.positions.get(name, -1) for part in parts])[part_of]
 
-    columns = {name: batch[name] for name in ("file_path", "line_no", "line")}
-    has_bad_reading = np.zeros(len(batch), bool)
+    has_bad_reading = np.zeros(len(part_of), bool)
     for name in DECLARED_COLUMNS:
         columns[name] = texts = fields.at(positions(name))
         if name in CHANNELS:
             numbers = _as_floats(texts)
             has_bad_reading |= np.asarray(pc.and_(numbers.is_null(), texts.is_valid()))
             columns[name] = pc.if_else(pc.is_finite(numbers), numbers, None)
-    columns["extras"] = _extras(fields, headers, header_of)
+    columns["extras"] = _extras(fields, parts, part_of)
     columns["lacks_time_column"] = positions("devicetime") < 0
-    columns["has_too_many_fields"] = fields.counts > np.array(list(map(len, headers)))[header_of]
+    widths = np.array([part.width for part in parts])
+    columns["has_too_many_fields"] = fields.counts > widths[part_of]
     columns["has_bad_reading"] = has_bad_reading
     return pa.record_batch(columns)
 
 
 def _as_floats(texts: pa.Array) -> pa.Array:
-    try:
-        return texts.cast(pa.float32())
-    except pa.ArrowInvalid:
-        is_number = pc.match_substring_regex(texts, NUMBER)
-        return pc.if_else(is_number, pc.ascii_trim(texts, " +"), None).cast(pa.float32())
+    """Every value is held to ``NUMBER``, since Arrow's own cast takes more spellings."""
+    is_number = pc.match_substring_regex(texts, NUMBER)
+    return pc.if_else(is_number, pc.ascii_trim(texts, " +"), None).cast(pa.float32())
 
 
-def _extras(fields: _Fields, headers: list[list[str]], header_of: np.ndarray) -> pa.MapArray:
+def _extras(fields: _Fields, parts: list[_Lines], part_of: np.ndarray) -> pa.MapArray:
     """Each line's undeclared columns by name. Of two with one name, the first counts."""
     layouts = [
-        {name: names.index(name) for name in names if name not in DECLARED_COLUMNS}
-        for names in headers
+        [entry for entry in part.positions.items() if entry[0] not in DECLARED_COLUMNS]
+        for part in parts
     ]
-    per_line = pa.array(layouts, pa.map_(pa.string(), pa.int32())).take(header_of)
-    lines = np.repeat(np.arange(len(header_of)), np.diff(per_line.offsets))
+    per_line = pa.array(layouts, pa.map_(pa.string(), pa.int32())).take(part_of)
+    lines = np.repeat(np.arange(len(part_of)), np.diff(per_line.offsets))
     texts = fields.at(per_line.items.to_numpy(), lines)
     return pa.MapArray.from_arrays(per_line.offsets, per_line.keys, texts)

@@ -6,6 +6,7 @@ A record is one non-empty line after a header:
 ``file_path``, ``line_no``  where the line is; lines count from 1, header and empty ones included
 ``reason``                  why the line gets its file rejected; null if it does not
 ``line``                    the text of a line that has a reason
+``time_format``             the format of the file's times: the first that fits its first time
 39 declared columns         null where missing, not finite, unreadable or not in the header
 ``extras``                  the undeclared columns, as a map from name to text
 ==========================  ======================================================================
@@ -14,37 +15,47 @@ Every file also has a row with ``line_no`` 0 and no values. It stands for the fi
 empty files and bare headers are accounted for.
 
 Logs come from a folder or from an *archive*, a table of ``file_path``, ``modified_at`` and
-``content``. One scan reads them all, however many different headers they have.
+``content``. Either way they are cut into blocks that tasks parse independently, and what becomes of
+a file depends on its own bytes alone.
 """
 
+import io
+import math
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlewatch.functions import csv_text
-from axlewatch.functions.rows import union_all
+from axlewatch.functions.csv_text import ISO
 from axlewatch.schema import DECLARED_COLUMNS
-from axlewatch.sources import csv_fields, log_lines
-from axlewatch.sources.archive import fetch_logs
-from axlewatch.sources.files import Folder, indexed_files, literal_path
+from axlewatch.sources.csv_fields import BOUND_SCHEMA, bind_blocks, first_time_in, header_names
+from axlewatch.sources.files import Folder, literal_path
+from axlewatch.sources.log_blocks import BLOCK_SCHEMA, Block, read_block, read_header
+from axlewatch.sources.scratch import staged
+
+BLOCK_BYTES = 4 * 1024 * 1024
+
+_TASK_BYTES = 128 * 1024 * 1024
+# Opening a file takes about as long as parsing this much.
+_OPENING_BYTES = 256 * 1024
+_NAMES_PER_BATCH = 10_000
+_SURVEY_SCHEMA = "file_path string, start bigint, lines bigint, time string"
 
 # Without recursive lookup, Spark would take a subfolder named like ``a=b`` for a partition.
-_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-_LISTING = {
+_ARRIVALS = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    **_CSV_FILES,
+    "pathGlobFilter": "*.csv",
+    "recursiveFileLookup": "true",
+    "maxFileAge": "36500d",
 }
 
-# Spark's file sources do not list these names.
-_HIDDEN_CSV_FILES = "[._]*.csv"
-
-# Spark gives a task some 30 files at most, which is too little work if they are smaller than this.
-_TINY_FILE_BYTES = 2 * 1024 * 1024
-
 # Why a line gets its file rejected. The first reason that applies counts.
 _REASON = """CASE
     WHEN lacks_time_column THEN 'header'
@@ -59,114 +70,163 @@ END"""
 
 @dataclass(frozen=True)
 class LogFolder:
-    """The ``*.csv`` files that lie directly in a drop folder.
+    """The ``*.csv`` files that lie directly in a drop folder, which executors reach by PyArrow.
 
-    ``time_format`` is a Spark datetime pattern for logs whose times are not in ISO form. A file of
-    up to ``whole_file_bytes`` is read in one piece; a larger one is split among tasks.
+    ``time_formats`` are the forms in which a log may write its times: ``ISO`` or Spark datetime
+    patterns. ``block_bytes`` sets how finely a log is shared among tasks, and changes no result.
     """
 
     spark: SparkSession
     path: str
-    time_format: str | None = None
-    whole_file_bytes: int = 16 * 1024 * 1024
+    time_formats: Sequence[str] = (ISO,)
+    block_bytes: int = BLOCK_BYTES
 
     def read(self) -> DataFrame:
         """The records of all files now in the folder."""
-        listing = self._listing()
-        text = None
-        if not self._large_files(listing).isEmpty():
-            scan = self.spark.read.text(literal_path(self.path), lineSep="\n", **_CSV_FILES)
-            text = self._top_level(scan.where(self._is_large()))
-        return self._records(union_all([self._files(listing), self._unscanned(listing)]), text)
-
-    def watch(self, files_per_batch: int) -> DataFrame:
-        """A stream of newly arrived files, however old, whose batches :meth:`records_of` reads."""
-        options = {**_LISTING, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        return self._files(self.spark.readStream.load(literal_path(self.path), **options))
-
-    def unscanned_files(self) -> DataFrame:
-        """What :meth:`watch` misses: empty files, and names that start with ``.`` or ``_``."""
-        return self._unscanned(self._listing())
-
-    def records_of(self, batch: DataFrame) -> DataFrame:
-        """The records of one batch of watched files."""
-        large = batch.select("large_path").dropna().collect()
-        paths = [literal_path(row.large_path) for row in large]
-        return self._records(batch, self.spark.read.text(paths, lineSep="\n") if paths else None)
-
-    def _records(self, files: DataFrame, text_of_large: DataFrame | None) -> DataFrame:
-        lines = log_lines.whole_file_lines(files.where("large_path IS NULL"))
-        if text_of_large is not None:
-            lines = lines.unionByName(log_lines.split_file_lines(text_of_large))
-        return _parse(lines, self.time_format)
-
-    def _listing(self) -> DataFrame:
-        return self.spark.read.load(literal_path(self.path), **_LISTING)
-
-    def _is_large(self) -> Column:
-        return F.col("_metadata.file_size") > self.whole_file_bytes
-
-    def _files(self, listing: DataFrame) -> DataFrame:
-        """Small files with their ``content``, and large ones with only their ``large_path``."""
-        is_tiny = F.col("_metadata.file_size") < _TINY_FILE_BYTES
-        tiny, small = (
-            self._top_level(listing.where(size & ~self._is_large())).select("file_path", "content")
-            for size in (is_tiny, ~is_tiny)
+        return self.records_of(staged(self.manifest(), "manifest"))
+
+    def manifest(self) -> DataFrame:
+        """``file_path`` and ``length`` of every log, listed by an executor."""
+        folder = Folder(self.spark, self.path)
+        if not folder.has("."):
+            raise FileNotFoundError(f"there is no folder {self.path}")
+        uri = folder.arrow_uri()
+
+        def list_logs(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = FileSystem.from_uri(uri)
+            logs = (
+                {"file_path": entry.base_name, "length": entry.size}
+                for entry in file_system.get_file_info(FileSelector(root))
+                if entry.is_file and entry.base_name.endswith(".csv")
+            )
+            return map(pa.RecordBatch.from_pylist, batched(logs, _NAMES_PER_BATCH))
+
+        return self.spark.range(0, 1, 1, 1).mapInArrow(list_logs, "file_path string, length bigint")
+
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """A stream of the manifest rows of new logs, however old, that :func:`is_announced`."""
+        files = self.spark.readStream.load(
+            literal_path(self.path), maxFilesPerTrigger=files_per_batch, **_ARRIVALS
         )
-        return union_all([tiny.hint("rebalance", "file_path"), small, self._large_files(listing)])
-
-    def _large_files(self, listing: DataFrame) -> DataFrame:
-        large = self._top_level(listing.where(self._is_large()))
-        return large.selectExpr("file_path", "path AS large_path")
-
-    def _unscanned(self, listing: DataFrame) -> DataFrame:
-        # Spark's file index has the empty files, but its scans pass over them.
-        indexed = self._top_level(indexed_files(listing), "uri")
-        scanned = self._top_level(listing).coalesce(self.spark.sparkContext.defaultParallelism)
-        empty = indexed.join(scanned.select("file_path"), "file_path", "left_anti")
-        files = empty.select("file_path", F.lit(b"").alias("content"))
-        if hidden := Folder(self.spark, self.path).files_like(_HIDDEN_CSV_FILES):
-            names = self.spark.createDataFrame(pa.table({"file_path": hidden}))
-            files = files.unionByName(fetch_logs(names.repartition(len(hidden)), self.path))
-        return files
-
-    def _top_level(self, files: DataFrame, uri: str = "_metadata.file_path") -> DataFrame:
-        """Leave out the files of subfolders, and name the others in ``file_path``."""
-        folder_depth = len(re.findall("[^/]+", Folder(self.spark, self.path).uri()))
-        is_top_level = F.regexp_count(uri, F.lit("[^/]+")) == folder_depth + 1
-        return files.where(is_top_level).withColumn("file_path", log_lines.file_name(uri))
-
-
-def archived_records(archive: DataFrame, time_format: str | None = None) -> DataFrame:
+        uri = F.col("_metadata.file_path")
+        depth = len(re.findall("[^/]+", Folder(self.spark, self.path).uri()))
+        name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+        top_level = files.where(F.regexp_count(uri, F.lit("[^/]+")) == depth + 1)
+        return top_level.select(name.alias("file_path"), "length").where(is_announced())
+
+    def records_of(self, manifest: DataFrame) -> DataFrame:
+        """The records of the logs in a stored manifest."""
+        files, size, largest = manifest.agg(F.count("*"), F.sum("length"), F.max("length")).first()
+        work = (size or 0) + files * _OPENING_BYTES
+        cores = min(self.spark.sparkContext.defaultParallelism, work // self.block_bytes + 1)
+        tasks = max(cores, math.ceil(work / _TASK_BYTES))
+
+        starts = F.sequence(F.lit(0), F.expr("greatest(length - 1, 0)"), F.lit(self.block_bytes))
+        ranges = (
+            manifest.select("file_path", "length", F.explode(starts).alias("start"))
+            .withColumn("end", F.least(F.col("start") + self.block_bytes, "length"))
+            .repartition(tasks, "file_path", "start")
+        )
+        uri, has_choice = Folder(self.spark, self.path).arrow_uri(), len(self.time_formats) > 1
+
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+            file_system, root = FileSystem.from_uri(uri)
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                source = file_system.open_input_file(f"{root}/{row['file_path']}")
+                with io.BufferedReader(source) as log:
+                    block = read_block(log, row["file_path"], row["start"], row["end"])
+                yield block._replace(**row.get("before") or {})
+
+        def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                time = first_time_in(block) if has_choice else ""
+                place = {"file_path": [block.file_path], "start": [block.start]}
+                yield pa.record_batch(place | {"lines": [block.content.count(b"\n")], "time": [time]})
+
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return bind_blocks(blocks(batches), has_choice)
+
+        if files and largest > self.block_bytes:
+            surveyed = ranges.where("end < length").mapInArrow(survey, _SURVEY_SCHEMA)
+            ranges = ranges.join(self._before_next(surveyed), ["file_path", "start"], "left")
+            ranges = ranges.repartition(tasks, "file_path", "start")
+        return _validated(ranges.mapInArrow(parse, BOUND_SCHEMA), self.time_formats)
+
+    def _before_next(self, surveyed: DataFrame) -> DataFrame:
+        """For each block but a log's first: how many lines precede it, and their first time."""
+        so_far = Window.partitionBy("file_path").orderBy("start")
+        time = F.first(F.nullif("time", F.lit("")), ignorenulls=True).over(so_far)
+        before = F.struct(
+            F.sum("lines").over(so_far).alias("lines_before"),
+            F.coalesce(time, F.lit("")).alias("earlier_time"),
+        )
+        following = surveyed.select("file_path", F.col("start") + self.block_bytes, before)
+        return following.toDF("file_path", "start", "before")
+
+
+def is_announced() -> Column:
+    """Whether Spark's file stream reports a log. It passes over empty files and hidden names."""
+    return (F.col("length") > 0) & ~F.col("file_path").rlike("^[._]")
+
+
+def archived_records(archive: DataFrame, time_formats: Sequence[str] = (ISO,)) -> DataFrame:
     """The records of an archive's top-level ``*.csv`` files."""
-    lines = log_lines.whole_file_lines(_archived_logs(archive))
-    # An archived file is one row however large, so its lines are dealt out before they are parsed.
-    return _parse(lines.repartition("file_path", F.expr("line_no DIV 1000")), time_format)
+    has_choice = len(time_formats) > 1
+
+    def blocks_of(file_path: str, content: bytes) -> Iterator[dict]:
+        log, lines, time = io.BytesIO(content), 0, ""
+        for start in range(0, max(len(content), 1), BLOCK_BYTES):
+            block = read_block(log, file_path, start, start + BLOCK_BYTES)
+            yield block._replace(lines_before=lines, earlier_time=time)._asdict()
+            lines += block.content.count(b"\n")
+            time = time or (first_time_in(block) if has_choice else "")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logs = batch.to_pylist()
+            yield pa.RecordBatch.from_pylist([block for log in logs for block in blocks_of(**log)])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (Block(**row) for batch in batches for row in batch.to_pylist())
+        return bind_blocks(blocks, has_choice)
+
+    # An archived file is one row however large, so its blocks are dealt out before they are parsed.
+    blocks = _archived_logs(archive).select("file_path", "content").mapInArrow(cut, BLOCK_SCHEMA)
+    bound = blocks.repartition("file_path", "start").mapInArrow(parse, BOUND_SCHEMA)
+    return _validated(bound, time_formats)
 
 
 def archived_headers(archive: DataFrame) -> DataFrame:
     """Each archived log's ``file_path``, ``modified_at`` and header ``names``, if it has any."""
 
     @F.arrow_udf("array<string>")
-    def names(headers: pa.Array) -> pa.Array:
-        lists = [csv_fields.header_names(line) if line else None for line in headers.to_pylist()]
+    def names(contents: pa.Array) -> pa.Array:
+        headers = (read_header(io.BytesIO(content.as_py())) for content in contents)
+        lists = [header_names(header) if header else None for header in headers]
         return pa.array(lists, pa.list_(pa.string()))
 
-    headed = log_lines.with_header(_archived_logs(archive))
-    return headed.select("file_path", "modified_at", names("header").alias("names"))
+    logs = _archived_logs(archive)
+    return logs.select("file_path", "modified_at", names("content").alias("names"))
 
 
 def _archived_logs(archive: DataFrame) -> DataFrame:
     path = F.col("file_path")
-    return archive.where(path.endswith(".csv") & ~path.contains("/"))
+    logs = archive.where(path.endswith(".csv") & ~path.contains("/"))
+    return logs.withColumn("content", F.coalesce("content", F.lit(b"")))
+
 
+def _validated(bound: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    def time_in(column: str, time_format: str) -> Column:
+        return csv_text.as_time(F.col(column), time_format)
 
-def _parse(lines: DataFrame, time_format: str | None) -> DataFrame:
-    typed = lines.mapInArrow(csv_fields.bind_lines, csv_fields.BOUND_SCHEMA).withColumns(
+    *preferred, last = time_formats
+    fitting = (F.when(time_in("first_time", each).isNotNull(), each) for each in preferred)
+    times = (F.when(F.col("time_format") == f, time_in("devicetime", f)) for f in time_formats)
+    typed = bound.withColumn("time_format", F.coalesce(*fitting, F.lit(last))).withColumns(
         {
             "has_time": F.col("devicetime").isNotNull(),
             "locoid": csv_text.as_whole_number(F.col("locoid"), "bigint"),
-            "devicetime": csv_text.as_time(F.col("devicetime"), time_format),
+            "devicetime": F.coalesce(*times),
             "faultnum": csv_text.as_whole_number(F.col("faultnum"), "smallint"),
         }
     )
@@ -175,6 +235,7 @@ def _parse(lines: DataFrame, time_format: str | None) -> DataFrame:
         "line_no",
         "reason",
         "IF(reason IS NULL, NULL, line) AS line",
+        "time_format",
         *DECLARED_COLUMNS,
         "extras",
     )

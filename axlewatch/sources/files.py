@@ -3,9 +3,9 @@
 import re
 import uuid
 from pathlib import PurePosixPath
+from urllib.parse import quote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -13,13 +13,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def indexed_files(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as a column ``uri``, fetched in one call rather than name by name."""
-    spark = scan.sparkSession
-    listed = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles())
-    return spark.createDataFrame(pa.table({"uri": pa.array(listed.split(), pa.string())}))
-
-
 class Folder:
     """A folder on a Hadoop file system. Names given to its methods are relative to it."""
 
@@ -37,6 +30,10 @@ class Folder:
         """The folder's full name, with its scheme."""
         return self._fs.makeQualified(self._root).toString()
 
+    def arrow_uri(self) -> str:
+        """The name by which PyArrow's file systems reach the folder from an executor."""
+        return quote(self.uri(), safe=":/@")
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
@@ -49,11 +46,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
-    def files_like(self, pattern: str) -> list[str]:
-        """The files directly in the folder whose names match a glob pattern."""
-        entries = self._fs.listStatus(self._root, self._hadoop.GlobFilter(pattern))
-        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

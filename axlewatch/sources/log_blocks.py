@@ -1,0 +1,72 @@
+"""Cut the bytes of a CSV log into blocks of whole lines, inside a task.
+
+A line belongs to the byte range in which it starts, so ranges can be read independently. Logs of
+every size, in a folder or an archive, go through these same functions.
+"""
+
+import sys
+from typing import BinaryIO, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Tasks receive this module along with their code, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK_SCHEMA = (
+    "file_path string, start bigint, header string, content binary, records_from bigint, "
+    "lines_before bigint, earlier_time string"
+)
+
+
+class Block(NamedTuple):
+    """The lines that start in one byte range, and what is needed from before it to read them.
+
+    ``content`` has records from the byte ``records_from`` on, which is 0 after the header's block.
+    ``earlier_time`` is the log's first time, where that matters and lies before the block.
+    """
+
+    file_path: str
+    start: int
+    header: str
+    content: bytes
+    records_from: int
+    lines_before: int = 0
+    earlier_time: str = ""
+
+    def record_lines(self) -> tuple[np.ndarray, pa.Array]:
+        """The numbers and decoded texts of the non-empty lines after the header."""
+        text = _decoded(self.content[self.records_from :] + b"\n").replace("\r\n", "\n")
+        lines = pc.split_pattern(pa.array([text]), "\n").flatten()
+        passed = self.lines_before + self.content.count(b"\n", 0, self.records_from)
+        numbers = np.arange(len(lines)) + passed + 1
+        is_record = pc.binary_length(lines).to_numpy() > 0
+        return numbers[is_record], lines.filter(is_record)
+
+
+def _decoded(content: bytes) -> str:
+    return content.decode("cp1252", errors="replace")
+
+
+def read_header(log: BinaryIO) -> str:
+    """Read a log up to the end of its first non-empty line, and return that line, if any."""
+    log.seek(0)
+    for line in log:
+        if header := line.removesuffix(b"\n").removesuffix(b"\r"):
+            return _decoded(header)
+    return ""
+
+
+def read_block(log: BinaryIO, file_path: str, start: int, end: int) -> Block:
+    """The block of the lines that start at byte ``start`` or later, and before ``end``."""
+    header, after_header = read_header(log), log.tell()
+    log.seek(max(start - 1, 0))
+    if start:
+        log.readline()
+    first = log.tell()
+    content = log.read(max(end - first, 0))
+    if content and not content.endswith(b"\n"):
+        content += log.readline()
+    return Block(file_path, start, header, content, max(after_header - first, 0))

@@ -6,36 +6,35 @@ folder for every small log and rewriting a whole day for one correction.
 
 An undeclared column keeps the type it was first stored with. If a later delivery needs a wider
 one, its values go to a sibling column such as ``notch AS double`` and reading unites the two, so
-old files never have to be converted.
+old files never have to be converted. Where a number would not print as it was written, such as
+``007``, a sibling keeps its text. The table thus reads the same however its logs were batched.
 """
 
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlewatch.functions.rows import quoted, union_all
-from axlewatch.schema import EXTRA_TYPES, SAMPLE_TYPES
-from axlewatch.sources.scratch import staged
-from axlewatch.sources.tables import StoredTable
+from axlewatch.schema import DECIMAL_TEXT, EXTRA_TYPES, SAMPLE_TYPES, SIBLING, TEXT
+from axlewatch.sources.scratch import scratch_scope, staged
+from axlewatch.sources.tables import FILE_NUMBER, StoredTable
 
 # A delivery replaces stored samples log by log and date by date.
 REPLACEMENT_KEY = ["source_file", "date"]
 
 ROWS_PER_LOT = 5_000_000
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _MAX_NAMED_LOTS = 5_000
 
 # The lot in which a resent log is already stored.
-_HOME = "_home_lot"
-
-# Header names are stored in lower case, so no log can have a column with this in its name.
-_SIBLING = " AS "
+_HOME = f"lot{SIBLING}home"
 
 
 def no_samples(spark: SparkSession) -> DataFrame:
@@ -64,11 +63,16 @@ class SampleStore:
         """Finish a merge that was stopped while it swapped partitions."""
         self._table.recover()
 
-    def merge(self, delivery: DataFrame) -> None:
-        """Store cleaned samples in place of those with the same ``source_file`` and ``date``."""
+    def merge(self, delivery: DataFrame, rows_by_date: Mapping[date, int] | None = None) -> None:
+        """Store cleaned samples in place of those with the same ``source_file`` and ``date``.
+
+        A caller that knows about how many rows each of the delivery's dates has saves a pass.
+        """
         self.recover()
-        rows_by_date = dict(delivery.groupBy("date").count().collect())
-        rows = delivery.withColumn("lot", self._new_lot(rows_by_date))
+        if rows_by_date is None:
+            rows_by_date = dict(delivery.groupBy("date").count().collect())
+        lots = {day: math.ceil(rows / self._rows_per_lot) for day, rows in rows_by_date.items()}
+        rows = delivery.withColumn("lot", _new_lot(lots))
         schema = self._table.schema()
         if schema is None:
             self._table.append(rows)
@@ -95,14 +99,51 @@ class SampleStore:
         placed = placed.withColumn("lot", F.coalesce(_HOME, "lot")).drop(_HOME)
         self._table.rewrite_partitions(union_all([stored.limit(0), kept, placed]))
 
-    def _new_lot(self, rows_by_date: Mapping[date, int]) -> Column:
-        """A lot name that is new to the store and the same for all rows of a log and date."""
-        busy = {day: rows for day, rows in rows_by_date.items() if rows > self._rows_per_lot}
-        counts = [math.ceil(rows / self._rows_per_lot) for rows in busy.values()]
-        lots = F.map_from_arrays(F.lit(list(busy)).cast("array<date>"), F.lit(counts))
-        lots_of_date = F.coalesce(F.try_element_at(lots, "date"), F.lit(1))
-        number = F.pmod(F.xxhash64("source_file"), lots_of_date)
-        return F.concat_ws("_", F.lit(uuid.uuid4().hex[:16]), F.unix_date("date"), number)
+    def files_by_date(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The number of data ``files`` of each ``date``, and their ``bytes``."""
+        day = F.regexp_extract("path", r"/date=([^/]+)/lot=[^/]+/[^/]+$", 1).cast("date")
+        return (
+            self._table.data_files(dates)
+            .groupBy(day.alias("date"))
+            .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        )
+
+    @scratch_scope()
+    def compact(
+        self, target_bytes: int = TARGET_FILE_BYTES, dates: Collection[date] | None = None
+    ) -> None:
+        """Merge small files into ones of about ``target_bytes``, without changing any row.
+
+        A date is left alone if its files, all but one, average at least half the target. Small
+        files overstate the size of their content, so a date may take a second pass.
+        """
+        self.recover()
+        self._table.require()
+        is_scattered = (F.col("files") - 1) * target_bytes > 2 * F.col("bytes")
+        while scattered := self.files_by_date(dates).where(is_scattered).collect():
+            self._rewrite({row.date: max(1, row.bytes // target_bytes) for row in scattered})
+
+    def _rewrite(self, lots: Mapping[date, int]) -> None:
+        """Deal each date's logs into so many new lots. A lot with a huge log gets several files."""
+        rows = self._table.read(lots).withColumn("lot", _new_lot(lots))
+        share = F.col("count") / F.sum("count").over(Window.partitionBy("date"))
+        files = F.greatest(F.floor(share * _count_for_date(lots)), F.lit(1))
+        counts = rows.groupBy("date", "lot").count().select("lot", files.alias(FILE_NUMBER))
+        number = F.pmod(F.xxhash64("locoid", "devicetime"), F.col(FILE_NUMBER))
+        numbered = rows.join(staged(counts, "lot-files"), "lot").withColumn(FILE_NUMBER, number)
+        self._table.rewrite_partitions(numbered, may_empty=list(lots))
+
+
+def _count_for_date(counts: Mapping[date, int]) -> Column:
+    several = {day: count for day, count in counts.items() if count > 1}
+    days, values = F.lit(list(several)).cast("array<date>"), F.lit(list(several.values()))
+    return F.coalesce(F.try_element_at(F.map_from_arrays(days, values), "date"), F.lit(1))
+
+
+def _new_lot(lots_by_date: Mapping[date, int]) -> Column:
+    """A lot name that is new to the store and the same for all rows of a log and date."""
+    number = F.pmod(F.xxhash64("source_file"), _count_for_date(lots_by_date))
+    return F.concat_ws("_", F.lit(uuid.uuid4().hex[:16]), F.unix_date("date"), number)
 
 
 def _name_siblings(delivery: DataFrame, stored: StructType) -> DataFrame:
@@ -113,22 +154,27 @@ def _name_siblings(delivery: DataFrame, stored: StructType) -> DataFrame:
         if kind == stored_kind:
             names.append(name)
         elif kind in EXTRA_TYPES and stored_kind in EXTRA_TYPES:
-            names.append(f"{name}{_SIBLING}{kind}")
+            names.append(f"{name}{SIBLING}{kind}")
         else:
             raise TypeError(f"column {name!r} is stored as {stored_kind} but delivered as {kind}")
     return delivery.toDF(*names)
 
 
 def _unite_siblings(stored: DataFrame) -> DataFrame:
-    siblings = defaultdict(dict)
-    for name, kind in stored.dtypes:
-        siblings[name.partition(_SIBLING)[0]][kind] = name
-    columns = []
-    for name, by_type in siblings.items():
-        if len(by_type) == 1:
-            columns.append(quoted(name))
-        else:
-            widest = max(by_type, key=EXTRA_TYPES.index)
-            casts = ", ".join(f"CAST({quoted(each)} AS {widest})" for each in by_type.values())
-            columns.append(f"coalesce({casts}) AS {quoted(name)}")
-    return stored.selectExpr(*columns)
+    """One column per name: those that every sample has, then the others in alphabetical order."""
+    families = defaultdict(dict)
+    for column, kind in stored.dtypes:
+        name, _, role = column.rpartition(SIBLING) if SIBLING in column else (column, "", kind)
+        families[name][role] = quoted(column)
+    names = [name for name in SAMPLE_TYPES if name in families]
+    names += sorted(families.keys() - SAMPLE_TYPES.keys())
+    return stored.selectExpr(*(f"{_united(families[name])} AS {quoted(name)}" for name in names))
+
+
+def _united(siblings: Mapping[str, str]) -> str:
+    kinds = [role for role in siblings if role not in (TEXT, DECIMAL_TEXT)]
+    if len(kinds) == 1:
+        return siblings[kinds[0]]
+    widest = max(kinds + ["double"] * (DECIMAL_TEXT in siblings), key=EXTRA_TYPES.index)
+    texts_first = sorted(siblings, key=kinds.__contains__)
+    return f"coalesce({', '.join(f'CAST({siblings[role]} AS {widest})' for role in texts_first)})"

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -67,7 +67,13 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     Dearer to write than a checkpoint, but readers can skip columns, and the planner sees the true
     size when it decides whether the rows are few enough to broadcast.
     """
-    spark = rows.sparkSession
+    return staged_result(rows.sparkSession, lambda: rows, label)
+
+
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage the rows that ``compute`` returns, and free all scratch space it took on the way."""
     path = f"{scratch_folder(spark, label)}/rows"
-    scratch_writer(rows).parquet(path)
+    with scratch_scope():
+        rows = compute()
+        scratch_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

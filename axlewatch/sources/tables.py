@@ -17,14 +17,25 @@ _PENDING = "_pending"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
+# Rows that come with this column are written in one file for each of its values in a partition.
+FILE_NUMBER = "lot AS file"
+
+# A value of a table's first partition column.
+Partition = date | int
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs was never written, or only in part."""
 
 
+def partitions_of(rows: DataFrame, column: str) -> list[Partition]:
+    """The distinct values of a partition column, such as one per day, however many rows."""
+    return sorted(value for (value,) in rows.select(column).distinct().collect())
+
+
 def dates_of(rows: DataFrame) -> list[date]:
-    """The distinct values of the ``date`` column: one per calendar day, however many rows."""
-    return sorted(row.date for row in rows.select("date").distinct().collect())
+    """The distinct values of the ``date`` column."""
+    return partitions_of(rows, "date")
 
 
 class StoredTable:
@@ -65,21 +76,23 @@ class StoredTable:
             return None
         return StructType.fromJson(json.loads(self._folder.read_text(f"{_SCHEMAS}/{versions[-1]}")))
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some dates. Fails if the table is missing or half written."""
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. Fails if the table is missing or half written."""
         self.require()
         if self._interrupted():
             raise MissingTableError(f"an update of {self.path} was stopped midway; run it again")
-        return self.read_as_is(dates)
+        return self.read_as_is(partitions)
 
-    def read_as_is(self, dates: Iterable[date] | None = None) -> DataFrame:
+    def read_as_is(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Whatever rows are in the folder, for a writer that picks up after a stopped run."""
-        paths = [self.path]
-        if dates is not None:
-            names = sorted({f"date={day}" for day in dates})
-            paths = [f"{self.path}/{name}" for name in names if self._folder.has(name)]
         reader = self.spark.read.schema(self.schema()).option("basePath", self.path)
-        return reader.parquet(*map(literal_path, paths))
+        return reader.parquet(*self._paths(partitions))
+
+    def data_files(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """``path`` and ``length`` of the table's Parquet files, none of which is opened."""
+        options = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
+        files = self.spark.read.load(self._paths(partitions), "binaryFile", **options)
+        return files.select("path", "length")
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return its stored rows."""
@@ -93,19 +106,23 @@ class StoredTable:
         self._writer(rows).save(mode="append")
         self._mark_complete()
 
-    def overwrite_partitions(self, rows: DataFrame, may_empty: Sequence[date] = ()) -> None:
+    def overwrite_partitions(self, rows: DataFrame, may_empty: Sequence[Partition] = ()) -> None:
         """Replace the partitions in which ``rows`` fall. The rows must not come from this table.
 
-        Dates in ``may_empty`` that get no rows are emptied, which takes a second look at ``rows``.
+        Partitions in ``may_empty`` keep none of their old rows, even if they get no new ones.
         """
         self._record_schema(rows.schema)
+        emptied = set(map(str, may_empty))
+        if emptied and len(self._partition_by) == 1:
+            emptied -= set(map(str, partitions_of(rows, *self._partition_by)))
+        for value in emptied:
+            first, *others = self._partition_by
+            nothing = rows.drop(first).limit(0).write.option("partitionOverwriteMode", "static")
+            nothing.parquet(f"{self.path}/{first}={value}", "overwrite", others)
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
-        if may_empty:
-            for day in set(may_empty).difference(dates_of(rows)):
-                rows.drop("date").limit(0).write.parquet(f"{self.path}/date={day}", "overwrite")
         self._mark_complete()
 
-    def rewrite_partitions(self, rows: DataFrame, may_empty: Sequence[date] = ()) -> None:
+    def rewrite_partitions(self, rows: DataFrame, may_empty: Sequence[Partition] = ()) -> None:
         """Replace partitions by ``rows`` that were partly read from them.
 
         Spark drops an old partition before it moves the new one in, so a stop between the two
@@ -122,12 +139,13 @@ class StoredTable:
         self._publish(pending)
         pending.remove(marker=_READY)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, dates: Sequence[date]) -> None:
-        """On ``dates``, put ``rows`` in place of the stored rows that match one of ``keys``."""
+    def replace(self, keys: DataFrame, rows: DataFrame, partitions: Sequence[Partition]) -> None:
+        """In ``partitions``, put ``rows`` in place of the stored rows that match one of ``keys``."""
         self.recover()
         if self.schema() is not None:
-            rows = rows.unionByName(self.read_as_is(dates).join(keys, keys.columns, "left_anti"))
-        self.rewrite_partitions(rows, may_empty=dates)
+            kept = self.read_as_is(partitions).join(keys, keys.columns, "left_anti")
+            rows = rows.unionByName(kept)
+        self.rewrite_partitions(rows, may_empty=partitions)
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run left midway. Writers call this before they read."""
@@ -143,14 +161,22 @@ class StoredTable:
         return [folder for folder in folders if folder.has(_READY) and not folder.has(_APPLIED)]
 
     def _publish(self, pending: Folder) -> None:
-        rows = self.spark.read.schema(self.schema()).parquet(literal_path(f"{pending.path}/rows"))
-        may_empty = [date.fromisoformat(day) for day in pending.read_text(_READY).split()]
-        self.overwrite_partitions(rows, may_empty)
+        rows = self.spark.read.parquet(literal_path(f"{pending.path}/rows"))
+        self.overwrite_partitions(rows, pending.read_text(_READY).split())
+
+    def _paths(self, partitions: Iterable[Partition] | None) -> list[str]:
+        if partitions is None:
+            return [literal_path(self.path)]
+        names = sorted({f"{self._partition_by[0]}={value}" for value in partitions})
+        return [literal_path(f"{self.path}/{name}") for name in names if self._folder.has(name)]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self._partition_by and self._rebalance:
-            rows = rows.hint("rebalance", *self._partition_by)
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        order = [*self._partition_by, *self._sort_by]
+        if FILE_NUMBER in rows.columns:
+            rows = rows.repartition(*self._partition_by, FILE_NUMBER).drop(FILE_NUMBER)
+            rows = rows.sortWithinPartitions(*order)
+        elif self._partition_by and self._rebalance:
+            rows = rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*order)
         writer = rows.write.format("parquet").options(path=self.path, compression="zstd")
         return writer.partitionBy(*self._partition_by)
 
@@ -158,6 +184,7 @@ class StoredTable:
         return [name for name in self._folder.names_in(_SCHEMAS) if name.endswith(".json")]
 
     def _record_schema(self, schema: StructType) -> None:
+        schema = StructType([field for field in schema if field.name != FILE_NUMBER])
         recorded = self.schema()
         if recorded is None or recorded.simpleString() != schema.simpleString():
             version = len(self._schema_versions())

@@ -1,22 +1,30 @@
 """Watch the drop folder and ingest each CSV log as it arrives."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.functions.rows import union_all
 from axlewatch.plans.ingest import validate_delivery
 from axlewatch.plans.warehouse import Warehouse
-from axlewatch.sources.csv_logs import LogFolder
+from axlewatch.sources.csv_logs import LogFolder, is_announced
+from axlewatch.sources.scratch import staged
 from axlewatch.streaming.job import BatchLog, StreamJob
 
+DELIVERIES_PER_COMPACTION = 16
+
 
 class LogWatch(StreamJob):
     """Feeds a warehouse's sample store from a folder, with the validation of the batch job.
 
     Each file name is taken once, so files must be moved into the folder whole, and a corrected
     version under the same name goes through the batch job. A batch that is run again replaces the
-    samples that its files stored before. A name that starts with ``.`` or ``_`` starts no batch,
-    and is taken along by the next one.
+    samples that its files stored before. Every few deliveries, their dates are compacted.
+
+    Spark's file stream passes over empty files and hidden names. So the stream also carries a tick
+    for every trigger, on which the job sweeps the folder for those.
     """
 
     def __init__(self, logs: LogFolder, warehouse: Warehouse) -> None:
@@ -25,25 +33,43 @@ class LogWatch(StreamJob):
         self._store = warehouse.samples()
         self._files = BatchLog(self.spark, f"{self.folder}/files")
         self._quarantine = BatchLog(self.spark, f"{self.folder}/quarantine")
+        self._uncompacted: list[set[date]] = []
 
     def watch(self, every: str | None = None, files_per_batch: int = 100_000) -> StreamingQuery:
         """Start the job on its own folder."""
         self._store.create()
-        return self.start(self._logs.watch(files_per_batch), every)
+        clock = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        ticks = clock.select(F.col("value").alias("tick"))
+        return self.start(union_all([self._logs.arrivals(files_per_batch), ticks]), every)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unscanned = self._logs.unscanned_files()
-        if batch_id > 0:
-            seen = self.files().where(f"batch_id < {batch_id}")
-            unscanned = unscanned.join(seen, "file_path", "left_anti")
-        delivery = validate_delivery(self._logs.records_of(union_all([batch, unscanned])))
-        self._store.merge(delivery.samples)
+        manifest = batch.where("tick IS NULL").drop("tick")
+        if not batch.where("tick IS NOT NULL").isEmpty():
+            manifest = manifest.unionByName(self._swept(batch_id))
+        manifest = staged(manifest, "manifest")
+        if batch_id > 0 and manifest.isEmpty():
+            return
+        delivery = validate_delivery(self._logs.records_of(manifest))
+        self._store.merge(delivery.samples, delivery.records_by_date)
         self._files.write(delivery.files, batch_id)
         self._quarantine.write(delivery.rejected_lines, batch_id)
 
+        self._uncompacted.append(set(delivery.records_by_date))
+        if len(self._uncompacted) >= DELIVERIES_PER_COMPACTION:
+            self._store.compact(dates=set().union(*self._uncompacted))
+            self._uncompacted.clear()
+
+    def _swept(self, batch_id: int) -> DataFrame:
+        """The logs that the file stream does not announce and no earlier batch has taken."""
+        unannounced = self._logs.manifest().where(~is_announced())
+        if batch_id == 0:
+            return unannounced
+        taken = self.files().where(f"batch_id < {batch_id}")
+        return unannounced.join(taken, "file_path", "left_anti")
+
     def read(self) -> DataFrame:
         return self._store.read()
 

@@ -17,6 +17,7 @@ ACCEPTED_LOGS = {
     "odd [name] 100%+{a,b}.csv": b"\r\n\n" + _HEADER + b"\r\n\r\n9," + _TIME + b",7.0,inf\r\n",
     "_underscore.csv": _HEADER + b"\n9," + _TIME + b",0,71",
     ".dot 5%.csv": _HEADER + b"\n9," + _TIME + b",0,72",
+    "unit 9 10:15.csv": _HEADER + b"\n9," + _TIME + b",0,73",
     "short lines.csv": _HEADER + b",xu_battery\n9.0," + _TIME + b",-1\n9,,0,1e2,+.5\n9,NA,0,1e99",
     "twice named.csv": _HEADER + b",XTEMPMOTOR1_1,Mode,mode\n9," + _TIME + b",0,70,oops,1,oops\n",
     "clashing names.csv": _HEADER + b",date,lot,,a.b`c\n9," + _TIME + b",0,70,x,12,1.5,1\n",
@@ -28,6 +29,7 @@ ACCEPTED_LOGS = {
         b'9,2024-03-10 02:30:03,0,"' + b'long, ""remark"" ' * 2_000 + b'",0\n'
         b'9,2024-03-10 02:30:04,0,"cut, short'
     ),
+    "sibling names.csv": _HEADER + b",gear,gear AS text\n9," + _TIME + b",0,70,07,x\n",
     "zero fix.csv": (
         b"latitude,longitude,altitude,faultnum,devicetime,locoid\n"
         b"0,0.0,5,0,2024-04-03 23:59:59,9223372036854775807\n0,78,5,0,2024-04-04 00:00:00,9\n"
@@ -41,6 +43,7 @@ REJECTED_LOGS = {
     "blank.csv": (b"\n\r\n", [(0, "header")]),
     "no time.csv": (b"locoid,faultnum\n9,0\nx,0\n", [(0, "header")]),
     "no fault column.csv": (b"locoid,devicetime\n9," + _TIME, [(2, "faultnum")]),
+    "byte order mark.csv": (b"\xef\xbb\xbf" + _HEADER + b"\n9," + _TIME + b",0", [(2, "locoid")]),
     "damaged.csv": (
         b"\n".join(
             [

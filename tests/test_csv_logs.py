@@ -1,47 +1,65 @@
 """Reading and validating CSV logs."""
 
 import csv
+import io
 from datetime import datetime
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from axlewatch.functions.csv_text import ISO
 from axlewatch.operators import log_records
 from axlewatch.sources.archive import restore_logs
-from axlewatch.sources.csv_fields import bind_lines, split_line
-from axlewatch.sources.csv_logs import LogFolder
+from axlewatch.sources.csv_fields import bind_blocks, split_lines
+from axlewatch.sources.csv_logs import LogFolder, archived_records
+from axlewatch.sources.log_blocks import Block, read_block
 from tests.awkward_fleet import ACCEPTED_LOGS, ALL_LOGS, REJECTED_LOGS
 from tests.builders import column, tuples, write_logs
 
 HEADER = "locoid,devicetime,faultnum"
 
 
-@given(st.text('ab ,"\\', min_size=1))
-def test_fields_are_split_as_the_csv_module_splits_them(line):
-    assert split_line(line) == next(csv.reader([line]))
+def bad_readings(*texts: str) -> list[bool]:
+    (bound,) = bind_blocks(Block("a", 1, "xu_battery", text.encode(), 0) for text in texts)
+    return bound["has_bad_reading"].to_pylist()
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.text('a ,"\\', min_size=1), max_size=4))
+def test_fields_are_split_as_the_csv_module_splits_them(lines):
+    fields = split_lines(pa.array(lines, pa.string())).to_pylist()
+    assert fields == [next(csv.reader([line])) for line in lines]
+
+
+@settings(deadline=None)
 @given(st.text("0123456789+-. eEfx", min_size=1, max_size=6))
 def test_a_reading_is_a_number_exactly_if_python_reads_it(text):
-    line = {"file_path": "a", "line_no": 2, "line": text, "header": "xu_battery"}
-    (bound,) = bind_lines([pa.RecordBatch.from_pylist([line])])
     try:
         float(text)
     except ValueError:
-        assert bound["has_bad_reading"].to_pylist() == [True]
+        assert bad_readings(text) == [True]
     else:
-        assert bound["has_bad_reading"].to_pylist() == [False]
+        assert bad_readings(text) == [False]
+
+
+def test_a_reading_is_judged_alike_alone_and_beside_a_bad_one():
+    assert bad_readings("-nan(ind)") + bad_readings("-nan(ind)", "ERR", "1") == [True] * 3 + [False]
+
+
+@given(st.text("ab\r\n").map(str.encode), st.integers(1, 9))
+def test_blocks_of_any_size_hold_each_line_once_and_whole(content, size):
+    starts = range(0, len(content), size)
+    blocks = [read_block(io.BytesIO(content), "a", at, at + size).content for at in starts]
+    assert [line for block in blocks for line in io.BytesIO(block)] == list(io.BytesIO(content))
 
 
-@pytest.fixture(params=[1 << 20, 0], ids=["whole files", "split files"])
+@pytest.fixture(params=[1 << 20, 50], ids=["whole files", "split files"])
 def awkward_records(request, spark, tmp_path):
     folder = write_logs(tmp_path / "drop [1]", ALL_LOGS)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    yield LogFolder(spark, folder, whole_file_bytes=request.param).read()
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    return LogFolder(spark, folder, block_bytes=request.param).read()
 
 
 def test_each_file_is_judged_alone_and_bad_lines_are_located(awkward_records):
@@ -80,7 +98,7 @@ def test_columns_bind_by_name_and_missing_spellings_are_null(spark, tmp_path):
 
 def test_times_can_follow_another_pattern(spark, tmp_path):
     log = f"{HEADER}\n1,10/03/2024 02:30,0\n1,31/02/2024 02:30,0\n1,2024-03-10 02:30:00,0"
-    records = LogFolder(spark, write_logs(tmp_path, {"a.csv": log}), "dd/MM/yyyy HH:mm").read()
+    records = LogFolder(spark, write_logs(tmp_path, {"a.csv": log}), ["dd/MM/yyyy HH:mm"]).read()
     assert tuples(records.where("line_no > 0"), "line_no", "devicetime", "reason") == [
         (2, datetime(2024, 3, 10, 2, 30), None),
         (3, None, "devicetime"),
@@ -88,6 +106,34 @@ def test_times_can_follow_another_pattern(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("source", ["folder", "small blocks", "archive"])
+def test_each_log_keeps_to_the_format_of_its_first_time(spark, tmp_path, source):
+    times = {
+        "iso.csv": ["2024-03-10T02:30:00"],
+        "day first.csv": ["NA", "", "13/03/2024", "04/03/2024"],
+        "month first.csv": ["03/13/2024", "04/03/2024"],
+        "mixed.csv": ["10/03/2024", "2024-03-10 02:30:00"],
+    }
+    logs = {name: "\n".join([HEADER, *(f"1,{t},0" for t in each)]) for name, each in times.items()}
+    formats = [ISO, "dd/MM/yyyy", "MM/dd/yyyy"]
+    if source == "archive":
+        archive = pa.table({"file_path": list(logs), "content": list(map(str.encode, logs.values()))})
+        records = archived_records(spark.createDataFrame(archive), formats)
+    else:
+        block_bytes = 1 << 20 if source == "folder" else 8
+        records = LogFolder(spark, write_logs(tmp_path, logs), formats, block_bytes).read()
+    timed = records.where("devicetime IS NOT NULL OR reason IS NOT NULL")
+    assert tuples(timed, "file_path", "line_no", "devicetime", "reason") == [
+        ("day first.csv", 4, datetime(2024, 3, 13), None),
+        ("day first.csv", 5, datetime(2024, 3, 4), None),
+        ("iso.csv", 2, datetime(2024, 3, 10, 2, 30), None),
+        ("mixed.csv", 2, datetime(2024, 3, 10), None),
+        ("mixed.csv", 3, None, "devicetime"),
+        ("month first.csv", 2, datetime(2024, 3, 13), None),
+        ("month first.csv", 3, datetime(2024, 4, 3), None),
+    ]
+
+
 def test_flags_are_judged_on_all_records(spark, tmp_path):
     log = f"{HEADER},both,ones,gappy,blank,late,text\n" + "1,,0,0,1.0,0,,1,0\n" * 1_500
     folder = write_logs(tmp_path, {"a.csv": log + "1,,0,1,1.0,,,2,x\n"})

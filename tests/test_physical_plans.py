@@ -7,9 +7,18 @@ from pyspark.sql import DataFrame
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.sensor_checks import WATCHED_CHANNELS
 from axlewatch.operators.views import View
-from axlewatch.queries import dashboard, detection, inputs, maintenance, reports, samples
+from axlewatch.queries import (
+    dashboard,
+    detection,
+    estimates,
+    inputs,
+    maintenance,
+    reports,
+    samples,
+)
 from axlewatch.schema import CHANNELS
-from tests.builders import START, feature_frame, sample
+from axlewatch.sources.csv_logs import LogFolder
+from tests.builders import START, feature_frame, sample, write_logs
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -74,3 +83,27 @@ def test_a_date_range_prunes_stored_partitions(spark, warehouse, capsys):
     stored = warehouse.features().overwrite(with_date(feature_frame(spark, [sample(0)])))
     plan = plan_of(stored.where(View(START.date(), START.date()).in_range), capsys)
     assert re.search(r"PartitionFilters: .*date#\d+ >= 2024-04-01", plan)
+
+
+def test_a_folder_is_read_from_one_manifest_and_no_content_is_shuffled(spark, tmp_path, capsys):
+    folder = write_logs(tmp_path, {"a.csv": "devicetime", "_b.csv": "devicetime", "c.csv": ""})
+    plan = plan_of(LogFolder(spark, folder).read(), capsys)
+    assert [steps(plan, name) for name in ("Scan", "Exchange", "Join", "Arrow")] == [1, 1, 0, 1]
+    assert "ReadSchema: struct<file_path:string,length:bigint>" in plan
+
+
+def test_ticked_units_are_chosen_before_anything_is_scored(spark, fleet_dir, capsys):
+    plan = plan_of(dashboard.unit_filter(spark, fleet_dir), capsys)
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_sum")
+
+
+def test_estimated_baselines_need_no_window(spark, fleet_dir, capsys, monkeypatch):
+    monkeypatch.setattr("axlewatch.operators.estimates.staged", lambda rows, label: rows)
+    assert steps(plan_of(estimates.approx_median_mad(spark, fleet_dir), capsys), "Window") == 0
+
+
+def test_requests_never_join_on_the_unit_alone(spark, fleet_dir, capsys):
+    plan = plan_of(dashboard.view_kpis(spark, fleet_dir), capsys)
+    keys = [re.findall(r"(\w+)#", line) for line in re.findall("Left keys.*", plan)]
+    assert ["locoid", "date"] in keys and ["locoid"] not in keys
+    assert "view_request" not in plan

@@ -44,7 +44,7 @@ def test_refreshed_features_equal_rebuilt_ones(spark, warehouse, width):
     assert data_files(unaffected) == files
 
 
-def test_rescoring_survives_a_stop_at_every_table(spark, warehouse):
+def test_rescoring_survives_stops_and_refuses_a_used_name(spark, warehouse):
     warehouse.samples().merge(clean_frame(spark, REPLACED + STAYING))
     derived_tables.write_features(warehouse)
     derived_tables.write_scores(warehouse, detector=WITHOUT_FOREST)
@@ -70,3 +70,9 @@ def test_rescoring_survives_a_stop_at_every_table(spark, warehouse):
     rebuilt = scoring.detect_anomalies(feature_frame(spark, RESENT + STAYING), WITHOUT_FOREST)
     assert_same_rows(warehouse.scored().read().drop("date"), rebuilt)
     assert warehouse.samples().read().count() == len(STAYING) + 2
+
+    files = data_files(warehouse.path)
+    other = clean_frame(spark, [sample(0, source_file="e", xu_battery=80.0)])
+    with pytest.raises(refresh.DeliveryNameError, match="second"):
+        refresh.refresh_scores(warehouse, other, "second", detector=WITHOUT_FOREST)
+    assert data_files(warehouse.path) == files

@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from axlewatch.plans.ingest import ingest
+from axlewatch.plans.ingest import ingest, log_histories
+from axlewatch.queries import logs
 from axlewatch.sources import scratch
 from axlewatch.sources.csv_logs import LogFolder
 from axlewatch.sources.files import Folder
 from axlewatch.sources.sample_store import SampleStore
 from axlewatch.sources.tables import MissingTableError, StoredTable
 from tests.builders import DAY, clean_frame, data_files, sample, tuples, write_logs
+from tests.comparison import assert_same_rows, run_sql
 from tests.stops import Stop, stop_at
 
 FIRST, SECOND = date(2024, 4, 1), date(2024, 4, 2)
@@ -110,11 +112,92 @@ def test_undeclared_columns_widen_across_deliveries(spark, warehouse, tmp_path):
     deliver("b", "door,notch,cab_°C", "ajar,1,21.5")
     samples = warehouse.samples().read()
     assert tuples(samples, "source_file", "door", "notch", "cab_°c", "date_") == [
-        ("a", "1", 5, None, "today"),
+        ("a", "1.0", 5, None, "today"),
         ("b", "ajar", 1, 21.5, None),
     ]
 
 
+def test_a_header_with_thousands_of_names_stops_no_delivery(spark, warehouse, tmp_path):
+    header, record = "locoid,devicetime,faultnum", "1,2024-04-01 10:00:00,0"
+    names = ",".join(f"extra_{number}" for number in range(5_001))
+    files = {"good.csv": f"{header}\n{record}", "wide.csv": f"{header},{names}\n{record},1"}
+    assert ingest(LogFolder(spark, write_logs(tmp_path, files)).read(), warehouse).files_accepted == 2
+    samples = warehouse.samples().read()
+    assert tuples(samples, "source_file", "extra_0", "extra_5000") == [
+        ("good", None, None),
+        ("wide", 1, None),
+    ]
+
+
+def test_the_ledger_and_the_quarantine_outlast_later_deliveries(spark, warehouse, tmp_path):
+    def log(*days: int | str) -> str:
+        return "locoid,devicetime,faultnum\n" + "".join(f"1,2024-04-0{d} 10:00:00,0\n" for d in days)
+
+    def deliver(name: str, files: dict[str, str]) -> None:
+        ingest(LogFolder(spark, write_logs(tmp_path / name, files)).read(), warehouse, name)
+
+    # The days named x and y are made up to break their logs.
+    deliver("one", {"a.csv": log(1, 2), "b.csv": log("x"), "c.csv": log("x"), "d.csv": log(1)})
+    second = {"a.csv": log(1, 1), "c.csv": log(1), "d.csv": log("y", "y"), "e.csv": log()}
+    with stop_at(StoredTable, "replace"), pytest.raises(Stop):
+        deliver("two", second)
+    for _ in range(2):
+        deliver("two", second)
+    assert tuples(log_histories(warehouse)) == [
+        ("a.csv", 2, "loaded", 3, 1, 0),
+        ("b.csv", 1, "rejected", 0, 0, 1),
+        ("c.csv", 2, "repaired", 1, 0, 0),
+        ("d.csv", 2, "stale", 1, 1, 2),
+        ("e.csv", 1, "loaded", 0, 0, 0),
+    ]
+    deliver("three", {"b.csv": log(3)})
+    assert tuples(warehouse.ledger().quarantine(), "file_path", "line_no") == [
+        ("d.csv", 2),
+        ("d.csv", 3),
+    ]
+
+
+def test_compaction_keeps_every_row_and_survives_a_stop(spark, warehouse, two_logs, correction):
+    store, folder = warehouse.samples(), f"{warehouse.path}/samples"
+    for condition in ("source_file = 'a'", "source_file = 'b'"):
+        store.merge(two_logs.where(condition).where(F.col("date") == FIRST))
+    store.merge(two_logs.where(F.col("date") == SECOND))
+    rows, compact_date = store.read().toArrow(), data_files(f"{folder}/date={SECOND}")
+
+    # The old files of the date are gone by the time that the new ones are to be written.
+    with stop_at(StoredTable, "_writer"), pytest.raises(Stop):
+        store.compact()
+    store.compact()
+    assert_same_rows(store.read(), rows)
+    assert tuples(store.files_by_date(), "date", "files") == [(FIRST, 1), (SECOND, 1)]
+
+    files = data_files(folder)
+    store.compact()
+    assert compact_date < files == data_files(folder)
+    store.merge(correction)
+    assert stored(store) == CORRECTED
+
+
+def test_compaction_shares_a_huge_log_among_files_of_the_target_size(spark, warehouse):
+    store = warehouse.samples()
+    store.merge(clean_frame(spark, [sample(n / 50, xu_battery=n**0.5) for n in range(30_000)]))
+    small = [sample(0, source_file=str(number)) for number in range(60)]
+    SampleStore(spark, f"{warehouse.path}/samples", rows_per_lot=1).merge(clean_frame(spark, small))
+    store.compact(target_bytes=60_000)
+    ((_, files, size),) = store.files_by_date().collect()
+    assert 1 < files <= 1 + size / 30_000
+    assert store.read().count() == 30_060
+
+
+def test_a_compacted_store_holds_what_was_ingested(spark, fleet_dir):
+    compacted = logs.compact_sample_store(spark, fleet_dir).toArrow()
+    statement = f"""SELECT date, count(*) AS row_count, count(DISTINCT source_file) AS source_files,
+        count(DISTINCT locoid) AS units, min(devicetime) AS first_time, max(devicetime) AS last_time,
+        avg(xtempmotor1_1) AS avg_temp FROM ({logs.INGEST_CSV_FOLDER_SQL}) GROUP BY date"""
+    assert_same_rows(compacted.select(range(7)), run_sql(statement, fleet_dir))
+    assert set(compacted["files_after"].to_pylist()) == {1}
+
+
 def test_a_folder_without_logs_writes_nothing(spark, warehouse, tmp_path):
     folder = write_logs(tmp_path / "in", {"a.txt": "x"})
     delivery = ingest(LogFolder(spark, folder).read(), warehouse)
