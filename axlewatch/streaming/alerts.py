@@ -1,17 +1,16 @@
 """Raise the threshold alerts from a stream, and revise them when late samples arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.functions.rows import union_all
 from axlewatch.functions.windows import unit_history
 from axlewatch.operators import features, rules
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.measures import columns_read_by, measures_named
 from axlewatch.settings import DEFAULT_LIMITS, RuleLimits
 from axlewatch.sources.scratch import staged
-from axlewatch.sources.tables import StoredTable, bucket_table, dates_of
-from axlewatch.streaming.job import StreamJob
+from axlewatch.sources.tables import bucket_table, dates_of
+from axlewatch.streaming.job import BatchLog, StreamJob
 from axlewatch.streaming.running_totals import RunningTotals
 
 _MEASURES = measures_named(rules.RULE_MEASURES)
@@ -22,9 +21,9 @@ class RuleAlertStream(StreamJob):
     """A table with one row per unit, minute and broken rule. Alerts that prove wrong disappear.
 
     Two rules compare a minute with the unit's previous one, which may lie days back. So beside the
-    totals of every minute, the job keeps those of each unit's last minute of a day. That small
-    table supplies the predecessors, and tells which later day a changed day has an effect on. A
-    batch works out the alerts of only those days of those units again.
+    totals of every minute, the job keeps a calendar in which each unit's day with data is entered
+    once. It tells on which day a changed day's predecessor lies, and which later day the change has
+    an effect on. A batch reads and revises only those days of those units.
     """
 
     input_columns = columns_read_by(_MEASURES)
@@ -35,47 +34,58 @@ class RuleAlertStream(StreamJob):
         super().__init__(spark, folder)
         self._limits = limits
         self._totals = RunningTotals(spark, f"{folder}/totals", _MEASURES)
-        self._day_ends = [StoredTable(spark, f"{folder}/day_ends/{at}") for at in ("even", "odd")]
+        self._calendar = BatchLog(spark, f"{folder}/calendar")
         self._table = bucket_table(spark, f"{folder}/table")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = staged(with_date(features.bucket_totals(batch, _MEASURES)), "totals")
         self._totals.add(arrived, batch_id)
-        day_ends = self._update_day_ends(arrived, batch_id)
+        touched = arrived.select(*_UNIT_DAY).distinct()
+        days = staged(_with_adjacent_days(touched, self._enter(touched, batch_id)), "days")
 
-        stale = staged(_unit_days_to_revise(day_ends, arrived), "stale")
-        dates = dates_of(stale)
-        revised = self._totals.read(dates).join(stale, _UNIT_DAY, "left_semi")
-        totals = union_all([revised, day_ends.join(stale, _UNIT_DAY, "left_anti")])
+        totals = self._totals.read(dates_of(days)).join(days, _UNIT_DAY, "left_semi")
         minutes = features.with_temperature_rate(features.measures_from_totals(totals, _MEASURES))
+        stale = days.where("is_stale").select(*_UNIT_DAY)
         alerts = with_date(rules.rule_alerts(minutes, self._limits))
-        self._table.replace(stale, alerts.join(stale, _UNIT_DAY, "left_semi"), dates)
+        self._store(stale, staged(alerts.join(stale, _UNIT_DAY, "left_semi"), "alerts"))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("date")
 
-    def _update_day_ends(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Batches write two copies in turn, so a repeated one still finds the one before it."""
-        parts = arrived
-        if batch_id > 0:
-            parts = arrived.unionByName(self._day_ends[(batch_id - 1) % 2].read())
-        day_ends = with_date(features.merge_totals(_last_of_day(parts), _MEASURES))
-        return self._day_ends[batch_id % 2].overwrite(day_ends)
-
+    def _enter(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """Enter a batch's new days in the calendar, and return all days of its units."""
 
-def _last_of_day(totals: DataFrame) -> DataFrame:
-    """The rows of each unit's last minute per date, from all batches that had a part of it."""
-    last = F.max("ts").over(Window.partitionBy(*_UNIT_DAY))
-    return totals.withColumn("last", last).where("ts = last").drop("last")
+        def of_touched_units() -> DataFrame:
+            return self._calendar.read().join(touched.select("locoid"), "locoid", "left_semi")
 
-
-def _unit_days_to_revise(day_ends: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The dates on which a batch changed a unit, and that unit's next date with data."""
-    next_date = F.lead("date").over(unit_history().orderBy("date"))
+        new = touched
+        if batch_id > 0:
+            known = of_touched_units().where(f"batch_id < {batch_id}")
+            new = touched.join(known, _UNIT_DAY, "left_anti")
+        self._calendar.write(new, batch_id)
+        return of_touched_units()
+
+    def _store(self, stale: DataFrame, alerts: DataFrame) -> None:
+        """Replace the alerts of stale days, rewriting only the dates on which they differ."""
+        self._table.recover()
+        if not self._table.exists():
+            self._table.overwrite_partitions(alerts)
+            return
+        stored = self._table.read(dates_of(stale)).join(stale, _UNIT_DAY, "left_semi")
+        dates = dates_of(alerts.unionByName(stored).groupBy(*alerts.columns).count().where("count = 1"))
+        if dates:
+            self._table.replace(stale, alerts.where(F.col("date").isin(dates)), dates)
+
+
+def _with_adjacent_days(touched: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each touched day and the unit's next, which are stale, and its previous day, which is read."""
+    in_order = unit_history().orderBy("date")
+    around = F.array(F.lag("date").over(in_order), "date", F.lead("date").over(in_order))
     return (
-        day_ends.withColumn("next_date", next_date)
-        .join(arrived.select(*_UNIT_DAY).distinct(), _UNIT_DAY, "left_semi")
-        .selectExpr("locoid", "explode(array(date, next_date)) AS date")
+        calendar.withColumn("around", around)
+        .join(touched, _UNIT_DAY, "left_semi")
+        .select("locoid", F.posexplode("around").alias("place", "date"))
         .dropna()
-        .distinct()
+        .groupBy(*_UNIT_DAY)
+        .agg((F.max("place") > 0).alias("is_stale"))
     )

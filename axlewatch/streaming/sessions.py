@@ -1,6 +1,8 @@
 """Track each unit's periods of unbroken reporting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import bucket_start, plus_minutes, time_literal
@@ -8,7 +10,7 @@ from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.runs import group_into_runs
 from axlewatch.settings import DEFAULT_FEATURES
 from axlewatch.sources.scratch import staged
-from axlewatch.sources.tables import StoredTable
+from axlewatch.sources.tables import StoredTable, dates_of
 from axlewatch.streaming.job import StreamJob, with_batch_id
 
 _COUNTS = ("samples", "moving_samples", "fault_samples")
@@ -18,7 +20,8 @@ class SessionStream(StreamJob):
     """Sessions: a unit's samples with no pause above ``max_gap_minutes``, open ones included.
 
     The stored sessions are the state, so a late sample can extend one or join two at any time.
-    They are filed by the date on which they end, and a batch reads none that end before it begins.
+    They are filed by the date on which they end. A batch merges only the sessions that it comes
+    close to, and rewrites only their dates.
     """
 
     input_columns = ("locoid", "devicetime", "gpsspeed", "faultnum")
@@ -30,18 +33,45 @@ class SessionStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._table.recover()
-        spans = staged(self._spans(batch), "spans")
-        (earliest,) = spans.agg(F.min("start_time")).first()
-        written_by = {}
-        if earliest is not None and self._table.exists():
-            first_date = F.to_date(plus_minutes(time_literal(earliest), -self._max_gap_minutes))
-            stored = self._table.read().where(F.col("date") >= first_date)
-            written_by = dict(stored.groupBy("date").max("batch_id").collect())
-            spans = spans.unionByName(stored.drop("date", "batch_id"))
+        arrived = staged(self._merge(self._spans(batch)), "sessions")
+
+        def filed(sessions: DataFrame) -> DataFrame:
+            return with_date(with_batch_id(sessions, batch_id), "end_time")
+
+        if not self._table.exists():
+            self._table.overwrite_partitions(filed(arrived))
+            return
+        (earliest,) = arrived.agg(F.min("start_time")).first()
+        if earliest is None:
+            return
+        joined = staged(self._within_reach(arrived, earliest), "joined")
         # A rewrite takes effect whole or not at all, so one row shows that a batch is already in.
-        if batch_id not in written_by.values():
-            sessions = with_batch_id(self._merge(spans), batch_id)
-            self._table.rewrite_partitions(with_date(sessions, "end_time"), list(written_by))
+        if joined.where(F.col("batch_id") == batch_id).isEmpty():
+            merged = filed(self._merge(arrived.unionByName(joined.select(*arrived.columns))))
+            dates = dates_of(merged.unionByName(joined))
+            self._table.replace(joined.select("locoid", "start_time"), merged, dates)
+
+    def _within_reach(self, arrived: DataFrame, earliest: datetime) -> DataFrame:
+        """The stored sessions that no long pause separates from an arrived one."""
+        gap = self._max_gap_minutes
+
+        def days(first: str, last: str) -> Column:
+            return F.explode(F.sequence(F.to_date(first), F.to_date(last)))
+
+        reach = arrived.select(
+            F.col("locoid").alias("unit"),
+            plus_minutes(F.col("start_time"), -gap).alias("since"),
+            plus_minutes(F.col("end_time"), gap).alias("until"),
+        ).withColumn("reached", days("since", "until"))
+        touches = "locoid = unit AND day = reached AND end_time >= since AND start_time <= until"
+        return (
+            self._table.read()
+            .where(F.col("date") >= F.to_date(plus_minutes(time_literal(earliest), -gap)))
+            .withColumn("day", days("start_time", "end_time"))
+            .join(reach, F.expr(touches), "left_semi")
+            .drop("day")
+            .distinct()
+        )
 
     def _spans(self, samples: DataFrame) -> DataFrame:
         """Samples rolled up by slices of time too short to hold the end of a session."""

@@ -1,10 +1,13 @@
 """Streams must reach the same tables whatever the batching, the order and the stops."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import plus_minutes, time_literal
+from axlewatch.plans.ingest import ingest
+from axlewatch.plans.warehouse import Warehouse
 from axlewatch.queries import inputs, streams
 from axlewatch.sources.csv_logs import LogFolder
 from axlewatch.streaming.alerts import RuleAlertStream
@@ -16,7 +19,17 @@ from axlewatch.streaming.positions import PositionStream
 from axlewatch.streaming.replay import replay_samples
 from axlewatch.streaming.routing import LateSampleRouter
 from axlewatch.streaming.sessions import SessionStream
-from tests.builders import DAY, at, feature_frame, raw_frame, sample, series, tuples, write_logs
+from tests.builders import (
+    DAY,
+    at,
+    data_files,
+    feature_frame,
+    raw_frame,
+    sample,
+    series,
+    tuples,
+    write_logs,
+)
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import stop_at
 
@@ -102,6 +115,19 @@ def test_a_late_sample_leaves_the_alerts_of_other_units_and_days(spark, folder,
     assert after == [(1, at(0), "LOW_BATTERY", 70), *before[1:]]
 
 
+@pytest.mark.parametrize("job_type", [RuleAlertStream, SessionStream])
+def test_a_late_sample_writes_only_for_its_own_date(folder, spark, deliver, job_type):
+    job = job_type(spark, folder)
+    days = [sample(day * DAY, locoid=unit, xu_battery=80.0) for unit in (1, 2) for day in range(20)]
+    deliver(job, days)
+    before = data_files(folder)
+    assert len(deliver(job, [sample(60, xu_battery=70.0)])) == len(days) + 1
+
+    after = data_files(folder)
+    assert {path.parent.name for path in before ^ after} == {f"date={at(0).date()}"}
+    assert sum(pq.read_metadata(path).num_rows for path in after - before) <= 4
+
+
 def test_streamed_minutes_do_not_move_the_baselines(spark, folder, deliver):
     job = MadScoreStream(spark, folder)
     job.learn(feature_frame(spark, series("xuprim_1", range(11))))
@@ -177,7 +203,7 @@ def test_a_watched_folder_takes_each_log_once(spark, warehouse, tmp_path):
 
     # The damaged log is made up for the test.
     drop = write_logs(tmp_path / "drop", {"a.csv": log(1), "damaged.csv": log(1) + "x,,0"})
-    job = LogWatch(LogFolder(spark, drop, whole_file_bytes=500), warehouse)
+    job = LogWatch(LogFolder(spark, drop, block_bytes=500), warehouse)
     job.watch(files_per_batch=1).awaitTermination()
     later = {"large [1].csv": log(50), "old/b.csv": log(1), "empty.csv": "", "_c.csv": log(2)}
     write_logs(tmp_path / "drop", later)
@@ -195,3 +221,20 @@ def test_a_watched_folder_takes_each_log_once(spark, warehouse, tmp_path):
         ("large [1].csv", True),
     ]
     assert ("damaged.csv", "x,,0") in tuples(job.rejected_lines(), "file_path", "line")
+
+
+def test_the_streamed_store_equals_the_batch_store(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("axlewatch.streaming.log_watch.DELIVERIES_PER_COMPACTION", 2)
+    header = "locoid,devicetime,faultnum,crew,door,load,notch"
+    values = {"a 10:15.csv": "007,1.0,2.50,+1", "b.csv": "K12,5,3,7", "_c.csv": "1,0,full,0"}
+    drop = LogFolder(spark, write_logs(tmp_path / "drop", {}))
+    job = LogWatch(drop, warehouse)
+    for name, extras in values.items():
+        write_logs(tmp_path / "drop", {name: f"{header},{name[:2]}\n1,{at(0)},0,{extras}"})
+        job.watch().awaitTermination()
+
+    at_once = Warehouse(spark, str(tmp_path / "at once"))
+    ingest(drop.read(), at_once)
+    assert_same_rows(job.read(), at_once.samples().read())
+    assert tuples(job.read(), "crew", "door", "load", "notch")[0] == ("007", 1.0, "2.50", 1)
+    assert tuples(warehouse.samples().files_by_date(), "files") == [(2,)]
