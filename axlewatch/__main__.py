@@ -1,17 +1,28 @@
-"""Command line: ``python -m axlewatch {run,refresh,watch,stream,dashboard} ...``."""
+"""Command line: ``python -m axlewatch {run,refresh,score,watch,compact,stream,dashboard} ...``."""
 
 import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 
+from axlewatch.functions.csv_text import ISO
 from axlewatch.plans.dashboard import dashboard_tables
+from axlewatch.plans.given_features import require_apart, score_feature_table
 from axlewatch.plans.stages import STAGES, FleetJob, StageError
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.session import build_session
-from axlewatch.settings import DEFAULT_DETECTOR, FeatureSettings
+from axlewatch.settings import (
+    DEFAULT_DETECTOR,
+    DetectorSettings,
+    FeatureSettings,
+    ForestSettings,
+    MadSettings,
+    RuleLimits,
+)
 from axlewatch.sources.csv_logs import LogFolder
+from axlewatch.sources.sample_store import TARGET_FILE_BYTES
 from axlewatch.sources.tables import MissingTableError
 from axlewatch.streaming.alerts import RuleAlertStream
 from axlewatch.streaming.buckets import FaultWindowStream, FeatureStream, MadScoreStream
@@ -36,10 +47,22 @@ STREAMS = {
 }
 
 
+def _detector(options: argparse.Namespace) -> DetectorSettings:
+    return DetectorSettings(
+        RuleLimits(**{limit.name: getattr(options, limit.name) for limit in fields(RuleLimits)}),
+        MadSettings(threshold=options.mad_threshold),
+        ForestSettings(contamination=options.contamination),
+    )
+
+
 def _fleet_job(warehouse: Warehouse, options: argparse.Namespace) -> FleetJob:
-    settings = FeatureSettings(options.width_minutes)
     return FleetJob(
-        warehouse.spark, options.input, warehouse.path, settings, time_format=options.time_format
+        warehouse.spark,
+        options.input,
+        warehouse.path,
+        FeatureSettings(options.width_minutes),
+        _detector(options),
+        options.time_format or [ISO],
     )
 
 
@@ -54,8 +77,25 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     logger.info("changed alarms: %s", dict(changes.groupBy("change").count().collect()))
 
 
+def _score(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    spark = warehouse.spark
+    if options.reports:
+        require_apart(spark, options.features, options.reports)
+    _, reports = score_feature_table(spark, options.features, options.output, _detector(options))
+    if options.reports:
+        Warehouse(spark, options.reports).publish(".", reports)
+        return
+    for name, report in reports.items():
+        print(name)
+        report.show(truncate=False)
+
+
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    warehouse.samples().compact(options.target_mib << 20)
+
+
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    logs = LogFolder(warehouse.spark, options.input, options.time_format)
+    logs = LogFolder(warehouse.spark, options.input, options.time_format or [ISO])
     LogWatch(logs, warehouse).watch(options.every).awaitTermination()
 
 
@@ -85,6 +125,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--name", required=True, help="names the list of changed alarms")
     refresh.set_defaults(action=_refresh)
 
+    score = commands.add_parser("score", help="score and report on any Parquet feature table")
+    score.add_argument("--features", required=True, help="Parquet file or folder to read")
+    score.add_argument("--output", required=True, help="folder to replace by the scored table")
+    score.add_argument("--reports", help="folder for the six reports; by default they are shown")
+    score.set_defaults(action=_score)
+
+    compact = commands.add_parser("compact", help="merge the small files of the sample store")
+    compact.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20)
+    compact.set_defaults(action=_compact)
+
     watch = commands.add_parser("watch", help="ingest CSV logs as they arrive")
     watch.set_defaults(action=_watch)
 
@@ -102,12 +152,23 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, refresh, watch):
         command.add_argument("--input", required=command is not run, help="folder of CSV logs")
-        command.add_argument("--time-format", help="Spark datetime pattern, if times are not ISO")
+        command.add_argument(
+            "--time-format",
+            action="append",
+            help=f"{ISO} (the default) or a Spark datetime pattern; repeat it to allow several",
+        )
+    for command in (run, refresh, score):
+        defaults = {limit.name: limit.default for limit in fields(RuleLimits)}
+        defaults["mad_threshold"] = DEFAULT_DETECTOR.mad.threshold
+        defaults["contamination"] = DEFAULT_DETECTOR.forest.contamination
+        for name, value in defaults.items():
+            option = f"--{name.replace('_', '-')}"
+            command.add_argument(option, type=float, default=value, help=f"default: {value}")
     for command in (run, refresh):
         command.add_argument("--width-minutes", type=int, default=1, help="width of a bucket")
     for command in (watch, stream):
         command.add_argument("--every", help="e.g. '1 minute'; by default, stop when caught up")
-    for command in commands.choices.values():
+    for command in (run, refresh, watch, compact, stream, dashboard):
         command.add_argument("--output", required=True, help="folder that holds the tables")
     return parser
 
@@ -119,7 +180,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         options.action(Warehouse(build_session(), options.output), options)
-    except (StageError, MissingTableError) as error:
+    except (StageError, MissingTableError, ValueError) as error:
         logger.error("%s", error)
         return 1
     return 0

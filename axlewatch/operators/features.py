@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import bucket_start
 from axlewatch.functions.windows import change
-from axlewatch.operators.measures import Measure, Total, measures_named, totals_of
+from axlewatch.operators.measures import MEASURE_NAMES, Measure, Total, measures_named, totals_of
 from axlewatch.settings import DEFAULT_FEATURES, MOVING_SHARE, FeatureSettings
 
 BUCKET_KEY = ["locoid", "ts"]
+FEATURE_COLUMNS = (*BUCKET_KEY, *MEASURE_NAMES, "energy_efficiency", "temp_motor1_1_rate")
 
 # How each kind of total is aggregated from samples.
 _TOTAL_SQL = {

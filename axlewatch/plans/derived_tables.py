@@ -86,9 +86,13 @@ def write_reports(
     """Write the six reports on the stored features, and return them by name."""
     stored = warehouse.features(settings).read()
     summary = warehouse.table(UNIT_SUMMARY_TABLE).overwrite(reports.unit_summary(stored))
-    tables = {name: report(summary) for name, report in UNIT_REPORTS.items()}
-    tables["sensor_ranges"] = reports.sensor_range_report(stored)
-    return warehouse.publish("reports", tables)
+    return warehouse.publish("reports", six_reports(stored, summary))
+
+
+def six_reports(minutes: DataFrame, unit_summary: DataFrame) -> dict[str, DataFrame]:
+    """The six reports by name, from a feature table and its stored summary per unit."""
+    tables = {name: report(unit_summary) for name, report in UNIT_REPORTS.items()}
+    return tables | {"sensor_ranges": reports.sensor_range_report(minutes)}
 
 
 def read_reports(warehouse: Warehouse) -> dict[str, DataFrame]:

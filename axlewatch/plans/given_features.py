@@ -1,0 +1,47 @@
+"""Score and report on a feature table that lies anywhere, as plain Parquet."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from axlewatch.operators import reports, scoring
+from axlewatch.operators.features import FEATURE_COLUMNS
+from axlewatch.plans.derived_tables import six_reports
+from axlewatch.settings import DEFAULT_DETECTOR, DetectorSettings
+from axlewatch.sources.files import Folder, literal_path
+from axlewatch.sources.scratch import scratch_scope, staged
+from axlewatch.sources.tables import MissingTableError
+
+
+def score_feature_table(
+    spark: SparkSession,
+    features_path: str,
+    output_path: str,
+    detector: DetectorSettings = DEFAULT_DETECTOR,
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Overwrite ``output_path`` with the scored table, and return it with the six reports.
+
+    ``features_path`` is a Parquet file or folder with the feature columns in any order, and is only
+    read. If it is missing or overlaps the output, nothing is written.
+    """
+    if not Folder(spark, features_path).has("."):
+        raise MissingTableError(f"there is no feature table at {features_path}")
+    require_apart(spark, features_path, output_path)
+    features = spark.read.parquet(literal_path(features_path)).select(*FEATURE_COLUMNS)
+    # Tables from other tools may mark missing values as NaN, which would exceed every upper limit.
+    features = features.replace(float("nan"), None, _fractional_columns(features))
+
+    with scratch_scope():
+        scored = scoring.detect_anomalies(features, detector)
+        scored.write.parquet(output_path, "overwrite", compression="zstd")
+    summary = staged(reports.unit_summary(features), "unit-summary")
+    return spark.read.parquet(literal_path(output_path)), six_reports(features, summary)
+
+
+def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Raise ``ValueError`` if one of the paths is the other or lies within it."""
+    one, other = (f"{Folder(spark, path).uri().rstrip('/')}/" for path in (input_path, output_path))
+    if one.startswith(other) or other.startswith(one):
+        raise ValueError(f"writing to {output_path} would change the input {input_path}")
+
+
+def _fractional_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind in ("float", "double")]

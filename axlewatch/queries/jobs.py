@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlewatch.operators.measures import columns_read_by, measures_named
-from axlewatch.operators.scoring import measures_read_by
 from axlewatch.plans import derived_tables, refresh
+from axlewatch.plans.given_features import score_feature_table
 from axlewatch.plans.stages import FleetJob
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.queries import inputs
@@ -17,10 +16,28 @@ from axlewatch.queries.common_sql import (
 )
 from axlewatch.queries.logs import drop_folder
 from axlewatch.queries.samples import warehouse_with_samples
-from axlewatch.settings import WITHOUT_FOREST, FeatureSettings
-from axlewatch.sources.sample_store import REPLACEMENT_KEY
+from axlewatch.settings import (
+    WITHOUT_FOREST,
+    DetectorSettings,
+    ForestSettings,
+    MadSettings,
+    RuleLimits,
+)
 from axlewatch.sources.scratch import scratch_folder, scratch_scope
 
+# A detector to try beside the default one: mostly stricter, but more tolerant of quick changes.
+TRIAL_DETECTOR = DetectorSettings(
+    RuleLimits(
+        temp_motor_max=110.0,
+        temp_motor_rate_max=8.0,
+        current_std_max=40.0,
+        battery_min=95.0,
+        speed_jump_max=25.0,
+    ),
+    MadSettings(threshold=3.0),
+    ForestSettings(contamination=0.02),
+)
+
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take CSV logs through all four stages, and return the core of the stored scored table."""
@@ -77,6 +94,18 @@ SELECT 'analysis',
 FROM minutes"""
 
 
+def score_given_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the features as plain Parquet, then score and report on that with other settings."""
+    folder = scratch_folder(spark, "trial")
+    inputs.minutes(spark, data_dir).write.parquet(f"{folder}/features")
+    scored, reports = score_feature_table(
+        spark, f"{folder}/features", f"{folder}/scored", TRIAL_DETECTOR
+    )
+    Warehouse(spark, folder).publish("reports", reports)
+    flags = ["anomaly_rule", "anomaly_mad", "anomaly_ml"]
+    return scored.select("locoid", "ts", *flags, "anomaly_types", "anomaly_score", "is_anomaly")
+
+
 def refresh_features_after_resend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table, apply ``telemetry_resent`` to it in place, and return it."""
     warehouse = warehouse_with_samples(spark, data_dir)
@@ -96,18 +125,12 @@ REFRESH_FEATURES_AFTER_RESEND_SQL = f"WITH {_MERGED_MINUTES_SQL} FROM minutes"
 
 
 def rescore_after_resend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score ``telemetry``, apply ``telemetry_resent``, and list the alarms that changed.
-
-    The stored tables hold only the channels and measures that the alarms depend on.
-    """
-    settings = FeatureSettings(measures=measures_read_by(WITHOUT_FOREST))
-    columns = [*REPLACEMENT_KEY, *columns_read_by(measures_named(settings.measures))]
-    warehouse = Warehouse.temporary(spark)
-    warehouse.samples().merge(inputs.samples(spark, data_dir).select(*columns))
-    derived_tables.write_features(warehouse, settings)
-    derived_tables.write_scores(warehouse, settings, WITHOUT_FOREST)
-    resent = inputs.samples(spark, data_dir, "telemetry_resent").select(*columns)
-    return refresh.refresh_scores(warehouse, resent, "resent", settings, WITHOUT_FOREST)
+    """Score ``telemetry``, apply ``telemetry_resent``, and list the alarms that changed."""
+    warehouse = warehouse_with_samples(spark, data_dir)
+    derived_tables.write_features(warehouse)
+    derived_tables.write_scores(warehouse, detector=WITHOUT_FOREST)
+    resent = inputs.samples(spark, data_dir, "telemetry_resent")
+    return refresh.refresh_scores(warehouse, resent, "resent", detector=WITHOUT_FOREST)
 
 
 RESCORE_AFTER_RESEND_SQL = f"""

@@ -4,7 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlewatch.operators import faults, geography, incidents, sensor_checks, timelines
+from axlewatch.operators import faults, geography, incidents, reliability, sensor_checks, timelines
 from axlewatch.operators.measures import MOTORS
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.queries import inputs
@@ -312,3 +312,27 @@ FEATURE_CORRELATIONS_SQL = f"WITH {MINUTES_SQL} " + " UNION ALL ".join(
     FROM minutes WHERE pct_moving > 0.5"""
     for a, b in combinations(sorted(FOREST_FEATURES), 2)
 )
+
+
+def fault_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's chance of working beyond so many minutes without a fault."""
+    return reliability.fault_free_survival(inputs.minutes(spark, data_dir))
+
+
+FAULT_FREE_SURVIVAL_SQL = f"""
+WITH {MINUTES_SQL},
+numbered AS (
+    SELECT locoid, fault_count, row_number() OVER (PARTITION BY locoid ORDER BY ts) AS place,
+        place - row_number() OVER (PARTITION BY locoid, fault_count = 0 ORDER BY ts) AS spell,
+        count(*) OVER (PARTITION BY locoid) AS last_place
+    FROM minutes
+),
+lengths AS (
+    SELECT spell_minutes, sum(count(*)) OVER (ORDER BY spell_minutes DESC)::BIGINT AS at_risk,
+        count(*) FILTER (fails) AS failed, count(*) FILTER (NOT fails) AS unfinished
+    FROM (
+        SELECT count(*) AS spell_minutes, max(place) < max(last_place) AS fails
+        FROM numbered WHERE fault_count = 0 GROUP BY locoid, spell
+    ) GROUP BY spell_minutes
+)
+SELECT *, product(1 - failed / at_risk) OVER (ORDER BY spell_minutes) AS survival FROM lengths"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from axlewatch.models import fleet_forest, forest_inputs, motor_heat, unit_forests
+from axlewatch.operators import reliability
 from axlewatch.operators.cleaning import clean_samples
 from axlewatch.operators.features import build_features
 from axlewatch.plans import training
@@ -64,6 +65,33 @@ def stored_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_with_stored_forests(later, warehouse)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each unit's model features have shifted since the days its models learned from."""
+    return reliability.feature_drift(inputs.minutes(spark, data_dir), inputs.HELD_OUT_FROM)
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH {MINUTES_SQL},
+sides AS (
+    SELECT locoid, feature, list(value) FILTER (NOT is_later) AS earlier,
+        list(value) FILTER (is_later) AS later
+    FROM (
+        SELECT locoid, ts >= '{inputs.HELD_OUT_FROM}' AS is_later,
+            {each("#::FLOAT::DOUBLE AS #", FOREST_FEATURES)}
+        FROM minutes WHERE pct_moving > 0.5
+    ) UNPIVOT (value FOR feature IN ({each("#", FOREST_FEATURES)}))
+    GROUP BY ALL
+)
+SELECT locoid, feature, len(earlier) AS n_before, len(later) AS n_after,
+    list_median(earlier) AS median_before, list_median(later) AS median_after,
+    list_max([
+        abs(len([v FOR v IN earlier IF v <= x]) / len(earlier)
+            - len([v FOR v IN later IF v <= x]) / len(later))
+        FOR x IN earlier || later
+    ]) AS drift
+FROM sides WHERE earlier IS NOT NULL AND later IS NOT NULL"""
+
+
 def operating_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's regime, out of four learned from speed, current and brake pressure."""
     return training.train_regimes(inputs.minutes(spark, data_dir), Warehouse.temporary(spark))

@@ -11,10 +11,26 @@ from axlewatch.operators.features import build_features
 from axlewatch.plans import derived_tables
 from axlewatch.plans.dashboard import dashboard_tables, headline
 from axlewatch.plans.stages import FleetJob, StageError
-from axlewatch.queries import jobs, logs
+from axlewatch.plans.warehouse import Warehouse
+from axlewatch.queries import dashboard, jobs, logs
+from axlewatch.queries.common_sql import SCORED_SQL
+from axlewatch.queries.reports import descriptive_reports
+from axlewatch.schema import CHANNELS
 from axlewatch.sources.tables import MissingTableError
 from axlewatch.streaming.buckets import MadScoreStream
-from tests.builders import at, column, data_files, from_arrow, raw_frame, sample, tuples, write_logs
+from tests.builders import (
+    NAN,
+    at,
+    column,
+    data_files,
+    feature_frame,
+    from_arrow,
+    raw_frame,
+    sample,
+    series,
+    tuples,
+    write_logs,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -88,7 +104,7 @@ def test_a_corrected_log_reaches_the_scores_and_the_reports(warehouse, tmp_path)
     refresh = ["refresh", "--name", "recalibrated"]
     assert deliver(refresh, 70) == 1
     assert not Path(warehouse.path).exists()
-    assert deliver(["run"], 130) == 0
+    assert deliver(["run", "--temp-motor-max", "100"], 110) == 0
     assert deliver(refresh, 70) == 0
     changes = warehouse.table("alarm_changes/recalibrated").read()
     assert tuples(changes) == [(1, at(0), "HIGH_TEMP", "", "cleared")]
@@ -144,3 +160,53 @@ def test_dashboard_pages_are_written_for_the_chosen_units(finished):
 def test_the_dashboard_reports_a_missing_scored_table(warehouse):
     with pytest.raises(MissingTableError, match="scored"):
         dashboard_tables(warehouse)
+
+
+@pytest.mark.parametrize(
+    ("query", "widths"),
+    [
+        (descriptive_reports, {"features": 58}),
+        (dashboard.dashboard_default_view, {"scored": 65}),
+        (jobs.rescore_after_resend, {"features": 58, "scored": 65}),
+    ],
+)
+def test_jobs_store_whole_tables(spark, awkward_dir, warehouse, monkeypatch, query, widths):
+    monkeypatch.setattr(Warehouse, "temporary", lambda _: warehouse)
+    query(spark, awkward_dir)
+    for name, width in widths.items():
+        assert len(getattr(warehouse, name)().read().drop("date").columns) == width
+    if query is jobs.rescore_after_resend:
+        assert set(CHANNELS) <= set(warehouse.samples().read().columns)
+
+
+def test_a_plain_parquet_table_is_scored_with_the_given_limits(spark, tmp_path):
+    features, scored, reports = (str(tmp_path / name) for name in ("in [1]", "out", "reports"))
+    command = ["score", "--features", features, "--output", scored, "--battery-min", "95"]
+    assert main(command) == 1
+    assert not Path(scored).exists()
+
+    minutes = feature_frame(spark, series("xu_battery", [94.0, 95.0]))
+    minutes = minutes.fillna(NAN, ["temp_motor1_1_max", "current_u_std"])
+    minutes.select(*reversed(minutes.columns)).write.parquet(features)
+    given = data_files(features)
+    assert main([*command, "--output", str(tmp_path)]) == 1
+    assert main([*command, "--reports", reports]) == 0
+
+    assert len(spark.read.parquet(scored).columns) == 65
+    assert column(spark.read.parquet(scored), "anomaly_types") == ["LOW_BATTERY", ""]
+    assert {path.name for path in Path(reports).iterdir()} == set(derived_tables.REPORT_NAMES)
+    assert data_files(features) == given
+
+
+def test_trial_settings_reach_all_three_layers(spark, fleet_dir):
+    scored = jobs.score_given_feature_table(spark, fleet_dir).toArrow()
+    clauses = SCORED_SQL.replace("z_score > 3.5", "z_score > 3")
+    for default, trial in {120: 110, 5: 8, 50: 40, 90: 95, 20: 25}.items():
+        clauses = clauses.replace(f"1, {default})", f"1, {trial})")
+    layers = run_sql(f"WITH {clauses} SELECT locoid, ts, anomaly_rule, anomaly_mad FROM scored", fleet_dir)
+    assert_same_rows(scored.select(range(4)), layers)
+
+    flagged = "SELECT locoid, count(*) AS n FROM scored WHERE anomaly_ml = 1 GROUP BY 1"
+    two_percent = f"""WITH {clauses} SELECT locoid, ceil((count(*) - 1) / 50)::BIGINT AS n
+        FROM minutes WHERE pct_moving > 0.5 GROUP BY 1 HAVING count(*) > 50"""
+    assert_same_rows(run_sql(flagged, scored=scored), run_sql(two_percent, fleet_dir))
