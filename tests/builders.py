@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from axlewatch.operators.cleaning import clean_samples
-from axlewatch.operators.features import build_features
+from axlewatch.operators.features import FEATURE_COLUMNS, build_features
 from axlewatch.schema import CHANNELS
 
 START = datetime(2024, 4, 1, 10)
@@ -63,6 +63,20 @@ def feature_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return build_features(clean_frame(spark, rows))
 
 
+def minute(minutes: int, tags: str = "", score: int = 0, **values) -> dict:
+    """A scored minute of unit 1, standing and without a fault unless ``values`` say otherwise."""
+    flags = {"anomaly_rule": score // 3, "anomaly_mad": score % 3 // 2, "anomaly_ml": score % 3 % 2}
+    scoring = {"anomaly_types": tags, "anomaly_score": score, "is_anomaly": int(score >= 2)}
+    defaults = {"locoid": 1, "sample_count": 1, "fault_count": 0, "pct_moving": 0}
+    return {**defaults, **flags, **scoring, "ts": at(minutes), **values}
+
+
+def minute_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    types = dict.fromkeys(FEATURE_COLUMNS, pa.float64()) | dict.fromkeys(minute(0), pa.int64())
+    types |= {"ts": pa.timestamp("us"), "anomaly_types": pa.string(), "pct_moving": pa.float64()}
+    return from_arrow(spark, pa.Table.from_pylist(list(rows), pa.schema(types)))
+
+
 def column(rows: DataFrame, name: str, order: str = "ts") -> list:
     """The values of one column, sorted by another."""
     return [row[0] for row in rows.orderBy(order).select(name).collect()]

@@ -33,16 +33,23 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def fleet_dir() -> str:
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def fleet_dir(data_root: str) -> str:
     """A month of a fleet of some forty units."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def awkward_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small fleet with odd rows added to every table."""
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_fleet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    write_awkward_fleet(os.path.join(data_root, "sf0.001"), folder)
     return str(folder)
 
 
