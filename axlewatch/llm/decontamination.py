@@ -12,7 +12,7 @@ from axlewatch.llm.positional_index import (
     write_index,
 )
 from axlewatch.llm.text import text_or_empty, words_of
-from axlewatch.sources.scratch import scratch_folder, staged
+from axlewatch.sources.scratch import scratch_folder, staged, staged_result
 
 WINDOW_WORDS = 10
 
@@ -45,7 +45,33 @@ def find_contamination(
     none are each judged by their own text. A null text has no words. An item without an id gives
     spans but is not listed, and a repeated item is listed once.
     """
-    postings = _indexed(documents)
+    return _overlaps(documents, benchmark, width, slack).drop("text_hash")
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slack: int = 0
+) -> DataFrame:
+    """The rows, with all their columns, in which :func:`find_contamination` finds no span."""
+    contaminated = _overlaps(documents, benchmark, width, slack).where(F.size("spans") > 0)
+    return join_listed(documents, contaminated, "left_anti")
+
+
+def _overlaps(documents: DataFrame, benchmark: DataFrame, width: int, slack: int) -> DataFrame:
+    """Search an index that lasts only until the result is stored."""
+    spark = documents.sparkSession
+
+    def search() -> DataFrame:
+        path = f"{scratch_folder(spark, 'index')}/postings"
+        write_index(documents, path)
+        return contamination_in_index(read_index(spark, path), benchmark, width, slack)
+
+    return staged_result(spark, search, "overlaps")
+
+
+def contamination_in_index(
+    postings: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slack: int = 0
+) -> DataFrame:
+    """:func:`find_contamination`, plus ``text_hash``, from an index kept for many benchmarks."""
     windows = staged(benchmark_windows(benchmark, width), "windows")
     found = staged(find_phrases(postings, windows, slack), "occurrences")
     document = F.struct(*DOCUMENT).alias("document")
@@ -62,30 +88,13 @@ def find_contamination(
         .select(document, "n_words")
         .join(staged(hits, "hits"), "document", "left")
         .select(
-            "document.doc_id",
+            "document.*",
             "n_words",
             *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")),
         )
     )
 
 
-def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slack: int = 0
-) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_contamination` finds no span."""
-    windows = staged(benchmark_windows(benchmark, width), "windows")
-    found = find_phrases(_indexed(documents), windows, slack)
-    contaminated = staged(found.select(*DOCUMENT).distinct(), "contaminated")
-    return join_listed(documents, contaminated, "left_anti")
-
-
-def _indexed(documents: DataFrame) -> DataFrame:
-    spark = documents.sparkSession
-    path = f"{scratch_folder(spark, 'index')}/postings"
-    write_index(documents, path)
-    return read_index(spark, path)
-
-
 def _spans(found: DataFrame) -> DataFrame:
     """Merge each document's occurrences that overlap or touch."""
     in_order = Window.partitionBy("document").orderBy("first", "last")

@@ -22,7 +22,7 @@ from axlewatch.llm.path_forest import plan_forests
 from axlewatch.llm.shingles import shingle_sets
 from axlewatch.llm.text import text_hash, text_or_empty
 from axlewatch.operators.components import connected_components
-from axlewatch.sources.scratch import staged
+from axlewatch.sources.scratch import staged, staged_result
 
 _SHINGLES_PER_PLACE = 1024
 
@@ -90,6 +90,10 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``n_shingles`` of each row, and the ``keeper`` of its group."""
+    return staged_result(documents.sparkSession, lambda: _join(documents, similarity), "groups")
+
+
+def _join(documents: DataFrame, similarity: Similarity) -> DataFrame:
     width = similarity.shingle_words
     forest, deeper = plan_forests(
         similarity.threshold, similarity.recall, similarity.depth, similarity.seed
@@ -124,8 +128,11 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE) / similarity.leaf_sets
     members = sets.select("set_id", weight.alias("weight"), F.explode("nodes").alias("node"))
     threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
-    links = spanning_links(members, fetch_shingles, deeper, threshold)
+    return _with_keepers(rows, sets, spanning_links(members, fetch_shingles, deeper, threshold))
+
 
+def _with_keepers(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each row the least ``keeper`` among the sets that links connect to its own."""
     components = connected_components(links).toDF("set_id", "component")
     labelled = sets.join(components, "set_id", "left").select(
         "fingerprint", "keeper", F.coalesce("component", "set_id").alias("component")
