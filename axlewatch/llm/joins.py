@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from axlewatch.llm.text import text_hash
 
-_BROADCAST_ROWS = 500_000
+_BROADCAST_BYTES = 32 * 1024 * 1024
 _BITMAP_WORDS = 1 << 20
 
 
@@ -22,9 +22,10 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     )
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Narrow, stored rows, marked for broadcast if a count shows them to be few."""
-    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Stored rows, marked for broadcast if they measure little. Otherwise a join shuffles them."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(rows) if (size or 0) <= _BROADCAST_BYTES else rows
 
 
 def likely_among(rows: DataFrame, keys: Sequence[Column | str], wanted: DataFrame) -> DataFrame:
@@ -48,6 +49,6 @@ def likely_among(rows: DataFrame, keys: Sequence[Column | str], wanted: DataFram
 
 def join_listed(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """Semi-join or anti-join documents with a stored list of ``doc_id`` and ``text_hash``."""
-    keys = broadcast_if_few(listed.selectExpr("doc_id AS listed_id", "text_hash AS listed_hash"))
+    keys = broadcast_if_small(listed.selectExpr("doc_id AS listed_id", "text_hash AS listed_hash"))
     is_listed = F.col("doc_id").eqNullSafe(keys["listed_id"]) & (text_hash() == keys["listed_hash"])
     return documents.join(keys, is_listed, how)

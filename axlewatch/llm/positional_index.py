@@ -8,7 +8,7 @@ as DataFrame operations.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.llm.joins import broadcast_if_few, likely_among
+from axlewatch.llm.joins import broadcast_if_small, likely_among
 from axlewatch.llm.text import text_hash, text_or_empty, words_of
 from axlewatch.sources.files import literal_path
 from axlewatch.sources.scratch import staged
@@ -62,7 +62,7 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slack: int = 0) -> Dat
     pairs = staged(plans.select(*pair).distinct(), "rare-pairs")
     anchors = (
         likely_among(postings, ["term"], pairs.select("term"))
-        .join(broadcast_if_few(pairs), "term")
+        .join(broadcast_if_small(pairs), "term")
         .withColumn("shift", shift)
     )
     partners = likely_among(postings, ["term"], pairs.select("partner"))
@@ -115,7 +115,7 @@ def _plans(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     ranked = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
     gaps = "transform(ranked, t -> struct(t.term AS term, t.offset - ranked[0].offset AS gap))"
     plans = (
-        terms.join(broadcast_if_few(staged(counts, "term-counts")), "term", "left")
+        terms.join(broadcast_if_small(staged(counts, "term-counts")), "term", "left")
         .groupBy("phrase")
         .agg(ranked.alias("ranked"))
         .where("ranked[0].count IS NOT NULL")

@@ -7,7 +7,7 @@ operations, and only addresses are shuffled.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.llm.joins import broadcast_if_few
+from axlewatch.llm.joins import broadcast_if_small
 from axlewatch.llm.text import ascii_lower
 from axlewatch.llm.urls import address_of, declared_links, host_of, path_of
 from axlewatch.operators.components import connected_components
@@ -90,10 +90,10 @@ def _rulings(places: DataFrame, rules: DataFrame) -> DataFrame:
     decided = (
         places.withColumn("labels", F.split("host", r"\."))
         .select("host", "path", F.explode(domains).alias("domain"))
-        .join(broadcast_if_few(staged(lengths, "url-rule-lengths")), "domain")
+        .join(broadcast_if_small(staged(lengths, "url-rule-lengths")), "domain")
         .withColumn("length", F.explode("lengths"))
         .withColumn("prefix", F.left("path", "length"))
-        .join(broadcast_if_few(rules), ["domain", "prefix"])
+        .join(broadcast_if_small(rules), ["domain", "prefix"])
         .groupBy("host", "path")
         .agg(F.max_by(F.struct(rule.alias("rule"), "ruling"), strength).alias("best"))
     )
