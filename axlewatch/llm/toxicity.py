@@ -13,11 +13,16 @@ from axlewatch.llm.batches import broadcast_model, run_starts, slices
 from axlewatch.llm.char_model import fit_char_model
 from axlewatch.llm.cues import NoisyOr, cues_in, fit_noisy_or
 from axlewatch.llm.deobfuscation import Restorer
+from axlewatch.llm.joins import broadcast_if_small
+from axlewatch.llm.shingles import shingle_sets
 from axlewatch.llm.text import text_or_empty
 from axlewatch.sources.scratch import scratch_scope, staged
 
 TOXIC_FROM = 0.5
 
+# Copies among the examples are recognised by this many of their five-word shingles.
+_MARKS = 8
+
 
 class ToxicityModel(NamedTuple):
     restorer: Restorer
@@ -36,35 +41,25 @@ def fit_toxicity(
     """Fit the character model on all texts, and the classifier on restored, labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``. The classifier learns from at most ``max_examples``
-    labelled ids, drawn by hash, and weighs at most ``max_cues`` cues. Labels with a null are
-    ignored. An id with several labels is toxic if any says so, and one with several texts
-    contributes the greatest. Without toxic examples every score is near zero.
+    labelled ids, drawn by hash, and weighs at most ``max_cues`` cues. Copies of a text count once.
+    Labels with a null are ignored. An id with several labels is toxic if any says so, and one with
+    several texts contributes the greatest. Without toxic examples every score is near zero.
     """
     restorer = Restorer(fit_char_model(documents))
     shared = broadcast_model(documents.sparkSession, restorer)
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield batch.set_column(1, "text", shared.value.restore(batch["text"]))
+            restored = shared.value.restore(batch["text"])
+            marks = [members[:_MARKS].view(np.int64) for members in shingle_sets(restored, 5)]
+            yield batch.set_column(2, "text", restored).append_column("marks", pa.array(marks))
 
-    drawn = (
-        labels.select("doc_id", "toxic")
-        .dropna()
-        .groupBy("doc_id")
-        .agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
-    examples = (
-        documents.select("doc_id", text_or_empty())
-        .join(F.broadcast(drawn), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.max("text").alias("text"))
-        .select("toxic", "text")
-        .mapInArrow(restore, "toxic boolean, text string")
+    examples = _drawn_examples(documents, labels, max_examples).mapInArrow(
+        restore, "draw long, toxic boolean, text string, marks array<long>"
     )
     with scratch_scope():
-        return ToxicityModel(restorer, _fit_classifier(staged(examples, "examples"), max_cues))
+        originals = _without_copies(staged(examples, "examples"))
+        return ToxicityModel(restorer, _fit_classifier(originals, max_cues))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -100,6 +95,41 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = TOXIC_
     return rows.mapInArrow(keep_clean, StructType([rows.schema[0]])).select("row.*")
 
 
+def _drawn_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    drawn = (
+        labels.select("doc_id", "toxic")
+        .dropna()
+        .groupBy("doc_id")
+        .agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(max_examples)
+    )
+    return (
+        documents.select("doc_id", text_or_empty())
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy(F.xxhash64("doc_id").alias("draw"), "toxic")
+        .agg(F.max("text").alias("text"))
+    )
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples that are the first of their label to hold at least half of their ``marks``.
+
+    Otherwise every word of a much-copied toxic text would look like a cue.
+    """
+    holder = F.struct("draw", F.size("marks").alias("marks"))
+    originals = (
+        examples.select("toxic", holder.alias("holder"), F.explode("marks").alias("mark"))
+        .groupBy("toxic", "mark")
+        .agg(F.min("holder").alias("holder"))
+        .groupBy("holder.draw", "holder.marks")
+        .count()
+        .where("2 * count >= marks")
+    )
+    kept = broadcast_if_small(staged(originals.select("draw"), "originals"))
+    return examples.join(kept, "draw", "left_semi").select("toxic", "text")
+
+
 def _fit_classifier(examples: DataFrame, max_cues: int) -> NoisyOr:
     n_texts, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     usual_share = n_toxic / max(n_texts, 1)

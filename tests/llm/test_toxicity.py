@@ -66,6 +66,19 @@ def test_whole_texts_and_odd_rows_are_scored(spark, model):
     assert in_any_order(kept.select("doc_id", "text")) == in_any_order(clean)
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark):
+    chance = random.Random(7)
+    rant = prose(chance, 200)
+    texts = [with_insults(chance, prose(chance, 30)) for _ in range(60)]
+    texts += [[*rant, "idiot", *prose(chance, 1)] for _ in range(1_500)]
+    labels = [(doc_id, int(doc_id < len(texts))) for doc_id in range(len(texts) + 300)]
+    texts += [prose(chance, 30) for _ in range(300)]
+    rows = documents(spark, enumerate(map(" ".join, texts)))
+    model = fit_toxicity(rows, labels_of(spark, labels))
+    calm, rude = model.classifier.score(pa.array([" ".join(rant), "idiot"]))
+    assert calm < 0.5 < rude
+
+
 def test_without_examples_nothing_is_toxic(spark):
     blank = fit_toxicity(documents(spark, []), labels_of(spark, []))
     assert score_toxicity(documents(spark, []), blank).collect() == []
