@@ -55,6 +55,7 @@ class _Element(NamedTuple):
     in_link: bool = False
     in_heading: bool = False
     in_article_header: bool = False
+    may_hold_article: bool = True
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -90,7 +91,7 @@ def _child(parent: _Element, tag: str, attributes: dict) -> _Element:
         zone = ARTICLE
     elif marks:
         zone = FURNITURE if tag in _BLOCK_TAGS else UNSEEN
-    elif tag == "article" and zone == PLAIN:
+    elif tag == "article" and parent.may_hold_article:
         zone = ARTICLE
     return _Element(
         tag,
@@ -98,6 +99,8 @@ def _child(parent: _Element, tag: str, attributes: dict) -> _Element:
         parent.in_link or (tag == "a" and "href" in attributes),
         parent.in_heading or tag in _HEADINGS,
         parent.in_article_header or (marks == {"header"} and parent.zone == ARTICLE),
+        # Some sites wrap the whole page in a form. In other furniture, an article is a teaser.
+        parent.may_hold_article and marks <= {"form"},
     )
 
 

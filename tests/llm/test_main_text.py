@@ -40,7 +40,8 @@ def test_unmarked_pages_are_judged_by_density_and_neighbours(blocks, kept):
 def test_an_article_is_kept_whole_without_its_furniture():
     page = f"""<title>Tab</title><body class="sidebar-left"><header>{PROSE}</header>
         <div class="has-sidebar"><article><header><h1><a href=/>Title</a></h1>By Staff</header>
-        <p>One &amp;\n\t two&#33;<br>Th<b>re</b>e <span class=ad>Buy</span><p class=ad>Buy<p>{KEYWORDS}
+        <p>One &amp;\n\t two&#33;<br>Th<b>re</b>e <span class=ad>Buy</span>
+        <p class=ad>Buy<p>{KEYWORDS}
         <script>"</p>"</script><style>p{{}}</style><!-- x --><div hidden>No</div>{LINKS}
         <ul><li>First<li>Second</ul><form>Name <input></form><aside>{PROSE}</aside>
         <section id="comments"><article>{PROSE}</article></section><p>End.</article>
@@ -49,6 +50,10 @@ def test_an_article_is_kept_whole_without_its_furniture():
     assert main_text(page).split("\n") == expected
 
 
+def test_a_form_around_the_whole_page_does_not_hide_the_article():
+    assert main_text(f"<form>Search<article>Text.</article>{PROSE}</form>") == "Text."
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, None),
