@@ -77,7 +77,9 @@ def _branch(large: DataFrame, sets: DataFrame, forest: PathForest) -> tuple[Data
     reached = (
         large.join(sets, "set_id")
         .selectExpr("node AS parent", "size AS before", "set_id", "weight", "shingles")
-        .mapInArrow(descend, "parent long, before long, set_id long, weight double, nodes array<long>")
+        .mapInArrow(
+            descend, "parent long, before long, set_id long, weight double, nodes array<long>"
+        )
     )
     reached = staged(reached, "branches")
     children = _in_shared_nodes(reached.withColumn("node", F.explode("nodes")).drop("nodes"))

@@ -42,7 +42,7 @@ _WORDS_SQL = rf"regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-
 
 
 def tokenizer_file(folder: str | None = None) -> str:
-    """The BPE tokenizer with word ends, in ``folder`` or else in that named by ``TOKENIZER_DIR``."""
+    """The BPE tokenizer with word ends, in ``folder`` or else in that of ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
@@ -134,7 +134,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     return round_trip(table(spark, data_dir, "documents"), tokenizer_file()).select(
         "doc_id",
         _n_tokens(),
@@ -185,7 +185,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a ten-word window of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     found = find_contamination(
         table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), width=10
     )

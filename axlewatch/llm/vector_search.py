@@ -174,7 +174,8 @@ def _pages_to_visit(index: ApproximationFile, asked: DataFrame, blocks: int, k:
         .withColumn("place", place)
         .where(F.col("place") == k)
     )
-    return scanned.join(floors, "ticket").where("ceiling >= floor").select("ticket", "page", "floor")
+    promising = scanned.join(floors, "ticket").where("ceiling >= floor")
+    return promising.select("ticket", "page", "floor")
 
 
 def _scan_cells(grid: Grid, page: pa.Table, block: pa.Table, k: int) -> pa.Table:

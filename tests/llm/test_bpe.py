@@ -95,7 +95,8 @@ def test_the_lookahead_covers_a_chain_of_merges_that_runs_backwards(definition):
     tokens = [*letters, *(f"{letter}</w>" for letter in letters), *map("".join, chain)]
     chained = json.loads(definition) | {"added_tokens": []}
     chained["model"] |= {"vocab": {token: n for n, token in enumerate(tokens)}, "merges": chain}
-    encoder, library = StreamingEncoder(json.dumps(chained)), Tokenizer.from_str(json.dumps(chained))
+    definition = json.dumps(chained)
+    encoder, library = StreamingEncoder(definition), Tokenizer.from_str(definition)
 
     assert encoder.lookahead == len(letters)
     assert ids_of(library, letters)[0] != ids_of(library, letters + "a")[0]
@@ -124,7 +125,7 @@ def test_a_full_memo_keeps_its_oldest_words_and_stays_right():
 
 
 def test_tables_with_odd_rows(spark, library):
-    rows = [(1, "It's here."), (1, "It's here."), (None, "é"), (2, None), (3, " "), (4, "go " * 90_000)]
+    rows = [(1, "It's here.")] * 2 + [(None, "é"), (2, None), (3, " "), (4, "go " * 90_000)]
     expected = [
         (doc_id, np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False))
         for doc_id, ids in ((doc_id, ids_of(library, text)) for doc_id, text in rows)

@@ -30,7 +30,7 @@ def test_every_occurrence_is_found_and_no_other(spark):
     chance = random.Random(4)
 
     def text(length: int) -> str:
-        return " ".join(chance.choices(["a", "B,", "c", "d-", "é", "É"], [9, 5, 3, 2, 1, 1], k=length))
+        return " ".join(chance.choices("a B, c d- é É".split(), [9, 5, 3, 2, 1, 1], k=length))
 
     items = [(number, text(chance.randint(4, 9))) for number in range(12)]
     items += [items[0], (20, "Rare"), (21, "a a a a a a"), (22, None), (23, "?"), (None, "no id")]

@@ -76,7 +76,7 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised(rounds):
         one, other = tokens[:90], tokens[10:]
         nodes = set(forest.descend(one).tolist()) & set(forest.descend(other).tolist())
         for _ in range(rounds):
-            below = (np.intersect1d(deeper.descend(one, n), deeper.descend(other, n)) for n in nodes)
+            below = [np.intersect1d(*(deeper.descend(s, n) for s in (one, other))) for n in nodes]
             nodes = {node for children in below for node in children.tolist()}
         met += bool(nodes)
     assert met >= 0.93 * 600

@@ -35,8 +35,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     copies = [clean[0], (400, clean[1][1]), (401, clean[2][1] + " again"), (None, clean[3][1])]
     leaks = [(500, f"{text()} {item.upper()} {text()}")]
     nine_words = " ".join(item.split()[:9])
-    clean += [(600, shared), (601, f"{text()} {nine_words}"), (602, None), (603, ""), (None, text())]
-    clean += [(604, text(30_000))]
+    clean += [(600, shared), (601, f"{text()} {nine_words}"), (602, None), (603, "")]
+    clean += [(604, text(30_000)), (None, text())]
 
     folder = write_corpus(spark, tmp_path, clean + toxic + copies + leaks, labels, [(1, item)])
     encoded = corpus_pipeline.run(spark, folder).selectExpr("doc_id", "n_tokens > 0")

@@ -40,7 +40,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_blocks_reach_aliases_but_not_past_an_allowed_one(spark):
-    rules = literal_table(spark, [("block", "bad.test", "/"), ("allow", "ok.test", "/")], RULE_SCHEMA)
+    listed = [("block", "bad.test", "/"), ("allow", "ok.test", "/")]
+    rules = literal_table(spark, listed, RULE_SCHEMA)
     rows = [
         (1, "http://mirror.test/a", canonical("https://bad.test/uncrawled")),
         (2, "http://hop.test/0", None),

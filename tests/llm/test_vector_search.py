@@ -36,7 +36,7 @@ def brute_force(rows: list[tuple], k: int) -> list[tuple]:
 def test_the_search_is_exact(spark, bits):
     rows = list(enumerate(np.random.default_rng(0).normal(size=(200, 12)).tolist()))
     rows += [(vec_id, rows[0][1]) for vec_id in range(200, 300)]
-    rows += [rows[10], rows[11], (300, [0.0] * 12), (310, [9.0, -2.0]), (320, []), (-10, [1e6] * 13)]
+    rows += [*rows[10:12], (300, [0.0] * 12), (310, [9.0, -2.0]), (320, []), (-10, [1e6] * 13)]
     unusable = [(None, [1.0]), (400, None), (410, [None]), (420, [math.nan]), (430, [-math.inf])]
     vectors = vectors_of(spark, [*rows, *unusable, (440, [1e30])])
     index = build_approximation_file(vectors, bits, page_rows=40)
