@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared scratch space."""
+    """Apply the stages to ``documents``, storing each result as Parquet in shared scratch."""
     folder = scratch_folder(spark, "corpus")
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
