@@ -64,13 +64,14 @@ def summarize(records: DataFrame) -> DataFrame:
 def file_verdicts(summary: DataFrame) -> DataFrame:
     """Per file of a summary: :func:`file_audit`, and the ``time_format`` of its stored rows."""
     is_ok, is_timed = F.bool_and("ok"), F.col("date").isNotNull()
+    timed_records = total(F.when(is_timed, F.col("records")))
     return (
         summary.where("column_name IS NULL")
         .groupBy("file_path")
         .agg(
             is_ok.alias("ok"),
             F.sum("records").alias("records"),
-            F.when(is_ok, total(F.when(is_timed, F.col("records")))).otherwise(0).alias("stored_rows"),
+            F.when(is_ok, timed_records).otherwise(0).alias("stored_rows"),
             F.when(is_ok, F.max(F.when(is_timed, F.col("time_format")))).alias("time_format"),
         )
     )

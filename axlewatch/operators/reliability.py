@@ -49,9 +49,10 @@ def feature_drift(
     compared as 32-bit floats, so that rounding noise in equal means does not count as a shift.
     """
     is_after = F.col("ts") >= time_literal(since)
+    as_floats = (F.col(name).cast("float") for name in settings.features)
     values = (
         features.where(is_moving(settings.moving_share))
-        .select("locoid", is_after.alias("after"), *(F.col(n).cast("float") for n in settings.features))
+        .select("locoid", is_after.alias("after"), *as_floats)
         .unpivot(["locoid", "after"], None, "feature", "value")
         .where("value IS NOT NULL")
     )

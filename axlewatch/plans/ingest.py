@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from axlewatch.functions.rows import fingerprint
 from axlewatch.operators import log_records
@@ -84,7 +83,7 @@ def log_histories(warehouse: Warehouse) -> DataFrame:
 
 
 def stored_files(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
-    """An ingested delivery's verdicts, with the rows and times that the store holds of each file."""
+    """An ingested delivery's verdicts, with the rows and times that the store has of each file."""
     samples = warehouse.samples().read() if delivery.files_found else delivery.samples
     return log_records.with_stored_samples(delivery.files, samples)
 

@@ -219,7 +219,8 @@ WITH versions AS (
 SELECT file_path, count(*)::INT AS deliveries,
     CASE WHEN bool_and(ok) THEN 'loaded' WHEN NOT bool_or(ok) THEN 'rejected'
         WHEN arg_min(ok, delivery) THEN 'stale' ELSE 'repaired' END AS status,
-    coalesce(held_rows, 0) AS stored_rows, stored_rows - arg_max(own_rows, delivery) AS carried_rows,
+    coalesce(held_rows, 0) AS stored_rows,
+    stored_rows - arg_max(own_rows, delivery) AS carried_rows,
     arg_max(bad_lines, delivery) AS quarantined
 FROM versions LEFT JOIN held USING (file_path) GROUP BY file_path, held_rows"""
 

@@ -58,7 +58,8 @@ def split_lines(lines: pa.Array) -> pa.ListArray:
         return fields
     fields = _rejoin_quoted(fields)
     is_quoted = pc.starts_with(fields.values, '"')
-    texts = pc.replace_with_mask(fields.values, is_quoted, _unquote(fields.values.filter(is_quoted)))
+    unquoted = _unquote(fields.values.filter(is_quoted))
+    texts = pc.replace_with_mask(fields.values, is_quoted, unquoted)
     return pa.ListArray.from_arrays(fields.offsets, texts)
 
 

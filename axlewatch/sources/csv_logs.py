@@ -141,7 +141,8 @@ class LogFolder:
             for block in blocks(batches):
                 time = first_time_in(block) if has_choice else ""
                 place = {"file_path": [block.file_path], "start": [block.start]}
-                yield pa.record_batch(place | {"lines": [block.content.count(b"\n")], "time": [time]})
+                facts = {"lines": [block.content.count(b"\n")], "time": [time]}
+                yield pa.record_batch(place | facts)
 
         def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return bind_blocks(blocks(batches), has_choice)

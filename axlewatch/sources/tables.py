@@ -140,7 +140,7 @@ class StoredTable:
         pending.remove(marker=_READY)
 
     def replace(self, keys: DataFrame, rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        """In ``partitions``, put ``rows`` in place of the stored rows that match one of ``keys``."""
+        """In ``partitions``, put ``rows`` in place of the stored rows that match ``keys``."""
         self.recover()
         if self.schema() is not None:
             kept = self.read_as_is(partitions).join(keys, keys.columns, "left_anti")

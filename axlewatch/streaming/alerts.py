@@ -72,13 +72,14 @@ class RuleAlertStream(StreamJob):
             self._table.overwrite_partitions(alerts)
             return
         stored = self._table.read(dates_of(stale)).join(stale, _UNIT_DAY, "left_semi")
-        dates = dates_of(alerts.unionByName(stored).groupBy(*alerts.columns).count().where("count = 1"))
+        differing = alerts.unionByName(stored).groupBy(*alerts.columns).count().where("count = 1")
+        dates = dates_of(differing)
         if dates:
             self._table.replace(stale, alerts.where(F.col("date").isin(dates)), dates)
 
 
 def _with_adjacent_days(touched: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each touched day and the unit's next, which are stale, and its previous day, which is read."""
+    """Each touched day and the unit's next, which are stale, and its previous day."""
     in_order = unit_history().orderBy("date")
     around = F.array(F.lag("date").over(in_order), "date", F.lead("date").over(in_order))
     return (

@@ -38,7 +38,7 @@ class LogWatch(StreamJob):
     def watch(self, every: str | None = None, files_per_batch: int = 100_000) -> StreamingQuery:
         """Start the job on its own folder."""
         self._store.create()
-        clock = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        clock = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
         ticks = clock.select(F.col("value").alias("tick"))
         return self.start(union_all([self._logs.arrivals(files_per_batch), ticks]), every)
 

@@ -34,7 +34,8 @@ def test_cleaning_is_accounted_for(spark):
 def test_repeats_conflicts_and_overlapping_logs_are_told_apart(spark):
     rows = [sample(0), sample(0, xu_battery=NAN), sample(1, xaibur=1.0), sample(1, xu_battery=1.0)]
     rows += [sample(2), sample(2, source_file="next"), sample(3), sample(None)]
-    assert tuples(sample_audits.repeated_sample_audit(raw_frame(spark, rows))) == [(1, 7, 4, 3, 1, 1)]
+    audit = sample_audits.repeated_sample_audit(raw_frame(spark, rows))
+    assert tuples(audit) == [(1, 7, 4, 3, 1, 1)]
 
 
 def test_a_channel_is_held_against_its_plausible_range(spark):
@@ -57,7 +58,8 @@ def test_a_flag_switches_on_across_gaps_and_counts_once_per_instant(spark):
 
 def test_remarks_are_decoded_and_counted_in_accepted_logs_only(spark):
     # The undefined byte and the broken second log are made up for the test.
-    logs = archive(spark, HEADER + b"\n1,,0,5\x80\n2,,0,5\x80\n1,,0,\x81\n1,,0,NA", HEADER + b"\nx,,0,no")
+    good = HEADER + b"\n1,,0,5\x80\n2,,0,5\x80\n1,,0,\x81\n1,,0,NA"
+    logs = archive(spark, good, HEADER + b"\nx,,0,no")
     assert tuples(log_records.text_value_counts(archived_records(logs))) == [
         ("5€", 2, 2, 0),
         ("\N{REPLACEMENT CHARACTER}", 1, 1, 1),

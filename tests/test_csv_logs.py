@@ -117,7 +117,7 @@ def test_each_log_keeps_to_the_format_of_its_first_time(spark, tmp_path, source)
     logs = {name: "\n".join([HEADER, *(f"1,{t},0" for t in each)]) for name, each in times.items()}
     formats = [ISO, "dd/MM/yyyy", "MM/dd/yyyy"]
     if source == "archive":
-        archive = pa.table({"file_path": list(logs), "content": list(map(str.encode, logs.values()))})
+        archive = pa.table({"file_path": list(logs), "content": [*map(str.encode, logs.values())]})
         records = archived_records(spark.createDataFrame(archive), formats)
     else:
         block_bytes = 1 << 20 if source == "folder" else 8

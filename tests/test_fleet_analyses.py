@@ -101,7 +101,8 @@ def test_correlations_use_moving_minutes_with_both_values(spark):
     points = [(1, 1), (2, 3), (3, 2), (4, None)]
     rows = [minute(x, pct_moving=1, avg_speed=x, current_u_mean=y, max_speed=5) for x, y in points]
     minutes = minute_frame(spark, [*rows, minute(9, avg_speed=0, current_u_mean=99)])
-    found = sensor_checks.feature_correlations(minutes, ["avg_speed", "current_u_mean", "max_speed"])
+    names = ["avg_speed", "current_u_mean", "max_speed"]
+    found = sensor_checks.feature_correlations(minutes, names)
     assert tuples(found) == [
         ("avg_speed", "current_u_mean", 3, approx(0.5)),
         ("avg_speed", "max_speed", 4, None),
@@ -136,7 +137,8 @@ def test_each_profile_is_tried_with_defaults_for_what_it_leaves_open(spark):
     minutes = minute_frame(spark, [*rows, minute(0, locoid=2, battery_volt_min=94)])
     unset = [rule.limit_name for rule in rules.RULES if rule.limit_name != "battery_min"]
     profiles = spark.sql("VALUES (1, NULL), (2, 95D), (3, 89D) AS t(profile_id, battery_min)")
-    profiles = profiles.selectExpr("*", *(f"DOUBLE(NULL) AS {n}" for n in [*unset, "mad_threshold"]))
+    nulls = (f"DOUBLE(NULL) AS {name}" for name in [*unset, "mad_threshold"])
+    profiles = profiles.selectExpr("*", *nulls)
     assert tuples(alarm_profiles.alarm_profile_sweep(minutes, profiles)) == [
         (1, 1, 0, 1, 1),
         (2, 3, 0, 3, 2),

@@ -203,7 +203,8 @@ def test_trial_settings_reach_all_three_layers(spark, fleet_dir):
     clauses = SCORED_SQL.replace("z_score > 3.5", "z_score > 3")
     for default, trial in {120: 110, 5: 8, 50: 40, 90: 95, 20: 25}.items():
         clauses = clauses.replace(f"1, {default})", f"1, {trial})")
-    layers = run_sql(f"WITH {clauses} SELECT locoid, ts, anomaly_rule, anomaly_mad FROM scored", fleet_dir)
+    statement = f"WITH {clauses} SELECT locoid, ts, anomaly_rule, anomaly_mad FROM scored"
+    layers = run_sql(statement, fleet_dir)
     assert_same_rows(scored.select(range(4)), layers)
 
     flagged = "SELECT locoid, count(*) AS n FROM scored WHERE anomaly_ml = 1 GROUP BY 1"

@@ -121,7 +121,8 @@ def test_a_header_with_thousands_of_names_stops_no_delivery(spark, warehouse, tm
     header, record = "locoid,devicetime,faultnum", "1,2024-04-01 10:00:00,0"
     names = ",".join(f"extra_{number}" for number in range(5_001))
     files = {"good.csv": f"{header}\n{record}", "wide.csv": f"{header},{names}\n{record},1"}
-    assert ingest(LogFolder(spark, write_logs(tmp_path, files)).read(), warehouse).files_accepted == 2
+    delivery = ingest(LogFolder(spark, write_logs(tmp_path, files)).read(), warehouse)
+    assert delivery.files_accepted == 2
     samples = warehouse.samples().read()
     assert tuples(samples, "source_file", "extra_0", "extra_5000") == [
         ("good", None, None),
@@ -131,7 +132,8 @@ def test_a_header_with_thousands_of_names_stops_no_delivery(spark, warehouse, tm
 
 def test_the_ledger_and_the_quarantine_outlast_later_deliveries(spark, warehouse, tmp_path):
     def log(*days: int | str) -> str:
-        return "locoid,devicetime,faultnum\n" + "".join(f"1,2024-04-0{d} 10:00:00,0\n" for d in days)
+        records = (f"1,2024-04-0{day} 10:00:00,0" for day in days)
+        return "\n".join(["locoid,devicetime,faultnum", *records])
 
     def deliver(name: str, files: dict[str, str]) -> None:
         ingest(LogFolder(spark, write_logs(tmp_path / name, files)).read(), warehouse, name)
@@ -192,7 +194,8 @@ def test_compaction_shares_a_huge_log_among_files_of_the_target_size(spark, ware
 def test_a_compacted_store_holds_what_was_ingested(spark, fleet_dir):
     compacted = logs.compact_sample_store(spark, fleet_dir).toArrow()
     statement = f"""SELECT date, count(*) AS row_count, count(DISTINCT source_file) AS source_files,
-        count(DISTINCT locoid) AS units, min(devicetime) AS first_time, max(devicetime) AS last_time,
+        count(DISTINCT locoid) AS units,
+        min(devicetime) AS first_time, max(devicetime) AS last_time,
         avg(xtempmotor1_1) AS avg_temp FROM ({logs.INGEST_CSV_FOLDER_SQL}) GROUP BY date"""
     assert_same_rows(compacted.select(range(7)), run_sql(statement, fleet_dir))
     assert set(compacted["files_after"].to_pylist()) == {1}

@@ -71,7 +71,8 @@ def test_a_position_is_the_last_known_value_of_each_column(scored):
 
 def test_a_timeline_runs_forwards(scored):
     rows = views.unit_timeline(scored, 1).collect()
-    assert [(row.ts, row.marked) for row in rows] == [(at(0), False), (at(1), False), (at(DAY), True)]
+    assert [row.ts for row in rows] == [at(0), at(1), at(DAY)]
+    assert [row.marked for row in rows] == [False, False, True]
 
 
 def test_top_anomalies_are_ordered_by_score_then_unit_then_time(scored):
@@ -98,7 +99,8 @@ def test_anomalies_are_counted_by_day_by_score_and_by_layer(scored):
 
 
 def test_data_quality_figures(scored):
-    assert tuples(views.sampling_and_gps_by_unit(scored)) == [(1, 1, 50), (2, 2.5, 100), (3, 1, None)]
+    sampling = views.sampling_and_gps_by_unit(scored)
+    assert tuples(sampling) == [(1, 1, 50), (2, 2.5, 100), (3, 1, None)]
     assert tuples(views.missing_by_sensor(scored.drop("battery_volt_mean"))) == [
         ("current_u_mean", 8, 100),
         ("pressure_tr1_mean", 8, 100),
