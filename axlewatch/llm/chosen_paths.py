@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.llm.batches import as_list, slices
+from axlewatch.llm.batches import as_list, flat_bytes, slices
 from axlewatch.llm.joins import likely_among
 from axlewatch.llm.path_forest import PathForest
 from axlewatch.llm.shingles import similar_groups
@@ -32,7 +32,7 @@ def spanning_links(
     """Links ``(a, b)`` that connect whichever sets are similar and share a node.
 
     ``members`` has ``node``, ``set_id`` and ``weight``, the share of a task that the set takes up.
-    ``fetch_shingles`` adds the full ``shingles`` to a table of ``set_id``.
+    ``fetch_shingles`` adds ``n_shingles`` and the full ``shingles`` to a table of ``set_id``.
     """
     placed = _in_shared_nodes(members)
     sets = staged(fetch_shingles(placed.select("set_id").distinct()), "shingles")
@@ -96,7 +96,7 @@ def _link_crowds(dense: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
 
     A node's pivot is its member that is in most dense nodes, and nodes with the same pivot are one
     crowd. Each block of a crowd is first compared together with the pivot. Members that this joins
-    to the pivot need not meet each other, so only the others are compared with every block.
+    to the pivot need not meet each other, so only links of the others remain to be looked for.
     """
     dense = staged(dense, "dense-members")
     presence = staged(dense.groupBy("set_id").count(), "presence")
@@ -105,10 +105,10 @@ def _link_crowds(dense: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     crowds = dense.join(pivots, "node").select("pivot", "set_id", "weight").distinct()
     crowds = staged(crowds, "crowds")
 
-    sizes = staged(crowds.groupBy("pivot").agg(_blocks(F.lit(True)).alias("blocks")), "crowd-sizes")
+    sizes = staged(crowds.groupBy("pivot").agg(_blocks()), "crowd-sizes")
     with_pivot = (
         crowds.join(sizes, "pivot")
-        .select("pivot", "set_id", F.xxhash64("pivot", _dealt("blocks")).alias("cell"))
+        .select("pivot", "set_id", F.xxhash64("pivot", _block()).alias("cell"))
         .select("pivot", "cell", F.explode(F.array("pivot", "set_id")).alias("set_id"))
         .distinct()
     )
@@ -117,33 +117,70 @@ def _link_crowds(dense: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     joined = near.where("b = pivot").selectExpr("pivot", "a AS set_id", "true AS joined")
     is_apart = F.col("joined").isNull() & (F.col("set_id") != F.col("pivot"))
     crowds = crowds.join(joined, ["pivot", "set_id"], "left").withColumn("apart", is_apart)
-    return near.union(_compare(_tiles(crowds), sets, threshold))
+    crowds = staged(crowds, "marked-crowds")
+    unsettled = crowds.join(crowds.where("apart").select("pivot").distinct(), "pivot", "left_semi")
+    linkable = staged(_linkable(unsettled, sets, threshold), "linkable")
+    return near.union(_compare(_tiles(linkable), sets, threshold))
 
 
-def _tiles(crowds: DataFrame) -> DataFrame:
-    """Cells of two blocks each, such that a member that is ``apart`` meets all of its crowd."""
-    apart = F.col("apart")
-    sizes = crowds.groupBy("pivot").agg(
-        _blocks(apart).alias("outer"), (_blocks(~apart)).alias("inner")
+def _linkable(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that share enough shingles with their crowd to have a link in it.
+
+    What a member shares bounds the size of its partners: its ``reach``. In every link the smaller
+    set reaches its own size, and is thus ``central``. Pages that merely have a template in common
+    are not, so however many they are, they never have to meet.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles"):
+            data, bounds = flat_bytes(batch["shingles"])
+            lists = pa.ListArray.from_arrays((bounds // 8).astype(np.int32), data.view(np.int64))
+            yield batch.set_column(2, "shingles", lists)
+
+    members = crowds.join(sets, "set_id")
+    unshared = (
+        members.select("pivot", "set_id", "shingles")
+        .mapInArrow(unpack, "pivot long, set_id long, shingles array<long>")
+        .withColumn("shingle", F.explode_outer("shingles"))
+        .groupBy("pivot", "shingle")
+        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("pivot", "set_id")
+        .count()
     )
-    block = F.when(apart, _dealt("outer")).otherwise(F.col("outer") + _dealt("inner"))
-    partners = F.col("outer") + F.when(apart, F.col("inner")).otherwise(0)
-    pair = F.sort_array(F.array("block", "partner"))
+    smallest = staged(members.groupBy("pivot").agg(F.min("n_shingles").alias("least")), "smallest")
+    part, whole = threshold.as_integer_ratio()
+    return (
+        members.join(unshared, ["pivot", "set_id"], "left")
+        .join(smallest, "pivot")
+        .withColumn("shared", F.expr("n_shingles - coalesce(count, 0)"))
+        .withColumn("reach", F.expr(f"shared * {part + whole} DIV {part} - n_shingles"))
+        .where(f"reach >= least AND shared * {whole} >= n_shingles * {part}")
+        .selectExpr("pivot", "set_id", "weight", "apart", "reach >= n_shingles AS central")
+    )
+
+
+def _tiles(crowds: DataFrame) -> DataFrame:
+    """Cells of two blocks, for the pairs in which some member is apart and some is central."""
+    crowds = crowds.withColumn("kind", F.expr("INT(apart) + 2 * INT(central)"))
+    counts = staged(crowds.groupBy("pivot", "kind").agg(_blocks()), "tile-counts")
+    pair = F.expr("sort_array(array(4 * block + kind, 4 * other_block + other_kind))")
     return (
-        crowds.join(staged(sizes.where(F.col("outer") > 0), "tile-counts"), "pivot")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
-        .where("block != partner")
+        crowds.join(counts, ["pivot", "kind"])
+        .withColumn("block", _block())
+        .join(counts.toDF("pivot", "other_kind", "other_blocks"), "pivot")
+        .where("(kind | other_kind) = 3")
+        .withColumn("other_block", F.expr("explode(sequence(0L, other_blocks - 1))"))
         .select(F.xxhash64("pivot", pair).alias("cell"), "set_id")
     )
 
 
-def _blocks(is_counted: Column) -> Column:
-    return F.ceil(F.sum(F.when(is_counted, F.col("weight"))))
+def _blocks() -> Column:
+    return F.ceil(F.sum("weight")).alias("blocks")
 
 
-def _dealt(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("set_id"), F.col(blocks))
+def _block() -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col("blocks"))
 
 
 def _compare(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

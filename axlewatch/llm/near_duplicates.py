@@ -123,7 +123,7 @@ def _join(documents: DataFrame, similarity: Similarity) -> DataFrame:
         holders = likely_among(texts, keys, wanted.select("keeper.*").select(*keys))
         found = _with_sets(holders, width, "shingles binary", packed)
         found = found.select("fingerprint", "shingles").dropDuplicates(["fingerprint"])
-        return found.join(wanted, "fingerprint").select("set_id", "shingles")
+        return found.join(wanted, "fingerprint").select("set_id", "n_shingles", "shingles")
 
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE) / similarity.leaf_sets
     members = sets.select("set_id", weight.alias("weight"), F.explode("nodes").alias("node"))

@@ -6,12 +6,14 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from axlewatch.llm import chosen_paths
 from axlewatch.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from axlewatch.llm.path_forest import plan_forests
-from axlewatch.llm.shingles import similar_groups
-from tests.llm.corpus import documents, in_any_order, lower, prose
+from axlewatch.llm.shingles import shingle_sets, similar_groups
+from tests.llm.corpus import documents, frame, in_any_order, lower, prose
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -20,12 +22,16 @@ def shingles(text: str | None, width: int) -> set:
     return {tuple(words[start : start + width]) for start in starts}
 
 
+def united(groups: list[int], a: int, b: int) -> list[int]:
+    keep, drop = sorted((groups[a], groups[b]))
+    return [keep if group == drop else group for group in groups]
+
+
 def first_of_group(sets: list[set], threshold: Fraction) -> list[int]:
     groups = list(range(len(sets)))
     for a, b in combinations(range(len(sets)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
-            keep, drop = sorted((groups[a], groups[b]))
-            groups = [keep if group == drop else group for group in groups]
+            groups = united(groups, a, b)
     return groups
 
 
@@ -60,6 +66,36 @@ def test_groups_equal_those_of_all_pairs(spark, leaf_sets):
     assert in_any_order(found) == in_any_order(expected)
 
 
+def links_in_one_dense_node(spark, texts: list[str]) -> list[tuple[int, int]]:
+    """The links that the handling of crowds finds on its own, without help from any leaf."""
+    packed = [(n, len(s), s.tobytes()) for n, s in enumerate(shingle_sets(pa.array(texts), 3))]
+    sets = frame(spark, packed, set_id=pa.int64(), n_shingles=pa.int64(), shingles=pa.binary())
+    dense = sets.selectExpr("0L AS node", "set_id", "1D / 8 AS weight")
+    return chosen_paths._link_crowds(dense, sets, Fraction(85, 100)).select("a", "b").collect()
+
+
+def test_a_crowd_is_connected_exactly(spark):
+    texts = varied_texts()[:280]
+    groups = list(range(len(texts)))
+    for a, b in links_in_one_dense_node(spark, texts):
+        groups = united(groups, a, b)
+    assert groups == first_of_group([shingles(text, 3) for text in texts], Fraction(85, 100))
+
+
+def test_pages_with_only_a_template_in_common_are_not_paired_up(spark, monkeypatch):
+    chance, tiles, real_tiles = random.Random(8), [], chosen_paths._tiles
+
+    def recorded_tiles(crowds):
+        tiles.append(real_tiles(crowds))
+        return tiles[-1]
+
+    monkeypatch.setattr(chosen_paths, "_tiles", recorded_tiles)
+    template = prose(chance, 90)
+    texts = [" ".join(template + prose(chance, chance.randint(12, 16))) for _ in range(200)]
+    assert links_in_one_dense_node(spark, texts) == []
+    assert tiles[0].isEmpty()
+
+
 def test_a_cell_is_compared_exactly():
     chance = random.Random(2)
     sets = [set(chance.sample(range(24), chance.randint(14, 20))) for _ in range(60)]
