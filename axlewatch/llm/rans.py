@@ -12,11 +12,12 @@ import numpy as np
 
 SCALE_BITS = 20
 
-_SCALE = np.uint64(SCALE_BITS)
-_WORD = np.uint64(32)
-_LEAST_STATE = np.uint64(1 << 31)
+_SLOTS = 1 << SCALE_BITS
+_WORD_BITS = 32
+# States stay below 2 ** 63, so they can be read as signed to index and as unsigned to divide.
+_LEAST_STATE = 1 << 31
 _STEPS_PER_SPAN = 512
-_MAX_LANES = 1024
+_MAX_LANES = 2048
 
 
 class CorruptBlockError(ValueError):
@@ -24,7 +25,7 @@ class CorruptBlockError(ValueError):
 
 
 class Checkpoint(NamedTuple):
-    """Where a span of a block starts: the lane ``states`` and next ``word``, and its ids' CRC-32."""
+    """Where a span starts: the lane ``states`` and the next ``word``. Also its ids' CRC-32."""
 
     states: bytes
     word: int
@@ -34,11 +35,11 @@ class Checkpoint(NamedTuple):
 def frequency_table(counts: np.ndarray) -> np.ndarray:
     """Counts scaled to sum to ``2 ** SCALE_BITS``, with at least 1 for every id that occurs."""
     occurs = counts > 0
-    spare = (1 << SCALE_BITS) - int(occurs.sum())
+    spare = _SLOTS - int(occurs.sum())
     if spare < 0:
         raise ValueError("there are more distinct ids than the coder has slots")
     frequencies = occurs + (counts / max(counts.sum(), 1) * spare).astype(np.int64)
-    frequencies[counts.argmax()] += (1 << SCALE_BITS) - frequencies.sum()
+    frequencies[counts.argmax()] += _SLOTS - frequencies.sum()
     return frequencies
 
 
@@ -46,33 +47,42 @@ class RansCoder:
     """Encodes and decodes blocks that depend on nothing but one shared frequency table."""
 
     def __init__(self, frequencies: np.ndarray) -> None:
-        self._frequency = frequencies.astype(np.uint64)
+        self._frequency = frequencies.astype(np.int64)
         self._first_slot = self._frequency.cumsum() - self._frequency
-        self._id_at = np.arange(len(frequencies), dtype="<u4").repeat(frequencies)
+        ids = np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies)))
+        self._id_at = ids.repeat(frequencies)
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, list[Checkpoint]]:
         """The block's words, and a checkpoint for each span."""
         lanes = min(_MAX_LANES, len(ids) // _STEPS_PER_SPAN + 1)
         span = lanes * _STEPS_PER_SPAN
-        states = np.full(lanes, _LEAST_STATE, "<u8")
-        words, written, reached = [np.empty(0, "<u4")], 0, []
+        states = np.full(lanes, _LEAST_STATE, "<i8")
         # The coder is a stack, so the last ids go in first.
-        for first in reversed(range(0, len(ids), lanes)):
-            step = ids[first : first + lanes].astype(np.intp)
+        spans = []
+        for first in reversed(range(0, len(ids), span)):
+            some = ids[first : first + span].astype("<u4")
+            spans.append((self._encode_span(some, states), states.tobytes(), zlib.crc32(some)))
+
+        payload, checkpoints = bytearray(), []
+        for words, start_states, checksum in reversed(spans):
+            checkpoints.append(Checkpoint(start_states, len(payload) // 4, checksum))
+            payload += words
+        return bytes(payload), checkpoints
+
+    def _encode_span(self, ids: np.ndarray, states: np.ndarray) -> bytes:
+        """Push ids onto the lanes' ``states``, and return the words that overflow."""
+        words = []
+        for first in reversed(range(0, len(ids), len(states))):
+            step = ids[first : first + len(states)].astype(np.intp)
             state, frequency = states[: len(step)], self._frequency[step]
             if not frequency.all():
                 raise ValueError("an id is missing from the frequency table")
-            full = np.flatnonzero(state >> np.uint64(63 - SCALE_BITS) >= frequency)
-            words.append(state[full].astype("<u4"))
-            written += len(full)
-            state[full] >>= _WORD
-            quotient, remainder = np.divmod(state, frequency)
-            state[:] = (quotient << _SCALE) + remainder + self._first_slot[step]
-            if first % span == 0:
-                checksum = zlib.crc32(ids[first : first + span].astype("<u4"))
-                reached.append((states.tobytes(), written, checksum))
-        checkpoints = [Checkpoint(state, written - later, crc) for state, later, crc in reached]
-        return np.concatenate(words[::-1]).tobytes(), checkpoints[::-1]
+            (full,) = (state >> (63 - SCALE_BITS) >= frequency).nonzero()
+            words.append(state[full])
+            state[full] = words[-1] >> _WORD_BITS
+            quotient = (state.view(np.uint64) // frequency.view(np.uint64)).view(np.int64)
+            state += quotient * (_SLOTS - frequency) + self._first_slot[step]
+        return np.concatenate(words[::-1]).astype("<u4").tobytes()
 
     def decode(
         self, payload: bytes, checkpoints: list[Checkpoint], size: int, first: int, last: int
@@ -89,18 +99,19 @@ class RansCoder:
         return np.concatenate(spans)[first % span :][: last - first]
 
     def _decode_span(self, words: np.ndarray, checkpoint: Checkpoint, size: int) -> np.ndarray:
-        states, at = np.frombuffer(checkpoint.states, "<u8").copy(), checkpoint.word
+        states, at = np.frombuffer(checkpoint.states, "<i8").copy(), checkpoint.word
         ids = np.empty(size, "<u4")
         for first in range(0, size, len(states)):
             state = states[: size - first]
-            slot = state & np.uint64((1 << SCALE_BITS) - 1)
-            ids[first : first + len(state)] = step = self._id_at[slot.view(np.int64)]
-            step = step.astype(np.intp)
-            state[:] = self._frequency[step] * (state >> _SCALE) + slot - self._first_slot[step]
-            low = np.flatnonzero(state < _LEAST_STATE)
+            slot = state & (_SLOTS - 1)
+            ids[first : first + len(state)] = step = self._id_at[slot].astype(np.intp)
+            state >>= SCALE_BITS
+            state *= self._frequency[step]
+            state += slot - self._first_slot[step]
+            (low,) = (state < _LEAST_STATE).nonzero()
             if at + len(low) > len(words):
                 raise CorruptBlockError("a block ends too early")
-            state[low] = state[low] << _WORD | words[at : at + len(low)]
+            state[low] = state[low] << _WORD_BITS | words[at : at + len(low)]
             at += len(low)
         if zlib.crc32(ids) != checkpoint.crc32:
             raise CorruptBlockError("a block does not match its checksum")

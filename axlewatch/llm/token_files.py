@@ -40,7 +40,7 @@ _BLOCK_FORMAT = {
 
 
 def write_token_store(
-    documents: DataFrame, path: str, tokenizer_file: str, end_id: int, block_tokens: int = 1 << 20
+    documents: DataFrame, path: str, tokenizer_file: str, end_id: int, block_tokens: int = 1 << 21
 ) -> None:
     """Encode each whole text, add ``end_id``, and store the ids in the new folder ``path``.
 

@@ -77,10 +77,10 @@ class TextCodec:
     @cached_property
     def _memos(self) -> tuple[Memo, Memo]:
         encoder, code = self._encoder(self._definition), self._id_type.char
-        return (
-            Memo(lambda word: array(code, encoder.encode_plain(word)).tobytes(), 650_000),
-            Memo(lambda text: array(code, encoder.encode_text(text)).tobytes(), 150_000),
-        )
+        plain = Memo(lambda word: array(code, encoder.encode_plain(word)).tobytes(), 650_000)
+        other = Memo(lambda text: array(code, encoder.encode_text(text)).tobytes(), 150_000)
+        plain[""] = b""
+        return plain, other
 
     @cached_property
     def _decoder(self) -> StreamingDecoder:
@@ -121,7 +121,7 @@ def _after(words: pa.Array, beginnings: pa.Array) -> pa.Array:
 
 def _looked_up(words: pa.Array, memo: Memo) -> pa.Array:
     coded = words.dictionary_encode()
-    packed = [memo[word] if word else b"" for word in as_list(coded.dictionary)]
+    packed = list(map(memo.__getitem__, as_list(coded.dictionary)))
     return pa.array(packed, pa.binary()).take(coded.indices)
 
 

@@ -19,7 +19,7 @@ def skewed_ids(size: int, kinds: int = 70_000) -> tuple[np.ndarray, RansCoder]:
 
 
 @pytest.mark.parametrize("kinds", [1, 2, 70_000])
-@pytest.mark.parametrize("size", [0, 1, 511, 512, 513, 524_288, 1_100_003])
+@pytest.mark.parametrize("size", [0, 1, 511, 512, 513, 1_048_576, 1_100_003])
 def test_blocks_round_trip(size, kinds):
     ids, coder = skewed_ids(size, kinds)
     assert np.array_equal(coder.decode(*coder.encode(ids), size, 0, size), ids)
@@ -39,12 +39,12 @@ def test_rare_ids_keep_a_slot():
 
 
 def test_spans_decode_alone_and_damage_is_noticed():
-    ids, coder = skewed_ids(1_200_000)
+    ids, coder = skewed_ids(2_400_000)
     payload, checkpoints = coder.encode(ids)
     # The first span is corrupted on purpose.
     damaged = payload[:100] + bytes([payload[100] ^ 1]) + payload[101:]
-    later = coder.decode(damaged, checkpoints, len(ids), 600_000, 1_100_000)
-    assert np.array_equal(later, ids[600_000:1_100_000])
+    later = coder.decode(damaged, checkpoints, len(ids), 1_200_000, 2_200_000)
+    assert np.array_equal(later, ids[1_200_000:2_200_000])
     for broken in (damaged, payload[:-400]):
         with pytest.raises(CorruptBlockError):
             coder.decode(broken, checkpoints, len(ids), 0, len(ids))
@@ -53,7 +53,7 @@ def test_spans_decode_alone_and_damage_is_noticed():
 def test_a_store_holds_every_row_in_id_order(spark, tmp_path):
     library = Tokenizer.from_file(tokenizer_file())
     rows = [(number * 37 % 101, f"Text {number}, café " * number) for number in range(60)]
-    rows += [(None, "no id"), (7, None), (-3, ""), (200, "same"), (200, "same"), (9, "go " * 600_000)]
+    rows += [(None, "no id"), (7, None), (-3, ""), (9, "go " * 1_100_000)] + [(200, "same")] * 2
     path = str(tmp_path / "store [1]")
     write_token_store(documents(spark, rows), path, tokenizer_file(), end_id=1, block_tokens=500)
 
