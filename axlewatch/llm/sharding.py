@@ -2,7 +2,8 @@
 
 The method is that of Gustedt, "Randomized Permutations in a Coarse Grained Parallel Environment"
 (2003): permute each partition, draw how many rows it sends to each receiver, exchange, and permute
-again. A receiver is a range of one shard's slots, so no task has to hold a whole shard.
+again. A receiver is a range of one shard's slots. There are about as many as there are senders,
+each with a task of its own, so no task has to hold a whole shard.
 """
 
 import math
@@ -18,8 +19,6 @@ from axlewatch.sources.scratch import staged
 
 # A ticket from monotonically_increasing_id holds the row's rank in these bits, its partition above.
 _RANK_BITS = 33
-# Several small receivers for each sender, so that hashing them to tasks comes out even.
-_RECEIVERS_PER_SENDER = 8
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -45,14 +44,15 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     sent = np.array([counts.get(sender, 0) for sender in range(max(counts, default=0) + 1)])
 
     least, larger = divmod(int(sent.sum()), shards)
-    ranges = math.ceil(len(sent) * _RECEIVERS_PER_SENDER / shards)
+    ranges = math.ceil(len(sent) / shards)
     sizes = least + (np.arange(shards) < larger)
     received = np.diff(np.outer(sizes, np.arange(ranges + 1)) // ranges).ravel()
 
-    first_slot = F.expr(f"receiver % {ranges} * ({least} + int(shard < {larger})) DIV {ranges}")
+    first_slot = F.expr(f"receiver % {ranges} * ({least}L + int(shard < {larger})) DIV {ranges}")
     again = Window.partitionBy("receiver").orderBy(F.xxhash64("ticket", F.lit(seed)), "ticket")
     return (
         permuted.withColumn("receiver", _receiver(F.col("ticket"), sent, received, seed))
+        .repartitionById(len(received), "receiver")
         .withColumn("shard", F.expr(f"int(receiver DIV {ranges})"))
         .select(*carried, "shard", first_slot + F.row_number().over(again) - 1)
         .toDF(*rows.columns, "shard", "slot")
@@ -68,7 +68,7 @@ def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None
 def _receiver(ticket: Column, sent: np.ndarray, received: np.ndarray, seed: int) -> Column:
     """A sender deals its permuted rows out in order, as many to each receiver as were drawn."""
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("int")
     def deal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ends = lru_cache(4)(lambda sender: matrix_row(sender, sent, received, seed).cumsum())
         for tickets in batches:
@@ -77,7 +77,7 @@ def _receiver(ticket: Column, sent: np.ndarray, received: np.ndarray, seed: int)
             for sender in np.unique(senders):
                 own = senders == sender
                 receivers[own] = ends(sender).searchsorted(ranks[own], "right")
-            yield pa.array(receivers)
+            yield pa.array(receivers, pa.int32())
 
     return deal(ticket)
 
