@@ -41,6 +41,9 @@ _FURNITURE_WORDS = frozenset(
 # A class such as has-sidebar or tag-cookies describes the content instead.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+# An empty comment that also ends any comment, attribute or tag in which a page was cut off.
+_CLOSER = """<!--"'-->"""
+
 
 class Block(NamedTuple):
     text: str
@@ -62,7 +65,7 @@ def read_blocks(html: str) -> list[Block]:
     """The page's non-empty blocks in order, with references decoded and white space collapsed."""
     reader = _BlockReader()
     # Some versions of the parser refuse marked sections, which browsers read as comments.
-    reader.feed(html.replace("<![", "<! ["))
+    reader.feed(html.replace("<![", "<! [") + _CLOSER)
     reader.close()
     reader.end_block()
     return reader.blocks

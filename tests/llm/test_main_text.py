@@ -54,6 +54,11 @@ def test_a_form_around_the_whole_page_does_not_hide_the_article():
     assert main_text(f"<form>Search<article>Text.</article>{PROSE}</form>") == "Text."
 
 
+@pytest.mark.parametrize("end", ["<di", "</p", '<a href="/x', "<a href='/x", "<!-- x", "<script>x"])
+def test_markup_that_is_cut_off_is_not_text(end):
+    assert main_text(f"<article>Text. {end}") == "Text."
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, None),
