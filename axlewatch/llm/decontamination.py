@@ -43,7 +43,8 @@ def find_contamination(
     ``doc_id``, ``n_words``, the sorted ``item_ids`` found, and ``spans``, the ``first`` and
     ``last`` word (from 0) of each stretch that occurrences cover. Rows that share an id or have
     none are each judged by their own text. A null text has no words. An item without an id gives
-    spans but is not listed, and a repeated item is listed once.
+    spans but is not listed, and a repeated item is listed once. Texts are read whole, other columns
+    are ignored, no documents give no rows, and an empty benchmark gives no spans.
     """
     return _overlaps(documents, benchmark, width, slack).drop("text_hash")
 

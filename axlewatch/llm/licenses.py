@@ -47,7 +47,8 @@ def scan_licenses(
     a null or empty text. ``mentions`` has the ``word`` (from 0) and ``label`` of every place where
     the words of a name follow each other. ``notices`` has the ``block``, ``label`` and
     ``containment`` of each matching block. A block that matches several templates takes the one
-    most contained in it, then the longest, then the first.
+    most contained in it, then the longest, then the first. Texts are read whole. Null and repeated
+    ids pass through, other columns are ignored, and an empty table gives no rows.
     """
     read = _read(documents, templates, names)
     fit = F.struct("containment", "overlap", -F.col("template"))

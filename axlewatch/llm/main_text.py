@@ -46,7 +46,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """``page_id``, ``url`` and the ``text`` of each row's whole ``html``, a line for each block.
 
     Null, empty or all-furniture markup gives an empty text, and broken markup is read as far as it
-    goes. Rows are independent, so repeated rows repeat, and nothing is shuffled.
+    goes. Rows are independent, so repeated rows repeat, and nothing is shuffled. Null ids and URLs
+    pass through, other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,6 +27,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     Every arrangement is equally likely. Shard sizes are at most one apart, the larger ones first.
     The same seed on the same partitions gives the same result. Values play no part, so nulls,
     copies and long texts are rows like any other. Columns named ``shard`` or ``slot`` are replaced.
+    With fewer rows than shards, or none, the last shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

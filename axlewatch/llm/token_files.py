@@ -46,7 +46,8 @@ def write_token_store(
 
     A null or empty text is just the end id. Rows without an id come first. Rows that share an id
     are all kept, in the order of a hash of their tokens. A block holds whole documents, so one
-    longer than ``block_tokens`` has a block of its own, with more checkpoints.
+    longer than ``block_tokens`` has a block of its own, with more checkpoints. Other columns are
+    ignored, and an empty table gives a store without rows.
     """
     spark = documents.sparkSession
     definition = read_definition(tokenizer_file)

@@ -126,7 +126,11 @@ def _looked_up(words: pa.Array, memo: Memo) -> pa.Array:
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id`` and the 32-bit ``ids`` of each whole text. A null or blank text has none."""
+    """``doc_id`` and the 32-bit ``ids`` of each whole text, however long.
+
+    A null or blank text has none. Of two merges of equal rank, the left one comes first. Null and
+    repeated ids pass through, other columns are ignored, and an empty table gives no rows.
+    """
     return apply_codec(documents, TextCodec(read_definition(tokenizer_file)), decode=False)
 
 

@@ -66,7 +66,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, the ``restored`` text and its ``score`` from 0 to 1, for every row.
 
     Only the whole text enters a score, so repeated texts score alike. A null or empty text scores
-    like any other without cues. Nothing is shuffled.
+    like any other without cues. Other columns are ignored, an empty table gives no rows, and
+    nothing is shuffled.
     """
     shared = broadcast_model(documents.sparkSession, model)
 

@@ -33,6 +33,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     Returns one row per input row: ``page_id``, ``url``, ``host``, ``path``, ``rule``, ``verdict``
     and ``blocked_alias``, the least blocked address that a block was inherited from. A null URL or
     one without ``://`` has an empty host and path and is allowed. Null markup declares nothing.
+    Repeated rows repeat, other columns are ignored, and an empty table gives no rows.
     """
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
         F.col("verdict").alias("ruling"),

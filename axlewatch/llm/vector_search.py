@@ -121,6 +121,7 @@ def top_inner_products(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact ``score``; all rows if there
     are fewer. Ties go to the smaller id. A repeated query is answered each time, and a repeated
     indexed row takes a rank each time. Components that a shorter vector lacks count as zero.
+    Other columns are ignored. Without queries or indexed rows the result is empty.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
