@@ -1,7 +1,9 @@
 """From raw documents to token ids: drop toxic texts, near duplicates and benchmark leaks, encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder that holds
-``documents``, ``labels`` and ``benchmark``. All but the last return the documents' own columns.
+``documents``, ``labels`` and ``benchmark``. All but the last return the documents' own columns,
+whatever else they have and whatever those are named. Every stage reads whole texts and judges rows
+with a null or repeated id by their own text. An empty table passes through all of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
