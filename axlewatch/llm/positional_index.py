@@ -1,8 +1,9 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
-The index is partitioned by document: each file holds the postings of some documents, gathered by
-term. Building it needs no shuffle, and the commonest word is spread over all files. Everything runs
-as DataFrame operations.
+The index is partitioned by document: each file holds the postings of some documents, so building it
+needs no shuffle, and the list of the commonest word is spread over all files. A search asks for
+thousands of lists at once and draws them from the term column in one scan, so the files need no
+sort by term either. Everything runs as DataFrame operations.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,13 @@ DOCUMENT = ("doc_id", "text_hash")
 
 # No word is empty, so this term can mark the end of each document, and thereby its length.
 _END = ""
-_INDEX_FORMAT = {"compression": "zstd", "parquet.block.size": str(32 * 1024 * 1024)}
+# Terms are too many for a dictionary, and rising positions compress better without one.
+_INDEX_FORMAT = {
+    "compression": "zstd",
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.enable.dictionary#term": "false",
+    "parquet.enable.dictionary#position": "false",
+}
 
 
 def write_index(documents: DataFrame, path: str) -> None:
@@ -26,8 +33,6 @@ def write_index(documents: DataFrame, path: str) -> None:
     (
         documents.select("doc_id", text_hash().alias("text_hash"), terms.alias("terms"))
         .select(*DOCUMENT, F.posexplode_outer("terms").alias("position", "term"))
-        # A single integer key gathers each term's postings by a radix sort.
-        .sortWithinPartitions(F.hash("term"))
         .write.options(**_INDEX_FORMAT)
         .parquet(path)
     )
