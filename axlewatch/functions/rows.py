@@ -27,6 +27,17 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
+def totals_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``aggregates`` per ``keys``, for joining back to rows among which one key may be very common.
+
+    The keys are returned as aggregates too. A join on them then shuffles both sides, and only such
+    a join can split the rows of a hot key among several tasks.
+    """
+    groups = [F.col(key).alias(f"{key} group") for key in keys]
+    totals = rows.groupBy(*groups).agg(*(F.max(key).alias(key) for key in keys), *aggregates)
+    return totals.select(totals.columns[len(keys) :])
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of ``conditions``; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

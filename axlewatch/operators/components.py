@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from axlewatch.functions.rows import totals_to_join
 from axlewatch.sources.scratch import checkpointed
 
 
@@ -22,13 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
-    """Each node that has a lower neighbour, as the column ``name``, and the ``lowest`` of them.
-
-    The node is returned as an aggregate rather than as the key. A join on it then shuffles both
-    sides, and only such a join can split the links of a hub among several tasks.
-    """
-    totals = links.groupBy("high").agg(F.max("high").alias("node"), F.min("low").alias("lowest"))
-    return totals.select(F.col("node").alias(name), "lowest")
+    """Each node that has a lower neighbour, as the column ``name``, and the ``lowest`` of them."""
+    return totals_to_join(links, ["high"], F.min("low")).toDF(name, "lowest")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
