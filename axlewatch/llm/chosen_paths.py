@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlewatch.functions.rows import totals_to_join
 from axlewatch.llm.batches import as_list, flat_bytes, slices
 from axlewatch.llm.joins import likely_among
 from axlewatch.llm.path_forest import PathForest
@@ -39,32 +40,49 @@ def spanning_links(
 
     leaves, dense = [], []
     while True:
-        leaves.append(placed.where("load <= 1").select("cell", "set_id"))
+        leaves.append(placed.where("load <= 1").select("cell", "anchor", "set_id", "weight"))
         large = placed.where("load > 1")
         if large.isEmpty():
             break
         placed, stuck = _branch(large, sets, deeper)
         dense.append(stuck)
 
-    # Nodes of different trees that have the same members are one cell, and are compared once.
-    links = _compare(reduce(DataFrame.union, leaves).distinct(), sets, threshold)
+    links = _compare(_cells(reduce(DataFrame.union, leaves)), sets, threshold)
     if dense:
         links = links.union(_link_crowds(reduce(DataFrame.union, dense), sets, threshold))
     return links.select("a", "b")
 
 
 def _in_shared_nodes(members: DataFrame) -> DataFrame:
-    """The members that are not alone, with their node's ``size``, ``load`` and ``cell``."""
+    """The members that are not alone, with their node's ``size`` and ``load``.
+
+    ``cell`` is the same for nodes with the same members, and ``anchor`` is the least member.
+    """
     nodes = members.groupBy("node").agg(
         F.count("*").alias("size"),
         F.sum("weight").alias("load"),
         F.bit_xor(F.xxhash64("set_id")).alias("cell"),
+        F.min("set_id").alias("anchor"),
     )
     nodes = staged(nodes.where("size > 1"), "nodes")
     shared = likely_among(members, ["node"], nodes.select("node")).join(nodes, "node")
     return staged(shared, "members")
 
 
+def _cells(leaves: DataFrame) -> DataFrame:
+    """Merge the leaves with one anchor, where the result still fits a task.
+
+    The trees find much the same group again and again, and its sets should not travel each time.
+    """
+    merged = leaves.drop("cell").distinct()
+    loads = totals_to_join(merged, ["anchor"], F.sum("weight").alias("load"))
+    return (
+        leaves.join(loads.where("load > 2"), "anchor", "left")
+        .selectExpr("IF(load IS NULL, anchor, cell) AS cell", "set_id")
+        .distinct()
+    )
+
+
 def _branch(large: DataFrame, sets: DataFrame, forest: PathForest) -> tuple[DataFrame, DataFrame]:
     """The children of the nodes whose pairs branching halves, and the members of the others."""
 
@@ -98,14 +116,13 @@ def _link_crowds(dense: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     crowd. Each block of a crowd is first compared together with the pivot. Members that this joins
     to the pivot need not meet each other, so only links of the others remain to be looked for.
     """
-    dense = staged(dense, "dense-members")
-    presence = staged(dense.groupBy("set_id").count(), "presence")
+    presence = dense.groupBy("set_id").count()
     pivot = F.max_by("set_id", F.struct("count", "set_id")).alias("pivot")
-    pivots = staged(dense.join(presence, "set_id").groupBy("node").agg(pivot), "pivots")
+    pivots = totals_to_join(dense.join(presence, "set_id"), ["node"], pivot)
     crowds = dense.join(pivots, "node").select("pivot", "set_id", "weight").distinct()
     crowds = staged(crowds, "crowds")
 
-    sizes = staged(crowds.groupBy("pivot").agg(_blocks()), "crowd-sizes")
+    sizes = totals_to_join(crowds, ["pivot"], _blocks())
     with_pivot = (
         crowds.join(sizes, "pivot")
         .select("pivot", "set_id", F.xxhash64("pivot", _block()).alias("cell"))
@@ -118,7 +135,7 @@ def _link_crowds(dense: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     is_apart = F.col("joined").isNull() & (F.col("set_id") != F.col("pivot"))
     crowds = crowds.join(joined, ["pivot", "set_id"], "left").withColumn("apart", is_apart)
     crowds = staged(crowds, "marked-crowds")
-    unsettled = crowds.join(crowds.where("apart").select("pivot").distinct(), "pivot", "left_semi")
+    unsettled = crowds.join(totals_to_join(crowds.where("apart"), ["pivot"]), "pivot", "left_semi")
     linkable = staged(_linkable(unsettled, sets, threshold), "linkable")
     return near.union(_compare(_tiles(linkable), sets, threshold))
 
@@ -148,7 +165,7 @@ def _linkable(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
         .groupBy("pivot", "set_id")
         .count()
     )
-    smallest = staged(members.groupBy("pivot").agg(F.min("n_shingles").alias("least")), "smallest")
+    smallest = totals_to_join(members, ["pivot"], F.min("n_shingles").alias("least"))
     part, whole = threshold.as_integer_ratio()
     return (
         members.join(unshared, ["pivot", "set_id"], "left")
@@ -163,7 +180,7 @@ def _linkable(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
 def _tiles(crowds: DataFrame) -> DataFrame:
     """Cells of two blocks, for the pairs in which some member is apart and some is central."""
     crowds = crowds.withColumn("kind", F.expr("INT(apart) + 2 * INT(central)"))
-    counts = staged(crowds.groupBy("pivot", "kind").agg(_blocks()), "tile-counts")
+    counts = totals_to_join(crowds, ["pivot", "kind"], _blocks())
     pair = F.expr("sort_array(array(4 * block + kind, 4 * other_block + other_kind))")
     return (
         crowds.join(counts, ["pivot", "kind"])

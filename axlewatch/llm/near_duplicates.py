@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from axlewatch.functions.rows import totals_to_join
 from axlewatch.llm.batches import slices
 from axlewatch.llm.chosen_paths import spanning_links
 from axlewatch.llm.joins import join_listed, likely_among
@@ -137,8 +138,7 @@ def _with_keepers(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFra
     labelled = sets.join(components, "set_id", "left").select(
         "fingerprint", "keeper", F.coalesce("component", "set_id").alias("component")
     )
-    labelled = staged(labelled, "components")
-    keepers = staged(labelled.groupBy("component").agg(F.min("keeper").alias("keeper")), "keepers")
+    keepers = totals_to_join(labelled, ["component"], F.min("keeper").alias("keeper"))
     groups = labelled.drop("keeper").join(keepers, "component")
     return rows.join(groups, "fingerprint", "left").select(
         "doc_id", "text_hash", "n_shingles", "keeper"
