@@ -38,7 +38,7 @@ def summarize(records: DataFrame) -> DataFrame:
     The rows without a ``column_name`` are about the records themselves.
     """
     text = F.col("text")
-    number = csv_text.as_number(text, "double")
+    is_bit, number = text.isin("0", "1"), F.col("number")
 
     def all_values(condition: Column) -> Column:
         return F.count_if(condition) == F.count(text)
@@ -47,15 +47,17 @@ def summarize(records: DataFrame) -> DataFrame:
     cells = f"inline(concat(array({itself}), map_entries(extras))) AS (column_name, text)"
     return (
         records.selectExpr("file_path", "line_no", "reason", "time_format", "devicetime", cells)
+        # Most values are plain flags, which need no parsing.
+        .withColumn("number", F.when(~is_bit, csv_text.as_number(text, "double")))
         .groupBy("file_path", "time_format", F.to_date("devicetime").alias("date"), "column_name")
         .agg(
             _file_is_ok().alias("ok"),
             F.count_if(F.col("line_no") > 0).alias("records"),
             F.count(text).alias("filled"),
-            all_values((number == 0) | (number == 1)).alias("fits_tinyint"),
-            all_values(csv_text.is_integer(text)).alias("fits_bigint"),
-            all_values(number.isNotNull()).alias("fits_double"),
-            all_values(text.try_cast("bigint").cast("string") == text).alias("prints_as_integer"),
+            all_values(is_bit | (number == 0) | (number == 1)).alias("fits_tinyint"),
+            all_values(is_bit | csv_text.is_integer(text)).alias("fits_bigint"),
+            all_values(is_bit | number.isNotNull()).alias("fits_double"),
+            all_values(is_bit | text.rlike(r"^-?[1-9]\d*$")).alias("prints_as_integer"),
             all_values(number.cast("string") == text).alias("prints_as_double"),
         )
     )
@@ -63,17 +65,16 @@ def summarize(records: DataFrame) -> DataFrame:
 
 def file_verdicts(summary: DataFrame) -> DataFrame:
     """Per file of a summary: :func:`file_audit`, and the ``time_format`` of its stored rows."""
-    is_ok, is_timed = F.bool_and("ok"), F.col("date").isNotNull()
-    timed_records = total(F.when(is_timed, F.col("records")))
+    timed_records = total(F.when(F.col("date").isNotNull(), F.col("records")))
     return (
         summary.where("column_name IS NULL")
-        .groupBy("file_path")
+        .groupBy("file_path", "time_format")
         .agg(
-            is_ok.alias("ok"),
+            F.bool_and("ok").alias("ok"),
             F.sum("records").alias("records"),
-            F.when(is_ok, timed_records).otherwise(0).alias("stored_rows"),
-            F.when(is_ok, F.max(F.when(is_timed, F.col("time_format")))).alias("time_format"),
+            F.when(F.bool_and("ok"), timed_records).otherwise(0).alias("stored_rows"),
         )
+        .withColumn("time_format", F.expr("IF(stored_rows > 0, time_format, NULL)"))
     )
 
 
@@ -165,9 +166,10 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
-def accepted_samples(records: DataFrame, audit: DataFrame, extras: Iterable[Row]) -> DataFrame:
-    """Cleaned samples of the files that ``audit`` accepts, typed by :func:`extra_column_types`."""
-    accepted = records.join(audit.where(~F.col("ok")).select("file_path"), "file_path", "left_anti")
+def accepted_samples(records: DataFrame, summary: DataFrame, extras: Iterable[Row]) -> DataFrame:
+    """Cleaned samples of the files without a bad record, typed by :func:`extra_column_types`."""
+    rejected = summary.where("column_name IS NULL AND NOT ok").select("file_path")
+    accepted = records.join(rejected, "file_path", "left_anti")
     samples = accepted.select(_source_file(), *DECLARED_COLUMNS, "extras")
     samples = with_date(blank_zero_fixes(drop_untimed(samples)), "devicetime")
     typed = (column for extra in extras for column in _stored_columns(extra))

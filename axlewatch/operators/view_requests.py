@@ -5,11 +5,12 @@ unit and a range is totalled once, by a join on unit and date, so a popular unit
 tasks. A request for all units joins one fleet-wide row per date in its range.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from axlewatch.functions.concurrency import concurrently
 from axlewatch.functions.numeric import percent
 from axlewatch.functions.windows import unit_history
 from axlewatch.operators.views import DEFAULT_THRESHOLD, DEFAULT_UNIT_COUNT, reaches
@@ -35,22 +36,23 @@ class RequestViews:
         max_score: int = DEFAULT_DETECTOR.max_score,
     ) -> None:
         self._levels = [f"reaching_{score}" for score in range(max_score + 1)]
-        self._ticked = checkpointed(request_units.select("request_id", "locoid").distinct())
         reaching = (F.count_if(reaches(at)).alias(name) for at, name in enumerate(self._levels))
-        self._unit_days = checkpointed(
-            scored.groupBy("locoid", F.to_date("ts").alias("date")).agg(
-                F.count("*").alias("minutes"),
-                F.sum("fault_count").alias("faults"),
-                F.sum("temp_motor1_1_mean").alias("temp_sum"),
-                F.count("temp_motor1_1_mean").alias("temp_count"),
-                F.max("anomaly_score").alias("max_score"),
-                *reaching,
-            )
+        unit_days = scored.groupBy("locoid", F.to_date("ts").alias("date")).agg(
+            F.count("*").alias("minutes"),
+            F.sum("fault_count").alias("faults"),
+            F.sum("temp_motor1_1_mean").alias("temp_sum"),
+            F.count("temp_motor1_1_mean").alias("temp_count"),
+            F.max("anomaly_score").alias("max_score"),
+            *reaching,
+        )
+        reused = [unit_days, request_units.select("request_id", "locoid").distinct(), requests]
+        self._unit_days, self._ticked, requests = concurrently(
+            scored.sparkSession, *(partial(checkpointed, rows) for rows in reused)
         )
         span = self._unit_days.agg(F.min("date"), F.max("date")).first()
         first, last = (F.lit(day).cast("date") for day in span)
         complete = F.expr("start_date IS NOT NULL AND end_date IS NOT NULL")
-        requests = requests.select(
+        self._requests = requests.select(
             "request_id",
             first.alias("min_date"),
             last.alias("max_date"),
@@ -62,7 +64,6 @@ class RequestViews:
             .alias("end"),
             F.coalesce("score_threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"),
         )
-        self._requests = checkpointed(requests)
 
     def kpis(self) -> DataFrame:
         """The headline figures of every request."""

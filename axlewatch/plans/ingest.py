@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from axlewatch.functions.concurrency import concurrently
 from axlewatch.functions.rows import fingerprint
 from axlewatch.operators import log_records
 from axlewatch.plans.warehouse import Warehouse
@@ -37,34 +38,41 @@ def validate_delivery(records: DataFrame) -> Delivery:
     records = staged(records, "records")
     summary = staged(log_records.summarize(records), "summary")
     files = log_records.file_verdicts(summary)
-    totals = log_records.delivery_totals(files, fingerprint(files.columns))
-    found, accepted, read, stored, digest = totals.first()
-    logger.info("accepted %d of %d CSV files, with %d of %d rows", accepted, found, stored, read)
-
     extra_columns = log_records.extra_column_types(summary)
+    (found, accepted, read, stored, digest), dates, extras = concurrently(
+        records.sparkSession,
+        log_records.delivery_totals(files, fingerprint(files.columns)).first,
+        log_records.records_by_date(summary).collect,
+        extra_columns.collect,
+    )
+    logger.info("accepted %d of %d CSV files, with %d of %d rows", accepted, found, stored, read)
     return Delivery(
         files_found=found,
         files_accepted=accepted,
         fingerprint=digest,
-        records_by_date=dict(log_records.records_by_date(summary).collect()),
+        records_by_date=dict(dates),
         files=files,
         rejected_lines=log_records.rejected_records(records),
         extra_columns=extra_columns.drop("spelling"),
-        samples=log_records.accepted_samples(records, files, sorted(extra_columns.collect())),
+        samples=log_records.accepted_samples(records, summary, sorted(extras)),
     )
 
 
 def ingest(records: DataFrame, warehouse: Warehouse, name: str = "") -> Delivery:
     """Validate parsed logs and store the accepted ones, replacing what they stored before.
 
-    The verdicts go into the ledger under ``name``. Without any CSV file nothing is written.
+    The verdicts go into the ledger under ``name``. Without any CSV file nothing is written. A run
+    that stops midway is completed by running it again.
     """
     delivery = validate_delivery(records)
     if not delivery.files_found:
         logger.warning("no CSV files to ingest")
         return delivery
-    warehouse.samples().merge(delivery.samples, delivery.records_by_date)
-    record_verdicts(delivery, warehouse, name)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.samples().merge(delivery.samples, delivery.records_by_date),
+        lambda: record_verdicts(delivery, warehouse, name),
+    )
     return delivery
 
 

@@ -1,20 +1,18 @@
 """Where the batch jobs keep their tables."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from axlewatch.functions.concurrency import concurrently
 from axlewatch.settings import DEFAULT_FEATURES, FeatureSettings
 from axlewatch.sources.ledger import Ledger
 from axlewatch.sources.sample_store import SampleStore
 from axlewatch.sources.scratch import scratch_folder
 from axlewatch.sources.tables import StoredTable, bucket_table
 
-_CONCURRENT_WRITES = 6
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -50,10 +48,6 @@ class Warehouse:
         return dict(zip(tables, self.overwrite_all(writes), strict=True))
 
     def overwrite_all(self, writes: Mapping[StoredTable, DataFrame]) -> list[DataFrame]:
-        """Overwrite independent tables at the same time, since one alone may not fill a cluster."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            running = [
-                pool.submit(inheritable_thread_target(self.spark)(table.overwrite), rows)
-                for table, rows in writes.items()
-            ]
-        return [write.result() for write in running]
+        """Overwrite independent tables at the same time, and return them as stored."""
+        actions = (partial(table.overwrite, rows) for table, rows in writes.items())
+        return concurrently(self.spark, *actions)

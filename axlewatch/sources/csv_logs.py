@@ -183,7 +183,7 @@ def archived_records(archive: DataFrame, time_formats: Sequence[str] = (ISO,)) -
             time = time or (first_time_in(block) if has_choice else "")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             logs = batch.to_pylist()
             yield pa.RecordBatch.from_pylist([block for log in logs for block in blocks_of(**log)])
 

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive any executor."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -17,18 +18,20 @@ _SCRATCH_FORMAT = {
 }
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_choosing_root = threading.Lock()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="axlewatch-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+    with _choosing_root:
+        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not root:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="axlewatch-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
     return root
 
 
