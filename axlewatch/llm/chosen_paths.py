@@ -47,10 +47,11 @@ def spanning_links(
         placed, stuck = _branch(large, sets, deeper)
         dense.append(stuck)
 
-    links = _compare(_cells(reduce(DataFrame.union, leaves)), sets, threshold)
-    if dense:
-        links = links.union(_link_crowds(reduce(DataFrame.union, dense), sets, threshold))
-    return links.select("a", "b")
+    cells = _cells(reduce(DataFrame.union, leaves))
+    if not dense:
+        return _compare(cells, sets, threshold).select("a", "b")
+    near, tiles = _link_crowds(reduce(DataFrame.union, dense), sets, threshold)
+    return near.union(_compare(cells.union(tiles), sets, threshold)).select("a", "b")
 
 
 def _in_shared_nodes(members: DataFrame) -> DataFrame:
@@ -109,8 +110,10 @@ def _branch(large: DataFrame, sets: DataFrame, forest: PathForest) -> tuple[Data
     )
 
 
-def _link_crowds(dense: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Connect the members of dense nodes as a comparison of all their pairs would.
+def _link_crowds(
+    dense: DataFrame, sets: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """Links, and cells still to compare, that connect dense nodes as all their pairs would.
 
     A node's pivot is its member that is in most dense nodes, and nodes with the same pivot are one
     crowd. Each block of a crowd is first compared together with the pivot. Members that this joins
@@ -137,7 +140,7 @@ def _link_crowds(dense: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     crowds = staged(crowds, "marked-crowds")
     unsettled = crowds.join(totals_to_join(crowds.where("apart"), ["pivot"]), "pivot", "left_semi")
     linkable = staged(_linkable(unsettled, sets, threshold), "linkable")
-    return near.union(_compare(_tiles(linkable), sets, threshold))
+    return near, _tiles(linkable)
 
 
 def _linkable(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from axlewatch.llm import chosen_paths
 from axlewatch.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -66,34 +67,31 @@ def test_groups_equal_those_of_all_pairs(spark, leaf_sets):
     assert in_any_order(found) == in_any_order(expected)
 
 
-def links_in_one_dense_node(spark, texts: list[str]) -> list[tuple[int, int]]:
-    """The links that the handling of crowds finds on its own, without help from any leaf."""
+def links_in_one_dense_node(spark, texts: list[str]) -> tuple[list, DataFrame]:
+    """The links that the handling of crowds finds without help from any leaf, and its tiles."""
     packed = [(n, len(s), s.tobytes()) for n, s in enumerate(shingle_sets(pa.array(texts), 3))]
     sets = frame(spark, packed, set_id=pa.int64(), n_shingles=pa.int64(), shingles=pa.binary())
     dense = sets.selectExpr("0L AS node", "set_id", "1D / 8 AS weight")
-    return chosen_paths._link_crowds(dense, sets, Fraction(85, 100)).select("a", "b").collect()
+    threshold = Fraction(85, 100)
+    near, tiles = chosen_paths._link_crowds(dense, sets, threshold)
+    links = near.union(chosen_paths._compare(tiles, sets, threshold))
+    return links.select("a", "b").collect(), tiles
 
 
 def test_a_crowd_is_connected_exactly(spark):
     texts = varied_texts()[:280]
     groups = list(range(len(texts)))
-    for a, b in links_in_one_dense_node(spark, texts):
+    for a, b in links_in_one_dense_node(spark, texts)[0]:
         groups = united(groups, a, b)
     assert groups == first_of_group([shingles(text, 3) for text in texts], Fraction(85, 100))
 
 
-def test_pages_with_only_a_template_in_common_are_not_paired_up(spark, monkeypatch):
-    chance, tiles, real_tiles = random.Random(8), [], chosen_paths._tiles
-
-    def recorded_tiles(crowds):
-        tiles.append(real_tiles(crowds))
-        return tiles[-1]
-
-    monkeypatch.setattr(chosen_paths, "_tiles", recorded_tiles)
+def test_pages_with_only_a_template_in_common_are_not_paired_up(spark):
+    chance = random.Random(8)
     template = prose(chance, 90)
     texts = [" ".join(template + prose(chance, chance.randint(12, 16))) for _ in range(200)]
-    assert links_in_one_dense_node(spark, texts) == []
-    assert tiles[0].isEmpty()
+    links, tiles = links_in_one_dense_node(spark, texts)
+    assert links == [] and tiles.isEmpty()
 
 
 def test_a_cell_is_compared_exactly():
