@@ -32,5 +32,10 @@ def restore_logs(archive: DataFrame, folder: str) -> None:
                     stream.write(content.as_buffer() or b"")
             yield batch.select(["file_path"])
 
-    written = archive.select("file_path", "content").mapInArrow(write_files, "file_path string")
+    files = archive.select("file_path", "content")
+    # Creating files takes longer than their compressed size suggests, so no core should sit idle.
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_path")
+    written = files.mapInArrow(write_files, "file_path string")
     written.write.save(format="noop", mode="append")
