@@ -39,6 +39,10 @@ class CharModel:
     def __init__(self, counts: np.ndarray, order: int) -> None:
         self.counts, self.order = counts, order
 
+    def __reduce__(self) -> tuple:
+        """Remembered costs stay behind when a model is sent to the executors."""
+        return CharModel, (self.counts, self.order)
+
     @cached_property
     def costs(self) -> Memo:
         """``costs[gram]`` is minus the log probability of its last character after the others."""

@@ -77,6 +77,10 @@ class Restorer:
     def __init__(self, model: CharModel, channel: Channel = Channel()) -> None:
         self._model, self._channel = model, channel
 
+    def __reduce__(self) -> tuple:
+        """Remembered words stay behind when a restorer is sent to the executors."""
+        return Restorer, (self._model, self._channel)
+
     @cached_property
     def _restored(self) -> Memo:
         return Memo(self._viterbi, 300_000)
