@@ -1,6 +1,8 @@
 """A bounded memory of results for words, lighter per entry than ``functools.lru_cache``."""
 
+import weakref
 from collections.abc import Callable
+from types import MethodType
 
 _LONGEST_KEY = 64
 
@@ -13,6 +15,9 @@ class Memo(dict):
 
     def __init__(self, compute: Callable[[str], object], capacity: int) -> None:
         super().__init__()
+        if isinstance(compute, MethodType):
+            # Without a cycle through its owner, a memo is freed as soon as a worker drops a model.
+            compute = MethodType(compute.__func__, weakref.proxy(compute.__self__))
         self._compute, self._capacity = compute, capacity
 
     def __missing__(self, word: str) -> object:

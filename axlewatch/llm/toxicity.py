@@ -86,14 +86,13 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = TOXIC_
     """The rows, with all their columns, whose :func:`score_toxicity` is below ``limit``."""
     shared = broadcast_model(documents.sparkSession, model)
 
-    def keep_clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer, classifier = shared.value
-        for batch in slices(batches):
-            scores = classifier.score(restorer.restore(batch["text"]))
-            yield batch.select(["row"]).filter(scores < limit)
+        for batch in slices(pa.record_batch({"text": texts}) for texts in columns):
+            yield pa.array(classifier.score(restorer.restore(batch["text"])))
 
-    rows = documents.select(F.struct("*").alias("row"), text_or_empty())
-    return rows.mapInArrow(keep_clean, StructType([rows.schema[0]])).select("row.*")
+    return documents.where(score(text_or_empty()) < limit)
 
 
 def _drawn_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
