@@ -36,7 +36,7 @@ _DECODED_AT_ONCE = 1 << 16
 
 
 def read_definition(tokenizer_file: str) -> str:
-    """The content of a tokenizer file. Only the driver needs the file."""
+    """The content of a tokenizer file. Executors get this, and need not see the file."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     word_end_model(definition)
     return definition
