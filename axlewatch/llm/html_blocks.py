@@ -2,11 +2,13 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
-# Where text stands: in no marked part, in the article, in the furniture around it, or out of sight.
-PLAIN, ARTICLE, FURNITURE, UNSEEN = "plain", "article", "furniture", "unseen"
+# Where text stands: in no marked part, the main column, an article, furniture, or out of sight.
+PLAIN, MAIN, ARTICLE, FURNITURE, UNSEEN = "plain", "main", "article", "furniture", "unseen"
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = _HEADINGS | frozenset(
@@ -14,6 +16,7 @@ _BLOCK_TAGS = _HEADINGS | frozenset(
     "figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
+_BOX_TAGS = frozenset("article div main section td".split())
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -39,25 +42,33 @@ _FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe".split()
 )
 # A class such as has-sidebar or tag-cookies describes the content instead.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
+# A box stands for an article if it has a name such as post, entry-content or articleBody.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_BODY_WORDS = frozenset("blog body content main news text".split())
 
 # An empty comment that also ends any comment, attribute or tag in which a page was cut off.
 _CLOSER = """<!--"'-->"""
 
 
 class Block(NamedTuple):
+    """``heading`` is a level from 1 to 6, and ``box`` numbers the nearest container; else 0."""
+
     text: str
     link_chars: int
     zone: str
-    is_heading: bool
+    heading: int
+    box: int
 
 
 class _Element(NamedTuple):
     tag: str
     zone: str
     in_link: bool = False
-    in_heading: bool = False
-    in_article_header: bool = False
+    in_code: bool = False
+    heading: int = 0
+    box: int = 0
+    header_of: str | None = None
     may_hold_article: bool = True
 
 
@@ -71,37 +82,45 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def _names_furniture(attributes: dict) -> set[str]:
-    found = set()
-    for key in ("class", "id", "role"):
+def _names(attributes: dict) -> Iterator[set[str]]:
+    """The words of each name that says what an element is."""
+    for key in ("class", "id", "itemprop", "role"):
         for name in (attributes.get(key) or "").split():
             words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
             if words.isdisjoint(_DESCRIBING_WORDS):
-                found |= words & _FURNITURE_WORDS
-    return found
+                yield words
 
 
-def _child(parent: _Element, tag: str, attributes: dict) -> _Element:
-    marks = {tag} & _FURNITURE_TAGS
-    if attributes and tag not in ("html", "body") and tag not in _HEADINGS:
-        marks |= _names_furniture(attributes)
+def _child(parent: _Element, tag: str, attributes: dict, number: int) -> _Element:
+    marks, is_article = {tag} & _FURNITURE_TAGS, tag == "article"
+    # In a code listing, a class such as comment only picks a colour.
+    if attributes and tag not in ("html", "body") and tag not in _HEADINGS and not parent.in_code:
+        for words in _names(attributes):
+            marks |= words & _FURNITURE_WORDS
+            if tag in _BOX_TAGS and words & _ARTICLE_WORDS:
+                is_article |= words - _ARTICLE_WORDS <= _BODY_WORDS
     style = (attributes.get("style") or "").replace(" ", "").lower()
 
     zone = parent.zone
     if zone == UNSEEN or tag in _UNSEEN_TAGS or "hidden" in attributes or "display:none" in style:
         zone = UNSEEN
-    elif "main" in (tag, attributes.get("role")) or (tag == "h1" and parent.in_article_header):
-        zone = ARTICLE
+    elif "main" in (tag, attributes.get("role")):
+        zone = ARTICLE if zone == ARTICLE else MAIN
+    elif tag == "h1" and parent.header_of:
+        zone = parent.header_of
     elif marks:
         zone = FURNITURE if tag in _BLOCK_TAGS else UNSEEN
-    elif tag == "article" and parent.may_hold_article:
+    elif is_article and parent.may_hold_article:
         zone = ARTICLE
+    heads_content = marks == {"header"} and parent.zone in (MAIN, ARTICLE)
     return _Element(
         tag,
         zone,
         parent.in_link or (tag == "a" and "href" in attributes),
-        parent.in_heading or tag in _HEADINGS,
-        parent.in_article_header or (marks == {"header"} and parent.zone == ARTICLE),
+        tag in ("code", "pre") or (parent.in_code and tag not in _BLOCK_TAGS),
+        int(tag[1]) if tag in _HEADINGS else parent.heading,
+        number if tag in _BOX_TAGS else parent.box,
+        parent.zone if heads_content else parent.header_of,
         # Some sites wrap the whole page in a form. In other furniture, an article is a teaser.
         parent.may_hold_article and marks <= {"form"},
     )
@@ -113,6 +132,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open = [_Element("", PLAIN)]
         self._open_tags: Counter[str] = Counter()
+        self._numbers = count(1)
         self._pieces: list[str] = []
         self._link_chars = 0
         self._holder: _Element | None = None
@@ -125,7 +145,7 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self._pieces.append(" ")
         elif tag not in _EMPTY_TAGS:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            self._open.append(_child(self._open[-1], tag, dict(attrs), next(self._numbers)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -147,5 +167,6 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if holder := self._holder:
             text = " ".join("".join(self._pieces).split())
-            self.blocks.append(Block(text, self._link_chars, holder.zone, holder.in_heading))
+            block = Block(text, self._link_chars, holder.zone, holder.heading, holder.box)
+            self.blocks.append(block)
         self._pieces, self._link_chars, self._holder = [], 0, None

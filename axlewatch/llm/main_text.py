@@ -1,10 +1,11 @@
 """The main text of web pages, by two passes of block rules.
 
 The passes follow Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
-Where a page marks its article, they run within that, and its edges count as text: a table or a
-short last line of an article is then kept although it does not read like prose.
+Where a page marks its article, by tag or by name, they run within that, and its edges count as
+text: a table or a short last line of an article is then kept although it does not read like prose.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from axlewatch.llm.batches import as_list, slices
-from axlewatch.llm.html_blocks import ARTICLE, FURNITURE, Block, read_blocks
+from axlewatch.llm.html_blocks import ARTICLE, FURNITURE, MAIN, PLAIN, Block, read_blocks
 from axlewatch.llm.text import text_or_empty
 
 GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
@@ -28,6 +29,13 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# Headings above what readers wrote, in the same languages.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((readers?'? )?comments?|replies|leave a (comment|reply)"
+    r"|kommentare?|commentaires?|comentarios?)[ :(\d)]*",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -61,8 +69,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The kept blocks of one page, in order."""
-    blocks = read_blocks(html)
-    article = [block for block in blocks if block.zone == ARTICLE]
+    blocks = list(_with_comments_marked(read_blocks(html)))
+    article = _article(blocks)
     blocks = article or blocks
     labels = [_label_alone(block, rules) for block in blocks]
     if GOOD not in labels:
@@ -71,6 +79,40 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(block.text for block in kept)
 
 
+def _with_comments_marked(blocks: Sequence[Block]) -> Iterator[Block]:
+    """Outside articles, count a section that is headed as reader comments as furniture."""
+    level = 0
+    for block in blocks:
+        if block.zone == ARTICLE or 0 < block.heading <= level:
+            level = 0
+        if not level and block.heading > 1 and block.zone in (PLAIN, MAIN):
+            level = block.heading if _COMMENTS_HEADING.fullmatch(block.text) else 0
+        yield block._replace(zone=FURNITURE) if level else block
+
+
+def _article(blocks: Sequence[Block]) -> list[Block]:
+    """The blocks of the marked article, or else of the main column, with a title just above them.
+
+    Articles are mere teasers if both the page's title and most of its text lie outside them.
+    """
+    content = [block for block in blocks if block.zone != FURNITURE]
+    for zones in ((ARTICLE,), (ARTICLE, MAIN)):
+        inside = [block for block in content if block.zone in zones]
+        if not inside:
+            continue
+        if not any(block.heading == 1 for block in inside):
+            if any(block.heading == 1 for block in content) and 2 * _size(inside) < _size(content):
+                continue
+            above = content[: content.index(inside[0])]
+            inside = [block for block in above if block.heading == 1][-1:] + inside
+        return [block._replace(zone=ARTICLE) for block in inside]
+    return []
+
+
+def _size(blocks: Sequence[Block]) -> int:
+    return sum(len(block.text) - block.link_chars for block in blocks if not block.heading)
+
+
 def _label_alone(block: Block, rules: BlockRules) -> str:
     """First pass: judge a block by its link density, length and stop-word density."""
     in_article = block.zone == ARTICLE
@@ -78,7 +120,7 @@ def _label_alone(block: Block, rules: BlockRules) -> str:
     if block.zone == FURNITURE:
         return BAD
     if block.link_chars > link_limit * len(block.text):
-        return SHORT if in_article and block.is_heading else BAD
+        return SHORT if in_article and block.heading else BAD
     if len(block.text) < rules.short_length:
         return SHORT
 
@@ -93,18 +135,20 @@ def _label_alone(block: Block, rules: BlockRules) -> str:
 def _settle(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> Iterator[Block]:
     """Second pass: undecided blocks follow their nearest decided neighbours.
 
-    One good neighbour is enough for a nearly good block, a block of the article, or a heading above
-    it. Any other short block must lie between text on both sides.
+    One good neighbour is enough for a nearly good block, a block of the article or of a box with
+    good text, or a heading above it. Any other short block must lie between text on both sides.
     """
+    good = (block for block, label in zip(blocks, labels, strict=True) if label == GOOD)
+    good_boxes = {block.box for block in good if block.box}
     decided = _neighbours(labels, (GOOD, BAD), edge)
     longer = _neighbours(labels, (GOOD, NEARLY_GOOD, BAD), edge)
     for block, label, around, beside in zip(blocks, labels, decided, longer, strict=True):
         if label in (GOOD, BAD):
             keep = label == GOOD
-        elif label == NEARLY_GOOD or block.zone == ARTICLE:
+        elif label == NEARLY_GOOD or block.zone == ARTICLE or block.box in good_boxes:
             keep = GOOD in around
         else:
-            keep = GOOD in around and BAD not in (beside[1:] if block.is_heading else beside)
+            keep = GOOD in around and BAD not in (beside[1:] if block.heading else beside)
         if keep:
             yield block
 

@@ -50,6 +50,47 @@ def test_an_article_is_kept_whole_without_its_furniture():
     assert main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "name", ['class="post"', 'class="x entry-content"', 'itemprop="articleBody"', 'role="article"']
+)
+def test_a_box_named_as_an_article_is_one_and_takes_the_title_above_it(name):
+    body = paragraphs(PROSE, KEYWORDS, "End.")
+    page = paragraphs(LINKS, "<h1>Title</h1>", f"<div {name}>{body}</div>", MEDIUM)
+    assert main_text(page).split("\n") == ["Title", PROSE, KEYWORDS, "End."]
+
+
+@pytest.mark.parametrize(
+    ("page", "kept"),
+    [
+        (f"<main><article><h1>Title</h1>Text.</article><p>{PROSE}</main>", ["Title", "Text."]),
+        (f"<main><header><h1>Title</h1>By Staff</header>Text.</main>{PROSE}", ["Title", "Text."]),
+        (f"<h1>Title</h1><p>{PROSE}{LINKS}<article>Read next.</article>", ["Title", PROSE]),
+        (f'<div class="post-date">May</div>{LINKS}<p>{PROSE}', [PROSE]),
+        (f'<p>{PROSE}<div id="comments"><div class="post">{MEDIUM}</div></div>', [PROSE]),
+    ],
+)
+def test_the_article_is_told_from_its_column_and_from_teasers(page, kept):
+    assert main_text(page).split("\n") == kept
+
+
+def test_short_lines_stay_with_the_prose_of_their_box():
+    page = f"{LINKS}<div><p>First.<p>{PROSE}<ul><li>Last.</ul></div><div>Imprint</div>{LINKS}"
+    assert main_text(page).split("\n") == ["First.", PROSE, "Last."]
+
+
+@pytest.mark.parametrize("heading", ["Comments", "3 replies", "Kommentare (12)", "Leave a Reply"])
+def test_reader_comments_are_known_by_their_heading_outside_an_article(heading):
+    section = f"<h2>{heading}</h2><h3>Kim</h3><p>{PROSE}"
+    page = f"<p>{PROSE}{section}<h2>Sequel</h2><p>{PROSE}"
+    assert main_text(page).split("\n") == [PROSE, "Sequel", PROSE]
+    assert main_text(f"<article>{section}").split("\n") == [heading, "Kim", PROSE]
+
+
+def test_highlighted_code_keeps_its_comments():
+    page = '<article><pre><code>x = 1 <span class="token comment"># one</span></code></pre>'
+    assert main_text(page) == "x = 1 # one"
+
+
 def test_a_form_around_the_whole_page_does_not_hide_the_article():
     assert main_text(f"<form>Search<article>Text.</article>{PROSE}</form>") == "Text."
 
