@@ -3,7 +3,8 @@
 The method is that of Weber, Schek and Blott, "A Quantitative Analysis and Performance Study for
 Similarity-Search Methods in High-Dimensional Spaces" (1998). The distance is the negated score, so
 visiting vectors by rising lower bound of distance is visiting them by falling upper bound of score.
-Vectors are dealt into pages and queries into blocks, and a task holds one of each at a time.
+Vectors are dealt into pages and queries into blocks, and a task holds one of each at a time. Every
+block scans the cells of every page, but fetches only the exact vectors that those leave in doubt.
 """
 
 import math
@@ -17,12 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlewatch.llm.batches import as_list
+from axlewatch.llm.joins import likely_among
 from axlewatch.sources.scratch import staged
 
 # Vectors with a smaller squared length than this have inner products that fit 64 bits.
 _MAX_SQUARED_LENGTH = 9e18
 # Bounds are widened by this share, which is far more than their floating-point error.
 _ROUNDING = 1e-9
+# In place of a row's number, where too many rows of a page are in doubt to list them.
+_WHOLE_PAGE = -1
 
 
 def integer_vectors(rows: DataFrame, scale: float = 256) -> DataFrame:
@@ -76,7 +80,7 @@ class Grid:
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """Stored rows of ``vec_id``, ``page``, ``cells`` and ``vector``, and the grid of the cells."""
+    """Stored ``vec_id``, ``row`` number, ``page``, ``cells`` and ``vector``, and their grid."""
 
     rows: DataFrame
     grid: Grid
@@ -109,7 +113,8 @@ def build_approximation_file(
             yield pa.array(grid.cells(batch), pa.binary())
 
     rows = vectors.select("vec_id", "vector", approximate("vector").alias("cells"))
-    rows = rows.withColumn("page", _dealt(F.monotonically_increasing_id(), pages))
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    rows = rows.withColumn("page", _dealt(F.col("row"), pages))
     return ApproximationFile(staged(rows, "approximations"), grid, pages)
 
 
@@ -130,10 +135,10 @@ def top_inner_products(
     blocks = max(1, math.ceil(asked.count() / block_rows))
     asked = asked.withColumn("block", _dealt(F.col("ticket"), blocks))
 
-    visits = staged(_pages_to_visit(index, asked, blocks, k), "visits").join(asked, "ticket")
-    pages = index.rows.join(visits.select("page", "block").distinct(), "page")
+    candidates = staged(_candidates(index, asked, blocks, k), "candidates")
+    visits = candidates.select("ticket", "page", "floor").distinct().join(asked, "ticket")
     grid = index.grid
-    scored = _by_tile(pages, visits).applyInArrow(
+    scored = _by_tile(_fetch(index, candidates), visits).applyInArrow(
         lambda page, block: _read_in_bound_order(grid, page, block, k),
         "ticket long, query_id long, vec_id long, score long",
     )
@@ -155,10 +160,11 @@ def _by_tile(pages: DataFrame, blocks: DataFrame):
     return left.cogroup(right)
 
 
-def _pages_to_visit(index: ApproximationFile, asked: DataFrame, blocks: int, k: int) -> DataFrame:
+def _candidates(index: ApproximationFile, asked: DataFrame, blocks: int, k: int) -> DataFrame:
     """Scan the cells for each query's ``floor``, a score that ``k`` vectors are sure to reach.
 
-    Returns ``ticket``, ``page`` and ``floor`` for the pages on which some vector may reach it.
+    Returns ``ticket``, ``block``, ``floor``, and the ``page`` and ``row`` of each vector that may
+    reach it. Beyond ``k`` of them, as in a crowd of copies, one entry stands for the whole page.
     """
     grid = index.grid
     scanned = _by_tile(
@@ -166,7 +172,8 @@ def _pages_to_visit(index: ApproximationFile, asked: DataFrame, blocks: int, k:
         asked.withColumn("page", _each_of(index.pages)),
     ).applyInArrow(
         lambda page, block: _scan_cells(grid, page, block, k),
-        "ticket long, page long, ceiling double, sure array<double>",
+        "ticket long, block long, page long, sure array<double>, "
+        "row array<long>, ceiling array<double>",
     )
     scanned = staged(scanned, "bounds")
     place = F.row_number().over(Window.partitionBy("ticket").orderBy(F.desc("floor")))
@@ -175,21 +182,47 @@ def _pages_to_visit(index: ApproximationFile, asked: DataFrame, blocks: int, k:
         .withColumn("place", place)
         .where(F.col("place") == k)
     )
-    promising = scanned.join(floors, "ticket").where("ceiling >= floor")
-    return promising.select("ticket", "page", "floor")
+    return (
+        scanned.join(floors, "ticket")
+        .selectExpr("ticket", "block", "floor", "page", "inline(arrays_zip(row, ceiling))")
+        .where("ceiling >= floor")
+        .drop("ceiling")
+    )
+
+
+def _fetch(index: ApproximationFile, candidates: DataFrame) -> DataFrame:
+    """The indexed rows that are candidates, once for each ``block`` that needs them."""
+    whole = candidates.where(F.col("row") == _WHOLE_PAGE).select("page", "block").distinct()
+    single = candidates.join(whole, ["page", "block"], "left_anti").select("row", "block")
+
+    def rows_with(key: str, wanted: DataFrame) -> DataFrame:
+        return likely_among(index.rows, [key], wanted.select(key)).join(wanted, key)
+
+    return rows_with("page", whole).unionByName(rows_with("row", single.distinct()))
 
 
 def _scan_cells(grid: Grid, page: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` highest lower and upper bounds, and an upper bound on all other rows."""
     lower, upper = grid.bounds(page, block)
     lower = np.pad(lower, [(0, 0), (k, 0)], constant_values=-np.inf)
     lower.partition(-k, axis=1)
+    count = min(k + 1, len(page))
+    leaders = upper.argpartition(-count, axis=1)[:, -count:]
+    rows = page["row"].to_numpy()[leaders]
+    rows[:, :1] = _WHOLE_PAGE
     return (
-        block.select(["ticket", "page"])
-        .append_column("ceiling", pa.array(upper.max(axis=1, initial=-np.inf)))
-        .append_column("sure", pa.array(lower[:, -k:].tolist(), pa.list_(pa.float64())))
+        block.select(["ticket", "block", "page"])
+        .append_column("sure", _lists(lower[:, -k:]))
+        .append_column("row", _lists(rows))
+        .append_column("ceiling", _lists(np.take_along_axis(upper, leaders, axis=1)))
     )
 
 
+def _lists(matrix: np.ndarray) -> pa.Array:
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.ravel())
+
+
 def _read_in_bound_order(grid: Grid, page: pa.Table, block: pa.Table, k: int) -> pa.Table:
     """Score a page's vectors, most promising first, until no other can enter a query's top k."""
     ids, vectors = page["vec_id"].to_numpy(), grid.matrix(page["vector"])

@@ -1,10 +1,12 @@
 """Top-k search through approximations against scoring every pair."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from axlewatch.llm.vector_search import (
     build_approximation_file,
@@ -44,6 +46,17 @@ def test_the_search_is_exact(spark, bits):
     assert in_any_order(found) == in_any_order(brute_force(rows, 5))
 
 
+def test_vectors_that_their_cells_rule_out_are_never_read(spark):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(400, 12)).tolist()))
+    vectors = vectors_of(spark, rows)
+    index = build_approximation_file(vectors, page_rows=40)
+    ranking = [hit for hit in brute_force(rows, 100) if hit[0] == 0]
+    only_near = F.when(F.col("vec_id").isin([hit[2] for hit in ranking]), F.col("vector"))
+    hollow = replace(index, rows=index.rows.withColumn("vector", only_near))
+    found = top_inner_products(hollow, vectors.where("vec_id = 0"), k=5)
+    assert in_any_order(found) == ranking[:5]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(0, []), (1, [])], [(0, [1.0]), (1, [-1.0])]])
 def test_fewer_rows_than_asked_for(spark, rows):
     vectors = vectors_of(spark, rows)
