@@ -136,7 +136,8 @@ def top_inner_products(
     asked = asked.withColumn("block", _dealt(F.col("ticket"), blocks))
 
     candidates = staged(_candidates(index, asked, blocks, k), "candidates")
-    visits = candidates.select("ticket", "page", "floor").distinct().join(asked, "ticket")
+    candidates = _crowds_together(candidates, block_rows)
+    visits = candidates.drop("rows", "whole").join(asked.drop("block"), "ticket")
     grid = index.grid
     scored = _by_tile(_fetch(index, candidates), visits).applyInArrow(
         lambda page, block: _read_in_bound_order(grid, page, block, k),
@@ -163,8 +164,8 @@ def _by_tile(pages: DataFrame, blocks: DataFrame):
 def _candidates(index: ApproximationFile, asked: DataFrame, blocks: int, k: int) -> DataFrame:
     """Scan the cells for each query's ``floor``, a score that ``k`` vectors are sure to reach.
 
-    Returns ``ticket``, ``block``, ``floor``, and the ``page`` and ``row`` of each vector that may
-    reach it. Beyond ``k`` of them, as in a crowd of copies, one entry stands for the whole page.
+    Returns ``ticket``, ``block``, ``floor``, and each ``page`` with the ``rows`` that may reach it.
+    If those are more than ``k``, as in a crowd of copies, the ``whole`` page is wanted.
     """
     grid = index.grid
     scanned = _by_tile(
@@ -184,16 +185,25 @@ def _candidates(index: ApproximationFile, asked: DataFrame, blocks: int, k: int)
     )
     return (
         scanned.join(floors, "ticket")
-        .selectExpr("ticket", "block", "floor", "page", "inline(arrays_zip(row, ceiling))")
-        .where("ceiling >= floor")
-        .drop("ceiling")
+        .withColumn("rows", F.expr("filter(row, (number, place) -> ceiling[place] >= floor)"))
+        .where(F.size("rows") > 0)
+        .select("ticket", "block", "floor", "page", "rows")
+        .withColumn("whole", F.array_contains("rows", _WHOLE_PAGE))
     )
 
 
+def _crowds_together(candidates: DataFrame, block_rows: int) -> DataFrame:
+    """Move the visits of whole pages into few blocks, lest one query in each pull in every page."""
+    (busiest,) = candidates.where("whole").groupBy("page").count().agg(F.max("count")).first()
+    shared = _dealt(F.col("ticket"), math.ceil((busiest or 1) / block_rows))
+    return candidates.withColumn("block", F.when(F.col("whole"), shared).otherwise(F.col("block")))
+
+
 def _fetch(index: ApproximationFile, candidates: DataFrame) -> DataFrame:
     """The indexed rows that are candidates, once for each ``block`` that needs them."""
-    whole = candidates.where(F.col("row") == _WHOLE_PAGE).select("page", "block").distinct()
-    single = candidates.join(whole, ["page", "block"], "left_anti").select("row", "block")
+    whole = candidates.where("whole").select("page", "block").distinct()
+    listed = candidates.join(whole, ["page", "block"], "left_anti")
+    single = listed.select(F.explode("rows").alias("row"), "block")
 
     def rows_with(key: str, wanted: DataFrame) -> DataFrame:
         return likely_among(index.rows, [key], wanted.select(key)).join(wanted, key)
