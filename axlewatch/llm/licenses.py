@@ -32,7 +32,8 @@ def matching_blocks(
     ``block`` and ``template`` (both counted from 0), ``label``, ``overlap`` and ``containment``.
     A repeated row repeats its matches, and a null or empty text has none.
     """
-    return _join_templates(_read(documents, templates, {}), templates, threshold).drop("row")
+    matches = _join_templates(_read(documents, templates, {}), templates, threshold)
+    return matches.drop("row", "shared", "uses")
 
 
 def scan_licenses(
@@ -46,16 +47,19 @@ def scan_licenses(
     Returns one row per input row: ``doc_id``, ``n_words`` and two sorted lists, which are empty for
     a null or empty text. ``mentions`` has the ``word`` (from 0) and ``label`` of every place where
     the words of a name follow each other. ``notices`` has the ``block``, ``label`` and
-    ``containment`` of each matching block. A block that matches several templates takes the one
-    most contained in it, then the longest, then the first. Texts are read whole. Null and repeated
-    ids pass through, other columns are ignored, and an empty table gives no rows.
+    ``containment`` of every template that a block matches, unless better matches account for all of
+    its words there, as an LGPL notice does for those of the GPL. Better means more contained, then
+    longer, then earlier. Texts are read whole. Null and repeated ids pass through, other columns
+    are ignored, and an empty table gives no rows.
     """
     read = _read(documents, templates, names)
-    fit = F.struct("containment", "overlap", -F.col("template"))
+    match = F.struct("containment", "overlap", -F.col("template"), "label", "shared", "uses")
     notices = (
         _join_templates(read, templates, threshold)
         .groupBy("row", "block")
-        .agg(F.max_by(F.struct("block", "label", "containment"), fit).alias("notice"))
+        .agg(F.sort_array(F.collect_list(match), asc=False).alias("matches"))
+        .select("row", "block", F.inline(_unexplained(F.col("matches"))))
+        .select("row", F.struct("block", "label", "containment").alias("notice"))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list("notice")).alias("notices"))
     )
@@ -64,13 +68,38 @@ def scan_licenses(
     )
 
 
+def _unexplained(matches: Column) -> Column:
+    """Those of a block's matches, given best first, whose words the others do not account for.
+
+    Each match in turn takes as many whole copies of its words as are left. One that gets none still
+    counts if it has a word of its own, since two notices may share a "licensed under".
+    """
+
+    def take_copies(kept: Column, match: Column) -> Column:
+        def left(word: Column, uses: Column) -> Column:
+            takers = F.filter(kept, lambda other: F.array_contains(other["shared"], word))
+            return F.aggregate(takers, uses, lambda rest, other: rest - other["copies"])
+
+        copies = F.array_min(F.zip_with(match["shared"], match["uses"], left))
+        taken = F.array_append(kept, match.withField("copies", copies))
+        return F.filter(taken, lambda each: each["copies"] > 0)
+
+    def add_if_new(kept: Column, match: Column) -> Column:
+        own = F.array_except(match["shared"], F.flatten(kept["shared"]))
+        return F.when(F.size(own) > 0, F.array_append(kept, match)).otherwise(kept)
+
+    matches = F.transform(matches, lambda match: match.withField("copies", F.lit(0)))
+    whole = F.aggregate(matches, F.slice(matches, 1, 0), take_copies)
+    return F.aggregate(matches, whole, add_if_new)
+
+
 def _read(documents: DataFrame, templates: Templates, names: Mapping[str, str]) -> DataFrame:
-    """Number the rows, find the names, and reduce each block to its set of template words."""
+    """Number the rows, find the names, and reduce each block to its template words."""
     vocabulary = sorted({word for _, text in templates for word in words_of_constant(text)})
     blocks = F.transform(F.split(text_or_empty(), BLOCK_BREAK), words_of)
 
     def template_words(block: Column) -> Column:
-        return F.array_distinct(F.filter(block, lambda word: word.isin(vocabulary)))
+        return F.filter(block, lambda word: word.isin(vocabulary))
 
     rows = (
         documents.select("doc_id", blocks.alias("blocks"))
@@ -104,14 +133,15 @@ def _mentions(words: Column, names: Mapping[str, str]) -> Column:
 
 def _rarest_first(blocks: DataFrame, vocabulary: set[str]) -> list[str]:
     """The template words, ordered by how many blocks of the whole corpus hold them."""
-    counts = dict(blocks.select(F.explode("words")).groupBy("col").count().collect())
+    held = blocks.select(F.explode(F.array_distinct("written")))
+    counts = dict(held.groupBy("col").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
 def _join_templates(read: DataFrame, templates: Templates, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the containment threshold must be above 0 and at most 1")
-    blocks = read.select("row", "doc_id", F.posexplode("blocks").alias("block", "words"))
+    blocks = read.select("row", "doc_id", F.posexplode("blocks").alias("block", "written"))
     sets = [set(words_of_constant(text)) for _, text in templates]
     order = _rarest_first(blocks, set().union(*sets))
 
@@ -129,14 +159,18 @@ def _join_templates(read: DataFrame, templates: Templates, threshold: float) ->
     )
     prefix_words = sorted({entry[0] for entry in entries})
     probes = (
-        blocks.where(F.exists("words", lambda word: word.isin(prefix_words)))
-        .withColumn("words", F.array_intersect(F.split(F.lit(" ".join(order)), " "), "words"))
+        blocks.where(F.exists("written", lambda word: word.isin(prefix_words)))
+        .withColumn("words", F.array_intersect(F.split(F.lit(" ".join(order)), " "), "written"))
         .select("*", F.posexplode_outer("words").alias("position", "word"))
     )
 
     long_enough = F.size("words") >= F.col("needed")
     enough_left = F.expr("least(size(words) - position, size(wanted) - place) >= needed")
     shared = F.array_intersect("wanted", "words")
+
+    def uses(word: Column) -> Column:
+        return F.size("written") - F.size(F.array_remove("written", word))
+
     return (
         probes.join(F.broadcast(prefixes), "word")
         .where(long_enough & enough_left)
@@ -150,5 +184,7 @@ def _join_templates(read: DataFrame, templates: Templates, threshold: float) ->
             "label",
             F.size(shared).alias("overlap"),
             (F.size(shared) / F.size("wanted")).alias("containment"),
+            shared.alias("shared"),
+            F.transform(shared, uses).alias("uses"),
         )
     )

@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -43,6 +44,33 @@ def test_each_notice_gets_its_own_label(spark):
     assert [row.notices for row in found] == [[(0, label, 1.0)] for label, _ in LICENSE_NOTICES]
 
 
+def test_two_notices_on_one_line_both_count(spark):
+    line = "Licensed under CC BY-NC 4.0. Licensed under the Apache License, Version 2.0."
+    (found,) = scan_licenses(documents(spark, [(1, line)])).collect()
+    assert found.notices == [(0, "apache", 1.0), (0, "cc-by-nc", 1.0)]
+
+
+def test_any_two_notices_in_a_block_give_just_their_labels(spark):
+    pairs = list(product(LICENSE_NOTICES, repeat=2))
+    rows = documents(spark, enumerate(f"{first} {second}" for (_, first), (_, second) in pairs))
+    found = scan_licenses(rows).orderBy("doc_id").collect()
+    assert [{notice.label for notice in row.notices} for row in found] == [
+        {first, second} for (first, _), (second, _) in pairs
+    ]
+
+
+def test_notices_may_share_words(spark):
+    lines = [
+        "Licensed under CC BY-SA 4.0 or the Apache License, Version 2.0",
+        "The work is this: this work is licensed under the GNU Lesser General Public License",
+    ]
+    found = scan_licenses(documents(spark, enumerate(lines))).orderBy("doc_id").collect()
+    assert [[notice.label for notice in row.notices] for row in found] == [
+        ["apache", "cc-by-sa"],
+        ["lgpl"],
+    ]
+
+
 def test_names_notices_and_odd_rows(spark):
     wrapped = "Intro.\nThis is free and unencumbered code\nreleased into the public domain."
     rows = [
