@@ -8,16 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from axlewatch.llm.batches import Words, as_list, cut_bytes, flat_bytes, slices, split_words
+from axlewatch.llm.batches import Words, cut_bytes, flat_bytes, slices, split_words
 from axlewatch.llm.memo import Memo
 from axlewatch.llm.text import text_or_empty
 
 START, END = "\x02", "\x03"
 
-# N-grams are counted in a hashed table, so the model has this size for a corpus of any size.
-_SLOT_BITS = 22
-_MULTIPLIER = 0x9E3779B97F4A7C15
 # The weight of the next shorter context, in observations, and the chance of an unseen character.
 _SMOOTHING = 5.0
 _UNSEEN = 1e-3
@@ -34,9 +32,13 @@ def letter_words(texts: pa.Array) -> Words:
 
 
 class CharModel:
-    """Interpolated n-grams of the characters of a word, between ``START`` and ``END``."""
+    """Interpolated n-grams of the characters of a word, between ``START`` and ``END``.
 
-    def __init__(self, counts: np.ndarray, order: int) -> None:
+    ``counts`` has, for each length in UTF-8 bytes, the sorted grams and how often each was seen.
+    Every gram has its own count, so the model grows with the number of distinct grams.
+    """
+
+    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]], order: int) -> None:
         self.counts, self.order = counts, order
 
     def __reduce__(self) -> tuple:
@@ -56,45 +58,63 @@ class CharModel:
             probability = (seen + _SMOOTHING * probability) / (chances + _SMOOTHING)
         return -math.log(probability)
 
-    def _count(self, gram: str) -> float:
-        key = 0
-        for char in gram:
-            key = (key + ord(char)) * _MULTIPLIER % 2**64
-        return self.counts.item(key >> (64 - _SLOT_BITS))
+    def _count(self, gram: str) -> int:
+        key = gram.encode()
+        if len(key) not in self.counts:
+            return 0
+        grams, totals = self.counts[len(key)]
+        place = grams.searchsorted(key)
+        return totals.item(place) if place < len(grams) and grams.item(place) == key else 0
 
 
 def fit_char_model(documents: DataFrame, order: int = 5) -> CharModel:
-    """Count the n-grams of every word of every text. Each task sends one table of sums."""
+    """Count the n-grams of every word of every text. Each distinct word is cut up only once."""
     if order < 2:
         raise ValueError("the model needs at least one character of context")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _SLOT_BITS, np.int64)
-        for batch in slices(batches):
-            _add_grams(counts, letter_words(batch["text"]), order)
-        slots = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": slots, "n": counts[slots]})
-
-    sums = documents.select(text_or_empty()).mapInArrow(count, "slot long, n long")
-    slots, totals = sums.groupBy("slot").sum("n").toArrow().columns
-    counts = np.zeros(1 << _SLOT_BITS, np.float32)
-    counts[slots.to_numpy()] = totals.to_numpy()
-    return CharModel(counts, order)
-
-
-def _add_grams(counts: np.ndarray, words: Words, order: int) -> None:
-    if not len(words.codes):
-        return
-    joined = START + (END + START).join(as_list(words.distinct)) + END
-    chars = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64)
-    continues = chars != ord(START)
-    uses = np.bincount(words.codes, minlength=len(words.distinct))
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "word"):
+            yield from _grams(batch["word"], batch["n"].to_numpy(), order)
+
+    def summed(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.sum("n").alias("n"))
+
+    words = documents.select(text_or_empty()).mapInArrow(_count_words, "word string, n long")
+    grams = summed(words, "word").mapInArrow(count_grams, "gram binary, n long")
+    return CharModel(_by_length(summed(grams, "gram").toArrow()), order)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words = letter_words(batch["text"])
+        uses = np.bincount(words.codes, minlength=len(words.distinct))
+        yield pa.record_batch({"word": words.distinct, "n": uses}).filter(uses > 0)
+
+
+def _grams(words: pa.Array, uses: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
+    """The counts of the grams of some words. The empty gram counts the characters after a start."""
+    data, _ = flat_bytes(pc.binary_join_element_wise(START, words.cast(pa.string()), END, ""))
+    bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    chars = cut_bytes(data, bounds, pa.binary())
+    continues = data[bounds[:-1]] != ord(START)
     weights = uses[np.cumsum(~continues) - 1]
-    counts[0] += weights[continues].sum()
+    yield pa.record_batch({"gram": [b""], "n": [weights[continues].sum()]})
 
-    keys = np.zeros(len(chars), np.uint64)
+    grams = chars
     for last in range(min(order, len(chars))):
-        keys = (keys[: len(chars) - last] + chars[last:]) * np.uint64(_MULTIPLIER)
         if last:
+            grams = pc.binary_join_element_wise(grams[:-1], chars[last:], b"")
             weights = weights[:-1] * continues[last:]
-        np.add.at(counts, (keys >> np.uint64(64 - _SLOT_BITS)).view(np.int64), weights)
+        found = pa.table({"gram": grams, "n": weights}).filter(weights > 0)
+        sums = found.group_by("gram", use_threads=False).aggregate([("n", "sum")])
+        yield from pa.table({"gram": sums["gram"], "n": sums["n_sum"]}).to_batches()
+
+
+def _by_length(counts: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    lengths, tables = pc.binary_length(counts["gram"]), {}
+    for length in pc.unique(lengths).to_pylist():
+        rows = counts.filter(pc.equal(lengths, length)).sort_by("gram")
+        data, _ = flat_bytes(rows["gram"].combine_chunks())
+        grams = data.view(f"S{length}") if length else np.array([b""])
+        tables[length] = grams, rows["n"].to_numpy()
+    return tables
