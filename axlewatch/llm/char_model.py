@@ -51,12 +51,10 @@ class CharModel:
         return Memo(self._cost, 300_000)
 
     def _cost(self, gram: str) -> float:
-        probability = _UNSEEN
-        for start in reversed(range(len(gram))):
-            chances = self._count(gram[start:-1])
-            seen = min(self._count(gram[start:]), chances)
-            probability = (seen + _SMOOTHING * probability) / (chances + _SMOOTHING)
-        return -math.log(probability)
+        shorter = math.exp(-self.costs[gram[1:]]) if len(gram) > 1 else _UNSEEN
+        chances = self._count(gram[:-1])
+        seen = self._count(gram) if chances else 0
+        return -math.log((seen + _SMOOTHING * shorter) / (chances + _SMOOTHING))
 
     def _count(self, gram: str) -> int:
         key = gram.encode()

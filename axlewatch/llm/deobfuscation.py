@@ -5,6 +5,7 @@ asks for the disguises on it, plus what the character model asks for the letters
 the Viterbi algorithm finds the cheapest path.
 """
 
+import math
 import re
 import string
 from collections.abc import Iterator
@@ -47,9 +48,12 @@ _STRETCHABLE = string.ascii_lowercase + "áäéèêíñóöúü"
 _AMBIGUOUS = "|".join(
     [
         *(letter * 2 for letter in _STRETCHABLE),
-        *(r"\pL\PL+\pL", r"[ 0-9!$*+@|€]\pL", r"\pL[ 0-9$*+@|€]"),
+        *(r"\pL\PL+\pL", r" \pL", r"\pL "),
+        f"[{''.join(LEETSPEAK)}]",
     ]
 )
+# Digits with the signs and separators of amounts, dates, sums and telephone numbers.
+_NUMBER = re.compile(r"[^\w@]{0,2}\d+(?:\W{1,3}\d+)* ?\W?")
 # A stretch of letters none of which repeats, or else a run of one character.
 _SEGMENT = re.compile(r"((?:([^\W\d_])(?!\2))+|(.)\3*)", re.DOTALL)
 _SPACED_LETTERS = 3
@@ -69,6 +73,7 @@ class Channel:
     symbol_between_letters: float = 3.0
     symbol_between_syllables: float = 9.0
     literal_symbol: float = 4.0
+    jumbled_symbol: float = 7.0
 
 
 class Restorer:
@@ -97,12 +102,29 @@ class Restorer:
 
     def restore_word(self, word: str) -> str:
         """The likeliest meaning of a lower-case word, or of a run of spaced letters."""
-        core = word.lstrip(_OPENING).rstrip(_CLOSING)
-        return word.replace(core, self._restored[core], 1)
+        start, end = len(word) - len(word.lstrip(_OPENING)), len(word.rstrip(_CLOSING))
+        if start >= end:
+            return word
+        start -= word.endswith("(", 0, start)
+        end += word.startswith("!", end)
+        return word[:start] + self._restored[word[start:end]] + word[end:]
 
     def lattice(self, word: str) -> Iterator[list[Arc]]:
         """The alternatives for each segment of a word, and lastly its end."""
-        channel = self._channel
+        if word.startswith("("):
+            yield self._edge("(")
+        yield from self._core(word.removeprefix("(").removesuffix("!"))
+        if word.endswith("!"):
+            yield self._edge("!")
+        yield [("", END, 0.0)]
+
+    def _edge(self, mark: str) -> list[Arc]:
+        """A mark at the edge of a word is punctuation, which costs nothing, or else a letter."""
+        return [(mark, END, 0.0), *self._letters(mark, 1)]
+
+    def _core(self, word: str) -> Iterator[list[Arc]]:
+        """A word without letters is read wholly as letters, or else :meth:`_as_written`."""
+        channel, has_letters = self._channel, any(map(str.isalpha, word))
         segments = _SEGMENT.findall(word)
         for place, (run, _, char) in enumerate(segments):
             if not char:
@@ -111,6 +133,8 @@ class Restorer:
                 yield self._repeats(char, len(run), 0.0)
             elif char == " ":
                 yield [(run, END, 0.0), ("", "", channel.inserted_space)]
+            elif char in LEETSPEAK and not has_letters:
+                yield self._letters(char, len(run))
             else:
                 arcs = [(run, END, channel.literal_symbol)]
                 if 0 < place < len(segments) - 1 and not char.isdigit():
@@ -118,10 +142,22 @@ class Restorer:
                         arcs.append(("", "", channel.symbol_between_letters))
                     else:
                         arcs.append(("", "", channel.symbol_between_syllables))
-                for letter in LEETSPEAK.get(char, ""):
-                    arcs += self._repeats(letter, len(run), channel.symbol_for_letter)
-                yield arcs
-        yield [("", END, 0.0)]
+                yield arcs + self._letters(char, len(run))
+
+    def _as_written(self, word: str) -> float:
+        """The cost of leaving a word without letters alone.
+
+        Numbers and rows of one symbol are everyday writing, whereas a jumble of symbols is not.
+        """
+        core = word.removeprefix("(").removesuffix("!")
+        runs = [run for run, _, char in _SEGMENT.findall(core) if char in LEETSPEAK]
+        if _NUMBER.fullmatch(core) or len({run[0] for run in runs}) < 2:
+            return self._channel.literal_symbol * len(runs)
+        return self._channel.jumbled_symbol * sum(map(len, runs))
+
+    def _letters(self, symbol: str, written: int) -> list[Arc]:
+        cost, letters = self._channel.symbol_for_letter, LEETSPEAK.get(symbol, "")
+        return [arc for letter in letters for arc in self._repeats(letter, written, cost)]
 
     def _repeats(self, letter: str, written: int, cost: float) -> list[Arc]:
         """A letter written several times may be meant that often, or once, or twice."""
@@ -132,6 +168,7 @@ class Restorer:
     def _viterbi(self, word: str) -> str:
         """Keep, for each context of the character model, the cheapest path that ends in it."""
         costs, memory = self._model.costs, 1 - self._model.order
+        as_written = math.inf if any(map(str.isalpha, word)) else self._as_written(word)
         paths = {START: (0.0, None)}
         for arcs in self.lattice(word):
             extended = {}
@@ -146,8 +183,10 @@ class Restorer:
                         elif context != START:
                             total += costs[context + END]
                             context = START
-                    if context not in extended or total < extended[context][0]:
+                    if total < (extended[context][0] if context in extended else as_written):
                         extended[context] = (total, (trail, shown))
+            if not extended:
+                return word
             paths = extended
 
         pieces, trail = [], paths[START][1]

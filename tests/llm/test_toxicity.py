@@ -6,6 +6,8 @@ import zlib
 import pyarrow as pa
 import pytest
 
+from axlewatch.llm.char_model import fit_char_model
+from axlewatch.llm.deobfuscation import Restorer
 from axlewatch.llm.queries import toxicity_scores
 from axlewatch.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from axlewatch.queries.inputs import table
@@ -54,6 +56,25 @@ def test_ordinary_writing_is_left_alone(model):
     assert model.restorer.restore(pa.array(texts)).to_pylist() == texts
 
 
+def test_words_of_symbols_and_symbols_at_the_edges(spark):
+    # The insults, their disguises and the numbers are made up for the test.
+    text = " ".join([*prose(random.Random(2), 5_000), *["ass", "clown", "yeti", "a", "is"] * 50])
+    restorer = Restorer(fit_char_model(documents(spark, [(1, text)])))
+    meant = {
+        "@$$": "ass",
+        "(4$$!)": "(ass!)",
+        "@ $ $": "ass",
+        "(lown": "clown",
+        "((l0wn)": "(clown)",
+        "yet!": "yeti",
+        "yet!!": "yeti!",
+    }
+    assert restorer.restore(pa.array(list(meant))).to_pylist() == list(meant.values())
+    plain = "(clown) clown! (a) 4 15! 1.5 $4.55 (15) 2024-04-05 @ *** :-( (!) +--+ <=> ''".split()
+    plain += ["1 + 5", "* * *"]
+    assert restorer.restore(pa.array(plain)).to_pylist() == plain
+
+
 def test_whole_texts_and_odd_rows_are_scored(spark, model):
     long = " ".join(prose(random.Random(5), 60_000))
     clean = [(1, long), (2, None), (3, ""), (None, "baker"), (4, "milo"), (4, "milo"), (5, "?!")]
