@@ -10,7 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlewatch.llm.collocations import mine_collocations
 from axlewatch.llm.decontamination import find_contamination
+from axlewatch.llm.embedding_duplicates import embedding_groups
+from axlewatch.llm.filter_audit import audit_filters
 from axlewatch.llm.joins import literal_table
 from axlewatch.llm.licenses import scan_licenses
 from axlewatch.llm.main_text import extract_main_text
@@ -231,3 +234,111 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, path).select(
         "doc_id", "start", _n_tokens(), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two to four words that are seen 30 times."""
+    return mine_collocations(table(spark, data_dir, "documents"))
+
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array({_LOWER_TEXT_SQL}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+'
+    ) AS words
+    FROM documents
+), occurrences AS (
+    SELECT lang, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS words
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS width FROM pieces)
+), counts AS (SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 30),
+inside AS (
+    SELECT lang, f AS longer,
+           unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS words
+    FROM (SELECT *, unnest(range(2, len(words))) AS width FROM counts)
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k
+    FROM counts c
+    ANTI JOIN inside i ON c.lang = i.lang AND c.words = i.words AND 100 * longer >= 80 * f
+), weakest AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, x.f AS l, y.f AS r,
+           (2000000 * a::HUGEINT // (x.f + y.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, at every step of all their orders."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || unnest([x FOR x IN ['A', 'B', 'C', 'D', 'E'] IF x NOT IN filter_order])
+    FROM orders
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * list_unique(words) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), steps AS (
+    SELECT *, filter_order[step] AS letter, letter IN failed AS fails,
+           translate(failed, filter_order[:step - 1], '') <> failed AS gone
+    FROM (
+        SELECT *, unnest([1, 2, 3, 4, 5]) AS step FROM (
+            SELECT *, unnest((SELECT list(filter_order) FROM orders WHERE len(filter_order) = 5))
+                AS filter_order
+            FROM judged
+        )
+    )
+)
+SELECT part, filter_order, step, count(*) FILTER (NOT fails AND NOT gone) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed,
+       count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps GROUP BY part, filter_order, step, letter
+"""
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.95, and whether it is the one kept."""
+    groups = embedding_groups(table(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+SIMILAR_EMBEDDINGS_SQL = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+      AND len([x FOR x IN embedding IF x <> 0]) > 0
+), links AS (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM vectors x JOIN vectors y
+    ON x.vec_id <> y.vec_id AND list_cosine_similarity(x.vector, y.vector) >= 0.95
+), reach(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT vec_id, b FROM reach JOIN links ON a = other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links,
+       min(other) AS component_id, vec_id = min(other) AS kept
+FROM reach GROUP BY vec_id
+"""

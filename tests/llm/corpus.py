@@ -14,8 +14,9 @@ INSULTS = ("idiot", "loser", "moron", "stupid")
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "bitmap_bits bitmap_word block cell count fingerprint host ids listed_hash listed_id node page "
-    "path position row rule score set_id term text_hash ticket toxic vector verdict words"
+    "a b bitmap_bits bitmap_word block cell component corrections count failures fingerprint group "
+    "host ids length listed_hash listed_id node page part path phrase point position rank row rows "
+    "rule salt score set_id term text_hash ticket toxic vector verdict weight words"
 ).split()
 
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -12,13 +12,15 @@ from axlewatch.llm import queries
 from axlewatch.queries.inputs import table
 from tests.comparison import assert_same_rows, run_sql
 
+STATED = [name for name in vars(queries) if hasattr(queries, f"{name.upper()}_SQL")]
+
 
 @pytest.fixture(scope="module")
 def texts(spark, fleet_dir) -> dict[int, str]:
     return dict(sorted(table(spark, fleet_dir, "documents").select("doc_id", "text").collect()))
 
 
-@pytest.mark.parametrize("name", ["duplicate_groups", "nearest_vectors", "benchmark_overlap"])
+@pytest.mark.parametrize("name", STATED)
 def test_query_agrees_with_its_statement(spark, fleet_dir, name):
     expected = run_sql(getattr(queries, f"{name.upper()}_SQL"), fleet_dir)
     assert_same_rows(getattr(queries, name)(spark, fleet_dir), expected)
