@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
-from axlewatch.functions.csv_text import ISO
+from axlewatch.functions.time_formats import ISO
 from axlewatch.plans.dashboard import dashboard_tables
 from axlewatch.plans.given_features import require_apart, score_feature_table
 from axlewatch.plans.stages import STAGES, FleetJob, StageError

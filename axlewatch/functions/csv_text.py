@@ -1,4 +1,6 @@
-"""Expressions that read typed values from the fields of a CSV log."""
+"""Expressions that turn the bytes of a CSV line into text, fields and numbers."""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,18 +9,79 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 # What counts as a number. A bare cast would also take Java's spellings, such as ``1f``.
-NUMBER = r"^ *[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity|nan)) *$"
+_NUMBER = r"\A *[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity|nan)) *\z"
+_DIGITS = r"\A[+-]?\d+\z"
+
+# cp1252 is ISO 8859-1 except for these bytes, five of which it leaves undefined.
+_DIFFERING_BYTES = bytes(range(0x80, 0xA0))
+
+# Characters that no cp1252 text holds.
+_FIELD_MARK, _END_MARK, _NUL_MARK = "␟", "␃", "␀"
+
+
+def from_cp1252(content: Column) -> Column:
+    """Bytes as cp1252 text, with U+FFFD for undefined ones. Spark has no such character set."""
+    text = F.decode(content, "ISO-8859-1")
+    read, meant = _DIFFERING_BYTES.decode("latin-1"), _DIFFERING_BYTES.decode("cp1252", "replace")
+    # Left as it is, a NUL would be dropped by translate.
+    translated = F.translate(text, f"{read}\0", f"{meant}{_NUL_MARK}")
+    decoded = F.replace(translated, F.lit(_NUL_MARK), F.lit("\0"))
+    is_ascii = F.octet_length(text) == F.octet_length(content)
+    return F.when(is_ascii, content.cast("string")).otherwise(decoded)
+
+
+def has_quotes(line: Column) -> Column:
+    return line.contains('"')
+
+
+def comma_count(line: Column) -> Column:
+    """The commas of a line, quoted or not. It has at most one field more."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+
+
+class FieldSplitter(NamedTuple):
+    """Splits lines of any width with ``from_csv``, which has to be told how much room they take.
 
-_DIGITS = r"^[+-]?\d+$"
-_ISO_TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)? *$"
+    No line with quotes may have more than ``commas`` commas. Of one with more than ``width``
+    fields, at least ``width + 1`` are returned, which shows that it has too many.
+    """
 
-# The name of the time format that logs have by default, with a space or a T.
-ISO = "ISO"
+    width: int
+    commas: int
+
+    def fields(self, line: Column) -> Column:
+        """The line's fields. Enclosing quotes go, doubled ones become one, backslashes stay."""
+        return F.when(has_quotes(line), self._unquoted(line)).otherwise(F.split(line, ","))
+
+    def _unquoted(self, line: Column) -> Column:
+        names = [f"_{place}" for place in range(self.width + 2)]
+        schema = ", ".join(f"{name} string" for name in names)
+        options = {"escape": '"', "maxColumns": str(max(self.commas, self.width) + 3)}
+        # from_csv gives null for empty and absent fields alike, so one more field marks the end.
+        parsed = F.from_csv(F.concat(line, F.lit(f",{_END_MARK}")), schema, options)
+
+        def up_to_end(row: Column) -> Column:
+            joined = F.array_join(F.array(*(row[name] for name in names)), _FIELD_MARK, "")
+            # In a line that was cut off within quotes, the mark is part of the last field.
+            for end in (f"{_FIELD_MARK}{_END_MARK}", f",{_END_MARK}"):
+                joined = F.substring_index(joined, end, 1)
+            return F.split(joined, _FIELD_MARK)
+
+        return F.transform(F.array(parsed), up_to_end)[0]
+
+
+def unless_missing(field: Column) -> Column:
+    """The field's text; null if that spells a missing value."""
+    return F.when(~field.isin(*MISSING_TOKENS), field)
+
+
+def is_number(text: Column) -> Column:
+    return text.rlike(_NUMBER)
 
 
 def as_number(text: Column, number_type: str) -> Column:
     """``text`` as a number; null if it is none."""
-    return F.when(text.rlike(NUMBER), text.try_cast(number_type))
+    return F.when(is_number(text), text.try_cast(number_type))
 
 
 def as_whole_number(text: Column, integer_type: str) -> Column:
@@ -32,12 +95,3 @@ def as_whole_number(text: Column, integer_type: str) -> Column:
 def is_integer(text: Column) -> Column:
     """Whether ``text`` is digits with an optional sign, within 64 bits."""
     return text.rlike(_DIGITS) & text.try_cast("bigint").isNotNull()
-
-
-def as_time(text: Column, time_format: str = ISO) -> Column:
-    """``text`` as a zoneless timestamp, in ISO form or a Spark datetime pattern; else null."""
-    if time_format == ISO:
-        return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
-    # Unlike try_to_timestamp, from_csv parses a pattern without applying the session's zone.
-    options = {"timestampNTZFormat": time_format, "sep": "\t"}
-    return F.from_csv(F.trim(text), "time timestamp_ntz", options)["time"]

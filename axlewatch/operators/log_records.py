@@ -45,14 +45,16 @@ def summarize(records: DataFrame) -> DataFrame:
 
     itself = "named_struct('key', STRING(NULL), 'value', STRING(NULL))"
     cells = f"inline(concat(array({itself}), map_entries(extras))) AS (column_name, text)"
+    about_line = ["file_path", "line_no", "reason", "checksum", "time_format", "devicetime"]
     return (
-        records.selectExpr("file_path", "line_no", "reason", "time_format", "devicetime", cells)
+        records.selectExpr(*about_line, cells)
         # Most values are plain flags, which need no parsing.
         .withColumn("number", F.when(~is_bit, csv_text.as_number(text, "double")))
         .groupBy("file_path", "time_format", F.to_date("devicetime").alias("date"), "column_name")
         .agg(
             _file_is_ok().alias("ok"),
             F.count_if(F.col("line_no") > 0).alias("records"),
+            F.bit_xor("checksum").alias("checksum"),
             F.count(text).alias("filled"),
             all_values(is_bit | (number == 0) | (number == 1)).alias("fits_tinyint"),
             all_values(is_bit | csv_text.is_integer(text)).alias("fits_bigint"),
@@ -64,7 +66,7 @@ def summarize(records: DataFrame) -> DataFrame:
 
 
 def file_verdicts(summary: DataFrame) -> DataFrame:
-    """Per file of a summary: :func:`file_audit`, and the ``time_format`` of its stored rows."""
+    """Per file of a summary: :func:`file_audit`, its ``checksum`` and stored ``time_format``."""
     timed_records = total(F.when(F.col("date").isNotNull(), F.col("records")))
     return (
         summary.where("column_name IS NULL")
@@ -73,6 +75,7 @@ def file_verdicts(summary: DataFrame) -> DataFrame:
             F.bool_and("ok").alias("ok"),
             F.sum("records").alias("records"),
             F.when(F.bool_and("ok"), timed_records).otherwise(0).alias("stored_rows"),
+            F.bit_xor("checksum").alias("checksum"),
         )
         .withColumn("time_format", F.expr("IF(stored_rows > 0, time_format, NULL)"))
     )

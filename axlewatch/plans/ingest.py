@@ -21,6 +21,7 @@ class Delivery:
 
     ``files`` has each file's verdict and row counts, ``rejected_lines`` what is wrong with the bad
     ones, ``extra_columns`` the type of each undeclared column, and ``samples`` the rows to store.
+    ``fingerprint`` changes with any file's name, header or record.
     """
 
     files_found: int
@@ -77,7 +78,7 @@ def ingest(records: DataFrame, warehouse: Warehouse, name: str = "") -> Delivery
 
 
 def record_verdicts(delivery: Delivery, warehouse: Warehouse, name: str) -> None:
-    """Enter a delivery in the ledger. The same name and verdicts once more are a repeated run."""
+    """Enter a delivery in the ledger. The same name and content once more are a repeated run."""
     identity = f"{name} {delivery.fingerprint}"
     warehouse.ledger().record(identity, delivery.files, delivery.rejected_lines)
 

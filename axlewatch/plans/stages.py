@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.functions.csv_text import ISO
 from axlewatch.functions.numeric import total
 from axlewatch.functions.rows import union_all
+from axlewatch.functions.time_formats import ISO
 from axlewatch.plans import derived_tables
 from axlewatch.plans.ingest import ingest, record_verdicts, validate_delivery
 from axlewatch.plans.refresh import refresh_scores

@@ -6,6 +6,7 @@ A record is one non-empty line after a header:
 ``file_path``, ``line_no``  where the line is; lines count from 1, header and empty ones included
 ``reason``                  why the line gets its file rejected; null if it does not
 ``line``                    the text of a line that has a reason
+``checksum``                a hash of the line's number and text
 ``time_format``             the format of the file's times: the first that fits its first time
 39 declared columns         null where missing, not finite, unreadable or not in the header
 ``extras``                  the undeclared columns, as a map from name to text
@@ -14,47 +15,36 @@ A record is one non-empty line after a header:
 Every file also has a row with ``line_no`` 0 and no values. It stands for the file itself, so that
 empty files and bare headers are accounted for.
 
+Spark's CSV source gives all files of a scan the same columns, and no line numbers. So the logs are
+scanned as text, once. One aggregation finds each block's first line number and its log's header,
+and a join brings those to the lines, which column expressions then split, bind and judge. What
+becomes of a file depends on its own bytes alone.
+
 Logs come from a folder or from an *archive*, a table of ``file_path``, ``modified_at`` and
-``content``. Either way they are cut into blocks that tasks parse independently, and what becomes of
-a file depends on its own bytes alone.
+``content``.
 """
 
-import io
-import math
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlewatch.functions import csv_text
-from axlewatch.functions.csv_text import ISO
-from axlewatch.schema import DECLARED_COLUMNS
-from axlewatch.sources.csv_fields import BOUND_SCHEMA, bind_blocks, first_time_in, header_names
-from axlewatch.sources.files import Folder, literal_path
-from axlewatch.sources.log_blocks import BLOCK_SCHEMA, Block, read_block, read_header
+from axlewatch.functions.csv_text import FieldSplitter, comma_count, has_quotes
+from axlewatch.functions.numeric import finite_sql
+from axlewatch.functions.time_formats import ISO, as_time
+from axlewatch.functions.windows import whole
+from axlewatch.schema import CHANNELS, DECLARED_COLUMNS
+from axlewatch.sources import log_lines
+from axlewatch.sources.files import Folder
 from axlewatch.sources.scratch import staged
 
-BLOCK_BYTES = 4 * 1024 * 1024
-
-_TASK_BYTES = 128 * 1024 * 1024
-# Opening a file takes about as long as parsing this much.
-_OPENING_BYTES = 256 * 1024
-_NAMES_PER_BATCH = 10_000
-_SURVEY_SCHEMA = "file_path string, start bigint, lines bigint, time string"
+# Spark's own limit for CSV. A wider first line is no header, and gets its file rejected.
+MAX_COLUMNS = 20_480
 
-# Without recursive lookup, Spark would take a subfolder named like ``a=b`` for a partition.
-_ARRIVALS = {
-    "format": "binaryFile",
-    "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    "pathGlobFilter": "*.csv",
-    "recursiveFileLookup": "true",
-    "maxFileAge": "36500d",
-}
+_BLOCK = ["file_path", "block"]
+_KEYS = ("locoid", "devicetime", "faultnum")
 
 # Why a line gets its file rejected. The first reason that applies counts.
 _REASON = """CASE
@@ -64,167 +54,210 @@ _REASON = """CASE
     WHEN locoid IS NULL THEN 'locoid'
     WHEN faultnum IS NULL THEN 'faultnum'
     WHEN has_time AND devicetime IS NULL THEN 'devicetime'
-    WHEN has_bad_reading THEN 'reading'
+    WHEN exists(readings, reading -> reading IS NULL) THEN 'reading'
 END"""
 
 
 @dataclass(frozen=True)
 class LogFolder:
-    """The ``*.csv`` files that lie directly in a drop folder, which executors reach by PyArrow.
+    """The ``*.csv`` files that lie directly in a drop folder.
 
-    ``time_formats`` are the forms in which a log may write its times: ``ISO`` or Spark datetime
-    patterns. ``block_bytes`` sets how finely a log is shared among tasks, and changes no result.
+    ``time_formats`` are the forms in which a log may write its times: ``ISO`` or patterns of
+    :mod:`axlewatch.functions.time_formats`. Spark lists the folder and splits large logs by
+    ``spark.sql.files.maxPartitionBytes``, which changes no result.
     """
 
     spark: SparkSession
     path: str
     time_formats: Sequence[str] = (ISO,)
-    block_bytes: int = BLOCK_BYTES
-
-    def read(self) -> DataFrame:
-        """The records of all files now in the folder."""
-        return self.records_of(staged(self.manifest(), "manifest"))
 
-    def manifest(self) -> DataFrame:
-        """``file_path`` and ``length`` of every log, listed by an executor."""
+    def folder(self) -> Folder:
         folder = Folder(self.spark, self.path)
         if not folder.has("."):
             raise FileNotFoundError(f"there is no folder {self.path}")
-        uri = folder.arrow_uri()
-
-        def list_logs(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = FileSystem.from_uri(uri)
-            logs = (
-                {"file_path": entry.base_name, "length": entry.size}
-                for entry in file_system.get_file_info(FileSelector(root))
-                if entry.is_file and entry.base_name.endswith(".csv")
-            )
-            return map(pa.RecordBatch.from_pylist, batched(logs, _NAMES_PER_BATCH))
-
-        return self.spark.range(0, 1, 1, 1).mapInArrow(list_logs, "file_path string, length bigint")
-
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        """A stream of the manifest rows of new logs, however old, that :func:`is_announced`."""
-        files = self.spark.readStream.load(
-            literal_path(self.path), maxFilesPerTrigger=files_per_batch, **_ARRIVALS
-        )
-        uri = F.col("_metadata.file_path")
-        depth = len(re.findall("[^/]+", Folder(self.spark, self.path).uri()))
-        name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-        top_level = files.where(F.regexp_count(uri, F.lit("[^/]+")) == depth + 1)
-        return top_level.select(name.alias("file_path"), "length").where(is_announced())
-
-    def records_of(self, manifest: DataFrame) -> DataFrame:
-        """The records of the logs in a stored manifest."""
-        files, size, largest = manifest.agg(F.count("*"), F.sum("length"), F.max("length")).first()
-        work = (size or 0) + files * _OPENING_BYTES
-        cores = min(self.spark.sparkContext.defaultParallelism, work // self.block_bytes + 1)
-        tasks = max(cores, math.ceil(work / _TASK_BYTES))
-
-        starts = F.sequence(F.lit(0), F.expr("greatest(length - 1, 0)"), F.lit(self.block_bytes))
-        ranges = (
-            manifest.select("file_path", "length", F.explode(starts).alias("start"))
-            .withColumn("end", F.least(F.col("start") + self.block_bytes, "length"))
-            .repartition(tasks, "file_path", "start")
-        )
-        uri, has_choice = Folder(self.spark, self.path).arrow_uri(), len(self.time_formats) > 1
-
-        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-            file_system, root = FileSystem.from_uri(uri)
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                source = file_system.open_input_file(f"{root}/{row['file_path']}")
-                with io.BufferedReader(source) as log:
-                    block = read_block(log, row["file_path"], row["start"], row["end"])
-                yield block._replace(**row.get("before") or {})
-
-        def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches):
-                time = first_time_in(block) if has_choice else ""
-                place = {"file_path": [block.file_path], "start": [block.start]}
-                facts = {"lines": [block.content.count(b"\n")], "time": [time]}
-                yield pa.record_batch(place | facts)
-
-        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return bind_blocks(blocks(batches), has_choice)
-
-        if files and largest > self.block_bytes:
-            surveyed = ranges.where("end < length").mapInArrow(survey, _SURVEY_SCHEMA)
-            ranges = ranges.join(self._before_next(surveyed), ["file_path", "start"], "left")
-            ranges = ranges.repartition(tasks, "file_path", "start")
-        return _validated(ranges.mapInArrow(parse, BOUND_SCHEMA), self.time_formats)
-
-    def _before_next(self, surveyed: DataFrame) -> DataFrame:
-        """For each block but a log's first: how many lines precede it, and their first time."""
-        so_far = Window.partitionBy("file_path").orderBy("start")
-        time = F.first(F.nullif("time", F.lit("")), ignorenulls=True).over(so_far)
-        before = F.struct(
-            F.sum("lines").over(so_far).alias("lines_before"),
-            F.coalesce(time, F.lit("")).alias("earlier_time"),
-        )
-        following = surveyed.select("file_path", F.col("start") + self.block_bytes, before)
-        return following.toDF("file_path", "start", "before")
+        return folder
 
-
-def is_announced() -> Column:
-    """Whether Spark's file stream reports a log. It passes over empty files and hidden names."""
-    return (F.col("length") > 0) & ~F.col("file_path").rlike("^[._]")
+    def read(self) -> DataFrame:
+        """The records of all files now in the folder."""
+        return records_of(stored_lines(log_lines.folder_lines(self.folder())), self.time_formats)
 
 
 def archived_records(archive: DataFrame, time_formats: Sequence[str] = (ISO,)) -> DataFrame:
     """The records of an archive's top-level ``*.csv`` files."""
-    has_choice = len(time_formats) > 1
+    return records_of(stored_lines(log_lines.archived_lines(archive)), time_formats)
 
-    def blocks_of(file_path: str, content: bytes) -> Iterator[dict]:
-        log, lines, time = io.BytesIO(content), 0, ""
-        for start in range(0, max(len(content), 1), BLOCK_BYTES):
-            block = read_block(log, file_path, start, start + BLOCK_BYTES)
-            yield block._replace(lines_before=lines, earlier_time=time)._asdict()
-            lines += block.content.count(b"\n")
-            time = time or (first_time_in(block) if has_choice else "")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            logs = batch.to_pylist()
-            yield pa.RecordBatch.from_pylist([block for log in logs for block in blocks_of(**log)])
+def archived_headers(archive: DataFrame) -> DataFrame:
+    """Each archived log's ``file_path``, ``modified_at`` and header ``names``, if it has any."""
+    blocks = _surveyed_blocks(_decoded(log_lines.archived_lines(archive)))
+    headers = blocks.where("opens_file AND header != ''")
+    names = headers.select("file_path", _names(_splitter(blocks)).alias("names"))
+    arrivals = log_lines.archived_logs(archive).select("file_path", "modified_at")
+    return arrivals.join(names, "file_path", "left")
+
+
+def stored_lines(lines: DataFrame) -> DataFrame:
+    """Read rows of :mod:`~axlewatch.sources.log_lines` once, and keep them decoded and in order."""
+    return staged(_decoded(lines), "lines")
+
+
+def records_of(lines: DataFrame, time_formats: Sequence[str] = (ISO,)) -> DataFrame:
+    """The records in :func:`stored_lines`."""
+    blocks = _surveyed_blocks(lines)
+    splitter = _splitter(blocks)
+    layouts = staged(_layouts(blocks, splitter), "layouts")
+    blocks = blocks.select(*_BLOCK, "opens_file", "first_place", "first_no", "header_no", "layout")
+
+    def bound(described: DataFrame) -> DataFrame:
+        return _bound(_numbered(lines, described).join(layouts, "layout"), splitter)
+
+    if len(time_formats) == 1:
+        return _validated(bound(blocks).withColumn("format_no", F.lit(0)), time_formats)
+    formats = _first_fitting_formats(bound(blocks), time_formats)
+    with_formats = blocks.join(formats, "file_path", "left").fillna(0, ["format_no"])
+    return _validated(bound(staged(with_formats, "formats")), time_formats)
+
+
+def _decoded(lines: DataFrame) -> DataFrame:
+    """Each ``line`` as text without its end. Within a block, ``place`` rises by one a line."""
+    content, size = F.col("content"), F.length("content")
+    without_end = content.substr(F.lit(1), size - F.endswith(content, F.lit(b"\r")).cast("int"))
+    return lines.select(
+        *_BLOCK,
+        "file_size",
+        F.monotonically_increasing_id().alias("place"),
+        (size + 1).alias("bytes"),
+        csv_text.from_cp1252(without_end).alias("line"),
+    )
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (Block(**row) for batch in batches for row in batch.to_pylist())
-        return bind_blocks(blocks, has_choice)
 
-    # An archived file is one row however large, so its blocks are dealt out before they are parsed.
-    blocks = _archived_logs(archive).select("file_path", "content").mapInArrow(cut, BLOCK_SCHEMA)
-    bound = blocks.repartition("file_path", "start").mapInArrow(parse, BOUND_SCHEMA)
-    return _validated(bound, time_formats)
+def _surveyed_blocks(lines: DataFrame) -> DataFrame:
+    """Per block: its first line's place and number, and its log's ``header`` and ``header_no``."""
+    line = F.col("line")
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.min("place").alias("first_place"),
+        F.count(line).alias("lines"),
+        F.sum("bytes").alias("bytes"),
+        F.max("file_size").alias("file_size"),
+        F.min(F.when(line != "", F.struct("place", line))).alias("opening"),
+        F.max(F.when(has_quotes(line), comma_count(line))).alias("commas_with_quotes"),
+    )
+    in_order = Window.partitionBy("file_path").orderBy("block")
+    log = whole(in_order)
+    # A last line without a line feed counts one byte too many.
+    unread_bytes = F.max("file_size").over(log) - F.sum("bytes").over(log)
+    numbered = blocks.withColumns(
+        {
+            "opens_file": F.row_number().over(in_order) == 1,
+            "first_no": F.sum("lines").over(in_order) - F.col("lines") + 1,
+            "lost_mark": unread_bytes >= len(log_lines.BYTE_ORDER_MARK) - 1,
+            "commas_with_quotes": F.max("commas_with_quotes").over(log),
+        }
+    )
+    opening = F.expr("struct(first_no + opening.place - first_place AS number, opening.line)")
+    first = F.min(F.when(F.col("opening").isNotNull(), opening)).over(log)
+    mark = F.lit(log_lines.BYTE_ORDER_MARK.decode("cp1252"))
+    marked = F.concat_ws("", mark, F.when(first["number"] == 1, first["line"]))
+    headed = numbered.withColumns(
+        {
+            "header_no": F.when(F.col("lost_mark"), 1).otherwise(first["number"]),
+            "header": F.coalesce(F.when(F.col("lost_mark"), marked), first["line"], F.lit("")),
+        }
+    )
+    return staged(headed.withColumn("layout", F.xxhash64("header")).drop("opening"), "blocks")
 
 
-def archived_headers(archive: DataFrame) -> DataFrame:
-    """Each archived log's ``file_path``, ``modified_at`` and header ``names``, if it has any."""
+def _splitter(blocks: DataFrame) -> FieldSplitter:
+    """A splitter with just enough room for the logs that use quotes."""
+    width = comma_count(F.col("header")) + 1
+    room = blocks.where("commas_with_quotes IS NOT NULL").agg(
+        F.max(F.when(width <= MAX_COLUMNS, width)), F.max("commas_with_quotes")
+    )
+    return FieldSplitter(*(most or 0 for most in room.first()))
+
+
+def _names(splitter: FieldSplitter) -> Column:
+    is_header = comma_count(F.col("header")) < MAX_COLUMNS
+    return F.when(is_header, splitter.fields(F.lower("header"))).otherwise(F.array())
+
+
+def _layouts(blocks: DataFrame, splitter: FieldSplitter) -> DataFrame:
+    """Per distinct header: where each column stands, from 0. Of equal names, the first counts."""
+
+    def places(wanted: Column) -> Column:
+        found = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
+        return found.cast("array<int>")
+
+    extra_names = F.array_except("names", F.lit(list(DECLARED_COLUMNS)))
+    return (
+        blocks.select("layout", "header")
+        .distinct()
+        .withColumn("names", _names(splitter))
+        .select(
+            "layout",
+            "header",
+            F.size("names").alias("width"),
+            *((F.array_position("names", key) - 1).alias(f"{key}_place") for key in _KEYS),
+            places(F.lit(list(CHANNELS))).alias("channel_places"),
+            extra_names.alias("extra_names"),
+            places(extra_names).alias("extra_places"),
+        )
+    )
 
-    @F.arrow_udf("array<string>")
-    def names(contents: pa.Array) -> pa.Array:
-        headers = (read_header(io.BytesIO(content.as_py())) for content in contents)
-        lists = [header_names(header) if header else None for header in headers]
-        return pa.array(lists, pa.list_(pa.string()))
 
-    logs = _archived_logs(archive)
-    return logs.select("file_path", "modified_at", names("content").alias("names"))
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines of records with their ``line_no``, and each log's first row as its line 0."""
+    stands_for_file = F.expr("opens_file AND place = first_place")
+    line_no = F.when(stands_for_file, 0).otherwise(F.expr("first_no + place - first_place"))
+    numbered = lines.join(blocks, _BLOCK).withColumn("line_no", line_no)
+    return numbered.where("line_no = 0 OR (line_no > header_no AND line != '')")
 
 
-def _archived_logs(archive: DataFrame) -> DataFrame:
-    path = F.col("file_path")
-    logs = archive.where(path.endswith(".csv") & ~path.contains("/"))
-    return logs.withColumn("content", F.coalesce("content", F.lit(b"")))
+def _bound(lines: DataFrame, splitter: FieldSplitter) -> DataFrame:
+    """Bind the fields of lines to their layout. Keys stay text; a bad reading is null."""
 
+    def value_at(place: Column) -> Column:
+        return csv_text.unless_missing(F.get("fields", place))
 
-def _validated(bound: DataFrame, time_formats: Sequence[str]) -> DataFrame:
-    def time_in(column: str, time_format: str) -> Column:
-        return csv_text.as_time(F.col(column), time_format)
+    def reading_at(place: Column) -> Column:
+        text = value_at(place)
+        is_fine = F.coalesce(csv_text.is_number(text), F.lit(True))
+        return F.when(is_fine, F.coalesce(text.try_cast("float"), F.expr("FLOAT('NaN')")))
+
+    is_record = F.col("line_no") > 0
+    fields = F.when(is_record, splitter.fields(F.col("line"))).otherwise(F.array())
+    extras = F.map_from_arrays("extra_names", F.transform("extra_places", value_at))
+    # As a generator's output, the fields are split once, however many later filters read them.
+    return lines.withColumn("fields", F.explode(F.array(fields))).withColumns(
+        {
+            **{key: value_at(F.col(f"{key}_place").cast("int")) for key in _KEYS},
+            "line": F.when(is_record, F.col("line")).otherwise(F.col("header")),
+            "readings": F.transform("channel_places", reading_at),
+            "extras": extras,
+            "lacks_time_column": F.col("devicetime_place") < 0,
+            "has_too_many_fields": F.size("fields") > F.col("width"),
+        }
+    )
 
-    *preferred, last = time_formats
-    fitting = (F.when(time_in("first_time", each).isNotNull(), each) for each in preferred)
-    times = (F.when(F.col("time_format") == f, time_in("devicetime", f)) for f in time_formats)
-    typed = bound.withColumn("time_format", F.coalesce(*fitting, F.lit(last))).withColumns(
+
+def _first_fitting_formats(bound: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    """Per log with a time: the index of the first format that fits its first time, if any does."""
+    fitting = (
+        F.when(as_time(F.col("devicetime"), time_format).isNotNull(), number)
+        for number, time_format in enumerate(time_formats)
+    )
+    first = F.min_by(F.coalesce(*fitting), "line_no").alias("format_no")
+    return bound.where("devicetime IS NOT NULL").groupBy("file_path").agg(first)
+
+
+def _validated(bound: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    times = (
+        F.when(F.col("format_no") == number, as_time(F.col("devicetime"), time_format))
+        for number, time_format in enumerate(time_formats)
+    )
+    typed = bound.withColumns(
         {
+            "time_format": F.get(F.lit(list(time_formats)), "format_no"),
             "has_time": F.col("devicetime").isNotNull(),
             "locoid": csv_text.as_whole_number(F.col("locoid"), "bigint"),
             "devicetime": F.coalesce(*times),
@@ -236,7 +269,9 @@ def _validated(bound: DataFrame, time_formats: Sequence[str]) -> DataFrame:
         "line_no",
         "reason",
         "IF(reason IS NULL, NULL, line) AS line",
+        "xxhash64(line_no, line) AS checksum",
         "time_format",
-        *DECLARED_COLUMNS,
+        *_KEYS,
+        *(f"{finite_sql(f'readings[{at}]')} AS {name}" for at, name in enumerate(CHANNELS)),
         "extras",
     )

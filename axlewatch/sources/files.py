@@ -5,7 +5,7 @@ import uuid
 from pathlib import PurePosixPath
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -13,10 +13,22 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def indexed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in a scan's index, also of those that give it no row.
+
+    These are the scan's ``inputFiles``, without a call from Python for each of them.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 class Folder:
     """A folder on a Hadoop file system. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.path = path
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._hadoop_path = self._hadoop.Path
@@ -46,6 +58,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def files_like(self, pattern: str) -> list[str]:
+        """The names of the files directly in the folder that fit a glob pattern."""
+        entries = self._fs.listStatus(self._root, self._hadoop.GlobFilter(pattern))
+        return [entry.getPath().getName() for entry in entries if entry.isFile()]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

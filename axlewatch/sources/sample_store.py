@@ -63,6 +63,11 @@ class SampleStore:
         """Finish a merge that was stopped while it swapped partitions."""
         self._table.recover()
 
+    def overwrite(self, samples: DataFrame) -> None:
+        """Replace the whole store by cleaned samples."""
+        rows_by_date = dict(samples.groupBy("date").count().collect())
+        self._table.overwrite(self._in_new_lots(samples, rows_by_date))
+
     def merge(self, delivery: DataFrame, rows_by_date: Mapping[date, int] | None = None) -> None:
         """Store cleaned samples in place of those with the same ``source_file`` and ``date``.
 
@@ -71,8 +76,7 @@ class SampleStore:
         self.recover()
         if rows_by_date is None:
             rows_by_date = dict(delivery.groupBy("date").count().collect())
-        lots = {day: math.ceil(rows / self._rows_per_lot) for day, rows in rows_by_date.items()}
-        rows = delivery.withColumn("lot", _new_lot(lots))
+        rows = self._in_new_lots(delivery, rows_by_date)
         schema = self._table.schema()
         if schema is None:
             self._table.append(rows)
@@ -110,19 +114,29 @@ class SampleStore:
 
     @scratch_scope()
     def compact(
-        self, target_bytes: int = TARGET_FILE_BYTES, dates: Collection[date] | None = None
+        self,
+        target_bytes: int = TARGET_FILE_BYTES,
+        dates: Collection[date] | None = None,
+        spare_files: int = 1,
     ) -> None:
         """Merge small files into ones of about ``target_bytes``, without changing any row.
 
-        A date is left alone if its files, all but one, average at least half the target. Small
-        files overstate the size of their content, so a date may take a second pass.
+        A date is left alone if its files, all but ``spare_files``, average at least half the
+        target. Small files overstate the size of their content, so a date may take a second pass.
         """
+        if spare_files < 1:
+            raise ValueError("a date's last file is seldom full, so one must be spare")
         self.recover()
         self._table.require()
-        is_scattered = (F.col("files") - 1) * target_bytes > 2 * F.col("bytes")
+        surplus = F.col("files") - spare_files
+        is_scattered = surplus * target_bytes > 2 * F.col("bytes")
         while scattered := self.files_by_date(dates).where(is_scattered).collect():
             self._rewrite({row.date: max(1, row.bytes // target_bytes) for row in scattered})
 
+    def _in_new_lots(self, samples: DataFrame, rows_by_date: Mapping[date, int]) -> DataFrame:
+        lots = {day: math.ceil(rows / self._rows_per_lot) for day, rows in rows_by_date.items()}
+        return samples.withColumn("lot", _new_lot(lots))
+
     def _rewrite(self, lots: Mapping[date, int]) -> None:
         """Deal each date's logs into so many new lots. A lot with a huge log gets several files."""
         rows = self._table.read(lots).withColumn("lot", _new_lot(lots))

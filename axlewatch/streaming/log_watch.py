@@ -1,7 +1,5 @@
 """Watch the drop folder and ingest each CSV log as it arrives."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from axlewatch.functions.rows import union_all
 from axlewatch.plans.ingest import validate_delivery
 from axlewatch.plans.warehouse import Warehouse
-from axlewatch.sources.csv_logs import LogFolder, is_announced
-from axlewatch.sources.scratch import staged
+from axlewatch.sources.csv_logs import LogFolder, records_of, stored_lines
+from axlewatch.sources.log_lines import arriving_lines, passed_over_lines
 from axlewatch.streaming.job import BatchLog, StreamJob
 
-DELIVERIES_PER_COMPACTION = 16
+SPARE_FILES = 16
 
 
 class LogWatch(StreamJob):
@@ -21,54 +19,47 @@ class LogWatch(StreamJob):
 
     Each file name is taken once, so files must be moved into the folder whole, and a corrected
     version under the same name goes through the batch job. A batch that is run again replaces the
-    samples that its files stored before. Every few deliveries, their dates are compacted.
+    samples that its files stored before. A date is compacted when the store holds more than
+    ``spare_files`` needless files for it, so many short runs do that just as one long run does.
 
     Spark's file stream passes over empty files and hidden names. So the stream also carries a tick
-    for every trigger, on which the job sweeps the folder for those.
+    for every trigger, and each batch sweeps the folder for those.
     """
 
-    def __init__(self, logs: LogFolder, warehouse: Warehouse) -> None:
+    def __init__(
+        self, logs: LogFolder, warehouse: Warehouse, spare_files: int = SPARE_FILES
+    ) -> None:
         super().__init__(warehouse.spark, f"{warehouse.path}/watch")
         self._logs = logs
+        self._spare_files = spare_files
         self._store = warehouse.samples()
         self._files = BatchLog(self.spark, f"{self.folder}/files")
         self._quarantine = BatchLog(self.spark, f"{self.folder}/quarantine")
-        self._uncompacted: list[set[date]] = []
 
     def watch(self, every: str | None = None, files_per_batch: int = 100_000) -> StreamingQuery:
         """Start the job on its own folder."""
+        arrivals = arriving_lines(self._logs.folder(), files_per_batch)
         self._store.create()
         clock = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
-        ticks = clock.select(F.col("value").alias("tick"))
-        return self.start(union_all([self._logs.arrivals(files_per_batch), ticks]), every)
+        return self.start(union_all([arrivals, clock.select(F.col("value").alias("tick"))]), every)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        manifest = batch.where("tick IS NULL").drop("tick")
-        if not batch.where("tick IS NOT NULL").isEmpty():
-            manifest = manifest.unionByName(self._swept(batch_id))
-        manifest = staged(manifest, "manifest")
-        if batch_id > 0 and manifest.isEmpty():
+        lines = stored_lines(union_all([batch.where("tick IS NULL"), self._swept(batch_id)]))
+        if batch_id > 0 and lines.isEmpty():
             return
-        delivery = validate_delivery(self._logs.records_of(manifest))
+        delivery = validate_delivery(records_of(lines, self._logs.time_formats))
         self._store.merge(delivery.samples, delivery.records_by_date)
         self._files.write(delivery.files, batch_id)
         self._quarantine.write(delivery.rejected_lines, batch_id)
-
-        self._uncompacted.append(set(delivery.records_by_date))
-        if len(self._uncompacted) >= DELIVERIES_PER_COMPACTION:
-            self._store.compact(dates=set().union(*self._uncompacted))
-            self._uncompacted.clear()
+        self._store.compact(dates=delivery.records_by_date, spare_files=self._spare_files)
 
     def _swept(self, batch_id: int) -> DataFrame:
-        """The logs that the file stream does not announce and no earlier batch has taken."""
-        unannounced = self._logs.manifest().where(~is_announced())
-        if batch_id == 0:
-            return unannounced
-        taken = self.files().where(f"batch_id < {batch_id}")
-        return unannounced.join(taken, "file_path", "left_anti")
+        """The lines of logs that the file stream passes over and no earlier batch has taken."""
+        taken = self.files().where(f"batch_id < {batch_id}") if batch_id else None
+        return passed_over_lines(self._logs.folder(), taken)
 
     def read(self) -> DataFrame:
         return self._store.read()

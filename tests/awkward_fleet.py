@@ -44,6 +44,8 @@ REJECTED_LOGS = {
     "no time.csv": (b"locoid,faultnum\n9,0\nx,0\n", [(0, "header")]),
     "no fault column.csv": (b"locoid,devicetime\n9," + _TIME, [(2, "faultnum")]),
     "byte order mark.csv": (b"\xef\xbb\xbf" + _HEADER + b"\n9," + _TIME + b",0", [(2, "locoid")]),
+    "only a mark.csv": (b"\xef\xbb\xbf", [(0, "header")]),
+    "mark on its own line.csv": (b"\xef\xbb\xbf\r\n" + _HEADER + b"\n", [(0, "header")]),
     "damaged.csv": (
         b"\n".join(
             [

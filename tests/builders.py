@@ -1,6 +1,7 @@
 """Build small inputs by hand. Columns that a test does not name are null."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -101,3 +102,13 @@ def write_logs(folder: Path, logs: Mapping[str, str | bytes]) -> str:
 def data_files(folder: str) -> set[Path]:
     """The Parquet files of a table. Spark gives every file that it writes a new name."""
     return set(Path(folder).rglob("*.parquet"))
+
+
+@contextmanager
+def split_size(spark: SparkSession, size: int) -> Iterator[None]:
+    """Have Spark split files into parts of ``size`` bytes."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -10,17 +10,19 @@ from axlewatch.plans.warehouse import Warehouse
 from axlewatch.session import build_session
 from tests.awkward_fleet import write_awkward_fleet
 
-# Hundreds of tiny jobs never run long enough to repay the optimising compiler.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Hundreds of tiny jobs never run long enough to repay the optimising compiler, or a large heap.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn256m"
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             # A zone with daylight saving, so that any stray zone conversion shows.

@@ -2,68 +2,111 @@
 
 import csv
 import io
+import random
 from datetime import datetime
+from itertools import product
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from axlewatch.functions.csv_text import ISO
+from axlewatch.functions.csv_text import FieldSplitter
+from axlewatch.functions.time_formats import ISO
 from axlewatch.operators import log_records
 from axlewatch.sources.archive import restore_logs
-from axlewatch.sources.csv_fields import bind_blocks, split_lines
-from axlewatch.sources.csv_logs import LogFolder, archived_records
-from axlewatch.sources.log_blocks import Block, read_block
+from axlewatch.sources.csv_logs import MAX_COLUMNS, LogFolder, archived_records
 from tests.awkward_fleet import ACCEPTED_LOGS, ALL_LOGS, REJECTED_LOGS
-from tests.builders import column, tuples, write_logs
+from tests.builders import column, split_size, tuples, write_logs
 
 HEADER = "locoid,devicetime,faultnum"
 
 
-def bad_readings(*texts: str) -> list[bool]:
-    (bound,) = bind_blocks(Block("a", 1, "xu_battery", text.encode(), 0) for text in texts)
-    return bound["has_bad_reading"].to_pylist()
+@pytest.fixture(params=["whole files", "split files", "archive"])
+def read_logs(request, spark, tmp_path):
+    """Reads logs, given by name, in each of the ways in which they can come."""
 
+    def read(logs: dict[str, bytes], time_formats=(ISO,), split_bytes: int = 50):
+        if request.param == "archive":
+            archive = pa.table({"file_path": list(logs), "content": list(logs.values())})
+            return archived_records(spark.createDataFrame(archive), time_formats)
+        with split_size(spark, split_bytes if request.param == "split files" else 1 << 27):
+            return LogFolder(spark, write_logs(tmp_path / "drop [1]", logs), time_formats).read()
 
-@settings(max_examples=1000, deadline=None)
-@given(st.lists(st.text('a ,"\\', min_size=1), max_size=4))
-def test_fields_are_split_as_the_csv_module_splits_them(lines):
-    fields = split_lines(pa.array(lines, pa.string())).to_pylist()
-    assert fields == [next(csv.reader([line])) for line in lines]
+    return read
 
 
-@settings(deadline=None)
-@given(st.text("0123456789+-. eEfx", min_size=1, max_size=6))
-def test_a_reading_is_a_number_exactly_if_python_reads_it(text):
-    try:
-        float(text)
-    except ValueError:
-        assert bad_readings(text) == [True]
-    else:
-        assert bad_readings(text) == [False]
+def split(spark, lines: list[str], splitter: FieldSplitter) -> dict[str, list[str]]:
+    rows = spark.createDataFrame(pa.table({"line": lines}))
+    return dict(rows.select("line", splitter.fields(F.col("line"))).collect())
 
 
-def test_a_reading_is_judged_alike_alone_and_beside_a_bad_one():
-    assert bad_readings("-nan(ind)") + bad_readings("-nan(ind)", "ERR", "1") == [True] * 3 + [False]
+def test_fields_are_split_as_the_csv_module_splits_them_wherever_a_line_is_cut(spark):
+    chance, lines = random.Random(0), set()
+    for quoting in [csv.QUOTE_MINIMAL, csv.QUOTE_ALL] * 400:
+        fields = ["".join(chance.choices('a ,"\\#', k=chance.randint(0, 3))) for _ in range(5)]
+        text = io.StringIO()
+        csv.writer(text, quoting=quoting, lineterminator="").writerow(fields)
+        lines.update(text.getvalue()[:end] for end in range(1, text.tell() + 1))
+    found = split(spark, sorted(lines), FieldSplitter(width=5, commas=19))
+    assert found == {line: next(csv.reader([line])) for line in lines}
 
 
-@given(st.text("ab\r\n").map(str.encode), st.integers(1, 9))
-def test_blocks_of_any_size_hold_each_line_once_and_whole(content, size):
-    starts = range(0, len(content), size)
-    blocks = [read_block(io.BytesIO(content), "a", at, at + size).content for at in starts]
-    assert [line for block in blocks for line in io.BytesIO(block)] == list(io.BytesIO(content))
+def test_a_line_with_too_many_fields_shows_it_however_many_are_empty(spark):
+    lines = ['"a"' + "," * commas + last for commas in range(9) for last in ("", "b") if commas]
+    for line, fields in split(spark, lines, FieldSplitter(width=3, commas=8)).items():
+        assert min(len(fields), 4) == min(line.count(",") + 1, 4)
 
 
-@pytest.fixture(params=[1 << 20, 50], ids=["whole files", "split files"])
-def awkward_records(request, spark, tmp_path):
-    folder = write_logs(tmp_path / "drop [1]", ALL_LOGS)
-    return LogFolder(spark, folder, block_bytes=request.param).read()
+def test_a_reading_is_a_number_exactly_if_python_reads_it(spark, tmp_path):
+    def is_number(text: str) -> bool:
+        try:
+            float(text)
+        except ValueError:
+            return False
+        return True
 
+    texts = ["".join(chars) for size in range(1, 5) for chars in product("07+-. efx", repeat=size)]
+    texts += ["-nan(ind)", "-nan", "+INF", "Infinity", "0x1p3", "1d", "ERR"]
+    log = "\n".join([f"{HEADER},xu_battery", *(f"1,,0,{text}" for text in texts)])
+    records = LogFolder(spark, write_logs(tmp_path, {"a.csv": log})).read().where("line_no > 0")
+    expected = [None if is_number(text) else "reading" for text in texts]
+    assert column(records, "reason", "line_no") == expected
 
-def test_each_file_is_judged_alone_and_bad_lines_are_located(awkward_records):
-    records = awkward_records.checkpoint()
+
+def test_every_byte_is_decoded_as_python_decodes_cp1252(read_logs):
+    # A line feed ends a line, so it is tested as the end of each of these.
+    values = [b"<%c>" % byte for byte in range(256) if byte != ord("\n")]
+    values += [b"".join(values), "é€".encode()]
+    lines = (b'1,,0,"%b"\n' % value.replace(b'"', b'""') for value in values)
+    log = f"{HEADER},remark\n".encode() + b"".join(lines)
+    records = read_logs({"a.csv": log, "_hidden.csv": log}, split_bytes=1_000).where("line_no > 0")
+    texts = [value.decode("cp1252", "replace") for value in values]
+    assert [row[2] for row in tuples(records, "file_path", "line_no", "extras.remark")] == texts * 2
+
+
+def test_lines_keep_their_numbers_wherever_a_log_is_split(read_logs):
+    chance, logs, expected = random.Random(1), {}, []
+    for name, start in product(["a", "_a"], [b"", b"\n\r\n" * 9, b"\xef\xbb\xbfcab,"]):
+        name = f"{name}{len(start)}.csv"
+        lines = [chance.choice([b"", b"\r", b"x%d" % n, b"x\ry%d\r" % n]) for n in range(20)]
+        logs[name] = start + b"\n".join([b"devicetime", *lines])
+        numbered = enumerate(lines, start.count(b"\n") + 2)
+        expected += [(name, n, text) for n, line in numbered if (text := line.decode().rstrip())]
+    records = read_logs(logs, split_bytes=16).where("reason IS NOT NULL")
+    assert tuples(records, "file_path", "line_no", "line") == sorted(expected)
+
+
+def test_a_first_line_too_wide_for_a_header_fails_alone(spark, tmp_path):
+    # Made up for the test: a log whose lines end in bare carriage returns, and so are all one.
+    fused = f"{HEADER}\r" + '"1","","0"\r' * MAX_COLUMNS
+    logs = {"fused.csv": fused, "good.csv": f'{HEADER}\n"1",,0'}
+    audit = log_records.file_audit(LogFolder(spark, write_logs(tmp_path, logs)).read())
+    assert tuples(audit) == [("fused.csv", False, 0, 0), ("good.csv", True, 1, 0)]
+
+
+def test_each_file_is_judged_alone_and_bad_lines_are_located(read_logs):
+    records = read_logs(ALL_LOGS, split_bytes=200).checkpoint()
     verdicts = dict(tuples(log_records.file_audit(records), "file_path", "ok"))
     assert verdicts == dict.fromkeys(ACCEPTED_LOGS, True) | dict.fromkeys(REJECTED_LOGS, False)
     rejected = log_records.rejected_records(records)
@@ -106,8 +149,7 @@ def test_times_can_follow_another_pattern(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("source", ["folder", "small blocks", "archive"])
-def test_each_log_keeps_to_the_format_of_its_first_time(spark, tmp_path, source):
+def test_each_log_keeps_to_the_format_of_its_first_time(read_logs):
     times = {
         "iso.csv": ["2024-03-10T02:30:00"],
         "day first.csv": ["NA", "", "13/03/2024", "04/03/2024"],
@@ -116,12 +158,7 @@ def test_each_log_keeps_to_the_format_of_its_first_time(spark, tmp_path, source)
     }
     logs = {name: "\n".join([HEADER, *(f"1,{t},0" for t in each)]) for name, each in times.items()}
     formats = [ISO, "dd/MM/yyyy", "MM/dd/yyyy"]
-    if source == "archive":
-        archive = pa.table({"file_path": list(logs), "content": [*map(str.encode, logs.values())]})
-        records = archived_records(spark.createDataFrame(archive), formats)
-    else:
-        block_bytes = 1 << 20 if source == "folder" else 8
-        records = LogFolder(spark, write_logs(tmp_path, logs), formats, block_bytes).read()
+    records = read_logs({name: log.encode() for name, log in logs.items()}, formats, split_bytes=8)
     timed = records.where("devicetime IS NOT NULL OR reason IS NOT NULL")
     assert tuples(timed, "file_path", "line_no", "devicetime", "reason") == [
         ("day first.csv", 4, datetime(2024, 3, 13), None),

@@ -18,6 +18,7 @@ from axlewatch.queries import (
 )
 from axlewatch.schema import CHANNELS
 from axlewatch.sources.csv_logs import LogFolder
+from axlewatch.sources.log_lines import folder_lines
 from tests.builders import START, feature_frame, sample, write_logs
 
 
@@ -85,11 +86,11 @@ def test_a_date_range_prunes_stored_partitions(spark, warehouse, capsys):
     assert re.search(r"PartitionFilters: .*date#\d+ >= 2024-04-01", plan)
 
 
-def test_a_folder_is_read_from_one_manifest_and_no_content_is_shuffled(spark, tmp_path, capsys):
-    folder = write_logs(tmp_path, {"a.csv": "devicetime", "_b.csv": "devicetime", "c.csv": ""})
-    plan = plan_of(LogFolder(spark, folder).read(), capsys)
-    assert [steps(plan, name) for name in ("Scan", "Exchange", "Join", "Arrow")] == [1, 1, 0, 1]
-    assert "ReadSchema: struct<file_path:string,length:bigint>" in plan
+def test_logs_are_scanned_split_and_typed_without_python(spark, tmp_path, capsys):
+    logs = LogFolder(spark, write_logs(tmp_path, {"a 10:15.csv": '"devicetime"', "c.csv": ""}))
+    scan, parsing = plan_of(folder_lines(logs.folder()), capsys), plan_of(logs.read(), capsys)
+    assert steps(scan, "Scan text") == 1 and "from_csv" in parsing
+    assert not re.search("Arrow|Python|hashpartitioning", scan + parsing)
 
 
 def test_ticked_units_are_chosen_before_anything_is_scored(spark, fleet_dir, capsys):

@@ -159,6 +159,14 @@ def test_the_ledger_and_the_quarantine_outlast_later_deliveries(spark, warehouse
     ]
 
 
+def test_a_recalibrated_log_in_the_same_folder_is_a_new_delivery(spark, warehouse, tmp_path):
+    for volts, deliveries in [(110, 1), (110, 1), (111, 2)]:
+        log = f"locoid,devicetime,faultnum,xu_battery\n1,2024-04-01 10:00:00,0,{volts}"
+        drop = LogFolder(spark, write_logs(tmp_path / "drop", {"a.csv": log}))
+        ingest(drop.read(), warehouse, "drop")
+        assert tuples(log_histories(warehouse), "deliveries") == [(deliveries,)]
+
+
 def test_compaction_keeps_every_row_and_survives_a_stop(spark, warehouse, two_logs, correction):
     store, folder = warehouse.samples(), f"{warehouse.path}/samples"
     for condition in ("source_file = 'a'", "source_file = 'b'"):

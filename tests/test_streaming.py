@@ -27,6 +27,7 @@ from tests.builders import (
     raw_frame,
     sample,
     series,
+    split_size,
     tuples,
     write_logs,
 )
@@ -203,13 +204,15 @@ def test_a_watched_folder_takes_each_log_once(spark, warehouse, tmp_path):
 
     # The damaged log is made up for the test.
     drop = write_logs(tmp_path / "drop", {"a.csv": log(1), "damaged.csv": log(1) + "x,,0"})
-    job = LogWatch(LogFolder(spark, drop, block_bytes=500), warehouse)
+    job = LogWatch(LogFolder(spark, drop), warehouse)
     job.watch(files_per_batch=1).awaitTermination()
     later = {"large [1].csv": log(50), "old/b.csv": log(1), "empty.csv": "", "_c.csv": log(2)}
-    write_logs(tmp_path / "drop", later)
+    write_logs(tmp_path / "drop", later | {"mark.csv": b"\xef\xbb\xbf", "tiny.csv": "a,b"})
     with stop_at(LogWatch, "process", after=True), pytest.raises(StreamingQueryException):
         job.watch().awaitTermination()
-    job.watch().awaitTermination()
+    for _ in range(2):
+        with split_size(spark, 500):
+            job.watch().awaitTermination()
 
     rows_by_log = tuples(job.read().groupBy("source_file").count())
     assert rows_by_log == [("_c", 2), ("a", 1), ("large [1]", 50)]
@@ -219,17 +222,18 @@ def test_a_watched_folder_takes_each_log_once(spark, warehouse, tmp_path):
         ("damaged.csv", False),
         ("empty.csv", False),
         ("large [1].csv", True),
+        ("mark.csv", False),
+        ("tiny.csv", False),
     ]
     assert ("damaged.csv", "x,,0") in tuples(job.rejected_lines(), "file_path", "line")
 
 
-def test_the_streamed_store_equals_the_batch_store(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr("axlewatch.streaming.log_watch.DELIVERIES_PER_COMPACTION", 2)
+def test_short_runs_compact_their_store_which_equals_the_batch_store(spark, warehouse, tmp_path):
     header = "locoid,devicetime,faultnum,crew,door,load,notch"
     values = {"a 10:15.csv": "007,1.0,2.50,+1", "b.csv": "K12,5,3,7", "_c.csv": "1,0,full,0"}
     drop = LogFolder(spark, write_logs(tmp_path / "drop", {}))
-    job = LogWatch(drop, warehouse)
     for name, extras in values.items():
+        job = LogWatch(drop, warehouse, spare_files=2)
         write_logs(tmp_path / "drop", {name: f"{header},{name[:2]}\n1,{at(0)},0,{extras}"})
         job.watch().awaitTermination()
 
@@ -237,4 +241,4 @@ def test_the_streamed_store_equals_the_batch_store(spark, warehouse, tmp_path, m
     ingest(drop.read(), at_once)
     assert_same_rows(job.read(), at_once.samples().read())
     assert tuples(job.read(), "crew", "door", "load", "notch")[0] == ("007", 1.0, "2.50", 1)
-    assert tuples(warehouse.samples().files_by_date(), "files") == [(2,)]
+    assert tuples(warehouse.samples().files_by_date(), "files") == [(1,)]
