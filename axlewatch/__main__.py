@@ -1,4 +1,4 @@
-"""Command line: ``python -m axlewatch {run,refresh,score,watch,compact,stream,dashboard} ...``."""
+"""Command line: ``python -m axlewatch --help`` lists the commands."""
 
 import argparse
 import logging
@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from axlewatch.functions.time_formats import ISO
+from axlewatch.operators.repeats import INSTANT
+from axlewatch.operators.rules import RULES, own_rules_in
+from axlewatch.plans import given_tables
 from axlewatch.plans.dashboard import dashboard_tables
-from axlewatch.plans.given_features import require_apart, score_feature_table
+from axlewatch.plans.resolve import write_resolved_samples
 from axlewatch.plans.stages import STAGES, FleetJob, StageError
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.session import build_session
@@ -19,9 +24,12 @@ from axlewatch.settings import (
     FeatureSettings,
     ForestSettings,
     MadSettings,
+    OwnRule,
     RuleLimits,
 )
 from axlewatch.sources.csv_logs import LogFolder
+from axlewatch.sources.files import literal_path
+from axlewatch.sources.plain_tables import read_plain_table, require_apart
 from axlewatch.sources.sample_store import TARGET_FILE_BYTES
 from axlewatch.sources.tables import MissingTableError
 from axlewatch.streaming.alerts import RuleAlertStream
@@ -47,11 +55,22 @@ STREAMS = {
 }
 
 
-def _detector(options: argparse.Namespace) -> DetectorSettings:
+def _own_rules(spark: SparkSession, options: argparse.Namespace) -> tuple[OwnRule, ...]:
+    listed = ()
+    if options.rules and options.rules.endswith(".csv"):
+        listed = own_rules_in(spark.read.csv(literal_path(options.rules), header=True))
+    elif options.rules:
+        listed = own_rules_in(read_plain_table(spark, options.rules))
+    return (*listed, *(OwnRule(*words, float(limit)) for *words, limit in options.rule))
+
+
+def _detector(spark: SparkSession, options: argparse.Namespace) -> DetectorSettings:
     return DetectorSettings(
         RuleLimits(**{limit.name: getattr(options, limit.name) for limit in fields(RuleLimits)}),
-        MadSettings(threshold=options.mad_threshold),
-        ForestSettings(contamination=options.contamination),
+        MadSettings(tuple(options.mad_features), options.mad_threshold),
+        ForestSettings(tuple(options.forest_features), contamination=options.contamination),
+        own_rules=_own_rules(spark, options),
+        without_rules=tuple(options.without_rule),
     )
 
 
@@ -60,8 +79,8 @@ def _fleet_job(warehouse: Warehouse, options: argparse.Namespace) -> FleetJob:
         warehouse.spark,
         options.input,
         warehouse.path,
-        FeatureSettings(options.width_minutes),
-        _detector(options),
+        FeatureSettings(options.width_minutes, unit_buckets=options.unit_buckets),
+        _detector(warehouse.spark, options),
         options.time_format or [ISO],
     )
 
@@ -81,15 +100,29 @@ def _score(warehouse: Warehouse, options: argparse.Namespace) -> None:
     spark = warehouse.spark
     if options.reports:
         require_apart(spark, options.features, options.reports)
-    _, reports = score_feature_table(spark, options.features, options.output, _detector(options))
+    given_tables.score_feature_table(
+        spark, options.features, options.output, _detector(spark, options), options.isolation_scores
+    )
     if options.reports:
-        Warehouse(spark, options.reports).publish(".", reports)
+        given_tables.publish_reports(spark, options.features, options.reports)
         return
-    for name, report in reports.items():
+    for name, report in given_tables.table_reports(spark, options.features).items():
         print(name)
         report.show(truncate=False)
 
 
+def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    given_tables.publish_reports(warehouse.spark, options.features, options.output)
+
+
+def _resolve(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    spark = warehouse.spark
+    raw = read_plain_table(spark, options.samples, [*INSTANT, "source_file", "received_at"])
+    require_apart(spark, options.samples, warehouse.path)
+    kept, dropped = write_resolved_samples(raw, warehouse)
+    logger.info("kept %d samples and set %d aside", kept.count(), dropped.count())
+
+
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     warehouse.samples().compact(options.target_mib << 20)
 
@@ -107,30 +140,81 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    tables = dashboard_tables(
-        warehouse, options.start, options.end, options.units, options.threshold
-    )
+    if options.scored:
+        scored = given_tables.read_scored_table(warehouse.spark, options.scored)
+        require_apart(warehouse.spark, options.scored, f"{warehouse.path}/dashboard")
+    else:
+        scored = warehouse.scored().read()
+    tables = dashboard_tables(scored, options.start, options.end, options.units, options.threshold)
     warehouse.publish("dashboard", tables)
 
 
+def _views(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    spark = warehouse.spark
+    asked = ["request_id", "start_date", "end_date", "score_threshold"]
+    requests = read_plain_table(spark, options.requests, asked)
+    units = read_plain_table(spark, options.request_units, ["request_id", "locoid"])
+    for path in (options.requests, options.request_units):
+        require_apart(spark, path, options.output)
+    given_tables.publish_request_pages(options.scored, requests, units, options.output)
+
+
+def _add_detector_options(command: argparse.ArgumentParser) -> None:
+    defaults = {limit.name: limit.default for limit in fields(RuleLimits)}
+    defaults["mad_threshold"] = DEFAULT_DETECTOR.mad.threshold
+    defaults["contamination"] = DEFAULT_DETECTOR.forest.contamination
+    for name, value in defaults.items():
+        option = f"--{name.replace('_', '-')}"
+        command.add_argument(option, type=float, default=value, help=f"default: {value}")
+    for name, layer in {"mad": DEFAULT_DETECTOR.mad, "forest": DEFAULT_DETECTOR.forest}.items():
+        command.add_argument(
+            f"--{name}-features",
+            nargs="*",
+            default=layer.features,
+            metavar="COLUMN",
+            help="those that the table lacks are skipped; none turns the layer off",
+        )
+    command.add_argument(
+        "--rule",
+        action="append",
+        nargs=4,
+        default=[],
+        metavar=("TAG", "COLUMN", "SIDE", "LIMIT"),
+        help="one more rule; the side is 'above' or 'below'",
+    )
+    command.add_argument("--rules", help="CSV or Parquet table of tag, column, side and limit")
+    standard = [rule.tag for rule in RULES]
+    command.add_argument("--without-rule", action="append", default=[], choices=standard)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="axlewatch", description="Locomotive sensor analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     run = commands.add_parser("run", help="take CSV logs through to scores and reports")
     run.add_argument("--stage", action="append", type=str.lower, choices=STAGES, help="only this")
+    run.add_argument("--unit-buckets", type=int, help="bucket the feature files by unit")
     run.set_defaults(action=_run)
 
     refresh = commands.add_parser("refresh", help="apply late and corrected logs to a finished run")
     refresh.add_argument("--name", required=True, help="names the list of changed alarms")
-    refresh.set_defaults(action=_refresh)
+    refresh.set_defaults(action=_refresh, unit_buckets=None)
 
     score = commands.add_parser("score", help="score and report on any Parquet feature table")
     score.add_argument("--features", required=True, help="Parquet file or folder to read")
     score.add_argument("--output", required=True, help="folder to replace by the scored table")
     score.add_argument("--reports", help="folder for the six reports; by default they are shown")
+    score.add_argument("--isolation-scores", action="store_true", help="also store these")
     score.set_defaults(action=_score)
 
+    report = commands.add_parser("report", help="write the six reports on any Parquet table")
+    report.add_argument("--features", required=True, help="feature or scored table to read")
+    report.set_defaults(action=_report)
+
+    resolve = commands.add_parser("resolve", help="store one sample for each unit and instant")
+    resolve.add_argument("--samples", required=True, help="Parquet table of raw samples")
+    resolve.set_defaults(action=_resolve)
+
     compact = commands.add_parser("compact", help="merge the small files of the sample store")
     compact.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20)
     compact.set_defaults(action=_compact)
@@ -148,27 +232,29 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--end", type=date.fromisoformat, help="last date")
     dashboard.add_argument("--units", type=int, nargs="*", help="default: the five lowest")
     dashboard.add_argument("--threshold", type=int, default=DEFAULT_DETECTOR.alarm_score)
+    dashboard.add_argument("--scored", help="any Parquet scored table; default: the output's own")
     dashboard.set_defaults(action=_dashboard)
 
+    views = commands.add_parser("views", help="write the dashboard for a whole table of requests")
+    views.add_argument("--scored", required=True, help="any Parquet scored table")
+    views.add_argument("--requests", required=True, help="Parquet table of dates and thresholds")
+    views.add_argument("--request-units", required=True, help="Parquet table of ticked units")
+    views.set_defaults(action=_views)
+
     for command in (run, refresh, watch):
         command.add_argument("--input", required=command is not run, help="folder of CSV logs")
         command.add_argument(
             "--time-format",
             action="append",
-            help=f"{ISO} (the default) or a Spark datetime pattern; repeat it to allow several",
+            help=f"{ISO} (the default) or e.g. 'dd.MM.yyyy HH:mm:ss'; repeat it to allow several",
         )
     for command in (run, refresh, score):
-        defaults = {limit.name: limit.default for limit in fields(RuleLimits)}
-        defaults["mad_threshold"] = DEFAULT_DETECTOR.mad.threshold
-        defaults["contamination"] = DEFAULT_DETECTOR.forest.contamination
-        for name, value in defaults.items():
-            option = f"--{name.replace('_', '-')}"
-            command.add_argument(option, type=float, default=value, help=f"default: {value}")
+        _add_detector_options(command)
     for command in (run, refresh):
         command.add_argument("--width-minutes", type=int, default=1, help="width of a bucket")
     for command in (watch, stream):
         command.add_argument("--every", help="e.g. '1 minute'; by default, stop when caught up")
-    for command in (run, refresh, watch, compact, stream, dashboard):
+    for command in (run, refresh, report, resolve, watch, compact, stream, dashboard, views):
         command.add_argument("--output", required=True, help="folder that holds the tables")
     return parser
 

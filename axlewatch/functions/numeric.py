@@ -56,6 +56,14 @@ def sorted_median(values: Column) -> Column:
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
 
 
+def sorted_quantile(values: Column, fraction: float) -> Column:
+    """What ``percentile`` gives, for a sorted array without nulls; null if it is empty."""
+    rank = (F.size(values) - 1) * float(fraction)
+    first, last = F.floor(rank).cast("int"), F.ceil(rank).cast("int")
+    below, above = F.get(values, first), F.get(values, last)
+    return F.when(below == above, below).otherwise((last - rank) * below + (rank - first) * above)
+
+
 def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """Haversine distance between two positions given in degrees."""
     north = F.sin(F.radians(lat_b - lat_a) / 2) ** 2

@@ -89,7 +89,7 @@ def _as_constant(profiles: Sequence[Row], like: DataFrame) -> Column:
 
 
 def _count_alarms(quantities: DataFrame, profiles: Column) -> DataFrame:
-    breaks_rule = any_of(rule.beyond(F.col(rule.tag), F.col(rule.limit_name)) for rule in RULES)
+    breaks_rule = any_of(rule.beyond(F.col(rule.tag), F.col(rule.bound)) for rule in RULES)
     is_outlier = F.col("z_score") > F.col("mad_threshold")
     return (
         quantities.select("*", F.inline(profiles))

@@ -9,8 +9,10 @@ from axlewatch.functions.numeric import double, exact_median, sorted_median
 from axlewatch.functions.rows import holds, stack, unpivot_structs
 from axlewatch.functions.windows import unit_history
 from axlewatch.operators.quantiles import exact_quantiles
+from axlewatch.operators.selection import median_and_mad_by_group
+from axlewatch.schema import CHANNELS
 from axlewatch.settings import DEFAULT_MAD, MAD_FEATURES, MadSettings
-from axlewatch.sources.scratch import checkpointed
+from axlewatch.sources.scratch import checkpointed, staged
 
 
 def mad_tag(feature: str) -> str:
@@ -60,9 +62,27 @@ def unit_baselines(features: DataFrame, names: Sequence[str] = MAD_FEATURES) ->
 
 
 def median_mad_baselines(features: DataFrame, names: Sequence[str] = MAD_FEATURES) -> DataFrame:
-    """The exact median and unscaled MAD, per unit and feature that has values."""
-    by_feature = stack({"feature": name, **baseline_columns(name)} for name in names)
-    return unit_baselines(features, names).select("locoid", by_feature).where("n > 0")
+    """The exact median and unscaled MAD, per unit and feature that has values.
+
+    These are the figures of :func:`with_unit_baselines`, but no task holds a unit's history.
+    """
+    return _baselines_by_selection(staged(features.select("locoid", *names), "readings"), "feature")
+
+
+def channel_baselines(samples: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """The exact median and MAD of stored, cleaned samples, per unit and channel that has values.
+
+    No calendar bounds a unit's samples, so these could not be found by a window.
+    """
+    return _baselines_by_selection(samples.select("locoid", *channels), "channel")
+
+
+def _baselines_by_selection(readings: DataFrame, label: str) -> DataFrame:
+    names = readings.drop("locoid").columns
+    values = readings.select("locoid", F.posexplode(F.array(*names)).alias("place", "value"))
+    return median_and_mad_by_group(values, ["locoid", "place"]).select(
+        "locoid", F.get(F.lit(names), "place").alias(label), "n", "median", "mad"
+    )
 
 
 def mad_outliers(features: DataFrame, settings: MadSettings = DEFAULT_MAD) -> DataFrame:

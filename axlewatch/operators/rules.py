@@ -1,4 +1,4 @@
-"""The first detection layer: six threshold rules on minute features."""
+"""The first detection layer: threshold rules on minute features, six of them standard."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,26 +9,34 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import minutes_between
 from axlewatch.functions.numeric import indicator
-from axlewatch.functions.rows import any_of, holds, stack
+from axlewatch.functions.rows import any_of, holds, quoted, stack
 from axlewatch.functions.windows import change, previous
-from axlewatch.settings import DEFAULT_LIMITS, RuleLimits
+from axlewatch.settings import DEFAULT_LIMITS, DetectorSettings, OwnRule, RuleLimits
+
+# Every rule becomes an expression of the plan, so a table of them must stay small.
+MAX_OWN_RULES = 1_000
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Raises ``tag`` where the SQL expression ``quantity`` is strictly beyond a named limit."""
+    """Raises ``tag`` where ``column``, or its size if ``either_way``, is strictly beyond a limit.
+
+    ``bound`` is the limit itself, or its name in :class:`RuleLimits`.
+    """
 
     tag: str
-    quantity: str
+    column: str
     beyond: Callable[[Column, Column | float], Column]
-    limit_name: str
+    bound: str | float
+    either_way: bool = False
 
     @property
     def value(self) -> Column:
-        return F.expr(f"DOUBLE({self.quantity})")
+        column = quoted(self.column)
+        return F.expr(f"DOUBLE(abs({column}))" if self.either_way else f"DOUBLE({column})")
 
     def limit(self, limits: RuleLimits) -> float:
-        return float(getattr(limits, self.limit_name))
+        return float(getattr(limits, self.bound) if isinstance(self.bound, str) else self.bound)
 
     def fires(self, limits: RuleLimits) -> Column:
         """True or false, never null: a missing reading raises no alarm."""
@@ -36,7 +44,7 @@ class Rule:
 
 
 HIGH_TEMP = Rule("HIGH_TEMP", "temp_motor1_1_max", gt, "temp_motor_max")
-TEMP_SPIKE = Rule("TEMP_SPIKE", "abs(temp_motor1_1_rate)", gt, "temp_motor_rate_max")
+TEMP_SPIKE = Rule("TEMP_SPIKE", "temp_motor1_1_rate", gt, "temp_motor_rate_max", either_way=True)
 CURRENT_UNSTABLE = Rule("CURRENT_UNSTABLE", "current_u_std", gt, "current_std_max")
 LOW_BATTERY = Rule("LOW_BATTERY", "battery_volt_min", lt, "battery_min")
 SPEED_JUMP = Rule("SPEED_JUMP", "speed_change", gt, "speed_jump_max")
@@ -55,6 +63,28 @@ RULE_MEASURES = (
 )
 
 
+def rules_of(settings: DetectorSettings) -> tuple[Rule, ...]:
+    """A detector's rules, in the order in which their tags are listed."""
+    if unknown := set(settings.without_rules).difference(rule.tag for rule in RULES):
+        raise ValueError(f"there is no standard rule {', '.join(sorted(unknown))}")
+    sides = {"above": gt, "below": lt}
+    own = (Rule(rule.tag, rule.column, sides[rule.side], rule.limit) for rule in settings.own_rules)
+    return (*(rule for rule in RULES if rule.tag not in settings.without_rules), *own)
+
+
+def own_rules_in(table: DataFrame) -> tuple[OwnRule, ...]:
+    """The rules in a table of ``tag``, ``column``, ``side`` and ``limit``.
+
+    They are ordered by ``position`` if the table has that, and else by their tags.
+    """
+    order = [F.col("position").cast("double")] if "position" in table.columns else []
+    fields = ["tag", "column", F.lower("side"), F.col("limit").try_cast("double")]
+    rows = table.orderBy(*order, "tag").select(*fields).take(MAX_OWN_RULES + 1)
+    if len(rows) > MAX_OWN_RULES:
+        raise ValueError(f"a detector takes at most {MAX_OWN_RULES} rules")
+    return tuple(OwnRule(*row) for row in rows)
+
+
 def with_speed_change(features: DataFrame) -> DataFrame:
     """Add the absolute change in mean speed since the unit's previous bucket, however old."""
     return features.withColumn("speed_change", F.abs(change("avg_speed")))

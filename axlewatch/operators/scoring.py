@@ -1,33 +1,47 @@
 """Combine the rule, MAD and forest layers into a score and tags for every bucket."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from axlewatch.functions.numeric import indicator, percent, total
-from axlewatch.functions.rows import any_of
+from axlewatch.functions.numeric import double, indicator, percent, total
+from axlewatch.functions.rows import any_of, quoted
 from axlewatch.functions.windows import unit_in_time_order, whole
 from axlewatch.models.unit_forests import isolation_forest_scores
 from axlewatch.operators.baselines import mad_tag, with_unit_baselines, z_score
 from axlewatch.operators.features import BUCKET_KEY, is_moving
-from axlewatch.operators.rules import RULE_MEASURES, RULES, with_speed_change
+from axlewatch.operators.rules import RULE_MEASURES, rules_of, with_speed_change
 from axlewatch.settings import DEFAULT_DETECTOR, DetectorSettings
 from axlewatch.sources.scratch import staged
 
 FOREST_TAG = "ML_ISOLATION"
 
+SCORE_COLUMNS = (
+    "anomaly_rule",
+    "anomaly_mad",
+    "anomaly_ml",
+    "anomaly_types",
+    "speed_change",
+    "anomaly_score",
+    "is_anomaly",
+)
+
 _TAG_SEPARATOR = ";"
 
 
 def all_tags(settings: DetectorSettings = DEFAULT_DETECTOR) -> list[str]:
     """The tags that a detector can raise, in the order in which they are listed."""
     forest_tags = [FOREST_TAG] if settings.forest else []
-    return [*(rule.tag for rule in RULES), *map(mad_tag, settings.mad.features), *forest_tags]
+    rule_tags = [rule.tag for rule in rules_of(settings)]
+    return [*rule_tags, *map(mad_tag, settings.mad.features), *forest_tags]
 
 
 def measures_read_by(settings: DetectorSettings = DEFAULT_DETECTOR) -> tuple[str, ...]:
-    """The measures from which a detector's scores follow."""
+    """The measures from which the scores of a detector without rules of its own follow."""
     forest = ("pct_moving", *settings.forest.features) if settings.forest else ()
     return (*RULE_MEASURES, *settings.mad.features, *forest)
 
@@ -52,26 +66,59 @@ def score_without_forest(settings: DetectorSettings = DEFAULT_DETECTOR) -> Colum
     return F.col("anomaly_rule") * settings.rule_weight + F.col("anomaly_mad") * settings.mad_weight
 
 
+def fitted_to(features: DataFrame, settings: DetectorSettings) -> DetectorSettings:
+    """The detector without the MAD and forest features that a table has no numbers for.
+
+    A forest that is left without features is turned off. A rule is never skipped, since its silence
+    would pass for good news: one on an absent column raises ``ValueError``, as does a repeated tag.
+    """
+    numeric = {field.name for field in features.schema if isinstance(field.dataType, NumericType)}
+
+    def present(names: Sequence[str]) -> tuple[str, ...]:
+        return tuple(name for name in dict.fromkeys(names) if name in numeric)
+
+    testable = numeric | {"speed_change"} if "avg_speed" in numeric else numeric - {"speed_change"}
+    for rule in rules_of(settings):
+        if rule.column not in testable:
+            raise ValueError(f"rule {rule.tag} needs the numeric column {rule.column!r}")
+    forest = settings.forest
+    forest = forest and replace(forest, features=present(forest.features))
+    forest = forest if forest and forest.features else None
+    if forest and "pct_moving" not in numeric:
+        raise ValueError("the forest needs the numeric column 'pct_moving'")
+    mad = replace(settings.mad, features=present(settings.mad.features))
+    fitted = replace(settings, mad=mad, forest=forest)
+    if repeated := [tag for tag, count in Counter(all_tags(fitted)).items() if count > 1]:
+        raise ValueError(f"a tag is used more than once: {', '.join(repeated)}")
+    return fitted
+
+
 def detect_anomalies(
-    features: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR
+    features: DataFrame,
+    settings: DetectorSettings = DEFAULT_DETECTOR,
+    with_isolation_score: bool = False,
 ) -> DataFrame:
     """Every feature row with its layer flags, tags, speed change, score and ``is_anomaly``.
 
+    The detector is first :func:`fitted_to` the table, and the columns of an earlier scoring are
+    replaced. If asked for, ``isolation_score`` follows; it is null where no forest applies.
+
     The forests run at once, so that Spark knows how few flags it has to join to the wide rows. They
     read ``features`` on their own, which should therefore come from a stored table.
     """
-    rows = with_unit_baselines(
-        with_speed_change(features), settings.mad.features, history=whole(unit_in_time_order())
-    )
+    features = features.drop(*SCORE_COLUMNS, "isolation_score")
+    settings = fitted_to(features, settings)
+    rows = with_speed_change(features) if "avg_speed" in features.columns else features
+    rows = with_unit_baselines(rows, settings.mad.features, history=whole(unit_in_time_order()))
     if settings.forest:
-        flagged = isolation_forest_scores(features, settings.forest).where("anomaly_ml = 1")
-        flags = staged(flagged.select(*BUCKET_KEY, "anomaly_ml"), "flags")
-        rows = rows.join(flags, BUCKET_KEY, "left")
-        is_isolated = F.col("anomaly_ml").isNotNull()
+        found = isolation_forest_scores(features, settings.forest)
+        found = found if with_isolation_score else found.where("anomaly_ml = 1")
+        rows = rows.join(staged(found, "flags"), BUCKET_KEY, "left")
+        is_isolated = F.col("anomaly_ml").eqNullSafe(1)
     else:
-        is_isolated = F.lit(False)
+        rows, is_isolated = rows.withColumn("isolation_score", double(None)), F.lit(False)
 
-    rule_hits = {rule.tag: rule.fires(settings.limits) for rule in RULES}
+    rule_hits = {rule.tag: rule.fires(settings.limits) for rule in rules_of(settings)}
     mad_hits = {
         mad_tag(name): z_score(name, settings.mad) > settings.mad.threshold
         for name in settings.mad.features
@@ -88,16 +135,9 @@ def detect_anomalies(
     scored = layers.withColumns(
         {"anomaly_score": score, "is_anomaly": indicator(score >= settings.alarm_score)}
     )
-    return scored.selectExpr(
-        *features.columns,
-        "anomaly_rule",
-        "anomaly_mad",
-        "anomaly_ml",
-        "anomaly_types",
-        "speed_change",
-        "anomaly_score",
-        "is_anomaly",
-    )
+    added = [name for name in SCORE_COLUMNS if name in scored.columns]
+    added += ["isolation_score"] * with_isolation_score
+    return scored.selectExpr(*map(quoted, features.columns), *added)
 
 
 def anomaly_summary(scored: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:

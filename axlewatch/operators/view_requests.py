@@ -49,21 +49,7 @@ class RequestViews:
         self._unit_days, self._ticked, requests = concurrently(
             scored.sparkSession, *(partial(checkpointed, rows) for rows in reused)
         )
-        span = self._unit_days.agg(F.min("date"), F.max("date")).first()
-        first, last = (F.lit(day).cast("date") for day in span)
-        complete = F.expr("start_date IS NOT NULL AND end_date IS NOT NULL")
-        self._requests = requests.select(
-            "request_id",
-            first.alias("min_date"),
-            last.alias("max_date"),
-            F.when(complete & (F.col("start_date") > first), F.col("start_date"))
-            .otherwise(first)
-            .alias("start"),
-            F.when(complete & (F.col("end_date") < last), F.col("end_date"))
-            .otherwise(last)
-            .alias("end"),
-            F.coalesce("score_threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"),
-        )
+        self._requests = request_ranges(requests, self._unit_days)
 
     def kpis(self) -> DataFrame:
         """The headline figures of every request."""
@@ -85,7 +71,7 @@ class RequestViews:
         lowest = F.sort_array(F.array_distinct(F.flatten(F.collect_list("lowest_units"))))
         defaults = F.slice(lowest, 1, DEFAULT_UNIT_COUNT)
         ranges = (
-            _with_each_date(self._requests.select("start", "end").distinct())
+            with_each_date(self._requests.select("start", "end").distinct())
             .join(self._fleet_days, "date")
             .join(self._lowest_units_by_date(), "date")
             .groupBy("start", "end")
@@ -121,7 +107,7 @@ class RequestViews:
         asked = self._requests.join(self._ticked, "request_id")
         unit_range = ["locoid", "start", "end"]
         unit_ranges = (
-            _with_each_date(asked.select(*unit_range).distinct())
+            with_each_date(asked.select(*unit_range).distinct())
             .join(self._unit_days, ["locoid", "date"])
             .groupBy(*unit_range)
             .agg(*self._merged_totals())
@@ -132,7 +118,7 @@ class RequestViews:
             .agg(F.count("*").alias("units_reporting"), *totals)
         )
         all_units = (
-            _with_each_date(self._requests.join(self._ticked, "request_id", "left_anti"))
+            with_each_date(self._requests.join(self._ticked, "request_id", "left_anti"))
             .join(self._fleet_days, "date")
             .groupBy("request_id")
             .agg(F.sum(_units_new_in_range()).alias("units_reporting"), *totals)
@@ -167,7 +153,24 @@ class RequestViews:
         )
 
 
-def _with_each_date(ranges: DataFrame) -> DataFrame:
+def request_ranges(requests: DataFrame, days: DataFrame) -> DataFrame:
+    """Each request's ``threshold``, and its ``start`` and ``end`` within the dates of ``days``."""
+    span = days.agg(F.min("date"), F.max("date")).first()
+    first, last = (F.lit(day).cast("date") for day in span)
+    start, end = F.col("start_date"), F.col("end_date")
+    complete = start.isNotNull() & end.isNotNull()
+    return requests.select(
+        "request_id",
+        first.alias("min_date"),
+        last.alias("max_date"),
+        F.when(complete & (start > first), start).otherwise(first).alias("start"),
+        F.when(complete & (end < last), end).otherwise(last).alias("end"),
+        F.coalesce("score_threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"),
+    )
+
+
+def with_each_date(ranges: DataFrame) -> DataFrame:
+    """Each row once for every ``date`` from its ``start`` to its ``end``."""
     dates = F.when(F.col("start") <= F.col("end"), F.sequence("start", "end"))
     return ranges.withColumn("date", F.explode(dates))
 

@@ -15,9 +15,11 @@ from axlewatch.settings import DEFAULT_DETECTOR, DetectorSettings
 
 DEFAULT_THRESHOLD = 2
 DEFAULT_UNIT_COUNT = 5
+TOP_UNITS, TOP_MINUTES, TOP_TYPES = 10, 20, 10
 
 KEY_READINGS = ("temp_motor1_1_mean", "current_u_mean", "pressure_tr1_mean")
 KEY_SENSORS = (*KEY_READINGS, "battery_volt_mean")
+MAP_READINGS = ("avg_lat", "avg_lon", "temp_motor1_1_mean", "avg_speed")
 
 
 @dataclass(frozen=True)
@@ -98,17 +100,22 @@ def _podium(rows: DataFrame, order: list[Column], count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(place, "*")
 
 
-def top_units_by_anomalies(scored: DataFrame, count: int = 10) -> DataFrame:
+def top_units_by_anomalies(scored: DataFrame, count: int = TOP_UNITS) -> DataFrame:
     """The units with the most anomalous minutes; ties go to the lower number."""
     units = scored.groupBy("locoid").agg(F.sum("is_anomaly").alias("anomalies"))
     return _podium(units, [F.desc("anomalies"), F.asc("locoid")], count)
 
 
+def within_whiskers(value: Column, q1: Column, q3: Column) -> Column:
+    """Whether a value lies within 1.5 box heights of the box between two quartiles."""
+    return value.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+
+
 def temperature_box_stats(features: DataFrame) -> DataFrame:
     """Each unit's box plot of motor temperature, with whiskers within 1.5 box heights."""
     value = F.col("temp_motor1_1_mean")
     q1, median, q3 = (F.col("quartiles")[index] for index in range(3))
-    inside = value.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+    inside = within_whiskers(value, q1, q3)
     return (
         features.where(value.isNotNull())
         .withColumn("quartiles", F.percentile(value, [0.25, 0.5, 0.75]).over(unit_history()))
@@ -168,7 +175,7 @@ def latest_unit_position(scored: DataFrame) -> DataFrame:
         scored.groupBy("locoid")
         .agg(
             F.max("ts").alias("ts"),
-            *map(last_known, ("avg_lat", "avg_lon", "temp_motor1_1_mean", "avg_speed")),
+            *map(last_known, MAP_READINGS),
             F.max_by("anomaly_score", "ts").alias("anomaly_score"),
             F.when(F.max_by("is_anomaly", "ts") == 1, "red").otherwise("green").alias("status"),
         )
@@ -177,7 +184,7 @@ def latest_unit_position(scored: DataFrame) -> DataFrame:
 
 
 def top_anomalies(
-    scored: DataFrame, threshold: int = DEFAULT_THRESHOLD, count: int = 20
+    scored: DataFrame, threshold: int = DEFAULT_THRESHOLD, count: int = TOP_MINUTES
 ) -> DataFrame:
     """The highest-scoring minutes; ties go to the lower unit, then to the earlier minute."""
     return (
@@ -211,7 +218,7 @@ def score_histogram(
 
 
 def top_anomaly_types(
-    scored: DataFrame, threshold: int = DEFAULT_THRESHOLD, count: int = 10
+    scored: DataFrame, threshold: int = DEFAULT_THRESHOLD, count: int = TOP_TYPES
 ) -> DataFrame:
     """The most frequent tags among the minutes that reach the threshold."""
     tags = (

@@ -9,25 +9,22 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.rows import union_all
 from axlewatch.operators import views
-from axlewatch.plans.warehouse import Warehouse
 from axlewatch.settings import DEFAULT_DETECTOR, DetectorSettings
 
 
 def dashboard_tables(
-    warehouse: Warehouse,
+    scored: DataFrame,
     start: date | None = None,
     end: date | None = None,
     units: Sequence[int] | None = None,
     threshold: int = views.DEFAULT_THRESHOLD,
     detector: DetectorSettings = DEFAULT_DETECTOR,
 ) -> dict[str, DataFrame]:
-    """Lazy tables over the stored scores, named ``page/table``.
+    """Lazy tables over stored scores with their ``date``, named ``page/table``.
 
     ``units=None`` ticks the five lowest units in the range, as when the dashboard opens; an empty
     list means all. The timeline is that of the first ticked unit, and has no rows without one.
-    Raises ``MissingTableError`` if nothing has been scored yet.
     """
-    scored = warehouse.scored().read()
     view = views.View(start, end, threshold=threshold)
     if units is None:
         units = [row.locoid for row in views.lowest_units(scored.where(view.in_range)).collect()]

@@ -12,6 +12,7 @@ from axlewatch.sources.ledger import Ledger
 from axlewatch.sources.sample_store import SampleStore
 from axlewatch.sources.scratch import scratch_folder
 from axlewatch.sources.tables import StoredTable, bucket_table
+from axlewatch.sources.unit_buckets import UnitBucketedTable
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,12 @@ class Warehouse:
     def ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.path}/ingest")
 
-    def features(self, settings: FeatureSettings = DEFAULT_FEATURES) -> StoredTable:
-        return bucket_table(self.spark, f"{self.path}/features_{settings.width_minutes}min")
+    def repeated_samples(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/repeated_samples", ["date"])
+
+    def features(self, settings: FeatureSettings = DEFAULT_FEATURES) -> UnitBucketedTable:
+        path = f"{self.path}/features_{settings.width_minutes}min"
+        return UnitBucketedTable(self.spark, path, settings.unit_buckets)
 
     def scored(self) -> StoredTable:
         return bucket_table(self.spark, f"{self.path}/scored")

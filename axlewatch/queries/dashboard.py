@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from axlewatch.operators import scoring, views
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.features import BUCKET_KEY, build_features
+from axlewatch.operators.view_pages import page_digests
 from axlewatch.operators.view_requests import RequestViews
 from axlewatch.plans.dashboard import dashboard_tables, headline
+from axlewatch.plans.given_tables import publish_reports, publish_request_pages
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.queries import detection, inputs
 from axlewatch.queries.common_sql import MINUTES_SQL, SAMPLES_SQL, SCORED_SQL, each
 from axlewatch.settings import WITHOUT_FOREST
+from axlewatch.sources.scratch import scratch_folder
 
 _CHARTED = (*BUCKET_KEY, *views.KEY_READINGS, "is_anomaly")
 
@@ -28,8 +31,8 @@ coalesce(sum(fault_count), 0)::BIGINT AS total_faults, avg(temp_motor1_1_mean) A
 def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scores, write every page of the opening view, and return its headline figures."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.scored().overwrite(with_date(detection.detect_anomalies(spark, data_dir)))
-    return headline(warehouse.publish("dashboard", dashboard_tables(warehouse))).select(
+    scored = warehouse.scored().overwrite(with_date(detection.detect_anomalies(spark, data_dir)))
+    return headline(warehouse.publish("dashboard", dashboard_tables(scored))).select(
         "min_date",
         "max_date",
         "total_units",
@@ -149,6 +152,59 @@ WITH {_REQUESTS_SQL}
 SELECT request_id, {_KPIS_SQL} FROM view_requests LEFT JOIN shown USING (request_id) GROUP BY 1"""
 
 
+def publish_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From exported scores, write the reports and every request's pages, and sum up the pages."""
+    folder = scratch_folder(spark, "published")
+    inputs.alarms(spark, data_dir).write.parquet(f"{folder}/scored", compression="zstd")
+    publish_reports(spark, f"{folder}/scored", f"{folder}/reports")
+    pages = publish_request_pages(
+        f"{folder}/scored",
+        inputs.table(spark, data_dir, "view_requests"),
+        inputs.table(spark, data_dir, "view_request_units"),
+        f"{folder}/dashboard",
+    )
+    return page_digests(pages)
+
+
+PUBLISH_DASHBOARD_VIEWS_SQL = f"""
+WITH {_REQUESTS_SQL},
+trends AS (
+    SELECT request_id, count(*) AS days, max(rate) AS peak_anomaly_rate
+    FROM (SELECT request_id, 100 * avg(is_anomaly) AS rate FROM shown GROUP BY request_id, date)
+    GROUP BY request_id
+),
+units AS (
+    SELECT request_id, first(locoid ORDER BY anomalies DESC, locoid) AS top_unit,
+        max(median_temp) AS top_median_temp, arg_min(n, locoid) AS lowest_minutes,
+        count(*) FILTER (is_mapped) AS mapped, count(*) FILTER (is_mapped AND is_red) AS red,
+        min(gps_pct) AS least_gps_pct, 100 * sum(n - temps) / sum(n) AS missing_temp_pct
+    FROM (
+        SELECT request_id, locoid, count(*) AS n, sum(is_anomaly) AS anomalies,
+            median(temp_motor1_1_mean) AS median_temp, count(temp_motor1_1_mean) AS temps,
+            count(avg_lat) > 0 AND count(avg_lon) > 0 AS is_mapped,
+            arg_max(is_anomaly, ts) = 1 AS is_red, 100 * avg(gps_availability) AS gps_pct
+        FROM shown GROUP BY request_id, locoid
+    ) GROUP BY request_id
+),
+reaching AS (FROM shown WHERE anomaly_score >= threshold),
+worst AS (
+    SELECT DISTINCT ON (request_id) request_id, locoid AS worst_unit, ts AS worst_ts
+    FROM reaching ORDER BY anomaly_score DESC, locoid, ts
+),
+commonest AS (
+    SELECT DISTINCT ON (request_id) request_id, top_type, count(*) AS n
+    FROM (SELECT request_id, unnest(string_split(anomaly_types, ';')) AS top_type FROM reaching)
+    WHERE top_type != '' GROUP BY request_id, top_type ORDER BY n DESC, top_type
+)
+SELECT request_id, coalesce(days, 0) AS trend_days, peak_anomaly_rate, top_unit, top_median_temp,
+    if(request_id IN (SELECT request_id FROM view_request_units), coalesce(lowest_minutes, 0), 0)
+        AS timeline_minutes,
+    coalesce(mapped, 0) AS map_units, coalesce(red, 0) AS red_units, worst_unit, worst_ts, top_type,
+    least_gps_pct, missing_temp_pct
+FROM view_requests LEFT JOIN trends USING (request_id) LEFT JOIN units USING (request_id)
+LEFT JOIN worst USING (request_id) LEFT JOIN commonest USING (request_id)"""
+
+
 def daily_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's share of anomalous minutes by day."""
     return views.daily_anomaly_rate(inputs.alarms(spark, data_dir))

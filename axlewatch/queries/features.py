@@ -15,6 +15,7 @@ from axlewatch.plans.warehouse import Warehouse
 from axlewatch.queries import inputs
 from axlewatch.queries.common_sql import MINUTES_SQL, SAMPLES_SQL, SCORED_SQL, features_sql
 from axlewatch.queries.samples import warehouse_with_samples
+from axlewatch.settings import FeatureSettings
 
 # Five minutes, an hour, a day and a week.
 OTHER_WIDTHS_MINUTES = (5, 60, 1440, 10080)
@@ -36,8 +37,10 @@ BUILD_MINUTE_FEATURES_SQL = f"WITH {MINUTES_SQL} FROM minutes"
 
 
 def stage_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table as a later stage reads it from storage, with its ``date`` partition."""
-    return warehouse_with_features(spark, data_dir).features().read()
+    """The feature table as a later stage reads it: partitioned by ``date``, bucketed by unit."""
+    settings = FeatureSettings(unit_buckets=spark.sparkContext.defaultParallelism)
+    table = Warehouse.temporary(spark).features(settings)
+    return table.overwrite(with_date(inputs.minutes(spark, data_dir)))
 
 
 STAGE_TABLE_ROUNDTRIP_SQL = f"WITH {MINUTES_SQL} SELECT *, ts::DATE AS date FROM minutes"

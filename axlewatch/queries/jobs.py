@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from axlewatch.operators import scoring
 from axlewatch.plans import derived_tables, refresh
-from axlewatch.plans.given_features import score_feature_table
+from axlewatch.plans.given_tables import publish_reports, score_feature_table
 from axlewatch.plans.stages import FleetJob
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.queries import inputs
@@ -14,6 +15,7 @@ from axlewatch.queries.common_sql import (
     SCORED_SQL,
     features_sql,
 )
+from axlewatch.queries.features import stage_table_roundtrip
 from axlewatch.queries.logs import drop_folder
 from axlewatch.queries.samples import warehouse_with_samples
 from axlewatch.settings import (
@@ -21,6 +23,7 @@ from axlewatch.settings import (
     DetectorSettings,
     ForestSettings,
     MadSettings,
+    OwnRule,
     RuleLimits,
 )
 from axlewatch.sources.scratch import scratch_folder, scratch_scope
@@ -38,6 +41,23 @@ TRIAL_DETECTOR = DetectorSettings(
     ForestSettings(contamination=0.02),
 )
 
+# A workshop's detector: it also watches for overpressure, and its forest looks at both bogies.
+WORKSHOP_DETECTOR = DetectorSettings(
+    forest=ForestSettings(
+        features=(
+            "temp_motor1_1_mean",
+            "temp_motor2_1_mean",
+            "current_u_mean",
+            "current_i_mean",
+            "energy_consumption",
+            "avg_speed",
+        )
+    ),
+    own_rules=(OwnRule("HIGH_PRESSURE", "pressure_tr1_mean", "above", 10.0),),
+)
+# The features that the workshop's export leaves out.
+WORKSHOP_LACKS = ("current_u_mean", "energy_consumption")
+
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take CSV logs through all four stages, and return the core of the stored scored table."""
@@ -98,12 +118,31 @@ def score_given_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the features as plain Parquet, then score and report on that with other settings."""
     folder = scratch_folder(spark, "trial")
     inputs.minutes(spark, data_dir).write.parquet(f"{folder}/features")
-    scored, reports = score_feature_table(
-        spark, f"{folder}/features", f"{folder}/scored", TRIAL_DETECTOR
-    )
-    Warehouse(spark, folder).publish("reports", reports)
+    run = score_feature_table(spark, f"{folder}/features", f"{folder}/scored", TRIAL_DETECTOR)
+    publish_reports(spark, f"{folder}/features", f"{folder}/reports")
     flags = ["anomaly_rule", "anomaly_mad", "anomaly_ml"]
-    return scored.select("locoid", "ts", *flags, "anomaly_types", "anomaly_score", "is_anomaly")
+    return run.scored.select("locoid", "ts", *flags, "anomaly_types", "anomaly_score", "is_anomaly")
+
+
+def score_with_own_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score an export that lacks two features, with an added rule and other forest features."""
+    folder = scratch_folder(spark, "workshop")
+    features, output = f"{folder}/features", f"{folder}/scored"
+    inputs.minutes(spark, data_dir).drop(*WORKSHOP_LACKS).write.parquet(features)
+    run = score_feature_table(spark, features, output, WORKSHOP_DETECTOR, with_isolation_score=True)
+    flags = ["anomaly_rule", "anomaly_mad", "isolation_score", "anomaly_ml"]
+    return run.scored.select("locoid", "ts", *flags, "anomaly_types", "anomaly_score", "is_anomaly")
+
+
+def score_bucketed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the features bucketed by unit, and score them by rules and MAD without a shuffle."""
+    stored = stage_table_roundtrip(spark, data_dir)
+    scored = scoring.detect_anomalies(stored, WITHOUT_FOREST)
+    return scored.select("locoid", "ts", "speed_change", "anomaly_types", "anomaly_score")
+
+
+SCORE_BUCKETED_FEATURES_SQL = f"""
+WITH {SCORED_SQL} SELECT locoid, ts, speed_change, anomaly_types, anomaly_score FROM scored"""
 
 
 def refresh_features_after_resend(spark: SparkSession, data_dir: str) -> DataFrame:

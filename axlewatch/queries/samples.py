@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlewatch.operators import cleaning, sample_audits, sample_steps, sensor_checks
+from axlewatch.operators import baselines, cleaning, sample_audits, sample_steps, sensor_checks
+from axlewatch.operators.repeats import INSTANT, instants_of
+from axlewatch.plans.resolve import write_resolved_samples
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.queries import inputs
 from axlewatch.queries.common_sql import INVENTORY_SQL, SAMPLES_SQL, each
 from axlewatch.schema import CHANNELS, GPS_CHANNELS, SAMPLE_COLUMNS
 
+_SHOWN_OF_KEPT = ("source_file", "received_at", "faultnum", "xtempmotor1_1", "xuprim_1")
+
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, "telemetry")
@@ -96,6 +100,37 @@ FROM (
 ) GROUP BY locoid"""
 
 
+def resolve_repeated_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one sample per unit and instant, quarantine the others, and list each instant."""
+    stored = write_resolved_samples(_raw(spark, data_dir), Warehouse.temporary(spark))
+    return instants_of(stored).select(*INSTANT, *_SHOWN_OF_KEPT, "dropped_rows", "conflicting")
+
+
+RESOLVE_REPEATED_SAMPLES_SQL = f"""
+WITH {SAMPLES_SQL}
+SELECT locoid, devicetime, {each("#", _SHOWN_OF_KEPT)}, count(*) OVER instant - 1 AS dropped_rows,
+    count(DISTINCT [faultnum, {each("#", CHANNELS)}]) OVER instant > 1 AS conflicting
+FROM finite WINDOW instant AS (PARTITION BY locoid, devicetime)
+QUALIFY row_number() OVER (instant ORDER BY received_at DESC, source_file DESC,
+    faultnum DESC, {each("# DESC NULLS LAST", CHANNELS)}) = 1"""
+
+
+def channel_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's exact median and MAD of all 36 raw channels, however many samples it has."""
+    return baselines.channel_baselines(inputs.samples(spark, data_dir))
+
+
+CHANNEL_BASELINES_SQL = f"""
+WITH {SAMPLES_SQL},
+readings AS (
+    UNPIVOT (SELECT locoid, {each("#::DOUBLE AS #", CHANNELS)} FROM samples)
+    ON COLUMNS(* EXCLUDE (locoid)) INTO NAME channel VALUE value
+)
+SELECT locoid, channel, count(*) AS n, centre AS median, median(abs(value - centre)) AS mad
+FROM (SELECT *, median(value) OVER (PARTITION BY locoid, channel) AS centre FROM readings)
+GROUP BY locoid, channel, centre"""
+
+
 def channel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill, range and implausible readings of all 36 channels."""
     limits = inputs.table(spark, data_dir, "channels")

@@ -1,6 +1,9 @@
 """Tunable parameters of the jobs, with the fleet's defaults."""
 
+import math
+import re
 from dataclasses import dataclass
+from numbers import Real
 
 # A bucket counts as moving when more than this share of its samples is.
 MOVING_SHARE = 0.5
@@ -27,16 +30,21 @@ class FeatureSettings:
 
     A sample is moving above ``moving_speed`` km/h, and a bucket has an energy efficiency only
     if it covers more than ``min_distance_km``. ``measures`` narrows the table to the named columns.
+    With ``unit_buckets``, the stored table's files are bucketed by unit, which saves scoring and
+    reports their shuffle. That many tasks then share the work, so allow one per 500 MB or so.
     """
 
     width_minutes: int = 1
     moving_speed: float = 5.0
     min_distance_km: float = 0.1
     measures: tuple[str, ...] | None = None
+    unit_buckets: int | None = None
 
     def __post_init__(self) -> None:
         if not isinstance(self.width_minutes, int) or self.width_minutes < 1:
             raise ValueError(f"width_minutes must be a positive integer: {self.width_minutes!r}")
+        if self.unit_buckets is not None and self.unit_buckets < 1:
+            raise ValueError(f"unit_buckets must be positive: {self.unit_buckets!r}")
 
 
 @dataclass(frozen=True)
@@ -51,6 +59,27 @@ class RuleLimits:
     pressure_min: float = 4.0
 
 
+@dataclass(frozen=True)
+class OwnRule:
+    """A caller's rule: raise ``tag`` where ``column`` is strictly on one ``side`` of ``limit``.
+
+    The side is ``above`` or ``below``. A missing value raises nothing.
+    """
+
+    tag: str
+    column: str
+    side: str
+    limit: float
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"\w+", self.tag or ""):
+            raise ValueError(f"a tag is made of letters, digits and underscores: {self.tag!r}")
+        if self.side not in ("above", "below"):
+            raise ValueError(f"rule {self.tag} must be 'above' or 'below' its limit: {self.side!r}")
+        if not isinstance(self.limit, Real) or math.isnan(self.limit):
+            raise ValueError(f"rule {self.tag} needs a number as its limit: {self.limit!r}")
+
+
 @dataclass(frozen=True)
 class MadSettings:
     """The robust outlier test. A baseline needs more than ``min_values`` values."""
@@ -80,7 +109,11 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class DetectorSettings:
-    """The three detection layers and their weights. ``forest=None`` turns the third one off."""
+    """The three detection layers and their weights. ``forest=None`` turns the third one off.
+
+    The first layer has the six standard rules, except those whose tags are in ``without_rules``,
+    and then the caller's ``own_rules`` in their order.
+    """
 
     limits: RuleLimits = RuleLimits()
     mad: MadSettings = MadSettings()
@@ -89,6 +122,8 @@ class DetectorSettings:
     mad_weight: int = 2
     forest_weight: int = 1
     alarm_score: int = 2
+    own_rules: tuple[OwnRule, ...] = ()
+    without_rules: tuple[str, ...] = ()
 
     @property
     def max_score(self) -> int:

@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from axlewatch.sources.files import Folder, TemporaryFolder, literal_path
@@ -96,14 +96,14 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return its stored rows."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        self._save(rows, "overwrite", "static")
         self._record_schema(rows.schema)
         self._mark_complete()
         return self.read_as_is()
 
     def append(self, rows: DataFrame) -> None:
         self._record_schema(rows.schema)
-        self._writer(rows).save(mode="append")
+        self._save(rows, "append")
         self._mark_complete()
 
     def overwrite_partitions(self, rows: DataFrame, may_empty: Sequence[Partition] = ()) -> None:
@@ -116,10 +116,8 @@ class StoredTable:
         if emptied and len(self._partition_by) == 1:
             emptied -= set(map(str, partitions_of(rows, *self._partition_by)))
         for value in emptied:
-            first, *others = self._partition_by
-            nothing = rows.drop(first).limit(0).write.option("partitionOverwriteMode", "static")
-            nothing.parquet(f"{self.path}/{first}={value}", "overwrite", others)
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+            self._empty_partition(rows, value)
+        self._save(rows, "overwrite")
         self._mark_complete()
 
     def rewrite_partitions(self, rows: DataFrame, may_empty: Sequence[Partition] = ()) -> None:
@@ -170,15 +168,20 @@ class StoredTable:
         names = sorted({f"{self._partition_by[0]}={value}" for value in partitions})
         return [literal_path(f"{self.path}/{name}") for name in names if self._folder.has(name)]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _empty_partition(self, rows: DataFrame, value: str) -> None:
+        first, *others = self._partition_by
+        nothing = rows.drop(first).limit(0).write.option("partitionOverwriteMode", "static")
+        nothing.parquet(f"{self.path}/{first}={value}", "overwrite", others)
+
+    def _save(self, rows: DataFrame, mode: str, overwrite_mode: str = "dynamic") -> None:
         order = [*self._partition_by, *self._sort_by]
         if FILE_NUMBER in rows.columns:
             rows = rows.repartition(*self._partition_by, FILE_NUMBER).drop(FILE_NUMBER)
             rows = rows.sortWithinPartitions(*order)
         elif self._partition_by and self._rebalance:
             rows = rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*order)
-        writer = rows.write.format("parquet").options(path=self.path, compression="zstd")
-        return writer.partitionBy(*self._partition_by)
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self.path, mode, list(self._partition_by), compression="zstd")
 
     def _schema_versions(self) -> list[str]:
         return [name for name in self._folder.names_in(_SCHEMAS) if name.endswith(".json")]

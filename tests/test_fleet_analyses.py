@@ -135,7 +135,7 @@ def test_a_jump_across_a_gap_is_counted_but_not_confirmed(spark):
 def test_each_profile_is_tried_with_defaults_for_what_it_leaves_open(spark):
     rows = [minute(0, battery_volt_min=89), minute(1, battery_volt_min=92)]
     minutes = minute_frame(spark, [*rows, minute(0, locoid=2, battery_volt_min=94)])
-    unset = [rule.limit_name for rule in rules.RULES if rule.limit_name != "battery_min"]
+    unset = [rule.bound for rule in rules.RULES if rule.bound != "battery_min"]
     profiles = spark.sql("VALUES (1, NULL), (2, 95D), (3, 89D) AS t(profile_id, battery_min)")
     nulls = (f"DOUBLE(NULL) AS {name}" for name in [*unset, "mad_threshold"])
     profiles = profiles.selectExpr("*", *nulls)

@@ -139,7 +139,7 @@ def test_the_staged_run_scores_as_the_operators_do(spark, fleet_dir):
     ],
 )
 def test_the_dashboard_follows_its_filters(finished, choice, figures):
-    row = headline(dashboard_tables(finished.warehouse, **choice)).first()
+    row = headline(dashboard_tables(finished.warehouse.scored().read(), **choice)).first()
     assert (row.min_date, row.max_date) == (date(2024, 4, 1), date(2024, 4, 3))
     assert (row.units_reporting, row.last_unit, row.minutes, row.anomalies) == figures
 
@@ -159,7 +159,8 @@ def test_dashboard_pages_are_written_for_the_chosen_units(finished):
 
 def test_the_dashboard_reports_a_missing_scored_table(warehouse):
     with pytest.raises(MissingTableError, match="scored"):
-        dashboard_tables(warehouse)
+        dashboard_tables(warehouse.scored().read())
+    assert main(["dashboard", "--output", warehouse.path]) == 1
 
 
 @pytest.mark.parametrize(
