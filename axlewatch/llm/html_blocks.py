@@ -3,12 +3,13 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import count
 from typing import NamedTuple
 
-# Where text stands: in no marked part, the main column, an article, furniture, or out of sight.
-PLAIN, MAIN, ARTICLE, FURNITURE, UNSEEN = "plain", "main", "article", "furniture", "unseen"
+# Where text stands: in no marked part, the main column, an article, or out of sight.
+PLAIN, MAIN, ARTICLE, UNSEEN = "plain", "main", "article", "unseen"
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = _HEADINGS | frozenset(
@@ -33,14 +34,24 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, and words in a class, id or role, that mark page furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# Tags, and words in a class, id or role, that suggest page furniture.
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
     "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
     "social sponsor sponsored subscribe".split()
 )
+# Words that leave no doubt about such a name, as in comment-list or site-footer.
+_CONTAINER_WORDS = frozenset(
+    "area articles bar block body box buttons container content form item items link links list "
+    "main page panel posts section signup site slot stories text unit widget wrap wrapper".split()
+)
+# Beside other words, these may just as well name a topic, as in related-work.
+_VAGUE_WORDS = frozenset("complementary header menu navigation notice related share social".split())
+_COMMENT_WORDS = frozenset("comment comments replies".split())
+# The share of its text that an element with a suspicious name may count as the page's main prose.
+_CREDIT = 0.25
 # A class such as has-sidebar or tag-cookies describes the content instead.
 _DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
 # A box stands for an article if it has a name such as post, entry-content or articleBody.
@@ -51,6 +62,21 @@ _BODY_WORDS = frozenset("blog body content main news text".split())
 _CLOSER = """<!--"'-->"""
 
 
+@dataclass(eq=False, slots=True)
+class Suspect:
+    """An element that looks like furniture, within the ``outer`` one that does.
+
+    ``credit`` weighs its claim to hold the page's main prose instead. One that ``needs_title`` has
+    no claim without the page's title, and a vague one may be a section of an article.
+    """
+
+    number: int
+    outer: "Suspect | None"
+    credit: float
+    needs_title: bool
+    is_vague: bool
+
+
 class Block(NamedTuple):
     """``heading`` is a level from 1 to 6, and ``box`` numbers the nearest container; else 0."""
 
@@ -59,6 +85,8 @@ class Block(NamedTuple):
     zone: str
     heading: int
     box: int
+    is_paragraph: bool
+    suspect: Suspect | None
 
 
 class _Element(NamedTuple):
@@ -66,10 +94,11 @@ class _Element(NamedTuple):
     zone: str
     in_link: bool = False
     in_code: bool = False
+    in_paragraph: bool = False
     heading: int = 0
     box: int = 0
-    header_of: str | None = None
-    may_hold_article: bool = True
+    suspect: Suspect | None = None
+    suspect_of_title: Suspect | None = None
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -91,38 +120,60 @@ def _names(attributes: dict) -> Iterator[set[str]]:
                 yield words
 
 
+def _suspect(
+    outer: Suspect | None, tag: str, names: list[set[str]], is_article: bool, number: int
+) -> Suspect:
+    """Weigh an element's tag and those of its ``names`` that have a furniture word."""
+    found = set().union(*names) & _FURNITURE_WORDS
+    is_sure = tag in _FURNITURE_TAGS
+    is_plain = is_sure or any(words - found <= _CONTAINER_WORDS for words in names)
+    # Some sites wrap the whole page in a form, but a form is never a section of an article.
+    is_vague = not is_plain and tag != "form" and (is_article or found <= _VAGUE_WORDS)
+    needs_title = is_plain or not (is_vague or found.isdisjoint(_COMMENT_WORDS))
+    credit = 0 if is_sure else _CREDIT
+    if outer:
+        credit, needs_title = credit * outer.credit, needs_title or outer.needs_title
+    return Suspect(number, outer, credit, needs_title, is_vague)
+
+
 def _child(parent: _Element, tag: str, attributes: dict, number: int) -> _Element:
-    marks, is_article = {tag} & _FURNITURE_TAGS, tag == "article"
+    suspicious, is_article = [], tag == "article"
     # In a code listing, a class such as comment only picks a colour.
     if attributes and tag not in ("html", "body") and tag not in _HEADINGS and not parent.in_code:
         for words in _names(attributes):
-            marks |= words & _FURNITURE_WORDS
+            if words & _FURNITURE_WORDS:
+                suspicious.append(words)
             if tag in _BOX_TAGS and words & _ARTICLE_WORDS:
                 is_article |= words - _ARTICLE_WORDS <= _BODY_WORDS
     style = (attributes.get("style") or "").replace(" ", "").lower()
 
-    zone = parent.zone
-    if zone == UNSEEN or tag in _UNSEEN_TAGS or "hidden" in attributes or "display:none" in style:
+    zone = ARTICLE if is_article else parent.zone
+    suspect, of_title = parent.suspect, parent.suspect_of_title
+    is_hidden = tag in _UNSEEN_TAGS or "hidden" in attributes or "display:none" in style
+    if is_hidden or parent.zone == UNSEEN:
         zone = UNSEEN
     elif "main" in (tag, attributes.get("role")):
-        zone = ARTICLE if zone == ARTICLE else MAIN
-    elif tag == "h1" and parent.header_of:
-        zone = parent.header_of
-    elif marks:
-        zone = FURNITURE if tag in _BLOCK_TAGS else UNSEEN
-    elif is_article and parent.may_hold_article:
-        zone = ARTICLE
-    heads_content = marks == {"header"} and parent.zone in (MAIN, ARTICLE)
+        zone, suspect, of_title = ARTICLE if zone == ARTICLE else MAIN, None, None
+    elif tag == "h1":
+        suspect = of_title
+    elif suspicious or tag in _FURNITURE_TAGS or tag == "form":
+        suspect = _suspect(suspect, tag, suspicious, is_article, number)
+        marks = (set().union(*suspicious) & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+        # The header of an article is furniture, except for the title in it.
+        if marks != {"header"} or zone == PLAIN:
+            of_title = suspect
+        if tag not in _BLOCK_TAGS and not suspect.is_vague:
+            zone = UNSEEN
     return _Element(
         tag,
         zone,
         parent.in_link or (tag == "a" and "href" in attributes),
         tag in ("code", "pre") or (parent.in_code and tag not in _BLOCK_TAGS),
+        tag == "p" or (parent.in_paragraph and tag not in _BLOCK_TAGS),
         int(tag[1]) if tag in _HEADINGS else parent.heading,
         number if tag in _BOX_TAGS else parent.box,
-        parent.zone if heads_content else parent.header_of,
-        # Some sites wrap the whole page in a form. In other furniture, an article is a teaser.
-        parent.may_hold_article and marks <= {"form"},
+        suspect,
+        of_title,
     )
 
 
@@ -167,6 +218,6 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if holder := self._holder:
             text = " ".join("".join(self._pieces).split())
-            block = Block(text, self._link_chars, holder.zone, holder.heading, holder.box)
-            self.blocks.append(block)
+            place = holder.zone, holder.heading, holder.box, holder.in_paragraph, holder.suspect
+            self.blocks.append(Block(text, self._link_chars, *place))
         self._pieces, self._link_chars, self._holder = [], 0, None

@@ -1,11 +1,11 @@
 """The main text of web pages, by two passes of block rules.
 
 The passes follow Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
-Where a page marks its article, by tag or by name, they run within that, and its edges count as
-text: a table or a short last line of an article is then kept although it does not read like prose.
+Both see every block of a page, and take its markup as one more signal: a block ranks a class higher
+in a marked article and a class lower beside one. A table or a short last line of an article is thus
+kept although it does not read like prose.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from axlewatch.llm.batches import as_list, slices
-from axlewatch.llm.html_blocks import ARTICLE, FURNITURE, MAIN, PLAIN, Block, read_blocks
+from axlewatch.llm.html_blocks import ARTICLE, Block, read_blocks
+from axlewatch.llm.page_zones import BESIDE, FURNITURE, with_zones
 from axlewatch.llm.text import text_or_empty
 
 GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
@@ -29,17 +30,14 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-# Headings above what readers wrote, in the same languages.
-_COMMENTS_HEADING = re.compile(
-    r"(\d+ )?((readers?'? )?comments?|replies|leave a (comment|reply)"
-    r"|kommentare?|commentaires?|comentarios?)[ :(\d)]*",
-    re.IGNORECASE,
-)
-
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Limits of the first pass. Lengths are in characters; densities are shares of a block."""
+    """Limits of the first pass. Lengths are in characters; densities are shares of a block.
+
+    Unless ``known_share`` of a page's longer text reaches the low stop-word density, it is taken to
+    be in another language, and is judged by length and link density alone.
+    """
 
     short_length: int = 70
     long_length: int = 200
@@ -47,15 +45,16 @@ class BlockRules:
     high_stop_density: float = 0.2
     max_link_density: float = 0.25
     max_link_density_in_article: float = 0.7
+    known_share: float = 0.4
     stop_words: frozenset[str] = STOP_WORDS
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of each row's whole ``html``, a line for each block.
 
-    Null, empty or all-furniture markup gives an empty text, and broken markup is read as far as it
-    goes. Rows are independent, so repeated rows repeat, and nothing is shuffled. Null ids and URLs
-    pass through, other columns are ignored, and an empty table gives no rows.
+    Null, empty or all-furniture markup gives an empty text, and long or broken markup is read to
+    its end. Rows are independent, so repeated rows repeat, and nothing is shuffled. Null ids and
+    URLs pass through, other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,71 +68,65 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The kept blocks of one page, in order."""
-    blocks = list(_with_comments_marked(read_blocks(html)))
-    article = _article(blocks)
-    blocks = article or blocks
-    labels = [_label_alone(block, rules) for block in blocks]
+    blocks = with_zones(read_blocks(html), rules.short_length)
+    kept = second_pass(blocks, first_pass(blocks, rules))
+    return "\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
+
+
+def first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
+    """Label each block by its own link density, length, stop-word density and zone."""
+    labels = [_label_by_shape(block, rules) for block in blocks]
+    longer = {place: blocks[place] for place, label in enumerate(labels) if label is None}
+    densities = {place: _stop_density(block.text, rules) for place, block in longer.items()}
+    lengths = {place: len(block.text) for place, block in longer.items()}
+    known = sum(lengths[place] for place in longer if densities[place] >= rules.low_stop_density)
+    is_known_language = known >= rules.known_share * sum(lengths.values())
+
+    for place, block in longer.items():
+        density = densities[place] if is_known_language else rules.high_stop_density
+        is_prose = density >= rules.high_stop_density and len(block.text) > rules.long_length
+        rank = (density >= rules.low_stop_density) + is_prose
+        rank += (block.zone == ARTICLE) - (block.zone == BESIDE)
+        labels[place] = (BAD, NEARLY_GOOD, GOOD)[min(max(rank, 0), 2)]
     if GOOD not in labels:
-        labels = [GOOD if label == NEARLY_GOOD else label for label in labels]
-    kept = _settle(blocks, labels, GOOD if article else BAD)
-    return "\n".join(block.text for block in kept)
+        for place, block in longer.items():
+            if labels[place] == NEARLY_GOOD and block.zone != BESIDE:
+                labels[place] = GOOD
+    return labels
 
 
-def _with_comments_marked(blocks: Sequence[Block]) -> Iterator[Block]:
-    """Outside articles, count a section that is headed as reader comments as furniture."""
-    level = 0
-    for block in blocks:
-        if block.zone == ARTICLE or 0 < block.heading <= level:
-            level = 0
-        if not level and block.heading > 1 and block.zone in (PLAIN, MAIN):
-            level = block.heading if _COMMENTS_HEADING.fullmatch(block.text) else 0
-        yield block._replace(zone=FURNITURE) if level else block
+def second_pass(blocks: Sequence[Block], labels: Sequence[str]) -> list[bool]:
+    """Whether each block is kept. Undecided ones follow their nearest decided neighbours.
 
+    No label crosses the border of an article. From within, that border counts as good text.
+    """
+    kept = [False] * len(blocks)
+    for in_article, edge in ((True, GOOD), (False, BAD)):
+        side = [at for at, block in enumerate(blocks) if (block.zone == ARTICLE) == in_article]
+        settled = _settle([blocks[at] for at in side], [labels[at] for at in side], edge)
+        for place, keep in zip(side, settled, strict=True):
+            kept[place] = keep
+    return kept
 
-def _article(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks of the marked article, or else of the main column, with a title just above them.
 
-    Articles are mere teasers if both the page's title and most of its text lie outside them.
-    """
-    content = [block for block in blocks if block.zone != FURNITURE]
-    for zones in ((ARTICLE,), (ARTICLE, MAIN)):
-        inside = [block for block in content if block.zone in zones]
-        if not inside:
-            continue
-        if not any(block.heading == 1 for block in inside):
-            if any(block.heading == 1 for block in content) and 2 * _size(inside) < _size(content):
-                continue
-            above = content[: content.index(inside[0])]
-            inside = [block for block in above if block.heading == 1][-1:] + inside
-        return [block._replace(zone=ARTICLE) for block in inside]
-    return []
-
-
-def _size(blocks: Sequence[Block]) -> int:
-    return sum(len(block.text) - block.link_chars for block in blocks if not block.heading)
-
-
-def _label_alone(block: Block, rules: BlockRules) -> str:
-    """First pass: judge a block by its link density, length and stop-word density."""
+def _label_by_shape(block: Block, rules: BlockRules) -> str | None:
+    """The label of a block whose words need not be read."""
     in_article = block.zone == ARTICLE
     link_limit = rules.max_link_density_in_article if in_article else rules.max_link_density
     if block.zone == FURNITURE:
         return BAD
     if block.link_chars > link_limit * len(block.text):
-        return SHORT if in_article and block.heading else BAD
-    if len(block.text) < rules.short_length:
-        return SHORT
+        return SHORT if in_article and (block.heading or block.is_paragraph) else BAD
+    return SHORT if len(block.text) < rules.short_length else None
+
 
-    words = block.text.lower().split()
-    stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    if stop_density < rules.low_stop_density:
-        return NEARLY_GOOD if in_article else BAD
-    is_prose = stop_density >= rules.high_stop_density and len(block.text) > rules.long_length
-    return GOOD if is_prose or in_article else NEARLY_GOOD
+def _stop_density(text: str, rules: BlockRules) -> float:
+    words = text.lower().split()
+    return sum(map(rules.stop_words.__contains__, words)) / len(words)
 
 
-def _settle(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> Iterator[Block]:
-    """Second pass: undecided blocks follow their nearest decided neighbours.
+def _settle(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> Iterator[bool]:
+    """The second pass on one side of an article's border.
 
     One good neighbour is enough for a nearly good block, a block of the article or of a box with
     good text, or a heading above it. Any other short block must lie between text on both sides.
@@ -144,13 +137,11 @@ def _settle(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> Iterat
     longer = _neighbours(labels, (GOOD, NEARLY_GOOD, BAD), edge)
     for block, label, around, beside in zip(blocks, labels, decided, longer, strict=True):
         if label in (GOOD, BAD):
-            keep = label == GOOD
+            yield label == GOOD
         elif label == NEARLY_GOOD or block.zone == ARTICLE or block.box in good_boxes:
-            keep = GOOD in around
+            yield GOOD in around
         else:
-            keep = GOOD in around and BAD not in (beside[1:] if block.heading else beside)
-        if keep:
-            yield block
+            yield GOOD in around and BAD not in (beside[1:] if block.heading else beside)
 
 
 def _neighbours(labels: Sequence[str], among: Sequence[str], edge: str) -> list[tuple[str, str]]:

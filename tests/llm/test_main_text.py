@@ -1,11 +1,12 @@
 """Main-text extraction, on pages made up for the test and on the given ones."""
 
 import html
+import random
 import re
 
 import pytest
 
-from axlewatch.llm.main_text import extract_main_text, main_text
+from axlewatch.llm.main_text import STOP_WORDS, extract_main_text, main_text
 from axlewatch.llm.queries import page_texts
 from axlewatch.queries.inputs import table
 from tests.llm.corpus import in_any_order, pages
@@ -78,12 +79,84 @@ def test_short_lines_stay_with_the_prose_of_their_box():
     assert main_text(page).split("\n") == ["First.", PROSE, "Last."]
 
 
-@pytest.mark.parametrize("heading", ["Comments", "3 replies", "Kommentare (12)", "Leave a Reply"])
-def test_reader_comments_are_known_by_their_heading_outside_an_article(heading):
+@pytest.mark.parametrize("heading", ["3 Comments", "replies", "Kommentare (12)", "Leave a Reply"])
+def test_reader_comments_are_known_by_their_heading(heading):
     section = f"<h2>{heading}</h2><h3>Kim</h3><p>{PROSE}"
     page = f"<p>{PROSE}{section}<h2>Sequel</h2><p>{PROSE}"
     assert main_text(page).split("\n") == [PROSE, "Sequel", PROSE]
-    assert main_text(f"<article>{section}").split("\n") == [heading, "Kim", PROSE]
+    assert main_text(f"<article>{page}").split("\n") == [PROSE, "Sequel", PROSE]
+    assert main_text(f"<article>Text.</article><h2>{heading}</h2><article>{PROSE}") == "Text."
+
+
+@pytest.mark.parametrize("title", ["", "Title"])
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<article class="post comments-open">',
+        '<div class="page header-fixed"><article>',
+        '<div class="sidebar-right"><div class="menu-closed"><article>',
+        '<div class="sidebar-right">',
+        "<form>",
+    ],
+)
+def test_no_name_overrules_the_main_prose(wrapper, title):
+    extras = f'<div class="sidebar-left">{PROSE}</div><div id="comments">{PROSE * 99}</div>'
+    page = f"{LINKS}{wrapper}<h1>{title}</h1>{paragraphs(PROSE, 'Short.', PROSE)}{extras}"
+    assert main_text(page).split("\n") == [*filter(None, [title]), PROSE, "Short.", PROSE]
+
+
+@pytest.mark.parametrize("name", ["cookie-notice", "comment-list", "comments-holder", "sidebar"])
+def test_furniture_does_not_stand_in_for_a_missing_article(name):
+    assert main_text(f'{LINKS}<div class="{name}"><article>{PROSE}</article></div>') == ""
+
+
+@pytest.mark.parametrize(
+    "sentence",
+    [
+        "Поезд опоздал, и бригада до сих пор не знает, в чём была причина задержки.",
+        "Pociąg się spóźnił, a załoga nadal nie wie, jaka była przyczyna opóźnienia.",
+        "列车晚点了，乘务组至今仍不知道晚点的原因是什么。" * 3,
+    ],
+)
+def test_prose_of_other_languages_is_judged_by_length_and_links(sentence):
+    text = " ".join([sentence] * 4)
+    assert main_text(paragraphs(LINKS, "2024", LINKS, text, text, LINKS)).split("\n") == [text] * 2
+
+
+def test_sections_and_linked_paragraphs_of_an_article_stay():
+    body = paragraphs("<p><a href=/a>One</a>", "and", "<p><a href=/b>Two</a>")
+    section = f'<section id="related-work"><h2>Related work</h2><p>{MEDIUM}</section>'
+    teasers = f'<div class="related-posts"><p>{MEDIUM}</div><div class="share-this">Share</div>'
+    kept = ["One", "and", "Two", "Related work", MEDIUM]
+    assert main_text(f"<article>{body}{section}{teasers}").split("\n") == kept
+
+
+def plain_two_passes(blocks: list[tuple[str, bool]]) -> list[str]:
+    """The method in its plainest form, for paragraphs that are a link or have none."""
+
+    def label(text: str, is_link: bool) -> str:
+        density = sum(word in STOP_WORDS for word in text.lower().split()) / len(text.split())
+        if is_link or len(text) < 70:
+            return "b" if is_link else "s"
+        return "b" if density < 0.1 else "g" if density >= 0.2 and len(text) > 200 else "n"
+
+    labels, kept = "b" + "".join(label(*block) for block in blocks) + "b", []
+    for place, (text, _) in enumerate(blocks, 1):
+        sides = labels[:place][::-1], labels[place + 1 :]
+        decided, longer = ({side.lstrip(passed)[0] for side in sides} for passed in ("sn", "s"))
+        follows = {"g": True, "n": "g" in decided, "s": "g" in decided and "b" not in longer}
+        kept += [text] * follows.get(labels[place], False)
+    return kept
+
+
+def test_random_unmarked_pages_agree_with_the_plain_passes():
+    chance = random.Random(0)
+    kinds = [(text, False) for text in (PROSE, MEDIUM, KEYWORDS, "Short.", "Brief.")]
+    for _ in range(2_000):
+        blocks = [(PROSE, False)] * 2 + chance.choices([*kinds, (MEDIUM, True)], k=8)
+        chance.shuffle(blocks)
+        page = "".join(f"<p><a {'href=/' * is_link}>{text}</a>" for text, is_link in blocks)
+        assert main_text(page).split("\n") == plain_two_passes(blocks)
 
 
 def test_highlighted_code_keeps_its_comments():
