@@ -54,8 +54,9 @@ class Similarity:
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, per row.
 
-    A null or blank text is linked with nothing. Rows that share an id or have none are each judged
-    by their own text, and a group in which no row has an id has a null ``component_id``.
+    Texts are compared whole, however long, and a null or blank one is linked with nothing. Rows
+    that share an id or have none are each judged by their own text, and a group in which no row has
+    an id has a null ``component_id``. Other columns are ignored, and an empty table gives no rows.
     """
     return _grouped(documents, similarity).selectExpr(
         "doc_id", "n_shingles", "IF(n_shingles > 0, keeper.doc_id, doc_id) AS component_id"

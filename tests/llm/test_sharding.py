@@ -2,12 +2,15 @@
 
 import math
 from collections import Counter
+from functools import partial
+from itertools import permutations
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from axlewatch.functions.concurrency import concurrently
 from axlewatch.llm.sharding import matrix_row, shuffle_into_shards, write_shards
 from tests.llm.corpus import documents, in_any_order
 
@@ -31,6 +34,28 @@ def test_cells_follow_the_hypergeometric_law():
         assert abs(seen[count] - 2000 * chance) < 4 * math.sqrt(2000 * chance)
 
 
+def test_matrices_are_as_frequent_as_among_all_permutations():
+    def counted(senders: tuple[int, ...]) -> tuple:
+        pairs = Counter(zip(senders, (0, 0, 0, 1, 1, 2), strict=True))
+        return tuple(pairs[sender, receiver] for sender in range(3) for receiver in range(3))
+
+    exact = Counter(map(counted, permutations((0, 0, 1, 2, 2, 2))))
+    drawn = Counter(tuple(matrix([2, 1, 3], [3, 2, 1], seed).flat) for seed in range(3 * 720))
+    assert drawn.keys() == exact.keys()
+    assert all(abs(drawn[key] - 3 * n) < 4 * math.sqrt(3 * n) for key, n in exact.items())
+
+
+def test_every_arrangement_of_a_tiny_table_is_about_equally_frequent(spark):
+    def arrangement(seed: int) -> tuple:
+        placed = shuffle_into_shards(spark.range(0, 3, 1, 2), shards=2, seed=seed).collect()
+        return tuple(row.id for row in sorted(placed, key=lambda row: row[1:]))
+
+    seen = Counter(concurrently(spark, *(partial(arrangement, seed) for seed in range(48))))
+    assert seen.keys() == set(permutations(range(3)))
+    # With five degrees of freedom, chi-squared passes 20.5 once in a thousand times.
+    assert sum((count - 8) ** 2 / 8 for count in seen.values()) < 20.5
+
+
 @pytest.mark.parametrize("size", [0, 3, 1000])
 def test_shards_are_even_and_slots_gapless(spark, size):
     odd = [(None, None), (1, ""), (2, "long " * 200_000), *[(7, "copy")] * 400]
