@@ -23,11 +23,8 @@ def from_cp1252(content: Column) -> Column:
     """Bytes as cp1252 text, with U+FFFD for undefined ones. Spark has no such character set."""
     text = F.decode(content, "ISO-8859-1")
     read, meant = _DIFFERING_BYTES.decode("latin-1"), _DIFFERING_BYTES.decode("cp1252", "replace")
-    # Left as it is, a NUL would be dropped by translate.
-    translated = F.translate(text, f"{read}\0", f"{meant}{_NUL_MARK}")
-    decoded = F.replace(translated, F.lit(_NUL_MARK), F.lit("\0"))
     is_ascii = F.octet_length(text) == F.octet_length(content)
-    return F.when(is_ascii, content.cast("string")).otherwise(decoded)
+    return F.when(is_ascii, content.cast("string")).otherwise(F.translate(text, read, meant))
 
 
 def has_quotes(line: Column) -> Column:
@@ -57,17 +54,19 @@ class FieldSplitter(NamedTuple):
         names = [f"_{place}" for place in range(self.width + 2)]
         schema = ", ".join(f"{name} string" for name in names)
         options = {"escape": '"', "maxColumns": str(max(self.commas, self.width) + 3)}
-        # from_csv gives null for empty and absent fields alike, so one more field marks the end.
-        parsed = F.from_csv(F.concat(line, F.lit(f",{_END_MARK}")), schema, options)
+        # from_csv may drop a NUL. It also gives null for empty and absent fields alike, so one more
+        # field marks the end.
+        nul, stand_in = F.lit("\0"), F.lit(_NUL_MARK)
+        marked = F.concat(F.replace(line, nul, stand_in), F.lit(f",{_END_MARK}"))
 
         def up_to_end(row: Column) -> Column:
             joined = F.array_join(F.array(*(row[name] for name in names)), _FIELD_MARK, "")
             # In a line that was cut off within quotes, the mark is part of the last field.
             for end in (f"{_FIELD_MARK}{_END_MARK}", f",{_END_MARK}"):
                 joined = F.substring_index(joined, end, 1)
-            return F.split(joined, _FIELD_MARK)
+            return F.split(F.replace(joined, stand_in, nul), _FIELD_MARK)
 
-        return F.transform(F.array(parsed), up_to_end)[0]
+        return F.transform(F.array(F.from_csv(marked, schema, options)), up_to_end)[0]
 
 
 def unless_missing(field: Column) -> Column:

@@ -175,7 +175,7 @@ def test_compaction_keeps_every_row_and_survives_a_stop(spark, warehouse, two_lo
     rows, compact_date = store.read().toArrow(), data_files(f"{folder}/date={SECOND}")
 
     # The old files of the date are gone by the time that the new ones are to be written.
-    with stop_at(StoredTable, "_writer"), pytest.raises(Stop):
+    with stop_at(StoredTable, "_save"), pytest.raises(Stop):
         store.compact()
     store.compact()
     assert_same_rows(store.read(), rows)
