@@ -72,8 +72,10 @@ class StreamingEncoder:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
         self._lengths = [0] * (max(vocabulary.values()) + 1)
+        self._ends_word = bytearray(len(self._lengths))
         for token, number in vocabulary.items():
             self._lengths[number] = len(token.removesuffix(suffix))
+            self._ends_word[number] = token.endswith(suffix)
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self._merged = [merged for _, _, merged in merges]
         self._inner = {token: number for token, number in vocabulary.items() if len(token) == 1}
@@ -103,7 +105,8 @@ class StreamingEncoder:
             letters, ends_word = part
             for start in range(0, len(letters), self.lookahead):
                 pending += map(self._inner.__getitem__, letters[start : start + self.lookahead])
-                yield from self._take_stable(pending)
+                if len(pending) > self.lookahead:
+                    yield from self._take_stable(pending)
             if ends_word:
                 pending[-1] = self._final[pending[-1]]
                 yield from self._merge(pending)
@@ -113,14 +116,14 @@ class StreamingEncoder:
         """:meth:`encode` for a text that is already at hand."""
         return self.encode(text[at : at + chunk_chars] for at in range(0, len(text), chunk_chars))
 
-    def encode_plain(self, word: str) -> Iterable[int]:
-        """The ids of a word that is one run of letters in normal form."""
-        letters = spelled(word)
-        if len(letters) > self.lookahead:
-            return self.encode_text(word)
-        tokens = list(map(self._inner.__getitem__, letters))
-        tokens[-1] = self._final[tokens[-1]]
-        return self._merge(tokens)
+    def encode_plain(self, words: Sequence[str]) -> Iterator[list[int]]:
+        """:meth:`encode` for words that are each one run of letters, cut where a word ends."""
+        ids = []
+        for token in self.encode_text(" ".join(words)):
+            ids.append(token)
+            if self._ends_word[token]:
+                yield ids
+                ids = []
 
     def _merge(self, tokens: list[int]) -> list[int]:
         """Merge the leftmost pair of lowest rank until none is left, in place."""
@@ -138,12 +141,11 @@ class StreamingEncoder:
 
     def _take_stable(self, pending: list[int]) -> Iterator[int]:
         """Emit the tokens that end a lookahead before ``pending`` does, and drop their bytes."""
-        if len(pending) > self.lookahead:
-            for token in self._merge(pending.copy()):
-                if len(pending) - self._lengths[token] < self.lookahead:
-                    break
-                del pending[: self._lengths[token]]
-                yield token
+        for token in self._merge(pending.copy()):
+            if len(pending) - self._lengths[token] < self.lookahead:
+                break
+            del pending[: self._lengths[token]]
+            yield token
 
     def _normalized(self, chunks: Iterable[str]) -> Iterator[tuple[str, bool] | int]:
         """Special ids, and stretches of normalised text with whether the text stops after them."""

@@ -1,30 +1,33 @@
-"""A bounded memory of results for words, lighter per entry than ``functools.lru_cache``."""
+"""A memory of the ids of words that is bounded in bytes."""
 
-import weakref
-from collections.abc import Callable
-from types import MethodType
+from collections.abc import Callable, Iterable
 
-_LONGEST_KEY = 64
+_LONGEST_WORD = 64
+# What Python takes for an empty string, empty bytes and their place in a dictionary.
+ENTRY_BYTES = 130
 
 
-class Memo(dict):
-    """``memo[word]`` is ``compute(word)``. Long words seldom recur and are not kept.
+class Memo:
+    """Remembers what ``compute`` makes of words. Long ones seldom recur and are not kept.
 
-    When it is full, the newer half goes: common words turn up early, so they are in the older one.
+    When it is full, the newest quarter goes: common words turn up early, so they are not in it.
     """
 
-    def __init__(self, compute: Callable[[str], object], capacity: int) -> None:
-        super().__init__()
-        if isinstance(compute, MethodType):
-            # Without a cycle through its owner, a memo is freed as soon as a worker drops a model.
-            compute = MethodType(compute.__func__, weakref.proxy(compute.__self__))
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], capacity: int) -> None:
+        self.known: dict[str, bytes] = {}
+        self._compute, self._capacity, self._size = compute, capacity, 0
 
-    def __missing__(self, word: str) -> object:
-        result = self._compute(word)
-        if len(self) >= self._capacity:
-            for _ in range(self._capacity // 2):
-                self.popitem()
-        if len(word) <= _LONGEST_KEY:
-            self[word] = result
-        return result
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """The results for distinct words. All unknown ones are computed in one call."""
+        results = list(map(self.known.get, words))
+        missing = [place for place, result in enumerate(results) if result is None]
+        unknown = [words[place] for place in missing]
+        for place, word, result in zip(missing, unknown, self._compute(unknown), strict=True):
+            results[place] = result
+            if len(word) <= _LONGEST_WORD:
+                self.known[word] = result
+                self._size += ENTRY_BYTES + len(word) + len(result)
+        if self._size > self._capacity:
+            while self._size > 0.75 * self._capacity:
+                self._size -= ENTRY_BYTES + sum(map(len, self.known.popitem()))
+        return results

@@ -56,7 +56,7 @@ def write_token_store(
     end = F.lit(np.array(end_id, id_type).tobytes())
 
     with scratch_scope():
-        codec = TextCodec(definition, LibraryEncoder, id_type)
+        codec = TextCodec(definition, LibraryEncoder, id_type, memo_bytes=112 << 20)
         encoded = apply_codec(documents, codec, decode=False).select(
             F.col("doc_id").cast("long"),
             F.xxhash64("ids").alias("content"),

@@ -4,10 +4,13 @@ Ids travel as one binary value per text: little-endian unsigned integers, as tra
 them. Rows are independent, so repeated rows repeat, and nothing is shuffled.
 """
 
+import codecs
+import re
 import string
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +35,9 @@ from axlewatch.llm.text import text_or_empty
 # Such a word is always two pieces: its letters in lower case, and the punctuation after them.
 _TRAILING = "".join(mark for mark in string.punctuation if mark not in "'<>|[]\\^-")
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_TRAILING}]*$"
+_WHITE_SPACE = re.compile(rb"[ \t-\r]")
+_CHUNK_BYTES = 2 * 1024 * 1024
+_STREAMED_AT_ONCE = 4096
 _DECODED_AT_ONCE = 1 << 16
 
 
@@ -51,17 +57,23 @@ class LibraryEncoder:
         self._library.no_truncation()
         self._tokenize = self._library.model.tokenize
 
+    def encode(self, chunks: Iterable[str]) -> Iterable[int]:
+        return self.encode_text("".join(chunks))
+
     def encode_text(self, text: str) -> Iterable[int]:
         return self._library.encode(text, add_special_tokens=False).ids
 
-    def encode_plain(self, word: str) -> Iterable[int]:
-        return [token.id for token in self._tokenize(word if word.isascii() else spelled(word))]
+    def encode_plain(self, words: Sequence[str]) -> Iterator[list[int]]:
+        for word in words:
+            yield [token.id for token in self._tokenize(word if word.isascii() else spelled(word))]
 
 
 class TextCodec:
     """Encodes and decodes batches of texts. No token spans white space, so words are remembered.
 
-    Its tables are built on first use, and last as long as the worker keeps the broadcast.
+    Every id comes from the encoder, the first time that a word is met. Texts are taken a chunk at a
+    time, so beside its input and output the codec needs bounded memory. Its tables are built on
+    first use, and last as long as the worker keeps the broadcast.
     """
 
     def __init__(
@@ -70,17 +82,25 @@ class TextCodec:
         encoder: type = StreamingEncoder,
         id_type: str = "<u4",
         readable: bool = False,
+        memo_bytes: int = 64 << 20,
     ) -> None:
-        self._definition, self._encoder, self._readable = definition, encoder, readable
-        self._id_type = np.dtype(id_type)
+        self._definition, self._encoder_type, self._readable = definition, encoder, readable
+        self._id_type, self._memo_bytes = np.dtype(id_type), memo_bytes
+
+    @cached_property
+    def _encoder(self) -> StreamingEncoder | LibraryEncoder:
+        return self._encoder_type(self._definition)
 
     @cached_property
     def _memos(self) -> tuple[Memo, Memo]:
-        encoder, code = self._encoder(self._definition), self._id_type.char
-        plain = Memo(lambda word: array(code, encoder.encode_plain(word)).tobytes(), 650_000)
-        other = Memo(lambda text: array(code, encoder.encode_text(text)).tobytes(), 150_000)
-        plain[""] = b""
-        return plain, other
+        encoder, code, eighth = self._encoder, self._id_type.char, self._memo_bytes // 8
+
+        def packed(encoded: Iterable[Iterable[int]]) -> Iterator[bytes]:
+            return (array(code, ids).tobytes() for ids in encoded)
+
+        plain = Memo(lambda words: packed(encoder.encode_plain(words)), 7 * eighth)
+        plain.known[""] = b""
+        return plain, Memo(lambda words: packed(map(encoder.encode_text, words)), eighth)
 
     @cached_property
     def _decoder(self) -> StreamingDecoder:
@@ -88,17 +108,42 @@ class TextCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        words = split_words(texts)
+        data, bounds = flat_bytes(texts)
+        packed, ends = bytearray(), np.zeros(len(bounds), np.int64)
+        for first, last in _chunks(data, bounds):
+            ending = slice(*bounds.searchsorted([first, last], "right"))
+            cuts = np.concatenate([[first], bounds[ending], [last]]) - first
+            encode = self._remembered if last - first <= 2 * _CHUNK_BYTES else self._streamed
+            ends[ending] = encode(data[first:last], cuts, packed)[:-1]
+        return cut_bytes(np.frombuffer(packed, np.uint8), ends, pa.binary())
+
+    def _streamed(self, data: np.ndarray, cuts: np.ndarray, packed: bytearray) -> Sequence[int]:
+        """:meth:`_remembered` for a chunk with a word too long to be held at once."""
+        ends = []
+        for text in (data[first:last] for first, last in pairwise(cuts)):
+            starts = range(0, len(text), _STREAMED_AT_ONCE)
+            parts = (text[start : start + _STREAMED_AT_ONCE].tobytes() for start in starts)
+            ids = self._encoder.encode(codecs.iterdecode(parts, "utf-8"))
+            for some in batched(ids, _STREAMED_AT_ONCE):
+                packed += array(self._id_type.char, some)
+            ends.append(len(packed))
+        return ends
+
+    def _remembered(self, data: np.ndarray, cuts: np.ndarray, packed: bytearray) -> Sequence[int]:
+        """Add the ids of a chunk's texts to ``packed``, and return where those of each end."""
+        words = split_words(cut_bytes(data, cuts, pa.string()))
         is_plain = pc.match_substring_regex(words.distinct, _PLAIN_WORD)
         letters = pc.ascii_rtrim(pc.if_else(is_plain, words.distinct, ""), _TRAILING)
         plain, other = self._memos
-        packed = pc.binary_join_element_wise(
+        of_words = pc.binary_join_element_wise(
             _looked_up(pc.utf8_lower(letters), plain),
             _looked_up(_after(words.distinct, letters), other),
             b"",
         )
-        data, bounds = flat_bytes(packed.take(words.codes))
-        return cut_bytes(data, bounds[words.bounds], pa.binary())
+        ids, bounds = flat_bytes(of_words.take(words.codes))
+        ends = len(packed) + bounds[words.bounds[1:]].astype(np.int64)
+        packed += ids.data
+        return ends
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each value of packed ids."""
@@ -111,6 +156,18 @@ class TextCodec:
         return pa.array(texts, pa.string())
 
 
+def _chunks(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of bytes that end at the first white space or end of a text after a chunk's length."""
+    first = 0
+    while first < len(data):
+        least = min(first + _CHUNK_BYTES, len(data))
+        text_end = int(bounds[bounds.searchsorted(least)])
+        gap = _WHITE_SPACE.search(data.data, least, text_end)
+        last = gap.start() if gap else text_end
+        yield first, last
+        first = last
+
+
 def _after(words: pa.Array, beginnings: pa.Array) -> pa.Array:
     """What is left of each word without its beginning."""
     data, bounds = flat_bytes(words)
@@ -121,8 +178,7 @@ def _after(words: pa.Array, beginnings: pa.Array) -> pa.Array:
 
 def _looked_up(words: pa.Array, memo: Memo) -> pa.Array:
     coded = words.dictionary_encode()
-    packed = list(map(memo.__getitem__, as_list(coded.dictionary)))
-    return pa.array(packed, pa.binary()).take(coded.indices)
+    return pa.array(memo.look_up(as_list(coded.dictionary)), pa.binary()).take(coded.indices)
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import random
+import tracemalloc
 from itertools import islice, repeat
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from axlewatch.llm.bpe import StreamingDecoder, StreamingEncoder, sufficient_lookahead
-from axlewatch.llm.memo import Memo
+from axlewatch.llm.memo import ENTRY_BYTES, Memo
 from axlewatch.llm.queries import tokenizer_file
 from axlewatch.llm.tokenization import (
     LibraryEncoder,
@@ -119,9 +120,49 @@ def test_a_character_split_over_tokens_waits_until_it_is_whole(definition, libra
 
 
 def test_a_full_memo_keeps_its_oldest_words_and_stays_right():
-    memo = Memo(str.upper, capacity=4)
-    assert [memo[word] for word in "abcdefga"] == list("ABCDEFGA")
-    assert len(memo) <= 4 and "b" in memo
+    memo = Memo(lambda words: map(str.encode, words), capacity=4 * (ENTRY_BYTES + 2))
+    for words in ("abc", "defg", "ha"):
+        assert memo.look_up(list(words)) == [word.encode() for word in words]
+    assert len(memo.known) <= 4 and "b" in memo.known
+
+
+def test_every_id_comes_from_the_transducer(definition, library):
+    class Counting(StreamingEncoder):
+        def encode(self, chunks):
+            for token in super().encode(chunks):
+                emitted.append(token)
+                yield token
+
+    emitted, text = [], "Unusual words don't repeat; 12 größere <|endoftext|> 中文!"
+    TextCodec(definition, Counting).encode(pa.array([text]))
+    assert sorted(emitted) == sorted(ids_of(library, text))
+
+
+@settings(max_examples=200, deadline=None, derandomize=True)
+@given(batch=st.lists(texts, max_size=5), chunk_bytes=st.integers(1, 30))
+def test_a_batch_can_be_cut_into_chunks_of_any_size(library, codec, batch, chunk_bytes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("axlewatch.llm.tokenization._CHUNK_BYTES", chunk_bytes)
+        patch.setattr("axlewatch.llm.tokenization._STREAMED_AT_ONCE", 3)
+        packed = codec.encode(pa.array(batch, pa.string())).to_pylist()
+    assert packed == [np.array(ids_of(library, text), "<u4").tobytes() for text in batch]
+
+
+@pytest.mark.parametrize("unit", ["the station, ", "thestation,"])
+def test_working_memory_does_not_grow_with_a_text(definition, monkeypatch, unit):
+    monkeypatch.setattr("axlewatch.llm.tokenization._CHUNK_BYTES", 1 << 12)
+    codec, text = TextCodec(definition), pa.array([unit * 30_000])
+    codec.encode(pa.array([unit]))
+    arrow_memory = pa.proxy_memory_pool(usual := pa.default_memory_pool())
+    pa.set_memory_pool(arrow_memory)
+    tracemalloc.start()
+    try:
+        output = codec.encode(text).nbytes
+        peak = tracemalloc.get_traced_memory()[1] + arrow_memory.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+    assert peak < 1.2 * output + 250_000
 
 
 def test_tables_with_odd_rows(spark, library):
