@@ -44,6 +44,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         for first, last in pairwise([0, *cuts, len(batch)]):
             if last > first:
                 yield batch.slice(first, last - first)
+    # Workers outlive their tasks, and Arrow would withhold what it has freed from all later ones.
+    pa.default_memory_pool().release_unused()
 
 
 def as_list(values: pa.Array) -> list:

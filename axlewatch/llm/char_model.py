@@ -1,8 +1,8 @@
-"""A character language model of words, counted over a whole corpus."""
+"""A character language model of words, counted over a whole corpus and kept as a table."""
 
 import math
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.llm.batches import Words, cut_bytes, flat_bytes, slices, split_words
-from axlewatch.llm.memo import Memo
+from axlewatch.llm.lexicon import LONGEST_WORD_BYTES, Lexicon
 from axlewatch.llm.text import text_or_empty
+from axlewatch.sources.scratch import staged
 
 START, END = "\x02", "\x03"
 
+# A common word makes up one in this many words at least, so there are at most as many.
+COMMON_ONE_IN = 1_000_000
+
 # The weight of the next shorter context, in observations, and the chance of an unseen character.
 _SMOOTHING = 5.0
 _UNSEEN = 1e-3
@@ -31,38 +35,34 @@ def letter_words(texts: pa.Array) -> Words:
     return words._replace(distinct=pc.utf8_lower(pc.utf8_trim(words.distinct, _TYPOGRAPHY)))
 
 
-class CharModel:
-    """Interpolated n-grams of the characters of a word, between ``START`` and ``END``.
+class CharModel(NamedTuple):
+    """How often each run of up to ``order`` characters stands between ``START`` and ``END``.
 
-    ``counts`` has, for each length in UTF-8 bytes, the sorted grams and how often each was seen.
-    Every gram has its own count, so the model grows with the number of distinct grams.
+    ``grams`` is a stored table of every ``gram`` and its exact count ``n``. It grows with the
+    corpus, so tasks only ever get the part that they need. The empty gram counts the characters
+    after a start. ``lexicon`` has the common words.
     """
 
-    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]], order: int) -> None:
-        self.counts, self.order = counts, order
+    grams: DataFrame
+    lexicon: Lexicon
+    order: int
+
 
-    def __reduce__(self) -> tuple:
-        """Remembered costs stay behind when a model is sent to the executors."""
-        return CharModel, (self.counts, self.order)
+class GramCosts(dict):
+    """``costs[gram]`` is minus the log probability of its last character after the others.
 
-    @cached_property
-    def costs(self) -> Memo:
-        """``costs[gram]`` is minus the log probability of its last character after the others."""
-        return Memo(self._cost, 300_000)
+    Each order is interpolated with the one below. ``counts`` must have a gram's seen parts.
+    """
 
-    def _cost(self, gram: str) -> float:
-        shorter = math.exp(-self.costs[gram[1:]]) if len(gram) > 1 else _UNSEEN
-        chances = self._count(gram[:-1])
-        seen = self._count(gram) if chances else 0
-        return -math.log((seen + _SMOOTHING * shorter) / (chances + _SMOOTHING))
+    def __init__(self, counts: Mapping[str, int]) -> None:
+        super().__init__()
+        self._count = counts.get
 
-    def _count(self, gram: str) -> int:
-        key = gram.encode()
-        if len(key) not in self.counts:
-            return 0
-        grams, totals = self.counts[len(key)]
-        place = grams.searchsorted(key)
-        return totals.item(place) if place < len(grams) and grams.item(place) == key else 0
+    def __missing__(self, gram: str) -> float:
+        shorter = math.exp(-self[gram[1:]]) if len(gram) > 1 else _UNSEEN
+        seen, chances = self._count(gram, 0), self._count(gram[:-1], 0)
+        cost = self[gram] = -math.log((seen + _SMOOTHING * shorter) / (chances + _SMOOTHING))
+        return cost
 
 
 def fit_char_model(documents: DataFrame, order: int = 5) -> CharModel:
@@ -72,47 +72,44 @@ def fit_char_model(documents: DataFrame, order: int = 5) -> CharModel:
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "word"):
-            yield from _grams(batch["word"], batch["n"].to_numpy(), order)
+            word, uses = batch["word"].cast(pa.string()), batch["n"].to_numpy()
+            after_start = pc.utf8_length(word).to_numpy() + 1
+            yield pa.record_batch({"gram": [""], "n": [uses @ after_start]})
+            yield from grams_in(pc.binary_join_element_wise(START, word, END, ""), uses, order)
 
     def summed(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.sum("n").alias("n"))
+        return staged(rows.groupBy(key).agg(F.sum("n").alias("n")), f"{key}-counts")
 
     words = documents.select(text_or_empty()).mapInArrow(_count_words, "word string, n long")
-    grams = summed(words, "word").mapInArrow(count_grams, "gram binary, n long")
-    return CharModel(_by_length(summed(grams, "gram").toArrow()), order)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words = letter_words(batch["text"])
-        uses = np.bincount(words.codes, minlength=len(words.distinct))
-        yield pa.record_batch({"word": words.distinct, "n": uses}).filter(uses > 0)
-
+    words = summed(words, "word")
+    grams = summed(words.mapInArrow(count_grams, "gram string, n long"), "gram")
+    return CharModel(grams, _common_words(words), order)
 
-def _grams(words: pa.Array, uses: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
-    """The counts of the grams of some words. The empty gram counts the characters after a start."""
-    data, _ = flat_bytes(pc.binary_join_element_wise(START, words.cast(pa.string()), END, ""))
-    bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    chars = cut_bytes(data, bounds, pa.binary())
-    continues = data[bounds[:-1]] != ord(START)
-    weights = uses[np.cumsum(~continues) - 1]
-    yield pa.record_batch({"gram": [b""], "n": [weights[continues].sum()]})
 
-    grams = chars
+def grams_in(strings: pa.Array, weights: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
+    """Each ``gram`` of 1 to ``order`` characters in some strings, and its weights' sum ``n``."""
+    data, _ = flat_bytes(strings)
+    chars = cut_bytes(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data)), pa.string())
+    owners = np.arange(len(strings)).repeat(pc.utf8_length(strings).to_numpy())
+    grams, weights = chars, weights[owners]
     for last in range(min(order, len(chars))):
         if last:
-            grams = pc.binary_join_element_wise(grams[:-1], chars[last:], b"")
-            weights = weights[:-1] * continues[last:]
+            grams = pc.binary_join_element_wise(grams[:-1], chars[last:], "")
+            weights = weights[:-1] * (owners[last:] == owners[:-last])
         found = pa.table({"gram": grams, "n": weights}).filter(weights > 0)
         sums = found.group_by("gram", use_threads=False).aggregate([("n", "sum")])
         yield from pa.table({"gram": sums["gram"], "n": sums["n_sum"]}).to_batches()
 
 
-def _by_length(counts: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    lengths, tables = pc.binary_length(counts["gram"]), {}
-    for length in pc.unique(lengths).to_pylist():
-        rows = counts.filter(pc.equal(lengths, length)).sort_by("gram")
-        data, _ = flat_bytes(rows["gram"].combine_chunks())
-        grams = data.view(f"S{length}") if length else np.array([b""])
-        tables[length] = grams, rows["n"].to_numpy()
-    return tables
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words = letter_words(batch["text"])
+        uses = np.bincount(words.codes, minlength=len(words.distinct))
+        yield pa.record_batch({"word": words.distinct, "n": uses}).filter(uses > 0)
+
+
+def _common_words(words: DataFrame) -> Lexicon:
+    (total,) = words.agg(F.sum("n")).first()
+    is_common = F.col("n") >= max(2, math.ceil((total or 0) / COMMON_ONE_IN))
+    common = words.where(is_common & (F.octet_length("word") <= LONGEST_WORD_BYTES)).toArrow()
+    return Lexicon.of(common["word"].combine_chunks(), common["n"].to_numpy())

@@ -13,10 +13,6 @@ from axlewatch.llm.batches import as_list, hash_strings, run_starts, scramble
 from axlewatch.llm.char_model import letter_words
 
 _SHORTEST_STEM, _LONGEST_STEM = 4, 8
-# Every cue is taken to have been seen in this many more clean texts, which starves needless ones.
-_PRIOR_CLEAN_TEXTS = 1.0
-_ITERATIONS = 400
-_NEGLIGIBLE = 0.01
 
 
 def cues_in(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -67,25 +63,5 @@ class NoisyOr(NamedTuple):
         """The probability that each text is toxic."""
         owners, cues = cues_in(texts, self.cues)
         chances = self.chances[self.cues.searchsorted(cues)]
-        return _any_fires(owners, chances, self.background, len(texts))
-
-
-def _any_fires(owners: np.ndarray, chances: np.ndarray, background: float, n: int) -> np.ndarray:
-    return -np.expm1(np.bincount(owners, np.log1p(-chances), n) + np.log1p(-background))
-
-
-def fit_noisy_or(cues: np.ndarray, seen: np.ndarray, toxic: pa.ListArray, n_texts: int) -> NoisyOr:
-    """Estimate the chances by expectation-maximisation.
-
-    ``seen`` counts the texts that hold each of the sorted ``cues``, out of ``n_texts``, and
-    ``toxic`` lists the cues of each toxic text. Clean texts enter only through the counts.
-    """
-    owners = toxic.value_parent_indices().to_numpy()
-    found = cues.searchsorted(toxic.flatten().to_numpy())
-    chances, background = np.full(len(cues), 0.1), 0.01
-    for _ in range(_ITERATIONS):
-        blame = 1 / _any_fires(owners, chances[found], background, len(toxic))
-        chances *= np.bincount(found, blame[owners], len(cues)) / (seen + _PRIOR_CLEAN_TEXTS)
-        background = (background * blame.sum() + _NEGLIGIBLE) / (n_texts + _PRIOR_CLEAN_TEXTS)
-    matters = chances >= _NEGLIGIBLE
-    return NoisyOr(cues[matters], chances[matters], background)
+        quiet = np.bincount(owners, np.log1p(-chances), len(texts)) + np.log1p(-self.background)
+        return -np.expm1(quiet)

@@ -7,18 +7,10 @@ the Viterbi algorithm finds the cheapest path.
 
 import math
 import re
-import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from axlewatch.llm.batches import Words, as_list, split_words
-from axlewatch.llm.char_model import END, START, CharModel
-from axlewatch.llm.memo import Memo
+from axlewatch.llm.char_model import END, START
 
 # Symbols, and the letters that each is written for. A star masks a vowel.
 LEETSPEAK = {
@@ -42,21 +34,12 @@ LEETSPEAK = {
     "€": "e",
 }
 
-_OPENING, _CLOSING = "\"'([", "\"')].,;:?!"
-_STRETCHABLE = string.ascii_lowercase + "áäéèêíñóöúü"
-# Words with a repeated letter, or with a symbol in or at them. Others are taken as written.
-_AMBIGUOUS = "|".join(
-    [
-        *(letter * 2 for letter in _STRETCHABLE),
-        *(r"\pL\PL+\pL", r" \pL", r"\pL "),
-        f"[{''.join(LEETSPEAK)}]",
-    ]
-)
 # Digits with the signs and separators of amounts, dates, sums and telephone numbers.
 _NUMBER = re.compile(r"[^\w@]{0,2}\d+(?:\W{1,3}\d+)* ?\W?")
 # A stretch of letters none of which repeats, or else a run of one character.
 _SEGMENT = re.compile(r"((?:([^\W\d_])(?!\2))+|(.)\3*)", re.DOTALL)
-_SPACED_LETTERS = 3
+# Spaces stand between pieces of a word, not between its letters, if any piece is longer than one.
+_LONGER_PIECE = re.compile(r"\w\w")
 
 # What an arc shows in the restored text, what the character model reads, and the channel's cost.
 Arc = tuple[str, str, float]
@@ -69,45 +52,27 @@ class Channel:
     symbol_for_letter: float = 3.0
     doubled: float = 5.0
     stretched: float = 1.0
-    inserted_space: float = 1.0
+    space_between_letters: float = 1.0
+    space_between_syllables: float = 9.0
     symbol_between_letters: float = 3.0
     symbol_between_syllables: float = 9.0
     literal_symbol: float = 4.0
     jumbled_symbol: float = 7.0
 
 
-class Restorer:
-    """Restores texts under one character model and channel."""
-
-    def __init__(self, model: CharModel, channel: Channel = Channel()) -> None:
-        self._model, self._channel = model, channel
-
-    def __reduce__(self) -> tuple:
-        """Remembered words stay behind when a restorer is sent to the executors."""
-        return Restorer, (self._model, self._channel)
-
-    @cached_property
-    def _restored(self) -> Memo:
-        return Memo(self._viterbi, 300_000)
+class WordDecoder:
+    """Decodes lower-case words, or runs of pieces, for a character model of some ``order``."""
 
-    def restore(self, texts: pa.Array) -> pa.Array:
-        """Each text's restored words, in lower case, with single spaces between them."""
-        words = split_words(texts)
-        words = _join_spaced_letters(words._replace(distinct=pc.utf8_lower(words.distinct)))
-        ambiguous = pc.match_substring_regex(words.distinct, _AMBIGUOUS)
-        decoded = [self.restore_word(word) for word in as_list(words.distinct.filter(ambiguous))]
-        restored = pc.replace_with_mask(words.distinct, ambiguous, pa.array(decoded, pa.string()))
-        bounds = pa.array(words.bounds, pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, restored.take(words.codes)), " ")
+    def __init__(self, order: int, channel: Channel = Channel()) -> None:
+        self.order, self._channel = order, channel
 
-    def restore_word(self, word: str) -> str:
-        """The likeliest meaning of a lower-case word, or of a run of spaced letters."""
-        start, end = len(word) - len(word.lstrip(_OPENING)), len(word.rstrip(_CLOSING))
-        if start >= end:
-            return word
-        start -= word.endswith("(", 0, start)
-        end += word.startswith("!", end)
-        return word[:start] + self._restored[word[start:end]] + word[end:]
+    def stretches(self, word: str) -> Iterator[str]:
+        """Strings that hold every gram which the model is asked about on some path for a word."""
+        contexts, memory = {START}, 1 - self.order
+        for arcs in self.lattice(word):
+            read = {context + chars for context in contexts for _, chars, _ in arcs}
+            contexts = {START if each[-1] == END else each[memory:] for each in read}
+            yield from read
 
     def lattice(self, word: str) -> Iterator[list[Arc]]:
         """The alternatives for each segment of a word, and lastly its end."""
@@ -125,14 +90,16 @@ class Restorer:
     def _core(self, word: str) -> Iterator[list[Arc]]:
         """A word without letters is read wholly as letters, or else :meth:`_as_written`."""
         channel, has_letters = self._channel, any(map(str.isalpha, word))
-        segments = _SEGMENT.findall(word)
+        segments, inserted_space = _SEGMENT.findall(word), channel.space_between_letters
+        if _LONGER_PIECE.search(word):
+            inserted_space = channel.space_between_syllables
         for place, (run, _, char) in enumerate(segments):
             if not char:
                 yield [(run, run, 0.0)]
             elif char.isalpha():
                 yield self._repeats(char, len(run), 0.0)
             elif char == " ":
-                yield [(run, END, 0.0), ("", "", channel.inserted_space)]
+                yield [(run, END, 0.0), ("", "", inserted_space)]
             elif char in LEETSPEAK and not has_letters:
                 yield self._letters(char, len(run))
             else:
@@ -165,9 +132,9 @@ class Restorer:
         arcs = [(letter * meant, letter * meant, cost + extra) for meant in (1, 2)[: written - 1]]
         return [(letter * written, letter * written, cost), *arcs]
 
-    def _viterbi(self, word: str) -> str:
-        """Keep, for each context of the character model, the cheapest path that ends in it."""
-        costs, memory = self._model.costs, 1 - self._model.order
+    def cheapest(self, word: str, costs: Mapping[str, float]) -> str:
+        """The likeliest meaning. For each context of the model, only its cheapest path is kept."""
+        memory = 1 - self.order
         as_written = math.inf if any(map(str.isalpha, word)) else self._as_written(word)
         paths = {START: (0.0, None)}
         for arcs in self.lattice(word):
@@ -194,27 +161,3 @@ class Restorer:
             trail, shown = trail
             pieces.append(shown)
         return "".join(reversed(pieces))
-
-
-def _join_spaced_letters(words: Words) -> Words:
-    """Make one word, spaces included, of every run of several one-character words in a text."""
-    cores = pc.ascii_rtrim(pc.ascii_ltrim(words.distinct, _OPENING), _CLOSING)
-    is_single = (pc.utf8_length(cores).to_numpy() <= 1)[words.codes]
-    follows = np.zeros(len(words.codes) + 1, np.int8)
-    follows[1:-1] = is_single[1:] & is_single[:-1]
-    follows[words.bounds] = 0
-    firsts, lasts = np.flatnonzero(np.diff(follows)).reshape(-1, 2).T
-    is_long = lasts - firsts + 1 >= _SPACED_LETTERS
-    if not is_long.any():
-        return words
-
-    spellings, codes, runs = as_list(words.distinct), words.codes.copy(), []
-    for first, last in zip(firsts[is_long], lasts[is_long], strict=True):
-        runs.append(" ".join(spellings[code] for code in codes[first : last + 1]))
-        codes[first], codes[first + 1 : last + 1] = len(spellings) + len(runs) - 1, -1
-    joined = np.flatnonzero(codes < 0)
-    return Words(
-        pa.concat_arrays([words.distinct, pa.array(runs, pa.string())]),
-        np.delete(codes, joined),
-        words.bounds - joined.searchsorted(words.bounds),
-    )

@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out of training."""
     documents = table(spark, data_dir, "documents")
     model = fit_toxicity(documents, training_labels(spark, data_dir))
-    return score_toxicity(documents, model).select(
+    return score_toxicity(documents, model, with_text=False).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

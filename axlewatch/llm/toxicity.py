@@ -3,30 +3,30 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from axlewatch.llm.batches import broadcast_model, run_starts, slices
-from axlewatch.llm.char_model import fit_char_model
-from axlewatch.llm.cues import NoisyOr, cues_in, fit_noisy_or
-from axlewatch.llm.deobfuscation import Restorer
-from axlewatch.llm.joins import broadcast_if_small
-from axlewatch.llm.shingles import shingle_sets
-from axlewatch.llm.text import text_or_empty
+from axlewatch.llm.batches import slices
+from axlewatch.llm.char_model import CharModel, fit_char_model
+from axlewatch.llm.cue_fitting import fit_noisy_or
+from axlewatch.llm.cues import NoisyOr
+from axlewatch.llm.joins import join_listed
+from axlewatch.llm.restoration import find_corrections, restored_texts, with_corrections
+from axlewatch.llm.text import text_hash, text_or_empty
 from axlewatch.sources.scratch import scratch_scope, staged
 
 TOXIC_FROM = 0.5
 
-# Copies among the examples are recognised by this many of their five-word shingles.
-_MARKS = 8
-
 
 class ToxicityModel(NamedTuple):
-    restorer: Restorer
+    """It also keeps the ``corrections`` of its ``corpus``, so that is not decoded a second time."""
+
+    language: CharModel
     classifier: NoisyOr
+    corpus: DataFrame
+    corrections: DataFrame
 
 
 def is_held_out() -> Column:
@@ -36,63 +36,61 @@ def is_held_out() -> Column:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_cues: int = 20_000
+    documents: DataFrame, labels: DataFrame, max_examples: int = 40_000
 ) -> ToxicityModel:
     """Fit the character model on all texts, and the classifier on restored, labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``. The classifier learns from at most ``max_examples``
-    labelled ids, drawn by hash, and weighs at most ``max_cues`` cues. Copies of a text count once.
-    Labels with a null are ignored. An id with several labels is toxic if any says so, and one with
-    several texts contributes the greatest. Without toxic examples every score is near zero.
+    labelled ids, drawn by hash; of those, every text and every cue counts. Labels with a null are
+    ignored. An id with several labels is toxic if any says so, and one with several texts
+    contributes the greatest. Without toxic examples every score is near zero.
     """
-    restorer = Restorer(fit_char_model(documents))
-    shared = broadcast_model(documents.sparkSession, restorer)
+    language = fit_char_model(documents)
+    corrections = find_corrections(documents, language)
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            restored = shared.value.restore(batch["text"])
-            marks = [members[:_MARKS].view(np.int64) for members in shingle_sets(restored, 5)]
-            yield batch.set_column(2, "text", restored).append_column("marks", pa.array(marks))
+            yield batch.select(["example", "toxic"]).append_column("text", restored_texts(batch))
 
-    examples = _drawn_examples(documents, labels, max_examples).mapInArrow(
-        restore, "draw long, toxic boolean, text string, marks array<long>"
-    )
+    examples = with_corrections(_drawn_examples(documents, labels, max_examples), corrections)
+    examples = examples.mapInArrow(restore, "example long, toxic boolean, text string")
     with scratch_scope():
-        originals = _without_copies(staged(examples, "examples"))
-        return ToxicityModel(restorer, _fit_classifier(originals, max_cues))
+        classifier = fit_noisy_or(staged(examples, "examples"))
+    return ToxicityModel(language, classifier, documents, corrections)
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, the ``restored`` text and its ``score`` from 0 to 1, for every row.
+def score_toxicity(documents: DataFrame, model: ToxicityModel, with_text: bool = True) -> DataFrame:
+    """``doc_id``, the ``restored`` text if wanted, and its ``score`` from 0 to 1, for every row.
 
-    Only the whole text enters a score, so repeated texts score alike. A null or empty text scores
-    like any other without cues. Other columns are ignored, an empty table gives no rows, and
-    nothing is shuffled.
+    Only the whole text enters a score, however long it is, so repeated texts score alike. A null or
+    empty text scores like any other without cues, which is below one half. Null and repeated ids
+    pass through, other columns are ignored, and an empty table gives no rows. Texts are shuffled
+    only if the corrections are too many to broadcast.
     """
-    shared = broadcast_model(documents.sparkSession, model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            restored = shared.value.restorer.restore(batch["text"])
-            scores = pa.array(shared.value.classifier.score(restored))
-            yield batch.set_column(1, "restored", restored).append_column("score", scores)
-
-    rows = documents.select("doc_id", text_or_empty())
-    schema = StructType([rows.schema[0]]).add("restored", "string").add("score", "double")
-    return rows.mapInArrow(score, schema)
+    return _scored(documents, model, with_text).drop("text_hash")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = TOXIC_FROM) -> DataFrame:
     """The rows, with all their columns, whose :func:`score_toxicity` is below ``limit``."""
-    shared = broadcast_model(documents.sparkSession, model)
+    toxic = _scored(documents, model, with_text=False).where(F.col("score") >= limit)
+    return join_listed(documents, staged(toxic, "toxic"), "left_anti")
+
 
-    @F.arrow_udf("double")
-    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restorer, classifier = shared.value
-        for batch in slices(pa.record_batch({"text": texts}) for texts in columns):
-            yield pa.array(classifier.score(restorer.restore(batch["text"])))
+def _scored(documents: DataFrame, model: ToxicityModel, with_text: bool) -> DataFrame:
+    is_corpus, classifier = documents is model.corpus, model.classifier
+    corrections = model.corrections if is_corpus else find_corrections(documents, model.language)
+    rows = documents.select("doc_id", text_hash().alias("text_hash"), text_or_empty())
+    added = StructType.fromDDL("restored string, " * with_text + "score double")
+    schema = StructType([*rows.schema[:2], *added])
+    names = schema.fieldNames()
 
-    return documents.where(score(text_or_empty()) < limit)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            restored = restored_texts(batch)
+            scored = batch.append_column("score", pa.array(classifier.score(restored)))
+            yield scored.append_column("restored", restored).select(names)
+
+    return with_corrections(rows, corrections).mapInArrow(score, schema)
 
 
 def _drawn_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -107,68 +105,7 @@ def _drawn_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
     return (
         documents.select("doc_id", text_or_empty())
         .join(F.broadcast(drawn), "doc_id")
-        .groupBy(F.xxhash64("doc_id").alias("draw"), "toxic")
+        .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
+        .withColumn("example", F.xxhash64("doc_id"))
     )
-
-
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """The examples that are the first of their label to hold at least half of their ``marks``.
-
-    Otherwise every word of a much-copied toxic text would look like a cue.
-    """
-    holder = F.struct("draw", F.size("marks").alias("marks"))
-    originals = (
-        examples.select("toxic", holder.alias("holder"), F.explode("marks").alias("mark"))
-        .groupBy("toxic", "mark")
-        .agg(F.min("holder").alias("holder"))
-        .groupBy("holder.draw", "holder.marks")
-        .count()
-        .where("2 * count >= marks")
-    )
-    kept = broadcast_if_small(staged(originals.select("draw"), "originals"))
-    return examples.join(kept, "draw", "left_semi").select("toxic", "text")
-
-
-def _fit_classifier(examples: DataFrame, max_cues: int) -> NoisyOr:
-    n_texts, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    usual_share = n_toxic / max(n_texts, 1)
-    share = F.col("toxic") / F.col("seen")
-    candidates = (
-        examples.mapInArrow(_count_cues, "cue long, seen long, toxic long")
-        .groupBy("cue")
-        .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-        # A candidate recurs in toxic texts and lifts their share a third of the way to certainty.
-        .where((F.col("toxic") > 1) & (share >= usual_share + (1 - usual_share) / 3))
-        .orderBy(F.desc(F.col("toxic") * share), "cue")
-        .limit(max_cues)
-        .toArrow()
-        .sort_by("cue")
-    )
-    cues = candidates["cue"].to_numpy()
-
-    def list_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            owners, found = cues_in(batch["text"], cues)
-            order = np.argsort(owners, stable=True)
-            bounds = pa.array(owners[order].searchsorted(np.arange(len(batch) + 1)), pa.int32())
-            yield pa.record_batch({"cues": pa.ListArray.from_arrays(bounds, found[order])})
-
-    toxic = examples.where("toxic").mapInArrow(list_cues, "cues array<long>").toArrow()
-    seen = candidates["seen"].to_numpy()
-    return fit_noisy_or(cues, seen, toxic["cues"].combine_chunks(), n_texts)
-
-
-def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        owners, cues = cues_in(batch["text"])
-        order = np.argsort(cues)
-        starts = run_starts(cues[order])
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners[order]]
-        yield pa.record_batch(
-            {
-                "cue": cues[order[starts]],
-                "seen": np.diff(starts, append=len(cues)),
-                "toxic": np.add.reduceat(is_toxic, starts, dtype=np.int64),
-            }
-        )

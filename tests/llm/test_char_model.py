@@ -23,6 +23,4 @@ def test_every_gram_has_its_own_count(spark):
         for start in range(len(marked) - length + 1)
     )
     expected[""] = sum(len(word) + 1 for word in words)
-    unseen = ["".join(chance.choices(IDEOGRAPHS, k=5)) for _ in range(2_000)]
-    wrong = sum(model._count(gram) != expected[gram] for gram in [*expected, *unseen, "𠀀" * 5])
-    assert wrong == 0
+    assert dict(model.grams.collect()) == expected

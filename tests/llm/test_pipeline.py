@@ -1,10 +1,14 @@
 """The whole pipeline on a corpus with planted cases, all made up for the test."""
 
 import random
+from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from axlewatch.llm.queries import tokenizer_file
 from tests.llm.corpus import documents, frame, in_any_order, prose, with_insults
 
 
@@ -39,8 +43,12 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     clean += [(604, text(30_000)), (None, text())]
 
     folder = write_corpus(spark, tmp_path, clean + toxic + copies + leaks, labels, [(1, item)])
-    encoded = corpus_pipeline.run(spark, folder).selectExpr("doc_id", "n_tokens > 0")
-    assert in_any_order(encoded) == in_any_order((doc_id, bool(text)) for doc_id, text in clean)
+    library, expected = Tokenizer.from_file(tokenizer_file()), []
+    for doc_id, kept in clean:
+        ids = library.encode(kept or "", add_special_tokens=False).ids
+        decoded = sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+        expected.append((doc_id, len(ids), np.array(ids, "<u4").tobytes(), decoded))
+    assert in_any_order(corpus_pipeline.run(spark, folder)) == in_any_order(expected)
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):

@@ -1,14 +1,18 @@
 """Deobfuscation, and toxicity scores on held-out texts. The insults are made up for the test."""
 
+import math
 import random
 import zlib
+from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
 
-from axlewatch.llm.char_model import fit_char_model
-from axlewatch.llm.deobfuscation import Restorer
+from axlewatch.llm.char_model import END, START, GramCosts, fit_char_model
+from axlewatch.llm.deobfuscation import WordDecoder
 from axlewatch.llm.queries import toxicity_scores
+from axlewatch.llm.restoration import find_corrections, restored_texts, with_corrections
 from axlewatch.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from axlewatch.queries.inputs import table
 from tests.llm.corpus import documents, frame, in_any_order, prose, with_insults
@@ -25,6 +29,10 @@ DISGUISES = {
     "1 0 5 3 r": "loser",
     "mo​ron": "moron",
     "goooood": "good",
+    "id iot": "idiot",
+    "i d iot": "idiot",
+    "(mor on)": "(moron)",
+    "5t up 1d.": "stupid.",
 }
 
 
@@ -32,6 +40,12 @@ def labels_of(spark, rows):
     return frame(spark, rows, doc_id=pa.int64(), toxic=pa.int32())
 
 
+def restored(spark, texts: list[str], language) -> list[str]:
+    rows = documents(spark, enumerate(texts)).select("doc_id", "text")
+    corrected = with_corrections(rows, find_corrections(rows, language)).toArrow()
+    return restored_texts(corrected.sort_by("doc_id").combine_chunks().to_batches()[0]).to_pylist()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
@@ -51,15 +65,42 @@ def test_disguises_are_undone_before_scoring(spark, model):
     assert [row.score >= 0.5 for row in scored] == [word != "good" for word in DISGUISES.values()]
 
 
-def test_ordinary_writing_is_left_alone(model):
+def test_ordinary_writing_is_left_alone(spark, model):
     texts = ["good", "in 2024 (baker) costs $15.", "baker-milo", "1 2 3", "a", "b", "c", ""]
-    assert model.restorer.restore(pa.array(texts)).to_pylist() == texts
+    texts += ["id, iot", "mor", "on", "baker milo"]
+    assert restored(spark, texts, model.language) == texts
+
+
+def test_viterbi_finds_the_cheapest_of_all_paths_from_the_grams_that_it_names():
+    chance, decoder = random.Random(3), WordDecoder(order=4)
+
+    def grams(strings) -> Counter:
+        sized = product(strings, range(5))
+        return Counter(s[at : at + n] for s, n in sized for at in range(len(s) - n + 1))
+
+    counts = grams(START + word + END for word in prose(chance, 2_000))
+    costs = GramCosts(counts)
 
+    def cost(path) -> float:
+        words = (START + w + END for w in "".join(read for _, read, _ in path).split(END) if w)
+        model = sum(costs[w[max(0, end - 4) : end]] for w in words for end in range(2, len(w) + 1))
+        return model + sum(channel for _, _, channel in path)
 
-def test_words_of_symbols_and_symbols_at_the_edges(spark):
+    for _ in range(500):
+        word = "".join(chance.choices("ballooee104*.( !", k=6)) + "n" + chance.choice(["", "!"])
+        named = {gram: counts[gram] for gram in grams(decoder.stretches(word))}
+        found = decoder.cheapest(word, GramCosts(named))
+        paths = [("".join(arc[0] for arc in p), cost(p)) for p in product(*decoder.lattice(word))]
+        of_found = min(total for shown, total in paths if shown == found)
+        assert math.isclose(of_found, min(total for _, total in paths))
+
+
+def test_words_of_symbols_and_symbols_at_the_edges(spark, monkeypatch):
+    monkeypatch.setattr("axlewatch.llm.restoration._LOT_BYTES", 30)
+    monkeypatch.setattr("axlewatch.llm.joins._BROADCAST_BYTES", 0)
     # The insults, their disguises and the numbers are made up for the test.
     text = " ".join([*prose(random.Random(2), 5_000), *["ass", "clown", "yeti", "a", "is"] * 50])
-    restorer = Restorer(fit_char_model(documents(spark, [(1, text)])))
+    language = fit_char_model(documents(spark, [(1, text)]))
     meant = {
         "@$$": "ass",
         "(4$$!)": "(ass!)",
@@ -69,10 +110,9 @@ def test_words_of_symbols_and_symbols_at_the_edges(spark):
         "yet!": "yeti",
         "yet!!": "yeti!",
     }
-    assert restorer.restore(pa.array(list(meant))).to_pylist() == list(meant.values())
     plain = "(clown) clown! (a) 4 15! 1.5 $4.55 (15) 2024-04-05 @ *** :-( (!) +--+ <=> ''".split()
     plain += ["1 + 5", "* * *"]
-    assert restorer.restore(pa.array(plain)).to_pylist() == plain
+    assert restored(spark, [*meant, *plain], language) == [*meant.values(), *plain]
 
 
 def test_whole_texts_and_odd_rows_are_scored(spark, model):
@@ -100,6 +140,22 @@ def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark):
     assert calm < 0.5 < rude
 
 
+def test_a_shared_footer_hides_no_example(spark):
+    chance = random.Random(8)
+    footer, labels = prose(chance, 200), [(doc_id, int(doc_id < 100)) for doc_id in range(400)]
+    texts = [prose(chance, 9) for _ in labels]
+    texts[:100] = (with_insults(chance, words) for words in texts[:100])
+    rows = documents(spark, enumerate(" ".join(words + footer) for words in texts))
+    kept = drop_toxic(rows, fit_toxicity(rows, labels_of(spark, labels)))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100, 400))
+
+
+def test_empty_texts_stay_even_if_every_example_is_toxic(spark):
+    rows = documents(spark, [(doc_id, "" if doc_id else None) for doc_id in range(9)])
+    model = fit_toxicity(rows, labels_of(spark, [(doc_id, 1) for doc_id in range(9)]))
+    assert drop_toxic(rows, model).count() == 9
+
+
 def test_without_examples_nothing_is_toxic(spark):
     blank = fit_toxicity(documents(spark, []), labels_of(spark, []))
     assert score_toxicity(documents(spark, []), blank).collect() == []
