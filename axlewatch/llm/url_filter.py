@@ -1,22 +1,28 @@
 """URL filtering in which a block reaches every alias of the blocked address.
 
 Aliases are the connected components of redirects and canonical links. Everything runs as DataFrame
-operations, and only addresses are shuffled.
+operations. Rules are looked up on each row, so as long as they and the blocked aliases are few
+enough to broadcast, only the addresses that have aliases are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlewatch.llm.alias_blocks import spread_blocks
 from axlewatch.llm.joins import broadcast_if_small
 from axlewatch.llm.text import ascii_lower
 from axlewatch.llm.urls import address_of, declared_links, host_of, path_of
-from axlewatch.operators.components import connected_components
 from axlewatch.sources.scratch import staged
 
 ALLOW = "allow"
 BLOCK = "block"
 RULE_SCHEMA = "verdict string, host string, path string"
 
+# Up to this many rules of one host are tried in turn on each of its pages.
+_RULES_TRIED_IN_TURN = 256
+
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """Allow or block each row of ``pages`` (``page_id``, ``url``, ``html``).
@@ -32,8 +38,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     Returns one row per input row: ``page_id``, ``url``, ``host``, ``path``, ``rule``, ``verdict``
     and ``blocked_alias``, the least blocked address that a block was inherited from. A null URL or
-    one without ``://`` has an empty host and path and is allowed. Null markup declares nothing.
-    Repeated rows repeat, other columns are ignored, and an empty table gives no rows.
+    one without ``://`` has an empty host and path and is allowed. Null markup declares nothing,
+    and markup of any length is searched to its end. Repeated rows repeat, other columns are
+    ignored, and an empty table gives no rows.
     """
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
         F.col("verdict").alias("ruling"),
@@ -51,14 +58,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         .withColumn("url", F.concat(F.lit("://"), "address"))
         .select("address", *located)
     )
-    rulings = _rulings(urls.select("host", "path").union(linked.select("host", "path")), rules)
-    inherited = _inherited_blocks(links, linked.join(rulings, ["host", "path"], "left"))
+    with_rule = _rule_lookup(staged(rules.distinct(), "url-rules"))
+    inherited = _inherited_blocks(links, with_rule(linked))
 
     alias = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("ruling", F.when(alias.isNotNull(), BLOCK).otherwise(ALLOW))
     return (
-        urls.join(rulings, ["host", "path"], "left")
-        .join(inherited, "address", "left")
+        with_rule(urls)
+        .join(broadcast_if_small(inherited), "address", "left")
         .withColumns({"verdict": verdict, "blocked_alias": alias})
         .select("page_id", "url", "host", "path", "rule", "verdict", "blocked_alias")
     )
@@ -72,50 +79,64 @@ def _links(pages: DataFrame, redirects: DataFrame | None) -> DataFrame:
     return staged(ends.distinct(), "url-links").where("a != b")
 
 
-def _rulings(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """The deciding ``rule`` and its ``ruling`` for each ``host`` and ``path`` that has one.
+def _candidate(domain: Column, prefix: Column, ruling: Column) -> Column:
+    """A fitting rule in a form of which the greatest decides."""
+    rule = F.concat(domain, prefix)
+    fields = {"length": F.length(rule), "allows": ruling == ALLOW, "host_length": F.length(domain)}
+    fields |= {"rule": rule, "ruling": ruling}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    A place is looked up once per parent domain and length of a ruled path, so a host with many
-    pages and many rules never pairs them all.
-    """
-    rules = staged(rules, "url-rules")
-    depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
-    labels = F.col("labels")
-    domains = F.transform(
-        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(depth))),
-        lambda count: F.array_join(F.slice(labels, -count, count), "."),
+
+def _rule_lookup(rules: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives rows of ``host`` and ``path`` their deciding ``rule`` and ``ruling``."""
+    depth = F.size(F.split("domain", r"\."))
+    hosts = rules.groupBy("domain").count()
+    depths, most_rules = hosts.agg(F.sort_array(F.collect_set(depth)), F.max("count")).first()
+    domains = [F.substring_index("host", ".", -labels) for labels in depths or [1]]
+    find = _best_on_each_row if (most_rules or 0) <= _RULES_TRIED_IN_TURN else _best_by_joins
+    return lambda places: find(places, rules, domains).select(
+        *places.columns, "best.rule", "best.ruling"
     )
-    rule = F.concat("domain", "prefix")
-    strength = F.struct(F.length(rule), F.col("ruling") == ALLOW, F.length("domain"))
+
+
+def _best_on_each_row(places: DataFrame, rules: DataFrame, domains: list[Column]) -> DataFrame:
+    """Bring each row the rules of its parent ``domains``, and keep the ``best`` that fits."""
+    listed = F.collect_list(F.struct("prefix", "ruling")).alias("listed")
+    hosts = broadcast_if_small(staged(rules.groupBy("domain").agg(listed), "url-hosts"))
+
+    def if_fitting(rule: Column) -> Column:
+        fits = F.col("path").startswith(rule["prefix"])
+        return F.when(fits, _candidate(F.col("domain"), rule["prefix"], rule["ruling"]))
+
+    places = places.withColumn("best", F.lit(None))
+    for domain in domains:
+        places = (
+            places.join(hosts, domain == F.col("domain"), "left")
+            .withColumn("best", F.greatest("best", F.array_max(F.transform("listed", if_fitting))))
+            .drop("domain", "listed")
+        )
+    return places
+
+
+def _best_by_joins(places: DataFrame, rules: DataFrame, domains: list[Column]) -> DataFrame:
+    """Look a place up once per length of a ruled path, so its host's many rules never meet it."""
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
     decided = (
-        places.withColumn("labels", F.split("host", r"\."))
-        .select("host", "path", F.explode(domains).alias("domain"))
+        places.select("host", "path", F.explode(F.array(*domains)).alias("domain"))
         .join(broadcast_if_small(staged(lengths, "url-rule-lengths")), "domain")
         .withColumn("length", F.explode("lengths"))
         .withColumn("prefix", F.left("path", "length"))
         .join(broadcast_if_small(rules), ["domain", "prefix"])
         .groupBy("host", "path")
-        .agg(F.max_by(F.struct(rule.alias("rule"), "ruling"), strength).alias("best"))
+        .agg(F.max(_candidate(F.col("domain"), F.col("prefix"), F.col("ruling"))).alias("best"))
     )
-    return staged(decided.select("host", "path", "best.*"), "url-rulings")
+    return places.join(staged(decided, "url-rulings"), ["host", "path"], "left")
 
 
 def _inherited_blocks(links: DataFrame, linked: DataFrame) -> DataFrame:
     """``address`` and ``blocked_alias`` for all of each component that holds a blocked address."""
-    linked = staged(linked.select("address", "ruling"), "url-aliases")
-    allowed = linked.where(F.col("ruling") == ALLOW).select("address")
-    carrying = links.join(allowed.toDF("a"), "a", "left_anti").join(
-        allowed.toDF("b"), "b", "left_anti"
-    )
-    members = linked.join(
-        connected_components(carrying).toDF("address", "component"), "address", "left"
-    ).withColumn("component", F.coalesce("component", "address"))
-    blocked = (
-        members.where(F.col("ruling") == BLOCK)
-        .groupBy("component")
-        .agg(F.min("address").alias("blocked_alias"))
-    )
-    return members.join(staged(blocked, "url-blocks"), "component").select(
-        "address", "blocked_alias"
-    )
+    ruled = staged(linked.where("ruling IS NOT NULL").select("address", "ruling"), "url-aliases")
+    allowed, blocked = (ruled.where(F.col("ruling") == v).drop("ruling") for v in (ALLOW, BLOCK))
+    for end in ("a", "b"):
+        links = links.join(allowed.toDF(end), end, "left_anti")
+    return spread_blocks(links, blocked)

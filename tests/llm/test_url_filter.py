@@ -1,22 +1,77 @@
 """URL rules, declared links and the spread of blocks. All addresses are made up for the test."""
 
+import random
+import re
 from urllib.parse import urljoin
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from axlewatch.llm.joins import literal_table
-from axlewatch.llm.queries import URL_RULES
+from axlewatch.llm.queries import URL_RULES, url_verdicts
 from axlewatch.llm.url_filter import RULE_SCHEMA, judge_urls
 from axlewatch.llm.urls import declared_links, resolved
-from tests.llm.corpus import frame, in_any_order, pages, runs_python
+from axlewatch.queries.inputs import table
+from tests.llm.corpus import frame, in_any_order, lower, pages, runs_python
 
 
 def canonical(url: str) -> str:
     return f'<head><link rel="canonical" href="{url}"></head>'
 
 
-def test_the_longest_fitting_rule_decides(spark):
+def plain_ruling(url: str | None, rules) -> tuple:
+    """Host, path, and the deciding rule with its verdict, from trying every rule."""
+    parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    host, path = (lower(parts[1]), parts[2]) if parts else ("", "")
+    fitting = [
+        (len(domain + prefix), verdict == "allow", len(domain), domain + prefix, verdict)
+        for verdict, domain, prefix in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+    ]
+    return host, path, *max(fitting, default=(None, None))[-2:]
+
+
+def test_a_random_graph_is_judged_as_by_union_find(spark):
+    chance = random.Random(0)
+    rules = [("block", "bad.test", "/"), ("allow", "ok.test", "/"), ("allow", "bad.test", "/1")]
+    hosts = chance.choices(["free.test", "www.bad.test", "ok.test"], [40, 2, 2], k=600)
+    urls = [f"http://{host}/{number}" for number, host in enumerate(hosts)]
+    links = [chance.sample(urls[100:], 2) for _ in range(250)] + [*zip(urls, urls[1:100])]
+    verdicts = {url: plain_ruling(url, rules)[-1] for url in urls}
+    parents = {}
+
+    def root(url: str) -> str:
+        return root(parents[url]) if url in parents else url
+
+    for a, b in links:
+        if root(a) != root(b) and "allow" not in (verdicts[a], verdicts[b]):
+            parents[root(a)] = root(b)
+    blocked = sorted((url for url in urls if verdicts[url] == "block"), reverse=True)
+    least = {root(url): url.removeprefix("http://") for url in blocked}
+    aliases = {url: None if verdicts[url] else least.get(root(url)) for url in urls}
+    expected = [(u, verdicts[u] or ("block" if a else "allow"), a) for u, a in aliases.items()]
+
+    judged = judge_urls(
+        pages(spark, [(None, url, None) for url in urls]),
+        literal_table(spark, rules, RULE_SCHEMA),
+        frame(spark, links, source=pa.string(), target=pa.string()),
+    )
+    assert any(aliases.values())
+    assert in_any_order(judged.select("url", "verdict", "blocked_alias")) == in_any_order(expected)
+
+
+def test_the_given_pages_are_judged_by_the_rules_where_they_lie(spark, fleet_dir):
+    given = table(spark, fleet_dir, "pages").select("page_id", "url").collect()
+    ruled = ((page_id, *plain_ruling(url, URL_RULES)) for page_id, url in given)
+    judged = url_verdicts(spark, fleet_dir).drop("blocked_alias")
+    assert "hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert in_any_order(judged) == in_any_order((*row, last or "allow") for *row, last in ruled)
+
+
+@pytest.mark.parametrize("tried_in_turn", [0, 10])
+def test_the_longest_fitting_rule_decides(spark, monkeypatch, tried_in_turn):
+    monkeypatch.setattr("axlewatch.llm.url_filter._RULES_TRIED_IN_TURN", tried_in_turn)
     cases = [
         ("https://A.Example.ORG/es/1?x#y", "a.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
@@ -43,7 +98,7 @@ def test_blocks_reach_aliases_but_not_past_an_allowed_one(spark):
     listed = [("block", "bad.test", "/"), ("allow", "ok.test", "/")]
     rules = literal_table(spark, listed, RULE_SCHEMA)
     rows = [
-        (1, "http://mirror.test/a", canonical("https://bad.test/uncrawled")),
+        (1, "http://mirror.test/a", "<p>x" * 10**6 + canonical("https://bad.test/uncrawled")),
         (2, "http://hop.test/0", None),
         (3, "https://mirror.test/a#part", ""),
         (4, "http://ok.test/hub", canonical("//bad.test")),
