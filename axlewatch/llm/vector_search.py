@@ -3,13 +3,15 @@
 The method is that of Weber, Schek and Blott, "A Quantitative Analysis and Performance Study for
 Similarity-Search Methods in High-Dimensional Spaces" (1998). The distance is the negated score, so
 visiting vectors by rising lower bound of distance is visiting them by falling upper bound of score.
-Vectors are dealt into pages and queries into blocks, and a task holds one of each at a time. Every
-block scans the cells of every page, but fetches only the exact vectors that those leave in doubt.
+Vectors are dealt into pages and queries into blocks. A task scans the cells of many pages for one
+block with a running bound on each query's k-th score, and hands on only the rows that this leaves
+in doubt. Only their exact vectors are fetched.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlewatch.llm.batches import as_list
+from axlewatch.llm.batches import as_list, run_starts
 from axlewatch.llm.joins import likely_among
 from axlewatch.sources.scratch import staged
 
-# Vectors with a smaller squared length than this have inner products that fit 64 bits.
-_MAX_SQUARED_LENGTH = 9e18
+_LEAST_SCORE, _MOST_SCORE = -(2**63) + 1, 2**63 - 1
+_OVERFLOW = "does not fit 64 bits; choose a smaller scale"
+# A task scans about this many bytes of cells, with the numbers of their rows.
+_SPAN_BYTES, _ROW_BYTES = 48 * 1024 * 1024, 48
 # Bounds are widened by this share, which is far more than their floating-point error.
 _ROUNDING = 1e-9
 # In place of a row's number, where too many rows of a page are in doubt to list them.
@@ -32,14 +36,21 @@ _WHOLE_PAGE = -1
 def integer_vectors(rows: DataFrame, scale: float = 256) -> DataFrame:
     """``vec_id`` and ``vector``, which has ``floor(scale * x)`` for each ``x`` of ``embedding``.
 
-    A row is left out if its id or vector is null, if a component is null or not finite, or if the
-    vector's inner product with itself would not fit 64 bits.
+    A row is left out if its id or vector is null, or if a component is null or not finite. No
+    vector is left out for its size: a scaled component beyond 64 bits raises an error.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return rows.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH)).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
-    )
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error(f"a component {_OVERFLOW}")
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).when(is_finite(x), too_large)
+
+    def is_finite(x: Column) -> Column:
+        return F.abs(x) < math.inf
+
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("embedding", is_finite))
+    vector = F.transform("embedding", whole).alias("vector")
+    return usable.select(F.col("vec_id").cast("long"), vector)
 
 
 class Grid:
@@ -69,7 +80,8 @@ class Grid:
         cells = np.frombuffer(b"".join(as_list(page["cells"].combine_chunks())), np.uint8)
         cells = cells.reshape(len(page), len(self.marks)).astype(np.intp)
         dimensions = np.arange(len(self.marks))
-        low, high = self.marks[dimensions, cells], self.marks[dimensions, cells + 1] - 1
+        marks = self.marks.astype(float)
+        low, high = marks[dimensions, cells], marks[dimensions, cells + 1] - 1
         radius = (high - low) / 2 + _ROUNDING * (np.abs(low) + np.abs(high))
 
         queries = self.matrix(block["query"]).astype(float)
@@ -85,6 +97,7 @@ class ApproximationFile:
     rows: DataFrame
     grid: Grid
     pages: int
+    page_rows: int
 
 
 def build_approximation_file(
@@ -115,7 +128,7 @@ def build_approximation_file(
     rows = vectors.select("vec_id", "vector", approximate("vector").alias("cells"))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     rows = rows.withColumn("page", _dealt(F.col("row"), pages))
-    return ApproximationFile(staged(rows, "approximations"), grid, pages)
+    return ApproximationFile(staged(rows, "approximations"), grid, pages, page_rows)
 
 
 def top_inner_products(
@@ -126,7 +139,8 @@ def top_inner_products(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact ``score``; all rows if there
     are fewer. Ties go to the smaller id. A repeated query is answered each time, and a repeated
     indexed row takes a rank each time. Components that a shorter vector lacks count as zero.
-    Other columns are ignored. Without queries or indexed rows the result is empty.
+    Other columns are ignored. Without queries or indexed rows the result is empty. An error is
+    raised only if a score that belongs in the result does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -139,13 +153,15 @@ def top_inner_products(
     candidates = _crowds_together(candidates, block_rows)
     visits = candidates.drop("rows", "whole").join(asked.drop("block"), "ticket")
     grid = index.grid
-    scored = _by_tile(_fetch(index, candidates), visits).applyInArrow(
+    scored = _by_tile(_fetch(index, candidates), visits, "page").applyInArrow(
         lambda page, block: _read_in_bound_order(grid, page, block, k),
         "ticket long, query_id long, vec_id long, score long",
     )
     best_first = Window.partitionBy("ticket").orderBy(F.desc("score"), "vec_id")
     ranked = scored.select("query_id", F.row_number().over(best_first), "vec_id", "score")
-    return ranked.toDF("query_id", "rank", "vec_id", "score").where(F.col("rank") <= k)
+    top = ranked.toDF("query_id", "rank", "vec_id", "score").where(F.col("rank") <= k)
+    fitting = F.when(F.col("score") >= _LEAST_SCORE, F.col("score"))
+    return top.withColumn("score", fitting.otherwise(F.raise_error(f"a score {_OVERFLOW}")))
 
 
 def _dealt(ticket: Column, count: int) -> Column:
@@ -156,8 +172,8 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
 
-def _by_tile(pages: DataFrame, blocks: DataFrame):
-    left, right = (side.toDF(*side.columns).groupBy("page", "block") for side in (pages, blocks))
+def _by_tile(rows: DataFrame, blocks: DataFrame, part: str):
+    left, right = (side.toDF(*side.columns).groupBy(part, "block") for side in (rows, blocks))
     return left.cogroup(right)
 
 
@@ -168,11 +184,15 @@ def _candidates(index: ApproximationFile, asked: DataFrame, blocks: int, k: int)
     If those are more than ``k``, as in a crowd of copies, the ``whole`` page is wanted.
     """
     grid = index.grid
+    span_pages = max(1, _SPAN_BYTES // (index.page_rows * (len(grid.marks) + _ROW_BYTES)))
+    spans = math.ceil(index.pages / span_pages)
+    cells = index.rows.drop("vector").withColumn("span", F.col("page") % spans)
     scanned = _by_tile(
-        index.rows.drop("vector").withColumn("block", _each_of(blocks)),
-        asked.withColumn("page", _each_of(index.pages)),
+        cells.withColumn("block", _each_of(blocks)),
+        asked.withColumn("span", _each_of(spans)),
+        "span",
     ).applyInArrow(
-        lambda page, block: _scan_cells(grid, page, block, k),
+        lambda span, block: scan_span(grid, span, block, k),
         "ticket long, block long, page long, sure array<double>, "
         "row array<long>, ceiling array<double>",
     )
@@ -211,8 +231,32 @@ def _fetch(index: ApproximationFile, candidates: DataFrame) -> DataFrame:
     return rows_with("page", whole).unionByName(rows_with("row", single.distinct()))
 
 
-def _scan_cells(grid: Grid, page: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` highest lower and upper bounds, and an upper bound on all other rows."""
+def scan_span(grid: Grid, span: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """:func:`_scan_cells` of the pages that can hold one of a query's ``k`` best in a span."""
+    span = span.sort_by("page")
+    best, waiting = np.full((len(block), k), -np.inf), []
+    for first, last in pairwise([*run_starts(span["page"].to_numpy()), len(span)]):
+        sure, rows, ceilings = _scan_cells(grid, span.slice(first, last - first), block, k)
+        best = np.sort(np.hstack([best, sure]))[:, -k:]
+        hopeful = np.flatnonzero(ceilings.max(axis=1) >= best[:, 0])
+        found = {"page": pa.repeat(span["page"][first], len(hopeful))}
+        found |= {"sure": _lists(sure[hopeful]), "row": _lists(rows[hopeful])}
+        found |= {"ceiling": _lists(ceilings[hopeful]), "highest": ceilings[hopeful].max(axis=1)}
+        waiting.append(pa.table({"query": hopeful, **found}))
+    if not waiting:
+        return pa.table({})
+    scanned = pa.concat_tables(waiting)
+    scanned = scanned.filter(scanned["highest"].to_numpy() >= best[scanned["query"].to_numpy(), 0])
+    asked = block.select(["ticket", "block"]).take(scanned["query"])
+    scanned = scanned.drop_columns(["query", "highest"])
+    return pa.table(asked.columns + scanned.columns, asked.column_names + scanned.column_names)
+
+
+def _scan_cells(grid: Grid, page: pa.Table, block: pa.Table, k: int) -> tuple[np.ndarray, ...]:
+    """Each query's ``k`` highest lower bounds, and the rows and values of its highest upper ones.
+
+    The least of those upper bounds holds for all other rows of the page too.
+    """
     lower, upper = grid.bounds(page, block)
     lower = np.pad(lower, [(0, 0), (k, 0)], constant_values=-np.inf)
     lower.partition(-k, axis=1)
@@ -220,12 +264,7 @@ def _scan_cells(grid: Grid, page: pa.Table, block: pa.Table, k: int) -> pa.Table
     leaders = upper.argpartition(-count, axis=1)[:, -count:]
     rows = page["row"].to_numpy()[leaders]
     rows[:, :1] = _WHOLE_PAGE
-    return (
-        block.select(["ticket", "block", "page"])
-        .append_column("sure", _lists(lower[:, -k:]))
-        .append_column("row", _lists(rows))
-        .append_column("ceiling", _lists(np.take_along_axis(upper, leaders, axis=1)))
-    )
+    return lower[:, -k:], rows, np.take_along_axis(upper, leaders, axis=1)
 
 
 def _lists(matrix: np.ndarray) -> pa.Array:
@@ -233,6 +272,16 @@ def _lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, matrix.ravel())
 
 
+def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products. One too low for 64 bits becomes the lowest, since it may never rank."""
+    if (np.abs(vectors).astype(float) @ np.abs(query)).max() < _MOST_SCORE / 2:
+        return vectors @ query
+    exact = vectors.astype(object) @ query.astype(object)
+    if exact.max() > _MOST_SCORE:
+        raise OverflowError(f"a score {_OVERFLOW}")
+    return np.maximum(exact, _LEAST_SCORE - 1).astype(np.int64)
+
+
 def _read_in_bound_order(grid: Grid, page: pa.Table, block: pa.Table, k: int) -> pa.Table:
     """Score a page's vectors, most promising first, until no other can enter a query's top k."""
     ids, vectors = page["vec_id"].to_numpy(), grid.matrix(page["vector"])
@@ -248,8 +297,8 @@ def _read_in_bound_order(grid: Grid, page: pa.Table, block: pa.Table, k: int) ->
         best, scores, step = waiting[:0], ids[:0], k
         while len(waiting) and (len(best) < k or upper[waiting[0]] >= scores[-1]):
             read, waiting, step = waiting[:step], waiting[step:], 2 * step
-            best, scores = np.append(best, read), np.append(scores, vectors[read] @ query)
-            top = np.lexsort((ids[best], -scores))[:k]
+            best, scores = np.append(best, read), np.append(scores, _scores(vectors[read], query))
+            top = np.lexsort((ids[best], ~scores))[:k]
             best, scores = best[top], scores[top]
         found += [(asked["ticket"], asked["query_id"], *hit) for hit in zip(ids[best], scores)]
     columns = np.array(found, np.int64).reshape(-1, 4).T

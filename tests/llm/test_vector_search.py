@@ -6,11 +6,13 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from axlewatch.llm.vector_search import (
     build_approximation_file,
     integer_vectors,
+    scan_span,
     top_inner_products,
 )
 from tests.llm.corpus import frame, in_any_order, with_clashes
@@ -34,13 +36,14 @@ def brute_force(rows: list[tuple], k: int) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("bits", [1, 6])
-def test_the_search_is_exact(spark, bits):
+@pytest.mark.parametrize(("bits", "span_bytes"), [(1, 1 << 20), (6, 5_000)])
+def test_the_search_is_exact(spark, monkeypatch, bits, span_bytes):
+    monkeypatch.setattr("axlewatch.llm.vector_search._SPAN_BYTES", span_bytes)
     rows = list(enumerate(np.random.default_rng(0).normal(size=(200, 12)).tolist()))
     rows += [(vec_id, rows[0][1]) for vec_id in range(200, 300)]
     rows += [*rows[10:12], (300, [0.0] * 12), (310, [9.0, -2.0]), (320, []), (-10, [1e6] * 13)]
     unusable = [(None, [1.0]), (400, None), (410, [None]), (420, [math.nan]), (430, [-math.inf])]
-    vectors = vectors_of(spark, [*rows, *unusable, (440, [1e30])])
+    vectors = vectors_of(spark, [*rows, *unusable])
     index = build_approximation_file(vectors, bits, page_rows=40)
     found = top_inner_products(index, vectors.where("vec_id % 10 = 0"), k=5, block_rows=8)
     assert in_any_order(found) == in_any_order(brute_force(rows, 5))
@@ -56,6 +59,22 @@ def test_vectors_that_their_cells_rule_out_are_never_read(spark):
     found = top_inner_products(hollow, vectors.where("vec_id = 0"), k=5)
     assert in_any_order(found) == ranking[:5]
 
+    asked = vectors.selectExpr("vec_id AS ticket", "0 block", "vec_id query_id", "vector query")
+    assert len(scan_span(index.grid, index.rows.toArrow(), asked.toArrow(), k=1)) < 400 * 10 / 2
+
+
+def test_huge_vectors_take_part_and_only_a_score_beyond_64_bits_is_an_error(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [1.4e14, 3e16]), (3, [-3e16, 0.0])]
+    vectors = vectors_of(spark, rows)
+    index = build_approximation_file(vectors)
+    found = top_inner_products(index, vectors.where("vec_id = 0"), k=2)
+    assert in_any_order(found) == brute_force(rows, 2)
+    for query, k in ((0, 3), (1, 1)):
+        with pytest.raises(PySparkException, match="a score does not fit 64 bits"):
+            top_inner_products(index, vectors.where(f"vec_id = {query}"), k).collect()
+    with pytest.raises(PySparkException, match="a component does not fit 64 bits"):
+        vectors_of(spark, [(0, [1e30])]).collect()
+
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(0, []), (1, [])], [(0, [1.0]), (1, [-1.0])]])
 def test_fewer_rows_than_asked_for(spark, rows):
