@@ -24,8 +24,8 @@ from axlewatch.llm.batches import run_starts, slices
 from axlewatch.llm.suffix_leaves import PACKED_SCHEMA, TOTALS_SCHEMA, Leaves
 from axlewatch.llm.text import text_or_empty
 
-# Building a subtree takes about 150 bytes a leaf.
-LEAVES_PER_GROUP = 1_000_000
+# Building a subtree takes about 300 bytes a leaf.
+LEAVES_PER_GROUP = 400_000
 UNKNOWN_LANGUAGE = "und"
 
 _FEWEST_SLOT_BITS, _MOST_SLOT_BITS = 14, 22

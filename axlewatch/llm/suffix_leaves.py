@@ -22,7 +22,7 @@ PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 
 _IS_BREAK = np.isin(np.arange(256), list(PIECE_BREAKS))
 _FOLDED = np.where(_IS_BREAK, ord(" "), list(bytes(range(256)).lower())).astype(np.uint8)
-_SUFFIXES_AT_ONCE = 1 << 19
+_SUFFIXES_AT_ONCE = 200_000
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
