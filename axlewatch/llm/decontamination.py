@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from axlewatch.llm.joins import join_listed
 from axlewatch.llm.positional_index import (
     DOCUMENT,
-    document_lengths,
+    PositionalIndex,
     find_phrases,
     read_index,
     write_index,
@@ -41,10 +41,13 @@ def find_contamination(
 
     With ``slack``, words may stand that far from their place. Returns one row per input row:
     ``doc_id``, ``n_words``, the sorted ``item_ids`` found, and ``spans``, the ``first`` and
-    ``last`` word (from 0) of each stretch that occurrences cover. Rows that share an id or have
-    none are each judged by their own text. A null text has no words. An item without an id gives
-    spans but is not listed, and a repeated item is listed once. Texts are read whole, other columns
-    are ignored, no documents give no rows, and an empty benchmark gives no spans.
+    ``last`` word (from 0) of each stretch that occurrences cover. ``exact_item_ids`` and
+    ``exact_spans`` are the same for the occurrences that need no slack.
+
+    Rows that share an id or have none are each judged by their own text. A null text has no words.
+    An item without an id gives spans but is not listed, and a repeated item is listed once. Texts
+    are read whole, other columns are ignored, no documents give no rows, and an empty benchmark
+    gives no spans.
     """
     return _overlaps(documents, benchmark, width, slack).drop("text_hash")
 
@@ -62,37 +65,41 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, width: int, slack: int
     spark = documents.sparkSession
 
     def search() -> DataFrame:
-        path = f"{scratch_folder(spark, 'index')}/postings"
-        write_index(documents, path)
+        path = f"{scratch_folder(spark, 'index')}/tables"
+        # One search for thousands of terms reads every page, in whatever order they lie.
+        write_index(documents, path, by_term=False)
         return contamination_in_index(read_index(spark, path), benchmark, width, slack)
 
     return staged_result(spark, search, "overlaps")
 
 
 def contamination_in_index(
-    postings: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slack: int = 0
+    index: PositionalIndex, benchmark: DataFrame, width: int = WINDOW_WORDS, slack: int = 0
 ) -> DataFrame:
     """:func:`find_contamination`, plus ``text_hash``, from an index kept for many benchmarks."""
     windows = staged(benchmark_windows(benchmark, width), "windows")
-    found = staged(find_phrases(postings, windows, slack), "occurrences")
+    found = staged(find_phrases(index, windows, slack), "occurrences")
     document = F.struct(*DOCUMENT).alias("document")
-    items = (
-        found.select(document, "phrase")
-        .distinct()
-        .join(windows, "phrase")
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
-    hits = _spans(found.select(document, "first", "last")).join(items, "document")
-    return (
-        document_lengths(postings)
-        .select(document, "n_words")
-        .join(staged(hits, "hits"), "document", "left")
-        .select(
-            "document.*",
-            "n_words",
-            *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")),
+
+    def hits(occurrences: DataFrame) -> DataFrame:
+        items = (
+            occurrences.select(document, "phrase")
+            .distinct()
+            .join(windows, "phrase")
+            .groupBy("document")
+            .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
+        spans = _spans(occurrences.select(document, "first", "last"))
+        return staged(items.join(spans, "document"), "hits")
+
+    near = hits(found)
+    exact = hits(found.where("exact")) if slack else near
+    lists = ["item_ids", "spans", "exact_item_ids", "exact_spans"]
+    return (
+        index.lengths.select(document, "n_words")
+        .join(near, "document", "left")
+        .join(exact.toDF("document", *lists[2:]), "document", "left")
+        .select("document.*", "n_words", *(F.coalesce(n, F.array()).alias(n) for n in lists))
     )
 
 

@@ -1,14 +1,18 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
 The index is partitioned by document: each file holds the postings of some documents, so building it
-needs no shuffle, and the list of the commonest word is spread over all files. A search asks for
-thousands of lists at once and draws them from the term column in one scan, so the files need no
-sort by term either. Everything runs as DataFrame operations.
+needs no shuffle of them, and the list of the commonest word is spread over all files. Within a file
+they are sorted by *shelf*, a hash of the term, so a term's list is one stretch of each file and
+Parquet's page index leads straight to it. Everything runs as DataFrame operations.
 """
 
+from itertools import batched
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlewatch.functions.rows import any_of
 from axlewatch.llm.joins import broadcast_if_small, likely_among
 from axlewatch.llm.text import text_hash, text_or_empty, words_of
 from axlewatch.sources.files import literal_path
@@ -18,38 +22,73 @@ DOCUMENT = ("doc_id", "text_hash")
 
 # No word is empty, so this term can mark the end of each document, and thereby its length.
 _END = ""
-# Terms are too many for a dictionary, and rising positions compress better without one.
+_SHELVES = 1 << 20
+# More shelves than this lie on nearly every page of a file, so naming them would skip nothing.
+_NAMED_SHELVES = 200
+# Spark hands Parquet a longer list of values in a form by which it skips no page between them.
+_SHELVES_PER_LIST = 10
+# Terms and shelves are too many for a dictionary, and rising positions compress better without one.
 _INDEX_FORMAT = {
     "compression": "zstd",
     "parquet.block.size": str(16 * 1024 * 1024),
     "parquet.enable.dictionary#term": "false",
+    "parquet.enable.dictionary#shelf": "false",
     "parquet.enable.dictionary#position": "false",
 }
 
 
-def write_index(documents: DataFrame, path: str) -> None:
-    """Store ``term``, ``doc_id``, ``text_hash`` and ``position`` of every word in a new folder."""
+class PositionalIndex(NamedTuple):
+    """The stored tables of an index.
+
+    ``postings`` has ``term``, ``doc_id``, ``text_hash`` and ``position`` of every word, ``terms``
+    each term's ``count``, and ``lengths`` the ``n_words`` of every indexed row, even of none.
+    """
+
+    postings: DataFrame
+    terms: DataFrame
+    lengths: DataFrame
+
+    def lists_of(self, terms: DataFrame) -> DataFrame:
+        """The postings of each ``term`` of a stored table, and by chance those of a few others."""
+        shelves = [row[0] for row in terms.select(_shelf()).distinct().take(_NAMED_SHELVES + 1)]
+        if len(shelves) > _NAMED_SHELVES or "shelf" not in self.postings.columns:
+            return likely_among(self.postings, ["term"], terms).drop("shelf")
+        is_named = (F.col("shelf").isin(*some) for some in batched(shelves, _SHELVES_PER_LIST))
+        return self.postings.where(any_of(is_named)).drop("shelf")
+
+
+def _shelf() -> Column:
+    return F.hash("term").bitwiseAND(_SHELVES - 1)
+
+
+def write_index(documents: DataFrame, path: str, by_term: bool = True) -> None:
+    """Store the :class:`PositionalIndex` of all texts in a new folder.
+
+    The sort takes whatever memory a task is allowed, and pays off when few terms are looked up at a
+    time. Without ``by_term`` the postings stay in reading order, which changes no result.
+    """
     terms = F.concat(words_of(text_or_empty()), F.array(F.lit(_END)))
-    (
+    read = (
         documents.select("doc_id", text_hash().alias("text_hash"), terms.alias("terms"))
         .select(*DOCUMENT, F.posexplode_outer("terms").alias("position", "term"))
-        .write.options(**_INDEX_FORMAT)
-        .parquet(path)
     )
+    shelved = read.withColumn("shelf", _shelf()).sortWithinPartitions("shelf") if by_term else read
+    shelved.write.options(**_INDEX_FORMAT).parquet(f"{path}/postings")
 
+    postings = documents.sparkSession.read.parquet(literal_path(f"{path}/postings"))
+    postings.groupBy("term").count().write.parquet(f"{path}/terms", compression="zstd")
+    ends = postings.where(F.col("term") == _END)
+    lengths = ends.select(*DOCUMENT, F.col("position").cast("long").alias("n_words"))
+    lengths.write.parquet(f"{path}/lengths", compression="zstd")
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """The postings that :func:`write_index` stored."""
-    return spark.read.parquet(literal_path(path))
 
+def read_index(spark: SparkSession, path: str) -> PositionalIndex:
+    """The index that :func:`write_index` stored."""
+    names = PositionalIndex._fields
+    return PositionalIndex(*(spark.read.parquet(literal_path(f"{path}/{name}")) for name in names))
 
-def document_lengths(postings: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``n_words`` of every indexed row, with or without words."""
-    ends = postings.where(F.col("term") == _END)
-    return ends.select(*DOCUMENT, F.col("position").cast("long").alias("n_words"))
 
-
-def find_phrases(postings: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFrame:
+def find_phrases(index: PositionalIndex, phrases: DataFrame, slack: int = 0) -> DataFrame:
     """Every occurrence of each distinct ``phrase``, a string of terms joined by single spaces.
 
     An occurrence is a posting of the phrase's rarest term around which every other term stands at
@@ -60,33 +99,26 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slack: int = 0) -> Dat
     The lists of the two rarest terms are intersected first. Lists of the commoner terms are then
     only needed for the documents that remain.
     """
-    plans = _plans(postings, phrases)
-    shift = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
+    plans = _plans(index, phrases)
     pair = ["term", "partner", "gap"]
 
     pairs = staged(plans.select(*pair).distinct(), "rare-pairs")
-    anchors = (
-        likely_among(postings, ["term"], pairs.select("term"))
-        .join(broadcast_if_small(pairs), "term")
-        .withColumn("shift", shift)
-    )
-    partners = likely_among(postings, ["term"], pairs.select("partner"))
-    paired = _found_in(partners, anchors, F.col("partner"), F.expr("position + gap + shift"))
-    paired = staged(paired.drop("shift").distinct(), "anchors")
+    anchors = index.lists_of(pairs.select("term")).join(broadcast_if_small(pairs), "term")
+    partners = index.lists_of(pairs.selectExpr("partner AS term"))
+    paired = _found_in(partners, anchors, "partner", slack).drop("place", "shift")
+    paired = staged(paired.distinct(), "anchors")
 
     expected = (
         paired.join(plans, pair)
-        .select(*DOCUMENT, "phrase", "position", F.size("terms").alias("length"), "terms")
+        .select(*DOCUMENT, "plan", "position", F.size("terms").alias("length"), "terms")
         .select("*", F.inline("terms"))
         .drop("terms")
-        .withColumn("shift", shift)
-        .withColumn("place", F.expr("position + gap + shift"))
     )
-    nearby = likely_among(postings, DOCUMENT, paired.select(*DOCUMENT))
-    nearby = likely_among(nearby, ["term"], plans.select(F.explode("terms.term")))
-    found = _found_in(nearby, expected, F.col("term"), F.col("place"))
+    nearby = index.lists_of(plans.select(F.explode("terms.term").alias("term")))
+    nearby = likely_among(nearby, DOCUMENT, paired.select(*DOCUMENT))
+    found = _found_in(nearby, expected, "term", slack)
 
-    occurrence = [*DOCUMENT, "phrase", "position", "length"]
+    occurrence = [*DOCUMENT, "plan", "position", "length"]
     if slack:
         nearest = F.min_by(F.struct("place", "shift"), F.struct(F.abs("shift"), "shift"))
         found = found.groupBy(*occurrence, "gap").agg(nearest.alias("nearest"))
@@ -100,15 +132,16 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slack: int = 0) -> Dat
             F.bool_and(F.col("shift") == 0).alias("exact"),
         )
         .where("matched = length")
+        .join(plans.select("plan", "phrase"), "plan")
         .select(*DOCUMENT, "phrase", "first", "last", "exact")
     )
 
 
-def _plans(postings: DataFrame, phrases: DataFrame) -> DataFrame:
+def _plans(index: PositionalIndex, phrases: DataFrame) -> DataFrame:
     """Each phrase's rarest ``term``, the next rarest ``partner``, and the ``gap`` between them.
 
-    ``terms`` lists all terms with their gap from the rarest. A phrase with a term that the corpus
-    lacks gets no plan.
+    ``terms`` lists all terms with their gap from the rarest, and ``plan`` is a number that stands
+    in for the phrase. A phrase with a term that the corpus lacks gets no plan.
     """
     terms = (
         phrases.where(F.col("phrase") != "")
@@ -116,7 +149,7 @@ def _plans(postings: DataFrame, phrases: DataFrame) -> DataFrame:
         .distinct()
         .select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "term"))
     )
-    counts = likely_among(postings, ["term"], terms.select("term")).groupBy("term").count()
+    counts = likely_among(index.terms, ["term"], terms.select("term"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
     gaps = "transform(ranked, t -> struct(t.term AS term, t.offset - ranked[0].offset AS gap))"
     plans = (
@@ -130,16 +163,21 @@ def _plans(postings: DataFrame, phrases: DataFrame) -> DataFrame:
             "phrase", "terms", "terms[0].term AS term", "second.term AS partner", "second.gap"
         )
     )
-    return staged(plans, "phrase-plans")
+    return staged(plans.withColumn("plan", F.monotonically_increasing_id()), "phrase-plans")
+
 
+def _found_in(postings: DataFrame, probes: DataFrame, term: str, slack: int) -> DataFrame:
+    """The probes whose document has their ``term`` within ``slack`` of ``position + gap``.
 
-def _found_in(postings: DataFrame, probes: DataFrame, term: Column, position: Column) -> DataFrame:
-    """The probes whose document has ``term`` at ``position``."""
+    Each comes with the ``place`` where it has, and the ``shift`` of that from the proper one.
+    """
     posted = postings.select(*(F.col(name).alias(f"posted_{name}") for name in postings.columns))
+    shift = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
+    placed = probes.withColumn("shift", shift).withColumn("place", F.expr("position + gap + shift"))
     is_posted = [
         F.col("doc_id").eqNullSafe(F.col("posted_doc_id")),
         F.col("text_hash") == F.col("posted_text_hash"),
-        position == F.col("posted_position"),
-        term == F.col("posted_term"),
+        F.col("place") == F.col("posted_position"),
+        F.col(term) == F.col("posted_term"),
     ]
-    return probes.join(posted, is_posted, "left_semi")
+    return placed.join(posted, is_posted, "left_semi")

@@ -188,17 +188,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of which benchmark items."""
-    found = find_contamination(
-        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), width=10
-    )
-    return found.select(
+    """How many words of each document lie in ten-word windows of which benchmark items.
+
+    ``n_near_items`` also counts the items of which a window is there with its words at most one
+    place off, as when a word was put in or two were swapped.
+    """
+    documents, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    covered = "aggregate(exact_spans, 0L, (n, span) -> n + span.last - span.first + 1)"
+    return find_contamination(documents, benchmark, width=10, slack=1).select(
         "doc_id",
         "n_words",
-        F.expr("aggregate(spans, 0L, (n, span) -> n + span.last - span.first + 1)").alias("n_hit"),
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(_listed(F.col("item_ids").cast("array<string>")), 256).alias("items_sha256"),
-        (F.size("spans") > 0).alias("contaminated"),
+        F.expr(covered).alias("n_hit"),
+        F.size("exact_item_ids").cast("long").alias("n_items"),
+        F.sha2(_listed(F.col("exact_item_ids").cast("array<string>")), 256).alias("items_sha256"),
+        (F.size("exact_spans") > 0).alias("contaminated"),
+        F.size("item_ids").cast("long").alias("n_near_items"),
     )
 
 
@@ -220,9 +224,26 @@ windows AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS listed
     FROM hit_words GROUP BY doc_id
+), postings AS (
+    SELECT doc_id, unnest(words) AS term, generate_subscripts(words, 1) AS place FROM texts
+), rarest AS (
+    SELECT item_id, phrase, unnest(min(struct_pack(uses, term, lead)))
+    FROM (SELECT *, unnest(phrase) AS term, generate_subscripts(phrase, 1) AS lead FROM windows)
+    JOIN (SELECT term, count(*) AS uses FROM postings GROUP BY term) USING (term)
+    GROUP BY item_id, phrase
+), probes AS (
+    SELECT doc_id, item_id, phrase, place AS anchor, unnest(phrase) AS wanted,
+           place - lead + generate_subscripts(phrase, 1) AS proper
+    FROM rarest JOIN postings USING (term)
+), near AS (
+    SELECT doc_id AS near_id, item_id
+    FROM probes q SEMI JOIN postings p
+    ON p.doc_id = q.doc_id AND term = wanted AND place BETWEEN proper - 1 AND proper + 1
+    GROUP BY doc_id, item_id, phrase, anchor HAVING count(*) = len(phrase)
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
-       sha256(coalesce(listed, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+       sha256(coalesce(listed, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated,
+       (SELECT count(DISTINCT item_id) FROM near WHERE near_id = doc_id) AS n_near_items
 FROM texts LEFT JOIN hits USING (doc_id)
 """
 

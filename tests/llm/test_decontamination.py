@@ -64,12 +64,29 @@ def test_proximity_allows_words_near_their_place(spark, tmp_path):
         (5, "the quick brown dog the quick brown"),
     ]
     write_index(documents(spark, rows), str(tmp_path / "index"))
-    postings = read_index(spark, str(tmp_path / "index"))
+    index = read_index(spark, str(tmp_path / "index"))
     phrases = frame(spark, [("the quick brown fox",), (None,)], phrase=pa.string())
-    found = find_phrases(postings, phrases, slack=1).select("doc_id", "first", "last", "exact")
+    found = find_phrases(index, phrases, slack=1).select("doc_id", "first", "last", "exact")
     assert in_any_order(found) == [(1, 0, 3, True), (2, 1, 5, False), (3, 0, 3, False)]
 
 
+def test_exact_matches_are_told_from_near_ones(spark):
+    rows = documents(spark, [(1, "a b c d"), (2, "a b x c d"), (3, "a x x b x x c d")])
+    found = find_contamination(rows, benchmark_of(spark, [(7, "a b c d")]), slack=1)
+    listed = found.selectExpr("doc_id", "item_ids", "exact_item_ids", "size(exact_spans)")
+    assert in_any_order(listed) == [(1, [7], [7], 1), (2, [7], [], 0), (3, [], [], 0)]
+
+
+def test_the_list_of_a_rare_term_is_fetched_without_reading_most_postings(spark, tmp_path):
+    words = [f"w{number % 5_000}" for number in range(400_000)]
+    write_index(documents(spark, [(1, " ".join([*words, "rare"]))]), str(tmp_path / "index"))
+    index = read_index(spark, str(tmp_path / "index"))
+    found = index.lists_of(frame(spark, [("rare",)], term=pa.string())).select("term", "position")
+    assert found.collect() == [("rare", len(words))]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= len(words) / 10
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark_of(spark, [(1, "a")])).collect() == []
     assert drop_contaminated(documents(spark, [(1, "a")]), benchmark_of(spark, [])).count() == 1
