@@ -27,6 +27,13 @@ def from_cp1252(content: Column) -> Column:
     return F.when(is_ascii, content.cast("string")).otherwise(F.translate(text, read, meant))
 
 
+def lower_cp1252(text: Column) -> Column:
+    """cp1252 text in lower case. Spark's ``lower`` takes seconds to load its Unicode tables."""
+    letters = bytes(range(256)).decode("cp1252", "ignore")
+    capitals = "".join(letter for letter in letters if letter != letter.lower())
+    return F.translate(text, capitals, capitals.lower())
+
+
 def has_quotes(line: Column) -> Column:
     return line.contains('"')
 

@@ -178,7 +178,8 @@ def _splitter(blocks: DataFrame) -> FieldSplitter:
 
 def _names(splitter: FieldSplitter) -> Column:
     is_header = comma_count(F.col("header")) < MAX_COLUMNS
-    return F.when(is_header, splitter.fields(F.lower("header"))).otherwise(F.array())
+    names = splitter.fields(csv_text.lower_cp1252(F.col("header")))
+    return F.when(is_header, names).otherwise(F.array())
 
 
 def _layouts(blocks: DataFrame, splitter: FieldSplitter) -> DataFrame:
