@@ -29,8 +29,10 @@ def matching_blocks(
     """Every block that holds at least ``threshold`` of the distinct words of a template.
 
     Templates are pairs of label and text; one without words matches nothing. Returns ``doc_id``,
-    ``block`` and ``template`` (both counted from 0), ``label``, ``overlap`` and ``containment``.
-    A repeated row repeats its matches, and a null or empty text has none.
+    ``block`` and ``template`` (both counted from 0), ``label``, ``overlap``, ``containment`` and
+    ``wording``. The last is the share of the template's distinct pairs of neighbouring words that
+    are neighbours in the block too, or 1 for a template of one word. It tells a notice from words
+    that met by chance. A repeated row repeats its matches, and a null or empty text has none.
     """
     matches = _join_templates(_read(documents, templates, {}), templates, threshold)
     return matches.drop("row", "shared", "uses")
@@ -46,20 +48,21 @@ def scan_licenses(
 
     Returns one row per input row: ``doc_id``, ``n_words`` and two sorted lists, which are empty for
     a null or empty text. ``mentions`` has the ``word`` (from 0) and ``label`` of every place where
-    the words of a name follow each other. ``notices`` has the ``block``, ``label`` and
-    ``containment`` of every template that a block matches, unless better matches account for all of
-    its words there, as an LGPL notice does for those of the GPL. Better means more contained, then
+    the words of a name follow each other. ``notices`` has the ``block``, ``label``, ``containment``
+    and ``wording`` of all :func:`matching_blocks`, unless better matches account for all of one's
+    words there, as an LGPL notice does for those of the GPL. Better means more contained, then
     longer, then earlier. Texts are read whole. Null and repeated ids pass through, other columns
     are ignored, and an empty table gives no rows.
     """
     read = _read(documents, templates, names)
-    match = F.struct("containment", "overlap", -F.col("template"), "label", "shared", "uses")
+    merit = ["containment", "overlap", -F.col("template")]
+    match = F.struct(*merit, "label", "wording", "shared", "uses")
     notices = (
         _join_templates(read, templates, threshold)
         .groupBy("row", "block")
         .agg(F.sort_array(F.collect_list(match), asc=False).alias("matches"))
         .select("row", "block", F.inline(_unexplained(F.col("matches"))))
-        .select("row", F.struct("block", "label", "containment").alias("notice"))
+        .select("row", F.struct("block", "label", "containment", "wording").alias("notice"))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list("notice")).alias("notices"))
     )
@@ -94,12 +97,18 @@ def _unexplained(matches: Column) -> Column:
 
 
 def _read(documents: DataFrame, templates: Templates, names: Mapping[str, str]) -> DataFrame:
-    """Number the rows, find the names, and reduce each block to its template words."""
+    """Number the rows, find the names, and reduce each block to its template words.
+
+    One empty word stands for the other words that follow a template word.
+    """
     vocabulary = sorted({word for _, text in templates for word in words_of_constant(text)})
     blocks = F.transform(F.split(text_or_empty(), BLOCK_BREAK), words_of)
 
-    def template_words(block: Column) -> Column:
-        return F.filter(block, lambda word: word.isin(vocabulary))
+    def blanked(block: Column) -> Column:
+        return F.transform(block, lambda word: F.when(word.isin(vocabulary), word).otherwise(""))
+
+    def squeezed(block: Column) -> Column:
+        return F.filter(block, lambda word, index: (word != "") | (F.get(block, index - 1) != ""))
 
     rows = (
         documents.select("doc_id", blocks.alias("blocks"))
@@ -109,7 +118,7 @@ def _read(documents: DataFrame, templates: Templates, names: Mapping[str, str])
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             _mentions(F.col("words"), names).alias("mentions"),
-            F.transform("blocks", template_words).alias("blocks"),
+            F.transform(F.transform("blocks", blanked), squeezed).alias("blocks"),
         )
     )
     return staged(rows, "license-blocks")
@@ -138,6 +147,12 @@ def _rarest_first(blocks: DataFrame, vocabulary: set[str]) -> list[str]:
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
+def _word_pairs(template: str) -> list[str]:
+    """The distinct pairs of neighbouring words, or the only word, each between spaces."""
+    words = words_of_constant(template)
+    return sorted({f" {' '.join(words[at : at + 2])} " for at in range(max(len(words) - 1, 1))})
+
+
 def _join_templates(read: DataFrame, templates: Templates, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the containment threshold must be above 0 and at most 1")
@@ -147,15 +162,16 @@ def _join_templates(read: DataFrame, templates: Templates, threshold: float) ->
 
     # Prefix filter: a block that lacks all of a template's rarest words cannot reach the overlap.
     entries = []
-    for number, ((label, _), members) in enumerate(zip(templates, sets, strict=True)):
+    for number, ((label, text), members) in enumerate(zip(templates, sets, strict=True)):
         wanted = [word for word in order if word in members]
         needed = math.ceil(Fraction(str(threshold)) * len(wanted))
         for place, word in enumerate(wanted[: len(wanted) - needed + 1]):
-            entries.append((word, place, number, label, wanted, needed))
+            entries.append((word, place, number, label, wanted, needed, _word_pairs(text)))
     prefixes = literal_table(
         read.sparkSession,
         entries,
-        "word string, place int, template int, label string, wanted array<string>, needed int",
+        "word string, place int, template int, label string, wanted array<string>, needed int, "
+        "pairs array<string>",
     )
     prefix_words = sorted({entry[0] for entry in entries})
     probes = (
@@ -171,6 +187,9 @@ def _join_templates(read: DataFrame, templates: Templates, threshold: float) ->
     def uses(word: Column) -> Column:
         return F.size("written") - F.size(F.array_remove("written", word))
 
+    line = F.concat(F.lit(" "), F.array_join("written", " "), F.lit(" "))
+    kept_pairs = F.filter("pairs", lambda pair: line.contains(pair))
+
     return (
         probes.join(F.broadcast(prefixes), "word")
         .where(long_enough & enough_left)
@@ -184,6 +203,7 @@ def _join_templates(read: DataFrame, templates: Templates, threshold: float) ->
             "label",
             F.size(shared).alias("overlap"),
             (F.size(shared) / F.size("wanted")).alias("containment"),
+            (F.size(kept_pairs) / F.size("pairs")).alias("wording"),
             shared.alias("shared"),
             F.transform(shared, uses).alias("uses"),
         )

@@ -77,8 +77,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names (``base_labels``) or also has a notice of (``labels``).
 
-    ``score`` is the containment of the best notice, and 0 without one.
+    ``score`` is the highest product of a notice's containment and wording, and 0 without a notice.
     """
+    scores = F.transform("notices", lambda notice: notice["containment"] * notice["wording"])
     return scan_licenses(table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
@@ -87,7 +88,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max("mentions.word").alias("last_word"),
         _listed(F.col("mentions.label")).alias("base_labels"),
         _listed(F.concat("mentions.label", "notices.label")).alias("labels"),
-        F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("score"),
+        F.coalesce(F.array_max(scores), F.lit(0.0)).alias("score"),
     )
 
 

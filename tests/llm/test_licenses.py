@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 
@@ -13,6 +13,11 @@ from axlewatch.queries.inputs import table
 from tests.llm.corpus import documents, in_any_order, runs_python, words_in
 
 
+def wording(block: str, template: str) -> float:
+    pairs = set(pairwise(template.split()))
+    return len(pairs & set(pairwise(block.split()))) / len(pairs) if pairs else 1.0
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
 def test_the_filters_lose_no_match(spark, threshold):
     chance = random.Random(3)
@@ -24,7 +29,7 @@ def test_the_filters_lose_no_match(spark, threshold):
     templates = [(f"label {number}", line(12)) for number in range(15)]
     texts = [[line(30) for _ in range(3)] for _ in range(60)]
     expected = [
-        (doc_id, place, number, len(shared))
+        (doc_id, place, number, len(shared), wording(block, template))
         for doc_id, blocks in enumerate(texts)
         for place, block in enumerate(blocks)
         for number, (_, template) in enumerate(templates)
@@ -33,7 +38,7 @@ def test_the_filters_lose_no_match(spark, threshold):
     ]
     rows = documents(spark, enumerate(map(".\n".join, texts)))
     found = matching_blocks(rows, templates, threshold)
-    assert in_any_order(found.select("doc_id", "block", "template", "overlap")) == (
+    assert in_any_order(found.select("doc_id", "block", "template", "overlap", "wording")) == (
         in_any_order(expected)
     )
 
@@ -41,13 +46,24 @@ def test_the_filters_lose_no_match(spark, threshold):
 def test_each_notice_gets_its_own_label(spark):
     rows = documents(spark, enumerate(text for _, text in LICENSE_NOTICES))
     found = scan_licenses(rows).orderBy("doc_id").collect()
-    assert [row.notices for row in found] == [[(0, label, 1.0)] for label, _ in LICENSE_NOTICES]
+    assert [row.notices for row in found] == [[(0, label, 1, 1)] for label, _ in LICENSE_NOTICES]
+
+
+def test_the_score_tells_a_notice_from_its_scattered_words(spark, tmp_path):
+    texts = [
+        "Copyright 2024, all rights reserved worldwide.",
+        "All rights were reserved.",
+        "All seats were reserved, and the crew knew their rights.",
+    ]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = license_labels(spark, str(tmp_path)).orderBy("doc_id").select("labels", "score")
+    assert found.collect() == [("all-rights-reserved", score) for score in (1.0, 0.5, 0.0)]
 
 
 def test_two_notices_on_one_line_both_count(spark):
     line = "Licensed under CC BY-NC 4.0. Licensed under the Apache License, Version 2.0."
     (found,) = scan_licenses(documents(spark, [(1, line)])).collect()
-    assert found.notices == [(0, "apache", 1.0), (0, "cc-by-nc", 1.0)]
+    assert found.notices == [(0, "apache", 1.0, 1.0), (0, "cc-by-nc", 1.0, 1.0)]
 
 
 def test_any_two_notices_in_a_block_give_just_their_labels(spark):
@@ -85,8 +101,8 @@ def test_names_notices_and_odd_rows(spark):
     assert not runs_python(found)
     assert in_any_order(found) == [
         (1, 8, [(0, "cc-by"), (2, "cc-by"), (4, "mit")], []),
-        (2, 12, [], [(1, "unlicense", 10 / 11)]),
-        (2, 12, [], [(1, "unlicense", 10 / 11)]),
+        (2, 12, [], [(1, "unlicense", 10 / 11, 8 / 10)]),
+        (2, 12, [], [(1, "unlicense", 10 / 11, 8 / 10)]),
         (3, 0, [], []),
         (4, 0, [], []),
         (None, 200_002, [(200_000, "apache")], []),
