@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlewatch.functions import csv_text
+from axlewatch.functions.concurrency import concurrently
 from axlewatch.functions.csv_text import FieldSplitter, comma_count, has_quotes
 from axlewatch.functions.numeric import finite_sql
 from axlewatch.functions.time_formats import ISO, as_time
@@ -43,6 +44,11 @@ from axlewatch.sources.scratch import staged
 # Spark's own limit for CSV. A wider first line is no header, and gets its file rejected.
 MAX_COLUMNS = 20_480
 
+# Fewer lines are parsed sooner than they could be handed to another task.
+_LEAST_SHARE = 2_000
+# The low bits of a line's place number the rows of the task that read it.
+_ROW_BITS = 33
+
 _BLOCK = ["file_path", "block"]
 _KEYS = ("locoid", "devicetime", "faultnum")
 
@@ -104,12 +110,14 @@ def stored_lines(lines: DataFrame) -> DataFrame:
 def records_of(lines: DataFrame, time_formats: Sequence[str] = (ISO,)) -> DataFrame:
     """The records in :func:`stored_lines`."""
     blocks = _surveyed_blocks(lines)
-    splitter = _splitter(blocks)
+    splitter, shared = concurrently(
+        lines.sparkSession, lambda: _splitter(blocks), lambda: _shared_evenly(lines, blocks)
+    )
     layouts = staged(_layouts(blocks, splitter), "layouts")
     blocks = blocks.select(*_BLOCK, "opens_file", "first_place", "first_no", "header_no", "layout")
 
     def bound(described: DataFrame) -> DataFrame:
-        return _bound(_numbered(lines, described).join(layouts, "layout"), splitter)
+        return _bound(_numbered(shared, described).join(layouts, "layout"), splitter)
 
     if len(time_formats) == 1:
         return _validated(bound(blocks).withColumn("format_no", F.lit(0)), time_formats)
@@ -167,6 +175,19 @@ def _surveyed_blocks(lines: DataFrame) -> DataFrame:
     return staged(headed.withColumn("layout", F.xxhash64("header")).drop("opening"), "blocks")
 
 
+def _shared_evenly(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines, dealt to all cores if one task read over twice a core's share of them.
+
+    Spark packs the largest logs into one task, and parsing costs far more than reading. A delivery
+    that keeps all cores busy by itself is not shuffled.
+    """
+    tasks = blocks.groupBy(F.shiftright("first_place", _ROW_BITS)).agg(F.sum("lines").alias("read"))
+    most, total = (count or 0 for count in tasks.agg(F.max("read"), F.sum("read")).first())
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    is_uneven = most > 2 * max(total / cores, _LEAST_SHARE)
+    return lines.repartition(cores, "place") if is_uneven else lines
+
+
 def _splitter(blocks: DataFrame) -> FieldSplitter:
     """A splitter with just enough room for the logs that use quotes."""
     width = comma_count(F.col("header")) + 1

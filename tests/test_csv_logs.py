@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 from datetime import datetime
 from itertools import product
 
@@ -97,6 +98,16 @@ def test_lines_keep_their_numbers_wherever_a_log_is_split(read_logs):
     assert tuples(records, "file_path", "line_no", "line") == sorted(expected)
 
 
+def test_no_task_parses_much_more_than_its_share_of_a_large_log(spark, tmp_path):
+    dump = "\n".join([HEADER, *(f"{line_no},,0" for line_no in range(2, 20_002))])
+    folder = write_logs(tmp_path / "drop", {"dump.csv": dump.encode(), "bare.csv": HEADER.encode()})
+    records = LogFolder(spark, folder).read().where("line_no > 0")
+    parsed = records.select("line_no", "locoid", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in parsed) == [(number, number) for number in range(2, 20_002)]
+    share = len(parsed) / spark.sparkContext.defaultParallelism
+    assert max(Counter(row.task for row in parsed).values()) <= 2 * share
+
+
 def test_a_first_line_too_wide_for_a_header_fails_alone(spark, tmp_path):
     # Made up for the test: a log whose lines end in bare carriage returns, and so are all one.
     fused = f"{HEADER}\r" + '"1","","0"\r' * MAX_COLUMNS
