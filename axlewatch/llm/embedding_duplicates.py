@@ -113,12 +113,15 @@ def _crowd_partners(crowds: DataFrame, settings: SortedPasses) -> DataFrame:
     crowds = crowds.join(sizes, "component")
     own = "IF(in_core, rim_blocks + pmod(draw, core_blocks), pmod(draw, rim_blocks))"
     others = "sequence(0L, rim_blocks + IF(in_core, 0, core_blocks) - 1)"
+    # The join may leave a whole crowd in one task, and grouping alone would keep its tiles there.
     compared = (
         crowds.where("rim_blocks > 0")
+        .repartition("point")
         .withColumn("draw", F.xxhash64("point"))
         .selectExpr("*", f"{own} AS block", f"explode({others}) AS other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("component", "low", "high", "block", "point", "weight", "vector")
+        .repartition("component", "low", "high")
         .groupBy("component", "low", "high")
         .applyInArrow(
             lambda rows: _partners_in_tile(rows.sort_by("block"), settings.threshold),

@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from axlewatch.llm.embedding_duplicates import embedding_groups
+from axlewatch.llm.embedding_duplicates import _crowd_partners, embedding_groups
 from axlewatch.llm.sorted_passes import SortedPasses, neighbour_links
 from tests.llm.corpus import frame, in_any_order, with_clashes
 
@@ -63,6 +64,17 @@ def test_crowds_larger_than_a_window_have_all_their_links_counted(spark):
     assert np.array_equal(found, all_pairs(vectors))
 
 
+def test_the_tiles_of_one_crowd_are_shared_among_tasks(spark, planned_as_large):
+    vectors = turned(np.random.default_rng(2), np.ones((200, 16)), 0.975)
+    rows = [(0, point, 1, vector) for point, vector in enumerate(vectors.tolist())]
+    kinds = dict.fromkeys(["component", "point", "weight"], pa.int64())
+    crowd = frame(spark, rows, **kinds, vector=pa.list_(pa.float64()))
+    counted = _crowd_partners(crowd, SortedPasses(window=2)).select("*", F.spark_partition_id())
+    points, partners, tasks = np.array(counted.collect()).T
+    assert np.array_equal(np.bincount(points, partners), all_pairs(vectors)[:, 1])
+    assert np.bincount(tasks).max() < len(tasks) / 3
+
+
 def test_a_pass_compares_exactly_a_window_and_lists_no_pairs_of_a_crowd(spark):
     rows = [(n, n, [1.0, n / 1e6]) for n in range(500)]
     kinds = {"point": pa.int64(), "tie_break": pa.int64(), "vector": pa.list_(pa.float64())}
