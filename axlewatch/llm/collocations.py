@@ -11,6 +11,8 @@ from axlewatch.sources.scratch import staged
 
 FULL_SCORE = 1_000_000
 
+_FIGURES = ("phrase", "a", "l", "r", "n", "score")
+
 
 @dataclass(frozen=True)
 class CollocationSettings:
@@ -42,11 +44,12 @@ def mine_collocations(
         documents, settings.max_words, settings.min_count, settings.leaves_per_group
     )
     counts = staged(counts, "phrase-counts")
-    scored, wanted = score_collocations(counts, settings), settings.per_language
+    scored, wanted = _weakest_cuts(counts, settings), settings.per_language
     # One language may have most phrases, so they first compete in heats as large as the final.
     heats = math.isqrt(counts.count() // wanted) + 1
     finalists = _best(scored, wanted, "lang", F.pmod(F.xxhash64("phrase"), F.lit(heats)))
-    return _best(finalists, wanted, "lang").select("lang", "rank", *scored.columns[1:])
+    # Joined any earlier, the totals would gather all heats of a language in one task.
+    return _with_totals(_best(finalists, wanted, "lang"), counts).select("lang", "rank", *_FIGURES)
 
 
 def score_collocations(
@@ -58,6 +61,14 @@ def score_collocations(
     the words of its ``lang``. ``score`` is the Dice coefficient ``2a / (l + r)`` in whole
     millionths. Of cuts with the same score the leftmost counts. All arithmetic is exact.
     """
+    return _with_totals(_weakest_cuts(counts, settings), counts).select("lang", *_FIGURES)
+
+
+def _with_totals(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    return phrases.join(counts.where("length = 0").selectExpr("lang", "count AS n"), "lang")
+
+
+def _weakest_cuts(counts: DataFrame, settings: CollocationSettings) -> DataFrame:
     candidates = counts.where("length >= 2").select(
         "lang", "phrase", "length", F.col("count").alias("a"), F.split("phrase", " ").alias("words")
     )
@@ -75,8 +86,7 @@ def score_collocations(
         .join(counted("right", "r"), ["lang", "right"])
         .groupBy("lang", "phrase", "a")
         .agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest"))
-        .join(counts.where("length = 0").selectExpr("lang", "count AS n"), "lang")
-        .select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
+        .select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
     )
 
 

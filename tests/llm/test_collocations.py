@@ -108,6 +108,13 @@ def test_the_best_collocations_are_those_of_brute_force(spark, rows):
     assert in_any_order(found) == in_any_order(best_collocations(rows, 3, 25))
 
 
+def test_the_heats_of_one_language_are_shared_among_tasks(spark, rows, planned_as_large):
+    found = mine_collocations(corpus(spark, rows), CollocationSettings(min_count=3, per_language=5))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(lang#\d+, _w\d+#", plan)
+    assert in_any_order(found) == in_any_order(best_collocations(rows, 3, 5))
+
+
 def test_ties_between_cuts_and_the_limit_for_fragments_hold_beyond_64_bits(spark):
     many = 10**18
     seen = {"": 9 * many, "a": 5 * many, "b": 6 * many, "c": 5 * many + 9, "a b c": 4 * many}
