@@ -31,6 +31,7 @@ UNKNOWN_LANGUAGE = "und"
 _FEWEST_SLOT_BITS, _MOST_SLOT_BITS = 14, 22
 _SLOTS_PER_GROUP = 32
 _GROUPS_PER_TASK = 4
+_GATHERED_BYTES = 64 * 1024 * 1024
 _UNPLACED = -1
 
 
@@ -84,9 +85,8 @@ def count_phrases(
     plan = partition_prefixes(documents, max_words, leaves_per_group)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for leaves in _leaves(batches, max_words):
-            merged = leaves.merged()
-            yield merged.packed(plan.groups_of(merged))
+        merged = (leaves.merged() for leaves in _leaves(batches, max_words))
+        yield from _gathered(leaves.packed(plan.groups_of(leaves)) for leaves in merged)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, parts in groupby(_cut_between_groups(batches), _group_of):
@@ -165,6 +165,31 @@ def _slot_loads(texts: DataFrame, depth: int, plan: Partitioning, slots: int) ->
     return loads
 
 
+def _gathered(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold packed leaves back up to a budget, so that a group gets few long rows from a task."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.nbytes
+        if size >= _GATHERED_BYTES:
+            yield _joined_by_group(held)
+            held, size = [], 0
+    if held:
+        yield _joined_by_group(held)
+
+
+def _joined_by_group(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.concat_batches(parts).sort_by([("group", "ascending"), ("lang", "ascending")])
+    lang = rows["lang"].dictionary_encode().indices.to_numpy()
+    starts = run_starts(rows["group"].to_numpy().astype(np.int64) << 32 | lang)
+    bounds = np.append(starts, len(rows)).astype(np.int32)
+    joined = rows.select(["group", "lang"]).take(starts)
+    for name, gap in (("words", " "), ("counts", b"")):
+        runs = pa.ListArray.from_arrays(bounds, rows[name])
+        joined = joined.append_column(name, pc.binary_join(runs, gap))
+    return joined
+
+
 def _cut_between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in pairwise([*run_starts(batch["group"].to_numpy()), len(batch)]):
