@@ -24,6 +24,7 @@ from axlewatch.functions.rows import quoted, union_all
 from axlewatch.schema import DECIMAL_TEXT, EXTRA_TYPES, SAMPLE_TYPES, SIBLING, TEXT
 from axlewatch.sources.scratch import scratch_scope, staged
 from axlewatch.sources.tables import FILE_NUMBER, StoredTable
+from axlewatch.sources.write_limits import write_limits
 
 # A delivery replaces stored samples log by log and date by date.
 REPLACEMENT_KEY = ["source_file", "date"]
@@ -131,7 +132,8 @@ class SampleStore:
         surplus = F.col("files") - spare_files
         is_scattered = surplus * target_bytes > 2 * F.col("bytes")
         while scattered := self.files_by_date(dates).where(is_scattered).collect():
-            self._rewrite({row.date: max(1, row.bytes // target_bytes) for row in scattered})
+            with write_limits(self._table.spark):
+                self._rewrite({row.date: max(1, row.bytes // target_bytes) for row in scattered})
 
     def _in_new_lots(self, samples: DataFrame, rows_by_date: Mapping[date, int]) -> DataFrame:
         lots = {day: math.ceil(rows / self._rows_per_lot) for day, rows in rows_by_date.items()}

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from axlewatch.sources.files import Folder, TemporaryFolder, literal_path
 from axlewatch.sources.scratch import scratch_writer
+from axlewatch.sources.write_limits import write_limits
 
 # Parquet readers skip names that start with an underscore, so a table stays a plain dataset.
 _COMPLETE = "_COMPLETE"
@@ -132,7 +133,8 @@ class StoredTable:
             return
         self._record_schema(rows.schema)
         pending = TemporaryFolder(self.spark, f"{self.path}/{_PENDING}", "rewrite")
-        scratch_writer(rows).parquet(f"{pending.path}/rows")
+        with write_limits(rows.sparkSession):
+            scratch_writer(rows).parquet(f"{pending.path}/rows")
         pending.add_file(_READY, " ".join(map(str, may_empty)))
         self._publish(pending)
         pending.remove(marker=_READY)
@@ -181,7 +183,8 @@ class StoredTable:
         elif self._partition_by and self._rebalance:
             rows = rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*order)
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode, list(self._partition_by), compression="zstd")
+        with write_limits(rows.sparkSession):
+            writer.parquet(self.path, mode, list(self._partition_by), compression="zstd")
 
     def _schema_versions(self) -> list[str]:
         return [name for name in self._folder.names_in(_SCHEMAS) if name.endswith(".json")]
