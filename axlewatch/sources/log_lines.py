@@ -13,11 +13,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions.rows import union_all
 from axlewatch.sources.files import Folder, indexed_files, literal_path
+from axlewatch.sources.write_limits import limited_stream
 
 # Spark's text source drops this UTF-8 mark from the start of a file, though in cp1252 it is text.
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -45,8 +46,12 @@ def folder_lines(folder: Folder) -> DataFrame:
 def arriving_lines(folder: Folder, files_per_batch: int) -> DataFrame:
     """A stream of the lines of new logs, however old, except those of :func:`passed_over_lines`."""
     limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    scan = folder.spark.readStream.load(literal_path(folder.path), **_TEXT, **limits)
-    return _scanned(scan, folder)
+
+    def read(session: SparkSession) -> DataFrame:
+        scan = session.readStream.load(literal_path(folder.path), **_TEXT, **limits)
+        return _scanned(scan, folder)
+
+    return limited_stream(folder.spark, read)
 
 
 def passed_over_lines(folder: Folder, taken: DataFrame | None = None) -> DataFrame:
@@ -62,7 +67,7 @@ def passed_over_lines(folder: Folder, taken: DataFrame | None = None) -> DataFra
         named.where(condition).select("file_path")
         for condition in (
             F.col("length") != size,
-            (F.col("length") == size) & (F.col("content") != BYTE_ORDER_MARK),
+            (F.col("_metadata.file_size") == size) & (F.col("content") != BYTE_ORDER_MARK),
         )
     )
     without_lines = _listed(files, folder).join(with_lines, "file_path", "left_anti")
@@ -96,7 +101,7 @@ def _named(rows: DataFrame, uri: Column, folder: Folder) -> DataFrame:
     depth = len(re.findall("[^/]+", folder.uri()))
     name = F.substring_index(uri, "/", -1)
     is_hidden = name.startswith(".") | name.startswith("_")
-    top_level = rows.where((F.regexp_count(uri, F.lit("[^/]+")) == depth + 1) & ~is_hidden)
+    top_level = rows.where(uri.rlike(rf"\A(?:[^/]++/++){{{depth}}}[^/]++\z") & ~is_hidden)
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return top_level.withColumn("file_path", decoded)
 

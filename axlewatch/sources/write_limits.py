@@ -2,15 +2,20 @@
 
 import re
 import threading
+import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CEILINGS = {
     # Spark fuses the code for a wide row into one method, which the JVM compiles late or never.
     "spark.sql.codegen.hugeMethodLimit": 2500,
+    # Spark charges 4 MB a file, which makes a task of every 32 logs, however small or large.
+    "spark.sql.files.openCostInBytes": 64 * 1024,
+    # A file stream lists each file of a batch in a task of its own, up to this many.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": 32,
 }
 
 _UNITS = ("", "k", "m", "g", "t", "p")
@@ -43,6 +48,24 @@ def write_limits(spark: SparkSession) -> Iterator[None]:
                 _restore(spark, _replaced.pop(spark))
 
 
+def limited_stream(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The file stream that ``read`` opens, listed and split under the limits as long as it runs.
+
+    A file stream follows the session that opened it. So a copy of the session opens it, and a view
+    hands it back to the caller's, whose settings stay as they are.
+    """
+    copy = spark.newSession()
+    with write_limits(spark):
+        for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+            copy.conf.set(key, value)
+    view = f"axlewatch_{uuid.uuid4().hex}"
+    read(copy).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _amount(spark: SparkSession, key: str) -> int:
     """A setting such as ``65535`` or ``128MB`` as a number."""
     number, unit = re.fullmatch(r"(.*?)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()

@@ -13,6 +13,7 @@ from axlewatch.operators.cleaning import clean_samples
 from axlewatch.sources.files import literal_path
 from axlewatch.sources.scratch import scratch_scope
 from axlewatch.sources.tables import StoredTable
+from axlewatch.sources.write_limits import write_limits
 
 
 def sample_inbox(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
@@ -41,14 +42,15 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at intervals such as ``"1 minute"``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(source.select(*self.input_columns or ["*"]))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(scratch_scope()(self.process))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with write_limits(source.sparkSession):
+            return writer.start()
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job, which by default cleans samples."""

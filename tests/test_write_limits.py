@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from axlewatch.sources.csv_logs import LogFolder
 from axlewatch.sources.write_limits import write_limits
-from tests.builders import clean_frame, sample, tuples
+from axlewatch.streaming.log_watch import LogWatch
+from tests.builders import clean_frame, sample, tuples, write_logs
 from tests.stops import Stop
 
 METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit"
@@ -47,3 +49,13 @@ def test_a_lower_setting_of_the_caller_stays(plain):
     plain.conf.set(METHOD_BYTES, 500)
     with write_limits(plain):
         assert plain.conf.get(METHOD_BYTES) == "500"
+
+
+def test_small_logs_share_the_tasks_of_a_watch(spark, warehouse, tmp_path, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    folder = write_logs(tmp_path / "drop", {f"{n}.csv": "locoid" for n in range(100 * cores)})
+    monkeypatch.setattr(
+        LogWatch, "process", lambda job, batch, batch_id: tasks.append(batch.rdd.getNumPartitions())
+    )
+    LogWatch(LogFolder(spark, folder), warehouse).watch().awaitTermination()
+    assert 0 < max(tasks) <= 2 * cores + 1
