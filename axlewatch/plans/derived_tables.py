@@ -28,11 +28,16 @@ REPORT_NAMES = (*UNIT_REPORTS, "sensor_ranges")
 # The five per-unit reports side by side.
 UNIT_SUMMARY_TABLE = "reports/unit_summary"
 
+# A task that holds whole units can write them itself, in one file a date. Over more dates than
+# these its files would be too small, so the rows are shuffled by date first.
+FEW_DATES = 62
+
 
 def write_features(warehouse: Warehouse, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """Rebuild the feature table from all stored samples, and return it as stored."""
     rows = features.build_features(warehouse.samples().read(), settings)
-    stored = warehouse.features(settings).overwrite(with_date(rows)).drop("date")
+    grouped = warehouse.samples().date_count() <= FEW_DATES
+    stored = warehouse.features(settings).overwrite(with_date(rows), grouped).drop("date")
     logger.info("feature table: %s", features.feature_table_summary(stored).first().asDict())
     return stored
 
@@ -74,8 +79,9 @@ def write_scores(
     detector: DetectorSettings = DEFAULT_DETECTOR,
 ) -> DataFrame:
     """Score the stored features into the scored table, and return it as stored."""
-    rows = scoring.detect_anomalies(warehouse.features(settings).read(), detector)
-    stored = warehouse.scored().overwrite(rows)
+    table = warehouse.features(settings)
+    rows = scoring.detect_anomalies(table.read(), detector)
+    stored = warehouse.scored().overwrite(rows, grouped=table.partition_count() <= FEW_DATES)
     logger.info("scored table: %s", scoring.anomaly_summary(stored, detector).first().asDict())
     return stored
 

@@ -13,6 +13,7 @@ from axlewatch.operators import features, scoring
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.features import BUCKET_KEY
 from axlewatch.operators.measures import columns_read_by, measures_named
+from axlewatch.plans.derived_tables import FEW_DATES
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.schema import SAMPLE_COLUMNS
 from axlewatch.settings import DEFAULT_DETECTOR, DEFAULT_FEATURES, DetectorSettings, FeatureSettings
@@ -20,6 +21,7 @@ from axlewatch.sources.files import Folder
 from axlewatch.sources.sample_store import REPLACEMENT_KEY, SampleStore
 from axlewatch.sources.scratch import scratch_scope, staged
 from axlewatch.sources.tables import StoredTable, dates_of
+from axlewatch.sources.write_limits import write_limits
 
 _RATE = "temp_motor1_1_rate"
 
@@ -60,12 +62,16 @@ def refresh_scores(
     table.recover()
     before = table.read().join(units, "locoid", "left_semi")
     histories = warehouse.features(settings).read().join(units, "locoid", "left_semi")
-    after = staged(scoring.detect_anomalies(histories, detector), "rescored")
+    with write_limits(warehouse.spark):
+        after = staged(scoring.detect_anomalies(histories, detector), "rescored")
 
     changes = warehouse.table(f"alarm_changes/{delivery_name}")
     if not changes.exists():
         changes.overwrite(scoring.alarm_changes(before, after))
-    table.replace(units, after, dates_of(with_date(stale.unionByName(after.select(*BUCKET_KEY)))))
+    dates = dates_of(with_date(stale.unionByName(after.select(*BUCKET_KEY))))
+    rescored = after if len(dates) <= FEW_DATES else table.group(after)
+    kept = table.without(table.read(dates), units)
+    table.rewrite_partitions(rescored.unionByName(kept), may_empty=dates, grouped=True)
     warehouse.samples().merge(delivery)
     return changes.read()
 

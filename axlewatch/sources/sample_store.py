@@ -34,6 +34,10 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _MAX_NAMED_LOTS = 5_000
 
+# Samples need no shuffle if their files get enough rows on average, and no task sorts too many.
+_LEAST_FILE_ROWS = 20_000
+_MOST_TASK_ROWS = 2_000_000
+
 # The lot in which a resent log is already stored.
 _HOME = f"lot{SIBLING}home"
 
@@ -55,6 +59,9 @@ class SampleStore:
         """All dates, or some, as one table; a column is null where a log lacked it."""
         return _unite_siblings(self._table.read(dates).drop("lot"))
 
+    def date_count(self) -> int:
+        return self._table.partition_count()
+
     def create(self) -> None:
         """Make the store readable, with the declared columns and no rows, if it is still new."""
         if self._table.schema() is None:
@@ -75,12 +82,13 @@ class SampleStore:
         A caller that knows about how many rows each of the delivery's dates has saves a pass.
         """
         self.recover()
+        grouped = False
         if rows_by_date is None:
-            rows_by_date = dict(delivery.groupBy("date").count().collect())
+            rows_by_date, grouped = self._measure(delivery)
         rows = self._in_new_lots(delivery, rows_by_date)
         schema = self._table.schema()
         if schema is None:
-            self._table.append(rows)
+            self._table.append(rows, grouped)
             return
 
         rows = _name_siblings(rows, schema)
@@ -91,7 +99,7 @@ class SampleStore:
         lots = resent.select(F.col(_HOME).alias("lot")).distinct()
         names = [row.lot for row in lots.take(_MAX_NAMED_LOTS + 1)]
         if not names:
-            self._table.append(union_all([stored.limit(0), rows]))
+            self._table.append(union_all([stored.limit(0), rows]), grouped)
             return
 
         # Naming the lots lets the scan skip all others; too many of them are joined instead.
@@ -99,10 +107,11 @@ class SampleStore:
             affected = stored.where(F.col("lot").isin(names))
         else:
             affected = stored.join(lots, "lot", "left_semi")
-        kept = affected.join(resent, REPLACEMENT_KEY, "left_anti")
+        kept = self._table.without(affected, resent.select(*REPLACEMENT_KEY))
         placed = rows.join(resent, REPLACEMENT_KEY, "left")
         placed = placed.withColumn("lot", F.coalesce(_HOME, "lot")).drop(_HOME)
-        self._table.rewrite_partitions(union_all([stored.limit(0), kept, placed]))
+        merged = union_all([stored.limit(0), kept, self._table.group(placed)])
+        self._table.rewrite_partitions(merged, grouped=True)
 
     def files_by_date(self, dates: Collection[date] | None = None) -> DataFrame:
         """The number of data ``files`` of each ``date``, and their ``bytes``."""
@@ -135,6 +144,17 @@ class SampleStore:
             with write_limits(self._table.spark):
                 self._rewrite({row.date: max(1, row.bytes // target_bytes) for row in scattered})
 
+    def _measure(self, samples: DataFrame) -> tuple[dict[date, int], bool]:
+        """The rows of each date, and whether they make good files as they lie in their tasks."""
+        pieces = samples.groupBy(F.spark_partition_id().alias("task"), "date").count()
+        pieces = pieces.withColumn("load", F.sum("count").over(Window.partitionBy("task")))
+        with write_limits(samples.sparkSession):
+            days = pieces.groupBy("date").agg(F.sum("count"), F.count("*"), F.max("load")).collect()
+        rows_by_date = {day: rows for day, rows, _, _ in days}
+        files = sum(tasks * math.ceil(rows / self._rows_per_lot) for _, rows, tasks, _ in days)
+        fills_files = sum(rows_by_date.values()) >= files * _LEAST_FILE_ROWS
+        return rows_by_date, fills_files and all(load <= _MOST_TASK_ROWS for *_, load in days)
+
     def _in_new_lots(self, samples: DataFrame, rows_by_date: Mapping[date, int]) -> DataFrame:
         lots = {day: math.ceil(rows / self._rows_per_lot) for day, rows in rows_by_date.items()}
         return samples.withColumn("lot", _new_lot(lots))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlewatch.sources.files import Folder, TemporaryFolder, literal_path
@@ -21,6 +22,9 @@ _APPLIED = "_APPLIED"
 # Rows that come with this column are written in one file for each of its values in a partition.
 FILE_NUMBER = "lot AS file"
 
+# So many keys make a hash table of some 100 MB.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 # A value of a table's first partition column.
 Partition = date | int
 
@@ -43,7 +47,8 @@ class StoredTable:
     """A Parquet table with a recorded schema, which keeps it readable when it has no rows.
 
     With ``rebalance``, rows are shuffled before they are written, so that a small partition gets
-    one file and a large one is split over many tasks.
+    one file and a large one is split over many tasks. A writer can spare that shuffle by declaring
+    its rows ``grouped``: each task then writes one file to every partition of which it holds rows.
     """
 
     def __init__(
@@ -95,19 +100,35 @@ class StoredTable:
         files = self.spark.read.load(self._paths(partitions), "binaryFile", **options)
         return files.select("path", "length")
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def partition_count(self) -> int:
+        """How many values of the first partition column have a folder."""
+        return sum("=" in name for name in self._folder.names_in("."))
+
+    def group(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that each partition lies in as few tasks as its size allows."""
+        return rows.hint("rebalance", *self._partition_by)
+
+    def without(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """Rows read from this table that match none of some staged ``keys``, still grouped."""
+        if keys.count() <= _MAX_BROADCAST_KEYS:
+            return stored.join(F.broadcast(keys), keys.columns, "left_anti")
+        return self.group(stored.join(keys, keys.columns, "left_anti"))
+
+    def overwrite(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
         """Replace the whole table and return its stored rows."""
-        self._save(rows, "overwrite", "static")
+        self._save(rows, "overwrite", "static", grouped)
         self._record_schema(rows.schema)
         self._mark_complete()
         return self.read_as_is()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, grouped: bool = False) -> None:
         self._record_schema(rows.schema)
-        self._save(rows, "append")
+        self._save(rows, "append", grouped=grouped)
         self._mark_complete()
 
-    def overwrite_partitions(self, rows: DataFrame, may_empty: Sequence[Partition] = ()) -> None:
+    def overwrite_partitions(
+        self, rows: DataFrame, may_empty: Sequence[Partition] = (), grouped: bool = False
+    ) -> None:
         """Replace the partitions in which ``rows`` fall. The rows must not come from this table.
 
         Partitions in ``may_empty`` keep none of their old rows, even if they get no new ones.
@@ -118,10 +139,12 @@ class StoredTable:
             emptied -= set(map(str, partitions_of(rows, *self._partition_by)))
         for value in emptied:
             self._empty_partition(rows, value)
-        self._save(rows, "overwrite")
+        self._save(rows, "overwrite", grouped=grouped)
         self._mark_complete()
 
-    def rewrite_partitions(self, rows: DataFrame, may_empty: Sequence[Partition] = ()) -> None:
+    def rewrite_partitions(
+        self, rows: DataFrame, may_empty: Sequence[Partition] = (), grouped: bool = False
+    ) -> None:
         """Replace partitions by ``rows`` that were partly read from them.
 
         Spark drops an old partition before it moves the new one in, so a stop between the two
@@ -129,14 +152,14 @@ class StoredTable:
         :meth:`recover` finishes the swap.
         """
         if not self.exists():
-            self.overwrite_partitions(rows)
+            self.overwrite_partitions(rows, grouped=grouped)
             return
         self._record_schema(rows.schema)
         pending = TemporaryFolder(self.spark, f"{self.path}/{_PENDING}", "rewrite")
         with write_limits(rows.sparkSession):
             scratch_writer(rows).parquet(f"{pending.path}/rows")
         pending.add_file(_READY, " ".join(map(str, may_empty)))
-        self._publish(pending)
+        self._publish(pending, grouped)
         pending.remove(marker=_READY)
 
     def replace(self, keys: DataFrame, rows: DataFrame, partitions: Sequence[Partition]) -> None:
@@ -160,9 +183,9 @@ class StoredTable:
         )
         return [folder for folder in folders if folder.has(_READY) and not folder.has(_APPLIED)]
 
-    def _publish(self, pending: Folder) -> None:
+    def _publish(self, pending: Folder, grouped: bool = False) -> None:
         rows = self.spark.read.parquet(literal_path(f"{pending.path}/rows"))
-        self.overwrite_partitions(rows, pending.read_text(_READY).split())
+        self.overwrite_partitions(rows, pending.read_text(_READY).split(), grouped)
 
     def _paths(self, partitions: Iterable[Partition] | None) -> list[str]:
         if partitions is None:
@@ -175,13 +198,15 @@ class StoredTable:
         nothing = rows.drop(first).limit(0).write.option("partitionOverwriteMode", "static")
         nothing.parquet(f"{self.path}/{first}={value}", "overwrite", others)
 
-    def _save(self, rows: DataFrame, mode: str, overwrite_mode: str = "dynamic") -> None:
+    def _save(
+        self, rows: DataFrame, mode: str, overwrite_mode: str = "dynamic", grouped: bool = False
+    ) -> None:
         order = [*self._partition_by, *self._sort_by]
         if FILE_NUMBER in rows.columns:
             rows = rows.repartition(*self._partition_by, FILE_NUMBER).drop(FILE_NUMBER)
             rows = rows.sortWithinPartitions(*order)
         elif self._partition_by and self._rebalance:
-            rows = rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*order)
+            rows = (rows if grouped else self.group(rows)).sortWithinPartitions(*order)
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         with write_limits(rows.sparkSession):
             writer.parquet(self.path, mode, list(self._partition_by), compression="zstd")

@@ -45,11 +45,13 @@ class UnitBucketedTable(StoredTable):
         self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name)
 
-    def _save(self, rows: DataFrame, mode: str, overwrite_mode: str = "dynamic") -> None:
+    def _save(
+        self, rows: DataFrame, mode: str, overwrite_mode: str = "dynamic", grouped: bool = False
+    ) -> None:
         is_whole_table = overwrite_mode == "static"
         buckets = self._wanted_buckets if is_whole_table else self.buckets()
         if not buckets:
-            super()._save(rows, mode, overwrite_mode)
+            super()._save(rows, mode, overwrite_mode, grouped)
             return
         # With the shuffle and the buckets on one hash, a date gets one file for each bucket.
         writer = rows.repartition(buckets, "locoid").write.bucketBy(buckets, "locoid")
