@@ -11,6 +11,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 # What counts as a number. A bare cast would also take Java's spellings, such as ``1f``.
 _NUMBER = r"\A *[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity|nan)) *\z"
 _DIGITS = r"\A[+-]?\d+\z"
+# A cast departs from that only by a control character, or by one of these letters after a digit,
+# point or sign, as in ``1f``, ``0x1p3`` and ``-nan``.
+_PLAIN_LINE = r"\A(?:[^dfnxDFNX\x00-\x1f]++|(?<![\d.+-])[dfnxDFNX])*+\z"
 
 # cp1252 is ISO 8859-1 except for these bytes, five of which it leaves undefined.
 _DIFFERING_BYTES = bytes(range(0x80, 0xA0))
@@ -81,6 +84,11 @@ def unless_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
+def is_plain(line: Column) -> Column:
+    """Whether a cast alone tells the numbers among a line's unquoted fields."""
+    return line.rlike(_PLAIN_LINE)
+
+
 def is_number(text: Column) -> Column:
     return text.rlike(_NUMBER)
 

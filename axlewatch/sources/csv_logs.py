@@ -246,6 +246,16 @@ def _bound(lines: DataFrame, splitter: FieldSplitter) -> DataFrame:
         is_fine = F.coalesce(csv_text.is_number(text), F.lit(True))
         return F.when(is_fine, F.coalesce(text.try_cast("float"), F.expr("FLOAT('NaN')")))
 
+    def plain_reading(text: Column) -> Column:
+        is_filled = ~text.isin(*csv_text.MISSING_TOKENS)
+        return F.when(is_filled, text.try_cast("float")).otherwise(F.expr("FLOAT('NaN')"))
+
+    line = F.col("line")
+    texts = F.transform("channel_places", lambda place: F.get("fields", place))
+    plain = F.transform(texts, plain_reading)
+    unquoted = F.when(has_quotes(line), F.array_join("fields", ",")).otherwise(line)
+    checked = F.transform("channel_places", reading_at)
+    readings = F.when(csv_text.is_plain(unquoted), plain).otherwise(checked)
     is_record = F.col("line_no") > 0
     fields = F.when(is_record, splitter.fields(F.col("line"))).otherwise(F.array())
     extras = F.map_from_arrays("extra_names", F.transform("extra_places", value_at))
@@ -254,7 +264,7 @@ def _bound(lines: DataFrame, splitter: FieldSplitter) -> DataFrame:
         {
             **{key: value_at(F.col(f"{key}_place").cast("int")) for key in _KEYS},
             "line": F.when(is_record, F.col("line")).otherwise(F.col("header")),
-            "readings": F.transform("channel_places", reading_at),
+            "readings": readings,
             "extras": extras,
             "lacks_time_column": F.col("devicetime_place") < 0,
             "has_too_many_fields": F.size("fields") > F.col("width"),

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from axlewatch.functions.csv_text import FieldSplitter
+from axlewatch.functions.csv_text import FieldSplitter, is_plain
 from axlewatch.functions.time_formats import ISO
 from axlewatch.operators import log_records
 from axlewatch.sources.archive import restore_logs
@@ -202,3 +202,25 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path, name):
     with pytest.raises(PythonException, match="leads out of the folder"):
         restore_logs(spark.createDataFrame(files), str(tmp_path / "drop"))
     assert not (tmp_path / "escaped.csv").exists()
+
+
+def test_plain_lines_skip_the_check_of_each_field_and_are_judged_alike(spark, tmp_path):
+    # These readings are made up for the test: numbers, near misses and Java's own spellings.
+    pieces = ["1", *"+-. \teEfD", "0x1p", "nan", "NaN", "NA", "null", "inf", "Infinity", "9" * 40]
+    texts = ["".join(text) for size in range(4) for text in product(pieces, repeat=size)]
+    lines = [f"1,2024-04-01T10:00:00,0,{mark}{text}{mark}," for text in texts for mark in ("", '"')]
+    table = spark.createDataFrame(pa.table({"line": ["-1.5,NA,door", "1f", "0x1p3", "\t1"]}))
+    assert tuples(table.where(is_plain(F.col("line")))) == [("-1.5,NA,door",)]
+
+    header = f"{HEADER},xu_battery,remark"
+    logs = {
+        name: "\n".join([header, *(line + remark for line in lines)])
+        for name, remark in {"plain.csv": "", "worded.csv": "axle 2f"}.items()
+    }
+    records = LogFolder(spark, write_logs(tmp_path, logs)).read()
+    plain, worded = (
+        tuples(records.where(F.col("file_path") == name), "line_no", "reason", "xu_battery")
+        for name in logs
+    )
+    assert plain == worded
+    assert {reason for _, reason, _ in plain} == {None, "reading"}
