@@ -99,14 +99,21 @@ def _update_features(
     stale, fresh = _recompute_buckets(store, delivery, settings)
     rates = _changed_rates(table, stale, fresh)
 
-    dates = dates_of(with_date(stale.unionByName(rates.select(*BUCKET_KEY))))
-    kept = table.read(dates).join(stale, BUCKET_KEY, "left_anti")
-    rows = (
-        kept.unionByName(with_date(fresh), allowMissingColumns=True)
+    # A log changes runs of buckets, so their hours are few enough to be sent to every task.
+    hour = F.hour("ts").alias("hour")
+    changed = with_date(stale.unionByName(rates.select(*BUCKET_KEY)))
+    hours = staged(changed.select("locoid", "date", hour).distinct(), "hours")
+    dates = dates_of(hours)
+    stored = table.read(dates).select("*", hour)
+    revised = (
+        stored.join(hours, hours.columns, "left_semi")
+        .join(stale, BUCKET_KEY, "left_anti")
+        .unionByName(with_date(fresh), allowMissingColumns=True)
         .join(rates, BUCKET_KEY, "left")
         .withColumn(_RATE, F.expr(f"IF(new IS NULL, {_RATE}, new.{_RATE})"))
     )
-    table.rewrite_partitions(rows.drop("new"), may_empty=dates)
+    rows = table.group(revised.drop("new")).unionByName(table.without(stored, hours))
+    table.rewrite_partitions(rows.select(*table.schema().names), may_empty=dates, grouped=True)
     return stale
 
 
@@ -133,7 +140,8 @@ def _recompute_buckets(
     )
     samples = staying.unionByName(delivery.select(*columns))
     buckets = features.measure_buckets(samples, measures, settings)
-    return stale, staged(features.with_energy_efficiency(buckets, settings), "fresh")
+    with write_limits(buckets.sparkSession):
+        return stale, staged(features.with_energy_efficiency(buckets, settings), "fresh")
 
 
 def _changed_rates(table: StoredTable, stale: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -51,3 +51,11 @@ def test_only_scattered_samples_and_scores_are_shuffled_by_date(
     rebuilt = scoring.detect_anomalies(feature_frame(spark, RESENT + STAYING), WITHOUT_FOREST)
     assert_same_rows(warehouse.scored().read().drop("date"), rebuilt)
     assert warehouse.samples().read().count() == len(RESENT + STAYING)
+
+
+def test_a_refresh_does_not_shuffle_the_features_that_stay(spark, warehouse, shuffled_tables):
+    warehouse.samples().merge(clean_frame(spark, REPLACED + STAYING))
+    derived_tables.write_features(warehouse)
+    refreshed = refresh.refresh_features(warehouse, clean_frame(spark, RESENT))
+    assert "features_1min" not in shuffled_tables
+    assert_same_rows(refreshed, feature_frame(spark, RESENT + STAYING))
