@@ -1,9 +1,10 @@
 """Exact quantiles of very many groups at once, none of which has to fit in a task.
 
-Spark's ``percentile`` gathers a group's values in one place. Here a table holds, for every group,
-the range in which its quantile lies. A pass counts the values in those ranges into bins, and each
-range shrinks to the bin with the wanted rank. Only counts are aggregated, and nothing but the
-question whether any range is still open reaches the driver.
+Spark's ``percentile`` gathers a group's values in one place. Here the values are read once, into a
+tally of how often each occurs in its group. A table then holds, for every group, the range in which
+its quantile lies. A pass sums the tally within those ranges into bins, and each range shrinks to
+the bin with the wanted rank. Only counts are aggregated, and nothing but the question whether any
+range is still open reaches the driver.
 """
 
 from collections.abc import Sequence
@@ -22,16 +23,34 @@ def quantile_by_group(
 ) -> DataFrame:
     """Per group that has a ``value``: their number ``n`` and linearly interpolated ``quantile``.
 
-    Keys must not be null, and values must be finite or null. ``values`` is scanned once for every
-    factor of ``bins`` in the size of the largest group, and once or twice more, so it should be
-    stored.
+    Keys must not be null, and values must be finite or null. ``values`` is scanned once; its tally
+    once for every factor of ``bins`` in the size of the largest group, and once or twice more.
     """
+    return _quantiles(_tally(values, keys), keys, fraction, bins)
+
+
+def median_and_mad_by_group(values: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Per group: ``n``, the exact ``median``, and ``mad``, the median distance from that."""
+    tally = _tally(values, keys)
+    medians = staged(_quantiles(tally, keys, 0.5, bins).toDF(*keys, "n", "median"), "medians")
+    distances = tally.join(medians, list(keys)).withColumn("value", F.expr("abs(value - median)"))
+    spreads = _quantiles(distances, keys, 0.5, bins).select(*keys, F.col("quantile").alias("mad"))
+    return medians.join(spreads, list(keys))
+
+
+def _tally(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's distinct values, with the number of their ``copies``."""
+    values = values.select(*keys, F.col("value").cast("double")).where("value IS NOT NULL")
+    return staged(values.groupBy(*keys, "value").agg(F.count("*").alias("copies")), "tally")
+
+
+def _quantiles(tally: DataFrame, keys: Sequence[str], fraction: float, bins: int) -> DataFrame:
     if not 0 <= fraction <= 1 or bins < 2:
         raise ValueError("a quantile takes a fraction from 0 to 1, and at least two bins")
-    values = values.select(*keys, F.col("value").cast("double")).where("value IS NOT NULL")
+    tally = tally.select(*keys, "value", "copies")
     ranges = (
-        values.groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        tally.groupBy(*keys)
+        .agg(F.sum("copies").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         .withColumns({"size": F.col("n"), "rank": (F.col("n") - 1) * float(fraction)})
     )
     found = []
@@ -41,18 +60,10 @@ def quantile_by_group(
         undecided = ranges.where("low < high")
         if undecided.isEmpty():
             return union_all(found)
-        ranges = _narrowed(_histograms(values, undecided, keys, bins), keys)
-
-
-def median_and_mad_by_group(values: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
-    """Per group: ``n``, the exact ``median``, and ``mad``, the median distance from that."""
-    medians = quantile_by_group(values, keys, 0.5, bins).withColumnRenamed("quantile", "median")
-    distances = values.join(medians, list(keys)).withColumn("value", F.expr("abs(value - median)"))
-    spreads = quantile_by_group(distances, [*keys, "median"], 0.5, bins)
-    return spreads.select(*keys, "n", "median", F.col("quantile").alias("mad"))
+        ranges = _narrowed(_histograms(tally, undecided, keys, bins), keys)
 
 
-def _histograms(values: DataFrame, ranges: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+def _histograms(tally: DataFrame, ranges: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """The occupied bins of each range, with their ``low`` and ``high`` value and their ``size``.
 
     In a range of few values each has a bin to itself. The highest always has, so ranges shrink.
@@ -60,11 +71,12 @@ def _histograms(values: DataFrame, ranges: DataFrame, keys: Sequence[str], bins:
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     even_part = F.floor(F.nanvl(F.try_divide(value - low, high - low), F.lit(1.0)) * bins)
     place = F.when(F.col("size") <= bins, value).when(value == high, bins + 1).otherwise(even_part)
+    size = F.sum("copies").alias("size")
     return (
-        values.join(ranges, list(keys))
+        tally.join(ranges, list(keys))
         .where(value.between(low, high))
         .groupBy(*keys, "n", "rank", place.alias("bin"))
-        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), size)
     )
 
 

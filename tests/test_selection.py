@@ -51,3 +51,21 @@ def test_selected_baselines_equal_those_of_the_windows_to_the_last_bit(spark):
     minutes, names = feature_frame(spark, rows), ["temp_motor1_1_mean"]
     selected = baselines.median_mad_baselines(minutes, names).drop("feature")
     assert tuples(selected) == tuples(baselines.unit_baselines(minutes, names))
+
+
+def test_medians_and_mads_read_their_values_once(spark, monkeypatch):
+    plans = []
+
+    def recording(rows, label):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return staged(rows, label)
+
+    monkeypatch.setattr(selection, "staged", recording)
+    values = spark.range(2_000).selectExpr("id % 2 AS name", "id * id % 701 AS value")
+    found = tuples(selection.median_and_mad_by_group(values, ["name"], bins=32))
+
+    for name, *figures in found:
+        group = np.arange(name, 2_000, 2) ** 2 % 701
+        assert figures == [1_000, np.median(group), np.median(abs(group - np.median(group)))]
+    assert len(found) == 2
+    assert sum("Range (" in plan for plan in plans) == 1
