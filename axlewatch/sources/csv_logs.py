@@ -40,6 +40,7 @@ from axlewatch.schema import CHANNELS, DECLARED_COLUMNS
 from axlewatch.sources import log_lines
 from axlewatch.sources.files import Folder
 from axlewatch.sources.scratch import staged
+from axlewatch.sources.write_limits import write_limits
 
 # Spark's own limit for CSV. A wider first line is no header, and gets its file rejected.
 MAX_COLUMNS = 20_480
@@ -104,7 +105,8 @@ def archived_headers(archive: DataFrame) -> DataFrame:
 
 def stored_lines(lines: DataFrame) -> DataFrame:
     """Read rows of :mod:`~axlewatch.sources.log_lines` once, and keep them decoded and in order."""
-    return staged(_decoded(lines), "lines")
+    with write_limits(lines.sparkSession):
+        return staged(_decoded(lines), "lines")
 
 
 def records_of(lines: DataFrame, time_formats: Sequence[str] = (ISO,)) -> DataFrame:

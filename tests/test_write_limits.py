@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from axlewatch.sources.csv_logs import LogFolder
+from axlewatch.sources.csv_logs import LogFolder, stored_lines
+from axlewatch.sources.log_lines import folder_lines
 from axlewatch.sources.write_limits import write_limits
 from axlewatch.streaming.log_watch import LogWatch
 from tests.builders import clean_frame, sample, tuples, write_logs
@@ -59,3 +60,11 @@ def test_small_logs_share_the_tasks_of_a_watch(spark, warehouse, tmp_path, monke
     )
     LogWatch(LogFolder(spark, folder), warehouse).watch().awaitTermination()
     assert 0 < max(tasks) <= 2 * cores + 1
+
+
+def test_small_logs_share_the_tasks_of_a_folder_scan(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    folder = write_logs(tmp_path, {f"{n}.csv": "locoid" for n in range(100 * cores)})
+    lines = stored_lines(folder_lines(LogFolder(spark, folder).folder())).where("line IS NOT NULL")
+    assert lines.count() == 100 * cores
+    assert lines.select("_metadata.file_name").distinct().count() <= 2 * cores
