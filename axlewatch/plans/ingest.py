@@ -11,6 +11,7 @@ from axlewatch.functions.rows import fingerprint
 from axlewatch.operators import log_records
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.sources.scratch import staged
+from axlewatch.sources.write_limits import write_limits
 
 logger = logging.getLogger(__name__)
 
@@ -36,8 +37,9 @@ class Delivery:
 
 def validate_delivery(records: DataFrame) -> Delivery:
     """Validate parsed logs. They are read once, so what is stored is exactly what was checked."""
-    records = staged(records, "records")
-    summary = staged(log_records.summarize(records), "summary")
+    with write_limits(records.sparkSession):
+        records = staged(records, "records")
+        summary = staged(log_records.summarize(records), "summary")
     files = log_records.file_verdicts(summary)
     extra_columns = log_records.extra_column_types(summary)
     (found, accepted, read, stored, digest), dates, extras = concurrently(

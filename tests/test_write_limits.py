@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from axlewatch.plans import ingest
 from axlewatch.sources.csv_logs import LogFolder, stored_lines
 from axlewatch.sources.log_lines import folder_lines
 from axlewatch.sources.write_limits import write_limits
@@ -68,3 +69,16 @@ def test_small_logs_share_the_tasks_of_a_folder_scan(spark, tmp_path):
     lines = stored_lines(folder_lines(LogFolder(spark, folder).folder())).where("line IS NOT NULL")
     assert lines.count() == 100 * cores
     assert lines.select("_metadata.file_name").distinct().count() <= 2 * cores
+
+
+def test_validation_generates_only_short_methods(plain, tmp_path, monkeypatch):
+    limits, staged = {}, ingest.staged
+
+    def recording(rows, label):
+        limits[label] = plain.conf.get(METHOD_BYTES)
+        return staged(rows, label)
+
+    monkeypatch.setattr(ingest, "staged", recording)
+    folder = write_logs(tmp_path, {"a.csv": "locoid,devicetime,faultnum\n1,2024-04-01 10:00:00,0"})
+    assert ingest.validate_delivery(LogFolder(plain, folder).read()).files_accepted == 1
+    assert limits == {"records": "2500", "summary": "2500"}
