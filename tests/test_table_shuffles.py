@@ -5,8 +5,10 @@ from pyspark.sql import DataFrameWriter
 
 from axlewatch.operators import scoring
 from axlewatch.plans import derived_tables, refresh
+from axlewatch.plans.ingest import ingest, log_histories
 from axlewatch.settings import WITHOUT_FOREST
-from tests.builders import DAY, clean_frame, feature_frame, sample
+from axlewatch.sources.csv_logs import LogFolder
+from tests.builders import DAY, clean_frame, feature_frame, sample, tuples, write_logs
 from tests.comparison import assert_same_rows
 
 REPLACED = [sample(0, source_file="a", xtempmotor1_1=70.0)]
@@ -59,3 +61,14 @@ def test_a_refresh_does_not_shuffle_the_features_that_stay(spark, warehouse, shu
     refreshed = refresh.refresh_features(warehouse, clean_frame(spark, RESENT))
     assert "features_1min" not in shuffled_tables
     assert_same_rows(refreshed, feature_frame(spark, RESENT + STAYING))
+
+
+def test_a_resent_log_shuffles_none_of_its_neighbours(spark, warehouse, tmp_path, shuffled_tables):
+    log = "locoid,devicetime,faultnum\n1,2024-04-01 10:00:00,0"
+    for name, files in {"one": ["a.csv", "b.csv"], "two": ["a.csv"]}.items():
+        shuffled_tables.clear()
+        folder = write_logs(tmp_path / name, dict.fromkeys(files, log))
+        ingest(LogFolder(spark, folder).read(), warehouse, name)
+    assert "samples" not in shuffled_tables
+    histories = tuples(log_histories(warehouse), "file_path", "deliveries", "stored_rows")
+    assert histories == [("a.csv", 2, 1), ("b.csv", 1, 1)]
