@@ -49,6 +49,8 @@ MAX_COLUMNS = 20_480
 _LEAST_SHARE = 2_000
 # The low bits of a line's place number the rows of the task that read it.
 _ROW_BITS = 33
+# A log's first time is sought in so many lines, and only failing that in the whole log.
+_OPENING_LINES = 4
 
 _BLOCK = ["file_path", "block"]
 _KEYS = ("locoid", "devicetime", "faultnum")
@@ -123,7 +125,11 @@ def records_of(lines: DataFrame, time_formats: Sequence[str] = (ISO,)) -> DataFr
 
     if len(time_formats) == 1:
         return _validated(bound(blocks).withColumn("format_no", F.lit(0)), time_formats)
-    formats = _first_fitting_formats(bound(blocks), time_formats)
+    openings = bound(blocks).where(F.col("line_no") <= F.col("header_no") + _OPENING_LINES)
+    early = staged(_first_times(openings), "first-times")
+    undecided = staged(blocks.join(early, "file_path", "left_anti"), "undecided")
+    first_times = early.unionByName(_first_times(bound(undecided)))
+    formats = first_times.select("file_path", _first_fitting_format(time_formats))
     with_formats = blocks.join(formats, "file_path", "left").fillna(0, ["format_no"])
     return _validated(bound(staged(with_formats, "formats")), time_formats)
 
@@ -274,14 +280,19 @@ def _bound(lines: DataFrame, splitter: FieldSplitter) -> DataFrame:
     )
 
 
-def _first_fitting_formats(bound: DataFrame, time_formats: Sequence[str]) -> DataFrame:
-    """Per log with a time: the index of the first format that fits its first time, if any does."""
+def _first_times(bound: DataFrame) -> DataFrame:
+    """Per log with a time: the text of its first ``devicetime``."""
+    first = F.min_by("devicetime", "line_no").alias("devicetime")
+    return bound.where("devicetime IS NOT NULL").groupBy("file_path").agg(first)
+
+
+def _first_fitting_format(time_formats: Sequence[str]) -> Column:
+    """The index of the first format that fits ``devicetime``, if any does."""
     fitting = (
         F.when(as_time(F.col("devicetime"), time_format).isNotNull(), number)
         for number, time_format in enumerate(time_formats)
     )
-    first = F.min_by(F.coalesce(*fitting), "line_no").alias("format_no")
-    return bound.where("devicetime IS NOT NULL").groupBy("file_path").agg(first)
+    return F.coalesce(*fitting).alias("format_no")
 
 
 def _validated(bound: DataFrame, time_formats: Sequence[str]) -> DataFrame:

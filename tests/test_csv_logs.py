@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from axlewatch.functions.csv_text import FieldSplitter, is_plain
 from axlewatch.functions.time_formats import ISO
 from axlewatch.operators import log_records
+from axlewatch.sources import csv_logs
 from axlewatch.sources.archive import restore_logs
 from axlewatch.sources.csv_logs import MAX_COLUMNS, LogFolder, archived_records
 from tests.awkward_fleet import ACCEPTED_LOGS, ALL_LOGS, REJECTED_LOGS
@@ -224,3 +225,22 @@ def test_plain_lines_skip_the_check_of_each_field_and_are_judged_alike(spark, tm
     )
     assert plain == worded
     assert {reason for _, reason, _ in plain} == {None, "reading"}
+
+
+def test_only_logs_that_open_without_a_time_are_searched_whole(spark, tmp_path, monkeypatch):
+    searched, first_times = Counter(), csv_logs._first_times
+
+    def counting(bound):
+        searched.update(column(bound, "file_path", "line_no"))
+        return first_times(bound)
+
+    monkeypatch.setattr(csv_logs, "_first_times", counting)
+    logs = {
+        "early.csv": f"{HEADER}\n" + "1,13/03/2024,0\n" * 100,
+        "late.csv": f"{HEADER}\n" + "1,,0\n" * 99 + "1,03/13/2024,0",
+    }
+    folder = LogFolder(spark, write_logs(tmp_path, logs), [ISO, "dd/MM/yyyy", "MM/dd/yyyy"])
+    timed = folder.read().where("devicetime IS NOT NULL").groupBy("file_path", "devicetime").count()
+    day = datetime(2024, 3, 13)
+    assert tuples(timed) == [("early.csv", day, 100), ("late.csv", day, 1)]
+    assert searched["early.csv"] < 10 < 100 < searched["late.csv"]
