@@ -16,6 +16,8 @@ _CEILINGS = {
     "spark.sql.files.openCostInBytes": 64 * 1024,
     # A file stream lists each file of a batch in a task of its own, up to this many.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": 32,
+    # A partitioned write sorts all that a task reads, and samples unpack to over tenfold size.
+    "spark.sql.files.maxPartitionBytes": 32 * 1024 * 1024,
 }
 
 _UNITS = ("", "k", "m", "g", "t", "p")

@@ -13,7 +13,7 @@ from axlewatch.operators.cleaning import clean_samples
 from axlewatch.sources.files import literal_path
 from axlewatch.sources.scratch import scratch_scope
 from axlewatch.sources.tables import StoredTable
-from axlewatch.sources.write_limits import write_limits
+from axlewatch.sources.write_limits import limited_stream, write_limits
 
 
 def sample_inbox(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
@@ -23,7 +23,9 @@ def sample_inbox(spark: SparkSession, folder: str, schema: StructType | None = N
     """
     path, options = literal_path(folder), {"recursiveFileLookup": True, "maxFileAge": "36500d"}
     schema = schema or spark.read.options(**options).parquet(path).schema
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return limited_stream(
+        spark, lambda session: session.readStream.schema(schema).options(**options).parquet(path)
+    )
 
 
 class StreamJob(ABC):

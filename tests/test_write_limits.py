@@ -1,5 +1,7 @@
 """Writes keep tasks and generated code within bounds, also in a session with Spark's defaults."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -7,8 +9,10 @@ from axlewatch.plans import ingest
 from axlewatch.sources.csv_logs import LogFolder, stored_lines
 from axlewatch.sources.log_lines import folder_lines
 from axlewatch.sources.write_limits import write_limits
+from axlewatch.streaming.job import sample_inbox
 from axlewatch.streaming.log_watch import LogWatch
-from tests.builders import clean_frame, sample, tuples, write_logs
+from axlewatch.streaming.routing import LateSampleRouter
+from tests.builders import START, clean_frame, sample, tuples, write_logs
 from tests.stops import Stop
 
 METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit"
@@ -82,3 +86,18 @@ def test_validation_generates_only_short_methods(plain, tmp_path, monkeypatch):
     folder = write_logs(tmp_path, {"a.csv": "locoid,devicetime,faultnum\n1,2024-04-01 10:00:00,0"})
     assert ingest.validate_delivery(LogFolder(plain, folder).read()).files_accepted == 1
     assert limits == {"records": "2500", "summary": "2500"}
+
+
+def test_a_routing_task_gets_a_bounded_part_of_a_large_file(spark, tmp_path, monkeypatch):
+    inbox, times, tasks = tmp_path / "inbox", [START] * 40, []
+    inbox.mkdir()
+    rows = pa.table({"devicetime": times, "received_at": times, "remark": [" " * 2**20] * 40})
+    pq.write_table(rows, inbox / "a.parquet", 1, compression="none", use_dictionary=False)
+    monkeypatch.setattr(
+        LateSampleRouter, "process", lambda _, batch, __: tasks.append(batch.rdd.getNumPartitions())
+    )
+    one_core = spark.newSession()
+    one_core.conf.set("spark.sql.files.minPartitionNum", 1)
+    router = LateSampleRouter(one_core, str(tmp_path / "routes"))
+    router.start(sample_inbox(one_core, str(inbox))).awaitTermination()
+    assert tasks == [2]
