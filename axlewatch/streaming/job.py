@@ -47,13 +47,17 @@ class StreamJob(ABC):
         writer = (
             self.prepare(source.select(*self.input_columns or ["*"]))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(scratch_scope()(self.process))
+            .foreachBatch(self._apply)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
         with write_limits(source.sparkSession):
             return writer.start()
 
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(), write_limits(self.spark):
+            self.process(batch, batch_id)
+
     def prepare(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job, which by default cleans samples."""
         return clean_samples(source)

@@ -9,10 +9,12 @@ from axlewatch.plans import ingest
 from axlewatch.sources.csv_logs import LogFolder, stored_lines
 from axlewatch.sources.log_lines import folder_lines
 from axlewatch.sources.write_limits import write_limits
+from axlewatch.streaming.buckets import FeatureStream
 from axlewatch.streaming.job import sample_inbox
 from axlewatch.streaming.log_watch import LogWatch
+from axlewatch.streaming.replay import replay_samples
 from axlewatch.streaming.routing import LateSampleRouter
-from tests.builders import START, clean_frame, sample, tuples, write_logs
+from tests.builders import START, clean_frame, raw_frame, sample, tuples, write_logs
 from tests.stops import Stop
 
 METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit"
@@ -101,3 +103,17 @@ def test_a_routing_task_gets_a_bounded_part_of_a_large_file(spark, tmp_path, mon
     router = LateSampleRouter(one_core, str(tmp_path / "routes"))
     router.start(sample_inbox(one_core, str(inbox))).awaitTermination()
     assert tasks == [2]
+
+
+def test_a_batch_and_its_stored_tables_are_both_under_the_limits(plain, tmp_path, monkeypatch):
+    limits, process = set(), FeatureStream.process
+
+    def recording(job, batch, batch_id):
+        limits.update(session.conf.get(METHOD_BYTES) for session in (job.spark, batch.sparkSession))
+        process(job, batch, batch_id)
+
+    monkeypatch.setattr(FeatureStream, "process", recording)
+    minutes = replay_samples(raw_frame(plain, [sample(0)]), FeatureStream(plain, str(tmp_path)), 1)
+    assert tuples(minutes, "sample_count") == [(1,)]
+    assert limits == {"2500"}
+    assert plain.conf.get(METHOD_BYTES) == "65535"
