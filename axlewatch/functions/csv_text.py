@@ -12,8 +12,10 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 _NUMBER = r"\A *[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity|nan)) *\z"
 _DIGITS = r"\A[+-]?\d+\z"
 # A cast departs from that only by a control character, or by one of these letters after a digit,
-# point or sign, as in ``1f``, ``0x1p3`` and ``-nan``.
-_PLAIN_LINE = r"\A(?:[^dfnxDFNX\x00-\x1f]++|(?<![\d.+-])[dfnxDFNX])*+\z"
+# point or sign, as in ``1f``, ``0x1p3`` and ``-nan``. Java runs fastest over listed characters.
+_PLAIN_LINE = r"\A(?>[0123456789.,: -]+|[^dfnxDFNX\x00-\x1f]|(?<![\d.+-])[dfnxDFNX])*+\z"
+# A line whose quotes all enclose whole fields that hold neither a comma nor a quote.
+_NEEDLESS_QUOTES = r'\A(?>[^"]+|(?<![^,])"[^",]*"(?![^,]))*+\z'
 
 # cp1252 is ISO 8859-1 except for these bytes, five of which it leaves undefined.
 _DIFFERING_BYTES = bytes(range(0x80, 0xA0))
@@ -58,7 +60,11 @@ class FieldSplitter(NamedTuple):
 
     def fields(self, line: Column) -> Column:
         """The line's fields. Enclosing quotes go, doubled ones become one, backslashes stay."""
-        return F.when(has_quotes(line), self._unquoted(line)).otherwise(F.split(line, ","))
+        return (
+            F.when(~has_quotes(line), F.split(line, ","))
+            .when(line.rlike(_NEEDLESS_QUOTES), F.split(F.replace(line, F.lit('"')), ","))
+            .when(line.isNotNull(), self._unquoted(line))
+        )
 
     def _unquoted(self, line: Column) -> Column:
         names = [f"_{place}" for place in range(self.width + 2)]

@@ -43,6 +43,8 @@ _TOKEN = re.compile(r"'([^']*)'|(ss)(?:\.S+|\[\.S+\])?|(([A-Za-z])\4*)|( (?=[Hh]
 def as_time(text: Column, time_format: str = ISO) -> Column:
     """``text`` as a zoneless timestamp; null unless all of it is a valid time in the format."""
     grammar, letters = _compiled(time_format)
+    if time_format == ISO:
+        return F.when(text.rlike(grammar), text.try_cast("timestamp_ntz"))
     year, month, day, hour, minute, second = (
         f"${{{part}}}" if part in letters else "0"
         for part in ("year", "month", "day", "hour", "minute", "second")

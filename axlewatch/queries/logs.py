@@ -1,8 +1,11 @@
 """Queries on raw CSV logs: reading, validating and ingesting them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlewatch.functions.concurrency import concurrently
 from axlewatch.operators import log_records
 from axlewatch.operators.sample_audits import date_inventory, store_inventory
 from axlewatch.plans.ingest import ingest, log_histories, stored_extra_columns
@@ -19,7 +22,7 @@ from axlewatch.schema import CHANNELS, DECLARED_COLUMNS, SAMPLE_COLUMNS
 from axlewatch.sources.archive import restore_logs
 from axlewatch.sources.csv_logs import LogFolder, archived_headers, archived_records
 from axlewatch.sources.sample_store import no_samples
-from axlewatch.sources.scratch import scratch_folder, scratch_scope, staged
+from axlewatch.sources.scratch import removable_folder, scratch_folder, scratch_scope, staged
 from axlewatch.streaming.replay import replay_logs
 
 
@@ -242,8 +245,12 @@ def _ingested(spark: SparkSession, data_dir: str, *archives: str) -> Warehouse |
     found = 0
     for archive in archives:
         with scratch_scope():
-            records = drop_folder(spark, data_dir, archive).read()
-            found += ingest(records, warehouse, archive).files_found
+            folder = removable_folder(spark, "logs")
+            restore_logs(inputs.table(spark, data_dir, archive), folder.path)
+            load = partial(ingest, LogFolder(spark, folder.path).read(), warehouse, archive)
+            # The lines are staged by now, so the many restored logs can go while tasks parse them.
+            delivery, _ = concurrently(spark, load, folder.remove)
+            found += delivery.files_found
     return warehouse if found else None
 
 

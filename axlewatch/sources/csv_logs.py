@@ -34,6 +34,7 @@ from axlewatch.functions import csv_text
 from axlewatch.functions.concurrency import concurrently
 from axlewatch.functions.csv_text import FieldSplitter, comma_count, has_quotes
 from axlewatch.functions.numeric import finite_sql
+from axlewatch.functions.rows import string_literal
 from axlewatch.functions.time_formats import ISO, as_time
 from axlewatch.functions.windows import whole
 from axlewatch.schema import CHANNELS, DECLARED_COLUMNS
@@ -254,24 +255,20 @@ def _bound(lines: DataFrame, splitter: FieldSplitter) -> DataFrame:
         is_fine = F.coalesce(csv_text.is_number(text), F.lit(True))
         return F.when(is_fine, F.coalesce(text.try_cast("float"), F.expr("FLOAT('NaN')")))
 
-    def plain_reading(text: Column) -> Column:
-        is_filled = ~text.isin(*csv_text.MISSING_TOKENS)
-        return F.when(is_filled, text.try_cast("float")).otherwise(F.expr("FLOAT('NaN')"))
-
     line = F.col("line")
-    texts = F.transform("channel_places", lambda place: F.get("fields", place))
-    plain = F.transform(texts, plain_reading)
     unquoted = F.when(has_quotes(line), F.array_join("fields", ",")).otherwise(line)
     checked = F.transform("channel_places", reading_at)
-    readings = F.when(csv_text.is_plain(unquoted), plain).otherwise(checked)
+    readings = F.when(csv_text.is_plain(unquoted), _plain_readings()).otherwise(checked)
     is_record = F.col("line_no") > 0
     fields = F.when(is_record, splitter.fields(F.col("line"))).otherwise(F.array())
     extras = F.map_from_arrays("extra_names", F.transform("extra_places", value_at))
+    text = F.when(is_record, line).otherwise(F.col("header"))
     # As a generator's output, the fields are split once, however many later filters read them.
-    return lines.withColumn("fields", F.explode(F.array(fields))).withColumns(
+    # Spark would interpret the generator's argument, so the splitting is a step of its own.
+    split = lines.withColumns({"fields": fields, "line": text})
+    return split.withColumn("fields", F.explode(F.array("fields"))).withColumns(
         {
             **{key: value_at(F.col(f"{key}_place").cast("int")) for key in _KEYS},
-            "line": F.when(is_record, F.col("line")).otherwise(F.col("header")),
             "readings": readings,
             "extras": extras,
             "lacks_time_column": F.col("devicetime_place") < 0,
@@ -280,6 +277,20 @@ def _bound(lines: DataFrame, splitter: FieldSplitter) -> DataFrame:
     )
 
 
+def _plain_readings() -> Column:
+    """The readings among the ``fields`` of a plain line: NaN where missing, null where bad.
+
+    Each channel has its own expression, as Spark compiles those but interprets a lambda.
+    """
+    missing = f"array({', '.join(map(string_literal, csv_text.MISSING_TOKENS))})"
+    texts = (f"get(fields, get(channel_places, {at}))" for at in range(len(CHANNELS)))
+    readings = (
+        f"IF(NOT array_contains({missing}, {text}), try_cast({text} AS float), FLOAT('NaN'))"
+        for text in texts
+    )
+    return F.expr(f"array({', '.join(readings)})")
+
+
 def _first_times(bound: DataFrame) -> DataFrame:
     """Per log with a time: the text of its first ``devicetime``."""
     first = F.min_by("devicetime", "line_no").alias("devicetime")

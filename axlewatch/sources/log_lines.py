@@ -16,6 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlewatch.functions.concurrency import concurrently
 from axlewatch.functions.rows import union_all
 from axlewatch.sources.files import Folder, indexed_files, literal_path
 from axlewatch.sources.write_limits import limited_stream
@@ -39,8 +40,12 @@ _TEXT = {**_LISTING, "format": "text", "lineSep": "\n"}
 
 def folder_lines(folder: Folder) -> DataFrame:
     """The lines of the ``*.csv`` files that lie directly in a folder."""
-    scan = folder.spark.read.load(literal_path(folder.path), **_TEXT)
-    return union_all([_scanned(scan, folder), _present(_listed(scan, folder)), *_hidden(folder)])
+    scan, hidden = concurrently(
+        folder.spark,
+        lambda: folder.spark.read.load(literal_path(folder.path), **_TEXT),
+        lambda: _hidden(folder),
+    )
+    return union_all([_scanned(scan, folder), _present(_listed(scan, folder)), *hidden])
 
 
 def arriving_lines(folder: Folder, files_per_batch: int) -> DataFrame:
@@ -101,9 +106,9 @@ def _named(rows: DataFrame, uri: Column, folder: Folder) -> DataFrame:
     depth = len(re.findall("[^/]+", folder.uri()))
     name = F.substring_index(uri, "/", -1)
     is_hidden = name.startswith(".") | name.startswith("_")
-    top_level = rows.where(uri.rlike(rf"\A(?:[^/]++/++){{{depth}}}[^/]++\z") & ~is_hidden)
+    top_level = rows.where(uri.rlike(rf"\A(?>[^/]+/+){{{depth}}}(?>[^/]+)\z") & ~is_hidden)
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return top_level.withColumn("file_path", decoded)
+    return top_level.withColumn("file_path", F.when(name.contains("%"), decoded).otherwise(name))
 
 
 def _scanned(scan: DataFrame, folder: Folder) -> DataFrame:

@@ -110,8 +110,8 @@ class SampleStore:
         kept = self._table.without(affected, resent.select(*REPLACEMENT_KEY))
         placed = rows.join(resent, REPLACEMENT_KEY, "left")
         placed = placed.withColumn("lot", F.coalesce(_HOME, "lot")).drop(_HOME)
-        merged = union_all([stored.limit(0), kept, self._table.group(placed)])
-        self._table.rewrite_partitions(merged, grouped=True)
+        arriving = union_all([stored.limit(0), self._table.group(placed)])
+        self._table.rewrite_partitions(arriving, grouped=True, carried=kept)
 
     def files_by_date(self, dates: Collection[date] | None = None) -> DataFrame:
         """The number of data ``files`` of each ``date``, and their ``bytes``."""

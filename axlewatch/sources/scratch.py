@@ -45,12 +45,17 @@ def scratch_scope() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder. It lasts until its :func:`scratch_scope`, or the application, ends."""
+    return removable_folder(spark, label).path
+
+
+def removable_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A :func:`scratch_folder` that its maker may remove sooner."""
     folder = TemporaryFolder(spark, checkpoint_root(spark), label)
     if removals := _scope.get():
         removals.callback(folder.remove)
     else:
         folder.remove_on_exit()
-    return folder.path
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -61,7 +66,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def scratch_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for Parquet that is read back soon and then dropped."""
-    return rows.write.options(**_SCRATCH_FORMAT)
+    # Keeping the range of every reading slows the writer, and would hardly let a reader skip rows.
+    readings = (name for name, kind in rows.dtypes if kind == "float")
+    unranged = {f"parquet.column.statistics.enabled#{name}": "false" for name in readings}
+    return rows.write.options(**_SCRATCH_FORMAT, **unranged)
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:

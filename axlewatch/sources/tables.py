@@ -3,11 +3,14 @@
 import json
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from axlewatch.functions.concurrency import concurrently
+from axlewatch.functions.rows import union_all
 from axlewatch.sources.files import Folder, TemporaryFolder, literal_path
 from axlewatch.sources.scratch import scratch_writer
 from axlewatch.sources.write_limits import write_limits
@@ -17,7 +20,9 @@ _COMPLETE = "_COMPLETE"
 _SCHEMAS = "_schemas"
 _PENDING = "_pending"
 _READY = "_READY"
+_SWAPPED = "_SWAPPED"
 _APPLIED = "_APPLIED"
+_CARRIED = "carried"
 
 # Rows that come with this column are written in one file for each of its values in a partition.
 FILE_NUMBER = "lot AS file"
@@ -143,21 +148,34 @@ class StoredTable:
         self._mark_complete()
 
     def rewrite_partitions(
-        self, rows: DataFrame, may_empty: Sequence[Partition] = (), grouped: bool = False
+        self,
+        rows: DataFrame,
+        may_empty: Sequence[Partition] = (),
+        grouped: bool = False,
+        carried: DataFrame | None = None,
     ) -> None:
         """Replace partitions by ``rows`` that were partly read from them.
 
         Spark drops an old partition before it moves the new one in, so a stop between the two
         would lose the rows being carried over. They are therefore saved first, and
         :meth:`recover` finishes the swap.
+
+        Rows that only stay may come apart as ``carried``, if they are grouped and each of their
+        partitions gets some of ``rows``. They are saved as finished files, which the swap moves in
+        instead of writing them a second time.
         """
         if not self.exists():
+            rows = rows if carried is None else union_all([rows, carried])
             self.overwrite_partitions(rows, grouped=grouped)
             return
         self._record_schema(rows.schema)
         pending = TemporaryFolder(self.spark, f"{self.path}/{_PENDING}", "rewrite")
+        save_rows = partial(scratch_writer(rows).parquet, f"{pending.path}/rows")
         with write_limits(rows.sparkSession):
-            scratch_writer(rows).parquet(f"{pending.path}/rows")
+            if carried is None:
+                save_rows()
+            else:
+                concurrently(self.spark, save_rows, partial(self._set_aside, carried, pending))
         pending.add_file(_READY, " ".join(map(str, may_empty)))
         self._publish(pending, grouped)
         pending.remove(marker=_READY)
@@ -183,9 +201,27 @@ class StoredTable:
         )
         return [folder for folder in folders if folder.has(_READY) and not folder.has(_APPLIED)]
 
+    def _set_aside(self, carried: DataFrame, pending: Folder) -> None:
+        path = f"{pending.path}/{_CARRIED}"
+        aside = StoredTable(self.spark, path, self._partition_by, self._sort_by)
+        aside._save(carried, "append", grouped=True)
+
     def _publish(self, pending: Folder, grouped: bool = False) -> None:
-        rows = self.spark.read.parquet(literal_path(f"{pending.path}/rows"))
-        self.overwrite_partitions(rows, pending.read_text(_READY).split(), grouped)
+        # Once carried files have begun to move, another overwrite would drop them.
+        if not pending.has(_SWAPPED):
+            rows = self.spark.read.parquet(literal_path(f"{pending.path}/rows"))
+            self.overwrite_partitions(rows, pending.read_text(_READY).split(), grouped)
+            pending.add_file(_SWAPPED)
+        self._move_in(f"{pending.path.removeprefix(f'{self.path}/')}/{_CARRIED}")
+
+    def _move_in(self, source: str, partition: str = "") -> None:
+        """Move the data files of a subfolder that is laid out like the table into the table."""
+        for name in self._folder.names_in(f"{source}/{partition}"):
+            place = f"{partition}{name}"
+            if "=" in name:
+                self._move_in(source, f"{place}/")
+            elif name.endswith(".parquet") and not self._folder.has(place):
+                self._folder.move(f"{source}/{place}", place)
 
     def _paths(self, partitions: Iterable[Partition] | None) -> list[str]:
         if partitions is None:

@@ -54,6 +54,19 @@ def test_fields_are_split_as_the_csv_module_splits_them_wherever_a_line_is_cut(s
     assert found == {line: next(csv.reader([line])) for line in lines}
 
 
+def test_needless_quotes_skip_the_csv_parser_and_split_alike(spark, monkeypatch):
+    # These lines are made up for the test: every short mix of quotes, commas and odd characters.
+    lines = ["".join(chars) for size in range(6) for chars in product('",a \r\0\\', repeat=size)]
+    quoted, splitter = [line for line in lines if '"' in line], FieldSplitter(6, 5)
+    rows = spark.createDataFrame(pa.table({"line": quoted}))
+    parsed = dict(rows.select("line", splitter._unquoted(F.col("line"))).collect())
+    assert split(spark, quoted, splitter) == parsed
+
+    monkeypatch.setattr(FieldSplitter, "_unquoted", lambda self, line: F.lit(["parsed"]))
+    expected = {'"1","",2': ["1", "", "2"], '"1,2"': ["parsed"], '"1""2"': ["parsed"]}
+    assert split(spark, list(expected), splitter) == expected
+
+
 def test_a_line_with_too_many_fields_shows_it_however_many_are_empty(spark):
     lines = ['"a"' + "," * commas + last for commas in range(9) for last in ("", "b") if commas]
     for line, fields in split(spark, lines, FieldSplitter(width=3, commas=8)).items():

@@ -93,6 +93,12 @@ def test_logs_are_scanned_split_and_typed_without_python(spark, tmp_path, capsys
     assert not re.search("Arrow|Python|hashpartitioning", scan + parsing)
 
 
+def test_plain_readings_are_cast_outside_any_lambda(spark, tmp_path):
+    records = LogFolder(spark, write_logs(tmp_path, {"a.csv": "devicetime"})).read()
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert "try_cast(fields#" in plan
+
+
 def test_ticked_units_are_chosen_before_anything_is_scored(spark, fleet_dir, capsys):
     plan = plan_of(dashboard.unit_filter(spark, fleet_dir), capsys)
     assert plan.index("Join type: LeftSemi") < plan.index("partial_sum")

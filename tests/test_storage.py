@@ -6,6 +6,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from axlewatch.plans.ingest import ingest, log_histories
@@ -92,6 +93,46 @@ def test_a_merge_stopped_in_the_middle_of_its_swap_loses_nothing(warehouse, two_
     assert stored(store) == CORRECTED
 
 
+def test_a_merge_writes_the_samples_that_stay_once(warehouse, two_logs, correction, monkeypatch):
+    store, written, parquet = warehouse.samples(), [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        written.extend(tuples(writer._df.where("source_file = 'b'"), "date"))
+        parquet(writer, *args, **kwargs)
+
+    store.merge(two_logs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    store.merge(correction)
+    assert written == [(FIRST,), (FIRST,)]
+    assert stored(store) == CORRECTED
+    assert not data_files(f"{warehouse.path}/samples/_pending")
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_merge_stopped_while_it_moves_files_in_keeps_each_sample_once(warehouse, two_logs, moves):
+    store = warehouse.samples()
+    store.merge(two_logs)
+    resent = two_logs.where("source_file = 'a'").withColumn("xu_battery", F.expr("FLOAT(2)"))
+    # The first two moves put the markers of the swap in place.
+    with stop_at(Folder, "move", call=2 + moves, after=moves > 0), pytest.raises(Stop):
+        store.merge(resent)
+    assert len(list(Path(warehouse.path).glob("samples/_pending/*/*/*/*/*.parquet"))) == 2 - moves
+    with pytest.raises(MissingTableError):
+        store.read()
+    store.recover()
+    days = [FIRST, FIRST, SECOND]
+    assert stored(store) == [("a", day, 2.0) for day in days] + [("b", day, 1.0) for day in days]
+
+
+def test_samples_that_stay_read_on_when_a_resent_log_widens_their_lot(warehouse, two_logs):
+    store, first_day = warehouse.samples(), two_logs.where(F.col("date") == FIRST)
+    store.merge(first_day.withColumn("door", F.expr("TINYINT(1)")))
+    wider = {"door": F.lit("ajar"), "notch": F.expr("BIGINT(5)")}
+    store.merge(first_day.where("source_file = 'a'").withColumns(wider))
+    expected = [("a", "ajar", 5)] * 2 + [("b", "1", None)] * 2
+    assert tuples(store.read(), "source_file", "door", "notch") == expected
+
+
 def test_the_store_is_plain_zstd_parquet_by_date(spark, warehouse, two_logs):
     warehouse.samples().merge(two_logs)
     folder = Path(warehouse.path, "samples")
