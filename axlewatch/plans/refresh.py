@@ -4,6 +4,8 @@ The sample store is updated last. Until then it still shows which minutes the ol
 logs covered, so a run that stops at any point can simply be started again.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,22 +58,23 @@ def refresh_scores(
     """
     warehouse.scored().require()
     _claim_name(warehouse, delivery, delivery_name)
-    stale = _update_features(warehouse, delivery, settings)
+    stale, revised_dates = _update_features(warehouse, delivery, settings)
     units = staged(stale.select("locoid").distinct(), "units")
     table = warehouse.scored()
     table.recover()
     before = table.read().join(units, "locoid", "left_semi")
     histories = warehouse.features(settings).read().join(units, "locoid", "left_semi")
     with write_limits(warehouse.spark):
-        after = staged(scoring.detect_anomalies(histories, detector), "rescored")
+        rescored = scoring.detect_anomalies(histories, detector)
 
     changes = warehouse.table(f"alarm_changes/{delivery_name}")
-    if not changes.exists():
-        changes.overwrite(scoring.alarm_changes(before, after))
-    dates = dates_of(with_date(stale.unionByName(after.select(*BUCKET_KEY))))
-    rescored = after if len(dates) <= FEW_DATES else table.group(after)
-    kept = table.without(table.read(dates), units)
-    table.rewrite_partitions(rescored.unionByName(kept), may_empty=dates, grouped=True)
+    with table.draft(rescored) as after:
+        if not changes.exists():
+            changes.overwrite(scoring.alarm_changes(before, after.rows))
+        dates = dates_of(after.rows)
+        vacated = sorted(set(revised_dates).difference(dates))
+        kept = table.without(table.read(dates + vacated), units)
+        table.swap_in(after, may_empty=vacated, grouped=len(dates) <= FEW_DATES, carried=kept)
     warehouse.samples().merge(delivery)
     return changes.read()
 
@@ -88,8 +91,8 @@ def _claim_name(warehouse: Warehouse, delivery: DataFrame, name: str) -> None:
 
 def _update_features(
     warehouse: Warehouse, delivery: DataFrame, settings: FeatureSettings
-) -> DataFrame:
-    """Insert, update and delete feature rows, and return the keys of the buckets concerned."""
+) -> tuple[DataFrame, list[date]]:
+    """Insert, update and delete feature rows; returns the stale buckets and the dates rewritten."""
     store, table = warehouse.samples(), warehouse.features(settings)
     table.require()
     if _RATE not in table.schema().names:
@@ -112,9 +115,10 @@ def _update_features(
         .join(rates, BUCKET_KEY, "left")
         .withColumn(_RATE, F.expr(f"IF(new IS NULL, {_RATE}, new.{_RATE})"))
     )
-    rows = table.group(revised.drop("new")).unionByName(table.without(stored, hours))
-    table.rewrite_partitions(rows.select(*table.schema().names), may_empty=dates, grouped=True)
-    return stale
+    names = table.schema().names
+    rows, kept = table.group(revised.select(*names)), table.without(stored, hours).select(*names)
+    table.rewrite_partitions(rows, may_empty=dates, grouped=True, carried=kept)
+    return stale, dates
 
 
 def _recompute_buckets(

@@ -1,7 +1,9 @@
 """Stored tables: folders of zstd Parquet that jobs can rewrite safely, one writer at a time."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -38,6 +40,14 @@ class MissingTableError(FileNotFoundError):
     """A table that a job needs was never written, or only in part."""
 
 
+@dataclass(frozen=True)
+class Draft:
+    """New ``rows`` of a table, which wait in ``folder`` to be swapped in."""
+
+    folder: TemporaryFolder
+    rows: DataFrame
+
+
 def partitions_of(rows: DataFrame, column: str) -> list[Partition]:
     """The distinct values of a partition column, such as one per day, however many rows."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())
@@ -161,8 +171,8 @@ class StoredTable:
         :meth:`recover` finishes the swap.
 
         Rows that only stay may come apart as ``carried``, if they are grouped and each of their
-        partitions gets some of ``rows``. They are saved as finished files, which the swap moves in
-        instead of writing them a second time.
+        partitions gets some of ``rows`` or is in ``may_empty``. They are saved as finished files,
+        which the swap moves in instead of writing them a second time.
         """
         if not self.exists():
             rows = rows if carried is None else union_all([rows, carried])
@@ -180,6 +190,34 @@ class StoredTable:
         self._publish(pending, grouped)
         pending.remove(marker=_READY)
 
+    @contextmanager
+    def draft(self, rows: DataFrame) -> Iterator[Draft]:
+        """Save the new rows of a rewrite, for a writer that reads them before :meth:`swap_in`.
+
+        They need no staged copy beside this one. A draft whose swap has not begun when the block
+        ends is dropped.
+        """
+        rows = rows.unionByName(self.read([]).limit(0))
+        pending = TemporaryFolder(self.spark, f"{self.path}/{_PENDING}", "rewrite")
+        path = f"{pending.path}/rows"
+        try:
+            with write_limits(rows.sparkSession):
+                scratch_writer(rows).parquet(path)
+            yield Draft(pending, self.spark.read.schema(rows.schema).parquet(literal_path(path)))
+        finally:
+            if not pending.has(_READY):
+                pending.remove()
+
+    def swap_in(
+        self, draft: Draft, may_empty: Sequence[Partition], grouped: bool, carried: DataFrame
+    ) -> None:
+        """As :meth:`rewrite_partitions`, for rows that :meth:`draft` has saved already."""
+        self._record_schema(draft.rows.schema)
+        self._set_aside(draft.rows.limit(0).unionByName(carried), draft.folder)
+        draft.folder.add_file(_READY, " ".join(map(str, may_empty)))
+        self._publish(draft.folder, grouped)
+        draft.folder.remove(marker=_READY)
+
     def replace(self, keys: DataFrame, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """In ``partitions``, put ``rows`` in place of the stored rows that match ``keys``."""
         self.recover()

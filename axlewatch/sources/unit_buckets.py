@@ -4,7 +4,7 @@ All rows of a unit then lie in files of one number. A job that reads the whole t
 unit's history in one task, so its windows and aggregates by unit need no shuffle.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,18 @@ class UnitBucketedTable(StoredTable):
         self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name)
 
+    def rewrite_partitions(
+        self,
+        rows: DataFrame,
+        may_empty: Sequence[Partition] = (),
+        grouped: bool = False,
+        carried: DataFrame | None = None,
+    ) -> None:
+        # Files that are set aside name no bucket, so a bucketed table cannot move them in.
+        if carried is not None and self.buckets():
+            rows, carried = rows.unionByName(carried), None
+        super().rewrite_partitions(rows, may_empty, grouped, carried)
+
     def _save(
         self, rows: DataFrame, mode: str, overwrite_mode: str = "dynamic", grouped: bool = False
     ) -> None:

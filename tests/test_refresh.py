@@ -1,6 +1,9 @@
 """Updating stored tables after a second delivery must equal building them anew."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from axlewatch.operators import scoring
 from axlewatch.operators.features import build_features
@@ -55,6 +58,8 @@ def test_rescoring_survives_stops_and_refuses_a_used_name(spark, warehouse):
 
     for step in [
         stop_at(StoredTable, "overwrite_partitions"),
+        stop_at(StoredTable, "swap_in"),
+        stop_at(StoredTable, "overwrite_partitions", call=2, after=True),
         stop_at(StoredTable, "rewrite_partitions", call=2),
         stop_at(SampleStore, "merge"),
     ]:
@@ -76,3 +81,38 @@ def test_rescoring_survives_stops_and_refuses_a_used_name(spark, warehouse):
     with pytest.raises(refresh.DeliveryNameError, match="second"):
         refresh.refresh_scores(warehouse, other, "second", detector=WITHOUT_FOREST)
     assert data_files(warehouse.path) == files
+
+
+def test_rescoring_writes_the_rows_that_stay_once(spark, warehouse, monkeypatch):
+    # On the first date, the new version of the log leaves unit 1 without a minute.
+    staying = [sample(day * DAY, source_file="b", locoid=2) for day in (0, 2)]
+    replaced = [sample(day * DAY, source_file="a", xu_battery=80.0) for day in (0, 1, 2)]
+    resent = [sample(2 * DAY, source_file="a")] * 2
+    nameless = [sample(day * DAY, source_file="a", locoid=None) for day in (0, 3)]
+    warehouse.samples().merge(clean_frame(spark, staying + replaced))
+    derived_tables.write_features(warehouse)
+    derived_tables.write_scores(warehouse, detector=WITHOUT_FOREST)
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        if "sample_count" in writer._df.columns:
+            table = "scored" if "is_anomaly" in writer._df.columns else "features"
+            written.extend((table, *row) for row in tuples(writer._df, "locoid", "ts"))
+        parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    delivery = clean_frame(spark, resent + nameless)
+    changes = refresh.refresh_scores(warehouse, delivery, "second", detector=WITHOUT_FOREST)
+
+    assert written.count(("features", 2, at(0))) == written.count(("scored", 2, at(0))) == 1
+    assert written.count(("scored", 1, at(2 * DAY))) == 2
+    assert tuples(changes, "ts", "new_types") == [(at(0), None), (at(2 * DAY), "")]
+    minutes = [(1, at(DAY), 1), (1, at(2 * DAY), 2), (2, at(0), 1), (2, at(2 * DAY), 1)]
+    assert tuples(warehouse.scored().read(), "locoid", "ts", "sample_count") == minutes
+    features = tuples(warehouse.features().read(), "locoid", "ts", "sample_count")
+    assert features == [(None, at(0), 1), (None, at(3 * DAY), 1), *minutes]
+    assert not list(Path(warehouse.path).glob("*/_pending/*"))
+
+    nothing = refresh.refresh_scores(warehouse, delivery.limit(0), "third", detector=WITHOUT_FOREST)
+    assert nothing.count() == 0
+    assert tuples(warehouse.scored().read(), "locoid", "ts", "sample_count") == minutes
