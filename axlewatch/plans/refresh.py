@@ -5,6 +5,7 @@ logs covered, so a run that stops at any point can simply be started again.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +33,21 @@ class DeliveryNameError(ValueError):
     """The name of a delivery already belongs to one with other samples."""
 
 
+class _Update(NamedTuple):
+    """What updating the features found out, so that later steps need not search for it again."""
+
+    replaced: DataFrame
+    stale: DataFrame
+    dates: list[date]
+
+
 @scratch_scope()
 def refresh_features(
     warehouse: Warehouse, delivery: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> DataFrame:
     """Merge cleaned samples into the store, update the feature table, and return that table."""
-    _update_features(warehouse, delivery, settings)
-    warehouse.samples().merge(delivery)
+    update = _update_features(warehouse, delivery, settings)
+    warehouse.samples().merge(delivery, replaced=update.replaced)
     return warehouse.features(settings).read().drop("date")
 
 
@@ -58,8 +67,8 @@ def refresh_scores(
     """
     warehouse.scored().require()
     _claim_name(warehouse, delivery, delivery_name)
-    stale, revised_dates = _update_features(warehouse, delivery, settings)
-    units = staged(stale.select("locoid").distinct(), "units")
+    update = _update_features(warehouse, delivery, settings)
+    units = staged(update.stale.select("locoid").distinct(), "units")
     table = warehouse.scored()
     table.recover()
     before = table.read().join(units, "locoid", "left_semi")
@@ -71,11 +80,11 @@ def refresh_scores(
     with table.draft(rescored) as after:
         if not changes.exists():
             changes.overwrite(scoring.alarm_changes(before, after.rows))
-        dates = dates_of(after.rows)
-        vacated = sorted(set(revised_dates).difference(dates))
+        dates = after.partitions
+        vacated = sorted(set(update.dates).difference(dates))
         kept = table.without(table.read(dates + vacated), units)
         table.swap_in(after, may_empty=vacated, grouped=len(dates) <= FEW_DATES, carried=kept)
-    warehouse.samples().merge(delivery)
+    warehouse.samples().merge(delivery, replaced=update.replaced)
     return changes.read()
 
 
@@ -91,15 +100,17 @@ def _claim_name(warehouse: Warehouse, delivery: DataFrame, name: str) -> None:
 
 def _update_features(
     warehouse: Warehouse, delivery: DataFrame, settings: FeatureSettings
-) -> tuple[DataFrame, list[date]]:
-    """Insert, update and delete feature rows; returns the stale buckets and the dates rewritten."""
+) -> _Update:
+    """Insert, update and delete the feature rows of stale buckets, by rewriting their dates."""
     store, table = warehouse.samples(), warehouse.features(settings)
     table.require()
     if _RATE not in table.schema().names:
         raise ValueError("only a feature table with temp_motor1_1_mean can be refreshed")
     store.recover()
     table.recover()
-    stale, fresh = _recompute_buckets(store, delivery, settings)
+    resent = staged(delivery.select(*REPLACEMENT_KEY).distinct(), "resent")
+    replaced = _replaced_buckets(store, resent, settings)
+    stale, fresh = _recompute_buckets(store, delivery, resent, replaced, settings)
     rates = _changed_rates(table, stale, fresh)
 
     # A log changes runs of buckets, so their hours are few enough to be sent to every task.
@@ -118,19 +129,31 @@ def _update_features(
     names = table.schema().names
     rows, kept = table.group(revised.select(*names)), table.without(stored, hours).select(*names)
     table.rewrite_partitions(rows, may_empty=dates, grouped=True, carried=kept)
-    return stale, dates
+    return _Update(replaced, stale, dates)
+
+
+def _replaced_buckets(
+    store: SampleStore, resent: DataFrame, settings: FeatureSettings
+) -> DataFrame:
+    """The buckets that the stored version of each resent log covers, and the lot that holds it."""
+    ts = bucket_start("devicetime", settings.width_minutes).alias("ts")
+    buckets = store.read_logs(resent).select(*REPLACEMENT_KEY, "lot", "locoid", ts)
+    with write_limits(buckets.sparkSession):
+        return staged(buckets.distinct(), "replaced")
 
 
 def _recompute_buckets(
-    store: SampleStore, delivery: DataFrame, settings: FeatureSettings
+    store: SampleStore,
+    delivery: DataFrame,
+    resent: DataFrame,
+    replaced: DataFrame,
+    settings: FeatureSettings,
 ) -> tuple[DataFrame, DataFrame]:
     """The buckets that lose or gain samples, and new features for those that still have some."""
     measures = measures_named(settings.measures)
     columns = columns_read_by(measures)
     ts = bucket_start("devicetime", settings.width_minutes).alias("ts")
-    resent = staged(delivery.select(*REPLACEMENT_KEY).distinct(), "resent")
-    replaced = store.read(dates_of(resent)).join(resent, REPLACEMENT_KEY, "left_semi")
-    touched = replaced.select("locoid", ts).unionByName(delivery.select("locoid", ts))
+    touched = replaced.select(*BUCKET_KEY).unionByName(delivery.select("locoid", ts))
     stale = staged(touched.distinct(), "stale")
 
     last_minute = plus_minutes(F.col("ts"), settings.width_minutes - 1)

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from axlewatch.functions.rows import quoted, union_all
 from axlewatch.schema import DECIMAL_TEXT, EXTRA_TYPES, SAMPLE_TYPES, SIBLING, TEXT
 from axlewatch.sources.scratch import scratch_scope, staged
-from axlewatch.sources.tables import FILE_NUMBER, StoredTable
+from axlewatch.sources.tables import FILE_NUMBER, StoredTable, dates_of
 from axlewatch.sources.write_limits import write_limits
 
 # A delivery replaces stored samples log by log and date by date.
@@ -59,6 +59,11 @@ class SampleStore:
         """All dates, or some, as one table; a column is null where a log lacked it."""
         return _unite_siblings(self._table.read(dates).drop("lot"))
 
+    def read_logs(self, logs: DataFrame) -> DataFrame:
+        """The samples of some staged pairs of ``source_file`` and ``date``, with their ``lot``."""
+        stored = _unite_siblings(self._table.read(dates_of(logs)))
+        return stored.join(logs, REPLACEMENT_KEY, "left_semi")
+
     def date_count(self) -> int:
         return self._table.partition_count()
 
@@ -76,10 +81,17 @@ class SampleStore:
         rows_by_date = dict(samples.groupBy("date").count().collect())
         self._table.overwrite(self._in_new_lots(samples, rows_by_date))
 
-    def merge(self, delivery: DataFrame, rows_by_date: Mapping[date, int] | None = None) -> None:
+    def merge(
+        self,
+        delivery: DataFrame,
+        rows_by_date: Mapping[date, int] | None = None,
+        replaced: DataFrame | None = None,
+    ) -> None:
         """Store cleaned samples in place of those with the same ``source_file`` and ``date``.
 
         A caller that knows about how many rows each of the delivery's dates has saves a pass.
+        One that has found the ``replaced`` samples with :meth:`read_logs` saves a search of the
+        store; only their ``source_file``, ``date`` and ``lot`` are needed.
         """
         self.recover()
         grouped = False
@@ -93,9 +105,12 @@ class SampleStore:
 
         rows = _name_siblings(rows, schema)
         stored = self._table.read_as_is(rows_by_date)
-        homes = stored.select(*REPLACEMENT_KEY, F.col("lot").alias(_HOME)).distinct()
-        delivered = delivery.select(*REPLACEMENT_KEY).distinct()
-        resent = staged(homes.join(delivered, REPLACEMENT_KEY), "resent")
+        if replaced is None:
+            delivered = delivery.select(*REPLACEMENT_KEY).distinct()
+            homes = _homes(stored).join(delivered, REPLACEMENT_KEY)
+        else:
+            homes = _homes(replaced)
+        resent = staged(homes, "resent")
         lots = resent.select(F.col(_HOME).alias("lot")).distinct()
         names = [row.lot for row in lots.take(_MAX_NAMED_LOTS + 1)]
         if not names:
@@ -170,6 +185,10 @@ class SampleStore:
         self._table.rewrite_partitions(numbered, may_empty=list(lots))
 
 
+def _homes(stored: DataFrame) -> DataFrame:
+    return stored.select(*REPLACEMENT_KEY, F.col("lot").alias(_HOME)).distinct()
+
+
 def _count_for_date(counts: Mapping[date, int]) -> Column:
     several = {day: count for day, count in counts.items() if count > 1}
     days, values = F.lit(list(several)).cast("array<date>"), F.lit(list(several.values()))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,10 +42,11 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Draft:
-    """New ``rows`` of a table, which wait in ``folder`` to be swapped in."""
+    """New ``rows`` for some ``partitions`` of a table, waiting in ``folder`` to be swapped in."""
 
     folder: TemporaryFolder
     rows: DataFrame
+    partitions: list[Partition]
 
 
 def partitions_of(rows: DataFrame, column: str) -> list[Partition]:
@@ -200,10 +201,12 @@ class StoredTable:
         rows = rows.unionByName(self.read([]).limit(0))
         pending = TemporaryFolder(self.spark, f"{self.path}/{_PENDING}", "rewrite")
         path = f"{pending.path}/rows"
+        written, partitions = Observation(), F.collect_set(self._partition_by[0])
         try:
             with write_limits(rows.sparkSession):
-                scratch_writer(rows).parquet(path)
-            yield Draft(pending, self.spark.read.schema(rows.schema).parquet(literal_path(path)))
+                scratch_writer(rows.observe(written, partitions.alias("partitions"))).parquet(path)
+            saved = self.spark.read.schema(rows.schema).parquet(literal_path(path))
+            yield Draft(pending, saved, sorted(written.get["partitions"]))
         finally:
             if not pending.has(_READY):
                 pending.remove()
