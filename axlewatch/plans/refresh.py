refresh_features_after_resend: edit stored features in one pass

Symptom: A refresh read every column of the affected dates twice, once for the changed hours and once for the rest, and kept rereading its list of stale minutes.
Evidence: At 10 x sf0.1 both passes read all 704,404 feature rows, and the 35,070 stale minutes were scanned six times.
Fix: Stale minutes are kept as unbroken runs (1,277 rows). The pass that carries stored rows over now drops those runs and repairs the rates after them, so only recomputed rows are shuffled.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1483 -> 1450 s, shuffle 3.55 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 4.71 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7739 -> 6155 s, shuffle 35.40 -> 22.11 GB, spill 0.00 -> 0.00 GB, read 35.39 -> 28.73 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1851 -> 1488 s, shuffle 3.64 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 4.87 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -7,15 +7,16 @@ logs covered, so a run that stops at any point can simply be started again.
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import bucket_start, plus_minutes
-from axlewatch.functions.rows import fingerprint
+from axlewatch.functions.rows import fingerprint, union_all
 from axlewatch.operators import features, scoring
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.features import BUCKET_KEY
 from axlewatch.operators.measures import columns_read_by, measures_named
+from axlewatch.operators.runs import group_into_runs
 from axlewatch.plans.derived_tables import FEW_DATES
 from axlewatch.plans.warehouse import Warehouse
 from axlewatch.schema import SAMPLE_COLUMNS
@@ -68,7 +69,7 @@ def refresh_scores(
     warehouse.scored().require()
     _claim_name(warehouse, delivery, delivery_name)
     update = _update_features(warehouse, delivery, settings)
-    units = staged(update.stale.select("locoid").distinct(), "units")
+    units = staged(_units_of(update.stale), "units")
     table = warehouse.scored()
     table.recover()
     before = table.read().join(units, "locoid", "left_semi")
@@ -113,22 +114,18 @@ def _update_features(
     stale, fresh = _recompute_buckets(store, delivery, resent, replaced, settings)
     rates = _changed_rates(table, stale, fresh)
 
-    # A log changes runs of buckets, so their hours are few enough to be sent to every task.
-    hour = F.hour("ts").alias("hour")
-    changed = with_date(stale.unionByName(rates.select(*BUCKET_KEY)))
-    hours = staged(changed.select("locoid", "date", hour).distinct(), "hours")
-    dates = dates_of(hours)
-    stored = table.read(dates).select("*", hour)
-    revised = (
-        stored.join(hours, hours.columns, "left_semi")
-        .join(stale, BUCKET_KEY, "left_anti")
-        .unionByName(with_date(fresh), allowMissingColumns=True)
-        .join(rates, BUCKET_KEY, "left")
-        .withColumn(_RATE, F.expr(f"IF(new IS NULL, {_RATE}, new.{_RATE})"))
+    # One pass over the stored rows drops the stale runs and repairs the rates that follow them.
+    following = rates.where("is_stored").selectExpr(
+        "locoid AS unit", "ts AS first_ts", "ts AS last_ts", "new"
     )
+    edits = staged(union_all([stale, following]), "edits")
+    dates = dates_of(with_date(edits, "first_ts"))
+    stored = table.read(dates)
+    kept = table.joined(stored, edits, _in_run(), "left").where("unit IS NULL OR new IS NOT NULL")
+    added = union_all([stored.limit(0), with_date(fresh)]).join(rates, BUCKET_KEY, "left")
     names = table.schema().names
-    rows, kept = table.group(revised.select(*names)), table.without(stored, hours).select(*names)
-    table.rewrite_partitions(rows, may_empty=dates, grouped=True, carried=kept)
+    kept, added = (_with_new_rate(rows).select(*names) for rows in (kept, added))
+    table.rewrite_partitions(table.group(added), may_empty=dates, grouped=True, carried=kept)
     return _Update(replaced, stale, dates)
 
 
@@ -149,20 +146,20 @@ def _recompute_buckets(
     replaced: DataFrame,
     settings: FeatureSettings,
 ) -> tuple[DataFrame, DataFrame]:
-    """The buckets that lose or gain samples, and new features for those that still have some."""
+    """The runs of buckets that lose or gain samples, and new features for those left with any."""
     measures = measures_named(settings.measures)
     columns = columns_read_by(measures)
     ts = bucket_start("devicetime", settings.width_minutes).alias("ts")
     touched = replaced.select(*BUCKET_KEY).unionByName(delivery.select("locoid", ts))
-    stale = staged(touched.distinct(), "stale")
+    stale = staged(_as_runs(touched.distinct(), settings.width_minutes), "stale")
 
-    last_minute = plus_minutes(F.col("ts"), settings.width_minutes - 1)
-    spanned = F.explode(F.sequence(F.to_date("ts"), F.to_date(last_minute))).alias("date")
+    last_minute = plus_minutes(F.col("last_ts"), settings.width_minutes - 1)
+    spanned = F.explode(F.sequence(F.to_date("first_ts"), F.to_date(last_minute))).alias("date")
     staying = (
         store.read(dates_of(stale.select(spanned)))
         .join(resent, REPLACEMENT_KEY, "left_anti")
         .select(*columns, ts)
-        .join(stale, BUCKET_KEY, "left_semi")
+        .join(stale, _in_run(), "left_semi")
         .drop("ts")
     )
     samples = staying.unionByName(delivery.select(*columns))
@@ -180,10 +177,38 @@ def _changed_rates(table: StoredTable, stale: DataFrame, fresh: DataFrame) -> Da
     series = [*BUCKET_KEY, "temp_motor1_1_mean"]
     unchanged = (
         table.read()
-        .select(*series, F.col(_RATE).alias("stored_rate"))
-        .join(stale.select("locoid").distinct(), "locoid", "left_semi")
-        .join(stale, BUCKET_KEY, "left_anti")
+        .select(*series, F.col(_RATE).alias("stored_rate"), F.lit(True).alias("is_stored"))
+        .join(_units_of(stale), "locoid", "left_semi")
+        .join(stale, _in_run(), "left_anti")
     )
     merged = unchanged.unionByName(fresh.select(*series), allowMissingColumns=True)
     changed = features.with_temperature_rate(merged).where(f"NOT ({_RATE} <=> stored_rate)")
-    return staged(changed.select(*BUCKET_KEY, F.struct(_RATE).alias("new")), "rates")
+    return staged(changed.select(*BUCKET_KEY, "is_stored", F.struct(_RATE).alias("new")), "rates")
+
+
+def _with_new_rate(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_RATE, F.expr(f"IF(new IS NULL, {_RATE}, new.{_RATE})"))
+
+
+def _as_runs(buckets: DataFrame, width_minutes: int) -> DataFrame:
+    """Distinct buckets as unbroken runs of a ``unit``, from ``first_ts`` to ``last_ts``.
+
+    A log covers far fewer runs than buckets, so joins can broadcast those of a large delivery.
+    A run ends with its clock hour, which gives those joins a fine key even for a very busy unit.
+    """
+    buckets = buckets.selectExpr("locoid AS unit", "DATE(ts) AS date", "hour(ts) AS hour", "ts")
+    return (
+        group_into_runs(buckets, ["unit", "date", "hour"], width_minutes)
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .select("unit", "first_ts", "last_ts")
+    )
+
+
+def _in_run() -> Column:
+    """The condition that joins a bucket to the run in which it lies."""
+    same_hour = "locoid = unit AND DATE(ts) = DATE(first_ts) AND hour(ts) = hour(first_ts)"
+    return F.expr(f"{same_hour} AND ts BETWEEN first_ts AND last_ts")
+
+
+def _units_of(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr("unit AS locoid").distinct()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,9 +126,15 @@ class StoredTable:
 
     def without(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
         """Rows read from this table that match none of some staged ``keys``, still grouped."""
+        return self.joined(stored, keys, keys.columns, "left_anti")
+
+    def joined(
+        self, stored: DataFrame, keys: DataFrame, on: Column | list[str], how: str
+    ) -> DataFrame:
+        """Rows read from this table, joined to some staged ``keys`` and still grouped."""
         if keys.count() <= _MAX_BROADCAST_KEYS:
-            return stored.join(F.broadcast(keys), keys.columns, "left_anti")
-        return self.group(stored.join(keys, keys.columns, "left_anti"))
+            return stored.join(F.broadcast(keys), on, how)
+        return self.group(stored.join(keys, on, how))
 
     def overwrite(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
         """Replace the whole table and return its stored rows."""

@@ -1,8 +1,12 @@
 """Updates do not read a table again for what an earlier pass has found."""
 
+import pytest
+
+from axlewatch.operators.features import build_features
 from axlewatch.plans import derived_tables, refresh
-from axlewatch.settings import WITHOUT_FOREST
+from axlewatch.settings import WITHOUT_FOREST, FeatureSettings
 from tests.builders import DAY, at, clean_frame, sample, tuples
+from tests.comparison import assert_same_rows
 from tests.scans import recorded_scans
 
 
@@ -30,3 +34,34 @@ def test_rescoring_finds_the_resent_logs_and_the_new_dates_once(spark, warehouse
     assert scans.of("samples/date=*") == 3
     # To list the changed alarms, and to swap the rows in.
     assert scans.of("scored/_pending") == 2
+
+
+@pytest.mark.parametrize(("width", "is_scattered"), [(1, False), (5, True)])
+def test_a_refresh_edits_the_stored_features_in_one_pass(
+    spark, warehouse, monkeypatch, width, is_scattered
+):
+    if is_scattered:
+        monkeypatch.setattr("axlewatch.sources.tables._MAX_BROADCAST_KEYS", 0)
+
+    def log(name: str | None, buckets: list[float], **values) -> list[dict]:
+        return [
+            sample(bucket * width, source_file=name, **{"xtempmotor1_1": bucket} | values)
+            for bucket in buckets
+        ]
+
+    # Both versions of the log cross an hour, and have holes in which other logs have buckets.
+    replaced = log("a", [0, 1, 3, 4, 58, 59, 60, 61])
+    resent = log("a", [1, 1, 3, 59, 60], xtempmotor1_1=90.0) + log("a", [62], xtempmotor1_1=None)
+    resent += log("a", [7], locoid=None)
+    staying = log("b", [2, 4.5, 5, 3 * DAY]) + log(None, [1, 60], locoid=2)
+    staying += log("c", [1], locoid=None, xtempmotor1_1=None)
+    settings = FeatureSettings(width)
+    warehouse.samples().merge(clean_frame(spark, replaced + staying))
+    derived_tables.write_features(warehouse, settings)
+
+    with recorded_scans() as scans:
+        refreshed = refresh.refresh_features(warehouse, clean_frame(spark, resent), settings)
+
+    assert_same_rows(refreshed, build_features(clean_frame(spark, resent + staying), settings))
+    # Four columns to find the new rates, and whole rows to rewrite their dates.
+    assert scans.of(f"features_{width}min/date=*") == 2
