@@ -5,8 +5,9 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from axlewatch.sources.files import TemporaryFolder, literal_path
 
@@ -81,6 +82,13 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return staged_result(rows.sparkSession, lambda: rows, label)
 
 
+def staged_with(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """The :func:`staged` rows, and a small ``aggregate`` that is taken while they are written."""
+    written = Observation()
+    saved = staged(rows.observe(written, aggregate.alias("value")), label)
+    return saved, written.get["value"]
+
+
 def staged_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
     """Stage the rows that ``compute`` returns, and free all scratch space it took on the way."""
     path = f"{scratch_folder(spark, label)}/rows"

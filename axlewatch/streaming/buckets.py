@@ -12,7 +12,7 @@ from axlewatch.operators import baselines, features, measures
 from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.features import BUCKET_KEY
 from axlewatch.settings import DEFAULT_FEATURES, DEFAULT_MAD, FeatureSettings, MadSettings
-from axlewatch.sources.scratch import staged
+from axlewatch.sources.scratch import staged_with
 from axlewatch.sources.tables import StoredTable
 from axlewatch.streaming.job import StreamJob
 from axlewatch.streaming.running_totals import RunningTotals
@@ -42,7 +42,10 @@ class BucketStream(StreamJob):
         self.table = RunningTotals(spark, f"{folder}/table", measured, self.describe)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.add(staged(with_date(self.totals(batch)), "totals"), batch_id)
+        arrived, dates = with_date(self.totals(batch)), None
+        if not self.table.is_new():
+            arrived, dates = staged_with(arrived, "totals", F.collect_set("date"))
+        self.table.add(arrived, batch_id, dates)
 
     def totals(self, samples: DataFrame) -> DataFrame:
         """What a batch adds to each bucket."""

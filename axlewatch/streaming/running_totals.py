@@ -12,9 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlewatch.operators.cleaning import with_date
 from axlewatch.operators.features import BUCKET_KEY, add_totals
 from axlewatch.operators.measures import Measure, totals_of
-from axlewatch.sources.scratch import staged
+from axlewatch.sources.scratch import staged_with
 from axlewatch.sources.tables import bucket_table, dates_of
 from axlewatch.streaming.job import with_batch_id
 
@@ -22,6 +23,9 @@ BATCHES_PER_COMPACTION = 16
 
 _REVISION = [*BUCKET_KEY, "batch_id"]
 
+# The totals of so many buckets stay within the 10 MB that Spark broadcasts by default.
+_MAX_BROADCAST_BUCKETS = 10_000
+
 
 class RunningTotals:
     """Per unit and bucket: the totals behind ``measures``, and the columns that ``describe`` adds.
@@ -40,16 +44,24 @@ class RunningTotals:
         self._measures = measures
         self._describe = describe
 
-    def add(self, arrived: DataFrame, batch_id: int) -> None:
-        """Merge in a batch's dated totals, one row per bucket. They should be staged.
+    def is_new(self) -> bool:
+        """Whether no batch has begun to write to the table."""
+        return self._table.schema() is None
+
+    def add(self, arrived: DataFrame, batch_id: int, dates: Iterable[date] | None = None) -> None:
+        """Merge in a batch's dated totals, one row per bucket.
+
+        They should be staged unless the table :meth:`is_new`, which reads them only once. A caller
+        that knows their ``dates`` saves a pass.
 
         If the batch is being repeated, buckets whose latest revision already has it are skipped.
         """
         self._table.recover()
-        if self._table.schema() is None:
+        if self.is_new():
             revised = _replacing_nothing(arrived)
         else:
-            paired = arrived.join(self._latest_revisions(arrived), BUCKET_KEY, "left")
+            dates = dates_of(arrived) if dates is None else dates
+            paired = arrived.join(self._latest_revisions(arrived, dates), BUCKET_KEY, "left")
             unapplied = paired.where(f"replaces IS NULL OR replaces < {batch_id}")
             revised = add_totals(unapplied, "stored", self._measures).drop("stored")
         self._table.append(with_batch_id(self._describe(revised), batch_id))
@@ -67,21 +79,25 @@ class RunningTotals:
         dates = dates_of(self._table.read().where(f"batch_id >= {since} AND replaces IS NOT NULL"))
         self._table.rewrite_partitions(_replacing_nothing(self.read(dates)))
 
-    def _latest_revisions(self, buckets: DataFrame) -> DataFrame:
+    def _latest_revisions(self, buckets: DataFrame, dates: Iterable[date]) -> DataFrame:
         """The ``stored`` totals of those buckets that have any, and the batch that wrote them.
 
-        Few buckets come twice, so they are found by their keys before any totals are read.
+        Few buckets come twice, so they are found by their keys, and totals are read only on their
+        dates. Spark cannot foresee how few they are, and would shuffle the batch to meet them.
         """
-        revisions = self._table.read_as_is(dates_of(buckets))
         latest = (
-            revisions.join(buckets, BUCKET_KEY, "left_semi")
+            self._table.read_as_is(dates)
+            .join(buckets, BUCKET_KEY, "left_semi")
             .groupBy(*BUCKET_KEY)
             .agg(F.max("batch_id").alias("batch_id"))
         )
+        revisited, count = staged_with(latest, "revisited", F.count("*"))
+        revisions = self._table.read_as_is(dates_of(with_date(revisited)))
         totals = ", ".join(total.name for total in totals_of(self._measures))
-        return revisions.join(staged(latest, "revisited"), _REVISION, "left_semi").selectExpr(
+        found = revisions.join(revisited, _REVISION, "left_semi").selectExpr(
             *BUCKET_KEY, "batch_id AS replaces", f"struct({totals}) AS stored"
         )
+        return F.broadcast(found) if count <= _MAX_BROADCAST_BUCKETS else found
 
 
 def _replacing_nothing(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from axlewatch.operators.features import build_features
 from axlewatch.plans import derived_tables, refresh
 from axlewatch.settings import WITHOUT_FOREST, FeatureSettings
+from axlewatch.streaming.buckets import FeatureStream
 from tests.builders import DAY, at, clean_frame, sample, tuples
 from tests.comparison import assert_same_rows
 from tests.scans import recorded_scans
@@ -65,3 +66,30 @@ def test_a_refresh_edits_the_stored_features_in_one_pass(
     assert_same_rows(refreshed, build_features(clean_frame(spark, resent + staying), settings))
     # Four columns to find the new rates, and whole rows to rewrite their dates.
     assert scans.of(f"features_{width}min/date=*") == 2
+
+
+@pytest.mark.parametrize("are_many", [False, True])
+def test_a_stream_reads_stored_totals_only_where_minutes_come_again(
+    spark, tmp_path, monkeypatch, are_many
+):
+    if are_many:
+        monkeypatch.setattr("axlewatch.streaming.running_totals._MAX_BROADCAST_BUCKETS", 0)
+    job = FeatureStream(spark, str(tmp_path))
+    early = [sample(0, gpsspeed=3.0), sample(DAY), sample(DAY, locoid=None)]
+    late = [sample(0.5, gpsspeed=9.0)] * 2 + [sample(DAY + 1), sample(DAY, locoid=None)]
+
+    with recorded_scans() as first:
+        job.process(clean_frame(spark, early), 0)
+    with recorded_scans() as second:
+        job.process(clean_frame(spark, late), 1)
+    job.process(clean_frame(spark, [sample(None)]), 2)
+
+    assert tuples(job.read(), "locoid", "ts", "sample_count", "avg_speed") == [
+        (None, at(DAY), 1, None),
+        (None, at(DAY), 1, None),
+        (1, at(0), 3, 7.0),
+        (1, at(DAY), 1, None),
+        (1, at(DAY + 1), 1, None),
+    ]
+    assert [scans.of("totals-*") for scans in (first, second)] == [0, 2]
+    assert [second.of(f"table/date={at(start).date()}") for start in (0, DAY)] == [2, 1]
